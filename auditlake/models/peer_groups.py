@@ -42,11 +42,12 @@ def service_profiles(events: DataFrame, min_rows: int = 10) -> DataFrame:
 def peer_groups(profiles: DataFrame, n_groups: int = 8) -> DataFrame:
     """Replace ``profile`` by a ``cluster``, found by k-means, and the ``distance`` to its mean."""
     profiles = stored(profiles)
-    n_profiles = profiles.count()
-    if not n_profiles:
-        return profiles.drop("profile").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    kept = profiles.drop("profile").columns
+    if profiles.select("profile").distinct().limit(2).count() < 2:
+        return profiles.select(*kept, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     # The random start depends on the order of the rows, so that order is fixed by their content.
+    n_profiles = profiles.count()
     points = (
         profiles.repartition(1 + n_profiles // _PROFILES_PER_TASK, "principal")
         .sortWithinPartitions("principal")
@@ -56,12 +57,12 @@ def peer_groups(profiles: DataFrame, n_groups: int = 8) -> DataFrame:
         model = _best_model(points, n_groups, n_profiles)
         members = stored(model.transform(points).withColumnRenamed("prediction", "cluster"))
 
-    means = members.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) * (own - mean))
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    means = members.groupBy("cluster").agg(mean.alias("mean"))
+    squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return members.join(F.broadcast(means), "cluster").select(
-        *profiles.drop("profile").columns, "cluster", distance.alias("distance")
-    )
+    placed = members.join(F.broadcast(means), "cluster")
+    return placed.select(*kept, "cluster", distance.alias("distance"))
 
 
 def _best_model(points: DataFrame, n_groups: int, n_points: int) -> KMeansModel:

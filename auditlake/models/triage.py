@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from auditlake.functions.times import utc
 from auditlake.models.features import traits
 from auditlake.operators.events import first_deliveries
 from auditlake.sources.tables import read_table
-from auditlake.workspace import stored
+from auditlake.workspace import scratch_folder, stored
 
 # Event ids are random, so their last digit holds out a quarter of the verdicts.
 _HELD_OUT = r"[0-3]\z"
@@ -32,12 +31,21 @@ def latest_verdicts(labels: DataFrame) -> DataFrame:
     )
 
 
-def fit_classifier(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of ``verdict`` on the hashed ``traits``; its size is fixed."""
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add ``features``: the ``traits`` columns, hashed into a vector of fixed size."""
     hasher = FeatureHasher(inputCols=list(traits()), outputCol="features", numFeatures=1 << 14)
+    return hasher.transform(rows)
+
+
+def fit_classifier(examples: DataFrame, folder: str) -> LogisticRegressionModel:
+    """Fit a logistic regression of ``verdict`` on ``features``, and save it in a new folder.
+
+    The saved model is what is returned. A freshly fitted one would carry its training summary,
+    and with it the whole session, into every task.
+    """
     regression = LogisticRegression(regParam=0.005, standardization=False, maxIter=40)
-    labelled = examples.withColumn("label", F.col("verdict").cast("double"))
-    return Pipeline(stages=[hasher, regression]).fit(labelled)
+    regression.fit(examples.withColumn("label", F.col("verdict").cast("double"))).save(folder)
+    return LogisticRegressionModel.load(folder)
 
 
 def suspicion_scores(events: DataFrame, labels: DataFrame) -> DataFrame:
@@ -53,11 +61,13 @@ def suspicion_scores(events: DataFrame, labels: DataFrame) -> DataFrame:
     )
     described = first_deliveries(events, *(fact.alias(name) for name, fact in traits().items()))
     rows = stored(described.join(latest_verdicts(labels), "event_id", "left").withColumn("split", split))
+    rows = with_features(rows)
     examples = rows.where(F.col("split") == "train")
 
     score = F.lit(0.5)
     if examples.select("verdict").distinct().count() == 2:
-        rows = fit_classifier(examples).transform(rows)
+        model = fit_classifier(examples, scratch_folder(events.sparkSession, "classifier"))
+        rows = model.transform(rows)
         score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
     return rows.select("event_id", "split", "verdict", score.alias("score"))
 
