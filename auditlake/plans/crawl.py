@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import dataclass, field
 from datetime import date
@@ -128,7 +129,8 @@ def crawl_parquet_folder(
 
     The same column name may hold different types, or fields of different case, in different
     batches. Each batch's layout is therefore read from a file footer, and columns are matched
-    by the path and kind that they hold. Batches that agree share a table, named after the first.
+    by the path and kind that they hold. Batches that agree share a table under the view,
+    which is named after its columns, so that a table in use never has to change.
 
     Returns the layout of the view and that of each batch.
     """
@@ -147,8 +149,8 @@ def crawl_parquet_folder(
 
     selects = []
     for group in groups:
-        table = f"{name}_{group.batches[0].replace('-', '_')}"
         fields = [stored for stored, _ in group.columns.values()]
+        table = f"{name}_{hashlib.sha256(repr(fields).encode()).hexdigest()[:12]}"
         partition = StructField(BATCH_ID, StringType())
         catalog.ensure_table(spark, table, folder, [*fields, partition], [BATCH_ID])
         catalog.add_partitions(spark, table, BATCH_ID, group.batches)

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.functions.expressions import once
-from auditlake.functions.times import HOUR, seconds, time_slot
+from auditlake.functions.times import HOUR, seconds, time_slot, utc
 from auditlake.operators.events import ASSUME_ROLE, issued_key, successful
 from auditlake.operators.timelines import sessionize
-from auditlake.sources.batches import BATCH_ID, read_batches, write_batch
-from auditlake.sources.snapshots import SnapshotTable
+from auditlake.sources.batches import write_batch
+from auditlake.sources.filesystem import list_names
+from auditlake.sources.snapshots import SnapshotTable, distinct_days
 from auditlake.streaming.runner import batch_name, update_snapshots, writer_for
-from auditlake.workspace import cached
+from auditlake.workspace import cached, checkpointed
 
-_DENIALS = "principal string, event_time timestamp_ntz, event_id string, event_name string"
+_PERIOD = ("principal", "burst_start", "burst_end")
 _MATCHES = (
     "issue_id string, issued_key string, issued_at timestamp_ntz, use_id string, "
     "used_at timestamp_ntz"
@@ -35,33 +34,45 @@ def track_denied_bursts(
 
     A run with ``min_events`` distinct events is an alert; ``burst_alerts`` reads those. A late
     call can extend or join runs of any age, which a session window with a watermark cannot do.
-    So the denials are stored, and each batch recounts the runs that lie around its own calls.
+    So the denials are stored by day, and each batch recounts just the runs next to its own calls.
     """
     spark = events.sparkSession
     table, denials_folder = _bursts_table(spark, folder), f"{folder}/denials"
     happened, start, end = F.col("event_time"), F.col("burst_start"), F.col("burst_end")
-    since, until, gap = F.col("since"), F.col("until"), seconds(gap_seconds)
+
+    def slots(periods: DataFrame, margin: int = 0) -> DataFrame:
+        first, last = time_slot(start, gap_seconds) - margin, time_slot(end, gap_seconds) + margin
+        return periods.withColumn("slot", F.explode(F.sequence(first, last)))
+
+    def affected_periods(arrivals: DataFrame) -> DataFrame:
+        """The new calls as moments, and the stored runs that are near enough to meet one."""
+        moments = arrivals.select("principal", happened, happened).toDF(*_PERIOD).distinct()
+        if table.version < 0:
+            return moments
+        earliest = utc(arrivals.agg(F.min(happened).cast("string")).first()[0])
+        recent = table.read().where(end >= earliest - seconds(gap_seconds))
+        near = slots(moments, margin=1).select("principal", "slot").distinct()
+        touched = slots(recent).join(near, ["principal", "slot"], "semi")
+        return moments.union(touched.select(*_PERIOD).distinct())
 
     def update(arrivals: DataFrame, number: int) -> None:
-        write_batch(arrivals, denials_folder, batch_name(number))
-        denials = read_batches(spark, denials_folder, _DENIALS)
-        new = denials.where(F.col(BATCH_ID) == batch_name(number))
-        spans = _spans(new.select("principal", happened, happened))
+        with cached(arrivals):
+            dated = arrivals.withColumn("day", happened.cast("date")).hint("rebalance", "day")
+            write_batch(dated, denials_folder, batch_name(number), ["day"])
+            periods = checkpointed(affected_periods(arrivals))
+
+        days = distinct_days(periods, F.explode(F.sequence(start.cast("date"), end.cast("date"))))
+        stored_days = set(list_names(spark, denials_folder)) & {f"day={day}" for day in days}
+        denials = (
+            spark.read.schema(arrivals.schema)
+            .parquet(*(f"{denials_folder}/{day}" for day in stored_days), recursiveFileLookup=True)
+            .withColumn("slot", time_slot(happened, gap_seconds))
+            .join(slots(periods).select("principal", "slot").distinct(), ["principal", "slot"], "semi")
+        )
+        bursts = _bursts(denials, gap_seconds).withColumn("is_alert", F.col("n_events") >= min_events)
         if table.version >= 0:
-            touched = table.read().join(spans, "principal").where((end >= since - gap) & (start <= until + gap))
-            spans = _spans(spans.union(touched.select("principal", start, end)))
-
-        with cached(spans):
-            first, last = spans.agg(F.min(since).cast("date"), F.max(until).cast("date")).first()
-            days = [] if first is None else [first + timedelta(n) for n in range((last - first).days + 1)]
-            near = denials.where(happened.between(F.lit(first), F.lit(last) + 1))
-            bursts = _bursts(near.join(spans, "principal").where(happened.between(since, until)), gap_seconds)
-            bursts = bursts.withColumn("is_alert", F.col("n_events") >= min_events)
-            if table.version >= 0:
-                recounted = start.between(since, until) & (F.col("principal") == F.col("caller"))
-                others = table.read(days).join(spans.withColumnRenamed("principal", "caller"), recounted, "anti")
-                bursts = bursts.unionByName(others)
-            table.write(bursts, days, number)
+            bursts = bursts.unionByName(table.read(days).join(periods, list(_PERIOD), "anti"))
+        table.write(bursts, days, number)
 
     is_denial = (F.col("error_code") == "AccessDenied") & F.col("principal").isNotNull()
     denied = events.where(is_denial).select("principal", "event_time", "event_id", "event_name")
@@ -77,15 +88,6 @@ def _bursts_table(spark: SparkSession, folder: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{folder}/bursts", day_of="burst_start")
 
 
-def _spans(periods: DataFrame) -> DataFrame:
-    """For each caller, the one period that covers all of its periods."""
-    return (
-        periods.toDF("principal", "since", "until")
-        .groupBy("principal")
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-    )
-
-
 def _bursts(denials: DataFrame, gap_seconds: int) -> DataFrame:
     return (
         sessionize(denials, "principal", "event_time", gap_seconds, ["event_id", "event_name"])
