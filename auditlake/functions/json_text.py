@@ -102,21 +102,16 @@ def nesting_depth(text: Column) -> Column:
 
 
 def shape_of(text: Column) -> Column:
-    """Replace the usual member values by a fixed value of the same kind.
+    """Replace the usual member values by a short stand-in of the same kind.
 
     A record and its shape have the same paths and kinds and are valid together, but huge numbers
     of records share one shape. A quote after a word character always closes a string, so the
     patterns need not track whether they are inside one.
     """
-    after_key = r'(\w":\x20?+)'
-    stand_ins = (
-        (rf'"{_PLAIN_TEXT}"', '""'),
-        (rf"{_SHORT_INTEGER}(?=[,}}])", "0"),
-        (r"-?(?:0|[1-9]\d*+)\.\d++(?=[,}])", "0.5"),
-    )
-    for value, stand_in in stand_ins:
-        text = F.regexp_replace(text, after_key + value, rf"$1\{stand_in}")
-    return text
+    after_key = r'":(?<=\w":)\x20?+'
+    fraction = r"-?(?:0|[1-9]\d*+)(\.\d)\d*+"
+    emptied = F.regexp_replace(text, f'{after_key}"{_PLAIN_TEXT}"', '":""')
+    return F.regexp_replace(emptied, f"{after_key}(?:{_SHORT_INTEGER}|{fraction})(?=[,}}])", '":0$1')
 
 
 def _shield_numbers(text: Column) -> Column:

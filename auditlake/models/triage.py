@@ -79,44 +79,39 @@ def surprise_scores(events: DataFrame, learn_before: str) -> DataFrame:
     its share among the caller's own events, pulled towards its share among all events, so that a
     caller without history is judged by what everybody does.
     """
-    facts, is_past = traits(), F.col("is_past")
+    is_past, principal = F.col("is_past"), F.col("principal")
+    hashes = F.array(*(F.xxhash64(F.lit(name), fact) for name, fact in traits().items()))
     rows = stored(
         first_deliveries(
             events,
-            "principal",
+            principal,
             (F.col("event_time") < utc(learn_before)).alias("is_past"),
-            F.array(*facts.values()).alias("values"),
-        )
+            hashes.alias("traits"),
+        ).withColumn("habit", F.unhex(F.md5(F.to_json(F.struct(principal, "traits")))))
     )
-    trait = ["trait", "value"]
-    own = stored(
-        rows.where(is_past)
-        .select("principal", F.posexplode("values").alias(*trait))
-        .groupBy("principal", *trait)
-        .agg(F.count("*").alias("n_own"))
-    )
-    common = own.groupBy(*trait).agg(F.sum("n_own").alias("n_all"))
-    history = own.where(F.col("trait") == 0).groupBy("principal").agg(F.sum("n_own").alias("n_past"))
-    n_events = rows.where(is_past).count()
-
-    # Callers repeat themselves, so only the distinct combinations of traits are scored.
-    recent = rows.where(~is_past).withColumn("caller", F.struct("principal"))
-    usual = (F.col("n_all") + 0.5) / (n_events + 1)
-    likelihood = (F.col("n_own") + _PRIOR_EVENTS * usual) / (F.col("n_past") + _PRIOR_EVENTS)
+    past = rows.where(is_past)
+    own = stored(past.select(principal, F.explode("traits").alias("trait")).groupBy(principal, "trait").count())
+    common = own.groupBy("trait").agg(F.sum("count").alias("n_all"))
+    history = past.groupBy(principal).agg(F.count("*").alias("n_past"))
+
+    # Callers repeat themselves, so each distinct habit is scored once.
+    usual = (F.col("n_all") + 0.5) / (past.count() + 1)
+    likelihood = (F.col("count") + _PRIOR_EVENTS * usual) / (F.col("n_past") + _PRIOR_EVENTS)
+    surprise = (-F.log(likelihood)).cast(f"decimal(8, {_SCORE_DIGITS})")
     scores = (
-        recent.select("caller", "principal", "values")
+        rows.where(~is_past)
+        .select("habit", principal, "traits")
         .distinct()
         .join(history, "principal", "left")
-        .select("*", F.posexplode("values").alias(*trait))
-        .join(own, ["principal", *trait], "left")
-        .join(common, trait, "left")
-        .fillna(0, ["n_own", "n_all", "n_past"])
-        .groupBy("caller", "values", (F.col("n_past") > 0).alias("has_history"))
-        .agg(F.sum((-F.log(likelihood)).cast(f"decimal(12, {_SCORE_DIGITS})")).alias("score"))
-    )
-    return recent.join(scores, ["caller", "values"]).select(
-        "event_id", "principal", "has_history", F.col("score").cast("double")
+        .select("habit", principal, "n_past", F.explode("traits").alias("trait"))
+        .join(own, ["principal", "trait"], "left")
+        .join(common, "trait", "left")
+        .fillna(0, ["count", "n_all", "n_past"])
+        .groupBy("habit")
+        .agg((F.max("n_past") > 0).alias("has_history"), F.sum(surprise).alias("score"))
     )
+    scored = rows.where(~is_past).join(scores, "habit")
+    return scored.select("event_id", principal, "has_history", F.col("score").cast("double"))
 
 
 def classify_suspicious_events(spark: SparkSession, data_dir: str) -> DataFrame:

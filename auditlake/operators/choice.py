@@ -1,15 +1,18 @@
-"""Turn JSON records into typed structs without converting or losing a value.
+"""Turn JSON records into typed values without converting or losing any.
 
 Spark's own JSON inference would merge ``1`` with ``"1"`` and ``maxItems`` with ``maxitems``.
-Here a field with several kinds becomes a struct with one branch per kind, at most one of which
-is set, and fields that differ by case get names of their own.
+Here a field with several kinds, a *choice*, gets one branch per kind, at most one of which is
+set, and fields that differ by case get names of their own.
 
-The expressions grow with the schema, so they are put together as SQL text, which reaches the JVM
-in one call.
+The schema must know every kind that its fields have in the records. A record is then typed by a
+single cast, and only the values of choices are looked at one by one. The expressions grow with
+the schema, so they are put together as SQL text, which reaches the JVM in one call.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,26 +27,52 @@ from auditlake.operators.schema import Field
 
 # Parquet has no empty struct, so an object that is always empty gets one field that stays null.
 _NO_MEMBERS = "`~none`:string"
+# The type of array elements that the schema knows nothing about; casting to it reads no value.
+_UNREAD = f"struct<{_NO_MEMBERS}>"
 
 
 def resolve_choices(lines: DataFrame, schema: Field) -> DataFrame:
     """Keep the rows whose ``line`` is a JSON object, and add it as the typed struct ``record``.
 
-    ``schema`` must know every kind that its fields have in ``lines``. Each record is then typed
-    by a single cast; only the values of choices are looked at one by one.
+    In it, each choice is a struct with one field per kind.
+    """
+    return _cast_records(lines, schema).withColumn("record", F.expr(_resolve("record", schema)))
+
+
+def resolve_leaves(lines: DataFrame, schema: Field) -> tuple[DataFrame, list[str]]:
+    """The rows whose ``line`` is a JSON object, and SQL on them for each of ``schema.leaves()``.
+
+    The values equal those that ``resolve_choices`` gives. This is for callers that flatten at
+    once, and saves building every nested record a second time.
     """
+    object_branches: list[str] = []
+
+    def leaves(value: str, field: Field) -> Iterator[str]:
+        for kind in sorted(field.kinds) or ["null"]:
+            typed = _branch(value, field, kind) if field.is_choice else value
+            if kind != "struct":
+                yield typed
+                continue
+            if field.is_choice:
+                name = f"_branch{len(object_branches)}"
+                object_branches.append(f"{typed} AS {name}")
+                typed = name
+            for member in field.members.values():
+                yield from leaves(f"{typed}.{quote_name(member.name)}", member)
+
+    values = list(leaves("record", schema))
+    return _cast_records(lines, schema).selectExpr("*", *object_branches), values
+
+
+def _cast_records(lines: DataFrame, schema: Field) -> DataFrame:
     line = F.col("line")
     parsed = parse_strict(line, _cast_type(schema, "struct", renamed=False))
     typed = F.when(opens_object(line), parsed.cast(_cast_type(schema, "struct", renamed=True)))
-    return (
-        lines.withColumn("record", once(typed))
-        .where(F.col("record").isNotNull())
-        .withColumn("record", F.expr(_resolve("record", schema)))
-    )
+    return lines.withColumn("record", once(typed)).where(F.col("record").isNotNull())
 
 
 def _cast_type(field: Field, kind: str, renamed: bool) -> str:
-    """The type for values of one kind, with choices left as variants.
+    """The type for values of one kind, with the choices inside them left as variants.
 
     A variant is cast by JSON key, in exact case. A second cast, by position, then renames.
     """
@@ -54,7 +83,7 @@ def _cast_type(field: Field, kind: str, renamed: bool) -> str:
         )
         return f"struct<{','.join(members) or _NO_MEMBERS}>"
     if kind == "array":
-        return f"array<{_field_type(field.element, renamed) if field.element else 'variant'}>"
+        return f"array<{_field_type(field.element, renamed) if field.element else _UNREAD}>"
     return SCALAR_TYPES[kind]
 
 
@@ -64,22 +93,27 @@ def _field_type(field: Field, renamed: bool) -> str:
     return _cast_type(field, min(field.kinds, default="string"), renamed)
 
 
+def _branch(variant: str, field: Field, kind: str) -> str:
+    """SQL for the typed value of a variant if it is of this kind, else null."""
+    if kind in SCALAR_TYPES:
+        has_kind = f"schema_of_variant({variant}) RLIKE {quote_text(VARIANT_TYPE_PATTERNS[kind])}"
+        return f"IF({has_kind}, CAST({variant} AS {SCALAR_TYPES[kind]}), NULL)"
+    by_key = quote_text(_cast_type(field, kind, renamed=False))
+    renamed = _cast_type(field, kind, renamed=True)
+    return f"CAST(try_variant_get({variant}, '$', {by_key}) AS {renamed})"
+
+
 def _resolve(value: str, field: Field) -> str:
     if not field.is_choice:
         return _resolve_inside(value, field, min(field.kinds, default="string"))
-    branches = {kind: _branch(value, field, kind) for kind in sorted(field.kinds)}
+    branches = {}
+    for kind in sorted(field.kinds):
+        typed, inside = _branch(value, field, kind), _resolve_inside("typed", field, kind)
+        is_done = inside == "typed"
+        branches[kind] = typed if is_done else f"transform(array({typed}), typed -> {inside})[0]"
     return f"IF({value} IS NULL OR is_variant_null({value}), NULL, {_struct(branches)})"
 
 
-def _branch(value: str, field: Field, kind: str) -> str:
-    if kind in SCALAR_TYPES:
-        has_kind = f"schema_of_variant({value}) RLIKE {quote_text(VARIANT_TYPE_PATTERNS[kind])}"
-        return f"IF({has_kind}, CAST({value} AS {SCALAR_TYPES[kind]}), NULL)"
-    by_key = f"try_variant_get({value}, '$', {quote_text(_cast_type(field, kind, renamed=False))})"
-    typed = f"CAST({by_key} AS {_cast_type(field, kind, renamed=True)})"
-    return f"transform(array({typed}), typed -> {_resolve_inside('typed', field, kind)})[0]"
-
-
 def _resolve_inside(value: str, field: Field, kind: str) -> str:
     if kind == "array" and field.element and field.element.holds_choice:
         return f"transform({value}, element -> {_resolve('element', field.element)})"

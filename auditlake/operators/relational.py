@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import column, quote_name, quote_text
 from auditlake.functions.json_values import SCALAR_TYPES
-from auditlake.operators.schema import Field, Keys, Leaf
+from auditlake.operators.choice import resolve_leaves
+from auditlake.operators.schema import Field, Identity, Keys, Leaf
 
 ROW_KEY = "_row_key"
 
@@ -25,18 +26,28 @@ def with_row_key(lines: DataFrame, *position: str) -> DataFrame:
     return lines.withColumn(ROW_KEY, F.concat_ws(":", *position))
 
 
-def leaf_sql(leaf: Leaf, source: str = "record", key: str = ROW_KEY) -> str:
-    """SQL for one flat column of the typed value ``source``. An array leaves its row's key."""
-    value = _nested_sql(source, leaf)
-    return f"IF({value} IS NULL, NULL, {quote_name(key)})" if leaf.kind == "array" else value
-
-
 def flatten(records: DataFrame, schema: Field, keep: Sequence[str] = (ROW_KEY,)) -> DataFrame:
-    """The root table: the ``keep`` columns, then one column per leaf of the typed ``record``."""
-    columns = [f"{leaf_sql(leaf)} AS {quote_name(leaf.name)}" for leaf in schema.leaves()]
+    """The root table of typed records: the ``keep`` columns, then one column per leaf."""
+    columns = [
+        f"{_column_sql(leaf, _nested_sql('record', leaf), ROW_KEY)} AS {quote_name(leaf.name)}"
+        for leaf in schema.leaves()
+    ]
     return records.selectExpr(*map(quote_name, keep), *columns)
 
 
+def root_table(
+    lines: DataFrame, schema: Field, keep: Sequence[str], names: Mapping[Identity, str]
+) -> DataFrame:
+    """What ``flatten`` gives, straight from ``line``, for the leaves that ``names`` has."""
+    rows, values = resolve_leaves(lines, schema)
+    columns = [
+        f"{_column_sql(leaf, value, ROW_KEY)} AS {quote_name(names[leaf.identity])}"
+        for leaf, value in zip(schema.leaves(), values)
+        if leaf.identity in names
+    ]
+    return rows.selectExpr(*map(quote_name, keep), *columns)
+
+
 @dataclass(frozen=True)
 class ChildTable:
     """The elements of all arrays at one path.
@@ -123,18 +134,17 @@ def _children(
         element_names = (*names, *array.names, element.name)
         values = F.expr(_nested_sql("value", array))
         if array.field.element is None:
-            values = values.cast("array<string>")
+            values = F.transform(values, lambda _: F.lit(None).cast("string"))
         elements = parents.select(
             F.col("key").alias("id"), F.posexplode(values).alias("index", "value")
         ).withColumn("key", F.concat_ws("/", "id", "index"))
 
         columns = {".".join((*element_names, *leaf.names)): leaf for leaf in element.leaves()}
-        rows = elements.select(
-            "id",
-            "index",
-            _kind_of(F.col("value"), element).alias("kind"),
-            *(F.expr(leaf_sql(leaf, "value", "key")).alias(name) for name, leaf in columns.items()),
+        flat = (
+            f"{_column_sql(leaf, _nested_sql('value', leaf), 'key')} AS {quote_name(name)}"
+            for name, leaf in columns.items()
         )
+        rows = elements.selectExpr("id", "index", f"{_kind_sql('value', element)} AS kind", *flat)
         yield ChildTable(".".join(element_names[:-1]), element_keys, rows, columns)
         yield from _children(elements, element, element_keys, element_names)
 
@@ -143,9 +153,14 @@ def _nested_sql(source: str, leaf: Leaf) -> str:
     return ".".join(map(quote_name, (source, *leaf.names)))
 
 
-def _kind_of(value: Column, field: Field) -> Column:
-    present = [
-        F.when((value[kind] if field.is_choice else value).isNotNull(), kind)
-        for kind in sorted(field.kinds)
-    ]
-    return F.coalesce(*present, F.lit("null"))
+def _column_sql(leaf: Leaf, value: str, key: str) -> str:
+    """An array leaves only the key of its row."""
+    return f"IF({value} IS NULL, NULL, {key})" if leaf.kind == "array" else value
+
+
+def _kind_sql(value: str, field: Field) -> str:
+    kind_of = "'null'"
+    for kind in sorted(field.kinds):
+        typed = f"{value}.{quote_name(kind)}" if field.is_choice else value
+        kind_of = f"IF({typed} IS NULL, {kind_of}, '{kind}')"
+    return kind_of

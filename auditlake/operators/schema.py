@@ -9,6 +9,7 @@ from itertools import count
 from auditlake.functions.json_values import SCALAR_TYPES
 
 Keys = tuple[str | None, ...]
+Identity = tuple[Keys, str]
 
 EMPTY_KEY_NAME = "~empty"
 
@@ -163,6 +164,6 @@ class Leaf:
         return ".".join(self.names)
 
     @property
-    def identity(self) -> tuple[Keys, str]:
-        """What the column holds. Its name changes when its field becomes a choice; this does not."""
+    def identity(self) -> Identity:
+        """What the column holds. Unlike its name, this stays when its field becomes a choice."""
         return self.keys, self.kind

@@ -15,7 +15,7 @@ from auditlake.functions.expressions import quote_name, quote_text
 from auditlake.functions.json_values import SCALAR_TYPES, opens_object, parse_strict
 from auditlake.operators.census import discover_schema
 from auditlake.operators.relational import ROW_KEY
-from auditlake.operators.schema import Field, Keys
+from auditlake.operators.schema import Field, Identity
 from auditlake.plans.convert import TABLE_FOLDER, keyed_flat_lines
 from auditlake.plans.flat_table import Layout, bookkeeping_of, flatten_lines
 from auditlake.sources import catalog
@@ -86,7 +86,7 @@ class _ReadGroup:
     """Batches that one Parquet scan can read, as no column name means two things in them."""
 
     batches: list[str] = field(default_factory=list)
-    columns: dict[str, tuple[StructField, tuple[Keys, str] | None]] = field(default_factory=dict)
+    columns: dict[str, tuple[StructField, Identity | None]] = field(default_factory=dict)
 
     def admit(self, batch_id: str, layout: Layout) -> bool:
         identities = {name: identity for identity, name in layout.stored_names.items()}

@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from auditlake.functions.expressions import quote_name
-from auditlake.functions.json_values import SCALAR_TYPES
 from auditlake.operators.census import MAX_FIELDS, extend_schema
-from auditlake.operators.choice import resolve_choices
-from auditlake.operators.relational import ROW_KEY, count_values, find_column, leaf_sql
-from auditlake.operators.schema import Field, Keys, Leaf, NameRegister
+from auditlake.operators.relational import ROW_KEY, count_values, find_column, root_table
+from auditlake.operators.schema import Field, Identity, Leaf, NameRegister
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, list_batches, read_batches, write_batch
 from auditlake.sources.filesystem import VersionLog
@@ -22,6 +21,7 @@ from auditlake.sources.filesystem import VersionLog
 UNSPLIT_RECORD = "_record"
 
 _LAYOUT_NOTE = "auditlake.layout"
+_COLUMN_TYPES = {"boolean": BooleanType(), "double": DoubleType(), "long": LongType()}
 
 
 @dataclass
@@ -38,7 +38,7 @@ class Layout:
 
     bookkeeping: StructType
     schema: Field
-    stored_names: dict[tuple[Keys, str], str]
+    stored_names: dict[Identity, str]
 
     @classmethod
     def empty(cls, bookkeeping: StructType) -> Layout:
@@ -67,11 +67,10 @@ class Layout:
 
     def stored_schema(self) -> StructType:
         """The columns in the files."""
-        columns = ", ".join(
-            f"{quote_name(name)} {SCALAR_TYPES.get(kind, 'string')}"
+        fields = [
+            StructField(name, _COLUMN_TYPES.get(kind, StringType()))
             for (_, kind), name in self.stored_names.items()
-        )
-        fields = StructType.fromDDL(columns).fields if columns else []
+        ]
         return StructType(self.bookkeeping.fields + fields)
 
     def published_columns(self) -> list[str]:
@@ -200,11 +199,7 @@ def flatten_lines(lines: DataFrame, layout: Layout, max_fields: int = MAX_FIELDS
         layout.bookkeeping.add(UNSPLIT_RECORD, StringType())
     layout.name_new_columns()
 
-    values = {name: quote_name(name) for name in layout.bookkeeping.names}
-    values[UNSPLIT_RECORD] = "CAST(NULL AS string)" if complete else "line"
-    values |= {layout.stored_names[leaf.identity]: leaf_sql(leaf) for leaf in layout.leaves()}
-    stored = layout.stored_schema()
-    records = resolve_choices(lines.hint("rebalance"), layout.schema)
-    columns = (f"{values[name]} AS {quote_name(name)}" for name in stored.names)
-    note = {_LAYOUT_NOTE: json.dumps(layout.to_json())}
-    return records.selectExpr(*columns).withMetadata(ROW_KEY, note)
+    unsplit = F.lit(None).cast("string") if complete else F.col("line")
+    lines = lines.hint("rebalance").withColumn(UNSPLIT_RECORD, unsplit)
+    rows = root_table(lines, layout.schema, layout.bookkeeping.names, layout.stored_names)
+    return rows.withMetadata(ROW_KEY, {_LAYOUT_NOTE: json.dumps(layout.to_json())})

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import any_of, quote_name, quote_text
-from auditlake.functions.json_values import has_path, string_at, value_at
+from auditlake.functions.json_values import SCALAR_TYPES, has_path, string_at, value_at
 from auditlake.operators.census import discover_schema
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.nodes import parse_records, walk
-from auditlake.operators.relational import cell_sql, cells, compact_sql, flatten, with_row_key
+from auditlake.operators.relational import cell_sql, cells, compact_sql, root_table
 from auditlake.operators.schema import Field
 from auditlake.sources.tables import read_text_table
 
@@ -22,10 +22,11 @@ _LINE_PLACE = ("flat_key", "line_no")
 
 
 def flat_cells(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Flatten the records, which the ``keep`` columns identify, and give the table as ``cells``."""
+    """Flatten the records into dotted columns, and give that table as ``cells``."""
     schema = discover_schema(lines, reserved=keep, into_arrays=False)
-    records = resolve_choices(with_row_key(lines, *keep), schema)
-    return cells(flatten(records, schema, keep), list(schema.leaves()), keep)
+    scalars = [leaf for leaf in schema.leaves() if leaf.kind in SCALAR_TYPES]
+    table = root_table(lines, schema, keep, {leaf.identity: leaf.name for leaf in scalars})
+    return cells(table, scalars, keep)
 
 
 def choice_values(lines: DataFrame, keep: Sequence[str]) -> DataFrame:

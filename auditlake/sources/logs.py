@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.keys import LOG_KEY_PATTERN, LOG_PREFIX, is_log_key
+from auditlake.sources.notices import parse_notices
 from auditlake.sources.objects import balanced, fetch_texts, list_objects
 
 
@@ -21,6 +22,15 @@ def read_logs(
     return fetch_texts(balanced(listing), root).select("object_key", "delivered_at", "body")
 
 
+def announced_logs(notices: DataFrame, root: str) -> DataFrame:
+    """The log files that a batch or stream of notices names, each once, without any listing.
+
+    ``body`` is null for an object that is missing or cannot be decompressed.
+    """
+    keys = only_logs(parse_notices(notices)).select("object_key").dropDuplicates()
+    return fetch_texts(keys, root).drop("found")
+
+
 def only_logs(objects: DataFrame) -> DataFrame:
     """The rows whose ``object_key`` lies under the log prefix of some account."""
     key = F.col("object_key")

@@ -56,6 +56,7 @@ def load_arriving_logs(
     """Carry a stream of raw log files (``object_key``, ``body``) into the published table ``name``.
 
     Bad files go to ``quarantine``. New fields and types are taken in without a restart.
+    ``sources.logs.announced_logs`` makes such a stream from a bucket and its notices.
     """
 
     def handle(batch: DataFrame, number: int) -> None:

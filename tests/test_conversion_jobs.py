@@ -6,7 +6,7 @@ import pytest
 
 from auditlake.operators.census import census, discover_schema
 from auditlake.operators.choice import resolve_choices
-from auditlake.operators.relational import relationalize
+from auditlake.operators.relational import ROW_KEY, relationalize, root_table
 from auditlake.plans import convert, crawl
 from auditlake.plans.child_tables import write_all_tables
 from auditlake.plans.flat_table import FlatTable
@@ -46,6 +46,16 @@ def test_root_columns_have_one_type_each_and_distinct_names(spark):
     ]
 
 
+def test_flattening_straight_from_text_equals_flattening_typed_records(spark, made_up_tables):
+    lines = convert.keyed_flat_lines(spark, made_up_tables)
+    schema = discover_schema(lines, reserved=[ROW_KEY])
+    names = {leaf.identity: leaf.name for leaf in schema.leaves()}
+    direct = root_table(lines, schema, [ROW_KEY], names)
+    in_two_steps = relationalize(resolve_choices(lines, schema), schema)["trail"]
+    assert direct.dtypes == in_two_steps.dtypes
+    assert filled(direct) == filled(in_two_steps)
+
+
 def test_arrays_become_keys_and_child_tables(spark):
     tables = split(spark, {"l": [7, None, "x"]}, {"l": []}, {"l": None}, {"l": [[1], [2, 3]]})
     assert filled(tables["trail"]) == [{"l": "f:0"}, {"l": "f:1"}, {}, {"l": "f:3"}]

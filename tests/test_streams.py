@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from auditlake.plans.flat_table import FlatTable
+from auditlake.sources.logs import announced_logs
 from auditlake.sources.snapshots import SnapshotTable
 from auditlake.streaming import alerts, census, cleaning, conversion, events
 from auditlake.workspace import scratch_database
@@ -14,6 +15,7 @@ from tests.support.buckets import PREFIX, envelope, filled, put, put_flat_file,
 from tests.support.compare import assert_same_rows, rows_of
 
 MIDNIGHT = datetime(2024, 3, 2)
+NOTICES = "notice_id long, payload string"
 EVENTS = (
     "event_id string, event_time timestamp_ntz, delivered_at timestamp_ntz, event_name string, "
     "event_source string, principal string, error_code string, identity_type string, "
@@ -30,6 +32,10 @@ def event(event_id, seconds, delivered=None, **values):
     return {"event_id": event_id, "event_name": "Get", "event_source": "s", **times, **values}
 
 
+def notice(notice_id, key):
+    return notice_id, json.dumps({"Records": [{"s3": {"object": {"key": PREFIX + key}}}]})
+
+
 def forget_last_commit(progress):
     """Leave the progress as a stop between writing a batch and saving the progress would."""
     last = max(int(file.name) for file in (progress / "commits").glob("[0-9]*"))
@@ -74,9 +80,11 @@ def test_only_new_flat_files_are_converted(spark, tmp_path):
 def test_files_are_cleaned_on_notice(spark, tmp_path, deliver):
     bucket, target = tmp_path / "bucket", tmp_path / "out"
 
+    def start(feed):
+        return cleaning.clean_on_notice(feed, str(bucket), str(target))
+
     def notify(*notices):
-        rows = [(n, json.dumps({"Records": [{"s3": {"object": {"key": PREFIX + key}}}]})) for n, key in notices]
-        deliver(lambda feed: cleaning.clean_on_notice(feed, str(bucket), str(target)), "notice_id long, payload string", rows)
+        deliver(start, NOTICES, [notice(*named) for named in notices])
         return sorted(rows_of(cleaning.file_outcomes(spark, str(target))))
 
     put(bucket, PREFIX + "a b", envelope({"k-1": 1}))
@@ -178,3 +186,17 @@ def test_a_use_may_arrive_before_its_issue(spark, tmp_path, deliver):
     ):
         deliver(lambda feed: alerts.match_key_uses(feed, folder), EVENTS, rows)
     assert rows_of(alerts.misused_keys(spark, folder)) == [("issue", "TK1", at(10), 2, at(10))]
+
+
+def test_a_file_announced_twice_is_loaded_once(spark, tmp_path, deliver):
+    table, name = FlatTable(spark, str(tmp_path / "out")), f"{scratch_database(spark)}.trail"
+    bucket, quarantine = tmp_path / "bucket", str(tmp_path / "quarantine")
+
+    def start(notices):
+        files = announced_logs(notices, str(bucket))
+        return conversion.load_arriving_logs(files, table, name, quarantine)
+
+    for key in ("1", "2"):
+        put(bucket, PREFIX + key, envelope({"from": key}))
+        deliver(start, NOTICES, [notice(1, "1"), notice(2, key)])
+    assert filled(spark.table(name), "object_key", "record_no") == [{"from": "1"}, {"from": "2"}]
