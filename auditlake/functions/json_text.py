@@ -110,8 +110,9 @@ def shape_of(text: Column) -> Column:
     """
     after_key = r'":(?<=\w":)\x20?+'
     fraction = r"-?(?:0|[1-9]\d*+)(\.\d)\d*+"
+    number = f"(?:{_SHORT_INTEGER}|{fraction})(?=[,}}])"
     emptied = F.regexp_replace(text, f'{after_key}"{_PLAIN_TEXT}"', '":""')
-    return F.regexp_replace(emptied, f"{after_key}(?:{_SHORT_INTEGER}|{fraction})(?=[,}}])", '":0$1')
+    return F.regexp_replace(emptied, after_key + number, '":0$1')
 
 
 def _shield_numbers(text: Column) -> Column:

@@ -21,7 +21,9 @@ def next_week(events: DataFrame, n_weeks: int = 4) -> DataFrame:
     """
     if n_weeks < 2:
         raise ValueError("A trend needs at least two weeks.")
-    daily = checkpointed(events.groupBy("account_id", F.col("event_time").cast("date").alias("day")).count())
+    daily = checkpointed(
+        events.groupBy("account_id", F.col("event_time").cast("date").alias("day")).count()
+    )
     last_day = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
 
     position = n_weeks * _WEEK - 1 - F.datediff(last_day, "day")

@@ -19,9 +19,12 @@ _GOOD_FIT = 0.75
 
 
 def service_profiles(events: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Each caller with ``min_rows`` or more: its ``n_rows`` and its ``profile`` of service shares."""
-    usage = stored(events.where(F.col("principal").isNotNull()).groupBy("principal", "event_source").count())
-    services = [row[0] for row in usage.select("event_source").distinct().limit(_MAX_SERVICES + 1).collect()]
+    """Each caller with at least ``min_rows``: its ``n_rows`` and ``profile`` of service shares."""
+    usage = stored(
+        events.where(F.col("principal").isNotNull()).groupBy("principal", "event_source").count()
+    )
+    names = usage.select("event_source").distinct().limit(_MAX_SERVICES + 1)
+    services = sorted(name for (name,) in names.collect())
     if len(services) > _MAX_SERVICES:
         raise ValueError(f"There are more than {_MAX_SERVICES} services; is event_source clean?")
 
@@ -35,7 +38,11 @@ def service_profiles(events: DataFrame, min_rows: int = 10) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("event_source", "count"))).alias("counts"),
         )
         .where(F.col("n_rows") >= min_rows)
-        .select("principal", "n_rows", F.transform(F.lit(sorted(services)).cast("array<string>"), share).alias("profile"))
+        .select(
+            "principal",
+            "n_rows",
+            F.transform(F.lit(services).cast("array<string>"), share).alias("profile"),
+        )
     )
 
 
@@ -61,6 +68,7 @@ def peer_groups(profiles: DataFrame, n_groups: int = 8) -> DataFrame:
     means = members.groupBy("cluster").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    # There are at most n_groups means.
     placed = members.join(F.broadcast(means), "cluster")
     return placed.select(*kept, "cluster", distance.alias("distance"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.events import first_deliveries
 from auditlake.sources.tables import read_table
-from auditlake.workspace import checkpointed
+from auditlake.workspace import checkpointed, stored
 
 WILDCARD = "<*>"
 
@@ -26,17 +26,19 @@ def learn_templates(
     a wildcard already. Messages are matched by hashes, never compared in pairs. A template
     ``is_new`` if it first occurred in the last ``new_days`` days that have a message.
     """
-    has_message = F.col("error_message").rlike(r"\S")
-    words = F.regexp_extract_all("error_message", F.lit(_WORD), 0)
-    masked = F.transform(words, lambda word: F.when(word.rlike(_PLAINLY_A_VALUE), WILDCARD).otherwise(word))
+    message, happened = F.col("error_message"), F.col("event_time")
+    failures = first_deliveries(events, "error_code", message, happened, where=message.rlike(r"\S"))
+    words = F.regexp_extract_all(message, F.lit(_WORD), 0)
     templates = _merged(
-        first_deliveries(events, "error_code", "error_message", "event_time", where=has_message).select(
+        failures.select(
             "error_code",
-            masked.alias("words"),
+            F.transform(
+                words, lambda word: _masked(word, word.rlike(_PLAINLY_A_VALUE))
+            ).alias("words"),
             F.lit(1).alias("n_events"),
-            F.col("event_time").alias("first_seen"),
-            F.col("event_time").alias("last_seen"),
-            F.col("error_message").alias("example"),
+            happened.alias("first_seen"),
+            happened.alias("last_seen"),
+            message.alias("example"),
         )
     )
     for _ in range(passes):
@@ -71,7 +73,9 @@ def _generalized(templates: DataFrame, min_variants: int) -> DataFrame:
     def hashed(word: Column, position: Column) -> Column:
         return F.xxhash64("error_code", position, word)
 
-    whole = F.aggregate(F.transform("words", hashed), F.xxhash64(F.size("words")), lambda a, b: a.bitwiseXOR(b))
+    whole = F.aggregate(
+        F.transform("words", hashed), F.xxhash64(F.size("words")), lambda a, b: a.bitwiseXOR(b)
+    )
     identified = templates.withColumn("whole", whole)
     # With two words or fewer, too little is left to tell that messages are of one family.
     gaps = (
@@ -79,19 +83,21 @@ def _generalized(templates: DataFrame, min_variants: int) -> DataFrame:
         .select("error_code", "whole", F.posexplode("words").alias("position", "word"))
         .withColumn("rest", F.col("whole").bitwiseXOR(hashed(F.col("word"), F.col("position"))))
     )
-    varying = (
-        gaps.groupBy("rest", "position")
-        .agg(((F.count("*") >= min_variants) | F.bool_or(F.col("word") == WILDCARD)).alias("varies"))
-        .where("varies")
-    )
-    positions = gaps.join(varying, ["rest", "position"]).groupBy("whole").agg(F.collect_set("position").alias("positions"))
-    words = F.transform(
-        "words",
-        lambda word, position: F.when(F.array_contains("positions", position), WILDCARD).otherwise(word),
+    varies = (F.count("*") >= min_variants) | F.bool_or(F.col("word") == WILDCARD)
+    varying = stored(gaps.groupBy("rest", "position").agg(varies.alias("varies")).where("varies"))
+    positions = (
+        gaps.join(varying, ["rest", "position"])
+        .groupBy("whole")
+        .agg(F.collect_set("position").alias("positions"))
     )
+    words = F.transform("words", lambda word, at: _masked(word, F.array_contains("positions", at)))
     return identified.join(positions, "whole", "left").withColumn("words", words)
 
 
+def _masked(word: Column, is_value: Column) -> Column:
+    return F.when(is_value, WILDCARD).otherwise(word)
+
+
 def error_message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of failure in the event table, by message template, with the new ones marked."""
     return learn_templates(read_table(spark, data_dir, "audit_events"))

@@ -60,7 +60,9 @@ def suspicion_scores(events: DataFrame, labels: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     described = first_deliveries(events, *(fact.alias(name) for name, fact in traits().items()))
-    rows = stored(described.join(latest_verdicts(labels), "event_id", "left").withColumn("split", split))
+    rows = stored(
+        described.join(latest_verdicts(labels), "event_id", "left").withColumn("split", split)
+    )
     rows = with_features(rows)
     examples = rows.where(F.col("split") == "train")
 
@@ -90,15 +92,19 @@ def surprise_scores(events: DataFrame, learn_before: str) -> DataFrame:
         ).withColumn("habit", F.unhex(F.md5(F.to_json(F.struct(principal, "traits")))))
     )
     past = rows.where(is_past)
-    own = stored(past.select(principal, F.explode("traits").alias("trait")).groupBy(principal, "trait").count())
-    common = own.groupBy("trait").agg(F.sum("count").alias("n_all"))
-    history = past.groupBy(principal).agg(F.count("*").alias("n_past"))
+    own = stored(
+        past.select(principal, F.explode("traits").alias("trait"))
+        .groupBy(principal, "trait")
+        .count()
+    )
+    common = stored(own.groupBy("trait").agg(F.sum("count").alias("n_all")))
+    history = stored(past.groupBy(principal).agg(F.count("*").alias("n_past")))
 
     # Callers repeat themselves, so each distinct habit is scored once.
     usual = (F.col("n_all") + 0.5) / (past.count() + 1)
     likelihood = (F.col("count") + _PRIOR_EVENTS * usual) / (F.col("n_past") + _PRIOR_EVENTS)
     surprise = (-F.log(likelihood)).cast(f"decimal(8, {_SCORE_DIGITS})")
-    scores = (
+    scores = stored(
         rows.where(~is_past)
         .select("habit", principal, "traits")
         .distinct()

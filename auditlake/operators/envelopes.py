@@ -28,6 +28,9 @@ UNWANTED_FIELDS = (("responseelements", "version"), ("requestparameters", "maxit
 OK = "ok"
 UNREADABLE = "unreadable"
 
+# A variant holds 128 MiB. A valid line beyond this length that will not parse is too large.
+_LONGEST_LINE_BYTES = 100 << 20
+
 
 @dataclass(frozen=True)
 class Cleaning:
@@ -67,8 +70,9 @@ def check_files(files: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     Adds these columns:
 
     status: ``ok``; ``unreadable`` for a null body; else the fault of the first bad line, which
-        is ``malformed_json``, ``duplicate_key`` (two keys of an object are equal once cleaned)
-        or ``bad_envelope`` (not an object with an array of objects under ``Records``).
+        is ``malformed_json``, ``duplicate_key`` (two keys of an object are equal once cleaned),
+        ``bad_envelope`` (not an object with an array of objects under ``Records``) or
+        ``too_large``.
     bad_line_no: that line, from 0.
     n_records: the number of records, 0 unless ok.
     records: their cleaned JSON in input order, null unless ok. It costs nothing if unused.
@@ -118,6 +122,7 @@ def _count_records(line: Column) -> Column:
 def _fault(raw_line: Column, cleaned_line: Column) -> Column:
     return (
         F.when(~is_json(raw_line), "malformed_json")
+        .when(F.octet_length(cleaned_line) > _LONGEST_LINE_BYTES, "too_large")
         .when(parse_strict(cleaned_line).isNull(), "duplicate_key")
         .otherwise("bad_envelope")
     )

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import let
 from auditlake.functions.json_values import parse_object, string_at
+from auditlake.workspace import measured, stored
 
 ASSUME_ROLE = "AssumeRole"
+N_COPIES = "n_copies"
+
+_DELIVERY = ("event_id", "delivered_at")
+# Eight bytes each; about 100 MB as a hash table.
+_MAX_BROADCAST_IDS = 2_000_000
 
 
 def first_deliveries(
@@ -19,11 +25,35 @@ def first_deliveries(
     With ``where``, only events whose earliest row meets it are returned. Copies may differ, so
     the other rows cannot be filtered out first; they cross the shuffle as just an id and a time.
     Copies are merged before the shuffle too, so an event delivered endlessly does no harm.
+
+    A table that was deduplicated already, and so has ``n_copies``, is only filtered.
+    """
+    where = F.lit(True) if where is None else where
+    if N_COPIES in events.columns:
+        return events.where(where).select("event_id", *columns)
+    return _earliest(events.select(*_DELIVERY, F.when(where, F.struct(*columns)).alias("row")))
+
+
+def rare_first_deliveries(events: DataFrame, *columns: Column | str, where: Column) -> DataFrame:
+    """The same as ``first_deliveries``, but cheaper if few rows meet ``where``.
+
+    Those rows are read first, with the filter in the scan. If they are few enough to broadcast,
+    only their own rival deliveries are shuffled, instead of the id of every row in the table.
     """
-    row = F.struct(*columns) if where is None else F.when(where, F.struct(*columns))
+    if N_COPIES in events.columns:
+        return first_deliveries(events, *columns, where=where)
+    wanted = events.where(where).select(*_DELIVERY, F.struct(*columns).alias("row"))
+    wanted, n_wanted = measured(stored, wanted, F.count("*"))
+    rivals = events.where(~where.eqNullSafe(True)).select(*_DELIVERY)
+    if n_wanted <= _MAX_BROADCAST_IDS:
+        hashes = F.broadcast(wanted.select(F.xxhash64("event_id").alias("hash")))
+        rivals = rivals.join(hashes, F.xxhash64("event_id") == F.col("hash"), "semi")
+    return _earliest(wanted.unionByName(rivals, allowMissingColumns=True))
+
+
+def _earliest(deliveries: DataFrame) -> DataFrame:
     return (
-        events.select("event_id", "delivered_at", row.alias("row"))
-        .groupBy("event_id")
+        deliveries.groupBy("event_id")
         .agg(F.min_by("row", "delivered_at").alias("row"))
         .where(F.col("row").isNotNull())
         .select("event_id", "row.*")

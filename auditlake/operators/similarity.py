@@ -39,7 +39,9 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
         .where(F.col("jaccard") >= threshold)
         .select("set_a", "set_b", "n_shared", "jaccard")
     )
-    equal = spokesmen.selectExpr("set AS set_a", "set AS set_b", "size AS n_shared", "1d AS jaccard")
+    equal = spokesmen.selectExpr(
+        "set AS set_a", "set AS set_b", "size AS n_shared", "1d AS jaccard"
+    )
     return (
         overlaps.unionByName(equal)
         .join(owners.selectExpr("set AS set_a", "owner AS a"), "set_a")
@@ -64,18 +66,18 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
     Items are ranked in bands rather than one by one, which only lengthens the prefixes a little
     and lets the ranking window see a few counts per set instead of all its items.
     """
-    popularity = items.groupBy("item").agg(F.count("*").alias("n_sets"))
+    popularity = stored(items.groupBy("item").agg(F.count("*").alias("n_sets")))
     banded = items.join(popularity, "item").withColumn("band", F.pmod(F.xxhash64("item"), _BANDS))
-    earlier = F.sum("count").over(Window.partitionBy("set").orderBy("n_sets", "band")) - F.col("count")
-    bands = (
-        banded.groupBy("set", "size", "n_sets", "band")
+    band = ["set", "size", "n_sets", "band"]
+    rare_to_common = Window.partitionBy("set").orderBy("n_sets", "band")
+    earlier = F.sum("count").over(rare_to_common) - F.col("count")
+    early_bands = (
+        banded.groupBy(*band)
         .count()
         .withColumn("remaining", F.col("size") - earlier)
         .where((F.col("n_sets") > 1) & (F.col("remaining") >= threshold * F.col("size") - _SLACK))
     )
-    prefixes = stored(
-        banded.join(bands, ["set", "size", "n_sets", "band"]).select("item", "set", "size", "remaining")
-    )
+    prefixes = stored(banded.join(early_bands, band).select("item", "set", "size", "remaining"))
 
     # The overlap that two sets need; the smaller one needs at least this with a set of its size.
     share = threshold / (1 + threshold)

@@ -126,7 +126,9 @@ def resources_by_action(lines: DataFrame) -> DataFrame:
 
 def relationalize_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat lines as a root table with child tables, and list all child rows."""
-    _, children = write_all_tables(keyed_flat_lines(spark, data_dir), scratch_folder(spark, "split"))
+    _, children = write_all_tables(
+        keyed_flat_lines(spark, data_dir), scratch_folder(spark, "split")
+    )
 
     def summary(child: ChildTable) -> DataFrame:
         scalars = [name for name, leaf in child.columns.items() if leaf.kind in SCALAR_TYPES]

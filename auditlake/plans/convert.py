@@ -14,6 +14,7 @@ from auditlake.operators.envelopes import OK, Cleaning, accepted_records, check_
 from auditlake.operators.relational import with_row_key
 from auditlake.plans.flat_table import FlatTable
 from auditlake.plans.normalize import VERDICT_COLUMNS
+from auditlake.plans.storage_layout import EVENTS_BY_NAME
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, write_batch
 from auditlake.sources.flat_files import read_flat_table
@@ -96,11 +97,22 @@ def append_by_name(lines: DataFrame, name: str, batch_id: str | None = None) ->
     if batch_id in table.batches():
         raise ValueError(f"Table {name} already has a batch {batch_id}.")
     rows = table.prepare(lines).withColumn(BATCH_ID, F.lit(batch_id))
-    table.register(name)
+    table.register(name, batch_id)
     rows.write.saveAsTable(name, format="parquet", mode="append", partitionBy=BATCH_ID)
     return table
 
 
+def action_totals(table: FlatTable, name: str) -> DataFrame:
+    """Events, distinct users and MFA-backed events per action in the published table ``name``."""
+    layout = table.layout()
+    events = table.spark.table(name).select(
+        layout.value("eventName").alias("event_name"),
+        layout.value("userIdentity.username").alias("principal"),
+        layout.value("userIdentity.session.mfaused", "boolean").alias("mfa"),
+    )
+    return table.spark.sql(EVENTS_BY_NAME, table=events)
+
+
 def profile_columns(table: FlatTable) -> DataFrame:
     """Each filled column of a flat table: its kind, its number of values and a checksum of them.
 
@@ -160,7 +172,7 @@ def evolving_table_view(spark: SparkSession, data_dir: str) -> DataFrame:
     table = FlatTable(spark, scratch_folder(spark, TABLE_FOLDER))
     for day in sorted(distinct_days(lines, written)):
         table.append(lines.where(written.cast("date") == day), day.isoformat())
-        table.publish(name)
+        table.publish(name, day.isoformat())
 
     layout = table.layout()
     return spark.table(name).select(

@@ -197,7 +197,9 @@ def count_batch_columns(
     )
 
 
-def _crawl_daily_batches(spark: SparkSession, data_dir: str) -> tuple[str, Layout, dict[str, Layout]]:
+def _crawl_daily_batches(
+    spark: SparkSession, data_dir: str
+) -> tuple[str, Layout, dict[str, Layout]]:
     lines, written = keyed_flat_lines(spark, data_dir), F.col("written_at")
     name = f"{scratch_database(spark)}.{TABLE_FOLDER}"
     folder = scratch_folder(spark, TABLE_FOLDER)

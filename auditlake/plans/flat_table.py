@@ -16,7 +16,7 @@ from auditlake.operators.relational import ROW_KEY, count_values, find_column, r
 from auditlake.operators.schema import Field, Identity, Leaf, NameRegister
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, list_batches, read_batches, write_batch
-from auditlake.sources.filesystem import VersionLog
+from auditlake.sources.filesystem import VersionLog, exists
 
 UNSPLIT_RECORD = "_record"
 
@@ -167,15 +167,21 @@ class FlatTable:
         rows = read_batches(self.spark, self.folder, layout.stored_schema())
         return rows.selectExpr(*layout.published_columns())
 
-    def register(self, name: str) -> None:
-        """Create or update a plain Parquet table over the folder, with the stored columns."""
+    def register(self, name: str, new_batch: str | None = None) -> None:
+        """Create or update a plain Parquet table over the folder, with the stored columns.
+
+        If ``new_batch`` is the only change since the last call, naming it saves a listing.
+        """
         fields = self.layout().stored_schema().add(BATCH_ID, StringType()).fields
-        catalog.ensure_table(self.spark, name, self.folder, fields, [BATCH_ID])
-        catalog.add_partitions(self.spark, name, BATCH_ID, self.batches())
+        is_new = catalog.ensure_table(self.spark, name, self.folder, fields, [BATCH_ID])
+        if is_new or new_batch is None:
+            self.spark.catalog.recoverPartitions(name)
+        elif exists(self.spark, f"{self.folder}/{BATCH_ID}={new_batch}"):
+            catalog.add_partitions(self.spark, name, BATCH_ID, [new_batch])
 
-    def publish(self, name: str) -> None:
+    def publish(self, name: str, new_batch: str | None = None) -> None:
         """Create or update the view ``name`` and, under it, the table ``<name>_stored``."""
-        self.register(f"{name}_stored")
+        self.register(f"{name}_stored", new_batch)
         columns = ", ".join(self.layout().published_columns())
         catalog.replace_view(self.spark, name, f"SELECT {columns} FROM {name}_stored")
 

@@ -94,7 +94,9 @@ def backfill_gzip_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     written = (
         read_flat_files(spark, flat_folder(target))
         .groupBy(F.col("file_key").alias("object_key"))
-        .agg(F.count("*").alias("n_records"), F.sum(key_characters(F.col("line"))).alias("key_chars"))
+        .agg(
+            F.count("*").alias("n_records"), F.sum(key_characters(F.col("line"))).alias("key_chars")
+        )
     )
     outcomes = report.select("object_key", outcome().alias("status"))
     return outcomes.join(written, "object_key", "left").fillna(0)
@@ -116,7 +118,7 @@ def drop_fields_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_ndjson_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a flat file for each good stored log file, and describe the files from their content."""
+    """Write a flat file for each good stored log file, and describe what the files hold."""
     target = scratch_folder(spark, "flat")
     report = normalize_files(only_logs(read_text_table(spark, data_dir, "log_files")), target)
     event_id = string_at(F.try_parse_json("line"), "$.eventID")

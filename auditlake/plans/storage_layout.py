@@ -61,6 +61,7 @@ def compact_lines(lines: DataFrame, folder: str, file_bytes: int = _COMPACTED_BY
 
     stretch = F.xxhash64("flat_key", F.floor(F.col("line_no") / _LINES_KEPT_TOGETHER))
     file_no = (F.col("first_file") + F.pmod(stretch, "n_files")).cast("int")
+    # shares has one row per day.
     (
         dated.join(F.broadcast(shares), "day")
         .repartitionById(max(starts[-1], 1), file_no)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from auditlake.functions.expressions import column, once
 from auditlake.functions.json_values import opens_object, parse_strict, string_at
 from auditlake.functions.times import parse_event_time
+from auditlake.operators.events import N_COPIES
 from auditlake.sources.delimited import read_delimited, write_delimited
 from auditlake.sources.snapshots import SnapshotTable, distinct_days
 from auditlake.sources.tables import read_table, read_text_table
@@ -54,7 +55,7 @@ def check_records(lines: DataFrame, quarantine: str) -> DataFrame:
         event_columns(lines).withColumn("fault", fault).select(*_LINE_ORDER, "fault", sound_id)
     )
     position = F.struct(*_LINE_ORDER)
-    repeated = (
+    repeated = stored(
         judged.where(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(F.min(position).alias("first"), F.count("*").alias("n_copies"))
@@ -70,16 +71,19 @@ def check_records(lines: DataFrame, quarantine: str) -> DataFrame:
 
 
 def deduplicate(events: DataFrame) -> DataFrame:
-    """Each event's earliest-delivered row, with its ``last_delivered_at`` and ``n_copies``."""
+    """Each event's earliest-delivered row, with its ``last_delivered_at`` and ``n_copies``.
+
+    Reports that count each event once recognise such a table and skip their own deduplication.
+    """
     others = [name for name in events.columns if name != "event_id"]
     return (
         events.groupBy("event_id")
         .agg(
             F.min_by(F.struct(*others), "delivered_at").alias("row"),
             F.max("delivered_at").alias("last_delivered_at"),
-            F.count("*").alias("n_copies"),
+            F.count("*").alias(N_COPIES),
         )
-        .select("event_id", "row.*", "last_delivered_at", "n_copies")
+        .select("event_id", "row.*", "last_delivered_at", N_COPIES)
     )
 
 
@@ -109,13 +113,15 @@ class EventTable:
 
         The same source changes nothing a second time, so a stopped merge can simply be rerun.
         """
-        version = self._snapshots.version + 1
-        before = self._snapshots.read().select("event_id", F.struct(*EVENT_VALUES).alias("old"))
-        old = F.col("old")
+        version, values = self._snapshots.version + 1, F.struct(*EVENT_VALUES)
+        source, old = stored(source), F.col("old")
+        # The semi-join lets Spark filter the table in its scan whenever the source is small.
+        before = self._snapshots.read().join(source, "event_id", "semi")
+        change = F.when(old.isNull(), "inserted").otherwise("updated")
         changes = stored(
-            source.join(before, "event_id", "left")
-            .where(~old.eqNullSafe(F.struct(*EVENT_VALUES)))
-            .withColumns(self._stamp(F.when(old.isNull(), "inserted").otherwise("updated"), version))
+            source.join(before.select("event_id", values.alias("old")), "event_id", "left")
+            .where(~old.eqNullSafe(values))
+            .withColumns(self._stamp(change, version))
         )
         moved_from = F.when(old.isNull(), F.col("event_time")).otherwise(old["event_time"])
         days = distinct_days(changes, F.explode(F.array("event_time", moved_from)))

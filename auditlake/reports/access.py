@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import any_of
 from auditlake.functions.times import MICROS_PER_SECOND, epoch_micros, utc
-from auditlake.operators.events import first_deliveries, successful
+from auditlake.operators.events import first_deliveries, rare_first_deliveries, successful
 from auditlake.operators.timelines import with_overlapping_slots
 from auditlake.sources.tables import read_table
 
@@ -44,11 +44,10 @@ def guessed_passwords(
     """
     is_attempt = (F.col("event_name") == SIGN_IN) & F.col("principal").isNotNull()
     failed = F.col("error_code").isNotNull().alias("failed")
-    attempts = with_overlapping_slots(
-        first_deliveries(events, "principal", "event_time", "source_ip", failed, where=is_attempt),
-        "event_time",
-        back_seconds=window_seconds,
-    ).withColumn("at", epoch_micros(F.col("event_time")))
+    columns = ("principal", "event_time", "source_ip", failed)
+    attempts = rare_first_deliveries(events, *columns, where=is_attempt)
+    attempts = with_overlapping_slots(attempts, "event_time", back_seconds=window_seconds)
+    attempts = attempts.withColumn("at", epoch_micros(F.col("event_time")))
 
     # An address enters with a failure unless it is still in the window, and leaves likewise.
     at, span = F.col("at"), window_seconds * MICROS_PER_SECOND
@@ -102,11 +101,18 @@ def new_habits(events: DataFrame, cutoff: str) -> DataFrame:
     is_recent = F.col("event_time") >= utc(cutoff)
     callers = events.where(F.col("principal").isNotNull())
     return (
-        callers.select("principal", "event_time", F.when(is_recent, F.col("event_id")).alias("recent_id"), *attributes)
+        callers.select(
+            "principal",
+            "event_time",
+            F.when(is_recent, F.col("event_id")).alias("recent_id"),
+            *attributes,
+        )
         .unpivot(["principal", "event_time", "recent_id"], attributes, "attribute", "value")
         .where(F.col("value").isNotNull())
         .groupBy("principal", "attribute", "value")
-        .agg(F.min("event_time").alias("first_seen"), F.count_distinct("recent_id").alias("n_events"))
+        .agg(
+            F.min("event_time").alias("first_seen"), F.count_distinct("recent_id").alias("n_events")
+        )
         .where(F.col("first_seen") >= utc(cutoff))
         .join(callers.where(~is_recent).select("principal").distinct(), "principal", "semi")
     )
@@ -157,7 +163,9 @@ def used_actions(events: DataFrame) -> DataFrame:
     was_used = F.col("last_success_at").isNotNull()
 
     def listed(condition: Column) -> Column:
-        return F.array_join(F.array_sort(F.collect_list(F.when(condition, F.col("event_name")))), ",")
+        return F.array_join(
+            F.array_sort(F.collect_list(F.when(condition, F.col("event_name")))), ","
+        )
 
     return (
         events.where(is_person)
@@ -186,7 +194,9 @@ def failed_logins_before_success(spark: SparkSession, data_dir: str) -> DataFram
     return guessed_passwords(read_table(spark, data_dir, "audit_events"))
 
 
-def first_seen_activity(spark: SparkSession, data_dir: str, cutoff: str = "2024-03-25") -> DataFrame:
+def first_seen_activity(
+    spark: SparkSession, data_dir: str, cutoff: str = "2024-03-25"
+) -> DataFrame:
     """What established callers have begun to use only recently."""
     return new_habits(read_table(spark, data_dir, "audit_events"), cutoff)
 

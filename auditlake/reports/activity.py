@@ -47,14 +47,18 @@ def top_errors(events: DataFrame, per_service: int = 3) -> DataFrame:
     """The commonest failures of each service, with their share of all calls of that action."""
     action = ("event_source", "event_name")
     failed = F.col("error_code").isNotNull()
-    ranking = Window.partitionBy("event_source").orderBy(F.desc("n_errors"), "event_name", "error_code")
+    ranking = Window.partitionBy("event_source").orderBy(
+        F.desc("n_errors"), "event_name", "error_code"
+    )
     return (
         events.groupBy(*action, "error_code")
         .agg(
             F.count("*").alias("n_errors"),
             F.count_distinct(F.when(failed, F.col("principal"))).alias("n_principals"),
         )
-        .withColumn("error_rate", F.col("n_errors") / F.sum("n_errors").over(Window.partitionBy(*action)))
+        .withColumn(
+            "error_rate", F.col("n_errors") / F.sum("n_errors").over(Window.partitionBy(*action))
+        )
         .where(failed)
         .withColumn("error_rank", F.row_number().over(ranking))
         .where(F.col("error_rank") <= per_service)
@@ -114,9 +118,13 @@ def calling_networks(events: DataFrame, ranges: DataFrame) -> DataFrame:
         .withColumn("length", F.explode_outer("lengths"))
         .withColumn("bits", leading_bits(F.col("address"), length))
         .join(networks, ["length", "bits"], "left")
-        .groupBy("source_ip", F.col("address").isNotNull().alias("is_ipv4"), "n_rows", "n_principals")
+        .groupBy(
+            "source_ip", F.col("address").isNotNull().alias("is_ipv4"), "n_rows", "n_principals"
+        )
         .agg(*(best[name].alias(name) for name in ("cidr", "network_name", "category")))
-        .select("source_ip", "is_ipv4", "cidr", "network_name", "category", "n_rows", "n_principals")
+        .select(
+            "source_ip", "is_ipv4", "cidr", "network_name", "category", "n_rows", "n_principals"
+        )
     )
 
 

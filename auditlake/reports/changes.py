@@ -17,10 +17,16 @@ from auditlake.functions.json_values import (
     value_at,
 )
 from auditlake.functions.times import seconds_between
-from auditlake.operators.events import first_deliveries, is_change, resource_arns, successful
+from auditlake.operators.events import (
+    first_deliveries,
+    is_change,
+    rare_first_deliveries,
+    resource_arns,
+    successful,
+)
 from auditlake.operators.timelines import with_neighbour
 from auditlake.sources.tables import read_table
-from auditlake.workspace import checkpointed
+from auditlake.workspace import stored
 
 WHOLE_INTERNET = ("0.0.0.0/0", "::/0")
 
@@ -68,7 +74,10 @@ def open_rules(events: DataFrame) -> DataFrame:
 
     return (
         _with_request(events, "AuthorizeIngress")
-        .select("*", F.posexplode(elements_at(request, "$.ipPermissions.items")).alias("rule_no", "rule"))
+        .select(
+            "*",
+            F.posexplode(elements_at(request, "$.ipPermissions.items")).alias("rule_no", "rule"),
+        )
         .where(F.exists(ranges, lambda item: string_at(item, "$.cidrIp").isin(*WHOLE_INTERNET)))
         .select(
             "event_id",
@@ -119,11 +128,16 @@ def bucket_policies(events: DataFrame) -> DataFrame:
 
 def last_changes(events: DataFrame) -> DataFrame:
     """Who changed each resource last, when and how, and how many changes and changers it had."""
+    columns = ("event_time", "principal", "event_name", resource_arns().alias("arns"))
     last = F.max("last")
     return (
-        _per_resource(events, is_change(), resource_arns(), "event_name")
+        first_deliveries(events, *columns, where=is_change())
+        .withColumn("arn", F.explode("arns"))
         .groupBy("arn", "principal")
-        .agg(F.max(F.struct(*_EVENT_ORDER, "event_name", "principal")).alias("last"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct(*_EVENT_ORDER, "event_name", "principal")).alias("last"),
+            F.count("*").alias("n"),
+        )
         .groupBy("arn")
         .agg(
             last["event_id"].alias("event_id"),
@@ -142,42 +156,44 @@ def lifetimes(events: DataFrame) -> DataFrame:
     ``state`` is ``running``, ``terminated`` or, if the logs hold no launch, ``no_launch``.
     """
     is_launch, launched_at = F.col("is_launch"), F.col("launched_at")
-    calls = checkpointed(
-        _per_resource(
-            events,
-            successful("RunInstances", "TerminateInstances"),
-            resource_arns("Instance"),
-            (F.col("event_name") == "RunInstances").alias("is_launch"),
-        )
+    calls = _per_resource(
+        events,
+        successful("RunInstances", "TerminateInstances"),
+        resource_arns("Instance"),
+        (F.col("event_name") == "RunInstances").alias("is_launch"),
     )
+    calls = stored(calls)
     first = F.min(F.when(is_launch, F.struct(*_EVENT_ORDER, "principal")))
     machines = calls.groupBy("arn").agg(
         first["event_time"].alias("launched_at"), first["principal"].alias("launched_by")
     )
     ended_at, terminated_at = F.col("event_time"), F.col("terminated_at")
-    counts = launched_at.isNull() | (ended_at >= launched_at)
+    is_end = ~is_launch & (launched_at.isNull() | (ended_at >= launched_at))
     state = (
         F.when(launched_at.isNull(), "no_launch")
         .when(terminated_at.isNull(), "running")
         .otherwise("terminated")
     )
     return (
-        machines.join(calls.select("arn", "is_launch", ended_at), "arn")
-        .groupBy("arn", "launched_at", "launched_by")
-        .agg(F.min(F.when(~is_launch & counts, ended_at)).alias("terminated_at"))
-        .withColumns({"state": state, "lifetime_seconds": seconds_between(launched_at, terminated_at)})
+        calls.join(stored(machines), "arn")
+        # Grouping by the join key itself would keep Spark from splitting a much-named machine.
+        .groupBy(F.struct(*machines.columns).alias("machine"))
+        .agg(F.min(F.when(is_end, ended_at)).alias("terminated_at"))
+        .select("machine.*", "terminated_at")
+        .withColumn("state", state)
+        .withColumn("lifetime_seconds", seconds_between(launched_at, terminated_at))
     )
 
 
-def _per_resource(events: DataFrame, where: Column, arns: Column, detail: Column | str) -> DataFrame:
-    calls = first_deliveries(events, "event_time", "principal", detail, arns.alias("arns"), where=where)
+def _per_resource(events: DataFrame, actions: Column, arns: Column, detail: Column) -> DataFrame:
+    columns = ("event_time", "principal", detail, arns.alias("arns"))
+    calls = rare_first_deliveries(events, *columns, where=actions)
     return calls.withColumn("arn", F.explode("arns")).drop("arns")
 
 
 def _with_request(events: DataFrame, action: str) -> DataFrame:
-    calls = first_deliveries(
-        events, "event_time", "principal", "request_parameters", where=successful(action)
-    )
+    columns = ("event_time", "principal", "request_parameters")
+    calls = rare_first_deliveries(events, *columns, where=successful(action))
     request = once(parse_object(F.col("request_parameters")))
     return calls.withColumn("request", request).drop("request_parameters")
 

@@ -22,7 +22,7 @@ def announced_objects(notices: DataFrame) -> DataFrame:
 
 
 def unprocessed_files(notices: DataFrame, flat_lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Announced log files without a flat file; they are ``replayable`` if they are still readable."""
+    """Announced log files without a flat file; those still readable are ``replayable``."""
     announced = (
         only_logs(parse_notices(notices))
         .groupBy("object_key")

@@ -35,7 +35,7 @@ def daily_summaries(events: DataFrame) -> DataFrame:
 
 
 def trailing_distincts(summaries: DataFrame, n_days: int = 7) -> DataFrame:
-    """Distinct callers per day, and callers and addresses over the days up to it, from summaries."""
+    """Distinct callers per day, and callers and addresses over the ``n_days`` up to it."""
     is_own_day = F.col("offset") == 0
 
     def over_period(name: str) -> Column:

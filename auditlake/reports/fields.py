@@ -91,7 +91,11 @@ def object_profiles(lines: DataFrame, min_keys: int = 20, max_share: float = 0.5
         Shapes(lines)
         .walk()
         .where(F.col("kind") == "struct")
-        .select("path", weight, F.posexplode_outer(members_at(F.col("value"))).alias("nth", "key", "member"))
+        .select(
+            "path",
+            weight,
+            F.posexplode_outer(members_at(F.col("value"))).alias("nth", "key", "member"),
+        )
         .groupBy("path", "key")
         .agg(
             F.sum(F.when(F.coalesce("nth", F.lit(0)) == 0, weight)).alias("n_opened"),
@@ -106,7 +110,9 @@ def object_profiles(lines: DataFrame, min_keys: int = 20, max_share: float = 0.5
         n_keys.alias("n_keys"),
         F.max("max_keys").alias("max_keys"),
         share.alias("top_key_share"),
-        ((n_keys >= min_keys) & (share <= max_share) & (F.sum("n_other_kinds") == 0)).alias("map_like"),
+        (
+            (n_keys >= min_keys) & (share <= max_share) & (F.sum("n_other_kinds") == 0)
+        ).alias("map_like"),
     )
 
 
@@ -119,7 +125,9 @@ def sample_records(lines: DataFrame, size: int, position: Sequence[str]) -> tupl
     line, draw = F.col("line"), F.pmod(F.xxhash64(*position), F.lit(_HASH_RANGE))
     share = (1.25 * size + 100) / max(lines.count(), 1)
     while True:
-        drawn = lines.where((draw < F.lit(min(share, 1.0) * _HASH_RANGE)) & opens_object(line) & is_json(line))
+        drawn = lines.where(
+            (draw < F.lit(min(share, 1.0) * _HASH_RANGE)) & opens_object(line) & is_json(line)
+        )
         sample = drawn.orderBy(draw, *position).limit(size)
         sample, n_sampled = measured(checkpointed, sample, F.count("*"))
         if n_sampled == size or share >= 1:

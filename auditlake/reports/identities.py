@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import once
 from auditlake.functions.json_values import parse_object, string_at
-from auditlake.operators.events import ASSUME_ROLE, first_deliveries, issued_key, successful
+from auditlake.operators.events import ASSUME_ROLE, issued_key, rare_first_deliveries, successful
 from auditlake.operators.graphs import connected_components, follow_links, shortest_paths
 from auditlake.operators.similarity import similar_sets
 from auditlake.sources.tables import read_table
@@ -21,10 +21,9 @@ def key_origins(events: DataFrame) -> DataFrame:
     origin and the depth are null.
     """
     issue = ("event_id", "principal", "identity_type", "access_key_id")
+    columns = (issued_key().alias("node"), "event_time", *issue[1:])
     issues = stored(
-        first_deliveries(
-            events, issued_key().alias("node"), "event_time", *issue[1:], where=successful(ASSUME_ROLE)
-        )
+        rare_first_deliveries(events, *columns, where=successful(ASSUME_ROLE))
         .where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(F.min_by(F.struct(*issue), F.struct("event_time", "event_id")).alias("issue"))
@@ -54,8 +53,9 @@ def reachable_roles(events: DataFrame) -> DataFrame:
         .select("principal", once(parse_object(F.col("request_parameters"))).alias("request"))
         .select(F.col("principal").alias("a"), string_at(F.col("request"), "$.roleArn").alias("b"))
     )
-    users = events.where(F.col("identity_type") == "User").select(F.col("principal").alias("source"))
-    return shortest_paths(users.distinct(), edges).toDF("user_arn", "role_arn", "hops", "first_role")
+    users = events.where(F.col("identity_type") == "User").selectExpr("principal AS source")
+    paths = shortest_paths(users.distinct(), edges)
+    return paths.toDF("user_arn", "role_arn", "hops", "first_role")
 
 
 def address_groups(events: DataFrame) -> DataFrame:
@@ -65,13 +65,15 @@ def address_groups(events: DataFrame) -> DataFrame:
     same callers as linking all pairs would.
     """
     is_caller = F.col("principal").isNotNull() & F.col("identity_type").isin("User", "Role", "Root")
-    uses = stored(events.where(is_caller).select(F.col("principal").alias("node"), "source_ip").distinct())
+    uses = stored(
+        events.where(is_caller).select(F.col("principal").alias("node"), "source_ip").distinct()
+    )
     addresses = stored(uses.dropna().groupBy("source_ip").agg(F.min("node").alias("first_caller")))
     edges = uses.join(addresses, "source_ip").select("node", "first_caller").toDF("a", "b")
     members = stored(connected_components(uses.select("node").distinct(), edges))
 
     led = addresses.groupBy(F.col("first_caller").alias("node")).count()
-    groups = (
+    groups = stored(
         members.join(led, "node", "left")
         .groupBy("component")
         .agg(
@@ -80,7 +82,9 @@ def address_groups(events: DataFrame) -> DataFrame:
             F.coalesce(F.sum("count"), F.lit(0)).alias("n_addresses"),
         )
     )
-    return members.join(groups, "component").drop("component").withColumnRenamed("node", "principal")
+    return (
+        members.join(groups, "component").drop("component").withColumnRenamed("node", "principal")
+    )
 
 
 def lookalikes(events: DataFrame, threshold: float = 0.5, min_resources: int = 3) -> DataFrame:

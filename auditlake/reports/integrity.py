@@ -41,7 +41,9 @@ def file_integrity(files: DataFrame, digests: DataFrame) -> DataFrame:
             F.max("claimed").alias("greatest_claim"),
         )
     )
-    present = files.select("object_key", _hash_of_body().alias("actual"), F.lit(True).alias("stored"))
+    present = files.select(
+        "object_key", _hash_of_body().alias("actual"), F.lit(True).alias("stored")
+    )
     actual, n_digests = F.col("actual"), F.col("n_digests")
     status = (
         F.when(F.col("stored").isNull(), "deleted")
@@ -53,7 +55,9 @@ def file_integrity(files: DataFrame, digests: DataFrame) -> DataFrame:
     return (
         present.join(listed, "object_key", "full")
         .where(n_digests.isNotNull() | is_log_key(F.col("object_key")))
-        .select("object_key", status.alias("status"), F.coalesce(n_digests, F.lit(0)).alias("n_digests"))
+        .select(
+            "object_key", status.alias("status"), F.coalesce(n_digests, F.lit(0)).alias("n_digests")
+        )
     )
 
 

@@ -24,7 +24,7 @@ from auditlake.operators.envelopes import UNWANTED_FIELDS, body_lines, unnest
 from auditlake.sources.objects import decompress
 from auditlake.sources.snapshots import SnapshotTable
 from auditlake.sources.tables import read_table, read_text_table
-from auditlake.workspace import checkpointed, scratch_folder
+from auditlake.workspace import scratch_folder, stored
 
 _LOG = logging.getLogger(__name__)
 
@@ -55,13 +55,22 @@ def readable_lines(objects: DataFrame, report_folder: str) -> DataFrame:
 
 def flat_name_clashes(files: DataFrame) -> DataFrame:
     """Each file's flat key, how many files share it, and which of them would overwrite the rest."""
-    named = files.select("object_key", "delivered_at", keys.flat_key(F.col("object_key")).alias("flat_key"))
-    sharing = named.groupBy("flat_key").agg(
-        F.count("*").cast("int").alias("n_sharing"),
-        F.max(F.struct("delivered_at", "object_key"))["object_key"].alias("last_key"),
+    key = F.col("object_key")
+    named = files.select(key, "delivered_at", keys.flat_key(key).alias("flat_key"))
+    clashes = stored(
+        named.groupBy("flat_key")
+        .agg(
+            F.count("*").cast("int").alias("n_sharing"),
+            F.max(F.struct("delivered_at", key))["object_key"].alias("last_key"),
+        )
+        .where(F.col("n_sharing") > 1)
+    )
+    return named.join(clashes, "flat_key", "left").select(
+        key,
+        "flat_key",
+        F.coalesce("n_sharing", F.lit(1)).alias("n_sharing"),
+        (key == F.coalesce("last_key", key)).alias("is_last"),
     )
-    is_last = (F.col("object_key") == F.col("last_key")).alias("is_last")
-    return named.join(sharing, "flat_key").select("object_key", "flat_key", "n_sharing", is_last)
 
 
 def line_shapes(lines: DataFrame) -> DataFrame:
@@ -92,7 +101,7 @@ def line_shapes(lines: DataFrame) -> DataFrame:
 
 
 def cleaned_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by the outcome of cleaning its keys: ``ok``, ``collision`` or ``not_json``."""
+    """Replace ``line`` by its ``cleaned`` form; ``status`` is ok, collision or not_json."""
     line, cleaned = F.col("line"), F.col("cleaned")
     status = (
         F.when(parse_strict(cleaned).isNotNull(), "ok")
@@ -122,9 +131,11 @@ def key_spellings(lines: DataFrame) -> DataFrame:
         .groupBy("raw_key")
         .agg(F.count("*").alias("n_uses"))
     )
-    spellings = checkpointed(uses.withColumn("clean_key", json_text.strip_non_word(F.col("raw_key"))))
-    merged = spellings.groupBy("clean_key").agg(F.count("*").cast("int").alias("n_spellings"))
-    return spellings.join(merged, "clean_key").select("raw_key", "clean_key", "n_uses", "n_spellings")
+    spellings = stored(uses.withColumn("clean_key", json_text.strip_non_word(F.col("raw_key"))))
+    merged = stored(spellings.groupBy("clean_key").count())
+    return spellings.join(merged, "clean_key").select(
+        "raw_key", "clean_key", "n_uses", F.col("count").cast("int").alias("n_spellings")
+    )
 
 
 def without_fields(records: DataFrame, fields: NestedFields) -> DataFrame:

@@ -24,7 +24,9 @@ def sessions(events: DataFrame, idle_seconds: int = 1800) -> DataFrame:
     )
     counts = [F.count("*").alias("n_events"), F.count_if("failed").alias("n_errors")]
     return (
-        sessionize(calls, "principal", "event_time", idle_seconds, ["source_ip", "event_name"], counts)
+        sessionize(
+            calls, "principal", "event_time", idle_seconds, ["source_ip", "event_name"], counts
+        )
         .groupBy("principal", "session_start", "session_end")
         .agg(
             F.sum("n_events").alias("n_events"),

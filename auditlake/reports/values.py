@@ -61,7 +61,9 @@ def _set_branches(value: str, field: Field, location: str, depth: int) -> str:
             ]
         elif kind == "array" and field.element and field.element.holds_choice:
             element, index = f"element{depth}", f"index{depth}"
-            inside = _set_branches(element, field.element, f"{location} || '[' || {index} || ']'", depth + 1)
+            inside = _set_branches(
+                element, field.element, f"{location} || '[' || {index} || ']'", depth + 1
+            )
             each = f"flatten(transform({inner}, ({element}, {index}) -> {inside}))"
             nested.append(f"coalesce({each}, array())")
     return f"concat({', '.join([compact_sql(own), *nested])})"

@@ -28,11 +28,11 @@ def ensure_table(
     partition_by: Sequence[str] = (),
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
-) -> None:
+) -> bool:
     """Create an external table over ``folder``, or give the existing one the fields it lacks.
 
-    Nothing is ever dropped: a table of that name over another folder, or with another type for
-    one of the fields, is an error.
+    Returns whether the table is new. Nothing is ever dropped: a table of that name over another
+    folder, or with another type for one of the fields, is an error.
     """
     folder = qualified(spark, folder)
     if not spark.catalog.tableExists(name):
@@ -42,7 +42,7 @@ def ensure_table(
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})")
         spark.sql(" ".join([*clauses, f"LOCATION {quote_text(folder)}"]))
-        return
+        return True
 
     if table_location(spark, name) != folder:
         raise ValueError(f"Table {name} exists, but not over {folder}.")
@@ -58,6 +58,7 @@ def ensure_table(
     if missing:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(missing)})")
     spark.catalog.refreshTable(name)
+    return False
 
 
 def add_partitions(spark: SparkSession, name: str, column: str, values: Iterable[str]) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -28,6 +29,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _resolve(spark, folder)
@@ -49,16 +56,18 @@ class VersionLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
+        self._literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
 
     def latest(self) -> tuple[int, Any]:
         """The newest version and its document; ``(-1, None)`` for an empty log."""
-        names = [name for name in list_names(self._spark, self._folder) if name.endswith(".json")]
-        if not names:
+        filesystem, pattern = _resolve(self._spark, f"{self._literal_folder}/[0-9]*.json")
+        in_order = filesystem.globStatus(pattern)
+        if not in_order:
             return -1, None
-        filesystem, location = _resolve(self._spark, f"{self._folder}/{names[-1]}")
-        stream = filesystem.open(location)
+        newest = in_order[len(in_order) - 1].getPath()
+        stream = filesystem.open(newest)
         try:
-            return int(names[-1].removesuffix(".json")), json.loads(stream.readAllBytes())
+            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
         finally:
             stream.close()
 

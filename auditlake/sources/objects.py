@@ -13,10 +13,11 @@ import math
 import sys
 import uuid
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from itertools import batched
+from functools import partial, reduce
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -27,10 +28,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from auditlake.sources.filesystem import qualified
-from auditlake.workspace import checkpointed
+from auditlake.workspace import checkpointed, measured
 
 _OBJECTS_PER_BATCH = 32
 _REQUESTS_PER_TASK = 4
+_FOLDERS_PER_DESCENT = 256
 _KEYS_PER_BATCH = 10_000
 _BYTES_PER_TASK = 32 << 20
 _REQUEST_COST_BYTES = 4 << 10
@@ -38,46 +40,50 @@ _GZIP_LEVEL = 6
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ATOMIC_PUT_STORES = ("s3", "gcs")
 
-_LISTING = "object_key string, size bigint, delivered_at timestamp_ntz"
+_LISTING = "object_key string, size bigint, delivered_at timestamp_ntz, folder string"
 
 
 def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The objects under ``root`` whose key starts with ``prefix``, at any depth.
+    """The objects under ``root`` whose key starts with ``prefix``, at any depth, listed at once.
 
-    Columns: ``object_key``, ``size`` and ``delivered_at``, the time of the last change. Folders
-    are opened level by level until there are enough for all cores, which then list them.
+    Columns: ``object_key``, ``size`` and ``delivered_at``, the time of the last change. A task
+    descends only so far into a folder and hands the rest to the next pass, so that a huge subtree
+    is listed by the whole cluster and a small bucket in one go.
     """
     store = _Store(qualified(spark, root))
-    cores = spark.sparkContext.defaultParallelism
-    deep, shallow = [prefix.rpartition("/")[0]], []
-    while deep and len(deep) < cores * _REQUESTS_PER_TASK:
-        shallow += deep
-        deep = [
-            key
-            for folder in deep
-            for key, info in store.entries(folder, recursive=False)
-            if info.type == fs.FileType.Directory and key.startswith(prefix)
-        ]
+    schema = to_arrow_schema(StructType.fromDDL(_LISTING))
+
+    def descend(top: str) -> Iterator[dict]:
+        folders = deque([top])
+        for _ in range(_FOLDERS_PER_DESCENT):
+            for key, info in store.entries(folders.popleft()) if folders else ():
+                if key.startswith(prefix) and info.is_file:
+                    yield {"object_key": key, "size": info.size, "delivered_at": info.mtime}
+                elif key.startswith(prefix) and info.type == fs.FileType.Directory:
+                    folders.append(key)
+        yield from ({"folder": folder} for folder in folders)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (
-            {"object_key": key, "size": info.size, "delivered_at": info.mtime}
-            for batch in batches
-            for task in batch.to_pylist()
-            for key, info in store.entries(**task)
-            if info.is_file and key.startswith(prefix)
-        )
-        for rows in batched(files, _KEYS_PER_BATCH):
+        tops = (top for batch in batches for top in batch["folder"].to_pylist())
+        for rows in batched(chain.from_iterable(map(descend, tops)), _KEYS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    schema = to_arrow_schema(StructType.fromDDL(_LISTING))
-    folders = {"folder": shallow + deep, "recursive": [False] * len(shallow) + [True] * len(deep)}
-    return spark.createDataFrame(pa.table(folders)).mapInArrow(list_folders, _LISTING)
+    folders = spark.range(1, numPartitions=1).select(
+        F.lit(prefix.rpartition("/")[0]).alias("folder")
+    )
+    listed, n_folders = [], 1
+    while n_folders:
+        entries = folders.mapInArrow(list_folders, _LISTING)
+        entries, n_folders = measured(checkpointed, entries, F.count("folder"))
+        listed.append(entries.where(F.col("folder").isNull()).drop("folder"))
+        folders = (
+            entries.select("folder").dropna().repartition(spark.sparkContext.defaultParallelism)
+        )
+    return reduce(DataFrame.union, listed)
 
 
 def balanced(listing: DataFrame) -> DataFrame:
-    """Fix a listing for the rest of a run and deal it out in tasks of about equal size."""
-    listing = checkpointed(listing)
+    """Deal a listing out in tasks with about equally much to download."""
     work = listing.agg(F.sum(F.col("size") + _REQUEST_COST_BYTES)).first()[0] or 0
     cores = listing.sparkSession.sparkContext.defaultParallelism
     return listing.repartition(max(cores, math.ceil(work / _BYTES_PER_TASK)), "object_key")
@@ -176,8 +182,8 @@ class _Store:
             self._filesystem, root = fs.FileSystem.from_uri(arrow_uri)
         self._root = root.rstrip("/") + "/"
 
-    def entries(self, folder: str, recursive: bool) -> Iterator[tuple[str, fs.FileInfo]]:
-        selector = fs.FileSelector(self._root + folder, allow_not_found=True, recursive=recursive)
+    def entries(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
+        selector = fs.FileSelector(self._root + folder, allow_not_found=True)
         for info in self._filesystem.get_file_info(selector):
             yield info.path.removeprefix(self._root), info
 

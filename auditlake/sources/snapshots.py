@@ -86,6 +86,18 @@ class SnapshotTable:
         document = {"schema": rows.schema.jsonValue(), "partitions": {**kept, **written}}
         self._manifests.add(version, document)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier or stopped updates that the current version does not read.
+
+        A retention job can remove them once no reader or writer is still at work on them.
+        """
+        _, manifest = self._manifests.latest()
+        in_use = (
+            {path.split("/")[0] for path in manifest["partitions"].values()} if manifest else ()
+        )
+        updates = (name for name in list_names(self.spark, self.folder) if name.startswith("v"))
+        return [f"{self.folder}/{name}" for name in updates if name not in in_use]
+
     def _partition_label(self) -> Column:
         if not self._day_of:
             return F.lit(_NO_DAY)

@@ -67,9 +67,13 @@ def track_denied_bursts(
             spark.read.schema(arrivals.schema)
             .parquet(*(f"{denials_folder}/{day}" for day in stored_days), recursiveFileLookup=True)
             .withColumn("slot", time_slot(happened, gap_seconds))
-            .join(slots(periods).select("principal", "slot").distinct(), ["principal", "slot"], "semi")
+            .join(
+                slots(periods).select("principal", "slot").distinct(), ["principal", "slot"], "semi"
+            )
+        )
+        bursts = _bursts(denials, gap_seconds).withColumn(
+            "is_alert", F.col("n_events") >= min_events
         )
-        bursts = _bursts(denials, gap_seconds).withColumn("is_alert", F.col("n_events") >= min_events)
         if table.version >= 0:
             bursts = bursts.unionByName(table.read(days).join(periods, list(_PERIOD), "anti"))
         table.write(bursts, days, number)
@@ -118,7 +122,9 @@ def match_key_uses(
     """
     located = events.where(F.col("source_ip").isNotNull())
     issued_at, used_at, window = F.col("issued_at"), F.col("used_at"), seconds(window_seconds)
-    slots = F.sequence(time_slot(issued_at, window_seconds), time_slot(issued_at + window, window_seconds))
+    slots = F.sequence(
+        time_slot(issued_at, window_seconds), time_slot(issued_at + window, window_seconds)
+    )
     issues = (
         located.where(successful(ASSUME_ROLE) & ~F.col("identity_type").eqNullSafe("Service"))
         .select(

@@ -51,14 +51,15 @@ def file_outcomes(spark: SparkSession, target: str) -> DataFrame:
     The last attempt decides, except that a file stays written once it has a flat file.
     """
     status = (
-        F.when(~F.col("found"), "missing").when(F.col("status") == OK, "written").otherwise("rejected")
+        F.when(~F.col("found"), "missing")
+        .when(F.col("status") == OK, "written")
+        .otherwise("rejected")
     )
     attempt = F.struct(F.col("status") == OK, BATCH_ID, status.alias("outcome"), "n_records")
-    attempts = read_batches(spark, f"{target}/file_log", _FILE_LOG)
-    notices = read_batches(spark, f"{target}/notice_log", _NOTICE_LOG)
+    attempts = read_batches(spark, f"{target}/file_log", _FILE_LOG).groupBy("object_key")
+    notices = read_batches(spark, f"{target}/notice_log", _NOTICE_LOG).groupBy("object_key")
     return (
-        attempts.groupBy("object_key")
-        .agg(F.max(attempt).alias("last"))
-        .join(notices.groupBy("object_key").agg(F.count_distinct("notice_id").alias("n_notices")), "object_key")
+        attempts.agg(F.max(attempt).alias("last"))
+        .join(notices.agg(F.count_distinct("notice_id").alias("n_notices")), "object_key")
         .select("object_key", F.col("last.outcome").alias("status"), "n_notices", "last.n_records")
     )

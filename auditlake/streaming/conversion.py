@@ -39,7 +39,7 @@ def convert_new_files(
         keyed = with_row_key(lines, "file_key", "line_no")
         table.append(keyed.withColumns(dict(run_columns or {})), batch_name(number))
         if name:
-            table.publish(name)
+            table.publish(name, batch_name(number))
 
     arrivals = stream_flat_files(table.spark, source, max_files_per_batch)
     return for_each_batch(arrivals, handle, f"{table.folder}/_progress", every)
@@ -61,6 +61,6 @@ def load_arriving_logs(
 
     def handle(batch: DataFrame, number: int) -> None:
         load_log_files(batch, table, quarantine, batch_name(number), cleaning)
-        table.publish(name)
+        table.publish(name, batch_name(number))
 
     return for_each_batch(only_logs(files), handle, f"{table.folder}/_progress", every)

@@ -17,7 +17,9 @@ from auditlake.streaming.runner import batch_name, for_each_batch, update_snapsh
 from auditlake.workspace import cached
 
 
-def pass_first_deliveries(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def pass_first_deliveries(
+    events: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Append each event of a stream in ``delivered_at`` order to ``folder``, on its first delivery.
 
     This is an aggregation rather than ``dropDuplicates``, which would keep any one of the copies

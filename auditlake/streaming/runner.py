@@ -43,7 +43,7 @@ def update_snapshots(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``update`` exactly once per batch; it writes the batch's number as ``table``'s version."""
+    """Call ``update`` once per batch; it must write ``table`` with the batch number as version."""
 
     def handle(batch: DataFrame, number: int) -> None:
         if number > table.version:

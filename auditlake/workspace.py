@@ -60,7 +60,8 @@ def stored(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as a scratch Parquet table and read it back.
 
     Unlike a checkpoint, the table has a true size for join planning and lets readers skip
-    columns.
+    columns. Store an aggregate before joining it back on its own key: Spark splits a hot key over
+    several tasks only if both sides of the join come straight from a shuffle.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stored")

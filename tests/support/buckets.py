@@ -44,6 +44,10 @@ def filled(frame, *ignored: str) -> list[dict]:
     """The cells of each row that are not null, in the order of the row keys."""
     hidden = {"_row_key", "batch_id", *ignored}
     return [
-        {name: value for name, value in row.asDict().items() if value is not None and name not in hidden}
+        {
+            name: value
+            for name, value in row.asDict().items()
+            if value is not None and name not in hidden
+        }
         for row in sorted(frame.collect(), key=lambda row: row["_row_key"])
     ]

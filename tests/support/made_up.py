@@ -39,23 +39,73 @@ TYPES = {
 }
 
 ACCOUNTS = ["000011110000", "000011110001", "000099990000"]
-CALLERS = [f"user/{name}" for name in ("ann", "Ann", "bo", "zoë", "😀", "ｚ")] + ["role/a", "role/b", ""]
+CALLERS = [f"user/{name}" for name in ("ann", "Ann", "bo", "zoë", "😀", "ｚ")] + [
+    "role/a",
+    "role/b",
+    "",
+]
 ADDRESSES = [
     *("10.1.2.3", "10.1.9.9", "10.200.0.1", "192.0.2.255", "255.255.255.255", "0.0.0.0"),
     *("010.1.2.3", "10.1.2.256", "10.1.2.3\n", "2001:db8::1", "host.example", "", None),
 ]
 # The first lies in the hour that some time zones skip.
-BUSY_MOMENTS = [datetime(2024, 3, day, hour, 55) for day, hour in ((10, 1), (1, 0), (24, 23), (30, 9))]
+BUSY_MOMENTS = [
+    datetime(2024, 3, day, hour, 55) for day, hour in ((10, 1), (1, 0), (24, 23), (30, 9))
+]
 
 SCALARS = [
     *("1", "-0", "1.0", "1.50", "1e-07", "2E+3", "9223372036854775807", "-9223372036854775808"),
-    *("9223372036854775808", "123456789012345678901234567890123456789012345", "0.1234567890123456789"),
-    *("true", "false", "null", '"1"', '""', '"true"', '" x "', '"{\\"a-b\\": [1.0]}"', '":"', '"a\\":"'),
-    *('"donn\\u00E9es"', '"données 203.0.113.77"', '"203x0.113.77"', '"\\ud83d\\ude42\\/\\b\\u007f"'),
+    *(
+        "9223372036854775808",
+        "123456789012345678901234567890123456789012345",
+        "0.1234567890123456789",
+    ),
+    *(
+        "true",
+        "false",
+        "null",
+        '"1"',
+        '""',
+        '"true"',
+        '" x "',
+        '"{\\"a-b\\": [1.0]}"',
+        '":"',
+        '"a\\":"',
+    ),
+    *(
+        '"donn\\u00E9es"',
+        '"données 203.0.113.77"',
+        '"203x0.113.77"',
+        '"\\ud83d\\ude42\\/\\b\\u007f"',
+    ),
     *('"line 🙂\\n\\\\"', '"shared-\\u0061rtifacts"', '"null"'),
 ]
-CLEAN_KEYS = ["a", "A", "b", "long", "struct", "val", "", "é", "m²", "𝐀", "_row_key", "batch_id", "version"]
-DIRTY_KEYS = ["x-y", "k:v", " p ", "q\\\"\\\\", "ét", "\\u00e9\\u0301z", "🙂o", "\\ud83d\\ude42p", "c.d"]
+CLEAN_KEYS = [
+    "a",
+    "A",
+    "b",
+    "long",
+    "struct",
+    "val",
+    "",
+    "é",
+    "m²",
+    "𝐀",
+    "_row_key",
+    "batch_id",
+    "version",
+]
+DIRTY_KEYS = [
+    "x-y",
+    "k:v",
+    " p ",
+    "q\\\"\\\\",
+    "ét",
+    "\\u00e9\\u0301z",
+    "🙂o",
+    "\\ud83d\\ude42p",
+    "c.d",
+]
 
 GOOD_LINE = '{"Records":[{"eventID":"good"}]}'
 BAD_BODIES = [
@@ -96,7 +146,17 @@ ODD_GOOD_BODIES = [
     '{"Records":[{"responseelements":{"\\u0076ersion":1,"n":1e400}}]}',
     '{"Records":[{"deep":' + '{"d-":[' * 12 + "1" + "]}" * 12 + "}]}",
 ]
-ODD_NAMES = ["_hidden.json.gz", ".dot", "a b+c:100%.gz", "x%2Fy.gz", "été.gz", "a/bc", "ab/c", "*[1]", "n" * 120 + "/" + "é" * 60]
+ODD_NAMES = [
+    "_hidden.json.gz",
+    ".dot",
+    "a b+c:100%.gz",
+    "x%2Fy.gz",
+    "été.gz",
+    "a/bc",
+    "ab/c",
+    "*[1]",
+    "n" * 120 + "/" + "é" * 60,
+]
 
 
 def write_tables(folder: Path, seed: int) -> None:
@@ -140,7 +200,10 @@ def audit_events(random: Random, count: int = 2400) -> list[dict]:
         rows[event["event_id"], event["delivered_at"]] = event
         if random.random() < 0.1:
             later = random.choice([event, _event(random, event["event_id"])])
-            later = later | {"delivered_at": event["delivered_at"] + timedelta(days=random.randint(1, 20))}
+            later = (
+                later
+                | {"delivered_at": event["delivered_at"] + timedelta(days=random.randint(1, 20))}
+            )
             rows[later["event_id"], later["delivered_at"]] = later
     copies = [*rows.values(), *random.sample(list(rows.values()), count // 20)]
     random.shuffle(copies)
@@ -149,7 +212,9 @@ def audit_events(random: Random, count: int = 2400) -> list[dict]:
 
 def _event(random: Random, event_id: str) -> dict:
     pick = random.choice
-    offset = pick([0, 60, 300, 600, 1800, 3600]) * random.randint(0, 3) + pick([0, 0, 0, 1, -1, 0.5])
+    offset = pick([0, 60, 300, 600, 1800, 3600]) * random.randint(0, 3) + pick(
+        [0, 0, 0, 1, -1, 0.5]
+    )
     scattered = timedelta(hours=random.randint(0, 600)) if random.random() < 0.15 else timedelta()
     time = pick(BUSY_MOMENTS) + timedelta(seconds=offset) + scattered
     lag = pick([-2.5, 0, 90, 3600, 3600.5, 3601, 86400 * 12])
@@ -160,10 +225,14 @@ def _event(random: Random, event_id: str) -> dict:
             *("AuthorizeIngress", "PutBucketPolicy", "GetObject", "getobject"),
         ]
     )
-    resource_type = {"Sto": "Trail", "Sta": "Trail", "Run": "Instance", "Ter": "Instance"}.get(name[:3], "Key")
+    resource_type = {"Sto": "Trail", "Sta": "Trail", "Run": "Instance", "Ter": "Instance"}.get(
+        name[:3], "Key"
+    )
     resources = [
         {
-            "arn": pick([f"arn:{random.randint(0, 150 if resource_type == 'Instance' else 4)}", None]),
+            "arn": pick(
+                [f"arn:{random.randint(0, 150 if resource_type == 'Instance' else 4)}", None]
+            ),
             "type": pick([resource_type, resource_type, "Object", None]),
             "account_id": None,
         }
@@ -192,7 +261,12 @@ def _event(random: Random, event_id: str) -> dict:
         "response_elements": pick(
             [
                 *[json.dumps({"credentials": {"accessKeyId": f"TK{random.randint(0, 120)}"}})] * 4,
-                *('{"credentials":{"accessKeyId":7}}', '{"credentials":{"accessKeyId":"TK1"}', "[]", None),
+                *(
+                    '{"credentials":{"accessKeyId":7}}',
+                    '{"credentials":{"accessKeyId":"TK1"}',
+                    "[]",
+                    None,
+                ),
             ]
         ),
         "resources": pick([resources, resources, [*resources, None, *resources], None]),
@@ -203,7 +277,13 @@ def _event(random: Random, event_id: str) -> dict:
 def _request(random: Random, name: str) -> str | None:
     pick = random.choice
     if name == "AuthorizeIngress":
-        ranges = [{"cidrIp": "0.0.0.0/0"}, {"cidrIp": "::/0"}, {"cidrIp": "10.0.0.0/8"}, "::/0", None]
+        ranges = [
+            {"cidrIp": "0.0.0.0/0"},
+            {"cidrIp": "::/0"},
+            {"cidrIp": "10.0.0.0/8"},
+            "::/0",
+            None,
+        ]
         ports = [22, "0443", -1, 123456, 1.5, "", " 1", True, None]
         rule = {
             "ipProtocol": pick(["tcp", -1]),
@@ -211,7 +291,10 @@ def _request(random: Random, name: str) -> str | None:
             "toPort": pick(ports),
             "ipRanges": {"items": pick([random.sample(ranges, 2), ranges[0]])},
         }
-        request = {"groupId": pick(["g", 1]), "ipPermissions": {"items": pick([[None, rule, rule], rule])}}
+        request = {
+            "groupId": pick(["g", 1]),
+            "ipPermissions": {"items": pick([[None, rule, rule], rule])},
+        }
     elif name == "PutBucketPolicy":
         statement = {"Effect": pick(["Allow", "Deny"]), "Principal": pick(["*", ["*"], {"a": "*"}])}
         policy = {"Statement": pick([[statement, "x", None, statement, {}], statement, []])}
@@ -257,8 +340,16 @@ def json_value(random: Random, keys: list[str], depth: int) -> str:
     if depth == 0 or shape < 0.5:
         return random.choice(SCALARS)
     if shape < 0.7:
-        return "[" + ",".join(json_value(random, keys, depth - 1) for _ in range(random.randint(0, 3))) + "]"
-    return _object(random, {key: json_value(random, keys, depth - 1) for key in random.sample(keys, random.randint(0, 2))})
+        return "[" + ",".join(
+            json_value(random, keys, depth - 1) for _ in range(random.randint(0, 3))
+        ) + "]"
+    return _object(
+        random,
+        {
+            key: json_value(random, keys, depth - 1)
+            for key in random.sample(keys, random.randint(0, 2))
+        },
+    )
 
 
 def _object(random: Random, members: dict[str, str]) -> str:
@@ -269,10 +360,18 @@ def _object(random: Random, members: dict[str, str]) -> str:
 def _record(random: Random, keys: list[str], dash: str, event_ids: list[str], day: int) -> str:
     pick = random.choice
     times = ["2024-04-01T09:30:00Z"] * 6 + [
-        *("2024-03-10T02:30:00Z", "2024-04-31T09:30:00Z", "2024-04-01T24:00:00Z", "0000-01-01T00:00:00Z"),
+        *(
+            "2024-03-10T02:30:00Z",
+            "2024-04-31T09:30:00Z",
+            "2024-04-01T24:00:00Z",
+            "0000-01-01T00:00:00Z",
+        ),
         *("2024-04-01T09:30:60Z", "2024-04-01T09:30:00.5Z", "2024-04-01T09:30:00Z\\n"),
     ]
-    resource = pick(['{"ARN":"x","type":"Key","labels":["l",1,"l"]}', '{"ARN":1,"type":2,"labels":"l"}', "{}"])
+    resource = pick(
+        ['{"ARN":"x","type":"Key","labels":["l",1,"l"]}', '{"ARN":1,"type":2,"labels":"l"}', "{}"]
+    )
+    session = _object(random, {f"mfa{dash}used": pick(["true", "false", '"true"', "1"])})
     tags = {f"tag{random.randint(0, 30)}": pick(['"v"', "null"]) for _ in range(2)}
     members = {
         "eventID": pick([*(f'"{pick(event_ids)}"' for _ in range(6)), '""', "7", "null"]),
@@ -280,12 +379,22 @@ def _record(random: Random, keys: list[str], dash: str, event_ids: list[str], da
         "eventName": pick([*['"Get"', '"Put"'] * 3, '""', "[]"]),
         "eventSource": pick(['"iam"', '"IAM"', "1"]),
         "errorCode": pick(['"AccessDenied"', "null"]),
-        "userIdentity": f'{{"user{dash}name":{pick(SCALARS)},"session":{{"mfa{dash}used":{pick(["true", "false", '"true"', "1"])}}}}}',
+        "userIdentity": f'{{"user{dash}name":{pick(SCALARS)},"session":{session}}}',
         pick(["responseelements", "responseElements"]): pick(
-            ['{"version":null}', '{"n":12.0,"version":{"version":1},"VERSION":2}', '"version"', '["version"]', "null"]
+            [
+                '{"version":null}',
+                '{"n":12.0,"version":{"version":1},"VERSION":2}',
+                '"version"',
+                '["version"]',
+                "null",
+            ]
         ),
         pick(["requestparameters", "requestParameters", f"request{dash}parameters"]): pick(
-            [f'{{"max{dash}items":5,"k":1e-07}}', '{"maxitems":1,"maxItems":"2"}', '{"a":{"maxitems":1}}']
+            [
+                f'{{"max{dash}items":5,"k":1e-07}}',
+                '{"maxitems":1,"maxItems":"2"}',
+                '{"a":{"maxitems":1}}',
+            ]
         ),
         "apiVersion": ['"2019"', "20", pick(['"x"', "1.0", "21"])][day],
         "edgeDetails": ['{"site":"s","long":1}', pick(['"e"', '{"site":2}']), "3"][day],
@@ -304,15 +413,23 @@ def _record(random: Random, keys: list[str], dash: str, event_ids: list[str], da
 def log_files(random: Random) -> list[dict]:
     def envelope(day: int) -> str:
         count = random.randint(1, 4)
-        records = (_record(random, CLEAN_KEYS + DIRTY_KEYS, "-", ["e1", "e2"], day) for _ in range(count))
+        records = (
+            _record(random, CLEAN_KEYS + DIRTY_KEYS, "-", ["e1", "e2"], day) for _ in range(count)
+        )
         return '{"Records":[' + ",".join(records) + "]}"
 
     def file(key: str, body: str | None, day: int) -> dict:
         offset = timedelta(days=day, minutes=random.choice([0, 30, 60, 120, 180]))
         return {"object_key": key, "delivered_at": datetime(2024, 4, 8) + offset, "body": body}
 
-    prefixes = [f"AuditLogs/{account}/Trail/{region}/" for account in ACCOUNTS[:2] for region in "ab"]
-    strays = ["AuditLogs/000011110000/Trail-Insight/a/x", "AuditLogs/1/Trail/a/x", f"x/{prefixes[0]}x"]
+    prefixes = [
+        f"AuditLogs/{account}/Trail/{region}/" for account in ACCOUNTS[:2] for region in "ab"
+    ]
+    strays = [
+        "AuditLogs/000011110000/Trail-Insight/a/x",
+        "AuditLogs/1/Trail/a/x",
+        f"x/{prefixes[0]}x",
+    ]
     keys = [*(prefixes[0] + name for name in ODD_NAMES), *strays, "AuditLogs/000011110002/Trail/x"]
     keys += [f"{random.choice(prefixes)}{number}.json.gz" for number in range(12)]
     files = [
@@ -320,7 +437,9 @@ def log_files(random: Random) -> list[dict]:
         for number, key in enumerate(keys)
     ]
     bodies = [*BAD_BODIES, *ODD_GOOD_BODIES, None]
-    return files + [file(f"{random.choice(prefixes)}odd{n}", body, n % 3) for n, body in enumerate(bodies)]
+    return files + [
+        file(f"{random.choice(prefixes)}odd{n}", body, n % 3) for n, body in enumerate(bodies)
+    ]
 
 
 def flat_lines(random: Random, events: list[dict], files: list[dict]) -> list[dict]:
@@ -329,7 +448,9 @@ def flat_lines(random: Random, events: list[dict], files: list[dict]) -> list[di
     rows = []
     for number, file in enumerate(files[:5] + files[7:16]):
         day = number % 3
-        lines = [_record(random, CLEAN_KEYS, "", event_ids, day) for _ in range(12 if number else 70)]
+        lines = [
+            _record(random, CLEAN_KEYS, "", event_ids, day) for _ in range(12 if number else 70)
+        ]
         lines.insert(random.randint(0, len(lines)), not_records[number % len(not_records)])
         rows += [
             {
@@ -367,14 +488,34 @@ def object_notices(random: Random, files: list[dict]) -> list[dict]:
     keys += [
         prefix + name
         for name in (
-            *("50%25%zz%", "%2b+%252F", "%+1%-1%4", "%ff%C3%A9%E2%82é", "%ED%A0%80%F0%9F%99", "%C0%AF%F4%90%80%80"),
+            *(
+                "50%25%zz%",
+                "%2b+%252F",
+                "%+1%-1%4",
+                "%ff%C3%A9%E2%82é",
+                "%ED%A0%80%F0%9F%99",
+                "%C0%AF%F4%90%80%80",
+            ),
             *("a/a", "a", "a/../a/a/bc", "a//x", "a/a/bc/x", "%00", "n" * 300),
         )
     ]
-    payloads = [json.dumps({"Records": [{"s3": {"bucket": {"name": "logs"}, "object": {"key": key}}}, {}]}) for key in keys]
-    payloads += ['{"Event":"Test"}', payloads[0][:-1], payloads[0] + "x", '{"Records":[{"s3":{"object":{"key":1}}}]}', ""]
+    payloads = [
+        json.dumps({"Records": [{"s3": {"bucket": {"name": "logs"}, "object": {"key": key}}}, {}]})
+        for key in keys
+    ]
+    payloads += [
+        '{"Event":"Test"}',
+        payloads[0][:-1],
+        payloads[0] + "x",
+        '{"Records":[{"s3":{"object":{"key":1}}}]}',
+        "",
+    ]
     notices = [
-        {"notice_id": number, "received_at": datetime(2024, 4, random.randint(1, 14)), "payload": payload}
+        {
+            "notice_id": number,
+            "received_at": datetime(2024, 4, random.randint(1, 14)),
+            "payload": payload,
+        }
         for number, payload in enumerate(payloads)
     ]
     return notices + random.sample(notices, 10)
@@ -391,11 +532,20 @@ def digest_files(random: Random, files: list[dict]) -> list[dict]:
             {"object": file["object_key"], "hashValue": claim(file["body"], 0.2)}
             for file in random.sample(files, random.randint(0, 1))
         ]
-        body = {"logFiles": [*listed, *listed, {"object": "gone", "hashValue": random.choice(["x", 1])}, None]}
+        body = {
+            "logFiles": [
+                *listed,
+                *listed,
+                {"object": "gone", "hashValue": random.choice(["x", 1])},
+                None,
+            ]
+        }
         if number % 45:
             previous = digests[-1] if number < 70 else random.choice(digests)
             body["previousDigestObject"] = {50: "lost", 80: 7}.get(number, previous["digest_key"])
             body["previousDigestHashValue"] = claim(previous["body"], 0.1 if number > 45 else 0)
         text = {60: json.dumps(body)[:-1], 75: "[]"}.get(number, json.dumps(body))
-        digests.append({"digest_key": f"d{number}", "delivered_at": datetime(2024, 4, 8), "body": text})
+        digests.append(
+            {"digest_key": f"d{number}", "delivered_at": datetime(2024, 4, 8), "body": text}
+        )
     return digests

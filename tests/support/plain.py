@@ -57,13 +57,23 @@ def lines_of(body: str | None) -> list[str]:
 def kind(value: object) -> str:
     if isinstance(value, Number):
         return value.kind
-    return {dict: "struct", list: "array", str: "string", bool: "boolean", type(None): "null"}[type(value)]
+    return {
+        dict: "struct",
+        list: "array",
+        str: "string",
+        bool: "boolean",
+        type(None): "null",
+    }[type(value)]
 
 
 def at(value: object, *keys: str | int, of_kind: str = "string") -> object:
     """The value under these keys if it is of this kind, else None."""
     for key in keys:
-        holds = key in value if isinstance(value, dict) else isinstance(value, list) and key in range(len(value))
+        holds = (
+            key in value
+            if isinstance(value, dict)
+            else isinstance(value, list) and key in range(len(value))
+        )
         if not holds:
             return None
         value = value[key]
@@ -72,7 +82,13 @@ def at(value: object, *keys: str | int, of_kind: str = "string") -> object:
 
 def nodes(value: object, steps: tuple = ()) -> Iterator[tuple[tuple, object]]:
     """Every value inside ``value``, with the keys and indexes that lead to it."""
-    children = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+    children = (
+        value.items()
+        if isinstance(value, dict)
+        else enumerate(value)
+        if isinstance(value, list)
+        else ()
+    )
     for step, child in children:
         yield (*steps, step), child
         yield from nodes(child, (*steps, step))
@@ -102,8 +118,15 @@ def n_values(value: object) -> int:
 
 def cell(value: object) -> tuple[str | None, float | None]:
     """A value as text and as a double."""
-    texts = {"string": lambda: value, "boolean": lambda: json.dumps(value), "long": lambda: str(int(value.text))}
-    return texts.get(kind(value), lambda: None)(), float(value.text) if kind(value) == "double" else None
+    texts = {
+        "string": lambda: value,
+        "boolean": lambda: json.dumps(value),
+        "long": lambda: str(int(value.text)),
+    }
+    return (
+        texts.get(kind(value), lambda: None)(),
+        float(value.text) if kind(value) == "double" else None,
+    )
 
 
 def kinds_by_path(records: Iterable[dict]) -> dict[str, set[str]]:
@@ -144,9 +167,15 @@ def with_clean_keys(value: object) -> object:
 
 def without(record: dict, unwanted: Iterable[tuple[str, str]], fold=str) -> dict:
     def kept(parent: str, members: dict) -> dict:
-        return {key: value for key, value in members.items() if (fold(parent), fold(key)) not in unwanted}
-
-    return {key: kept(key, value) if isinstance(value, dict) else value for key, value in record.items()}
+        return {
+            key: value
+            for key, value in members.items()
+            if (fold(parent), fold(key)) not in unwanted
+        }
+
+    return {
+        key: kept(key, value) if isinstance(value, dict) else value for key, value in record.items()
+    }
 
 
 def ascii_lower(text: str) -> str:

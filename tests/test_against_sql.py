@@ -13,8 +13,12 @@ SQL_FILES = sorted(Path(auditlake.__file__).parent.glob("*/sql/*.sql"))
 
 def query_beside(sql_file: Path):
     package = sql_file.parent.parent
-    modules = [import_module(f"auditlake.{package.name}.{file.stem}") for file in package.glob("[a-z]*.py")]
-    (query,) = {getattr(module, sql_file.stem) for module in modules if hasattr(module, sql_file.stem)}
+    modules = [
+        import_module(f"auditlake.{package.name}.{file.stem}") for file in package.glob("[a-z]*.py")
+    ]
+    (query,) = {
+        getattr(module, sql_file.stem) for module in modules if hasattr(module, sql_file.stem)
+    }
     return query
 
 

@@ -20,7 +20,9 @@ from tests.support.compare import rows_of
 
 
 def files_of(spark, *bodies):
-    return spark.createDataFrame([(f"k{n}", body) for n, body in enumerate(bodies)], "object_key string, body string")
+    return spark.createDataFrame(
+        [(f"k{n}", body) for n, body in enumerate(bodies)], "object_key string, body string"
+    )
 
 
 def cleaned(spark, record: str, **options) -> str:
@@ -36,7 +38,10 @@ def cleaned(spark, record: str, **options) -> str:
         ('{"café-x":1,"---":2}', '{"caféx":1,"":2}'),
         ('{"s":"k-v\\": z","n":null,"e":{},"l":[]}', None),
         ('{"a":1.10,"b":1e400,"c":-0,"d":0.12345678901234567890123}', None),
-        ('{"responseelements":{"version":1,"amount":12.0}}', '{"responseelements":{"amount":12.0}}'),
+        (
+            '{"responseelements":{"version":1,"amount":12.0}}',
+            '{"responseelements":{"amount":12.0}}',
+        ),
         ('{"responseelements":{"version":null}}', '{"responseelements":{}}'),
         ('{"request-parameters":{"max-items":5,"k":1}}', '{"requestparameters":{"k":1}}'),
         ('{"responseElements":{"version":1},"requestParameters":{"maxItems":5}}', None),
@@ -52,28 +57,40 @@ def test_cleaning_options(spark):
     record = '{"responseElements":{"Version":1,"é":2}}'
     any_case = NestedFields(UNWANTED_FIELDS, ignore_case=True)
     assert cleaned(spark, record, drop=any_case) == '{"responseElements":{"é":2}}'
-    assert cleaned(spark, record, drop=NestedFields((("responseElements", "é"),))) == '{"responseElements":{"Version":1}}'
-    assert cleaned(spark, record, drop=NestedFields(()), ascii_only=True) == '{"responseElements": {"Version": 1, "\\u00e9": 2}}'
+    assert cleaned(
+        spark, record, drop=NestedFields((("responseElements", "é"),))
+    ) == '{"responseElements":{"Version":1}}'
+    assert cleaned(
+        spark, record, drop=NestedFields(()), ascii_only=True
+    ) == '{"responseElements": {"Version": 1, "\\u00e9": 2}}'
 
 
 def test_a_line_of_megabytes_with_deep_nesting_and_many_escapes(spark):
     deep = '{"a-b":' * 400 + "1.0" + "}" * 400
-    record = f'{{"t":"{'\\"x' * 500_000}","deep":{deep},"l":[{",".join(['{"k:v":1.5}'] * 50_000)}]}}'
+    record = (
+        f'{{"t":"{'\\"x' * 500_000}","deep":{deep},"l":[{",".join(['{"k:v":1.5}'] * 50_000)}]}}'
+    )
     assert cleaned(spark, record) == record.replace("a-b", "ab").replace("k:v", "kv")
 
 
 def test_checking_and_cleaning_neither_shuffle_nor_leave_the_jvm(spark, given_tables):
-    checked = check_files(spark.read.parquet(f"{given_tables}/log_files.parquet")).where("status = 'ok'")
+    checked = check_files(spark.read.parquet(f"{given_tables}/log_files.parquet")).where(
+        "status = 'ok'"
+    )
     plan = checked._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "Arrow" not in plan
     assert plan.count("regexp_extract_all") == 1
 
 
 def test_listing_finds_every_name_under_the_prefix_and_no_sibling(spark, tmp_path):
-    wanted = [PREFIX + name for name in ("_a", ".b", "c:d %20+é", *(f"r{n}/2024/x" for n in range(40)))]
+    wanted = [
+        PREFIX + name for name in ("_a", ".b", "c:d %20+é", *(f"r{n}/2024/x" for n in range(300)))
+    ]
     for key in (*wanted, PREFIX[:-1] + "-Digest/x", "other/" + PREFIX + "x", "top"):
         put(tmp_path, key, b"123")
-    assert sorted(rows_of(list_objects(spark, str(tmp_path), PREFIX).drop("delivered_at"))) == [(key, 3) for key in sorted(wanted)]
+    assert sorted(rows_of(list_objects(spark, str(tmp_path), PREFIX).drop("delivered_at"))) == [
+        (key, 3) for key in sorted(wanted)
+    ]
     assert list_objects(spark, str(tmp_path), PREFIX[:-1]).count() == len(wanted) + 1
     assert list_objects(spark, str(tmp_path)).count() == len(wanted) + 3
     assert list_objects(spark, str(tmp_path), "nothing/here/").isEmpty()
@@ -82,8 +99,14 @@ def test_listing_finds_every_name_under_the_prefix_and_no_sibling(spark, tmp_pat
 def test_keys_cannot_leave_the_bucket(spark, tmp_path):
     put(tmp_path, "outside", "text")
     put(tmp_path, "bucket/inside", "text")
-    keys = spark.createDataFrame([("inside",), ("../outside",), (str(tmp_path / "outside"),)], "object_key string")
-    assert [row.found for row in fetch_texts(keys, str(tmp_path / "bucket")).collect()] == [True, False, False]
+    keys = spark.createDataFrame(
+        [("inside",), ("../outside",), (str(tmp_path / "outside"),)], "object_key string"
+    )
+    assert [row.found for row in fetch_texts(keys, str(tmp_path / "bucket")).collect()] == [
+        True,
+        False,
+        False,
+    ]
     escaping = keys.selectExpr("object_key AS path", "'x' AS content")
     with pytest.raises(Exception, match="Cannot store an object"):
         store_objects(escaping, str(tmp_path / "bucket")).collect()
@@ -100,7 +123,9 @@ def test_bucket_is_cleaned_file_by_file_and_a_rerun_adds_nothing(spark, tmp_path
 
     for _ in range(2):
         report = normalize.normalize_folder(spark, str(bucket), str(lake))
-        assert sorted(rows_of(report.select("object_key", "status", "bad_line_no", "n_records"))) == [
+        assert sorted(
+            rows_of(report.select("object_key", "status", "bad_line_no", "n_records"))
+        ) == [
             (PREFIX + "a/bc", "ok", None, 3),
             (PREFIX + "ab/c", "ok", None, 1),
             (PREFIX + "bad", "malformed_json", 1, 0),
@@ -108,15 +133,34 @@ def test_bucket_is_cleaned_file_by_file_and_a_rerun_adds_nothing(spark, tmp_path
             (PREFIX + "empty", "ok", None, 0),
         ]
         written = read_records(lake / "flatfiles")
-        assert sorted([record["no"] for record in records] for records in written.values()) == [[], [1, 1, 3], [4]]
+        assert sorted([record["no"] for record in records] for records in written.values()) == [
+            [],
+            [1, 1, 3],
+            [4],
+        ]
 
 
 def test_flat_file_names_lead_back_to_their_keys(spark, tmp_path):
-    keys = ["_a", ".b", "a b+c", "%41", "x*[y]{z}", "é" * 200, "a/b.gz", "+/+", "a" * 240, "a" * 239 + "/_b"]
-    named = spark.createDataFrame([(key,) for key in keys], "key string").withColumn("path", flat_file_name(F.col("key")))
+    keys = [
+        "_a",
+        ".b",
+        "a b+c",
+        "%41",
+        "x*[y]{z}",
+        "é" * 200,
+        "a/b.gz",
+        "+/+",
+        "a" * 240,
+        "a" * 239 + "/_b",
+    ]
+    named = spark.createDataFrame([(key,) for key in keys], "key string").withColumn(
+        "path", flat_file_name(F.col("key"))
+    )
     for key, path in rows_of(named):
         put(tmp_path, path, json.dumps(key))
-    assert sorted(rows_of(read_flat_files(spark, str(tmp_path)))) == sorted((key, 0, json.dumps(key)) for key in keys)
+    assert sorted(rows_of(read_flat_files(spark, str(tmp_path)))) == sorted(
+        (key, 0, json.dumps(key)) for key in keys
+    )
 
 
 def test_quarantine_keeps_bad_files_with_their_reasons(spark, tmp_path):
@@ -131,17 +175,27 @@ def test_quarantine_keeps_bad_files_with_their_reasons(spark, tmp_path):
 
 def test_strict_mode_stops_at_a_bad_file(spark, tmp_path):
     with pytest.raises(SparkRuntimeException, match="Rejected log file k1: malformed_json"):
-        normalize.quarantine_bad_files(files_of(spark, envelope({}), "{"), str(tmp_path), fail_on_bad_file=True)
+        normalize.quarantine_bad_files(
+            files_of(spark, envelope({}), "{"), str(tmp_path), fail_on_bad_file=True
+        )
     assert SnapshotTable(spark, str(tmp_path)).version == -1
 
 
 def test_damaged_objects_are_reported(spark, tmp_path):
-    objects = spark.createDataFrame([("good", gzip.compress(b"a\n\nb")), ("plain", b"a")], "object_key string, content binary")
-    assert rows_of(readable_lines(objects, str(tmp_path))) == [("good", 0, "a"), ("good", 1, ""), ("good", 2, "b")]
+    objects = spark.createDataFrame(
+        [("good", gzip.compress(b"a\n\nb")), ("plain", b"a")], "object_key string, content binary"
+    )
+    assert rows_of(readable_lines(objects, str(tmp_path))) == [
+        ("good", 0, "a"),
+        ("good", 1, ""),
+        ("good", 2, "b"),
+    ]
     assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [("plain",)]
 
 
 def test_repaired_records_are_written_as_json_lines(spark, tmp_path):
     lines = spark.createDataFrame([('{"ResponseElements":{"VERSION":1}}',), ("[]",)], "line string")
-    normalize.repair_records(lines, NestedFields(UNWANTED_FIELDS, ignore_case=True), str(tmp_path / "out"))
+    normalize.repair_records(
+        lines, NestedFields(UNWANTED_FIELDS, ignore_case=True), str(tmp_path / "out")
+    )
     assert rows_of(spark.read.text(str(tmp_path / "out"))) == [('{"ResponseElements":{}}',)]

@@ -8,7 +8,11 @@ from tests.support.compare import rows_of
 
 def test_staged_and_direct_runs_give_the_same_table(spark, tmp_path):
     bucket, database = tmp_path / "bucket", scratch_database(spark)
-    put(bucket, PREFIX + "a", envelope({"event-name": "Get", "n": 1}, {"event-name": "Put", "n": "2"}))
+    put(
+        bucket,
+        PREFIX + "a",
+        envelope({"event-name": "Get", "n": 1}, {"event-name": "Put", "n": "2"}),
+    )
     staged, direct = str(tmp_path / "staged"), str(tmp_path / "direct")
     main(["clean", str(bucket), staged])
     main(["crawl", staged, "--table", f"{database}.flatfiles"])
@@ -18,7 +22,10 @@ def test_staged_and_direct_runs_give_the_same_table(spark, tmp_path):
     for lake, table in ((staged, f"{database}.staged"), (direct, f"{database}.direct")):
         query = f"SELECT eventname, `n.long`, `n.string` FROM {table}"
         main(["sql", lake, query, "--table", table, "--output", f"{lake}/answer"])
-        assert sorted(rows_of(spark.read.parquet(f"{lake}/answer"))) == [("Get", 1, None), ("Put", None, "2")]
+        assert sorted(rows_of(spark.read.parquet(f"{lake}/answer"))) == [
+            ("Get", 1, None),
+            ("Put", None, "2"),
+        ]
 
 
 def test_report_by_name(spark, given_tables, capsys):

@@ -59,7 +59,14 @@ def test_flattening_straight_from_text_equals_flattening_typed_records(spark, ma
 def test_arrays_become_keys_and_child_tables(spark):
     tables = split(spark, {"l": [7, None, "x"]}, {"l": []}, {"l": None}, {"l": [[1], [2, 3]]})
     assert filled(tables["trail"]) == [{"l": "f:0"}, {"l": "f:1"}, {}, {"l": "f:3"}]
-    assert tables["trail_l"].columns == ["id", "index", "kind", "l.val.array", "l.val.long", "l.val.string"]
+    assert tables["trail_l"].columns == [
+        "id",
+        "index",
+        "kind",
+        "l.val.array",
+        "l.val.long",
+        "l.val.string",
+    ]
     assert sorted(rows_of(tables["trail_l"])) == [
         ("f:0", 0, "long", None, 7, None),
         ("f:0", 1, "null", None, None, None),
@@ -67,22 +74,37 @@ def test_arrays_become_keys_and_child_tables(spark):
         ("f:3", 0, "array", "f:3/0", None, None),
         ("f:3", 1, "array", "f:3/1", None, None),
     ]
-    assert sorted(rows_of(tables["trail_l.val.array"].drop("kind"))) == [("f:3/0", 0, 1), ("f:3/1", 0, 2), ("f:3/1", 1, 3)]
+    assert sorted(rows_of(tables["trail_l.val.array"].drop("kind"))) == [
+        ("f:3/0", 0, 1),
+        ("f:3/1", 0, 2),
+        ("f:3/1", 1, 3),
+    ]
 
 
 def test_joining_written_children_to_parents_restores_the_arrays(spark, tmp_path):
     records = [{"r": [{"id": 1, "tags": ["a", "a", None]}, {}, None, {"tags": []}]}, {"r": []}]
-    root, (resources, tags) = write_all_tables(keyed_lines(spark, *records).repartition(3), str(tmp_path))
+    root, (resources, tags) = write_all_tables(
+        keyed_lines(spark, *records).repartition(3), str(tmp_path)
+    )
 
     def elements(child, key):
-        return sorted((row for row in child.rows.collect() if row["id"] == key), key=lambda row: row["index"])
+        return sorted(
+            (row for row in child.rows.collect() if row["id"] == key), key=lambda row: row["index"]
+        )
 
     def resource(row):
         tags_key = row["r.val.tags"]
-        members = {"id": row["r.val.id"], "tags": tags_key and [tag["r.val.tags.val"] for tag in elements(tags, tags_key)]}
-        return None if row["kind"] == "null" else {k: v for k, v in members.items() if v is not None}
-
-    assert [{"r": [resource(row) for row in elements(resources, cells["r"])]} for cells in filled(root)] == records
+        members = {
+            "id": row["r.val.id"],
+            "tags": tags_key and [tag["r.val.tags.val"] for tag in elements(tags, tags_key)],
+        }
+        return (
+            None if row["kind"] == "null" else {k: v for k, v in members.items() if v is not None}
+        )
+
+    assert [
+        {"r": [resource(row) for row in elements(resources, cells["r"])]} for cells in filled(root)
+    ] == records
     assert {path.name for path in tmp_path.iterdir()} == {"trail", "trail_r", "trail_r.val.tags"}
 
 
@@ -109,7 +131,14 @@ def test_old_values_move_under_their_branch_when_a_field_changes_type(spark, tab
             {"a.long": 1, "s.struct.long": 2, "id": 1},
             {"a.string": "x", "s.long": 3, "n": True, "ID~2": 2, "batch_id~2": "mine"},
         ]
-    plan = spark.table(name).where("`a.long` = 1").select("id")._jdf.queryExecution().executedPlan().toString()
+    plan = (
+        spark.table(name)
+        .where("`a.long` = 1")
+        .select("id")
+        ._jdf.queryExecution()
+        .executedPlan()
+        .toString()
+    )
     assert "EqualTo(a,1)" in plan and "ReadSchema: struct<a:bigint,id:bigint>" in plan
 
 
@@ -137,8 +166,14 @@ def test_batches_without_records_or_fields(spark, table, name):
 def test_append_by_name_matches_columns_by_name(spark, table, name):
     table.append(keyed_lines(spark, {"b": 1, "gone": "g"}, file="1"), "1")
     table.register(name)
-    convert.append_by_name(keyed_lines(spark, {"a": "new", "b": 2}, {"b": "two"}, file="2"), name, "2")
-    assert filled(spark.table(name)) == [{"b": 1, "gone": "g"}, {"a": "new", "b": 2}, {"b.string": "two"}]
+    convert.append_by_name(
+        keyed_lines(spark, {"a": "new", "b": 2}, {"b": "two"}, file="2"), name, "2"
+    )
+    assert filled(spark.table(name)) == [
+        {"b": 1, "gone": "g"},
+        {"a": "new", "b": 2},
+        {"b.string": "two"},
+    ]
     with pytest.raises(ValueError, match="already has a batch"):
         convert.append_by_name(keyed_lines(spark, {"b": 3}), name, "2")
 
@@ -153,14 +188,20 @@ def test_a_table_over_another_folder_is_never_taken_over(spark, table, name, tmp
 def test_crawling_flat_files_again_changes_nothing_until_files_do(spark, tmp_path, name):
     put_flat_file(tmp_path, "one", {"secretId": "s", "l": []}, {"secretId": 1})
     first = crawl.crawl_flat_folder(spark, str(tmp_path), name)
-    assert crawl.crawl_flat_folder(spark, str(tmp_path), name) == first == crawl.crawled_schema(spark, name)
+    assert crawl.crawl_flat_folder(spark, str(tmp_path), name) == first == crawl.crawled_schema(
+        spark, name
+    )
     assert first.describe() == "struct<l:array<null>,secretId:choice<long,string>>"
 
     put_flat_file(tmp_path, "two", {"l": [{"k": None}]})
     crawl.crawl_flat_folder(spark, str(tmp_path), name)
     assert crawl.crawled_schema(spark, name).members["l"].describe() == "array<struct<k:null>>"
     assert spark.table(name).count() == 3
-    assert sorted(rows_of(read_flat_table(spark, name).drop("line"))) == [("one", 0), ("one", 1), ("two", 0)]
+    assert sorted(rows_of(read_flat_table(spark, name).drop("line"))) == [
+        ("one", 0),
+        ("one", 1),
+        ("two", 0),
+    ]
 
     table = convert.convert_table(spark, name, str(tmp_path / "_lake"))
     assert filled(table.read(), "file_key", "line_no") == [
@@ -171,8 +212,17 @@ def test_crawling_flat_files_again_changes_nothing_until_files_do(spark, tmp_pat
 
 
 def test_independent_batches_are_united_without_losing_a_value(spark, tmp_path, name):
-    batches = {"1": [{"a": 1, "ID": "upper"}], "2": [{"a": "x", "id": "lower"}], "3": [{"a": 3, "b": 1}, {"a": 1.5}]}
-    expected = [{"a.long": 1, "ID": "upper"}, {"a.string": "x", "id~2": "lower"}, {"a.long": 3, "b": 1}, {"a.double": 1.5}]
+    batches = {
+        "1": [{"a": 1, "ID": "upper"}],
+        "2": [{"a": "x", "id": "lower"}],
+        "3": [{"a": 3, "b": 1}, {"a": 1.5}],
+    }
+    expected = [
+        {"a.long": 1, "ID": "upper"},
+        {"a.string": "x", "id~2": "lower"},
+        {"a.long": 3, "b": 1},
+        {"a.double": 1.5},
+    ]
     for batch_id, records in batches.items():
         crawl.convert_alone(keyed_lines(spark, *records, file=batch_id), str(tmp_path), batch_id)
         crawl.crawl_parquet_folder(spark, str(tmp_path), name)
@@ -180,12 +230,18 @@ def test_independent_batches_are_united_without_losing_a_value(spark, tmp_path,
 
     crawl.convert_alone(keyed_lines(spark, {"a": True}, file="1"), str(tmp_path), "1")
     crawl.crawl_parquet_folder(spark, str(tmp_path), name)
-    assert filled(spark.table(name)) == [{"a.boolean": True}, {"a.string": "x", "id": "lower"}, *expected[2:]]
+    assert filled(spark.table(name)) == [
+        {"a.boolean": True},
+        {"a.string": "x", "id": "lower"},
+        *expected[2:],
+    ]
 
 
 def test_bucket_to_published_table_twice(spark, tmp_path, name):
     bucket, lake = tmp_path / "bucket", tmp_path / "lake"
-    put(bucket, PREFIX + "_good", envelope({"user": {"user-name": "ann"}, "l": [1]}, {"user": "bo"}))
+    put(
+        bucket, PREFIX + "_good", envelope({"user": {"user-name": "ann"}, "l": [1]}, {"user": "bo"})
+    )
     put(bucket, PREFIX + "bad", "{")
     for _ in range(2):
         convert.logs_to_table(spark, str(bucket), str(lake), name)
@@ -194,4 +250,6 @@ def test_bucket_to_published_table_twice(spark, tmp_path, name):
             {"record_no": 1, "user.string": "bo"},
         ]
         quarantine = spark.read.parquet(str(lake / "quarantine"))
-        assert rows_of(quarantine.select("object_key", "status", "body")) == [(PREFIX + "bad", "malformed_json", "{")]
+        assert rows_of(quarantine.select("object_key", "status", "body")) == [
+            (PREFIX + "bad", "malformed_json", "{")
+        ]

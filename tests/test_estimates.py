@@ -16,14 +16,20 @@ def is_close(estimate, truth):
 
 
 def test_distinct_callers(spark, tables):
-    by_day = plain.grouped(((e["account_id"], e["event_time"].date()), e) for e in table_rows(tables, "audit_events"))
+    by_day = plain.grouped(
+        ((e["account_id"], e["event_time"].date()), e) for e in table_rows(tables, "audit_events")
+    )
 
     def distinct(account, day, n_days, name):
-        events = (e for back in range(n_days) for e in by_day.get((account, day - timedelta(back)), ()))
+        events = (
+            e for back in range(n_days) for e in by_day.get((account, day - timedelta(back)), ())
+        )
         return len({event[name] for event in events} - {None})
 
     found = rows_of(estimates.approx_distinct_callers(spark, tables))
-    assert sorted(row[:3] for row in found) == sorted((*key, len(rows)) for key, rows in by_day.items())
+    assert sorted(row[:3] for row in found) == sorted(
+        (*key, len(rows)) for key, rows in by_day.items()
+    )
     for account, day, _, day_principals, week_principals, week_addresses in found:
         assert is_close(day_principals, distinct(account, day, 1, "principal"))
         assert is_close(week_principals, distinct(account, day, 7, "principal"))
@@ -46,7 +52,9 @@ def test_summaries_stay_small_for_many_callers(spark):
 
 def test_download_quantiles(spark, tables):
     events = table_rows(tables, "audit_events")
-    sizes = plain.grouped((e["account_id"], e["bytes_out"]) for e in events if e["bytes_out"] is not None)
+    sizes = plain.grouped(
+        (e["account_id"], e["bytes_out"]) for e in events if e["bytes_out"] is not None
+    )
     found = rows_of(estimates.approx_download_quantiles(spark, tables))
     assert sorted(row[0] for row in found) == sorted(sizes)
     for account, n, *quantiles, greatest in found:
@@ -59,19 +67,25 @@ def test_download_quantiles(spark, tables):
 
 def assert_heavy_hitters(found, counts):
     total = counts.total()
-    assert {address for address, n in counts.items() if n >= 0.01 * total} <= {row[0] for row in found}
+    assert {address for address, n in counts.items() if n >= 0.01 * total} <= {
+        row[0] for row in found
+    }
     for address, estimate, total_rows in found:
         assert total_rows == total and counts[address] >= 0.005 * total
         assert abs(estimate - counts[address]) <= 0.005 * total
 
 
 def test_heavy_hitters(spark, tables):
-    counts = Counter(e["source_ip"] for e in table_rows(tables, "audit_events") if e["source_ip"] is not None)
+    counts = Counter(
+        e["source_ip"] for e in table_rows(tables, "audit_events") if e["source_ip"] is not None
+    )
     assert_heavy_hitters(rows_of(estimates.heavy_hitter_addresses(spark, tables)), counts)
 
 
 def test_heavy_hitters_among_more_addresses_than_the_sketch_holds(spark):
-    address = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 100 IN (1, 2) THEN 'warm' ELSE string(id) END"
+    address = (
+        "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 100 IN (1, 2) THEN 'warm' ELSE string(id) END"
+    )
     events = spark.range(300_000).selectExpr(f"{address} AS source_ip")
     counts = Counter(dict(rows_of(events.groupBy("source_ip").count())))
     assert_heavy_hitters(rows_of(estimates.heavy_hitters(events)), counts)

@@ -26,7 +26,9 @@ def place(row):
 
 
 def rows_by_path_and_kind(records):
-    return plain.grouped(((plain.path(s), plain.kind(value)), row) for row, s, value in all_nodes(records))
+    return plain.grouped(
+        ((plain.path(s), plain.kind(value)), row) for row, s, value in all_nodes(records)
+    )
 
 
 def test_census(spark, tables, records):
@@ -40,7 +42,11 @@ def test_census(spark, tables, records):
 
 def true_shares(records):
     groups = rows_by_path_and_kind(records)
-    return {key: len(set(map(place, rows))) / len(records) for key, rows in groups.items() if key[1] != "null"}
+    return {
+        key: len(set(map(place, rows))) / len(records)
+        for key, rows in groups.items()
+        if key[1] != "null"
+    }
 
 
 def test_sample_of_a_small_table_is_the_table(spark, made_up_tables):
@@ -50,7 +56,9 @@ def test_sample_of_a_small_table_is_the_table(spark, made_up_tables):
 
 
 def test_sample_is_close_and_ignores_partitioning(spark, given_tables):
-    shares, lines = true_shares(plain.flat_records(given_tables)), read_table(spark, given_tables, "flat_lines")
+    shares, lines = (
+        true_shares(plain.flat_records(given_tables)), read_table(spark, given_tables, "flat_lines")
+    )
     found = rows_of(fields.sampled_census(lines, size=1000))
     assert_same_rows(rows_of(fields.sampled_census(lines.repartition(7), size=1000)), found)
     assert {n_sampled for *_, n_sampled in found} == {1000}
@@ -67,9 +75,15 @@ def test_drift(spark, tables, records):
     }
     expected = []
     for (path, kind), seen in days.items():
-        had_other = any(other == path and min(since) < min(seen) for (other, _), since in days.items())
-        change = "initial" if min(seen) == min(all_days) else "new_type" if had_other else "new_field"
-        expected.append((path, kind, min(seen), max(seen), len(seen), change, max(seen) < max(all_days)))
+        had_other = any(
+            other == path and min(since) < min(seen) for (other, _), since in days.items()
+        )
+        change = (
+            "initial" if min(seen) == min(all_days) else "new_type" if had_other else "new_field"
+        )
+        expected.append(
+            (path, kind, min(seen), max(seen), len(seen), change, max(seen) < max(all_days))
+        )
     assert_same_rows(rows_of(fields.schema_drift_by_day(spark, tables)), expected)
 
 
@@ -79,7 +93,10 @@ def test_case_collisions(spark, tables, records):
         for row, steps, _ in all_nodes(records)
         if isinstance(steps[-1], str)
     )
-    rivals = plain.grouped(((parent, plain.ascii_lower(key)), (min(seen), key)) for (parent, key), seen in times.items())
+    rivals = plain.grouped(
+        ((parent, plain.ascii_lower(key)), (min(seen), key))
+        for (parent, key), seen in times.items()
+    )
     expected = [
         (parent, key, len(times[parent, key]), first, key if rank == 1 else f"{key}~{rank}")
         for (parent, _), spellings in rivals.items()
@@ -90,12 +107,16 @@ def test_case_collisions(spark, tables, records):
 
 
 def test_map_like_objects(spark, tables, records):
-    by_path = plain.grouped((plain.path(s), value) for _, s, value in all_nodes(records) if isinstance(value, dict))
+    by_path = plain.grouped(
+        (plain.path(s), value) for _, s, value in all_nodes(records) if isinstance(value, dict)
+    )
     expected = []
     for path, objects in by_path.items():
         uses = Counter(key for members in objects for key in members)
         share = max(uses.values(), default=0) / len(objects)
-        all_strings = all(isinstance(v, str | None) for members in objects for v in members.values())
+        all_strings = all(
+            isinstance(v, str | None) for members in objects for v in members.values()
+        )
         map_like = len(uses) >= 20 and share <= 0.5 and all_strings
         expected.append((path, len(objects), len(uses), max(map(len, objects)), share, map_like))
     assert any(row[-1] for row in expected)
@@ -171,7 +192,9 @@ def test_root_table_keeps_every_value(spark, tables, records):
 def test_published_columns(spark, made_up_tables):
     records = [record for _, record in plain.flat_records(made_up_tables)]
     types = {"long": "bigint", "array": "string"}
-    expected = {(name, types.get(plain.kind(v), plain.kind(v))) for name, v in plain.root_cells(records)}
+    expected = {
+        (name, types.get(plain.kind(v), plain.kind(v))) for name, v in plain.root_cells(records)
+    }
     published = rows_of(convert.publish_table(spark, made_up_tables))
     assert_same_rows([(field, data_type) for _, field, data_type, _ in published], expected)
     assert len({name.lower() for name, *_ in published}) == len(published)
@@ -181,7 +204,9 @@ def test_published_columns(spark, made_up_tables):
 def test_columns_of_daily_batches(spark, tables, records):
     by_day = plain.grouped((row["written_at"].date(), record) for row, record in records)
     days = plain.grouped(
-        ((name, plain.kind(value)), day) for day, of_day in by_day.items() for name, value in plain.root_cells(of_day)
+        ((name, plain.kind(value)), day)
+        for day, of_day in by_day.items()
+        for name, value in plain.root_cells(of_day)
     )
     n_kinds = Counter(name for name, _ in days)
     expected = [

@@ -19,59 +19,96 @@ def area_under_roc(scored):
 
 
 def first_deliveries(tables):
-    events = sorted(table_rows(tables, "audit_events"), key=lambda e: e["delivered_at"], reverse=True)
+    events = sorted(
+        table_rows(tables, "audit_events"), key=lambda e: e["delivered_at"], reverse=True
+    )
     return {event["event_id"]: event for event in events}
 
 
 def decided_labels(tables):
-    labels = sorted(table_rows(tables, "triage_labels"), key=lambda row: (row["labelled_at"], row["label_id"]))
-    return plain.grouped((row["event_id"], row["suspicious"]) for row in labels if row["suspicious"] is not None)
+    labels = sorted(
+        table_rows(tables, "triage_labels"), key=lambda row: (row["labelled_at"], row["label_id"])
+    )
+    return plain.grouped(
+        (row["event_id"], row["suspicious"]) for row in labels if row["suspicious"] is not None
+    )
 
 
 def test_classifier_ranks_held_out_verdicts(spark, tables):
     verdicts = {event_id: labels[-1] for event_id, labels in decided_labels(tables).items()}
     found = rows_of(triage.classify_suspicious_events(spark, tables))
     expected = [
-        (key, "unlabelled" if key not in verdicts else "test" if key[-1] in "0123" else "train", verdicts.get(key))
+        (
+            key,
+            "unlabelled" if key not in verdicts else "test" if key[-1] in "0123" else "train",
+            verdicts.get(key),
+        )
         for key in first_deliveries(tables)
     ]
     assert_same_rows([row[:3] for row in found], expected)
     assert all(0 <= score <= 1 for *_, score in found)
-    assert area_under_roc([(verdict, score) for _, split, verdict, score in found if split == "test"]) >= 0.85
+    assert area_under_roc(
+        [(verdict, score) for _, split, verdict, score in found if split == "test"]
+    ) >= 0.85
 
 
 def test_classifier_ignores_held_out_verdicts_and_partitioning(spark, made_up_tables):
-    events, labels = (read_table(spark, made_up_tables, name) for name in ("audit_events", "triage_labels"))
-    flipped = labels.withColumn("suspicious", F.col("suspicious") != F.col("event_id").rlike("[0-3]$"))
+    events, labels = (
+        read_table(spark, made_up_tables, name) for name in ("audit_events", "triage_labels")
+    )
+    flipped = labels.withColumn(
+        "suspicious", F.col("suspicious") != F.col("event_id").rlike("[0-3]$")
+    )
     one = triage.suspicion_scores(events, labels).select("event_id", "score")
     other = triage.suspicion_scores(events.repartition(5), flipped).select("event_id", "score")
     assert sorted(rows_of(one)) == sorted(rows_of(other))
 
 
 def test_classifier_without_verdicts_is_undecided(spark, made_up_tables):
-    events, labels = (read_table(spark, made_up_tables, name) for name in ("audit_events", "triage_labels"))
-    assert rows_of(triage.suspicion_scores(events, labels.limit(0)).select("score").distinct()) == [(0.5,)]
+    events, labels = (
+        read_table(spark, made_up_tables, name) for name in ("audit_events", "triage_labels")
+    )
+    assert rows_of(
+        triage.suspicion_scores(events, labels.limit(0)).select("score").distinct()
+    ) == [(0.5,)]
 
 
 def test_every_later_event_gets_a_surprise_score(spark, tables):
     events, start = first_deliveries(tables).values(), datetime(2024, 3, 15)
     known = {event["principal"] for event in events if event["event_time"] < start} - {None}
-    expected = [(e["event_id"], e["principal"], e["principal"] in known) for e in events if e["event_time"] >= start]
+    expected = [
+        (e["event_id"], e["principal"], e["principal"] in known)
+        for e in events
+        if e["event_time"] >= start
+    ]
     found = rows_of(triage.score_unusual_activity(spark, tables))
     assert_same_rows([row[:3] for row in found], expected)
     assert np.isfinite([score for *_, score in found]).all()
 
 
 def test_surprise_ranks_verdicts_that_it_never_saw(spark, given_tables):
-    agreed = {key: labels[0] for key, labels in decided_labels(given_tables).items() if len(set(labels)) == 1}
+    agreed = {
+        key: labels[0]
+        for key, labels in decided_labels(given_tables).items()
+        if len(set(labels)) == 1
+    }
     found = rows_of(triage.score_unusual_activity(spark, given_tables))
-    assert area_under_roc([(agreed[key], score) for key, *_, score in found if key in agreed]) >= 0.75
+    assert area_under_roc(
+        [(agreed[key], score) for key, *_, score in found if key in agreed]
+    ) >= 0.75
 
 
 def test_peer_groups(spark, tables):
-    events = [event for event in table_rows(tables, "audit_events") if event["principal"] is not None]
+    events = [
+        event for event in table_rows(tables, "audit_events") if event["principal"] is not None
+    ]
     services = sorted({event["event_source"] for event in events})
-    usage = {caller: Counter(used) for caller, used in plain.grouped((e["principal"], e["event_source"]) for e in events).items()}
+    usage = {
+        caller: Counter(used)
+        for caller, used in plain.grouped(
+            (e["principal"], e["event_source"]) for e in events
+        ).items()
+    }
     profiles = {
         caller: np.array([counts[service] for service in services]) / counts.total()
         for caller, counts in usage.items()
@@ -82,7 +119,12 @@ def test_peer_groups(spark, tables):
     members = plain.grouped((cluster, profiles[caller]) for caller, _, cluster, _ in found)
     cluster_of = {caller: cluster for caller, _, cluster, _ in found}
     expected = [
-        (caller, usage[caller].total(), cluster_of[caller], float(np.linalg.norm(profile - np.mean(members[cluster_of[caller]], 0))))
+        (
+            caller,
+            usage[caller].total(),
+            cluster_of[caller],
+            float(np.linalg.norm(profile - np.mean(members[cluster_of[caller]], 0))),
+        )
         for caller, profile in profiles.items()
     ]
     assert_same_rows(found, expected)
@@ -94,15 +136,25 @@ def test_peer_groups(spark, tables):
 def test_peer_groups_ignore_partitioning_and_cope_with_few_callers(spark, given_tables):
     events = read_table(spark, given_tables, "audit_events")
     profiles = peer_groups.service_profiles(events)
-    assert_same_rows(rows_of(peer_groups.peer_groups(profiles.repartition(5))), rows_of(peer_groups.peer_groups(profiles)))
-    assert rows_of(peer_groups.peer_groups(profiles.limit(1)).select("cluster", "distance")) == [(0, 0.0)]
+    assert_same_rows(
+        rows_of(peer_groups.peer_groups(profiles.repartition(5))),
+        rows_of(peer_groups.peer_groups(profiles)),
+    )
+    assert rows_of(
+        peer_groups.peer_groups(profiles.limit(1)).select("cluster", "distance")
+    ) == [(0, 0.0)]
     assert peer_groups.peer_groups(peer_groups.service_profiles(events.limit(0))).isEmpty()
 
 
 def test_forecast_is_the_least_squares_fit(spark, tables):
-    counts = Counter((e["account_id"], e["event_time"].date()) for e in table_rows(tables, "audit_events"))
+    counts = Counter(
+        (e["account_id"], e["event_time"].date()) for e in table_rows(tables, "audit_events")
+    )
     days = [max(day for _, day in counts) + timedelta(offset) for offset in range(-27, 8)]
-    design = np.array([[number, *(day.weekday() == w for w in range(7))] for number, day in enumerate(days)], float)
+    design = np.array(
+        [[number, *(day.weekday() == w for w in range(7))] for number, day in enumerate(days)],
+        float,
+    )
     expected = []
     for account in {account for account, day in counts if day in days}:
         fit = np.linalg.lstsq(design[:28], [counts[account, day] for day in days[:28]])[0]
@@ -123,10 +175,23 @@ def test_templates_account_for_every_message(spark, tables):
 
 def test_templates_are_learned_and_new_ones_marked(spark):
     # The messages are made up for the test.
-    old = [f"Quota for {what} exceeded in {where}" for what in ("disks", "keys", "queues") for where in ("east", "west", "north")]
-    old += ['No table "a b" in zone-1', 'No table "c" in zone-22', "Key is disabled", "Key is expired"]
-    rows = [(message, datetime(2024, 3, 1)) for message in old] + [("Signature does not match", datetime(2024, 3, 20))]
-    events = spark.createDataFrame(rows, "error_message string, event_time timestamp_ntz").selectExpr(
+    old = [
+        f"Quota for {what} exceeded in {where}"
+        for what in ("disks", "keys", "queues")
+        for where in ("east", "west", "north")
+    ]
+    old += [
+        'No table "a b" in zone-1',
+        'No table "c" in zone-22',
+        "Key is disabled",
+        "Key is expired",
+    ]
+    rows = [(message, datetime(2024, 3, 1)) for message in old] + [
+        ("Signature does not match", datetime(2024, 3, 20))
+    ]
+    events = spark.createDataFrame(
+        rows, "error_message string, event_time timestamp_ntz"
+    ).selectExpr(
         "*", "error_message AS event_id", "event_time AS delivered_at", "'Failed' AS error_code"
     )
     assert_same_rows(

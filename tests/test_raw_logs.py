@@ -25,12 +25,16 @@ def raw_elements(tables):
 
 
 def raw_records(tables):
-    return [(place, element) for place, element in raw_elements(tables) if isinstance(element, dict)]
+    return [
+        (place, element) for place, element in raw_elements(tables) if isinstance(element, dict)
+    ]
 
 
 def with_canonical_json(frame):
     """The rows, with the JSON text in the last column freed of spacing, escapes and key order."""
-    return [(*row[:-1], row[-1] and plain.canonical(plain.parse(row[-1]))) for row in rows_of(frame)]
+    return [
+        (*row[:-1], row[-1] and plain.canonical(plain.parse(row[-1]))) for row in rows_of(frame)
+    ]
 
 
 def n_members(value):
@@ -86,7 +90,9 @@ def test_cleaned_keys(spark, tables):
 def test_key_spellings(spark, tables):
     uses = Counter(key for _, _, value in raw_lines(tables) for key in plain.keys_in(value))
     spellings = Counter(map(plain.clean_key, uses))
-    expected = [(key, plain.clean_key(key), n, spellings[plain.clean_key(key)]) for key, n in uses.items()]
+    expected = [
+        (key, plain.clean_key(key), n, spellings[plain.clean_key(key)]) for key, n in uses.items()
+    ]
     assert_same_rows(rows_of(raw_logs.strip_non_word(spark, tables)), expected)
 
 
@@ -116,8 +122,12 @@ def test_dropped_fields(spark, tables):
     list(zip([raw_logs.drop_response_version, raw_logs.drop_request_maxitems], plain.UNWANTED)),
 )
 def test_one_dropped_field(spark, tables, query, pair):
-    pairs = [(place, record, plain.without(record, [pair])) for place, record in raw_records(tables)]
-    expected = [(*place, n_dropped(record, left), plain.canonical(left)) for place, record, left in pairs]
+    pairs = [
+        (place, record, plain.without(record, [pair])) for place, record in raw_records(tables)
+    ]
+    expected = [
+        (*place, n_dropped(record, left), plain.canonical(left)) for place, record, left in pairs
+    ]
     assert_same_rows(with_canonical_json(query(spark, tables)), expected)
 
 
@@ -131,7 +141,9 @@ def test_dropped_fields_in_any_case(spark, tables):
 
 
 def test_verdicts_on_files(spark, tables):
-    verdicts = [(file["object_key"], *plain.judge(file["body"])) for file in table_rows(tables, "log_files")]
+    verdicts = [
+        (file["object_key"], *plain.judge(file["body"])) for file in table_rows(tables, "log_files")
+    ]
     expected = [(key, status, line_no, len(records)) for key, status, line_no, records in verdicts]
     assert_same_rows(rows_of(normalize.validate_files(spark, tables)), expected)
 
@@ -142,7 +154,9 @@ def test_backfill(spark, tables):
         if plain.is_log(row["object_key"]):
             status, _, records = plain.judge(plain.gunzip(row["content"]))
             outcome = {"ok": "written", "unreadable": "unreadable"}.get(status, "rejected")
-            expected.append((row["object_key"], outcome, len(records), len("".join(plain.keys_in(records)))))
+            expected.append(
+                (row["object_key"], outcome, len(records), len("".join(plain.keys_in(records))))
+            )
     assert_same_rows(rows_of(normalize.backfill_gzip_objects(spark, tables)), expected)
 
 
@@ -167,10 +181,19 @@ def test_keys_named_by_notices(spark, tables):
 
 def test_unprocessed_files(spark, tables):
     processed = {row["flat_key"] for row in table_rows(tables, "flat_lines")}
-    readable = {file["object_key"] for file in table_rows(tables, "log_files") if file["body"] is not None}
-    notices = plain.grouped((plain.noticed_key(n["payload"]), n) for n in table_rows(tables, "object_notices"))
+    readable = {
+        file["object_key"] for file in table_rows(tables, "log_files") if file["body"] is not None
+    }
+    notices = plain.grouped(
+        (plain.noticed_key(n["payload"]), n) for n in table_rows(tables, "object_notices")
+    )
     expected = [
-        (key, min(n["received_at"] for n in named), len({n["notice_id"] for n in named}), key in readable)
+        (
+            key,
+            min(n["received_at"] for n in named),
+            len({n["notice_id"] for n in named}),
+            key in readable,
+        )
         for key, named in notices.items()
         if plain.is_log(key) and plain.flat_key(key) not in processed
     ]

@@ -25,16 +25,25 @@ def test_reachable_roles(spark, tables):
     events, targets = table_rows(tables, "audit_events"), defaultdict(set)
     for event in events:
         if event["event_name"] == "AssumeRole" and event["error_code"] is None:
-            targets[event["principal"]] |= {plain.at(plain.parse(event["request_parameters"]), "roleArn")} - {None}
+            targets[event["principal"]] |= {
+                plain.at(plain.parse(event["request_parameters"]), "roleArn")
+            } - {None}
 
     expected = []
-    for user in {event["principal"] for event in events if event["identity_type"] == "User"} - {None}:
+    for user in {
+        event["principal"] for event in events if event["identity_type"] == "User"
+    } - {None}:
         seen, paths = {user}, {(role, role) for role in targets[user]}
         for hops in range(1, len(targets) + 2):
             reached = plain.grouped((role, first) for role, first in paths if role not in seen)
             expected += [(user, role, hops, min(firsts)) for role, firsts in reached.items()]
             seen |= reached.keys()
-            paths = {(onward, f) for role, firsts in reached.items() for f in firsts for onward in targets.get(role, ())}
+            paths = {
+                (onward, f)
+                for role, firsts in reached.items()
+                for f in firsts
+                for onward in targets.get(role, ())
+            }
     assert_same_rows(rows_of(identities.role_reachability(spark, tables)), expected)
 
 
@@ -57,7 +66,11 @@ def test_callers_linked_by_addresses(spark, tables):
 def test_components_of_a_long_path_a_hub_and_loners(spark):
     nodes = [f"n{number}" for number in range(400)]
     Random(1).shuffle(nodes)
-    edges = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], node) for node in nodes[200:350]), nodes[351:353]]
+    edges = [
+        *zip(nodes[:199], nodes[1:200]),
+        *((nodes[200], node) for node in nodes[200:350]),
+        nodes[351:353],
+    ]
     found = connected_components(
         spark.createDataFrame([(node,) for node in nodes], "node string"),
         spark.createDataFrame(edges, "a string, b string"),
@@ -77,7 +90,10 @@ def test_links_of_a_long_chain_and_of_cycles(spark):
 def test_similar_sets_are_complete_and_exact(spark, threshold):
     random = Random(threshold)
     sets = {
-        f"o{number}": {"everywhere", *(f"i{int(random.paretovariate(0.7))}" for _ in range(random.randint(0, 12)))}
+        f"o{number}": {
+            "everywhere",
+            *(f"i{int(random.paretovariate(0.7))}" for _ in range(random.randint(0, 12))),
+        }
         for number in range(150)
     }
     expected = [

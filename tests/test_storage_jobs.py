@@ -19,12 +19,19 @@ DAY_1, DAY_2, DAY_3 = (datetime(2024, 3, day) for day in (1, 2, 3))
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = stored(spark.range(1).coalesce(1)).inputFiles()
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir") and shared_folder(spark) in file
+    assert (
+        shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+        and shared_folder(spark) in file
+    )
 
 
 def test_snapshot_rewrites_only_the_given_days(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), day_of="event_time")
-    table.write(spark.createDataFrame([("a", DAY_1, "x", None), ("b", DAY_2, "x", None), ("c", None, "x", None)], EVENTS))
+    table.write(
+        spark.createDataFrame(
+            [("a", DAY_1, "x", None), ("b", DAY_2, "x", None), ("c", None, "x", None)], EVENTS
+        )
+    )
     untouched = table.read([DAY_1.date()]).inputFiles()
 
     table.write(spark.createDataFrame([("d", None, "y", None)], EVENTS), days=[DAY_2.date(), None])
@@ -36,12 +43,18 @@ def test_snapshot_rewrites_only_the_given_days(spark, tmp_path):
     with pytest.raises(ValueError, match="already at version"):
         table.write(table.read(), version=1)
 
+    in_use = table.read().inputFiles()
+    (refused,) = table.superseded_folders()
+    assert not any(refused in file for file in in_use)
+
 
 def test_merge_survives_a_stop_and_changes_nothing_twice(spark, tmp_path, monkeypatch):
     table = warehouse.EventTable(spark, str(tmp_path))
     old = [("same", DAY_1, "n", None), ("moved", DAY_1, "n", "E"), ("other", DAY_3, "n", None)]
     table.create(spark.createDataFrame(old, EVENTS))
-    source = spark.createDataFrame([old[0], ("moved", DAY_2, "n", None), ("new", None, None, None)], EVENTS)
+    source = spark.createDataFrame(
+        [old[0], ("moved", DAY_2, "n", None), ("new", None, None, None)], EVENTS
+    )
 
     def stop(*_):
         raise OSError("stopped before the manifest")
@@ -51,21 +64,33 @@ def test_merge_survives_a_stop_and_changes_nothing_twice(spark, tmp_path, monkey
         table.merge(source)
     assert_same_rows(rows_of(table.read(since_version=1).drop("change")), old)
 
-    merged = [(*old[0], "unchanged"), ("moved", DAY_2, "n", None, "updated"), (*old[2], "unchanged"), ("new", None, None, None, "inserted")]
+    merged = [
+        (*old[0], "unchanged"),
+        ("moved", DAY_2, "n", None, "updated"),
+        (*old[2], "unchanged"),
+        ("new", None, None, None, "inserted"),
+    ]
     assert_same_rows(rows_of(table.read(table.merge(source))), merged)
-    assert_same_rows(rows_of(table.read(table.merge(source))), [(*row[:-1], "unchanged") for row in merged])
+    assert_same_rows(
+        rows_of(table.read(table.merge(source))), [(*row[:-1], "unchanged") for row in merged]
+    )
 
 
 def test_failing_lines_are_quarantined_unchanged(spark, made_up_tables, tmp_path):
     lines = read_table(spark, made_up_tables, "flat_lines")
-    verdicts = {(key, number): verdict for _, key, number, verdict in rows_of(warehouse.check_records(lines, str(tmp_path)))}
+    verdicts = {
+        (key, number): verdict
+        for _, key, number, verdict in rows_of(warehouse.check_records(lines, str(tmp_path)))
+    }
     expected = [
         (row["flat_key"], row["line_no"], row["line"], verdict)
         for row in table_rows(made_up_tables, "flat_lines")
         if (verdict := verdicts[row["flat_key"], row["line_no"]]) != "ok"
     ]
     quarantined = SnapshotTable(spark, str(tmp_path)).read()
-    assert_same_rows(rows_of(quarantined.select("flat_key", "line_no", "line", "verdict")), expected)
+    assert_same_rows(
+        rows_of(quarantined.select("flat_key", "line_no", "line", "verdict")), expected
+    )
 
 
 def test_deduplicating_keeps_whole_rows_and_is_final(spark, made_up_tables):
@@ -79,28 +104,49 @@ def test_delimited_files_give_every_value_back(spark, tables, tmp_path):
     events = read_table(spark, tables, "audit_events").drop("resources")
     write_delimited(events, str(tmp_path / "out"))
     assert all(file.suffix == ".gz" for file in (tmp_path / "out").glob("part-*"))
-    assert_same_rows(rows_of(read_delimited(spark, str(tmp_path / "out"), events.schema)), rows_of(events))
+    assert_same_rows(
+        rows_of(read_delimited(spark, str(tmp_path / "out"), events.schema)), rows_of(events)
+    )
 
 
 def test_late_load_joins_old_partitions_and_can_be_repeated(spark, tmp_path):
-    name, schema = f"{scratch_database(spark)}.events", "event_id string, event_time timestamp_ntz, region string"
-    first, late = [("a", DAY_1, "007"), ("a", DAY_1, "007")], [("b", DAY_1, "007"), ("c", DAY_2, "x/y")]
+    name, schema = (
+        f"{scratch_database(spark)}.events",
+        "event_id string, event_time timestamp_ntz, region string",
+    )
+    first, late = (
+        [("a", DAY_1, "007"), ("a", DAY_1, "007")], [("b", DAY_1, "007"), ("c", DAY_2, "x/y")]
+    )
     for load_id, rows in (("1", first), ("2", late), ("2", late)):
-        storage_layout.load_events(spark.createDataFrame(rows, schema), str(tmp_path), name, load_id)
-    assert_same_rows(rows_of(spark.table(name).select("event_id", "event_time", "region")), first + late)
+        storage_layout.load_events(
+            spark.createDataFrame(rows, schema), str(tmp_path), name, load_id
+        )
+    assert_same_rows(
+        rows_of(spark.table(name).select("event_id", "event_time", "region")), first + late
+    )
     assert (tmp_path / "event_day=2024-03-01" / "region=007").is_dir()
 
 
 def test_compaction_counts(spark, tables):
-    by_day = plain.grouped((row["written_at"].date(), row) for row in table_rows(tables, "flat_lines"))
+    by_day = plain.grouped(
+        (row["written_at"].date(), row) for row in table_rows(tables, "flat_lines")
+    )
     expected = [
-        (day, len({row["flat_key"] for row in rows}), len(rows), sum(len(row["line"].encode()) for row in rows), 1)
+        (
+            day,
+            len({row["flat_key"] for row in rows}),
+            len(rows),
+            sum(len(row["line"].encode()) for row in rows),
+            1,
+        )
         for day, rows in by_day.items()
     ]
     assert_same_rows(rows_of(storage_layout.compact_small_files(spark, tables)), expected)
 
 
-def test_compaction_splits_large_days_and_a_rerun_replaces_only_its_days(spark, made_up_tables, tmp_path):
+def test_compaction_splits_large_days_and_a_rerun_replaces_only_its_days(
+    spark, made_up_tables, tmp_path
+):
     lines = read_table(spark, made_up_tables, "flat_lines")
     split = storage_layout.compact_lines(lines, str(tmp_path), file_bytes=10_000)
     assert_same_rows(rows_of(split.select(lines.columns)), rows_of(lines))

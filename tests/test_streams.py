@@ -28,7 +28,10 @@ def at(seconds):
 
 
 def event(event_id, seconds, delivered=None, **values):
-    times = {"event_time": at(seconds), "delivered_at": at(seconds if delivered is None else delivered)}
+    times = {
+        "event_time": at(seconds),
+        "delivered_at": at(seconds if delivered is None else delivered),
+    }
     return {"event_id": event_id, "event_name": "Get", "event_source": "s", **times, **values}
 
 
@@ -103,7 +106,10 @@ def test_files_are_cleaned_on_notice(spark, tmp_path, deliver):
         (PREFIX + "bad", "rejected", 1, 0),
         (PREFIX + "late", "written", 2, 0),
     ]
-    assert sorted(read_records(target / "flatfiles").values(), key=len) == [[], [{"k1": 2}, {"k1": 3}]]
+    assert sorted(read_records(target / "flatfiles").values(), key=len) == [
+        [],
+        [{"k1": 2}, {"k1": 3}],
+    ]
 
 
 def test_arriving_logs_reach_the_published_table_once(spark, tmp_path, deliver):
@@ -113,9 +119,18 @@ def test_arriving_logs_reach_the_published_table_once(spark, tmp_path, deliver):
         [(PREFIX + "1", envelope({"a-a": 1})), (PREFIX + "bad", "[]"), ("foreign", envelope({}))],
         [(PREFIX + "2", envelope({"aa": {"b": "x"}}))],
     ):
-        deliver(lambda feed: conversion.load_arriving_logs(feed, table, name, quarantine), "object_key string, body string", rows)
-    assert filled(spark.table(name), "object_key", "record_no") == [{"aa.long": 1}, {"aa.struct.b": "x"}]
-    assert rows_of(spark.read.parquet(quarantine).select("object_key", "status")) == [(PREFIX + "bad", "bad_envelope")]
+        deliver(
+            lambda feed: conversion.load_arriving_logs(feed, table, name, quarantine),
+            "object_key string, body string",
+            rows,
+        )
+    assert filled(spark.table(name), "object_key", "record_no") == [
+        {"aa.long": 1},
+        {"aa.struct.b": "x"},
+    ]
+    assert rows_of(spark.read.parquet(quarantine).select("object_key", "status")) == [
+        (PREFIX + "bad", "bad_envelope")
+    ]
 
 
 def test_census_counts_each_line_once_in_any_order(spark, tmp_path, deliver):
@@ -124,17 +139,29 @@ def test_census_counts_each_line_once_in_any_order(spark, tmp_path, deliver):
         [("c", at(5), '{"a":[1,2]}'), ("d", at(9), '{"a":null}')],
         [("b", at(5), '{"a":[3]}'), ("z", at(1), '{"a":null}'), ("a", at(0), "cut {")],
     ):
-        deliver(lambda feed: census.keep_census(feed, table), "flat_key string, written_at timestamp_ntz, line string", rows)
+        deliver(
+            lambda feed: census.keep_census(feed, table),
+            "flat_key string, written_at timestamp_ntz, line string",
+            rows,
+        )
     assert_same_rows(
         rows_of(table.read()),
-        [("a", "array", 2, at(5), at(5), "b"), ("a[]", "long", 3, at(5), at(5), "b"), ("a", "null", 2, at(1), at(9), "z")],
+        [
+            ("a", "array", 2, at(5), at(5), "b"),
+            ("a[]", "long", 3, at(5), at(5), "b"),
+            ("a", "null", 2, at(1), at(9), "z"),
+        ],
     )
 
 
 def test_first_deliveries_pass_once(spark, tmp_path, deliver):
     folder = str(tmp_path / "out")
     for rows in (
-        [event("a", 0, 9, principal="second"), event("a", 0, 5, principal="first"), event("b", 0, 9)],
+        [
+            event("a", 0, 9, principal="second"),
+            event("a", 0, 5, principal="first"),
+            event("b", 0, 9),
+        ],
         [event("b", 0, 9), event("a", 0, 10**6), event("ancient", -(10**8), 10**6)],
     ):
         deliver(lambda feed: events.pass_first_deliveries(feed, folder), EVENTS, rows)
@@ -151,7 +178,12 @@ def test_windows_stay_current(spark, tmp_path, deliver):
         deliver(lambda feed: events.track_error_windows(feed, folder), EVENTS, rows)
     assert_same_rows(
         rows_of(events.error_windows_table(spark, folder).read().drop("event_source")),
-        [(at(-300), 1, 0, 0, 0.0), (at(0), 2, 1, 1, 0.5), (at(300), 0, 0, 1, None), (at(999_900), 1, 0, 0, 0.0)],
+        [
+            (at(-300), 1, 0, 0, 0.0),
+            (at(0), 2, 1, 1, 0.5),
+            (at(300), 0, 0, 1, None),
+            (at(999_900), 1, 0, 0, 0.0),
+        ],
     )
 
 
@@ -164,24 +196,39 @@ def test_a_late_denial_joins_two_bursts_across_midnight(spark, tmp_path, deliver
             for caller, times in times_by_caller.items()
             for time in times
         ]
-        deliver(lambda feed: alerts.track_denied_bursts(feed, folder), EVENTS, [*rows, event("fine", 0, principal="ann")])
+        deliver(
+            lambda feed: alerts.track_denied_bursts(feed, folder),
+            EVENTS,
+            [*rows, event("fine", 0, principal="ann")],
+        )
         return sorted(rows_of(alerts.burst_alerts(spark, folder).drop("n_actions")))
 
     assert deny() == []
     of_bo = ("bo", at(0), at(4), 5)
-    assert deny(ann=[-302, -301, -300, *range(300, 305)], bo=range(5)) == [("ann", at(300), at(304), 5), of_bo]
+    assert deny(ann=[-302, -301, -300, *range(300, 305)], bo=range(5)) == [
+        ("ann", at(300), at(304), 5),
+        of_bo,
+    ]
     assert deny(ann=[0, 304], cy=[1, 2, 3, 4, 305]) == [("ann", at(-302), at(304), 9), of_bo]
 
 
 def test_a_use_may_arrive_before_its_issue(spark, tmp_path, deliver):
     folder, response = str(tmp_path / "out"), '{"credentials":{"accessKeyId":"TK1"}}'
-    issue = event("issue", 10, event_name="AssumeRole", source_ip="home", response_elements=response)
+    issue = event(
+        "issue", 10, event_name="AssumeRole", source_ip="home", response_elements=response
+    )
 
     def use(event_id, seconds, source_ip="away"):
         return event(event_id, seconds, access_key_id="TK1", source_ip=source_ip)
 
     for rows in (
-        [use("early", 9), use("last", 3610), use("expired", 3611), use("own", 20, "home"), event("x", 10**7)],
+        [
+            use("early", 9),
+            use("last", 3610),
+            use("expired", 3611),
+            use("own", 20, "home"),
+            event("x", 10**7),
+        ],
         [issue, issue, use("last", 3610), use("first", 10)],
     ):
         deliver(lambda feed: alerts.match_key_uses(feed, folder), EVENTS, rows)
