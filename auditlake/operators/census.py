@@ -7,19 +7,24 @@ Only the distinct shapes are parsed and unfolded, so a census costs little more
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_text import shape_of
 from auditlake.operators.nodes import greatest_depth, walk
-from auditlake.operators.schema import Field
+from auditlake.operators.schema import Field, Keys
 from auditlake.workspace import checkpointed, measured
 
+# Keys that are data, such as tags, can make the fields endless. This many get columns.
 MAX_FIELDS = 5000
 
 
+class TooManyFields(ValueError):
+    """The records have more fields than one schema may hold."""
+
+
 class Shapes:
     """The distinct shapes of ``line`` within each ``by`` group, computed at once.
 
@@ -53,29 +58,26 @@ def census(lines: DataFrame) -> DataFrame:
     )
 
 
-def extend_schema(
-    schema: Field, lines: DataFrame, into_arrays: bool = True, max_fields: int = MAX_FIELDS
-) -> bool:
-    """Add the fields of ``lines`` to ``schema``; return whether all of them found room.
+def find_fields(lines: DataFrame, into_arrays: bool = True) -> DataFrame:
+    """One row per field: its ``keys``, its ``kinds`` and its ``n_values``."""
+    nodes = Shapes(lines).walk("keys", into_arrays)
+    return nodes.groupBy("keys").agg(
+        F.collect_set("kind").alias("kinds"), F.sum("weight").alias("n_values")
+    )
+
+
+def extend_schema(schema: Field, fields: DataFrame, max_fields: int = MAX_FIELDS) -> bool:
+    """Add the ``find_fields`` to ``schema``, and return whether all of them found room.
 
-    Keys that are data, such as tags, can make the fields endless, so at most ``max_fields`` are
-    brought out of the cluster: those already known, then the most common.
+    No more than ``max_fields`` ever leave the cluster: those already known, then the commonest.
     """
-    fields = (
-        Shapes(lines)
-        .walk("keys", into_arrays)
-        .groupBy("keys")
-        .agg(F.collect_set("kind").alias("kinds"), F.sum("weight").alias("n_values"))
-    )
     known = {keys for keys, _ in schema.descendants()}
-    rows = fields.limit(max_fields + 1).collect()
-    found = {tuple(row["keys"]): row["kinds"] for row in rows}
-    complete = len(known | found.keys()) <= max_fields
+    found = _kinds_by_keys(fields.limit(max_fields + 1))
+    complete = len(found) <= max_fields and len(found.keys() - known) <= _room(known, max_fields)
     if not complete:
-        found = _most_needed(fields, known, max_fields)
+        found = _kinds_by_keys(_most_needed(fields, known, max_fields))
     for keys in sorted(found, key=lambda keys: [(key is None, key or "") for key in keys]):
-        if len(keys) == 1 or keys[:-1] in found:
-            schema.add(keys, found[keys])
+        schema.add(keys, found[keys])
     return complete
 
 
@@ -87,22 +89,29 @@ def discover_schema(
 ) -> Field:
     """The whole schema of ``lines``. No field is given one of the ``reserved`` names."""
     schema = Field.record(reserved)
-    if not extend_schema(schema, lines, into_arrays, max_fields):
-        raise ValueError(
+    if not extend_schema(schema, find_fields(lines, into_arrays), max_fields):
+        raise TooManyFields(
             f"The records have more than {max_fields} fields. Raise max_fields, or find the "
             "objects whose keys are data with reports.fields.object_profiles."
         )
     return schema
 
 
-def _most_needed(fields: DataFrame, known: set, max_fields: int) -> dict:
+def _kinds_by_keys(fields: DataFrame) -> dict[Keys, list[str]]:
+    return {tuple(row["keys"]): row["kinds"] for row in fields.collect()}
+
+
+def _room(known: Collection[Keys], max_fields: int) -> int:
+    return max(max_fields - len(known), 0)
+
+
+def _most_needed(fields: DataFrame, known: Collection[Keys], max_fields: int) -> DataFrame:
     paths = F.from_json(F.lit(json.dumps(list(known))), "array<array<string>>")
     known_fields = fields.sparkSession.range(1).select(F.explode(paths).alias("keys"))
     fields = checkpointed(fields)
-    old = fields.join(known_fields, "keys", "semi")
-    new = (
+    commonest_new = (
         fields.join(known_fields, "keys", "anti")
         .orderBy(F.desc("n_values"), F.size("keys"), "keys")
-        .limit(max(max_fields - len(known), 0))
+        .limit(_room(known, max_fields))
     )
-    return {tuple(row["keys"]): row["kinds"] for row in old.unionByName(new).collect()}
+    return fields.join(known_fields, "keys", "semi").unionByName(commonest_new)

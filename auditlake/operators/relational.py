@@ -13,12 +13,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.expressions import column, quote_name, quote_text
+from auditlake.functions.expressions import column, quote_name
 from auditlake.functions.json_values import SCALAR_TYPES
 from auditlake.operators.choice import resolve_leaves
 from auditlake.operators.schema import Field, Identity, Keys, Leaf
 
+ROOT_TABLE = "trail"
 ROW_KEY = "_row_key"
+# The text of a record, kept beside its columns if not all of its fields have one.
+UNSPLIT_RECORD = "_record"
 
 
 def with_row_key(lines: DataFrame, *position: str) -> DataFrame:
@@ -76,7 +79,9 @@ def child_tables(records: DataFrame, schema: Field) -> list[ChildTable]:
     return list(_children(parents, schema, (), ()))
 
 
-def relationalize(records: DataFrame, schema: Field, root: str = "trail") -> dict[str, DataFrame]:
+def relationalize(
+    records: DataFrame, schema: Field, root: str = ROOT_TABLE
+) -> dict[str, DataFrame]:
     """All tables by name: ``root`` and ``<root>_<array column>``. Unused ones cost nothing."""
     children = {f"{root}_{child.name}": child.rows for child in child_tables(records, schema)}
     return {root: flatten(records, schema), **children}
@@ -88,35 +93,6 @@ def find_column(columns: Mapping[str, Leaf], keys: Keys, kind: str) -> Column:
     return column(names[0]) if names else F.lit(None).cast(SCALAR_TYPES.get(kind, "string"))
 
 
-def cells(table: DataFrame, leaves: Sequence[Leaf], keep: Sequence[str]) -> DataFrame:
-    """A flat table in long form: one row per string, number or boolean that is not null.
-
-    Columns: ``keep``, ``column_name`` (the keys, joined by dots), ``kind``, ``text_value`` and,
-    for doubles, ``double_value``.
-    """
-    scalars = [leaf for leaf in leaves if leaf.kind in SCALAR_TYPES]
-    candidates = [
-        cell_sql(quote_name(leaf.name), leaf.kind, quote_text(".".join(leaf.keys)))
-        for leaf in scalars
-    ]
-    filled = f"inline({compact_sql(candidates)}) AS (column_name, kind, text_value, double_value)"
-    return table.selectExpr(*map(quote_name, keep), filled)
-
-
-def cell_sql(value: str, kind: str, label: str) -> str:
-    """SQL for a struct of a label, a kind, a text and a double; null if ``value`` is null."""
-    text = f"CAST({value if kind in ('string', 'long', 'boolean') else 'NULL'} AS string)"
-    number = value if kind == "double" else "CAST(NULL AS double)"
-    fields = f"'label', {label}, 'kind', '{kind}', 'text', {text}, 'number', {number}"
-    return f"IF({value} IS NULL, NULL, named_struct({fields}))"
-
-
-def compact_sql(candidates: Sequence[str]) -> str:
-    """SQL for the array of those ``cell_sql`` structs that are not null."""
-    nothing = cell_sql("CAST(NULL AS string)", "string", "''")
-    return f"array_compact(array({', '.join(candidates) or nothing}))"
-
-
 def count_values(columns: Sequence[str]) -> Column:
     """How many of these columns of a row are not null."""
     flags = ", ".join(f"{quote_name(name)} IS NULL" for name in columns)

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import SCALAR_TYPES, elements_at
-from auditlake.operators.census import Shapes, discover_schema
+from auditlake.operators.census import MAX_FIELDS, Shapes, TooManyFields, extend_schema, find_fields
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.relational import (
+    ROOT_TABLE,
     ROW_KEY,
+    UNSPLIT_RECORD,
     ChildTable,
     child_tables,
     count_values,
@@ -26,8 +28,6 @@ from auditlake.plans.convert import TABLE_FOLDER, keyed_flat_lines, new_batch_id
 from auditlake.plans.flat_table import FlatTable
 from auditlake.workspace import concurrently, scratch_folder, stored
 
-ROOT_TABLE = "trail"
-
 _ELEMENT_COLUMNS = "id string, index int, child_path string, kind string, n_values int, text string"
 
 
@@ -39,15 +39,20 @@ def table_folder(target: str, name: str) -> str:
     return f"{target}/{safe}"
 
 
-def write_all_tables(lines: DataFrame, target: str) -> tuple[DataFrame, list[ChildTable]]:
+def write_all_tables(
+    lines: DataFrame, target: str, max_fields: int = MAX_FIELDS
+) -> tuple[DataFrame, list[ChildTable]]:
     """Write the root table and one child table per array path into a new folder; read them back.
 
     ``lines`` has ``line`` and ``_row_key``. The records are parsed once into nested Parquet, from
-    which each table reads only its own columns.
+    which each table reads only its own columns. With more than ``max_fields``, the root table has
+    columns for the commonest and keeps each record's text in ``_record``.
     """
     spark = lines.sparkSession
-    schema = discover_schema(lines, reserved=[ROW_KEY])
-    records = stored(resolve_choices(lines, schema).select(ROW_KEY, "record"))
+    schema, complete = _schema_with_all_arrays(lines, max_fields)
+    keep = [ROW_KEY] if complete else [ROW_KEY, UNSPLIT_RECORD]
+    typed = resolve_choices(lines, schema).withColumnRenamed("line", UNSPLIT_RECORD)
+    records = stored(typed.select(*keep, "record"))
     children = child_tables(records, schema)
 
     def write(table: tuple[str, DataFrame]) -> DataFrame:
@@ -55,11 +60,23 @@ def write_all_tables(lines: DataFrame, target: str) -> tuple[DataFrame, list[Chi
         rows.write.parquet(table_folder(target, name))
         return spark.read.schema(rows.schema).parquet(table_folder(target, name))
 
-    tables = [(f"{ROOT_TABLE}_{child.name}", child.rows) for child in children]
-    root, *written = concurrently(spark, write, [(ROOT_TABLE, flatten(records, schema)), *tables])
+    tables = [(ROOT_TABLE, flatten(records, schema, keep))]
+    tables += [(f"{ROOT_TABLE}_{child.name}", child.rows) for child in children]
+    root, *written = concurrently(spark, write, tables)
     return root, [replace(child, rows=rows) for child, rows in zip(children, written)]
 
 
+def _schema_with_all_arrays(lines: DataFrame, max_fields: int) -> tuple[Field, bool]:
+    """A schema in which no array or array content is missing, and whether nothing else is."""
+    schema, fields = Field.record([ROW_KEY, UNSPLIT_RECORD]), find_fields(lines)
+    if extend_schema(schema, fields, max_fields):
+        return schema, True
+    of_arrays = F.array_contains("kinds", "array") | F.exists("keys", lambda key: key.isNull())
+    if not extend_schema(schema, fields.where(of_arrays), 2 * max_fields):
+        raise TooManyFields(f"The arrays of the records alone have over {max_fields} fields.")
+    return schema, False
+
+
 def array_content(lines: DataFrame) -> DataFrame:
     """For each outermost array path, how much the root table leaves behind."""
     keys, weight = F.col("keys"), F.col("weight")

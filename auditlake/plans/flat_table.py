@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from auditlake.functions.expressions import quote_name
-from auditlake.operators.census import MAX_FIELDS, extend_schema
-from auditlake.operators.relational import ROW_KEY, count_values, find_column, root_table
+from auditlake.operators.census import MAX_FIELDS, extend_schema, find_fields
+from auditlake.operators.relational import (
+    ROW_KEY,
+    UNSPLIT_RECORD,
+    count_values,
+    find_column,
+    root_table,
+)
 from auditlake.operators.schema import Field, Identity, Leaf, NameRegister
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, list_batches, read_batches, write_batch
 from auditlake.sources.filesystem import VersionLog, exists
 
-UNSPLIT_RECORD = "_record"
-
 _LAYOUT_NOTE = "auditlake.layout"
 _COLUMN_TYPES = {"boolean": BooleanType(), "double": DoubleType(), "long": LongType()}
 
@@ -200,7 +204,7 @@ def flatten_lines(lines: DataFrame, layout: Layout, max_fields: int = MAX_FIELDS
     many tiny ones into Parquet files of a useful size. The files carry the layout in their
     footers, so each can be understood without the rest of the table.
     """
-    complete = extend_schema(layout.schema, lines, into_arrays=False, max_fields=max_fields)
+    complete = extend_schema(layout.schema, find_fields(lines, into_arrays=False), max_fields)
     if not complete and UNSPLIT_RECORD not in layout.bookkeeping.names:
         layout.bookkeeping.add(UNSPLIT_RECORD, StringType())
     layout.name_new_columns()

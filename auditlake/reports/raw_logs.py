@@ -76,7 +76,7 @@ def flat_name_clashes(files: DataFrame) -> DataFrame:
 def line_shapes(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by its kind (or ``invalid``), depth and counts of numbers and nulls."""
     line, bare, numbers = F.col("line"), F.col("bare"), F.col("numbers")
-    n_longs = F.size(F.filter(numbers, lambda number: number.try_cast("long").isNotNull()))
+    n_longs = F.array_size(F.filter(numbers, lambda number: number.try_cast("long").isNotNull()))
     by_first_character = F.expr(
         "map('{','struct', '[','array', '\"','string', 't','boolean', 'f','boolean', 'n','null')"
     )
@@ -92,7 +92,7 @@ def line_shapes(lines: DataFrame) -> DataFrame:
                 "kind": kind,
                 "depth": json_text.nesting_depth(bare),
                 "n_longs": n_longs.cast("long"),
-                "n_doubles": (F.size(numbers) - n_longs).cast("long"),
+                "n_doubles": (F.array_size(numbers) - n_longs).cast("long"),
                 "n_nulls": F.regexp_count(bare, F.lit("null")).cast("long"),
             }
         )

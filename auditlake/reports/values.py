@@ -4,41 +4,89 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import any_of, quote_name, quote_text
 from auditlake.functions.json_values import SCALAR_TYPES, has_path, string_at, value_at
-from auditlake.operators.census import discover_schema
+from auditlake.operators.census import MAX_FIELDS, TooManyFields, discover_schema
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.nodes import parse_records, walk
-from auditlake.operators.relational import cell_sql, cells, compact_sql, root_table
+from auditlake.operators.relational import root_table
 from auditlake.operators.schema import Field
+from auditlake.reports.fields import field_census
 from auditlake.sources.tables import read_text_table
+from auditlake.workspace import stored
 
 INDICATORS = ("203.0.113.77", "shared-artifacts", "données")
 
 _LINE_PLACE = ("flat_key", "line_no")
+_TEXT_KINDS = ("boolean", "long", "string")
 
 
-def flat_cells(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Flatten the records into dotted columns, and give that table as ``cells``."""
-    schema = discover_schema(lines, reserved=keep, into_arrays=False)
-    scalars = [leaf for leaf in schema.leaves() if leaf.kind in SCALAR_TYPES]
-    table = root_table(lines, schema, keep, {leaf.identity: leaf.name for leaf in scalars})
-    return cells(table, scalars, keep)
+def flat_cells(lines: DataFrame, keep: Sequence[str], max_fields: int = MAX_FIELDS) -> DataFrame:
+    """Flatten the records into dotted columns, and give one row per cell that has a scalar.
 
-
-def choice_values(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    Columns: ``keep``, ``column_name`` (the keys, joined by dots), ``kind``, ``text_value`` and,
+    for doubles, ``double_value``. Records with too many fields for a table are walked instead.
+    """
+    names = ("column_name", "kind", "text_value", "double_value")
+    try:
+        schema = discover_schema(lines, max_fields, keep, into_arrays=False)
+    except TooManyFields:
+        nodes = walk(lines.select(*keep, "line"), into_arrays=False)
+        scalars = nodes.where(F.col("kind").isin(*SCALAR_TYPES))
+        return scalars.select(*keep, "path", "kind", *_node_values()).toDF(*keep, *names)
+
+    leaves = [leaf for leaf in schema.leaves() if leaf.kind in SCALAR_TYPES]
+    table = root_table(lines, schema, keep, {leaf.identity: leaf.name for leaf in leaves})
+    cells = [
+        _cell(quote_name(leaf.name), leaf.kind, quote_text(".".join(leaf.keys))) for leaf in leaves
+    ]
+    return table.select(*keep, F.inline(F.expr(_filled(cells))).alias(*names))
+
+
+def choice_values(lines: DataFrame, keep: Sequence[str], max_fields: int = MAX_FIELDS) -> DataFrame:
     """Type the records, and list every value of a choice with the branch that it landed in.
 
     Columns: ``keep``, ``location`` (like ``a.b[2].c``), ``branch``, ``text_value`` and, for
-    doubles, ``double_value``.
+    doubles, ``double_value``. Records with too many fields for a struct are walked instead.
     """
-    schema = discover_schema(lines)
-    branches = _set_branches("record", schema, "CAST(NULL AS string)", 0)
-    listed = f"inline({branches}) AS (location, branch, text_value, double_value)"
-    return resolve_choices(lines, schema).selectExpr(*keep, listed)
+    names = ("location", "branch", "text_value", "double_value")
+    try:
+        schema = discover_schema(lines, max_fields)
+    except TooManyFields:
+        choices = stored(field_census(lines).where("is_choice").select("path").distinct())
+        nodes = walk(lines.select(*keep, "line"), "location").where(F.col("kind") != "null")
+        is_at_choice = F.regexp_replace("location", r"\[\d+\]", "[]") == F.col("path")
+        chosen = nodes.join(choices, is_at_choice, "semi")
+        return chosen.select(*keep, "location", "kind", *_node_values()).toDF(*keep, *names)
+
+    branches = F.expr(_set_branches("record", schema, "CAST(NULL AS string)", 0))
+    return resolve_choices(lines, schema).select(*keep, F.inline(branches).alias(*names))
+
+
+def _node_values() -> list[Column]:
+    """The text and the double of a row of ``walk``."""
+    kind, value = F.col("kind"), F.col("value")
+    return [
+        F.when(kind.isin(*_TEXT_KINDS), value.cast("string")),
+        F.when(kind == "double", value.cast("double")),
+    ]
+
+
+def _cell(value: str, kind: str, label: str) -> str:
+    """SQL for a struct of a label, a kind, a text and a double; null if ``value`` is null."""
+    text = f"CAST({value if kind in _TEXT_KINDS else 'NULL'} AS string)"
+    number = value if kind == "double" else "CAST(NULL AS double)"
+    fields = f"'label', {label}, 'kind', '{kind}', 'text', {text}, 'number', {number}"
+    return f"IF({value} IS NULL, NULL, named_struct({fields}))"
+
+
+def _filled(cells: Sequence[str]) -> str:
+    """SQL for the array of those cells that are not null."""
+    nothing = _cell("CAST(NULL AS string)", "string", "''")
+    return f"array_compact(array({', '.join(cells) or nothing}))"
 
 
 def _set_branches(value: str, field: Field, location: str, depth: int) -> str:
@@ -47,26 +95,21 @@ def _set_branches(value: str, field: Field, location: str, depth: int) -> str:
     for kind in sorted(field.kinds):
         inner = f"{value}.{quote_name(kind)}" if field.is_choice else value
         if field.is_choice:
-            own.append(cell_sql(inner, kind, location))
+            own.append(_cell(inner, kind, location))
         if kind == "struct":
-            nested += [
-                _set_branches(
-                    f"{inner}.{quote_name(member.name)}",
-                    member,
-                    f"concat_ws('.', {location}, {quote_text(key)})",
-                    depth,
-                )
-                for key, member in field.members.items()
-                if member.holds_choice
-            ]
+            for key, member in field.members.items():
+                if member.holds_choice:
+                    place = f"concat_ws('.', {location}, {quote_text(key)})"
+                    part = f"{inner}.{quote_name(member.name)}"
+                    nested.append(_set_branches(part, member, place, depth))
         elif kind == "array" and field.element and field.element.holds_choice:
             element, index = f"element{depth}", f"index{depth}"
-            inside = _set_branches(
-                element, field.element, f"{location} || '[' || {index} || ']'", depth + 1
-            )
+            place = f"{location} || '[' || {index} || ']'"
+            inside = _set_branches(element, field.element, place, depth + 1)
             each = f"flatten(transform({inner}, ({element}, {index}) -> {inside}))"
             nested.append(f"coalesce({each}, array())")
-    return f"concat({', '.join([compact_sql(own), *nested])})"
+    parts = [_filled(own), *nested] if own or not nested else nested
+    return f"concat({', '.join(parts)})"
 
 
 def search_strings(lines: DataFrame, indicators: Sequence[str], keep: Sequence[str]) -> DataFrame:

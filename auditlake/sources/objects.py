@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from itertools import batched, chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -178,7 +179,7 @@ class _Store:
         if scheme == "file":
             self._filesystem, root = fs.LocalFileSystem(), "/" + rest.lstrip("/")
         else:
-            arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+            arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
             self._filesystem, root = fs.FileSystem.from_uri(arrow_uri)
         self._root = root.rstrip("/") + "/"
 

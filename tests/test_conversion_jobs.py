@@ -108,6 +108,14 @@ def test_joining_written_children_to_parents_restores_the_arrays(spark, tmp_path
     assert {path.name for path in tmp_path.iterdir()} == {"trail", "trail_r", "trail_r.val.tags"}
 
 
+def test_child_tables_are_whole_even_if_the_root_has_too_many_fields(spark, tmp_path):
+    records = [{"tags": {"a": 1, f"t{n}": "v"}} for n in range(9)] + [{"rare": {"l": [{"k": 1}]}}]
+    root, (child,) = write_all_tables(keyed_lines(spark, *records), str(tmp_path), max_fields=4)
+    assert [json.loads(row["_record"]) for row in filled(root)] == records
+    assert filled(root, "_record")[-1] == {"rare.l": "f:9"}
+    assert rows_of(child.rows) == [("f:9", 0, "struct", 1)]
+
+
 def test_census_reaches_any_depth(spark):
     found = census(keyed_lines(spark, '{"a":[' * 20 + "1" + "]}" * 20, "[" * 900))
     assert found.count() == 40

@@ -142,6 +142,14 @@ def test_choice_branches(spark, tables, records):
     assert_same_rows(rows_of(values.resolve_choice(spark, tables)), expected)
 
 
+@pytest.mark.parametrize("listing", [values.flat_cells, values.choice_values])
+def test_records_too_wide_for_a_table_give_the_same_rows(spark, made_up_tables, listing):
+    lines, keep = read_table(spark, made_up_tables, "flat_lines"), ["flat_key", "line_no"]
+    walked, typed = listing(lines, keep, max_fields=10), listing(lines, keep)
+    assert walked.dtypes == typed.dtypes
+    assert_same_rows(rows_of(walked), rows_of(typed))
+
+
 def test_search(spark, tables, records):
     expected = [
         (*place(row), plain.location(steps), indicator, plain.at(record, "eventID"))
