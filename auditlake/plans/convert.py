@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from auditlake.functions.expressions import quote_name, quote_text
 from auditlake.functions.times import utc
 from auditlake.operators.envelopes import OK, Cleaning, accepted_records, check_files
 from auditlake.operators.relational import with_row_key
+from auditlake.operators.schema import Leaf
 from auditlake.plans.flat_table import FlatTable
 from auditlake.plans.normalize import VERDICT_COLUMNS
 from auditlake.plans.storage_layout import EVENTS_BY_NAME
@@ -26,6 +30,17 @@ from auditlake.workspace import cached, scratch_database, scratch_folder
 TABLE_FOLDER = "parquettrails"
 QUARANTINE_FOLDER = "quarantine"
 
+_PROFILE = "column_name:string,kind:string,n_values:bigint,total:double"
+_CHECKSUMS = {
+    "array": "NULL",
+    "boolean": "count_if({})",
+    "double": "sum({})",
+    "long": "sum(CAST({} AS decimal(28, 0)))",
+    "string": "sum(length({}))",
+}
+# A scan reads only its own columns, and Spark compiles no aggregation of hundreds of them.
+_COLUMNS_PER_SCAN = 32
+
 
 def new_batch_id() -> str:
     """A batch id that sorts after all earlier ones."""
@@ -42,7 +57,8 @@ def convert_table(
     """
     table = FlatTable(spark, f"{target}/{TABLE_FOLDER}")
     lines = with_row_key(read_flat_table(spark, source_table), "file_key", "line_no")
-    table.append(lines, batch_id or new_batch_id())
+    with cached(lines):
+        table.append(lines, batch_id or new_batch_id())
     return table
 
 
@@ -118,25 +134,19 @@ def profile_columns(table: FlatTable) -> DataFrame:
 
     The checksum is the sum of the numbers, the length of all strings or the count of true.
     """
-    totals = {
-        "array": "NULL",
-        "boolean": "count_if({})",
-        "double": "sum({})",
-        "long": "sum(CAST({} AS decimal(28, 0)))",
-        "string": "sum(length({}))",
-    }
-    profiles = [
-        f"({quote_text(leaf.label)}, '{leaf.kind}', count({quote_name(leaf.name)}), "
-        f"CAST({totals[leaf.kind].format(quote_name(leaf.name))} AS double))"
-        for leaf in table.layout().leaves()
-    ]
-    profile_type = "array<struct<column_name:string,kind:string,n_values:bigint,total:double>>"
-    return (
-        table.read()
-        .agg(F.expr(f"CAST(array({', '.join(profiles)}) AS {profile_type})").alias("profiles"))
-        .select(F.inline("profiles"))
-        .where(F.col("n_values") > 0)
-    )
+    rows = table.read()
+
+    def profile(leaves: Sequence[Leaf]) -> DataFrame:
+        profiles = ", ".join(
+            f"({quote_text(leaf.label)}, '{leaf.kind}', count({quote_name(leaf.name)}), "
+            f"CAST({_CHECKSUMS[leaf.kind].format(quote_name(leaf.name))} AS double))"
+            for leaf in leaves
+        )
+        typed = F.expr(f"CAST(array({profiles}) AS array<struct<{_PROFILE}>>)")
+        return rows.agg(typed.alias("profiles")).select(F.inline("profiles"))
+
+    groups = list(batched(table.layout().leaves(), _COLUMNS_PER_SCAN)) or [()]
+    return reduce(DataFrame.union, map(profile, groups)).where(F.col("n_values") > 0)
 
 
 def keyed_flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:

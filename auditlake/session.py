@@ -16,8 +16,6 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # A file stream looks up each new file again, by default in a task of its own.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -27,3 +25,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and executor sizes are left to ``spark-submit``."""
     options = {**TUNING, **(settings or {})}
     return SparkSession.builder.appName("auditlake").config(map=options).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster and catalog that differs from ``spark`` by these settings."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session

@@ -22,13 +22,19 @@ def read_logs(
     return fetch_texts(balanced(listing), root).select("object_key", "delivered_at", "body")
 
 
+def fetch_named_logs(named: DataFrame, root: str) -> DataFrame:
+    """Fetch each distinct ``object_key`` of a batch or stream once; see ``fetch_texts``."""
+    keys = named.select("object_key").dropDuplicates()
+    # Keys are so small that Spark would otherwise gather them, and all downloads, in one task.
+    return fetch_texts(keys.repartition(named.sparkSession.sparkContext.defaultParallelism), root)
+
+
 def announced_logs(notices: DataFrame, root: str) -> DataFrame:
     """The log files that a batch or stream of notices names, each once, without any listing.
 
     ``body`` is null for an object that is missing or cannot be decompressed.
     """
-    keys = only_logs(parse_notices(notices)).select("object_key").dropDuplicates()
-    return fetch_texts(keys, root).drop("found")
+    return fetch_named_logs(only_logs(parse_notices(notices)), root).drop("found")
 
 
 def only_logs(objects: DataFrame) -> DataFrame:

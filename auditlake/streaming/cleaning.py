@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from auditlake.operators.envelopes import OK, Cleaning
 from auditlake.plans.normalize import clean_into
 from auditlake.sources.batches import BATCH_ID, read_batches, write_batch
-from auditlake.sources.logs import only_logs
+from auditlake.sources.logs import fetch_named_logs, only_logs
 from auditlake.sources.notices import parse_notices
-from auditlake.sources.objects import fetch_texts
 from auditlake.streaming.runner import batch_name, for_each_batch
 from auditlake.workspace import cached
 
@@ -36,9 +35,7 @@ def clean_on_notice(
     def handle(batch: DataFrame, number: int) -> None:
         with cached(batch):
             write_batch(batch, f"{target}/notice_log", batch_name(number))
-            cores = batch.sparkSession.sparkContext.defaultParallelism
-            keys = batch.select("object_key").distinct().repartition(cores, "object_key")
-            verdicts = clean_into(fetch_texts(keys, source), target, cleaning)
+            verdicts = clean_into(fetch_named_logs(batch, source), target, cleaning)
             write_batch(verdicts, f"{target}/file_log", batch_name(number))
 
     announced = only_logs(parse_notices(notices)).select("notice_id", "object_key")

@@ -19,6 +19,7 @@ from auditlake.plans.flat_table import FlatTable
 from auditlake.sources.flat_files import stream_flat_files
 from auditlake.sources.logs import only_logs
 from auditlake.streaming.runner import batch_name, for_each_batch
+from auditlake.workspace import cached
 
 
 def convert_new_files(
@@ -37,7 +38,8 @@ def convert_new_files(
 
     def handle(lines: DataFrame, number: int) -> None:
         keyed = with_row_key(lines, "file_key", "line_no")
-        table.append(keyed.withColumns(dict(run_columns or {})), batch_name(number))
+        with cached(keyed.withColumns(dict(run_columns or {}))) as read_once:
+            table.append(read_once, batch_name(number))
         if name:
             table.publish(name, batch_name(number))
 
