@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditlake import models, reports
 from auditlake.functions.json_text import NestedFields
+from auditlake.functions.keys import LogKeys
 from auditlake.operators.envelopes import UNWANTED_FIELDS, Cleaning
+from auditlake.operators.relational import with_row_key
+from auditlake.plans.child_tables import write_all_tables
 from auditlake.plans.convert import TABLE_FOLDER, logs_to_table
 from auditlake.plans.crawl import FLAT_TABLE, crawl_flat_folder, describe_flat_table
 from auditlake.plans.flat_table import FlatTable
 from auditlake.plans.normalize import flat_folder, normalize_folder
 from auditlake.session import build_session
+from auditlake.sources.flat_files import read_flat_files
 from auditlake.streaming.conversion import convert_new_files
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -44,6 +48,13 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.table(args.table).groupBy("batch_id").count()
 
 
+def split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write <lake>/flatfiles as a root table and a child table per array into a new folder."""
+    lines = with_row_key(read_flat_files(spark, flat_folder(args.lake)), "file_key", "line_no")
+    _, children = write_all_tables(lines, args.target)
+    return spark.createDataFrame([(child.name,) for child in children], "array_column string")
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take the log files of a bucket straight to the published table <lake>/parquettrails."""
     logs_to_table(spark, args.bucket, args.lake, args.table, _cleaning(args))
@@ -80,7 +91,8 @@ def available_reports() -> dict[str, Report]:
 
 def _cleaning(args: argparse.Namespace) -> Cleaning:
     drop = NestedFields(UNWANTED_FIELDS, args.drop_any_case)
-    return Cleaning(drop, args.ascii_only, args.fail_on_bad_file)
+    keys = LogKeys() if args.prefix is None else LogKeys(args.prefix, pattern="")
+    return Cleaning(keys, drop, args.ascii_only, args.fail_on_bad_file)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for command in (add(clean, "bucket", "lake"), add(run, "bucket", "lake", table=TABLE_FOLDER)):
+        command.add_argument("--prefix", help="take all objects whose key starts like this")
         for flag, meaning in (
             ("--drop-any-case", "drop the unwanted fields in mixed-case spellings too"),
             ("--ascii-only", "escape everything but printable ASCII"),
@@ -108,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     add(convert, "lake", table=TABLE_FOLDER).add_argument(
         "--every", help='keep running, and look for files this often, such as "5 minutes"'
     )
+    add(split, "lake", "target")
     add(sql, "lake", "query", table=TABLE_FOLDER)
     command = add(report)
     names = sorted(available_reports())

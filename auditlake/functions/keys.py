@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Where the log service delivers its files, and where their cleaned copies go.
-LOG_PREFIX = "AuditLogs/"
-LOG_KEY_PATTERN = r"\AAuditLogs/([0-9]{12})/Trail/"
+# Where cleaned copies of log files go.
 FLAT_PREFIX = "flatfiles/"
 
 _FLAT_SUFFIX = ".gz"
@@ -15,9 +16,24 @@ _LONGEST_NAME = 240
 _NAME_CONTINUES = "+/+"
 
 
-def is_log_key(key: Column, pattern: str = LOG_KEY_PATTERN) -> Column:
-    """Whether an object lies under the log prefix of some account."""
-    return key.rlike(pattern)
+@dataclass(frozen=True)
+class LogKeys:
+    """Which objects are log files: those whose key is ``prefix``, then ``pattern``, then anything.
+
+    Only the literal ``prefix`` is ever listed. The defaults are where the log service delivers
+    the files of any account.
+    """
+
+    prefix: str = "AuditLogs/"
+    pattern: str = "([0-9]{12})/Trail/"
+
+    @property
+    def regex(self) -> str:
+        return rf"\A{re.escape(self.prefix)}(?:{self.pattern})"
+
+    def match(self, key: Column) -> Column:
+        """Whether ``key`` is that of a log file. A Parquet scan can skip rows by the prefix."""
+        return key.startswith(self.prefix) & key.rlike(self.regex)
 
 
 def decode_key(encoded: Column) -> Column:

@@ -20,6 +20,7 @@ from auditlake.functions.json_text import (
     to_ascii_line,
 )
 from auditlake.functions.json_values import is_json, opens_object, parse_strict
+from auditlake.functions.keys import LogKeys
 
 # The envelope's array of records, and the (parent, member) pairs that every record loses.
 RECORDS_KEY = "Records"
@@ -34,13 +35,15 @@ _LONGEST_LINE_BYTES = 100 << 20
 
 @dataclass(frozen=True)
 class Cleaning:
-    """How log files are cleaned.
+    """Which log files are cleaned, and how.
 
+    keys: the objects that a job takes from a bucket or a stream.
     drop: the members that records lose, named as they are after key cleaning.
     ascii_only: write records as printable ASCII instead of UTF-8.
     fail_on_bad_file: stop the job at a bad file instead of reporting it.
     """
 
+    keys: LogKeys = LogKeys()
     drop: NestedFields = NestedFields(UNWANTED_FIELDS)
     ascii_only: bool = False
     fail_on_bad_file: bool = False

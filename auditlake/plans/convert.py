@@ -98,7 +98,8 @@ def logs_to_table(
     """
     table = FlatTable(spark, f"{target}/{TABLE_FOLDER}")
     quarantine = f"{target}/{QUARANTINE_FOLDER}"
-    load_log_files(read_logs(spark, source), table, quarantine, batch_id, cleaning)
+    files = read_logs(spark, source, cleaning.keys)
+    load_log_files(files, table, quarantine, batch_id, cleaning)
     table.publish(name)
     return table
 

@@ -48,7 +48,7 @@ def normalize_folder(
     spark: SparkSession, source: str, target: str, cleaning: Cleaning = Cleaning()
 ) -> DataFrame:
     """Run ``normalize_files`` on all gzipped log files of the bucket at ``source``."""
-    return normalize_files(read_logs(spark, source), target, cleaning)
+    return normalize_files(read_logs(spark, source, cleaning.keys), target, cleaning)
 
 
 def quarantine_bad_files(

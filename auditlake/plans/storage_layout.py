@@ -75,7 +75,7 @@ def compact_lines(lines: DataFrame, folder: str, file_bytes: int = _COMPACTED_BY
 
 def query_folder(spark: SparkSession, folder: str, name: str, sql: str) -> DataFrame:
     """Publish a Parquet folder as the table ``name``, and answer ``sql``, which uses that name."""
-    catalog.ensure_table(spark, name, folder, spark.read.parquet(folder).schema.fields)
+    catalog.publish_parquet(spark, name, folder)
     return spark.sql(sql)
 
 

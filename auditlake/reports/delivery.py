@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from auditlake.functions.keys import LOG_KEY_PATTERN, flat_key
+from auditlake.functions.keys import LogKeys, flat_key
 from auditlake.functions.times import HOUR, micros_between, seconds, seconds_between
 from auditlake.operators.events import first_deliveries
 from auditlake.operators.timelines import with_neighbour
@@ -13,7 +13,7 @@ from auditlake.sources.logs import only_logs
 from auditlake.sources.notices import parse_notices
 from auditlake.sources.tables import read_table
 
-_ACCOUNT_AND_REGION = LOG_KEY_PATTERN + "([^/]+)/"
+_ACCOUNT_AND_REGION = LogKeys().regex + "([^/]+)/"
 
 
 def announced_objects(notices: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import once
 from auditlake.functions.json_values import elements_at, parse_object, string_at
-from auditlake.functions.keys import is_log_key
+from auditlake.functions.keys import LogKeys
 from auditlake.operators.graphs import follow_links
 from auditlake.sources.tables import read_table
 from auditlake.workspace import stored
@@ -54,7 +54,7 @@ def file_integrity(files: DataFrame, digests: DataFrame) -> DataFrame:
     )
     return (
         present.join(listed, "object_key", "full")
-        .where(n_digests.isNotNull() | is_log_key(F.col("object_key")))
+        .where(n_digests.isNotNull() | LogKeys().match(F.col("object_key")))
         .select(
             "object_key", status.alias("status"), F.coalesce(n_digests, F.lit(0)).alias("n_digests")
         )

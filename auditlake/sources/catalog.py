@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
@@ -61,6 +62,21 @@ def ensure_table(
     return False
 
 
+def publish_parquet(spark: SparkSession, name: str, folder: str) -> None:
+    """Create or update a table over any Parquet files, with the columns of all of them.
+
+    A column that a file lacks reads as null there. One that has two types is an error; batches
+    that may disagree like that need ``plans.crawl.crawl_parquet_folder``.
+    """
+    merged = spark.read.parquet(folder, mergeSchema=True)
+    subfolders = merged.inputFiles()[0].split("/")[:-1]
+    named = [unquote(subfolder).partition("=")[0] for subfolder in subfolders if "=" in subfolder]
+    partition_by = [column for column in merged.columns if column in named]
+    ensure_table(spark, name, folder, merged.schema.fields, partition_by)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
 def add_partitions(spark: SparkSession, name: str, column: str, values: Iterable[str]) -> None:
     """Make these partitions of a table visible, without listing its other folders."""
     specs = [f"PARTITION ({quote_name(column)} = {quote_text(value)})" for value in values]

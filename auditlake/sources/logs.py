@@ -1,24 +1,26 @@
-"""Raw log files in a bucket, as rows of ``object_key``, ``delivered_at`` and ``body``."""
+"""Raw log files in a bucket, as rows with their ``object_key`` and their text, ``body``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.functions.keys import LOG_KEY_PATTERN, LOG_PREFIX, is_log_key
+from auditlake.functions.keys import LogKeys
 from auditlake.sources.notices import parse_notices
 from auditlake.sources.objects import balanced, fetch_texts, list_objects
 
 
-def read_logs(
-    spark: SparkSession, root: str, prefix: str = LOG_PREFIX, pattern: str = LOG_KEY_PATTERN
-) -> DataFrame:
-    """The log files under ``root``, whatever their depth and suffix.
+def only_logs(objects: DataFrame, keys: LogKeys = LogKeys()) -> DataFrame:
+    """The rows whose ``object_key`` is that of a log file."""
+    return objects.where(keys.match(F.col("object_key")))
 
-    Only keys that start with ``prefix`` are listed, and only those matching ``pattern`` are
-    downloaded. ``body`` is null for an object that cannot be decompressed.
+
+def read_logs(spark: SparkSession, root: str, keys: LogKeys = LogKeys()) -> DataFrame:
+    """The log files under ``root``, whatever their depth and suffix, with their ``delivered_at``.
+
+    ``body`` is null for an object that cannot be decompressed.
     """
-    listing = list_objects(spark, root, prefix).where(is_log_key(F.col("object_key"), pattern))
+    listing = only_logs(list_objects(spark, root, keys.prefix), keys)
     return fetch_texts(balanced(listing), root).select("object_key", "delivered_at", "body")
 
 
@@ -29,15 +31,9 @@ def fetch_named_logs(named: DataFrame, root: str) -> DataFrame:
     return fetch_texts(keys.repartition(named.sparkSession.sparkContext.defaultParallelism), root)
 
 
-def announced_logs(notices: DataFrame, root: str) -> DataFrame:
+def announced_logs(notices: DataFrame, root: str, keys: LogKeys = LogKeys()) -> DataFrame:
     """The log files that a batch or stream of notices names, each once, without any listing.
 
     ``body`` is null for an object that is missing or cannot be decompressed.
     """
-    return fetch_named_logs(only_logs(parse_notices(notices)), root).drop("found")
-
-
-def only_logs(objects: DataFrame) -> DataFrame:
-    """The rows whose ``object_key`` lies under the log prefix of some account."""
-    key = F.col("object_key")
-    return objects.where(key.startswith(LOG_PREFIX) & is_log_key(key))
+    return fetch_named_logs(only_logs(parse_notices(notices), keys), root).drop("found")

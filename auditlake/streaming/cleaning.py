@@ -38,7 +38,7 @@ def clean_on_notice(
             verdicts = clean_into(fetch_named_logs(batch, source), target, cleaning)
             write_batch(verdicts, f"{target}/file_log", batch_name(number))
 
-    announced = only_logs(parse_notices(notices)).select("notice_id", "object_key")
+    announced = only_logs(parse_notices(notices), cleaning.keys).select("notice_id", "object_key")
     return for_each_batch(announced, handle, f"{target}/_progress", every)
 
 

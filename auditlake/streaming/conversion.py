@@ -65,4 +65,6 @@ def load_arriving_logs(
         load_log_files(batch, table, quarantine, batch_name(number), cleaning)
         table.publish(name, batch_name(number))
 
-    return for_each_batch(only_logs(files), handle, f"{table.folder}/_progress", every)
+    return for_each_batch(
+        only_logs(files, cleaning.keys), handle, f"{table.folder}/_progress", every
+    )

@@ -28,6 +28,17 @@ def test_staged_and_direct_runs_give_the_same_table(spark, tmp_path):
         ]
 
 
+def test_another_prefix_and_child_tables(spark, tmp_path):
+    bucket, lake, tables = tmp_path / "bucket", str(tmp_path / "lake"), tmp_path / "tables"
+    put(bucket, "my.logs/a", envelope({"l": [1, 2]}))
+    put(bucket, "myxlogs/a", envelope({"l": [3]}))
+    put(bucket, PREFIX + "a", envelope({"l": [4]}))
+    main(["clean", str(bucket), lake, "--prefix", "my.logs/"])
+    main(["split", lake, str(tables)])
+    elements = spark.read.parquet(str(tables / "trail_l")).drop("kind")
+    assert sorted(rows_of(elements)) == [("my.logs/a:0", 0, 1), ("my.logs/a:0", 1, 2)]
+
+
 def test_report_by_name(spark, given_tables, capsys):
     assert {"principal_sessions", "forecast_log_volume"} <= available_reports().keys()
     main(["report", "top_errors_per_service", given_tables])

@@ -127,6 +127,14 @@ def test_late_load_joins_old_partitions_and_can_be_repeated(spark, tmp_path):
     assert (tmp_path / "event_day=2024-03-01" / "region=007").is_dir()
 
 
+def test_any_parquet_folder_can_be_published_with_all_its_columns(spark, tmp_path):
+    name = f"{scratch_database(spark)}.old"
+    for part, columns in (("x", "1 AS a"), ("y", "2 AS a, 'new' AS `b.c`")):
+        spark.sql(f"SELECT {columns}").write.parquet(str(tmp_path / f"part={part}"))
+        found = storage_layout.query_folder(spark, str(tmp_path), name, f"SELECT * FROM {name}")
+    assert_same_rows(rows_of(found), [(1, None, "x"), (2, "new", "y")])
+
+
 def test_compaction_counts(spark, tables):
     by_day = plain.grouped(
         (row["written_at"].date(), row) for row in table_rows(tables, "flat_lines")
