@@ -160,6 +160,9 @@ class FlatTable:
         """
         version, document = self._layouts.latest()
         layout = Layout.from_json(document) if document else Layout.empty(bookkeeping_of(lines))
+        expected = {f.name: f.dataType for f in layout.bookkeeping if f.name != UNSPLIT_RECORD}
+        if {f.name: f.dataType for f in bookkeeping_of(lines)} != expected:
+            raise ValueError(f"Lines for {self.folder} must come with the columns {expected}.")
         rows = flatten_lines(lines, layout, self._max_fields)
         if layout.to_json() != document:
             self._layouts.add(version + 1, layout.to_json())

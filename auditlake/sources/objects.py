@@ -16,7 +16,7 @@ import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 from itertools import batched, chain
 from urllib.parse import quote
 
@@ -40,6 +40,7 @@ _REQUEST_COST_BYTES = 4 << 10
 _GZIP_LEVEL = 6
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ATOMIC_PUT_STORES = ("s3", "gcs")
+_NO_SUCH_PATH = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 _LISTING = "object_key string, size bigint, delivered_at timestamp_ntz, folder string"
 
@@ -55,12 +56,15 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_LISTING))
 
     def descend(top: str) -> Iterator[dict]:
-        folders = deque([top])
-        for _ in range(_FOLDERS_PER_DESCENT):
-            for key, info in store.entries(folders.popleft()) if folders else ():
-                if key.startswith(prefix) and info.is_file:
+        folders, n_opened = deque([top]), 0
+        while folders and n_opened < _FOLDERS_PER_DESCENT:
+            n_opened += 1
+            for key, info in store.entries(folders.popleft()):
+                if not key.startswith(prefix):
+                    continue
+                if info.is_file:
                     yield {"object_key": key, "size": info.size, "delivered_at": info.mtime}
-                elif key.startswith(prefix) and info.type == fs.FileType.Directory:
+                elif info.type == fs.FileType.Directory:
                     folders.append(key)
         yield from ({"folder": folder} for folder in folders)
 
@@ -69,17 +73,14 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         for rows in batched(chain.from_iterable(map(descend, tops)), _KEYS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    folders = spark.range(1, numPartitions=1).select(
-        F.lit(prefix.rpartition("/")[0]).alias("folder")
-    )
-    listed, n_folders = [], 1
-    while n_folders:
-        entries = folders.mapInArrow(list_folders, _LISTING)
-        entries, n_folders = measured(checkpointed, entries, F.count("folder"))
+    cores, start = spark.sparkContext.defaultParallelism, prefix.rpartition("/")[0]
+    pending, n_pending = spark.range(1, numPartitions=1).select(F.lit(start).alias("folder")), 1
+    listed = []
+    while n_pending:
+        entries = pending.mapInArrow(list_folders, _LISTING)
+        entries, n_pending = measured(checkpointed, entries, F.count("folder"))
         listed.append(entries.where(F.col("folder").isNull()).drop("folder"))
-        folders = (
-            entries.select("folder").dropna().repartition(spark.sparkContext.defaultParallelism)
-        )
+        pending = entries.select("folder").dropna().repartition(cores)
     return reduce(DataFrame.union, listed)
 
 
@@ -111,9 +112,7 @@ def decompress(objects: DataFrame) -> DataFrame:
     ``body`` is null unless the data is complete, has right checksums and is valid UTF-8. Several
     gzip members make one text, and no bytes make an empty one.
     """
-    return _per_object(
-        objects, lambda content: (_text_of(content),), ["content"], "body string", ["content"]
-    )
+    return _per_object(objects, lambda content: (_text_of(content),), ["content"], "body string")
 
 
 def store_objects(objects: DataFrame, root: str, compress: bool = True) -> DataFrame:
@@ -132,7 +131,7 @@ def store_objects(objects: DataFrame, root: str, compress: bool = True) -> DataF
         return (len(data),)
 
     binary = objects.withColumn("content", F.col("content").cast("binary"))
-    return _per_object(binary, put, ["path", "content"], "stored_bytes bigint", ["content"])
+    return _per_object(binary, put, ["path", "content"], "stored_bytes bigint")
 
 
 def _text_of(content: bytes | None) -> str | None:
@@ -145,14 +144,10 @@ def _text_of(content: bytes | None) -> str | None:
 
 
 def _per_object(
-    frame: DataFrame,
-    work: Callable[..., tuple],
-    inputs: list[str],
-    outputs: str,
-    consumed: list[str] | None = None,
+    frame: DataFrame, work: Callable[..., tuple], inputs: list[str], outputs: str
 ) -> DataFrame:
-    """Add the ``outputs`` of ``work`` to each row, holding only a few objects at a time."""
-    kept = [field for field in frame.schema if field.name not in (consumed or [])]
+    """Add the ``outputs`` of ``work`` to a few rows at a time, and drop their ``content``."""
+    kept = [field for field in frame.schema if field.name != "content"]
     kept_names = [field.name for field in kept]
     added = StructType.fromDDL(outputs)
     added_fields = to_arrow_schema(added)
@@ -191,11 +186,12 @@ class _Store:
     def get(self, key: str) -> bytes | None:
         if not _stays_inside(key):
             return None
+        path = self._root + key
         try:
-            with self._filesystem.open_input_stream(self._root + key, compression=None) as stream:
+            with self._filesystem.open_input_stream(path, compression=None) as stream:
                 return stream.read()
         except OSError as error:
-            if _is_absent(error, partial(self._filesystem.get_file_info, self._root + key)):
+            if error.errno in _NO_SUCH_PATH or not self._filesystem.get_file_info(path).is_file:
                 return None
             raise
 
@@ -218,12 +214,5 @@ def _stays_inside(key: str) -> bool:
     return "\0" not in key and not {"", ".", ".."} & set(key.split("/"))
 
 
-def _is_absent(error: OSError, look_up: Callable[[], fs.FileInfo]) -> bool:
-    """Whether a failed read means that no object has the key, rather than a fault."""
-    if error.errno in (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG):
-        return True
-    return not look_up().is_file
-
-
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,26 +1,28 @@
-"""Security alerts from a stream of events that arrive late, out of order and repeatedly."""
+"""Alert on bursts of denied calls, from events that arrive late, out of order and repeatedly.
+
+A late call can extend or join bursts of any age, which a session window with a watermark cannot
+do. So the denials are stored by day, and each batch recounts just the bursts next to its calls.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditlake.functions.expressions import once
-from auditlake.functions.times import HOUR, seconds, time_slot, utc
-from auditlake.operators.events import ASSUME_ROLE, issued_key, successful
+from auditlake.functions.times import seconds, time_slot, utc
 from auditlake.operators.timelines import sessionize
 from auditlake.sources.batches import write_batch
 from auditlake.sources.filesystem import list_names
 from auditlake.sources.snapshots import SnapshotTable, distinct_days
-from auditlake.streaming.runner import batch_name, update_snapshots, writer_for
+from auditlake.streaming.runner import batch_name, update_snapshots
 from auditlake.workspace import cached, checkpointed
 
-_PERIOD = ("principal", "burst_start", "burst_end")
-_MATCHES = (
-    "issue_id string, issued_key string, issued_at timestamp_ntz, use_id string, "
-    "used_at timestamp_ntz"
-)
+_DENIAL = "principal string, event_time timestamp_ntz, event_id string, event_name string"
+_PERIOD = ["principal", "burst_start", "burst_end"]
+_SLOT = ["principal", "slot"]
 
 
 def track_denied_bursts(
@@ -32,55 +34,12 @@ def track_denied_bursts(
 ) -> StreamingQuery:
     """Keep every run of one caller's denied calls with pauses of at most ``gap_seconds``.
 
-    A run with ``min_events`` distinct events is an alert; ``burst_alerts`` reads those. A late
-    call can extend or join runs of any age, which a session window with a watermark cannot do.
-    So the denials are stored by day, and each batch recounts just the runs next to its own calls.
+    A run with ``min_events`` distinct events is an alert; ``burst_alerts`` reads those.
     """
-    spark = events.sparkSession
-    table, denials_folder = _bursts_table(spark, folder), f"{folder}/denials"
-    happened, start, end = F.col("event_time"), F.col("burst_start"), F.col("burst_end")
-
-    def slots(periods: DataFrame, margin: int = 0) -> DataFrame:
-        first, last = time_slot(start, gap_seconds) - margin, time_slot(end, gap_seconds) + margin
-        return periods.withColumn("slot", F.explode(F.sequence(first, last)))
-
-    def affected_periods(arrivals: DataFrame) -> DataFrame:
-        """The new calls as moments, and the stored runs that are near enough to meet one."""
-        moments = arrivals.select("principal", happened, happened).toDF(*_PERIOD).distinct()
-        if table.version < 0:
-            return moments
-        earliest = utc(arrivals.agg(F.min(happened).cast("string")).first()[0])
-        recent = table.read().where(end >= earliest - seconds(gap_seconds))
-        near = slots(moments, margin=1).select("principal", "slot").distinct()
-        touched = slots(recent).join(near, ["principal", "slot"], "semi")
-        return moments.union(touched.select(*_PERIOD).distinct())
-
-    def update(arrivals: DataFrame, number: int) -> None:
-        with cached(arrivals):
-            dated = arrivals.withColumn("day", happened.cast("date")).hint("rebalance", "day")
-            write_batch(dated, denials_folder, batch_name(number), ["day"])
-            periods = checkpointed(affected_periods(arrivals))
-
-        days = distinct_days(periods, F.explode(F.sequence(start.cast("date"), end.cast("date"))))
-        stored_days = set(list_names(spark, denials_folder)) & {f"day={day}" for day in days}
-        denials = (
-            spark.read.schema(arrivals.schema)
-            .parquet(*(f"{denials_folder}/{day}" for day in stored_days), recursiveFileLookup=True)
-            .withColumn("slot", time_slot(happened, gap_seconds))
-            .join(
-                slots(periods).select("principal", "slot").distinct(), ["principal", "slot"], "semi"
-            )
-        )
-        bursts = _bursts(denials, gap_seconds).withColumn(
-            "is_alert", F.col("n_events") >= min_events
-        )
-        if table.version >= 0:
-            bursts = bursts.unionByName(table.read(days).join(periods, list(_PERIOD), "anti"))
-        table.write(bursts, days, number)
-
+    bursts = _Bursts(events.sparkSession, folder, gap_seconds, min_events)
     is_denial = (F.col("error_code") == "AccessDenied") & F.col("principal").isNotNull()
-    denied = events.where(is_denial).select("principal", "event_time", "event_id", "event_name")
-    return update_snapshots(denied, table, update, every)
+    denials = events.where(is_denial).select("principal", "event_time", "event_id", "event_name")
+    return update_snapshots(denials, bursts.table, bursts.update, every)
 
 
 def burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,74 +51,69 @@ def _bursts_table(spark: SparkSession, folder: str) -> SnapshotTable:
     return SnapshotTable(spark, f"{folder}/bursts", day_of="burst_start")
 
 
-def _bursts(denials: DataFrame, gap_seconds: int) -> DataFrame:
-    return (
-        sessionize(denials, "principal", "event_time", gap_seconds, ["event_id", "event_name"])
-        .groupBy(
-            "principal",
-            F.col("session_start").alias("burst_start"),
-            F.col("session_end").alias("burst_end"),
-        )
-        .agg(
-            F.count_distinct("event_id").alias("n_events"),
-            F.count_distinct("event_name").alias("n_actions"),
-        )
-    )
+class _Bursts:
+    """The stored denials and their bursts of every size.
 
+    Time is cut into slots as wide as the gap, so a slot belongs to at most one burst of a caller
+    and a new call can only meet the bursts in its own slot and the two beside it.
+    """
 
-def match_key_uses(
-    events: DataFrame,
-    folder: str,
-    window_seconds: int = HOUR,
-    salts: int = 8,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append each use of a temporary key from another address than the one it was issued to.
+    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int, min_events: int) -> None:
+        self.table = _bursts_table(spark, folder)
+        self._denials_folder = f"{folder}/denials"
+        self._gap_seconds = gap_seconds
+        self._min_events = min_events
 
-    A use counts up to ``window_seconds`` after the issue, and either may arrive first, however
-    late: both wait in the state of a stream-stream join. Keys issued to services are left out.
-    The join is on key, time slot and a salt, so that a much-used key is spread over many tasks.
-    """
-    located = events.where(F.col("source_ip").isNotNull())
-    issued_at, used_at, window = F.col("issued_at"), F.col("used_at"), seconds(window_seconds)
-    slots = F.sequence(
-        time_slot(issued_at, window_seconds), time_slot(issued_at + window, window_seconds)
-    )
-    issues = (
-        located.where(successful(ASSUME_ROLE) & ~F.col("identity_type").eqNullSafe("Service"))
-        .select(
-            F.col("event_id").alias("issue_id"),
-            F.col("event_time").alias("issued_at"),
-            F.col("source_ip").alias("issued_to"),
-            once(issued_key()).alias("issued_key"),
+    def update(self, arrivals: DataFrame, number: int) -> None:
+        with cached(arrivals):
+            dated = arrivals.withColumn("day", F.col("event_time").cast("date"))
+            by_day = dated.hint("rebalance", "day")
+            write_batch(by_day, self._denials_folder, batch_name(number), ["day"])
+            periods = checkpointed(self._affected_periods(arrivals))
+
+        first_day, last_day = F.col("burst_start").cast("date"), F.col("burst_end").cast("date")
+        days = distinct_days(periods, F.explode(F.sequence(first_day, last_day)))
+        bursts = self._count(self._denials_within(periods, days))
+        if self.table.version >= 0:
+            bursts = bursts.unionByName(self.table.read(days).join(periods, _PERIOD, "anti"))
+        self.table.write(bursts, days, number)
+
+    def _affected_periods(self, arrivals: DataFrame) -> DataFrame:
+        """The new calls as moments, and the stored bursts that are near enough to meet one."""
+        moments = arrivals.select("principal", "event_time", "event_time").toDF(*_PERIOD).distinct()
+        if self.table.version < 0:
+            return moments
+        earliest = utc(arrivals.agg(F.min("event_time").cast("string")).first()[0])
+        recent = self.table.read().where(
+            F.col("burst_end") >= earliest - seconds(self._gap_seconds)
+        )
+        near = self._with_slots(moments, margin=1).select(_SLOT).distinct()
+        touched = self._with_slots(recent).join(near, _SLOT, "semi")
+        return moments.union(touched.select(_PERIOD).distinct())
+
+    def _denials_within(self, periods: DataFrame, days: list[date]) -> DataFrame:
+        spark = self.table.spark
+        names = set(list_names(spark, self._denials_folder)) & {f"day={day}" for day in days}
+        folders = [f"{self._denials_folder}/{name}" for name in sorted(names)]
+        denials = spark.read.schema(_DENIAL).parquet(*folders, recursiveFileLookup=True)
+        slotted = denials.withColumn("slot", time_slot(F.col("event_time"), self._gap_seconds))
+        return slotted.join(self._with_slots(periods).select(_SLOT).distinct(), _SLOT, "semi")
+
+    def _with_slots(self, periods: DataFrame, margin: int = 0) -> DataFrame:
+        first = time_slot(F.col("burst_start"), self._gap_seconds) - margin
+        last = time_slot(F.col("burst_end"), self._gap_seconds) + margin
+        return periods.withColumn("slot", F.explode(F.sequence(first, last)))
+
+    def _count(self, denials: DataFrame) -> DataFrame:
+        detail = ["event_id", "event_name"]
+        n_events = F.count_distinct("event_id")
+        return (
+            sessionize(denials, "principal", "event_time", self._gap_seconds, detail)
+            .withColumnsRenamed({"session_start": "burst_start", "session_end": "burst_end"})
+            .groupBy(_PERIOD)
+            .agg(
+                n_events.alias("n_events"),
+                F.count_distinct("event_name").alias("n_actions"),
+                (n_events >= self._min_events).alias("is_alert"),
+            )
         )
-        .dropna()
-        .dropDuplicates()
-        .withColumn("slot", F.explode(slots))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    )
-    uses = located.select(
-        F.col("event_id").alias("use_id"),
-        F.col("event_time").alias("used_at"),
-        F.col("source_ip").alias("used_from"),
-        F.col("access_key_id").alias("issued_key"),
-        time_slot(F.col("event_time"), window_seconds).alias("slot"),
-        F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt"),
-    ).dropna()
-    matches = (
-        issues.join(uses, ["issued_key", "slot", "salt"])
-        .where(used_at.between(issued_at, issued_at + window))
-        .where(F.col("used_from") != F.col("issued_to"))
-        .select("issue_id", "issued_key", "issued_at", "use_id", "used_at")
-    )
-    return writer_for(matches, f"{folder}/_progress", every).start(f"{folder}/matches", "parquet")
-
-
-def misused_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Each issue that ``match_key_uses`` matched, with the number and the first of those uses."""
-    return (
-        spark.read.schema(_MATCHES)
-        .parquet(f"{folder}/matches")
-        .groupBy("issue_id", "issued_key", "issued_at")
-        .agg(F.count_distinct("use_id").alias("n_uses"), F.min("used_at").alias("first_use_at"))
-    )

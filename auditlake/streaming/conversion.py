@@ -16,7 +16,7 @@ from auditlake.operators.envelopes import Cleaning
 from auditlake.operators.relational import with_row_key
 from auditlake.plans.convert import load_log_files
 from auditlake.plans.flat_table import FlatTable
-from auditlake.sources.flat_files import stream_flat_files
+from auditlake.sources.flat_files import MAX_FILES_PER_BATCH, stream_flat_files
 from auditlake.sources.logs import only_logs
 from auditlake.streaming.runner import batch_name, for_each_batch
 from auditlake.workspace import cached
@@ -27,7 +27,7 @@ def convert_new_files(
     table: FlatTable,
     name: str | None = None,
     run_columns: Mapping[str, Column] | None = None,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = MAX_FILES_PER_BATCH,
     every: str | None = None,
 ) -> StreamingQuery:
     """Convert the flat files under ``source`` that no earlier run has, however old their dates.

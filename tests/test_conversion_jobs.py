@@ -161,6 +161,13 @@ def test_records_with_too_many_fields_keep_their_text(spark, tmp_path):
     assert rest == [{"id": n, "rare.string": "x", "tags.common": "c"} for n in range(5)]
 
 
+def test_lines_of_another_origin_are_refused(spark, table):
+    lines = keyed_lines(spark, {"a": 1})
+    table.append(lines, "1")
+    with pytest.raises(ValueError, match="must come with the columns"):
+        table.append(lines.selectExpr("*", "1 AS line_no"), "2")
+
+
 def test_batches_without_records_or_fields(spark, table, name):
     table.append(keyed_lines(spark, "not json"), "1")
     table.publish(name)

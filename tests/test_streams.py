@@ -9,7 +9,7 @@ import pytest
 from auditlake.plans.flat_table import FlatTable
 from auditlake.sources.logs import announced_logs
 from auditlake.sources.snapshots import SnapshotTable
-from auditlake.streaming import alerts, census, cleaning, conversion, events
+from auditlake.streaming import alerts, census, cleaning, conversion, events, key_uses
 from auditlake.workspace import scratch_database
 from tests.support.buckets import PREFIX, envelope, filled, put, put_flat_file, read_records
 from tests.support.compare import assert_same_rows, rows_of
@@ -231,8 +231,8 @@ def test_a_use_may_arrive_before_its_issue(spark, tmp_path, deliver):
         ],
         [issue, issue, use("last", 3610), use("first", 10)],
     ):
-        deliver(lambda feed: alerts.match_key_uses(feed, folder), EVENTS, rows)
-    assert rows_of(alerts.misused_keys(spark, folder)) == [("issue", "TK1", at(10), 2, at(10))]
+        deliver(lambda feed: key_uses.match_key_uses(feed, folder), EVENTS, rows)
+    assert rows_of(key_uses.misused_keys(spark, folder)) == [("issue", "TK1", at(10), 2, at(10))]
 
 
 def test_a_file_announced_twice_is_loaded_once(spark, tmp_path, deliver):
