@@ -10,8 +10,8 @@ WITH hourly AS (
         (SELECT date_trunc('hour', min(event_time)) + INTERVAL 168 HOUR FROM audit_events)
 )
 SELECT judged.principal, judged.hour_start, judged.n_events,
-       avg(coalesce(earlier.n_events, 0)) AS baseline_mean,
-       stddev_pop(coalesce(earlier.n_events, 0)) AS baseline_std
+       sum(coalesce(earlier.n_events, 0)) / 168 AS baseline_mean,
+       sqrt(round(var_pop(coalesce(earlier.n_events, 0)) * 168 * 168)) / 168 AS baseline_std
 FROM judged
 LEFT JOIN hourly earlier ON earlier.principal = judged.principal
     AND earlier.hour_start = judged.hour_start - to_hours(hours_back)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
@@ -31,7 +33,11 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     """A session on the same cluster and catalog that differs from ``spark`` by these settings."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
+    for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value:
-            session.conf.set(key, value)
+            # Spark refuses the settings of the cluster, which both sessions share anyway.
+            with suppress(AnalysisException):
+                session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
