@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 FLAT_PREFIX = "flatfiles/"
 
 _FLAT_SUFFIX = ".gz"
-_LONGEST_NAME = 240
+_NAME_ENDING = r"(?:@([0-9]+))?\.gz\z"
+_LONGEST_NAME = 230
 _NAME_CONTINUES = "+/+"
 
 
@@ -55,24 +56,31 @@ def flat_key(object_key: Column) -> Column:
     return F.concat(F.lit(FLAT_PREFIX), F.replace(object_key, F.lit("/"), F.lit("")))
 
 
-def flat_file_name(key: Column) -> Column:
+def flat_file_name(key: Column, first_line: Column | None = None) -> Column:
     """A file name for ``key`` that no other key gets and that every Spark reader picks up.
 
     The key is percent-encoded, slashes included, and given the suffix that selects the codec.
-    A name too long for a file system continues in a subfolder.
+    A name too long for a file system continues in a subfolder. A part of a file that does not
+    start at its first line has the number of its ``first_line`` in the name.
     """
     encoded = F.url_encode(key)
     for plain, escaped in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A_", "%5F"), (r"\A\.", "%2E")):
         encoded = F.regexp_replace(encoded, plain, escaped)
     name = F.regexp_replace(encoded, f".{{{_LONGEST_NAME}}}", f"$0{_NAME_CONTINUES}")
+    if first_line is not None:
+        name = F.concat_ws("@", name, F.nullif(first_line, F.lit(0)))
     return F.concat(name, F.lit(_FLAT_SUFFIX))
 
 
 def key_of_flat_file(uri: Column) -> Column:
     """The key behind a flat file's URI; the inverse of ``flat_file_name``."""
     name = F.substring_index(F.replace(uri, F.lit(_NAME_CONTINUES), F.lit("")), "/", -1)
-    stem = F.regexp_replace(name, rf"\Q{_FLAT_SUFFIX}\E\z", "")
-    return _percent_decode(_percent_decode(stem))
+    return _percent_decode(_percent_decode(F.regexp_replace(name, _NAME_ENDING, "")))
+
+
+def first_line_of_flat_file(uri: Column) -> Column:
+    """The number of the first line in the flat file, or part of one, at this URI."""
+    return F.coalesce(F.regexp_extract(uri, _NAME_ENDING, 1).try_cast("int"), F.lit(0))
 
 
 def _percent_decode(text: Column) -> Column:

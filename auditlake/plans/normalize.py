@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditlake.functions.expressions import once
 from auditlake.functions.json_text import NestedFields, all_keys, key_characters
 from auditlake.functions.json_values import is_json, opens_object, string_at
 from auditlake.functions.keys import FLAT_PREFIX
 from auditlake.operators.envelopes import OK, UNREADABLE, UNWANTED_FIELDS, Cleaning, check_files
-from auditlake.sources.flat_files import read_flat_files, write_flat_files
+from auditlake.sources.flat_files import read_flat_files, write_flat_files, write_flat_lines
 from auditlake.sources.logs import only_logs, read_logs
 from auditlake.sources.objects import decompress
 from auditlake.sources.snapshots import SnapshotTable
@@ -65,19 +66,23 @@ def quarantine_bad_files(
     return verdicts.drop("body")
 
 
-def repair_records(lines: DataFrame, fields: NestedFields, target: str) -> DataFrame:
-    """Remove ``fields`` from flat lines and write the records to a new folder as gzip JSON lines.
+def repair_records(lines: DataFrame, fields: NestedFields, folder: str) -> DataFrame:
+    """Remove ``fields`` from lines of flat files, and write them as flat files into ``folder``.
 
-    Returns the other columns of the lines that are JSON objects, ``n_dropped`` and ``record``.
+    Every line keeps its ``file_key`` and ``line_no``, and lines that are no records stay as they
+    are. Returns the records, each with its ``n_dropped``.
     """
-    line = F.col("line")
+    line, is_record = F.col("line"), F.col("is_record")
     repaired = stored(
-        lines.where(opens_object(line) & is_json(line))
-        .withColumns({"n_dropped": fields.count_in(line), "record": fields.drop_from(line)})
-        .drop("line")
+        lines.withColumn("is_record", once(opens_object(line) & is_json(line))).select(
+            "file_key",
+            "line_no",
+            F.when(is_record, fields.count_in(line)).alias("n_dropped"),
+            F.when(is_record, fields.drop_from(line)).otherwise(line).alias("line"),
+        )
     )
-    repaired.select("record").write.text(target, compression="gzip")
-    return repaired
+    write_flat_lines(repaired, folder)
+    return repaired.where(F.col("n_dropped").isNotNull())
 
 
 def outcome() -> Column:
@@ -110,11 +115,15 @@ def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_fields_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the unwanted fields from flat records in the spellings that cleaning let through."""
-    lines = read_text_table(spark, data_dir, "flat_lines").select("flat_key", "line_no", "line")
+    lines = read_text_table(spark, data_dir, "flat_lines").withColumnRenamed("flat_key", "file_key")
     any_case = NestedFields(UNWANTED_FIELDS, ignore_case=True)
-    repaired = repair_records(lines, any_case, scratch_folder(spark, "repaired"))
-    n_keys = F.size(all_keys(F.col("record"))).alias("n_keys")
-    return repaired.select("flat_key", "line_no", "n_dropped", n_keys, "record")
+    return repair_records(lines, any_case, scratch_folder(spark, "repaired")).select(
+        F.col("file_key").alias("flat_key"),
+        "line_no",
+        "n_dropped",
+        F.size(all_keys(F.col("line"))).alias("n_keys"),
+        F.col("line").alias("record"),
+    )
 
 
 def sink_ndjson_gzip(spark: SparkSession, data_dir: str) -> DataFrame:

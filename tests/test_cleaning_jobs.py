@@ -12,12 +12,14 @@ from auditlake.functions.keys import flat_file_name
 from auditlake.operators.envelopes import UNWANTED_FIELDS, Cleaning, check_files
 from auditlake.plans import normalize
 from auditlake.reports.raw_logs import readable_lines
-from auditlake.sources.flat_files import read_flat_files
+from auditlake.sources.flat_files import read_flat_files, write_flat_lines
 from auditlake.sources.objects import fetch_texts, list_objects, store_objects
 from auditlake.sources.snapshots import SnapshotTable
 from tests.support.buckets import PREFIX, envelope, put, read_records
 from tests.support.compare import rows_of
 
+LINES = "file_key string, line_no int, line string"
+
 
 def files_of(spark, *bodies):
     return spark.createDataFrame(
@@ -150,8 +152,8 @@ def test_flat_file_names_lead_back_to_their_keys(spark, tmp_path):
         "é" * 200,
         "a/b.gz",
         "+/+",
-        "a" * 240,
-        "a" * 239 + "/_b",
+        "a" * 230,
+        "a" * 229 + "/_b",
     ]
     named = spark.createDataFrame([(key,) for key in keys], "key string").withColumn(
         "path", flat_file_name(F.col("key"))
@@ -193,9 +195,20 @@ def test_damaged_objects_are_reported(spark, tmp_path):
     assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [("plain",)]
 
 
-def test_repaired_records_are_written_as_json_lines(spark, tmp_path):
-    lines = spark.createDataFrame([('{"ResponseElements":{"VERSION":1}}',), ("[]",)], "line string")
-    normalize.repair_records(
-        lines, NestedFields(UNWANTED_FIELDS, ignore_case=True), str(tmp_path / "out")
-    )
-    assert rows_of(spark.read.text(str(tmp_path / "out"))) == [('{"ResponseElements":{}}',)]
+def test_a_long_flat_file_is_written_in_parts_and_read_as_one(spark, tmp_path):
+    rows = [("a@1", n, f"line {n}") for n in (0, 1, 2, 3, 4, 7, 11)] + [("é" * 200, 4, "x")]
+    write_flat_lines(spark.createDataFrame(rows, LINES), str(tmp_path), lines_per_part=3)
+    assert len(list(tmp_path.glob("a*"))) == 4
+    read = read_flat_files(spark, str(tmp_path))
+    assert sorted(rows_of(read.where("line != ''"))) == rows
+
+
+def test_repaired_flat_files_keep_every_line_in_its_place(spark, tmp_path):
+    rows = [("f", 0, "cut {"), ("f", 1, '{"ResponseElements":{"VERSION":1}}')]
+    any_case = NestedFields(UNWANTED_FIELDS, ignore_case=True)
+    repaired = normalize.repair_records(spark.createDataFrame(rows, LINES), any_case, str(tmp_path))
+    assert rows_of(repaired) == [("f", 1, 1, '{"ResponseElements":{}}')]
+    assert rows_of(read_flat_files(spark, str(tmp_path))) == [
+        rows[0],
+        ("f", 1, '{"ResponseElements":{}}'),
+    ]
