@@ -31,9 +31,9 @@ def with_neighbour(
     ``order`` starts with a time column and must be unique within a key; keys must not be null.
     """
     shift, edge_of = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    slotted = checkpointed(
-        rows.withColumns({_SLOT: time_slot(F.col(order[0]), HOUR), "_value": F.struct(value)})
-    )
+    # The value travels in a struct, which tells a neighbour's null from having no neighbour.
+    slot, boxed = time_slot(F.col(order[0]), HOUR), F.struct(value.alias(name))
+    slotted = checkpointed(rows.withColumns({_SLOT: slot, "_value": boxed}))
     across = Window.partitionBy(*keys).orderBy(_SLOT)
     carried = (
         slotted.groupBy(*keys, _SLOT)
@@ -42,10 +42,7 @@ def with_neighbour(
     )
     within = Window.partitionBy(*keys, _SLOT).orderBy(*order)
     neighbour = F.coalesce(shift("_value").over(within), "_carried")
-    inner_name = slotted.schema["_value"].dataType.names[0]
-    return slotted.join(carried, [*keys, _SLOT]).select(
-        *rows.columns, neighbour[inner_name].alias(name)
-    )
+    return slotted.join(carried, [*keys, _SLOT]).select(*rows.columns, neighbour[name].alias(name))
 
 
 def sessionize(

@@ -181,6 +181,8 @@ def evolving_table_view(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, written = keyed_flat_lines(spark, data_dir), F.col("written_at")
     name = f"{scratch_database(spark)}.{TABLE_FOLDER}"
     table = FlatTable(spark, scratch_folder(spark, TABLE_FOLDER))
+    table.create(lines)
+    table.publish(name)
     for day in sorted(distinct_days(lines, written)):
         table.append(lines.where(written.cast("date") == day), day.isoformat())
         table.publish(name, day.isoformat())

@@ -27,6 +27,7 @@ from auditlake.workspace import concurrently, scratch_database, scratch_folder
 FLAT_TABLE = "flatfiles"
 
 _MAX_CRAWLED_FIELDS = 200_000
+_NO_BATCHES = f"SELECT CAST(NULL AS string) AS {BATCH_ID} WHERE false"
 
 
 def register_flat_folder(spark: SparkSession, folder: str, name: str = FLAT_TABLE) -> None:
@@ -129,14 +130,12 @@ def crawl_parquet_folder(
 
     The same column name may hold different types, or fields of different case, in different
     batches. Each batch's layout is therefore read from a file footer, and columns are matched
-    by the path and kind that they hold. Batches that agree share a table under the view,
-    which is named after its columns, so that a table in use never has to change.
+    by the path and kind that they hold. Batches that agree share a table under the view. That
+    table is named after its columns, so one that is in use never has to change.
 
     Returns the layout of the view and that of each batch.
     """
     batches = list_batches(spark, folder)
-    if not batches:
-        raise FileNotFoundError(f"There are no batches in {folder}.")
     found = concurrently(spark, lambda batch: _layout_of_batch(spark, folder, batch), batches)
     layouts = dict(zip(batches, found))
     united = Layout.uniting(found)
@@ -155,7 +154,7 @@ def crawl_parquet_folder(
         catalog.ensure_table(spark, table, folder, [*fields, partition], [BATCH_ID])
         catalog.add_partitions(spark, table, BATCH_ID, group.batches)
         selects.append(group.select(united, table))
-    catalog.replace_view(spark, name, " UNION ALL ".join(selects))
+    catalog.replace_view(spark, name, " UNION ALL ".join(selects) or _NO_BATCHES)
     return united, layouts
 
 

@@ -146,6 +146,11 @@ class FlatTable:
         """The ids of the batches that hold rows."""
         return list_batches(self.spark, self.folder)
 
+    def create(self, lines: DataFrame) -> None:
+        """Start an empty table for lines with these columns, unless the table exists."""
+        if self._layouts.latest()[1] is None:
+            self._layouts.add(0, Layout.empty(bookkeeping_of(lines)).to_json())
+
     def append(self, lines: DataFrame, batch_id: str) -> None:
         """Add the lines that are JSON objects as one batch. Repeating an id replaces that batch.
 
@@ -158,8 +163,9 @@ class FlatTable:
 
         The layout only ever grows, so saving it before the rows is safe if the job then stops.
         """
+        self.create(lines)
         version, document = self._layouts.latest()
-        layout = Layout.from_json(document) if document else Layout.empty(bookkeeping_of(lines))
+        layout = Layout.from_json(document)
         expected = {f.name: f.dataType for f in layout.bookkeeping if f.name != UNSPLIT_RECORD}
         if {f.name: f.dataType for f in bookkeeping_of(lines)} != expected:
             raise ValueError(f"Lines for {self.folder} must come with the columns {expected}.")

@@ -47,44 +47,16 @@ def guessed_passwords(
     columns = ("principal", "event_time", "source_ip", failed)
     attempts = rare_first_deliveries(events, *columns, where=is_attempt)
     attempts = with_overlapping_slots(attempts, "event_time", back_seconds=window_seconds)
-    attempts = attempts.withColumn("at", epoch_micros(F.col("event_time")))
+    steps = _sweep_steps(attempts.repartition("principal", "slot"), window_seconds)
 
-    # An address enters with a failure unless it is still in the window, and leaves likewise.
-    at, span = F.col("at"), window_seconds * MICROS_PER_SECOND
-    same_address = Window.partitionBy("principal", "slot", "source_ip", "failed").orderBy(at)
-
-    def is_alone(distance: Column) -> Column:
-        alone = F.col("source_ip").isNotNull() & (distance.isNull() | (distance > span))
-        return alone.cast("int")
-
-    marked = attempts.repartition("principal", "slot").withColumns(
-        {
-            "enters": is_alone(at - F.lag(at).over(same_address)),
-            "leaves": is_alone(F.lead(at).over(same_address) - at),
-        }
-    )
-
-    def step(moment: Column, failures: int, addresses: Column) -> Column:
-        fields = {"moment": moment, "failures": F.lit(failures), "addresses": addresses}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    # A success is looked at twice: at the start of its window, and at its own time.
-    steps = F.when(
-        F.col("failed"),
-        F.array(step(at, 1, F.col("enters")), step(at + span + 1, -1, -F.col("leaves"))),
-    ).when(F.col("is_home"), F.array(step(at - span, 0, F.lit(0)), step(at, 0, F.lit(0))))
     timeline = Window.partitionBy("principal", "slot")
     forwards, backwards = timeline.orderBy("moment"), timeline.orderBy(F.desc("moment"))
     failure_time = F.when(F.col("failures") == 1, F.col("event_time"))
-    swept = marked.select("*", F.inline(steps)).withColumns(
-        {
-            "n_failures": F.sum("failures").over(forwards),
-            "n_addresses": F.sum("addresses").over(forwards),
-            "next_failure_at": F.min(failure_time).over(backwards),
-        }
-    )
     return (
-        swept.where(~F.col("failed"))
+        steps.withColumn("n_failures", F.sum("failures").over(forwards))
+        .withColumn("n_addresses", F.sum("addresses").over(forwards))
+        .withColumn("next_failure_at", F.min(failure_time).over(backwards))
+        .where(~F.col("failed"))
         .groupBy("event_id", "principal", "event_time", "source_ip")
         .agg(
             F.max_by("n_failures", "moment").alias("n_failures"),
@@ -95,6 +67,33 @@ def guessed_passwords(
     )
 
 
+def _sweep_steps(attempts: DataFrame, window_seconds: int) -> DataFrame:
+    """Two rows per attempt, each a ``moment`` and its change to ``failures`` and ``addresses``.
+
+    A failure enters the window and leaves it again, and takes its address along unless another
+    failure keeps that in. A success changes nothing; it marks the two ends of its own window.
+    """
+    at, span = epoch_micros(F.col("event_time")), window_seconds * MICROS_PER_SECOND
+    same_address = Window.partitionBy("principal", "slot", "source_ip", "failed").orderBy(at)
+
+    def is_alone(distance: Column) -> Column:
+        alone = F.col("source_ip").isNotNull() & (distance.isNull() | (distance > span))
+        return alone.cast("int")
+
+    def step(moment: Column, failures: int, addresses: Column) -> Column:
+        fields = {"moment": moment, "failures": F.lit(failures), "addresses": addresses}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    of_failure = F.array(step(at, 1, F.col("enters")), step(at + span + 1, -1, -F.col("leaves")))
+    of_success = F.array(step(at - span, 0, F.lit(0)), step(at, 0, F.lit(0)))
+    steps = F.when(F.col("failed"), of_failure).when(F.col("is_home"), of_success)
+    changes = {
+        "enters": is_alone(at - F.lag(at).over(same_address)),
+        "leaves": is_alone(F.lead(at).over(same_address) - at),
+    }
+    return attempts.withColumns(changes).select("*", F.inline(steps))
+
+
 def new_habits(events: DataFrame, cutoff: str) -> DataFrame:
     """Regions, services and addresses that a caller known before ``cutoff`` first used after it."""
     attributes = ["region", "event_source", "source_ip"]

@@ -37,13 +37,14 @@ def convert_new_files(
     """
 
     def handle(lines: DataFrame, number: int) -> None:
-        keyed = with_row_key(lines, "file_key", "line_no")
-        with cached(keyed.withColumns(dict(run_columns or {}))) as read_once:
-            table.append(read_once, batch_name(number))
+        with cached(lines):
+            table.append(lines, batch_name(number))
         if name:
             table.publish(name, batch_name(number))
 
     arrivals = stream_flat_files(table.spark, source, max_files_per_batch)
+    arrivals = with_row_key(arrivals, "file_key", "line_no").withColumns(dict(run_columns or {}))
+    table.create(arrivals)
     return for_each_batch(arrivals, handle, f"{table.folder}/_progress", every)
 
 

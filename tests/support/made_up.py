@@ -39,7 +39,13 @@ TYPES = {
 }
 
 ACCOUNTS = ["000011110000", "000011110001", "000099990000"]
-CALLERS = [f"user/{name}" for name in ("ann", "Ann", "bo", "zoë", "😀", "ｚ")] + [
+CALLERS = [
+    "user/ann",
+    "user/Ann",
+    "user/bo",
+    "user/zoë",
+    "user/😀",
+    "user/ｚ",
     "role/a",
     "role/b",
     "",
@@ -48,63 +54,26 @@ ADDRESSES = [
     *("10.1.2.3", "10.1.9.9", "10.200.0.1", "192.0.2.255", "255.255.255.255", "0.0.0.0"),
     *("010.1.2.3", "10.1.2.256", "10.1.2.3\n", "2001:db8::1", "host.example", "", None),
 ]
-# The first lies in the hour that some time zones skip.
+# The first is just before the hour that some time zones skip.
 BUSY_MOMENTS = [
     datetime(2024, 3, day, hour, 55) for day, hour in ((10, 1), (1, 0), (24, 23), (30, 9))
 ]
 
-SCALARS = [
-    *("1", "-0", "1.0", "1.50", "1e-07", "2E+3", "9223372036854775807", "-9223372036854775808"),
-    *(
-        "9223372036854775808",
-        "123456789012345678901234567890123456789012345",
-        "0.1234567890123456789",
-    ),
-    *(
-        "true",
-        "false",
-        "null",
-        '"1"',
-        '""',
-        '"true"',
-        '" x "',
-        '"{\\"a-b\\": [1.0]}"',
-        '":"',
-        '"a\\":"',
-    ),
-    *(
-        '"donn\\u00E9es"',
-        '"données 203.0.113.77"',
-        '"203x0.113.77"',
-        '"\\ud83d\\ude42\\/\\b\\u007f"',
-    ),
-    *('"line 🙂\\n\\\\"', '"shared-\\u0061rtifacts"', '"null"'),
-]
-CLEAN_KEYS = [
-    "a",
-    "A",
-    "b",
-    "long",
-    "struct",
-    "val",
-    "",
-    "é",
-    "m²",
-    "𝐀",
-    "_row_key",
-    "batch_id",
-    "version",
+# Values and keys as JSON text.
+NUMBERS = """
+    1 -0 1.0 1.50 1e-07 2E+3 9223372036854775807 -9223372036854775808 9223372036854775808
+    123456789012345678901234567890123456789012345 0.1234567890123456789
+""".split()
+STRINGS = [
+    *('"1"', '""', '"true"', '" x "', r'"{\"a-b\": [1.0]}"', '":"', r'"a\":"', r'"données"'),
+    *('"données 203.0.113.77"', '"203x0.113.77"', r'"🙂\/\b\u007f"'),
+    *('"line\u2028🙂\\n\\\\"', r'"shared-artifacts"', '"null"'),
 ]
+SCALARS = [*NUMBERS, "true", "false", "null", *STRINGS]
+CLEAN_KEYS = "a,A,b,long,struct,val,,é,m²,𝐀,_row_key,batch_id,version".split(",")
 DIRTY_KEYS = [
-    "x-y",
-    "k:v",
-    " p ",
-    "q\\\"\\\\",
-    "ét",
-    "\\u00e9\\u0301z",
-    "🙂o",
-    "\\ud83d\\ude42p",
-    "c.d",
+    *("x-y", "k:v", " p ", r"q\"\\", "e\u0301t"),
+    *(r"é\u0301z", "🙂o", r"🙂p", "c.d"),
 ]
 
 GOOD_LINE = '{"Records":[{"eventID":"good"}]}'
@@ -116,7 +85,7 @@ BAD_BODIES = [
     GOOD_LINE + "]",
     '{\n "Records": []\n}',
     "\n",
-    "﻿" + GOOD_LINE,
+    "\ufeff" + GOOD_LINE,
     '{"Records":[{"a":NaN}]}',
     '{"Records":[{"a":01}]}',
     "{'Records':[]}",

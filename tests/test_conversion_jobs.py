@@ -238,6 +238,8 @@ def test_independent_batches_are_united_without_losing_a_value(spark, tmp_path,
         {"a.long": 3, "b": 1},
         {"a.double": 1.5},
     ]
+    crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+    assert spark.table(name).isEmpty()
     for batch_id, records in batches.items():
         crawl.convert_alone(keyed_lines(spark, *records, file=batch_id), str(tmp_path), batch_id)
         crawl.crawl_parquet_folder(spark, str(tmp_path), name)

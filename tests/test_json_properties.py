@@ -11,7 +11,7 @@ from auditlake.functions.json_values import is_json, parse_strict
 from tests.support import made_up, plain
 
 KEYS = made_up.CLEAN_KEYS + made_up.DIRTY_KEYS + [":", '\\":', "a\\\\", ",", "}", "1.5"]
-DAMAGE = [*'"\\:,{}[] \t\r0-.eEx', "\x01", " ", '":"', "null", "\\u00", "//"]
+DAMAGE = [*'"\\:,{}[] \t\r0-.eEx', "\x01", "\u2028", '":"', "null", "\\u00", "//"]
 
 
 def has_sound_keys_and_strings(text):

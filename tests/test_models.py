@@ -47,9 +47,8 @@ def test_classifier_ranks_held_out_verdicts(spark, tables):
     ]
     assert_same_rows([row[:3] for row in found], expected)
     assert all(0 <= score <= 1 for *_, score in found)
-    assert area_under_roc(
-        [(verdict, score) for _, split, verdict, score in found if split == "test"]
-    ) >= 0.85
+    held_out = [(verdict, score) for _, split, verdict, score in found if split == "test"]
+    assert area_under_roc(held_out) >= 0.85
 
 
 def test_classifier_ignores_held_out_verdicts_and_partitioning(spark, made_up_tables):

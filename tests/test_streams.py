@@ -68,6 +68,9 @@ def test_only_new_flat_files_are_converted(spark, tmp_path):
         conversion.convert_new_files(str(source), table, name).awaitTermination()
         return filled(spark.table(name), "file_key", "line_no")
 
+    conversion.convert_new_files(str(source), table).awaitTermination()
+    assert table.read().isEmpty()
+
     put_flat_file(source, "1", {"a": 1}, {"a": 1})
     assert convert() == convert() == [{"a": 1}, {"a": 1}]
     assert len(table.batches()) == 1
