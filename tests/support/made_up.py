@@ -65,15 +65,15 @@ NUMBERS = """
     123456789012345678901234567890123456789012345 0.1234567890123456789
 """.split()
 STRINGS = [
-    *('"1"', '""', '"true"', '" x "', r'"{\"a-b\": [1.0]}"', '":"', r'"a\":"', r'"données"'),
-    *('"données 203.0.113.77"', '"203x0.113.77"', r'"🙂\/\b\u007f"'),
-    *('"line\u2028🙂\\n\\\\"', r'"shared-artifacts"', '"null"'),
+    *('"1"', '""', '"true"', '" x "', r'"{\"a-b\": [1.0]}"', '":"', r'"a\":"'),
+    *(r'"donn\u00E9es"', '"données 203.0.113.77"', '"203x0.113.77"', r'"\ud83d\ude42\/\b\u007f"'),
+    *('"line\u2028🙂\\n\\\\"', r'"shared-\u0061rtifacts"', '"null"'),
 ]
 SCALARS = [*NUMBERS, "true", "false", "null", *STRINGS]
 CLEAN_KEYS = "a,A,b,long,struct,val,,é,m²,𝐀,_row_key,batch_id,version".split(",")
 DIRTY_KEYS = [
     *("x-y", "k:v", " p ", r"q\"\\", "e\u0301t"),
-    *(r"é\u0301z", "🙂o", r"🙂p", "c.d"),
+    *(r"\u00e9\u0301z", "🙂o", r"\ud83d\ude42p", "c.d"),
 ]
 
 GOOD_LINE = '{"Records":[{"eventID":"good"}]}'
@@ -309,9 +309,8 @@ def json_value(random: Random, keys: list[str], depth: int) -> str:
     if depth == 0 or shape < 0.5:
         return random.choice(SCALARS)
     if shape < 0.7:
-        return "[" + ",".join(
-            json_value(random, keys, depth - 1) for _ in range(random.randint(0, 3))
-        ) + "]"
+        elements = [json_value(random, keys, depth - 1) for _ in range(random.randint(0, 3))]
+        return f"[{','.join(elements)}]"
     return _object(
         random,
         {

@@ -59,12 +59,10 @@ def test_cleaning_options(spark):
     record = '{"responseElements":{"Version":1,"é":2}}'
     any_case = NestedFields(UNWANTED_FIELDS, ignore_case=True)
     assert cleaned(spark, record, drop=any_case) == '{"responseElements":{"é":2}}'
-    assert cleaned(
-        spark, record, drop=NestedFields((("responseElements", "é"),))
-    ) == '{"responseElements":{"Version":1}}'
-    assert cleaned(
-        spark, record, drop=NestedFields(()), ascii_only=True
-    ) == '{"responseElements": {"Version": 1, "\\u00e9": 2}}'
+    other_field = NestedFields((("responseElements", "é"),))
+    assert cleaned(spark, record, drop=other_field) == '{"responseElements":{"Version":1}}'
+    in_ascii = cleaned(spark, record, drop=NestedFields(()), ascii_only=True)
+    assert in_ascii == '{"responseElements": {"Version": 1, "\\u00e9": 2}}'
 
 
 def test_a_line_of_megabytes_with_deep_nesting_and_many_escapes(spark):
@@ -125,9 +123,8 @@ def test_bucket_is_cleaned_file_by_file_and_a_rerun_adds_nothing(spark, tmp_path
 
     for _ in range(2):
         report = normalize.normalize_folder(spark, str(bucket), str(lake))
-        assert sorted(
-            rows_of(report.select("object_key", "status", "bad_line_no", "n_records"))
-        ) == [
+        verdicts = report.select("object_key", "status", "bad_line_no", "n_records")
+        assert sorted(rows_of(verdicts)) == [
             (PREFIX + "a/bc", "ok", None, 3),
             (PREFIX + "ab/c", "ok", None, 1),
             (PREFIX + "bad", "malformed_json", 1, 0),

@@ -67,9 +67,8 @@ def test_classifier_without_verdicts_is_undecided(spark, made_up_tables):
     events, labels = (
         read_table(spark, made_up_tables, name) for name in ("audit_events", "triage_labels")
     )
-    assert rows_of(
-        triage.suspicion_scores(events, labels.limit(0)).select("score").distinct()
-    ) == [(0.5,)]
+    scores = triage.suspicion_scores(events, labels.limit(0)).select("score")
+    assert rows_of(scores.distinct()) == [(0.5,)]
 
 
 def test_every_later_event_gets_a_surprise_score(spark, tables):
@@ -92,9 +91,8 @@ def test_surprise_ranks_verdicts_that_it_never_saw(spark, given_tables):
         if len(set(labels)) == 1
     }
     found = rows_of(triage.score_unusual_activity(spark, given_tables))
-    assert area_under_roc(
-        [(agreed[key], score) for key, *_, score in found if key in agreed]
-    ) >= 0.75
+    judged = [(agreed[key], score) for key, *_, score in found if key in agreed]
+    assert area_under_roc(judged) >= 0.75
 
 
 def test_peer_groups(spark, tables):
@@ -139,9 +137,8 @@ def test_peer_groups_ignore_partitioning_and_cope_with_few_callers(spark, given_
         rows_of(peer_groups.peer_groups(profiles.repartition(5))),
         rows_of(peer_groups.peer_groups(profiles)),
     )
-    assert rows_of(
-        peer_groups.peer_groups(profiles.limit(1)).select("cluster", "distance")
-    ) == [(0, 0.0)]
+    alone = peer_groups.peer_groups(profiles.limit(1))
+    assert rows_of(alone.select("cluster", "distance")) == [(0, 0.0)]
     assert peer_groups.peer_groups(peer_groups.service_profiles(events.limit(0))).isEmpty()
 
 
