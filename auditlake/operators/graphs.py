@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.workspace import measured, stored
@@ -58,8 +58,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges, n_edges = measured(stored, edges.distinct(), F.count("*"))
         if not n_edges:
             break
-        ends = [F.struct(F.xxhash64(F.lit(salt), end), end) for end in ("a", "b")]
-        lowest = F.least(*(end.cast("struct<rank:bigint,node:string>") for end in ends))
+        lowest = F.least(_ranked("a", salt), _ranked("b", salt))
         merge = stored(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
             .groupBy("node")
@@ -103,6 +102,10 @@ def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
     return _union(levels).select("source", "node", "hops", "first_step")
 
 
+def _ranked(node: str, salt: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(salt), node).alias("rank"), F.col(node).alias("node"))
+
+
 def _relabel(labelled: DataFrame, merge: DataFrame) -> DataFrame:
     joined = labelled.join(merge.toDF("component", "merged"), "component", "left")
     return joined.select("node", F.coalesce("merged", "component").alias("component"))

@@ -52,7 +52,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     descends only so far into a folder and hands the rest to the next pass, so that a huge subtree
     is listed by the whole cluster and a small bucket in one go.
     """
-    store = _Store(qualified(spark, root))
+    store = ObjectStore(qualified(spark, root))
     schema = to_arrow_schema(StructType.fromDDL(_LISTING))
 
     def descend(top: str) -> Iterator[dict]:
@@ -97,7 +97,7 @@ def fetch_texts(keys: DataFrame, root: str) -> DataFrame:
     ``body`` is null if the object is missing or damaged. Any other failure fails the task, so
     that Spark retries it.
     """
-    store = _Store(qualified(keys.sparkSession, root))
+    store = ObjectStore(qualified(keys.sparkSession, root))
 
     def fetch(key: str) -> tuple[bool, str | None]:
         content = store.get(key)
@@ -121,7 +121,7 @@ def store_objects(objects: DataFrame, root: str, compress: bool = True) -> DataF
     The files are written when the result is computed. Each appears whole or not at all, and the
     same content gives the same bytes, so a retried task or a rerun leaves no copies.
     """
-    store = _Store(qualified(objects.sparkSession, root))
+    store = ObjectStore(qualified(objects.sparkSession, root))
 
     def put(path: str, content: bytes | None) -> tuple[int | None]:
         if content is None:
@@ -166,7 +166,7 @@ def _per_object(
     return frame.mapInArrow(run, StructType(kept + added.fields))
 
 
-class _Store:
+class ObjectStore:
     """The objects under one root, addressed by key."""
 
     def __init__(self, uri: str) -> None:

@@ -19,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,6 +70,45 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+class Scratch:
+    """The intermediate tables of one run, for jobs whose steps are too large to keep them all.
+
+    A step's shuffle files go as soon as its table is written, and a table goes when it is
+    released. Only tables that this object wrote can be released.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._purpose = purpose
+        self._folders: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Write ``frame`` as Parquet and read it back, as ``stored`` does."""
+        folder = scratch_folder(self._spark, self._purpose)
+        with self.step():
+            frame.write.parquet(folder)
+        table = self._spark.read.schema(frame.schema).parquet(folder)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` returned and that nothing will read again."""
+        for table in tables:
+            folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folders.pop(table))
+            settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+            folder.getFileSystem(settings).delete(folder, True)
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Have Spark drop the shuffle files of each action in the block when the action ends."""
+        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def measured(
     materialize: Callable[[DataFrame], DataFrame], frame: DataFrame, aggregate: Column
 ) -> tuple[DataFrame, int]:
