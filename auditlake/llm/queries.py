@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.llm import byte_bpe
+from auditlake.llm import byte_bpe, chat
 from auditlake.llm.decontamination import flag_contaminated
+from auditlake.llm.embedding_dedup import link_embeddings
+from auditlake.llm.html_extraction import extract_main_text
+from auditlake.llm.jaccard_join import near_duplicate_groups
+from auditlake.llm.substring_dedup import remove_repeats
 from auditlake.llm.token_counts import count_tokens
 from auditlake.llm.token_files import read_token_files, write_token_files
 from auditlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -62,6 +66,52 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that a cosine of 0.98 or more connects."""
+    return link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_text_table(spark, data_dir, "pages"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when all repeated runs of 200 bytes are removed."""
+    return remove_repeats(_documents(spark, data_dir), length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return near_duplicate_groups(_documents(spark, data_dir), percent=75, shingle_words=5)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format rows of turns, and describe each conversation from the formatted text alone."""
+    formatted = F.col("formatted")
+    read_back = chat.format_reply_trees(chat.turns_as_tree(conversations)).select(
+        "conv_id",
+        chat.parsed_turns(formatted).alias("turns"),
+        F.array_join(chat.loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents")
 

@@ -65,18 +65,27 @@ def per_worker(
     return built
 
 
-def over_texts(work: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
-    """An Arrow function that hands ``work`` its texts in batches of about equally many bytes."""
+def over_texts(work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """An Arrow function that hands ``work`` its rows in batches of about equally many bytes.
+
+    The first argument holds the texts that are measured; any others are cut alike.
+    """
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def run(texts: pa.Array) -> pa.Array:
-        parts = [work(texts[rows]) for rows in balanced_slices(byte_lengths(texts) + 1)]
-        return pa.concat_arrays([pa.array([], arrow_type), *(p.cast(arrow_type) for p in parts)])
+    def run(*columns: pa.Array) -> pa.Array:
+        batches = balanced_slices(byte_lengths(columns[0]) + 1)
+        parts = [work(*(column[rows] for column in columns)).cast(arrow_type) for rows in batches]
+        return pa.concat_arrays([pa.array([], arrow_type), *parts])
 
     # Otherwise Catalyst would evaluate it again for each filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
+def total_bytes(texts: DataFrame) -> int:
+    """The size of the column ``text``, to choose a number of buckets by."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def read_vocabulary(name: str) -> bytes:
     """A tokenizer file, by its path or by its name in the folder ``TOKENIZER_DIR``.
 
