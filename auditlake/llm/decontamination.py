@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.llm.arrays import balanced_batches, distinct_in_rows, select, to_lists
-from auditlake.llm.segments import SegmentMap, plain_words, shingle_hashes, word_hashes
+from auditlake.llm.arrays import Ragged, balanced_batches, distinct_in_rows, select, to_lists
 from auditlake.llm.tasks import ROW_KEY, over_texts, per_worker, row_key, utf8, with_row_results
+from auditlake.llm.words import as_bytes, plain_word_list, plain_words, shingle_hashes
 from auditlake.workspace import Scratch
 
 _SPARE_HASHES = 3
@@ -99,11 +99,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options: int) -> Data
 
 def _sketches(items: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Each item's ``sketch``, and how many of its hashes a containing document has ``needed``."""
-    words_of = per_worker(items.sparkSession, lambda: word_hashes(plain_words))
 
     def shingle_sets(texts: pa.Array) -> pa.Array:
-        hashes, offsets = shingle_hashes(*words_of()(texts), shingle_words, keep_short=False)
-        return to_lists(*distinct_in_rows(hashes.view(np.int64), offsets))
+        return to_lists(*distinct_in_rows(*_shingles(texts, shingle_words)))
 
     def may_lack(size: Column) -> Column:
         return F.floor(size * (100 - percent) / 100).cast("int")
@@ -136,18 +134,17 @@ def _suspects(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> DataF
         .toArrow()
     )
 
-    def build(words: np.ndarray, bits: np.ndarray) -> tuple[SegmentMap, np.ndarray]:
+    def build(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
         bitmap = np.zeros(_FILTER_BITS // 64, "<i8")
         bitmap[words] = bits
-        return word_hashes(plain_words), bitmap.view(np.uint8)
+        return bitmap.view(np.uint8)
 
-    tools = per_worker(docs.sparkSession, build, *(part.to_numpy() for part in set_words.columns))
+    shipped = per_worker(docs.sparkSession, build, *(part.to_numpy() for part in set_words.columns))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of, bitmap = tools()
+        bitmap = shipped()
         for batch in balanced_batches(batches, "text"):
-            hashes, offsets = shingle_hashes(*words_of(batch["text"]), shingle_words, False)
-            hashes = hashes.view(np.int64)
+            hashes, offsets = _shingles(batch["text"], shingle_words)
             bits = hashes & (_FILTER_BITS - 1)
             in_filter = (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1
             hits, offsets = select(hashes, offsets, in_filter)
@@ -158,11 +155,15 @@ def _suspects(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> DataF
     return texts.mapInArrow(screen, schema)
 
 
+def _shingles(texts: pa.Array, shingle_words: int) -> Ragged:
+    return shingle_hashes(plain_words(as_bytes(texts)), shingle_words, keep_short=False)
+
+
 def _verified(pairs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Compare the words themselves, so that no hash decides."""
 
-    def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-        words = plain_words(text)
+    def shingles(text: bytes) -> set[tuple[str, ...]]:
+        words = plain_word_list(text)
         return set(zip(*(words[step:] for step in range(shingle_words))))
 
     def containments(text: bytes, candidates: list[dict]) -> list[dict]:

@@ -31,8 +31,8 @@ from auditlake.llm.arrays import (
     to_binary,
 )
 from auditlake.llm.html_blocks import MAIN, UNMARKED, Block, page_blocks
-from auditlake.llm.segments import spaced_words, word_hashes
-from auditlake.llm.tasks import over_texts, per_worker, utf8
+from auditlake.llm.tasks import over_texts, utf8
+from auditlake.llm.words import spaced_words
 from auditlake.workspace import Scratch
 
 # A block in a page's stream: its fingerprint, zone, and the tokens of its tags and of its text.
@@ -113,7 +113,6 @@ def _host() -> Column:
 
 def _token_streams(pages: DataFrame) -> DataFrame:
     """Each distinct page's ``tokens``, as 16-bit hashes, and the table of its ``blocks``."""
-    words_of = per_worker(pages.sparkSession, lambda: word_hashes(spaced_words))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
@@ -126,7 +125,7 @@ def _token_streams(pages: DataFrame) -> DataFrame:
             parsed = [_blocks(html) for html in batch["html"].to_pylist()]
             blocks = [block for page in parsed for block in page]
             parts = [part for block in blocks for part in (" ".join(block.tags), block.text)]
-            tokens, offsets = words_of()(pa.array(parts, pa.string()))
+            tokens, offsets = spaced_words([part.encode() for part in parts]).hashes()
 
             table = np.empty(len(blocks), _BLOCK)
             table["block"] = [_fingerprint(block) for block in blocks]

@@ -82,7 +82,7 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int, n_fragments: int)
         .join(sets.select("senior.row_id", "senior.row_tag", "node"), ROW_KEY)
         .dropDuplicates(ROW_KEY)
     )
-    hashed = texts.select("node", shingles(docs.sparkSession, F.col("text"), shingle_words).alias("set"))
+    hashed = texts.select("node", shingles(F.col("text"), shingle_words).alias("set"))
     components = _components(scratch.store(hashed), percent, n_fragments, scratch)
 
     labelled = scratch.store(sets.join(components, "node"))

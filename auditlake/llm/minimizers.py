@@ -20,6 +20,7 @@ from xxhash import xxh3_64_intdigest
 from auditlake.llm.arrays import from_binary, ranges, run_starts
 from auditlake.llm.exchange import Entries, bucket_count, exchange, subset
 from auditlake.llm.tasks import total_bytes
+from auditlake.llm.words import eight_bytes
 
 GRAM_BYTES = 8
 
@@ -70,10 +71,9 @@ def screen(stretches: DataFrame, length: int, width: int) -> DataFrame:
 
 def _pieces(batch: pa.RecordBatch, length: int, width: int) -> Entries:
     data, offsets = from_binary(batch["text"])
-    content = data.tobytes() + bytes(GRAM_BYTES + width)
-    grams = np.ndarray(len(data) + width, "<u8", content, strides=(1,))
+    content = data.tobytes() + bytes(width)
     # The position in the lower half makes the minimum name its place, the leftmost on a tie.
-    lowest = grams * np.uint64(0x9E3779B97F4A7C15)
+    lowest = eight_bytes(content) * np.uint64(0x9E3779B97F4A7C15)
     lowest &= np.uint64(0xFFFFFFFF00000000)
     lowest |= np.arange(len(lowest), dtype=np.uint64)
     covered = 1

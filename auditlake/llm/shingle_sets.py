@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -21,8 +20,8 @@ from auditlake.llm.arrays import (
     to_lists,
 )
 from auditlake.llm.exchange import Entries, bucket_count, exchange
-from auditlake.llm.segments import shingle_hashes, spaced_words, word_hashes
-from auditlake.llm.tasks import ROW_KEY, over_texts, per_worker, row_key, total_bytes, utf8
+from auditlake.llm.tasks import ROW_KEY, over_texts, row_key, total_bytes, utf8
+from auditlake.llm.words import as_bytes, shingle_hashes, spaced_words
 
 SET_KEY = ["set_high", "set_low"]
 
@@ -32,10 +31,9 @@ _FACTS = ("size", "n_unmatched", "set_high", "set_low", "has_id")
 _COUNTS = "row_id long, row_tag int, fact byte, value long"
 
 
-def shingles(spark: SparkSession, text: Column, width: int) -> Column:
+def shingles(text: Column, width: int) -> Column:
     """The hashes of a text's distinct shingles, as an array."""
-    sets_of = _set_maker(spark, width)
-    return over_texts(lambda texts: to_lists(*sets_of(texts)), "array<long>")(text)
+    return over_texts(lambda texts: to_lists(*_sets(texts, width)), "array<long>")(text)
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -46,11 +44,10 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     alone occur nowhere else, it has no partner, which settles most documents for half the shuffle.
     """
     texts = docs.select(*row_key(), F.col("doc_id").isNotNull().alias("has_id"), utf8().alias("text"))
-    sets_of = _set_maker(docs.sparkSession, width)
     n_buckets = bucket_count(docs, total_bytes(texts) / _BYTES_PER_SCREENED_SHINGLE)
 
     def deal(batch: pa.RecordBatch) -> tuple[np.ndarray, Entries]:
-        hashes, offsets = sets_of(batch["text"])
+        hashes, offsets = _sets(batch["text"], width)
         digests = b"".join(xxh3_128_digest(hashes[a:b]) for a, b in pairwise(offsets.tolist()))
         lower, lower_offsets = select(hashes, offsets, hashes < 0)
         # A shingle that two documents of the batch share is sent once, and for neither of them.
@@ -106,14 +103,8 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     )
 
 
-def _set_maker(spark: SparkSession, width: int) -> Callable[[pa.Array], Ragged]:
-    words_of = per_worker(spark, lambda: word_hashes(spaced_words))
-
-    def sets_of(texts: pa.Array) -> Ragged:
-        hashes, offsets = shingle_hashes(*words_of()(texts), width, keep_short=True)
-        return distinct_in_rows(hashes.view(np.int64), offsets)
-
-    return sets_of
+def _sets(texts: pa.Array, width: int) -> Ragged:
+    return distinct_in_rows(*shingle_hashes(spaced_words(as_bytes(texts)), width, keep_short=True))
 
 
 def _first_and_alone(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

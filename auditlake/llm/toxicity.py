@@ -9,12 +9,10 @@ never negative, so harmless padding cannot cancel an insult.
 from __future__ import annotations
 
 import re
-from array import array
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import product
+from itertools import permutations, product
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +22,14 @@ from pyspark.sql import functions as F
 from auditlake.llm.arrays import (
     Ragged,
     balanced_batches,
-    distinct_in_rows,
     from_lists,
     owners,
+    run_starts,
+    scramble,
     to_lists,
 )
-from auditlake.llm.segments import SegmentMap, plain_words
-from auditlake.llm.tasks import over_texts, per_worker, utf8
+from auditlake.llm.tasks import over_texts, utf8
+from auditlake.llm.words import as_bytes, eight_bytes, plain_word_list, plain_words
 from auditlake.workspace import Scratch
 
 # Terms that can stand in for one another; each group starts with a word that names no group.
@@ -43,7 +42,8 @@ IDENTITY_TERMS = (
      "lesbian", "bisexual", "queer", "transgender", "disabled", "blind", "deaf", "elderly"),
 )
 
-_PREFIX_LENGTHS = (3, 4, 5, 6, 7)
+_PREFIX_BYTES = range(4, 13)
+_FILTER_BITS = 18
 _SENTENCE_END = re.compile(rb"[.!?\n]+")
 _L1, _L2 = 0.15, 0.005
 _TOLERANCE = 1e-4
@@ -80,8 +80,7 @@ def fit_toxicity(
     scratch = Scratch(docs.sparkSession, "toxicity")
     sample = scratch.store(_labelled_sample(docs, labels, max_rows))
     features = _telling_features(sample, max_features)
-    numbered = per_worker(docs.sparkSession, _feature_numbers, features)
-    held = over_texts(lambda texts: to_lists(*distinct_in_rows(*numbered()(texts))), "array<short>")
+    held = over_texts(lambda texts: to_lists(*_held(as_bytes(texts), features)), "array<short>")
     inputs = [_log_length().alias("length"), held("text").alias("held")]
     examples = sample.select("doc_id", "toxic", *inputs).toArrow().sort_by("doc_id")
     penalty = pairing * _pairing_penalty(sample, features, identity_terms)
@@ -102,10 +101,9 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
 
     Nothing but the text is read, so equal texts tie. A null text scores as an empty one.
     """
-    numbered = per_worker(docs.sparkSession, _feature_numbers, model.features)
 
     def evidence(texts: pa.Array) -> pa.Array:
-        numbers, offsets = distinct_in_rows(*numbered()(texts))
+        numbers, offsets = _held(as_bytes(texts), model.features)
         return pa.array(np.bincount(owners(offsets), model.weights[numbers], len(texts)))
 
     words = over_texts(evidence, "double")(utf8())
@@ -139,45 +137,55 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
-def _word_features(word: bytes) -> list[int]:
-    letters = word.decode()
-    starts = [letters[:length].encode() for length in _PREFIX_LENGTHS if length <= len(letters)]
-    return [crc32(word + b" "), *map(crc32, starts)]
-
-
-def _text_features(text: bytes) -> list[int]:
-    return [feature for word in plain_words(text) for feature in _word_features(word)]
-
-
-def _feature_numbers(features: np.ndarray) -> SegmentMap:
-    """Maps texts to the places in ``features`` of those that they hold."""
-    places = {feature: place for place, feature in enumerate(features.tolist())}
-
-    def convert(segment: bytes) -> bytes:
-        return array("h", [places[f] for f in _text_features(segment) if f in places]).tobytes()
-
-    return SegmentMap(lambda segments: map(convert, segments), np.int16)
+def _features(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """32-bit hashes of all words, then of their first bytes by length; each with its text."""
+    words = plain_words(texts)
+    rows, lengths, loads = owners(words.offsets), words.lengths, eight_bytes(words.content)
+    yield words.hashes()[0] >> 32, rows
+    head, tail = loads[words.starts], loads[words.starts + 8]
+    for n_bytes in _PREFIX_BYTES:
+        long_enough = np.flatnonzero(lengths >= n_bytes)
+        rows, lengths, head, tail = (part[long_enough] for part in (rows, lengths, head, tail))
+        if n_bytes <= 8:
+            prefixes = head << 8 * (8 - n_bytes)
+        else:
+            prefixes = scramble(head) + (tail << 8 * (16 - n_bytes))
+        yield scramble(prefixes) >> 32, rows
+
+
+def _held(texts: Sequence[bytes], features: np.ndarray) -> Ragged:
+    """For each text, the places in the sorted ``features`` of those that it holds."""
+    maybe = np.zeros(1 << _FILTER_BITS, bool)
+    maybe[features >> (32 - _FILTER_BITS)] = True
+    found = []
+    for hashes, rows in _features(texts):
+        hashes = hashes.view(np.int64)
+        hits = np.flatnonzero(maybe[hashes >> (32 - _FILTER_BITS)])
+        places = np.searchsorted(features, hashes[hits])
+        found.append((rows[hits] << 16 | places)[features.take(places, mode="clip") == hashes[hits]])
+    pairs = np.unique(np.concatenate(found))
+    return pairs & 0xFFFF, np.searchsorted(pairs >> 16, np.arange(len(texts) + 1))
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose share of toxic documents is most surely above that of the rest."""
+    """The features whose share of toxic documents is most surely above that of the rest, sorted."""
     if not 0 < max_features < 1 << 15:
         raise ValueError("max_features must be between 1 and 32,767.")
 
-    def build() -> SegmentMap:
-        return SegmentMap(
-            lambda segments: (array("I", _text_features(s)).tobytes() for s in segments), np.uint32
-        )
-
-    features_of = per_worker(sample.sparkSession, build)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in balanced_batches(batches, "text"):
-            features, offsets = distinct_in_rows(*features_of()(batch["text"]))
-            toxic = np.repeat(batch["toxic"].to_numpy(), np.diff(offsets)) > 0
-            distinct, n_docs = np.unique(features, return_counts=True)
-            n_toxic = np.bincount(np.searchsorted(distinct, features[toxic]), None, len(distinct))
-            yield pa.record_batch({"feature": distinct.astype(np.int64), "n": n_docs, "k": n_toxic})
+            found = _features(as_bytes(batch["text"]))
+            pairs = np.sort(np.concatenate([h << 32 | rows.view(np.uint64) for h, rows in found]))
+            pairs = pairs[run_starts(pairs)]
+            toxic = batch["toxic"].to_numpy()[pairs & 0xFFFFFFFF].astype(np.int64)
+            firsts = np.flatnonzero(run_starts(pairs >> 32))
+            yield pa.record_batch(
+                {
+                    "feature": (pairs[firsts] >> 32).view(np.int64),
+                    "n": np.diff(firsts, append=len(pairs)),
+                    "k": np.add.reduceat(toxic, firsts),
+                }
+            )
 
     base_rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
     n, k = F.col("n"), F.col("k")
@@ -191,7 +199,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
         .orderBy(F.desc(surely), "feature")
         .limit(max_features)
     )
-    return np.array([row.feature for row in best.collect()], np.int64)
+    return np.array(sorted(row.feature for row in best.collect()), np.int64)
 
 
 def _pairing_penalty(
@@ -201,40 +209,36 @@ def _pairing_penalty(
 
     Each mention of a term in a sentence counts once, shared among its possible replacements.
     """
-    places = {feature: place for place, feature in enumerate(features.tolist())}
-    swaps: dict[bytes, list[bytes]] = {}
+    swaps: dict[str, list[str]] = {}
     for group in identity_terms:
-        for term, other in product([term.casefold().encode() for term in group], repeat=2):
-            if term != other:
-                swaps.setdefault(term, []).append(other)
-
-    def known(words: Sequence[bytes]) -> set[int]:
-        return {places[f] for word in words for f in _word_features(word) if f in places}
-
-    def add_sentence(words: set[bytes], totals: Counter) -> None:
-        for term in words & swaps.keys():
-            rest = known(list(words - {term}))
-            for other in swaps[term]:
-                before, after = known([term]) - rest, known([other]) - rest
-                change = [(p, 1) for p in before - after] + [(p, -1) for p in after - before]
-                for (row, row_sign), (column, column_sign) in product(change, repeat=2):
-                    totals[row, column] += row_sign * column_sign / len(swaps[term])
-
-    def build() -> SegmentMap:
-        return SegmentMap(
-            lambda segments: (b"\1" * any(w in swaps for w in plain_words(s)) for s in segments),
-            np.uint8,
-        )
-
-    mentions_of = per_worker(sample.sparkSession, build)
+        for term, other in permutations([term.casefold() for term in group], 2):
+            swaps.setdefault(term, []).append(other)
+
+    def feature_sets(texts: list[str]) -> list[set[int]]:
+        places, offsets = _held([text.encode() for text in texts], features)
+        return [set(part.tolist()) for part in np.split(places, offsets[1:-1])]
+
+    of_term = dict(zip(swaps, feature_sets(list(swaps))))
+    term_hashes = plain_words([term.encode() for term in swaps]).hashes()[0]
+
+    def mentions(texts: list[bytes]) -> Iterator[tuple[str, str]]:
+        """Each identity term in a sentence, and the rest of that sentence."""
+        hashes, offsets = plain_words(texts).hashes()
+        for row in np.unique(owners(offsets)[np.isin(hashes, term_hashes)]):
+            for sentence in _SENTENCE_END.split(texts[row]):
+                words = set(plain_word_list(sentence))
+                yield from ((term, " ".join(words - {term})) for term in words & swaps.keys())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Counter = Counter()
         for batch in balanced_batches(batches, "text"):
-            mentions_any = np.diff(mentions_of()(batch["text"])[1]) > 0
-            for text in batch["text"].filter(mentions_any).to_pylist():
-                for sentence in _SENTENCE_END.split(text):
-                    add_sentence(set(plain_words(sentence)), totals)
+            found = list(mentions(as_bytes(batch["text"])))
+            for (term, _), rest in zip(found, feature_sets([rest for _, rest in found])):
+                for other in swaps[term]:
+                    before, after = of_term[term] - rest, of_term[other] - rest
+                    change = [(p, 1) for p in before - after] + [(p, -1) for p in after - before]
+                    for (row, row_sign), (column, column_sign) in product(change, repeat=2):
+                        totals[row, column] += row_sign * column_sign / len(swaps[term])
         if totals:
             rows, columns = zip(*totals)
             yield pa.record_batch({"row": rows, "column": columns, "value": [*totals.values()]})
