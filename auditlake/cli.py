@@ -18,14 +18,21 @@ from auditlake.operators.relational import with_row_key
 from auditlake.plans.child_tables import write_all_tables
 from auditlake.plans.convert import TABLE_FOLDER, logs_to_table
 from auditlake.plans.crawl import FLAT_TABLE, crawl_flat_folder, describe_flat_table
+from auditlake.plans.flat_sql import query_flat_files
 from auditlake.plans.flat_table import FlatTable
+from auditlake.plans.foreign_parquet import crawl_foreign_folder, profile_written
+from auditlake.plans.incremental import convert_new_files
 from auditlake.plans.normalize import flat_folder, normalize_folder
+from auditlake.plans.retention import apply_retention
 from auditlake.session import build_session
 from auditlake.sources.flat_files import read_flat_files
-from auditlake.streaming.conversion import convert_new_files
+from auditlake.sources.snapshots import SnapshotTable
+from auditlake.streaming.buckets import clean_announced_versions, convert_journalled_files, journal
 
 Report = Callable[[SparkSession, str], DataFrame]
 
+_NOTICES = "received_at timestamp_ntz, payload string"
+
 
 def clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the log files of a bucket into <lake>/flatfiles, and count the files by status."""
@@ -33,6 +40,14 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return report.groupBy("status").count()
 
 
+def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean log objects as their notices arrive, each within the bucket that its notice names."""
+    notices = spark.readStream.schema(_NOTICES).parquet(args.notices)
+    stream = clean_announced_versions(notices, args.buckets, args.lake, _cleaning(args), args.every)
+    stream.awaitTermination()
+    return journal(spark, args.lake).groupBy("bucket", "status").count()
+
+
 def crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish <lake>/flatfiles as a table, and show the type of each top-level field."""
     crawl_flat_folder(spark, flat_folder(args.lake), args.table)
@@ -40,11 +55,12 @@ def crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Add the new files of <lake>/flatfiles to <lake>/parquettrails, and publish that table."""
+    """Add the new and replaced flat files to <lake>/parquettrails, and publish that table."""
     table = FlatTable(spark, f"{args.lake}/{TABLE_FOLDER}")
-    stream = convert_new_files(flat_folder(args.lake), table, args.table, every=args.every)
-    stream.awaitTermination()
-    table.publish(args.table)
+    if args.buckets:
+        convert_journalled_files(args.buckets, args.lake, table, args.table)
+    else:
+        convert_new_files(flat_folder(args.lake), table, args.table)
     return spark.table(args.table).groupBy("batch_id").count()
 
 
@@ -67,6 +83,23 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.query)
 
 
+def peek(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Crawl <lake>/flatfiles, and answer a SQL query over them without converting anything."""
+    return query_flat_files(spark, flat_folder(args.lake), args.table, args.query)
+
+
+def adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the Parquet batches of other writers as one table, and show its columns."""
+    return profile_written(spark, args.name, crawl_foreign_folder(spark, args.folder, args.name))
+
+
+def expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move events before the cutoff to an archive, unless their labels call them suspicious."""
+    table = SnapshotTable(spark, args.events, day_of="event_time")
+    apply_retention(table, args.archive, spark.read.parquet(args.labels), args.cutoff)
+    return table.read().groupBy().count()
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one report or model on a folder of tables."""
     return available_reports()[args.name](spark, args.data_dir)
@@ -109,7 +142,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="write the result to this new Parquet folder")
         return command
 
-    for command in (add(clean, "bucket", "lake"), add(run, "bucket", "lake", table=TABLE_FOLDER)):
+    watching = add(watch, "notices", "buckets", "lake")
+    watching.add_argument("--every", help='keep running, and look this often, such as "1 minute"')
+    running = add(run, "bucket", "lake", table=TABLE_FOLDER)
+    for command in (add(clean, "bucket", "lake"), watching, running):
         command.add_argument("--prefix", help="take all objects whose key starts like this")
         for flag, meaning in (
             ("--drop-any-case", "drop the unwanted fields in mixed-case spellings too"),
@@ -119,10 +155,13 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(flag, action="store_true", help=meaning)
     add(crawl, "lake", table=FLAT_TABLE)
     add(convert, "lake", table=TABLE_FOLDER).add_argument(
-        "--every", help='keep running, and look for files this often, such as "5 minutes"'
+        "--buckets", help="convert what watch has cleaned in these buckets, like s3a://{bucket}"
     )
     add(split, "lake", "target")
     add(sql, "lake", "query", table=TABLE_FOLDER)
+    add(peek, "lake", "query", table=FLAT_TABLE)
+    add(adopt, "folder", "name")
+    add(expire, "events", "archive", "labels", "cutoff")
     command = add(report)
     names = sorted(available_reports())
     command.add_argument("name", choices=names, metavar="name", help=", ".join(names))

@@ -30,8 +30,14 @@ _NEXT_KEY = rf'\G(?:(?>[^"]+)|{_STRING}(?!{_COLON}))*+({_STRING})'
 _STRETCH_OR_DIRTY_KEY = rf'(?:(?>[^"]+)|"(?>\w*)"|{_STRING}(?!{_COLON}))++|{_STRING}|(?s:.+)'
 _NEXT_FRAGILE_NUMBER = rf'\G((?:(?>[^"\d-]+)|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})'
 _ASCII_STRETCH_OR_CHARACTER = r'(?:(?>[ -\[\]-~]+)|\\["\\bfnrt])++|\\u....|\\/|(?s:.)'
+_NEXT_SURROGATE = r"\G((?:(?>[^\\]+)|\\(?!u[dD][89a-fA-F]).)*+)\\"
+
+# The limits of the JSON parser inside Spark.
+_LONGEST_STRING = 20_000_000
+_DEEPEST_NESTING = 1000
 
 _NUMBER_MARK = uuid.uuid4().hex
+_BACKSLASH_MARK = uuid.uuid4().hex
 
 # The characters that JSON writes with a short escape, by UTF-16 code unit.
 _SHORT_ESCAPES = {
@@ -101,6 +107,14 @@ def nesting_depth(text: Column) -> Column:
     return F.aggregate(F.split(brackets, ""), start, step, lambda state: state["most"])
 
 
+def exceeds_parser(text: Column) -> Column:
+    """Whether complete-looking JSON has a longer string or is deeper than Spark's parser takes."""
+    strings, bare = F.regexp_extract_all(text, F.lit(_STRING), 0), without_strings(text)
+    has_long_string = F.exists(strings, lambda string: F.length(string) > _LONGEST_STRING)
+    is_balanced = F.regexp_count(bare, F.lit(r"[\[{]")) == F.regexp_count(bare, F.lit(r"[\]}]"))
+    return is_balanced & (has_long_string | (nesting_depth(text) > _DEEPEST_NESTING))
+
+
 def shape_of(text: Column) -> Column:
     """Replace the usual member values by a short stand-in of the same kind.
 
@@ -194,8 +208,11 @@ class NestedFields:
 
         if not self.pairs:
             return record
-        members = members_at(F.try_parse_json(_shield_numbers(record)))
+        # A parser would turn half a surrogate pair into a question mark.
+        shielded = F.regexp_replace(record, _NEXT_SURROGATE, f"$1{_BACKSLASH_MARK}")
+        members = members_at(F.try_parse_json(_shield_numbers(shielded)))
         pruned = let(F.to_json(F.transform_values(members, prune)), _unshield_numbers)
+        pruned = F.replace(pruned, F.lit(_BACKSLASH_MARK), F.lit("\\"))
         return F.coalesce(F.when(self._may_occur_in(record), pruned), record)
 
     def _fold(self, key: Column) -> Column:

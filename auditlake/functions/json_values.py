@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from auditlake.functions.expressions import let
+from auditlake.functions.expressions import let, quote_text
 
 SCALAR_TYPES = {"boolean": "boolean", "double": "double", "long": "bigint", "string": "string"}
 
@@ -53,6 +53,16 @@ def parse_strict(text: Column, data_type: str = "variant") -> Column:
     )
 
 
+def strict_object_sql(text: str, data_type: str) -> str:
+    """``parse_strict`` for objects only, as SQL that a view can hold."""
+    parsed = f"try_parse_json(concat('[', {text}, ',\"{_END_MARK}\"]'))"
+    is_whole = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'"
+    is_an_object = "try_variant_get(parsed, '$[0]', 'struct<>') IS NOT NULL"
+    value = f"try_variant_get(parsed, '$[0]', {quote_text(data_type)})"
+    checked = f"IF({is_whole} AND {is_an_object}, {value}, NULL)"
+    return f"transform(array({parsed}), parsed -> {checked})[0]"
+
+
 def opens_object(text: Column) -> Column:
     """Whether ``text`` begins like a JSON object."""
     return text.rlike(r"\A[ \t\r\n]*+\{")

@@ -74,8 +74,13 @@ def flat_file_name(key: Column, first_line: Column | None = None) -> Column:
 
 def key_of_flat_file(uri: Column) -> Column:
     """The key behind a flat file's URI; the inverse of ``flat_file_name``."""
-    name = F.substring_index(F.replace(uri, F.lit(_NAME_CONTINUES), F.lit("")), "/", -1)
-    return _percent_decode(_percent_decode(F.regexp_replace(name, _NAME_ENDING, "")))
+    return _percent_decode(key_of_flat_name(uri))
+
+
+def key_of_flat_name(path: Column) -> Column:
+    """The same for a plain path, which is not escaped a second time as a URI is."""
+    name = F.substring_index(F.replace(path, F.lit(_NAME_CONTINUES), F.lit("")), "/", -1)
+    return _percent_decode(F.regexp_replace(name, _NAME_ENDING, ""))
 
 
 def first_line_of_flat_file(uri: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.events import first_deliveries
 from auditlake.sources.tables import read_table
-from auditlake.workspace import checkpointed, stored
+from auditlake.workspace import checkpointed, measured, stored
 
 WILDCARD = "<*>"
 
@@ -16,20 +16,18 @@ _WORD = r"""(?:"[^"]*+"|'[^']*+'(?!\w)|\S)++"""
 _PLAINLY_A_VALUE = r"""\A["']|\d|\w[:/@=]\w|\w\.\w+\.\w"""
 
 
-def learn_templates(
-    events: DataFrame, min_variants: int = 3, passes: int = 2, new_days: int = 7
-) -> DataFrame:
+def learn_templates(events: DataFrame, min_variants: int = 3, new_days: int = 7) -> DataFrame:
     """Count failed events by error code and message template.
 
     Words that are plainly values become wildcards first. Then each pass finds the positions at
     which otherwise equal messages differ in ``min_variants`` ways, or at which one of them has
-    a wildcard already. Messages are matched by hashes, never compared in pairs. A template
-    ``is_new`` if it first occurred in the last ``new_days`` days that have a message.
+    a wildcard already, until nothing changes. Messages are matched by hashes, never compared in
+    pairs. A template ``is_new`` if it first occurred in the last ``new_days`` days with a message.
     """
     message, happened = F.col("error_message"), F.col("event_time")
     failures = first_deliveries(events, "error_code", message, happened, where=message.rlike(r"\S"))
     words = F.regexp_extract_all(message, F.lit(_WORD), 0)
-    templates = _merged(
+    templates, n_literal = _merged(
         failures.select(
             "error_code",
             F.transform(
@@ -41,8 +39,10 @@ def learn_templates(
             message.alias("example"),
         )
     )
-    for _ in range(passes):
-        templates = _merged(_generalized(templates, min_variants))
+    n_before = None
+    while n_literal != n_before:
+        n_before = n_literal
+        templates, n_literal = _merged(_generalized(templates, min_variants))
 
     last_day = templates.agg(F.max("last_seen").cast("date")).scalar()
     return templates.select(
@@ -56,15 +56,15 @@ def learn_templates(
     )
 
 
-def _merged(templates: DataFrame) -> DataFrame:
-    return checkpointed(
-        templates.groupBy("error_code", "words").agg(
-            F.sum("n_events").alias("n_events"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min("example").alias("example"),
-        )
+def _merged(templates: DataFrame) -> tuple[DataFrame, int]:
+    """Equal templates as one, and how many words of them all are not wildcards."""
+    merged = templates.groupBy("error_code", "words").agg(
+        F.sum("n_events").alias("n_events"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.min("example").alias("example"),
     )
+    return measured(checkpointed, merged, F.sum(F.size(F.array_remove("words", WILDCARD))))
 
 
 def _generalized(templates: DataFrame, min_variants: int) -> DataFrame:

@@ -7,22 +7,23 @@ Only the distinct shapes are parsed and unfolded, so a census costs little more
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.functions.expressions import any_of
 from auditlake.functions.json_text import shape_of
 from auditlake.operators.nodes import greatest_depth, walk
 from auditlake.operators.schema import Field, Keys
 from auditlake.workspace import checkpointed, measured
 
-# Keys that are data, such as tags, can make the fields endless. This many get columns.
-MAX_FIELDS = 5000
+# Neither number limits what is kept. Beyond them, values are stored by path and not as columns.
+FIELDS_PER_OBJECT = 2000
+NESTED_LEVELS = 24
 
-
-class TooManyFields(ValueError):
-    """The records have more fields than one schema may hold."""
+_OBJECTS_OPENED_AT_ONCE = 100
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class Shapes:
@@ -39,7 +40,7 @@ class Shapes:
             lines.groupBy(*by, shape_of(F.col("line")).alias("line"))
             .agg(F.count("*").alias("weight"), *aggregates)
             # Shapes are few in bytes but costly to unfold; left alone, they would share one task.
-            .repartition(lines.sparkSession.sparkContext.defaultParallelism)
+            .repartition(_n_tasks(lines))
             .withColumn("shape_id", F.monotonically_increasing_id())
         )
         self.rows, self._depth = measured(checkpointed, shapes, greatest_depth())
@@ -66,52 +67,86 @@ def find_fields(lines: DataFrame, into_arrays: bool = True) -> DataFrame:
     )
 
 
-def extend_schema(schema: Field, fields: DataFrame, max_fields: int = MAX_FIELDS) -> bool:
-    """Add the ``find_fields`` to ``schema``, and return whether all of them found room.
+def extend_schema(
+    schema: Field, fields: DataFrame, limit: int = FIELDS_PER_OBJECT, levels: int = NESTED_LEVELS
+) -> None:
+    """Add the ``find_fields`` to ``schema``, except for those under its open fields.
 
-    No more than ``max_fields`` ever leave the cluster: those already known, then the commonest.
+    An object becomes open when it would hold over ``limit`` fields, not counting those in objects
+    that are so large themselves; so does a container ``levels`` deep. Its siblings go on taking
+    new fields. The keys under an open field never leave the cluster.
     """
     known = {keys for keys, _ in schema.descendants()}
-    found = _kinds_by_keys(fields.limit(max_fields + 1))
-    complete = len(found) <= max_fields and len(found.keys() - known) <= _room(known, max_fields)
-    if not complete:
-        found = _kinds_by_keys(_most_needed(fields, known, max_fields))
+    fields = fields.where(F.size("keys") <= levels)
+    found = _kinds_by_keys(_outside_open_fields(fields, schema).limit(limit + 1))
+    if len(found.keys() | known) > limit and (len(found) > limit or found.keys() - known):
+        fields = checkpointed(fields)
+        while _open_crowded_objects(schema, _outside_open_fields(fields, schema), limit):
+            pass
+        found = _kinds_by_keys(_outside_open_fields(fields, schema))
     for keys in sorted(found, key=lambda keys: [(key is None, key or "") for key in keys]):
-        schema.add(keys, found[keys])
-    return complete
+        field = schema.add(keys, found[keys])
+        field.is_open |= len(keys) == levels and not field.kinds.isdisjoint(("array", "struct"))
 
 
 def discover_schema(
     lines: DataFrame,
-    max_fields: int = MAX_FIELDS,
+    limit: int = FIELDS_PER_OBJECT,
     reserved: Sequence[str] = (),
     into_arrays: bool = True,
 ) -> Field:
-    """The whole schema of ``lines``. No field is given one of the ``reserved`` names."""
+    """The schema of ``lines``, as ``extend_schema`` finds it. No field gets a ``reserved`` name."""
     schema = Field.record(reserved)
-    if not extend_schema(schema, find_fields(lines, into_arrays), max_fields):
-        raise TooManyFields(
-            f"The records have more than {max_fields} fields. Raise max_fields, or find the "
-            "objects whose keys are data with reports.fields.object_profiles."
-        )
+    extend_schema(schema, find_fields(lines, into_arrays), limit)
     return schema
 
 
-def _kinds_by_keys(fields: DataFrame) -> dict[Keys, list[str]]:
-    return {tuple(row["keys"]): row["kinds"] for row in fields.collect()}
+def _n_tasks(lines: DataFrame) -> int:
+    spark = lines.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
-def _room(known: Collection[Keys], max_fields: int) -> int:
-    return max(max_fields - len(known), 0)
+def _kinds_by_keys(fields: DataFrame) -> dict[Keys, list[str]]:
+    return {tuple(row["keys"]): row["kinds"] for row in fields.collect()}
 
 
-def _most_needed(fields: DataFrame, known: Collection[Keys], max_fields: int) -> DataFrame:
-    paths = F.from_json(F.lit(json.dumps(list(known))), "array<array<string>>")
-    known_fields = fields.sparkSession.range(1).select(F.explode(paths).alias("keys"))
-    fields = checkpointed(fields)
-    commonest_new = (
-        fields.join(known_fields, "keys", "anti")
-        .orderBy(F.desc("n_values"), F.size("keys"), "keys")
-        .limit(_room(known, max_fields))
+def _literal(value: list, data_type: str) -> Column:
+    """A long list reaches the JVM in one call as JSON."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def _outside_open_fields(fields: DataFrame, schema: Field) -> DataFrame:
+    def is_unknown_below(keys: Keys, field: Field) -> Column:
+        is_below = F.slice("keys", 1, len(keys)) == _literal(list(keys), "array<string>")
+        members = _literal(list(field.members), "array<string>")
+        is_known = F.array_contains(members, F.get("keys", len(keys))).eqNullSafe(True)
+        return is_below & (F.size("keys") > len(keys)) & ~is_known
+
+    return fields.where(~any_of(is_unknown_below(*pair) for pair in schema.open_fields()))
+
+
+def _open_crowded_objects(schema: Field, fields: DataFrame, limit: int) -> bool:
+    """Open the outermost objects that hold too many fields, and tell whether there were any."""
+    paths = "array<array<string>>"
+    known = [keys for keys, _ in schema.descendants()]
+    known_fields = fields.sparkSession.range(1).select(F.explode(_literal(known, paths)))
+    depth, count = F.size("keys"), F.col("count")
+    above = F.transform(F.sequence(F.lit(0), depth - 1), lambda n: F.slice("keys", 1, n))
+    every_field = fields.select("keys").union(known_fields).distinct()
+    sizes = every_field.select(F.explode(above).alias("keys")).groupBy("keys").count()
+    large = sizes.where(count > limit)
+    not_the_parents = large.where(depth > 0).select(F.slice("keys", 1, depth - 1), -count)
+    is_open = F.array_contains(_literal([k for k, _ in schema.open_fields()], paths), F.col("keys"))
+    crowded = (
+        large.union(not_the_parents)
+        .groupBy("keys")
+        .agg(F.sum(count).alias("count"))
+        .where((count > limit) & ~is_open)
+        .orderBy(depth, "keys")
+        .limit(_OBJECTS_OPENED_AT_ONCE)
     )
-    return fields.join(known_fields, "keys", "semi").unionByName(commonest_new)
+    found = [row["keys"] for row in crowded.collect()]
+    for keys in found:
+        if len(keys) == len(found[0]):
+            schema.add(keys, ()).is_open = True
+    return bool(found)

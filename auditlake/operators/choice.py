@@ -11,7 +11,7 @@ the schema, so they are put together as SQL text, which reaches the JVM in one c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from auditlake.functions.json_values import (
     VARIANT_TYPE_PATTERNS,
     opens_object,
     parse_strict,
+    strict_object_sql,
 )
 from auditlake.operators.schema import Field
 
@@ -29,12 +30,14 @@ from auditlake.operators.schema import Field
 _NO_MEMBERS = "`~none`:string"
 # The type of array elements that the schema knows nothing about; casting to it reads no value.
 _UNREAD = f"struct<{_NO_MEMBERS}>"
+_CONTAINERS = {"array": "array<variant>", "struct": "map<string,variant>"}
 
 
 def resolve_choices(lines: DataFrame, schema: Field) -> DataFrame:
     """Keep the rows whose ``line`` is a JSON object, and add it as the typed struct ``record``.
 
-    In it, each choice is a struct with one field per kind.
+    In it, each choice is a struct with one field per kind. An open object is a map, and an open
+    array an array, of such structs with a field for every kind; containers there stay variants.
     """
     return _cast_records(lines, schema).withColumn("record", F.expr(_resolve("record", schema)))
 
@@ -64,6 +67,50 @@ def resolve_leaves(lines: DataFrame, schema: Field) -> tuple[DataFrame, list[str
     return _cast_records(lines, schema).selectExpr("*", *object_branches), values
 
 
+def typed_select(schema: Field, table: str, text: str) -> str:
+    """SQL for the records in the column ``text`` of ``table``, typed as by ``resolve_choices``.
+
+    Each top-level field is a column. If the top-level keys are data, there is one, ``record``.
+    """
+    parsed = strict_object_sql(text, _cast_type(schema, "struct", renamed=False))
+    cast = f"CAST({parsed} AS {_cast_type(schema, 'struct', renamed=True)})"
+    records = f"SELECT * FROM (SELECT explode(array({cast})) AS record FROM {table})"
+    columns = [
+        f"{_resolve(f'record.{quote_name(member.name)}', member)} AS {quote_name(member.name)}"
+        for member in schema.members.values()
+    ] or [f"{_resolve('record', schema)} AS record"]
+    return f"SELECT {', '.join(columns)} FROM ({records}) WHERE record IS NOT NULL"
+
+
+def typed_path(schema: Field, keys: Sequence[str | None], kind: str, element: str = "") -> str:
+    """SQL for the value of one kind at ``keys`` in a row of ``typed_select``; null if none can be.
+
+    After a step into an array, the way goes on from ``element``, which the query has to supply.
+    """
+    wanted = [*("array" if key is None else "struct" for key in keys[1:]), kind]
+    field: Field | None = schema
+    value = "record" if schema.is_open else ""
+    for key, step_kind in zip(keys, wanted):
+        if field is None or field.is_open:
+            value = element if key is None else f"{value}[{quote_text(key)}]"
+            value = f"{value}.{quote_name(step_kind)}" if field else _any(value, step_kind)
+            field = None
+            continue
+        field = field.element if key is None else field.members.get(key)
+        if field is None or step_kind not in field.kinds:
+            return f"CAST(NULL AS {SCALAR_TYPES.get(kind, 'array<string>')})"
+        value = element if key is None else f"{value}.{quote_name(field.name)}".removeprefix(".")
+        value = f"{value}.{quote_name(step_kind)}" if field.is_choice else value
+    return value
+
+
+def _any(variant: str, kind: str) -> str:
+    """SQL for a variant of which nothing is known, if it is of this kind."""
+    if kind in SCALAR_TYPES:
+        return _branch(variant, Field(), kind)
+    return f"try_variant_get({variant}, '$', '{_CONTAINERS[kind]}')"
+
+
 def _cast_records(lines: DataFrame, schema: Field) -> DataFrame:
     line = F.col("line")
     parsed = parse_strict(line, _cast_type(schema, "struct", renamed=False))
@@ -76,6 +123,8 @@ def _cast_type(field: Field, kind: str, renamed: bool) -> str:
 
     A variant is cast by JSON key, in exact case. A second cast, by position, then renames.
     """
+    if _is_keyed_by_data(field, kind):
+        return _CONTAINERS[kind]
     if kind == "struct":
         members = (
             f"{quote_name(member.name if renamed else key)}:{_field_type(member, renamed)}"
@@ -87,6 +136,10 @@ def _cast_type(field: Field, kind: str, renamed: bool) -> str:
     return SCALAR_TYPES[kind]
 
 
+def _is_keyed_by_data(field: Field, kind: str) -> bool:
+    return field.is_open and (kind == "array" or (kind == "struct" and not field.members))
+
+
 def _field_type(field: Field, renamed: bool) -> str:
     if field.is_choice:
         return "variant"
@@ -115,6 +168,11 @@ def _resolve(value: str, field: Field) -> str:
 
 
 def _resolve_inside(value: str, field: Field, kind: str) -> str:
+    if _is_keyed_by_data(field, kind):
+        branches = {name: _any("item", name) for name in sorted(SCALAR_TYPES | _CONTAINERS)}
+        each = "transform_values" if kind == "struct" else "transform"
+        arguments = "(_, item)" if kind == "struct" else "item"
+        return f"{each}({value}, {arguments} -> {_struct(branches)})"
     if kind == "array" and field.element and field.element.holds_choice:
         return f"transform({value}, element -> {_resolve('element', field.element)})"
     if kind == "struct" and any(member.holds_choice for member in field.members.values()):

@@ -15,6 +15,7 @@ from auditlake.functions.expressions import array_sum, let, once, split_lines
 from auditlake.functions.json_text import (
     NestedFields,
     elements_under,
+    exceeds_parser,
     objects_under,
     sanitize_keys,
     to_ascii_line,
@@ -75,7 +76,7 @@ def check_files(files: DataFrame, cleaning: Cleaning = Cleaning()) -> DataFrame:
     status: ``ok``; ``unreadable`` for a null body; else the fault of the first bad line, which
         is ``malformed_json``, ``duplicate_key`` (two keys of an object are equal once cleaned),
         ``bad_envelope`` (not an object with an array of objects under ``Records``) or
-        ``too_large``.
+        ``too_large`` (beyond what Spark can parse: in all, in one string or in depth).
     bad_line_no: that line, from 0.
     n_records: the number of records, 0 unless ok.
     records: their cleaned JSON in input order, null unless ok. It costs nothing if unused.
@@ -123,8 +124,9 @@ def _count_records(line: Column) -> Column:
 
 
 def _fault(raw_line: Column, cleaned_line: Column) -> Column:
+    invalid = "malformed_json"
     return (
-        F.when(~is_json(raw_line), "malformed_json")
+        F.when(~is_json(raw_line), F.when(exceeds_parser(raw_line), "too_large").otherwise(invalid))
         .when(F.octet_length(cleaned_line) > _LONGEST_LINE_BYTES, "too_large")
         .when(parse_strict(cleaned_line).isNull(), "duplicate_key")
         .otherwise("bad_envelope")

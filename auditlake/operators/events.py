@@ -10,7 +10,6 @@ from auditlake.functions.json_values import parse_object, string_at
 from auditlake.workspace import measured, stored
 
 ASSUME_ROLE = "AssumeRole"
-N_COPIES = "n_copies"
 
 _DELIVERY = ("event_id", "delivered_at")
 # Eight bytes each; about 100 MB as a hash table.
@@ -18,7 +17,7 @@ _MAX_BROADCAST_IDS = 2_000_000
 
 
 def first_deliveries(
-    events: DataFrame, *columns: Column | str, where: Column | None = None
+    events: DataFrame, *columns: Column | str, where: Column | None = None, distinct: bool = False
 ) -> DataFrame:
     """``event_id`` and ``columns`` from the earliest-delivered row of each event.
 
@@ -26,10 +25,10 @@ def first_deliveries(
     the other rows cannot be filtered out first; they cross the shuffle as just an id and a time.
     Copies are merged before the shuffle too, so an event delivered endlessly does no harm.
 
-    A table that was deduplicated already, and so has ``n_copies``, is only filtered.
+    A table that the caller knows to be ``distinct`` in ``event_id`` is only filtered.
     """
     where = F.lit(True) if where is None else where
-    if N_COPIES in events.columns:
+    if distinct:
         return events.where(where).select("event_id", *columns)
     return _earliest(events.select(*_DELIVERY, F.when(where, F.struct(*columns)).alias("row")))
 
@@ -40,8 +39,6 @@ def rare_first_deliveries(events: DataFrame, *columns: Column | str, where: Colu
     Those rows are read first, with the filter in the scan. If they are few enough to broadcast,
     only their own rival deliveries are shuffled, instead of the id of every row in the table.
     """
-    if N_COPIES in events.columns:
-        return first_deliveries(events, *columns, where=where)
     wanted = events.where(where).select(*_DELIVERY, F.struct(*columns).alias("row"))
     wanted, n_wanted = measured(stored, wanted, F.count("*"))
     rivals = events.where(~where.eqNullSafe(True)).select(*_DELIVERY)

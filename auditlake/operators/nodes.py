@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from auditlake.functions.json_text import nesting_depth
 from auditlake.functions.json_values import is_json, parse_object, scalar_kind
 from auditlake.workspace import checkpointed
 
+_FIRST_LEVELS = 8
 _LEVELS_PER_STAGE = 16
 
 # For each form of address: that of the record, of a member and of an array element.
@@ -56,8 +59,9 @@ def walk(
     location: the same with indexes, like ``resources[0].labels[2]``.
     keys: the keys as an array, with null for each step into an array.
 
-    The walk is one generator per level, in a single stage without a shuffle. If the caller does
-    not know the ``greatest_depth`` of the lines, an extra pass measures it.
+    The walk is one generator per level, without a shuffle. After the first few levels only the
+    containers that are still unopened go on, so a deep record costs the others nothing more. If
+    the caller does not know the ``greatest_depth`` of the lines, an extra pass measures it.
     """
     if depth is None:
         depth = lines.agg(greatest_depth()).first()[0]
@@ -86,11 +90,16 @@ def walk(
     n_elements = "array_size(_elements)" if into_arrays else "NULL"
     n_children = f"coalesce(array_size(map_keys(_members)), {n_elements}, 0)"
     turns = F.expr(f"explode(sequence(-1, {n_children} - 1))")
+    unopened = F.expr("_members IS NOT NULL OR _elements IS NOT NULL")
+    finished = []
     for level in range(depth or 1):
-        if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = checkpointed(nodes)
+        if level % _LEVELS_PER_STAGE == _FIRST_LEVELS:
+            nodes = checkpointed(nodes) if finished else nodes
+            finished.append(nodes.where(~unopened))
+            nodes = nodes.where(unopened)
         nodes = nodes.withColumn("_turn", turns)
         nodes = (nodes if level else nodes.where("_turn >= 0")).selectExpr(*step)
+    nodes = reduce(DataFrame.union, [*finished, nodes])
     kind = F.coalesce("kind", scalar_kind(F.col("value")))
     return nodes.select(*kept, address, kind.alias("kind"), "value")
 

@@ -20,8 +20,6 @@ from auditlake.operators.schema import Field, Identity, Keys, Leaf
 
 ROOT_TABLE = "trail"
 ROW_KEY = "_row_key"
-# The text of a record, kept beside its columns if not all of its fields have one.
-UNSPLIT_RECORD = "_record"
 
 
 def with_row_key(lines: DataFrame, *position: str) -> DataFrame:
@@ -103,7 +101,7 @@ def _children(
     parents: DataFrame, field: Field, keys: Keys, names: tuple[str, ...]
 ) -> Iterator[ChildTable]:
     for array in field.leaves():
-        if array.kind != "array":
+        if array.kind != "array" or array.field.is_open:
             continue
         element = array.field.element or Field("val")
         element_keys = (*keys, *array.keys, None)

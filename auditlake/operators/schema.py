@@ -46,12 +46,15 @@ class Field:
     kinds: the kinds of its non-null values. With more than one, the field is a *choice*.
     members: the fields of its objects, by JSON key.
     element: the field for the elements of its arrays, if they were looked at.
+    is_open: it takes no further fields below it, as its keys are data or it lies very deep. The
+        values there are kept by path instead; see ``sparse``.
     """
 
     name: str = ""
     kinds: set[str] = field(default_factory=set)
     members: dict[str, Field] = field(default_factory=dict)
     element: Field | None = None
+    is_open: bool = False
     member_names: NameRegister = field(default_factory=NameRegister, compare=False, repr=False)
 
     @classmethod
@@ -76,16 +79,18 @@ class Field:
 
     @property
     def holds_choice(self) -> bool:
-        """Whether this field or any below it is a choice."""
-        return self.is_choice or any(child.is_choice for _, child in self.descendants())
+        """Whether this field or any below it is a choice, or is open and so can hold choices."""
+        fields = [self, *(child for _, child in self.descendants())]
+        return any(node.is_choice or node.is_open for node in fields)
 
-    def add(self, keys: Sequence[str | None], kinds: Iterable[str]) -> None:
-        """Note that values of these kinds occur at ``keys``; null steps into an array."""
+    def add(self, keys: Sequence[str | None], kinds: Iterable[str]) -> Field:
+        """Note that these kinds occur at ``keys`` and return that field; null enters an array."""
         node = self
         for key in keys:
             node.kinds.add("array" if key is None else "struct")
             node = node._child(key)
         node.kinds.update(kind for kind in kinds if kind != "null")
+        return node
 
     def _child(self, key: str | None) -> Field:
         if key is None:
@@ -98,10 +103,17 @@ class Field:
 
     def descendants(self, keys: Keys = ()) -> Iterator[tuple[Keys, Field]]:
         """Every field below this one with its keys, parents first and siblings as first seen."""
-        children = [*self.members.items(), *([(None, self.element)] if self.element else [])]
-        for key, child in children:
-            yield (*keys, key), child
-            yield from child.descendants((*keys, key))
+        pending = [(keys, self)]
+        while pending:
+            at, node = pending.pop()
+            if node is not self:
+                yield at, node
+            children = [*node.members.items(), *([(None, node.element)] if node.element else [])]
+            pending += [((*at, key), child) for key, child in reversed(children)]
+
+    def open_fields(self) -> list[tuple[Keys, Field]]:
+        """The open fields with their keys, this one included."""
+        return [(keys, node) for keys, node in [((), self), *self.descendants()] if node.is_open]
 
     def leaves(self) -> Iterator[Leaf]:
         """The columns that flattening this field gives. An array is a single column."""
@@ -120,28 +132,33 @@ class Field:
 
     def describe(self) -> str:
         """The field's type as text, such as ``choice<array<null>,long,struct<a:string>>``."""
-        alternatives = [self._describe(kind) for kind in sorted(self.kinds)]
-        if self.is_choice:
-            return f"choice<{','.join(alternatives)}>"
-        return alternatives[0] if alternatives else "null"
-
-    def _describe(self, kind: str) -> str:
+        texts: dict[int, str] = {}
+        for node in reversed([self, *(child for _, child in self.descendants())]):
+            alternatives = [node._describe(kind, texts) for kind in sorted(node.kinds)] or ["null"]
+            text = ",".join(alternatives)
+            texts[id(node)] = f"choice<{text}>" if node.is_choice else text
+        return texts[id(self)]
+
+    def _describe(self, kind: str, texts: dict[int, str]) -> str:
+        if self.is_open and kind in ("array", "struct"):
+            return "array<any>" if kind == "array" else "map<string,any>"
         if kind == "array":
-            return f"array<{self.element.describe() if self.element else 'null'}>"
+            return f"array<{texts[id(self.element)] if self.element else 'null'}>"
         if kind == "struct":
-            members = (f"{key}:{self.members[key].describe()}" for key in sorted(self.members))
+            members = (f"{key}:{texts[id(self.members[key])]}" for key in sorted(self.members))
             return f"struct<{','.join(members)}>"
         return kind
 
     def to_json(self) -> list:
         """A form for storage that ``from_json`` turns into the same fields with the same names."""
-        return [[list(keys), sorted(child.kinds)] for keys, child in self.descendants()]
+        fields = [((), self), *self.descendants()]
+        return [[list(keys), sorted(node.kinds), node.is_open] for keys, node in fields]
 
     @classmethod
     def from_json(cls, entries: Iterable[Sequence], reserved: Iterable[str] = ()) -> Field:
         schema = cls.record(reserved)
-        for keys, kinds in entries:
-            schema.add(keys, kinds)
+        for keys, kinds, *is_open in entries:
+            schema.add(keys, kinds).is_open = any(is_open)
         return schema
 
 

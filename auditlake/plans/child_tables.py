@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import SCALAR_TYPES, elements_at
-from auditlake.operators.census import MAX_FIELDS, Shapes, TooManyFields, extend_schema, find_fields
+from auditlake.operators.census import FIELDS_PER_OBJECT, Shapes, discover_schema
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.relational import (
     ROOT_TABLE,
     ROW_KEY,
-    UNSPLIT_RECORD,
     ChildTable,
     child_tables,
     count_values,
@@ -24,10 +23,14 @@ from auditlake.operators.relational import (
     flatten,
 )
 from auditlake.operators.schema import Field, path_of
+from auditlake.operators.sparse import typed_values, values_under_open_fields
 from auditlake.plans.convert import TABLE_FOLDER, keyed_flat_lines, new_batch_id
 from auditlake.plans.flat_table import FlatTable
+from auditlake.sources.filesystem import exists
 from auditlake.workspace import concurrently, scratch_folder, stored
 
+SPARSE_TABLE = f"{ROOT_TABLE}~sparse"
+
 _ELEMENT_COLUMNS = "id string, index int, child_path string, kind string, n_values int, text string"
 
 
@@ -40,19 +43,22 @@ def table_folder(target: str, name: str) -> str:
 
 
 def write_all_tables(
-    lines: DataFrame, target: str, max_fields: int = MAX_FIELDS
+    lines: DataFrame, target: str, fields_per_object: int = FIELDS_PER_OBJECT
 ) -> tuple[DataFrame, list[ChildTable]]:
     """Write the root table and one child table per array path into a new folder; read them back.
 
     ``lines`` has ``line`` and ``_row_key``. The records are parsed once into nested Parquet, from
-    which each table reads only its own columns. With more than ``max_fields``, the root table has
-    columns for the commonest and keeps each record's text in ``_record``.
+    which each table reads only its own columns. What lies under objects keyed by data, arrays and
+    their elements included, goes to one more table, with a typed row per value; see
+    ``read_sparse_table``.
     """
     spark = lines.sparkSession
-    schema, complete = _schema_with_all_arrays(lines, max_fields)
-    keep = [ROW_KEY] if complete else [ROW_KEY, UNSPLIT_RECORD]
-    typed = resolve_choices(lines, schema).withColumnRenamed("line", UNSPLIT_RECORD)
-    records = stored(typed.select(*keep, "record"))
+    schema = discover_schema(lines, fields_per_object, [ROW_KEY])
+    if schema.open_fields():
+        nodes = values_under_open_fields(lines.select(ROW_KEY, "line"), schema)
+        typed = nodes.withColumns(typed_values(F.col("value"), F.col("kind")))
+        typed.drop("value").write.parquet(table_folder(target, SPARSE_TABLE))
+    records = stored(resolve_choices(lines, schema).select(ROW_KEY, "record"))
     children = child_tables(records, schema)
 
     def write(table: tuple[str, DataFrame]) -> DataFrame:
@@ -60,21 +66,30 @@ def write_all_tables(
         rows.write.parquet(table_folder(target, name))
         return spark.read.schema(rows.schema).parquet(table_folder(target, name))
 
-    tables = [(ROOT_TABLE, flatten(records, schema, keep))]
+    tables = [(ROOT_TABLE, flatten(records, schema))]
     tables += [(f"{ROOT_TABLE}_{child.name}", child.rows) for child in children]
     root, *written = concurrently(spark, write, tables)
     return root, [replace(child, rows=rows) for child, rows in zip(children, written)]
 
 
-def _schema_with_all_arrays(lines: DataFrame, max_fields: int) -> tuple[Field, bool]:
-    """A schema in which no array or array content is missing, and whether nothing else is."""
-    schema, fields = Field.record([ROW_KEY, UNSPLIT_RECORD]), find_fields(lines)
-    if extend_schema(schema, fields, max_fields):
-        return schema, True
-    of_arrays = F.array_contains("kinds", "array") | F.exists("keys", lambda key: key.isNull())
-    if not extend_schema(schema, fields.where(of_arrays), 2 * max_fields):
-        raise TooManyFields(f"The arrays of the records alone have over {max_fields} fields.")
-    return schema, False
+def read_sparse_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """``_row_key``, ``location``, ``path``, ``kind`` and a column per scalar kind, if written."""
+    folder = table_folder(target, SPARSE_TABLE)
+    return spark.read.parquet(folder) if exists(spark, folder) else None
+
+
+def _sparse_elements(values: DataFrame) -> DataFrame:
+    """Each value inside an array, as its share of the row of the nearest element around it."""
+    indexes = F.regexp_extract_all("location", F.lit(r"\[(\d+)]"))
+    is_element, kind = F.col("path").endswith("[]"), F.col("kind")
+    return values.where(F.col("path").contains("[]")).select(
+        F.concat_ws("/", ROW_KEY, F.slice(indexes, 1, F.size(indexes) - 1)),
+        F.element_at(indexes, -1).cast("int"),
+        F.regexp_extract("path", r"(?s).*\[]", 0),
+        F.when(is_element, kind),
+        kind.isin(*SCALAR_TYPES).cast("int"),
+        F.when(is_element, F.col("string")),
+    )
 
 
 def array_content(lines: DataFrame) -> DataFrame:
@@ -143,9 +158,8 @@ def resources_by_action(lines: DataFrame) -> DataFrame:
 
 def relationalize_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flat lines as a root table with child tables, and list all child rows."""
-    _, children = write_all_tables(
-        keyed_flat_lines(spark, data_dir), scratch_folder(spark, "split")
-    )
+    target = scratch_folder(spark, "split")
+    _, children = write_all_tables(keyed_flat_lines(spark, data_dir), target)
 
     def summary(child: ChildTable) -> DataFrame:
         scalars = [name for name, leaf in child.columns.items() if leaf.kind in SCALAR_TYPES]
@@ -156,6 +170,10 @@ def relationalize_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     nothing = spark.createDataFrame([], _ELEMENT_COLUMNS)
     elements = reduce(DataFrame.union, map(summary, children), nothing)
+    if (sparse := read_sparse_table(spark, target)) is not None:
+        shares = elements.union(_sparse_elements(sparse)).groupBy("id", "index", "child_path")
+        n_values = F.sum("n_values").cast("int").alias("n_values")
+        elements = shares.agg(F.max("kind").alias("kind"), n_values, F.max("text").alias("text"))
     # An id reads <flat_key>:<line_no>/<index>/<index>...
     place = F.concat_ws("/", F.substring_index("id", ":", -1), "index")
     return elements.select(

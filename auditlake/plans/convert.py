@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -12,24 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import quote_name, quote_text
+from auditlake.functions.json_values import SCALAR_TYPES
 from auditlake.functions.times import utc
 from auditlake.operators.envelopes import OK, Cleaning, accepted_records, check_files
 from auditlake.operators.relational import with_row_key
 from auditlake.operators.schema import Leaf
-from auditlake.plans.flat_table import FlatTable
+from auditlake.operators.sparse import SPARSE, known_kinds, unfold_cells, with_labels
+from auditlake.plans.flat_table import FlatTable, Layout
 from auditlake.plans.normalize import VERDICT_COLUMNS
 from auditlake.plans.storage_layout import EVENTS_BY_NAME
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, write_batch
+from auditlake.sources.filesystem import VersionLog
 from auditlake.sources.flat_files import read_flat_table
-from auditlake.sources.logs import read_logs
+from auditlake.sources.logs import only_logs
+from auditlake.sources.objects import balanced, fetch_texts, list_objects
 from auditlake.sources.snapshots import distinct_days
 from auditlake.sources.tables import read_text_table
-from auditlake.workspace import cached, scratch_database, scratch_folder
+from auditlake.workspace import cached, scratch_database, scratch_folder, stored
 
 TABLE_FOLDER = "parquettrails"
 QUARANTINE_FOLDER = "quarantine"
 
+_COMPRESSED_BYTES_PER_BATCH = 16 << 30
 _PROFILE = "column_name:string,kind:string,n_values:bigint,total:double"
 _CHECKSUMS = {
     "array": "NULL",
@@ -48,17 +54,17 @@ def new_batch_id() -> str:
 
 
 def convert_table(
-    spark: SparkSession, source_table: str, target: str, batch_id: str | None = None
+    spark: SparkSession, source_table: str, target: str, batch_id: str = "all"
 ) -> FlatTable:
-    """Append the records of a crawled flat-file table to ``<target>/parquettrails``.
+    """Write the records of a registered flat-file table as a batch of ``<target>/parquettrails``.
 
-    The schema is found from the data. To convert only what is new on each run, use
-    ``streaming.conversion.convert_new_files``.
+    The schema is found from the data, and a rerun replaces the batch. To convert only what is new
+    on each run, in bounded batches, use ``incremental.convert_new_files``.
     """
     table = FlatTable(spark, f"{target}/{TABLE_FOLDER}")
     lines = with_row_key(read_flat_table(spark, source_table), "file_key", "line_no")
     with cached(lines):
-        table.append(lines, batch_id or new_batch_id())
+        table.append(lines, batch_id)
     return table
 
 
@@ -89,17 +95,36 @@ def logs_to_table(
     target: str,
     name: str,
     cleaning: Cleaning = Cleaning(),
-    batch_id: str = "all",
+    batch_bytes: int = _COMPRESSED_BYTES_PER_BATCH,
 ) -> FlatTable:
     """The whole flow: from the bucket at ``source`` to the published flat table ``name``.
 
-    Rows go to ``<target>/parquettrails`` and bad files to ``<target>/quarantine``. A rerun
-    replaces the batch instead of adding copies.
+    Rows go to ``<target>/parquettrails`` and bad files to ``<target>/quarantine``. The files are
+    dealt by key into batches of about ``batch_bytes``. A rerun, after a stop or a change in the
+    bucket, replaces the batches whose files differ from what was loaded and skips the others.
     """
     table = FlatTable(spark, f"{target}/{TABLE_FOLDER}")
-    quarantine = f"{target}/{QUARANTINE_FOLDER}"
-    files = read_logs(spark, source, cleaning.keys)
-    load_log_files(files, table, quarantine, batch_id, cleaning)
+    loads = VersionLog(spark, f"{table.folder}/_progress/loads")
+    version, loaded = loads.latest()
+    loaded = loaded or {}
+    listing = only_logs(list_objects(spark, source, cleaning.keys.prefix), cleaning.keys)
+    n_bytes = listing.agg(F.sum("size")).first()[0] or 0
+    # Never fewer than before, so that every earlier batch is written over.
+    n_batches = max(1, len(loaded), math.ceil(n_bytes / batch_bytes))
+    part = F.pmod(F.xxhash64("object_key"), F.lit(n_batches))
+    state = F.bit_xor(F.xxhash64("object_key", "size", "delivered_at", F.lit(repr(cleaning))))
+    states = dict(listing.groupBy(part).agg(state).collect())
+
+    for number in range(n_batches):
+        batch_id, wanted = f"part-{number:06d}", states.get(number, 0)
+        if loaded.get(batch_id) == wanted:
+            continue
+        loads.add(version + 1, loaded | {batch_id: None})
+        files = fetch_texts(balanced(listing.where(part == number)), source)
+        files = files.select("object_key", "delivered_at", "body")
+        load_log_files(files, table, f"{target}/{QUARANTINE_FOLDER}", batch_id, cleaning)
+        version, loaded = version + 2, loaded | {batch_id: wanted}
+        loads.add(version, loaded)
     table.publish(name)
     return table
 
@@ -146,8 +171,25 @@ def profile_columns(table: FlatTable) -> DataFrame:
         typed = F.expr(f"CAST(array({profiles}) AS array<struct<{_PROFILE}>>)")
         return rows.agg(typed.alias("profiles")).select(F.inline("profiles"))
 
-    groups = list(batched(table.layout().leaves(), _COLUMNS_PER_SCAN)) or [()]
-    return reduce(DataFrame.union, map(profile, groups)).where(F.col("n_values") > 0)
+    layout = table.layout()
+    groups = list(batched(layout.leaves(), _COLUMNS_PER_SCAN)) or [()]
+    profiles = [profile(group) for group in groups]
+    if layout.has_sparse:
+        profiles.append(_profile_sparse(rows, layout))
+    return reduce(DataFrame.union, profiles).where(F.col("n_values") > 0)
+
+
+def _profile_sparse(rows: DataFrame, layout: Layout) -> DataFrame:
+    checksums = (F.expr(_CHECKSUMS[kind].format(quote_name(kind))) for kind in SCALAR_TYPES)
+    total = F.coalesce(
+        *(F.when(F.col("kind") == k, c.cast("double")) for k, c in zip(SCALAR_TYPES, checksums))
+    )
+    cells = unfold_cells(rows).groupBy("path", "kind")
+    cells = stored(cells.agg(F.count("*").alias("n_values"), total.alias("total")))
+    known = known_kinds(layout.schema)
+    known = rows.sparkSession.createDataFrame(known, "path string, kind string")
+    labelled = with_labels(cells, known).where(F.col("kind") != "struct")
+    return labelled.select("label", "kind", "n_values", "total")
 
 
 def keyed_flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +254,8 @@ def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_table(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-03") -> DataFrame:
     """Publish the flat lines before ``cutoff``, then all of them, and list the catalog's columns.
 
-    ``since_load`` is the first of the two publications that had a column of that name.
+    ``since_load`` is the first of the two publications that had a column of that name. Values
+    under objects keyed by data show as the one column ``_sparse``.
     """
     lines, is_early = keyed_flat_lines(spark, data_dir), F.col("written_at") < utc(cutoff)
     name = f"{scratch_database(spark)}.{TABLE_FOLDER}"
@@ -223,9 +266,9 @@ def publish_table(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-03"
         table.publish(name)
         since = {column: since.get(column, load_no) for column in spark.table(name).columns}
 
-    labels = {leaf.name: leaf for leaf in table.layout().leaves()}
+    labels = {SPARSE: "*", **{leaf.name: leaf.label for leaf in table.layout().leaves()}}
     columns = [
-        (column, labels[column].label, data_type, since[column])
+        (column, labels[column], data_type, since[column])
         for column, data_type in spark.table(name).dtypes
         if column in labels
     ]

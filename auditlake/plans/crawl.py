@@ -13,52 +13,71 @@ from pyspark.sql.types import StringType, StructField
 
 from auditlake.functions.expressions import quote_name, quote_text
 from auditlake.functions.json_values import SCALAR_TYPES, opens_object, parse_strict
-from auditlake.operators.census import discover_schema
+from auditlake.operators.census import extend_schema, find_fields
+from auditlake.operators.choice import typed_select
 from auditlake.operators.relational import ROW_KEY
 from auditlake.operators.schema import Field, Identity
+from auditlake.operators.sparse import known_kinds, sparse_path, unfold_cells, with_labels
 from auditlake.plans.convert import TABLE_FOLDER, keyed_flat_lines
 from auditlake.plans.flat_table import Layout, bookkeeping_of, flatten_lines
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, list_batches, write_batch
-from auditlake.sources.flat_files import read_flat_table
+from auditlake.sources.flat_files import read_flat_table, text_table
 from auditlake.sources.snapshots import distinct_days
-from auditlake.workspace import concurrently, scratch_database, scratch_folder
+from auditlake.workspace import cached, concurrently, scratch_database, scratch_folder, stored
 
 FLAT_TABLE = "flatfiles"
 
-_MAX_CRAWLED_FIELDS = 200_000
+# The described type lists the keys of objects up to this size, and shows larger ones as maps.
+_DESCRIBED_FIELDS = 200_000
+_DESCRIBED_LEVELS = 1000
+_PATH_AND_KIND = "path string, kind string"
 _NO_BATCHES = f"SELECT CAST(NULL AS string) AS {BATCH_ID} WHERE false"
 
 
 def register_flat_folder(spark: SparkSession, folder: str, name: str = FLAT_TABLE) -> None:
-    """Create or refresh a table with one row per line of the flat files under ``folder``.
-
-    The lines stay text, because a typed JSON table would merge fields of mixed type or case.
-    SQL reaches into them with ``try_parse_json(value)``.
-    """
+    """Create or refresh ``<name>_text``, with a row per line of the flat files in ``folder``."""
     options = {"lineSep": "\n", "recursiveFileLookup": "true"}
-    columns = [StructField("value", StringType())]
-    catalog.ensure_table(spark, name, folder, columns, file_format="text", options=options)
+    columns, table = [StructField("value", StringType())], text_table(name)
+    catalog.ensure_table(spark, table, folder, columns, file_format="text", options=options)
 
 
 def crawl_flat_folder(spark: SparkSession, folder: str, name: str = FLAT_TABLE) -> Field:
-    """Register the flat files as a table, discover their schema and keep it with the table.
+    """Discover the schema of the flat files, and publish their records as the typed view ``name``.
+
+    The view reads the files themselves and has a column per top-level field; see
+    ``choice.resolve_choices`` for the types. It knows the fields and types of the last crawl.
 
-    It is the comment of the column. Spark would redact a table property as soon as a field's
-    name held a word like "secret".
+    The schema stays with the text table, as the comment of its column. Spark would redact a table
+    property as soon as a field's name held a word like "secret".
     """
     register_flat_folder(spark, folder, name)
-    schema = discover_schema(spark.table(name).toDF("line"), _MAX_CRAWLED_FIELDS)
-    catalog.set_column_comment(spark, name, "value", json.dumps(schema.to_json()))
-    return schema
+    table = text_table(name)
+    described, typed = Field.record(), Field.record()
+    with cached(find_fields(spark.table(table).toDF("line"))) as fields:
+        extend_schema(described, fields, _DESCRIBED_FIELDS, _DESCRIBED_LEVELS)
+        extend_schema(typed, fields)
+    document = {"described": described.to_json(), "typed": typed.to_json()}
+    catalog.set_column_comment(spark, table, "value", json.dumps(document))
+    catalog.replace_view(spark, name, typed_select(typed, table, "value"))
+    return described
 
 
 def crawled_schema(spark: SparkSession, name: str) -> Field:
-    """The schema that the last crawl left with a table."""
-    document = catalog.column_comment(spark, name, "value")
+    """The schema that the last crawl found."""
+    return Field.from_json(_crawl_result(spark, name)["described"])
+
+
+def view_schema(spark: SparkSession, name: str) -> Field:
+    """The same as the view shows it, with objects that are keyed by data as maps."""
+    return Field.from_json(_crawl_result(spark, name)["typed"])
+
+
+def _crawl_result(spark: SparkSession, name: str) -> dict:
+    document = catalog.column_comment(spark, text_table(name), "value")
     if document is None:
         raise ValueError(f"Table {name} has not been crawled.")
-    return Field.from_json(json.loads(document))
+    return json.loads(document)
 
 
 def describe_flat_table(spark: SparkSession, name: str) -> DataFrame:
@@ -185,7 +204,7 @@ def count_batch_columns(
         f"{BATCH_ID} string, position int, united_name string, column_name string, kind string",
     )
     counts = ", ".join(f"count({quote_name(leaf.name)})" for leaf in leaves)
-    return (
+    in_columns = (
         spark.table(name)
         .groupBy(BATCH_ID)
         .agg(F.expr(f"CAST(array({counts}) AS array<bigint>)").alias("counts"))
@@ -194,6 +213,27 @@ def count_batch_columns(
         .join(labels, [BATCH_ID, "position"])
         .drop("position")
     )
+    if not united.has_sparse:
+        return in_columns
+    return in_columns.unionByName(_count_sparse_cells(spark.table(name), united, layouts))
+
+
+def _count_sparse_cells(rows: DataFrame, united: Layout, layouts: dict[str, Layout]) -> DataFrame:
+    """The same for values stored by path, under the names that their columns would have."""
+    table = rows.sparkSession.createDataFrame
+    own = [(batch, *pair) for batch, own in layouts.items() for pair in known_kinds(own.schema)]
+    names = [(sparse_path(leaf.keys), leaf.kind, leaf.name) for leaf in united.leaves()]
+    cells = unfold_cells(rows, BATCH_ID).groupBy(BATCH_ID, "path", "kind")
+    cells = stored(cells.agg(F.count("*").alias("n_values")))
+    cells = with_labels(cells, table(own, f"{BATCH_ID} string, {_PATH_AND_KIND}"), [BATCH_ID])
+    cells = stored(cells.withColumnRenamed("label", "column_name"))
+    return (
+        with_labels(cells, table(known_kinds(united.schema), _PATH_AND_KIND))
+        .join(table(names, f"{_PATH_AND_KIND}, name string"), ["path", "kind"], "left")
+        .where(F.col("kind") != "struct")
+        .withColumn("united_name", F.coalesce("name", "label"))
+        .drop("path", "name", "label")
+    )
 
 
 def _crawl_daily_batches(

@@ -8,22 +8,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from auditlake.functions.expressions import quote_name
-from auditlake.operators.census import MAX_FIELDS, extend_schema, find_fields
-from auditlake.operators.relational import (
-    ROW_KEY,
-    UNSPLIT_RECORD,
-    count_values,
-    find_column,
-    root_table,
-)
+from auditlake.functions.json_values import SCALAR_TYPES
+from auditlake.operators.census import FIELDS_PER_OBJECT, extend_schema, find_fields
+from auditlake.operators.relational import ROW_KEY, count_values, find_column, root_table
 from auditlake.operators.schema import Field, Identity, Leaf, NameRegister
+from auditlake.operators.sparse import SPARSE, SPARSE_TYPE, sparse_cells, sparse_path
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, list_batches, read_batches, write_batch
 from auditlake.sources.filesystem import VersionLog, exists
 
+SOURCE_FILE = "source_file"
+
+_RETIRED = [StructField("retired_file", StringType()), StructField("retired_from", StringType())]
+_IS_RETIRED = f"s.{SOURCE_FILE} = r.retired_file AND s.{BATCH_ID} = r.retired_from"
 _LAYOUT_NOTE = "auditlake.layout"
 _COLUMN_TYPES = {"boolean": BooleanType(), "double": DoubleType(), "long": LongType()}
 
@@ -36,7 +44,7 @@ class Layout:
     ``a`` holds numbers and later strings too, the strings go to a new stored column, and the
     published view shows the old one as ``a.long``.
 
-    bookkeeping: the columns that do not come from the records.
+    bookkeeping: the columns that are not fields of the records; ``_sparse`` is one of them.
     stored_names: the stored column of each ``Leaf.identity``.
     """
 
@@ -87,13 +95,27 @@ class Layout:
         return columns
 
     def value(self, path: str, kind: str = "string") -> Column:
-        """The published column for one kind at a dotted path; null if there is none yet."""
-        columns = {leaf.name: leaf for leaf in self.leaves()}
-        return find_column(columns, tuple(path.split(".")), kind)
+        """The published value of one kind at a dotted path; null if there is none yet."""
+        keys = tuple(path.split("."))
+        cell = find_column({leaf.name: leaf for leaf in self.leaves()}, keys, kind)
+        if not self.has_sparse:
+            return cell
+        entry = F.try_element_at(SPARSE, F.lit(sparse_path(keys)))
+        typed = entry[kind if kind in SCALAR_TYPES else "string"]
+        return F.coalesce(cell, F.when(entry["kind"] == kind, typed))
 
     def n_values(self) -> Column:
         """The number of strings, numbers and booleans in a published row."""
-        return count_values([leaf.name for leaf in self.leaves() if leaf.kind != "array"])
+        in_columns = count_values([leaf.name for leaf in self.leaves() if leaf.kind != "array"])
+        if not self.has_sparse:
+            return in_columns
+        scalars = F.filter(F.map_values(SPARSE), lambda cell: cell["kind"].isin(*SCALAR_TYPES))
+        return in_columns + F.coalesce(F.array_size(scalars), F.lit(0))
+
+    @property
+    def has_sparse(self) -> bool:
+        """Whether some values are stored by path, in the map ``_sparse``."""
+        return SPARSE in self.bookkeeping.names
 
     def to_json(self) -> dict:
         columns = [[list(keys), kind, name] for (keys, kind), name in self.stored_names.items()]
@@ -118,22 +140,25 @@ class Layout:
 
 
 def _reserved(bookkeeping: StructType) -> list[str]:
-    return [*bookkeeping.names, BATCH_ID, UNSPLIT_RECORD]
+    return [*bookkeeping.names, BATCH_ID, SPARSE]
 
 
 class FlatTable:
     """Flattened records in ``<folder>/batch_id=<id>/``, with their layout in ``_layout/``.
 
-    The table holds the root of each record; an array leaves only a key. At most ``max_fields``
-    fields get columns. A batch with more keeps each record's text in ``_record`` as well, so
-    that nothing is lost.
+    The table holds the root of each record; an array leaves only a key. An object with over
+    ``fields_per_object`` fields is keyed by data: its further values go, typed, into the map
+    ``_sparse``, while every other object goes on getting columns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_fields: int = MAX_FIELDS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, fields_per_object: int = FIELDS_PER_OBJECT
+    ) -> None:
         self.spark = spark
         self.folder = folder
-        self._max_fields = max_fields
+        self._fields_per_object = fields_per_object
         self._layouts = VersionLog(spark, f"{folder}/_layout")
+        self._retired = f"{folder}/_progress/retired"
 
     def layout(self) -> Layout:
         """The columns known so far."""
@@ -143,7 +168,7 @@ class FlatTable:
         return Layout.from_json(document)
 
     def batches(self) -> list[str]:
-        """The ids of the batches that hold rows."""
+        """The ids of the batches that were written, empty ones included."""
         return list_batches(self.spark, self.folder)
 
     def create(self, lines: DataFrame) -> None:
@@ -166,18 +191,29 @@ class FlatTable:
         self.create(lines)
         version, document = self._layouts.latest()
         layout = Layout.from_json(document)
-        expected = {f.name: f.dataType for f in layout.bookkeeping if f.name != UNSPLIT_RECORD}
+        expected = {f.name: f.dataType for f in layout.bookkeeping if f.name != SPARSE}
         if {f.name: f.dataType for f in bookkeeping_of(lines)} != expected:
             raise ValueError(f"Lines for {self.folder} must come with the columns {expected}.")
-        rows = flatten_lines(lines, layout, self._max_fields)
+        rows = flatten_lines(lines, layout, self._fields_per_object)
         if layout.to_json() != document:
             self._layouts.add(version + 1, layout.to_json())
         return rows
 
+    def retire(self, files: DataFrame, batch_id: str) -> None:
+        """Hide the rows of each source file in an older batch; ``files`` has these two columns.
+
+        The short list is applied on reading, so replacing one file rewrites no Parquet.
+        """
+        if not files.isEmpty():
+            write_batch(files.toDF(*(field.name for field in _RETIRED)), self._retired, batch_id)
+
     def read(self) -> DataFrame:
         """All rows, under the published column names."""
         layout = self.layout()
         rows = read_batches(self.spark, self.folder, layout.stored_schema())
+        if exists(self.spark, self._retired):
+            retired = read_batches(self.spark, self._retired, StructType(_RETIRED)).drop(BATCH_ID)
+            rows = rows.alias("s").join(retired.alias("r"), F.expr(_IS_RETIRED), "anti")
         return rows.selectExpr(*layout.published_columns())
 
     def register(self, name: str, new_batch: str | None = None) -> None:
@@ -196,7 +232,12 @@ class FlatTable:
         """Create or update the view ``name`` and, under it, the table ``<name>_stored``."""
         self.register(f"{name}_stored", new_batch)
         columns = ", ".join(self.layout().published_columns())
-        catalog.replace_view(self.spark, name, f"SELECT {columns} FROM {name}_stored")
+        rows = f"{name}_stored s"
+        if exists(self.spark, self._retired):
+            table, options = f"{name}_retired", {"recursiveFileLookup": "true"}
+            catalog.ensure_table(self.spark, table, self._retired, _RETIRED, options=options)
+            rows += f" ANTI JOIN {table} r ON {_IS_RETIRED}"
+        catalog.replace_view(self.spark, name, f"SELECT {columns} FROM {rows}")
 
 
 def bookkeeping_of(lines: DataFrame) -> StructType:
@@ -206,19 +247,21 @@ def bookkeeping_of(lines: DataFrame) -> StructType:
     return StructType([StructField(f.name, f.dataType) for f in lines.schema if f.name != "line"])
 
 
-def flatten_lines(lines: DataFrame, layout: Layout, max_fields: int = MAX_FIELDS) -> DataFrame:
+def flatten_lines(
+    lines: DataFrame, layout: Layout, fields_per_object: int = FIELDS_PER_OBJECT
+) -> DataFrame:
     """Extend ``layout`` by the fields of ``lines`` and return them as rows of stored columns.
 
     The lines are rebalanced first. That spreads a huge source file over many tasks and gathers
     many tiny ones into Parquet files of a useful size. The files carry the layout in their
     footers, so each can be understood without the rest of the table.
     """
-    complete = extend_schema(layout.schema, find_fields(lines, into_arrays=False), max_fields)
-    if not complete and UNSPLIT_RECORD not in layout.bookkeeping.names:
-        layout.bookkeeping.add(UNSPLIT_RECORD, StringType())
+    extend_schema(layout.schema, find_fields(lines, into_arrays=False), fields_per_object)
+    if layout.schema.open_fields() and not layout.has_sparse:
+        layout.bookkeeping.add(SPARSE, DataType.fromDDL(SPARSE_TYPE))
     layout.name_new_columns()
 
-    unsplit = F.lit(None).cast("string") if complete else F.col("line")
-    lines = lines.hint("rebalance").withColumn(UNSPLIT_RECORD, unsplit)
+    cells = sparse_cells(F.col("line"), layout.schema, F.col(ROW_KEY))
+    lines = lines.hint("rebalance").withColumn(SPARSE, cells)
     rows = root_table(lines, layout.schema, layout.bookkeeping.names, layout.stored_names)
     return rows.withMetadata(ROW_KEY, {_LAYOUT_NOTE: json.dumps(layout.to_json())})

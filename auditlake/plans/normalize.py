@@ -28,7 +28,9 @@ def flat_folder(target: str) -> str:
 def clean_into(files: DataFrame, target: str, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Write a flat file for each good log file, and give every file's verdict in place of ``body``.
 
-    Checking, cleaning and writing are one stage. It runs when the result is computed.
+    The flat file that an earlier run made of a file that is now bad is emptied, unless the column
+    ``found`` says that the file is gone. Checking, cleaning and writing are one stage. It runs
+    when the result is computed.
     """
     checked = check_files(files, cleaning).drop("body")
     return write_flat_files(checked, flat_folder(target))

@@ -32,7 +32,10 @@ def unprocessed_files(notices: DataFrame, flat_lines: DataFrame, files: DataFram
         )
     )
     processed = flat_lines.select("flat_key").distinct()
-    readable = files.select("object_key", F.col("body").isNotNull().alias("replayable"))
+    # Parquet answers IS NULL from its statistics, so most bodies are never read.
+    damaged = files.where(F.col("body").isNull()).select("object_key")
+    readable = files.select("object_key").join(damaged, "object_key", "anti")
+    readable = readable.withColumn("replayable", F.lit(True))
     return (
         announced.join(processed, flat_key(F.col("object_key")) == F.col("flat_key"), "anti")
         .join(readable, "object_key", "left")

@@ -45,7 +45,7 @@ def objects_under_prefix(files: DataFrame, prefix: str) -> DataFrame:
 
 def readable_lines(objects: DataFrame, report_folder: str) -> DataFrame:
     """The lines of gzip ``content``. Damaged objects give none, and are listed in the report."""
-    texts = decompress(objects.select("object_key", "content"))
+    texts = stored(decompress(objects.select("object_key", "content")))
     report = SnapshotTable(objects.sparkSession, report_folder)
     report.write(texts.where(F.col("body").isNull()).select("object_key"))
     if n_damaged := report.read().count():

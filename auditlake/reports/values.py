@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import any_of, quote_name, quote_text
 from auditlake.functions.json_values import SCALAR_TYPES, has_path, string_at, value_at
-from auditlake.operators.census import MAX_FIELDS, TooManyFields, discover_schema
+from auditlake.operators.census import FIELDS_PER_OBJECT, discover_schema
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.nodes import parse_records, walk
 from auditlake.operators.relational import root_table
 from auditlake.operators.schema import Field
-from auditlake.reports.fields import field_census
+from auditlake.operators.sparse import (
+    SPARSE,
+    plain_path,
+    sparse_cells,
+    unfold_cells,
+    values_under_open_fields,
+)
 from auditlake.sources.tables import read_text_table
 from auditlake.workspace import stored
 
@@ -24,46 +30,53 @@ _LINE_PLACE = ("flat_key", "line_no")
 _TEXT_KINDS = ("boolean", "long", "string")
 
 
-def flat_cells(lines: DataFrame, keep: Sequence[str], max_fields: int = MAX_FIELDS) -> DataFrame:
+def flat_cells(
+    lines: DataFrame, keep: Sequence[str], fields_per_object: int = FIELDS_PER_OBJECT
+) -> DataFrame:
     """Flatten the records into dotted columns, and give one row per cell that has a scalar.
 
     Columns: ``keep``, ``column_name`` (the keys, joined by dots), ``kind``, ``text_value`` and,
-    for doubles, ``double_value``. Records with too many fields for a table are walked instead.
+    for doubles, ``double_value``. Values that a flat table stores by path are cells too.
     """
     names = ("column_name", "kind", "text_value", "double_value")
-    try:
-        schema = discover_schema(lines, max_fields, keep, into_arrays=False)
-    except TooManyFields:
-        nodes = walk(lines.select(*keep, "line"), into_arrays=False)
-        scalars = nodes.where(F.col("kind").isin(*SCALAR_TYPES))
-        return scalars.select(*keep, "path", "kind", *_node_values()).toDF(*keep, *names)
-
+    schema = discover_schema(lines, fields_per_object, keep, into_arrays=False)
     leaves = [leaf for leaf in schema.leaves() if leaf.kind in SCALAR_TYPES]
     table = root_table(lines, schema, keep, {leaf.identity: leaf.name for leaf in leaves})
     cells = [
         _cell(quote_name(leaf.name), leaf.kind, quote_text(".".join(leaf.keys))) for leaf in leaves
     ]
-    return table.select(*keep, F.inline(F.expr(_filled(cells))).alias(*names))
+    in_columns = table.select(*keep, F.inline(F.expr(_filled(cells))).alias(*names))
+    if not schema.open_fields():
+        return in_columns
+
+    maps = parse_records(lines).withColumn(SPARSE, sparse_cells(F.col("line"), schema, F.lit("")))
+    text = F.coalesce(*(F.col(kind).cast("string") for kind in _TEXT_KINDS))
+    by_path = unfold_cells(maps, *keep).where(F.col("kind").isin(*SCALAR_TYPES))
+    path = plain_path(F.col("path"))
+    return in_columns.union(by_path.select(*keep, path, "kind", text, "double"))
 
 
-def choice_values(lines: DataFrame, keep: Sequence[str], max_fields: int = MAX_FIELDS) -> DataFrame:
+def choice_values(
+    lines: DataFrame, keep: Sequence[str], fields_per_object: int = FIELDS_PER_OBJECT
+) -> DataFrame:
     """Type the records, and list every value of a choice with the branch that it landed in.
 
     Columns: ``keep``, ``location`` (like ``a.b[2].c``), ``branch``, ``text_value`` and, for
-    doubles, ``double_value``. Records with too many fields for a struct are walked instead.
+    doubles, ``double_value``. Under an open field every value has all branches, so there the
+    cluster finds the paths that really have several kinds.
     """
     names = ("location", "branch", "text_value", "double_value")
-    try:
-        schema = discover_schema(lines, max_fields)
-    except TooManyFields:
-        choices = stored(field_census(lines).where("is_choice").select("path").distinct())
-        nodes = walk(lines.select(*keep, "line"), "location").where(F.col("kind") != "null")
-        is_at_choice = F.regexp_replace("location", r"\[\d+\]", "[]") == F.col("path")
-        chosen = nodes.join(choices, is_at_choice, "semi")
-        return chosen.select(*keep, "location", "kind", *_node_values()).toDF(*keep, *names)
-
+    schema = discover_schema(lines, fields_per_object)
     branches = F.expr(_set_branches("record", schema, "CAST(NULL AS string)", 0))
-    return resolve_choices(lines, schema).select(*keep, F.inline(branches).alias(*names))
+    in_fields = resolve_choices(lines, schema).select(*keep, F.inline(branches).alias(*names))
+    if not schema.open_fields():
+        return in_fields
+
+    nodes = values_under_open_fields(lines.select(*keep, "line"), schema)
+    nodes = nodes.where(F.col("kind") != "null")
+    kinds = nodes.groupBy("path").agg(F.count_distinct("kind").alias("n_kinds"))
+    chosen = nodes.join(stored(kinds.where(F.col("n_kinds") > 1)), "path", "semi")
+    return in_fields.union(chosen.select(*keep, "location", "kind", *_node_values()))
 
 
 def _node_values() -> list[Column]:

@@ -20,11 +20,14 @@ def write_batch(
     """Write ``rows`` as the partition ``batch_id``, in place of an earlier attempt at that batch.
 
     With ``partition_by``, the batch is the last level below those partitions. Other batches are
-    never touched, so a job that is repeated after a failure neither loses nor doubles rows. A
-    partition for which ``rows`` has nothing is left as it is.
+    never touched, so a job that is repeated after a failure neither loses nor doubles rows. No
+    rows empty the batch, except in those partitions of ``partition_by`` that they do not name.
     """
     if not re.fullmatch(r"[0-9A-Za-z_-]+", batch_id):
         raise ValueError(f"A batch id may hold only letters, digits, - and _, not {batch_id!r}.")
+    if not partition_by:
+        rows.drop(BATCH_ID).write.parquet(f"{folder}/{BATCH_ID}={batch_id}", mode="overwrite")
+        return
     writer = rows.withColumn(BATCH_ID, F.lit(batch_id)).write.partitionBy(*partition_by, BATCH_ID)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
 

@@ -84,6 +84,27 @@ def add_partitions(spark: SparkSession, name: str, column: str, values: Iterable
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
 
 
+def add_partition_at(spark: SparkSession, name: str, column: str, value: str, folder: str) -> None:
+    """Make a folder of any name a partition of a table."""
+    spec = f"PARTITION ({quote_name(column)} = {quote_text(value)})"
+    location = quote_text(qualified(spark, folder))
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION {location}")
+
+
+def partition_values(spark: SparkSession, name: str) -> list[str]:
+    """The partitions of a table that has one partition column."""
+    specs = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    return [unquote(spec.partition("=")[2]) for (spec,) in specs]
+
+
+def tables_like(spark: SparkSession, prefix: str) -> list[str]:
+    """The tables whose names, with their database if ``prefix`` has one, start with ``prefix``."""
+    database, dot, start = prefix.rpartition(".")
+    scope = f"IN {database}" if database else ""
+    rows = spark.sql(f"SHOW TABLES {scope} LIKE {quote_text(start + '*')}").collect()
+    return [f"{database}{dot}{start}{row.tableName[len(start) :]}" for row in rows]
+
+
 def replace_view(spark: SparkSession, name: str, query: str) -> None:
     """Create a view or switch it to a new definition."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")

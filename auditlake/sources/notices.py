@@ -12,6 +12,22 @@ from auditlake.functions.keys import decode_key
 # Where a notice names its object.
 _BUCKET_PATH = "$.Records[0].s3.bucket.name"
 _KEY_PATH = "$.Records[0].s3.object.key"
+_VERSION_PATH = "$.Records[0].s3.object.versionId"
+_TIME_PATH = "$.Records[0].eventTime"
+
+
+def parse_versioned_notices(notices: DataFrame) -> DataFrame:
+    """As ``parse_notices``, with the ``version_id``, if any, and when it was ``stored_at``.
+
+    A notice that does not give that time is taken to have come at once, at ``received_at``.
+    """
+    message = F.try_parse_json("payload")
+    stored_at = string_at(message, _TIME_PATH).try_cast("timestamp_ntz")
+    version = {
+        "version_id": string_at(message, _VERSION_PATH),
+        "stored_at": F.coalesce(stored_at, "received_at"),
+    }
+    return parse_notices(notices.withColumns(version))
 
 
 def parse_notices(notices: DataFrame) -> DataFrame:

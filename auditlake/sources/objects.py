@@ -10,6 +10,7 @@ from __future__ import annotations
 import errno
 import gzip
 import math
+import re
 import sys
 import uuid
 import zlib
@@ -31,7 +32,7 @@ from pyspark.sql.types import StructType
 from auditlake.sources.filesystem import qualified
 from auditlake.workspace import checkpointed, measured
 
-_OBJECTS_PER_BATCH = 32
+_BYTES_PER_BATCH = 8 << 20
 _REQUESTS_PER_TASK = 4
 _FOLDERS_PER_DESCENT = 256
 _KEYS_PER_BATCH = 10_000
@@ -65,7 +66,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
                 if info.is_file:
                     yield {"object_key": key, "size": info.size, "delivered_at": info.mtime}
                 elif info.type == fs.FileType.Directory:
-                    folders.append(key)
+                    folders.append(f"{key}/")
         yield from ({"folder": folder} for folder in folders)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         for rows in batched(chain.from_iterable(map(descend, tops)), _KEYS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    cores, start = spark.sparkContext.defaultParallelism, prefix.rpartition("/")[0]
+    cores, start = spark.sparkContext.defaultParallelism, prefix[: prefix.rfind("/") + 1]
     pending, n_pending = spark.range(1, numPartitions=1).select(F.lit(start).alias("folder")), 1
     listed = []
     while n_pending:
@@ -115,18 +116,23 @@ def decompress(objects: DataFrame) -> DataFrame:
     return _per_object(objects, lambda content: (_text_of(content),), ["content"], "body string")
 
 
-def store_objects(objects: DataFrame, root: str, compress: bool = True) -> DataFrame:
+def store_objects(
+    objects: DataFrame, root: str, compress: bool = True, empty_stale: bool = False
+) -> DataFrame:
     """Write each non-null ``content`` under its ``path`` and add the ``stored_bytes``.
 
     The files are written when the result is computed. Each appears whole or not at all, and the
-    same content gives the same bytes, so a retried task or a rerun leaves no copies.
+    same content gives the same bytes, so a retried task or a rerun leaves no copies. With
+    ``empty_stale``, a null empties the object at its path if there is one.
     """
     store = ObjectStore(qualified(objects.sparkSession, root))
 
-    def put(path: str, content: bytes | None) -> tuple[int | None]:
+    def put(path: str | None, content: bytes | None) -> tuple[int | None]:
+        if content is None and empty_stale and path and store.has(path):
+            store.put(path, _packed(b"", compress))
         if content is None:
             return (None,)
-        data = gzip.compress(content, _GZIP_LEVEL, mtime=0) if compress else content
+        data = _packed(content, compress)
         store.put(path, data)
         return (len(data),)
 
@@ -134,6 +140,49 @@ def store_objects(objects: DataFrame, root: str, compress: bool = True) -> DataF
     return _per_object(binary, put, ["path", "content"], "stored_bytes bigint")
 
 
+def fetch_from_buckets(objects: DataFrame, buckets: str) -> DataFrame:
+    """``fetch_texts`` for each ``path`` in its ``bucket``, found like ``s3a://{bucket}``."""
+    store_of = _stores(objects.sparkSession, buckets)
+
+    def fetch(bucket: str, path: str) -> tuple[bool, str | None]:
+        content = store_of(bucket).get(path)
+        return content is not None, _text_of(content)
+
+    return _per_object(objects, fetch, ["bucket", "path"], "found boolean, body string")
+
+
+def store_in_buckets(objects: DataFrame, buckets: str, compress: bool = True) -> DataFrame:
+    """``store_objects`` for each ``path`` in its ``bucket``."""
+    store_of = _stores(objects.sparkSession, buckets)
+
+    def put(bucket: str, path: str, content: bytes) -> tuple[int]:
+        data = _packed(content, compress)
+        store_of(bucket).put(path, data)
+        return (len(data),)
+
+    binary = objects.withColumn("content", F.col("content").cast("binary"))
+    return _per_object(binary, put, ["bucket", "path", "content"], "stored_bytes bigint")
+
+
+def _stores(spark: SparkSession, buckets: str) -> Callable[[str], ObjectStore]:
+    start, found, end = buckets.partition("{bucket}")
+    if not found:
+        raise ValueError(f"{buckets!r} must hold {{bucket}} in place of a bucket's name.")
+    start = start if ":" in start else qualified(spark, f"{start}~").removesuffix("~")
+    opened: dict[str, ObjectStore] = {}
+
+    def store_of(bucket: str) -> ObjectStore:
+        if bucket not in opened:
+            opened[bucket] = ObjectStore(start + _as_local_path(quote(bucket, safe="")) + end)
+        return opened[bucket]
+
+    return store_of
+
+
+def _packed(content: bytes, compress: bool) -> bytes:
+    return gzip.compress(content, _GZIP_LEVEL, mtime=0) if compress else content
+
+
 def _text_of(content: bytes | None) -> str | None:
     if content is None:
         return None
@@ -146,26 +195,42 @@ def _text_of(content: bytes | None) -> str | None:
 def _per_object(
     frame: DataFrame, work: Callable[..., tuple], inputs: list[str], outputs: str
 ) -> DataFrame:
-    """Add the ``outputs`` of ``work`` to a few rows at a time, and drop their ``content``."""
+    """Add the ``outputs`` of ``work`` to the rows, in batches by bytes, and drop ``content``."""
     kept = [field for field in frame.schema if field.name != "content"]
     kept_names = [field.name for field in kept]
     added = StructType.fromDDL(outputs)
     added_fields = to_arrow_schema(added)
 
+    def with_results(rows: pa.RecordBatch, results: list[tuple]) -> pa.RecordBatch:
+        for field, values in zip(added_fields, zip(*results)):
+            rows = rows.append_column(field, pa.array(values, field.type))
+        return rows
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for batch in batches:
-                for start in range(0, batch.num_rows, _OBJECTS_PER_BATCH):
-                    rows = batch.slice(start, _OBJECTS_PER_BATCH)
-                    results = pool.map(work, *(rows[name].to_pylist() for name in inputs))
-                    rows = rows.select(kept_names)
-                    for field, values in zip(added_fields, zip(*results)):
-                        rows = rows.append_column(field, pa.array(values, field.type))
-                    yield rows
+                requests = zip(*(batch[name].to_pylist() for name in inputs))
+                rows, results, n_bytes = batch.select(kept_names), [], 0
+                for result in _a_few_ahead(pool, work, requests):
+                    results.append(result)
+                    n_bytes += sum(len(value) for value in result if isinstance(value, str))
+                    if n_bytes >= _BYTES_PER_BATCH or len(results) == len(rows):
+                        yield with_results(rows[: len(results)], results)
+                        rows, results, n_bytes = rows[len(results) :], [], 0
 
     return frame.mapInArrow(run, StructType(kept + added.fields))
 
 
+def _a_few_ahead(pool: ThreadPoolExecutor, work: Callable, requests: Iterator[tuple]) -> Iterator:
+    """The results in order, with no more of them held than the pool has threads."""
+    running: deque = deque()
+    for request in requests:
+        running.append(pool.submit(work, *request))
+        if len(running) == _REQUESTS_PER_TASK:
+            yield running.popleft().result()
+    yield from (future.result() for future in running)
+
+
 class ObjectStore:
     """The objects under one root, addressed by key."""
 
@@ -177,16 +242,30 @@ class ObjectStore:
             arrow_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
             self._filesystem, root = fs.FileSystem.from_uri(arrow_uri)
         self._root = root.rstrip("/") + "/"
+        self._is_local = scheme == "file"
+
+    def _path(self, key: str) -> str | None:
+        """Keys come from messages, so they must not be able to climb out of the root."""
+        key = _as_local_path(key) if self._is_local else key
+        is_valid = "\0" not in key and not {"", ".", ".."} & set(key.split("/"))
+        return self._root + key if is_valid else None
+
+    def has(self, key: str) -> bool:
+        path = self._path(key)
+        return path is not None and self._filesystem.get_file_info(path).is_file
 
     def entries(self, folder: str) -> Iterator[tuple[str, fs.FileInfo]]:
-        selector = fs.FileSelector(self._root + folder, allow_not_found=True)
+        """What lies directly in ``folder``: empty for the root, and else ending in a slash."""
+        if (inside := self._path(f"{folder}name")) is None:
+            return
+        selector = fs.FileSelector(inside.removesuffix("/name"), allow_not_found=True)
         for info in self._filesystem.get_file_info(selector):
-            yield info.path.removeprefix(self._root), info
+            path = info.path.removeprefix(self._root)
+            yield _as_key(path) if self._is_local else path, info
 
     def get(self, key: str) -> bytes | None:
-        if not _stays_inside(key):
+        if (path := self._path(key)) is None:
             return None
-        path = self._root + key
         try:
             with self._filesystem.open_input_stream(path, compression=None) as stream:
                 return stream.read()
@@ -196,9 +275,9 @@ class ObjectStore:
             raise
 
     def put(self, key: str, data: bytes) -> None:
-        if not _stays_inside(key):
+        path = draft = self._path(key)
+        if path is None:
             raise ValueError(f"Cannot store an object under the key {key!r}.")
-        path = draft = self._root + key
         if self._filesystem.type_name not in _ATOMIC_PUT_STORES:
             folder = path.rpartition("/")[0]
             self._filesystem.create_dir(folder)
@@ -209,9 +288,13 @@ class ObjectStore:
             self._filesystem.move(draft, path)
 
 
-def _stays_inside(key: str) -> bool:
-    """Keys come from messages, so they must not be able to climb out of the root."""
-    return "\0" not in key and not {"", ".", ".."} & set(key.split("/"))
+def _as_local_path(key: str) -> str:
+    """A folder cannot have the name "", "." or "..", as a part of a key can; these get a suffix."""
+    return re.sub(r"(?<![^/])\.{0,2}(?:%00)*(?![^/])", r"\g<0>%00", key)
+
+
+def _as_key(path: str) -> str:
+    return re.sub(r"(?<![^/])(\.{0,2}(?:%00)*)%00(?![^/])", r"\1", path)
 
 
 # Tasks carry this module's code with them, so executors need not have the package installed.

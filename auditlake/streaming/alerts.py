@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditlake.functions.times import seconds, time_slot, utc
+from auditlake.functions.times import seconds, time_slot
 from auditlake.operators.timelines import sessionize
 from auditlake.sources.batches import write_batch
 from auditlake.sources.filesystem import list_names
@@ -83,9 +83,13 @@ class _Bursts:
         moments = arrivals.select("principal", "event_time", "event_time").toDF(*_PERIOD).distinct()
         if self.table.version < 0:
             return moments
-        earliest = utc(arrivals.agg(F.min("event_time").cast("string")).first()[0])
+        gap, arrived = seconds(self._gap_seconds), F.col("event_time")
+        reach = F.sequence((arrived - gap).cast("date"), (arrived + gap).cast("date"))
+        days = sorted(distinct_days(arrivals, F.explode(reach)))
+        first_day, last_day = F.col("burst_start").cast("date"), F.col("burst_end").cast("date")
+        touched_days = F.lit(days).cast("array<date>")
         recent = self.table.read().where(
-            F.col("burst_end") >= earliest - seconds(self._gap_seconds)
+            F.exists(touched_days, lambda day: day.between(first_day, last_day))
         )
         near = self._with_slots(moments, margin=1).select(_SLOT).distinct()
         touched = self._with_slots(recent).join(near, _SLOT, "semi")

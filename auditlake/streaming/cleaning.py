@@ -45,14 +45,14 @@ def clean_on_notice(
 def file_outcomes(spark: SparkSession, target: str) -> DataFrame:
     """Each announced file: ``written``, ``rejected`` or ``missing``, with its notices and records.
 
-    The last attempt decides, except that a file stays written once it has a flat file.
+    The last attempt that found the file decides, as it does for the flat file.
     """
     status = (
         F.when(~F.col("found"), "missing")
         .when(F.col("status") == OK, "written")
         .otherwise("rejected")
     )
-    attempt = F.struct(F.col("status") == OK, BATCH_ID, status.alias("outcome"), "n_records")
+    attempt = F.struct("found", BATCH_ID, status.alias("outcome"), "n_records")
     attempts = read_batches(spark, f"{target}/file_log", _FILE_LOG).groupBy("object_key")
     notices = read_batches(spark, f"{target}/notice_log", _NOTICE_LOG).groupBy("object_key")
     return (

@@ -14,11 +14,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from auditlake.functions.expressions import quote_text
+from auditlake.sources.filesystem import total_size
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_MAX_BROADCAST_BYTES = 16 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -91,6 +93,14 @@ class Scratch:
         self._folders[table] = folder
         return table
 
+    def for_join(self, table: DataFrame) -> DataFrame:
+        """A stored table, marked for broadcast if its files are small; else it will be shuffled.
+
+        This is for a table of keys that picks from a far larger one, which then stays in place.
+        """
+        is_small = total_size(self._spark, self._folders[table]) <= _MAX_BROADCAST_BYTES
+        return table.hint("broadcast") if is_small else table
+
     def release(self, *tables: DataFrame) -> None:
         """Remove tables that ``store`` returned and that nothing will read again."""
         for table in tables:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from auditlake.session import build_session
@@ -49,3 +53,31 @@ def made_up_tables(tmp_path_factory) -> str:
 def tables(request) -> str:
     """Each of the two folders of tables."""
     return request.getfixturevalue(f"{request.param}_tables")
+
+
+@pytest.fixture(scope="session")
+def wide_tables(tmp_path_factory) -> str:
+    """Made-up logs with 6,000 tag keys on the first day, a deep record, and late new fields."""
+    kinds = [1, "s", 1.5, True, [{"k": 1}, [2], "e"], {"in": "x", "l": []}, {}, None]
+    deep: object = {"end": [1]}
+    for _ in range(40):
+        deep = {"d": deep}
+    days = {
+        1: [
+            {"eventID": f"e{n}", "tags": {f"t{k}": kinds[k % 8] for k in range(n, 6000, 20)}}
+            for n in range(20)
+        ],
+        2: [{"tags": {"t0": "other kind", "t5": 5, "t1": {}}, "deep": deep, "l": [{"m": deep}]}],
+        4: [{"apiVersion": 2, "tlsDetails": {"tlsVersion": "v"}, "tags": {"new": 1}}],
+    }
+    lines = [
+        (f"flatfiles/{day}", line_no, datetime(2024, 4, day), json.dumps(record))
+        for day, records in days.items()
+        for line_no, record in enumerate(records)
+    ]
+    keys, line_numbers, times, texts = zip(*lines)
+    columns = {"flat_key": keys, "line_no": pa.array(line_numbers, pa.int32())}
+    folder = tmp_path_factory.mktemp("wide")
+    table = pa.table({**columns, "written_at": times, "line": texts})
+    pq.write_table(table, folder / "flat_lines.parquet")
+    return str(folder)

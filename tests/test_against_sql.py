@@ -8,7 +8,8 @@ import pytest
 import auditlake
 from tests.support.compare import assert_matches_sql
 
-SQL_FILES = sorted(Path(auditlake.__file__).parent.glob("*/sql/*.sql"))
+PACKAGES = [Path(auditlake.__file__).parent / name for name in ("plans", "reports")]
+SQL_FILES = sorted(file for package in PACKAGES for file in package.glob("sql/*.sql"))
 
 
 def query_beside(sql_file: Path):

@@ -1,14 +1,12 @@
 """Typing, flattening, evolving and publishing flat tables."""
 
-import json
-
 import pytest
 
 from auditlake.operators.census import census, discover_schema
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.relational import ROW_KEY, relationalize, root_table
 from auditlake.plans import convert, crawl
-from auditlake.plans.child_tables import write_all_tables
+from auditlake.plans.child_tables import read_sparse_table, write_all_tables
 from auditlake.plans.flat_table import FlatTable
 from auditlake.sources import catalog
 from auditlake.sources.flat_files import read_flat_table
@@ -108,12 +106,15 @@ def test_joining_written_children_to_parents_restores_the_arrays(spark, tmp_path
     assert {path.name for path in tmp_path.iterdir()} == {"trail", "trail_r", "trail_r.val.tags"}
 
 
-def test_child_tables_are_whole_even_if_the_root_has_too_many_fields(spark, tmp_path):
-    records = [{"tags": {"a": 1, f"t{n}": "v"}} for n in range(9)] + [{"rare": {"l": [{"k": 1}]}}]
-    root, (child,) = write_all_tables(keyed_lines(spark, *records), str(tmp_path), max_fields=4)
-    assert [json.loads(row["_record"]) for row in filled(root)] == records
-    assert filled(root, "_record")[-1] == {"rare.l": "f:9"}
+def test_arrays_under_an_object_keyed_by_data_are_split_too(spark, tmp_path):
+    records = [{"tags": {f"t{n}": [n]}} for n in range(9)] + [{"rare": {"l": [{"k": 1}]}}]
+    root, (child,) = write_all_tables(keyed_lines(spark, *records), str(tmp_path), 6)
+    assert filled(root)[-1] == {"rare.l": "f:9"}
     assert rows_of(child.rows) == [("f:9", 0, "struct", 1)]
+    elements = read_sparse_table(spark, str(tmp_path)).where("kind = 'long'")
+    assert sorted(rows_of(elements.select("location", "long"))) == [
+        (f"tags.t{n}[0]", n) for n in range(9)
+    ]
 
 
 def test_census_reaches_any_depth(spark):
@@ -150,15 +151,26 @@ def test_old_values_move_under_their_branch_when_a_field_changes_type(spark, tab
     assert "EqualTo(a,1)" in plan and "ReadSchema: struct<a:bigint,id:bigint>" in plan
 
 
-def test_records_with_too_many_fields_keep_their_text(spark, tmp_path):
-    table = FlatTable(spark, str(tmp_path), max_fields=4)
-    table.append(keyed_lines(spark, {"rare": 1}, file="1"), "1")
-    wide = [{"id": n, "rare": "x", "tags": {"common": "c", f"tag{n}": "v"}} for n in range(5)]
+def test_keys_that_are_data_stay_typed_and_other_fields_still_get_columns(spark, tmp_path, name):
+    table = FlatTable(spark, str(tmp_path), fields_per_object=6)
+    table.append(keyed_lines(spark, {"tags": {"early": 1}}, file="1"), "1")
+    wide = [{"tags": {"early": "x", f"t{n}": n, "a.b": {"c": True}}} for n in range(7)]
     table.append(keyed_lines(spark, *wide, file="2"), "2")
-    first, *rest = filled(table.read())
-    assert first == {"rare.long": 1}
-    assert [json.loads(row.pop("_record")) for row in rest] == wide
-    assert rest == [{"id": n, "rare.string": "x", "tags.common": "c"} for n in range(5)]
+    table.append(keyed_lines(spark, {"tls": {"v": "1.3"}, "tags": {"t9": "s"}}, file="3"), "3")
+    table.publish(name)
+
+    layout, rows = table.layout(), spark.table(name).orderBy(ROW_KEY)
+    columns = [leaf.name for leaf in layout.leaves()]
+    assert columns == ["tags.early.long", "tags.early.string", "tls.v"]
+    assert [row[0] for row in rows.select(layout.n_values()).collect()] == [1, *[3] * 7, 2]
+    assert rows.where(layout.value("tags.t4", "long") == 4).first()[ROW_KEY] == "2:4"
+    assert rows.where("_sparse['tags.a%2Eb.c'].boolean").count() == 7
+
+
+def test_a_record_400_levels_deep_is_converted(spark, table):
+    table.append(keyed_lines(spark, '{"d":' * 400 + "7" + "}" * 400, {"a": 1}), "1")
+    deepest = table.layout().value(".".join("d" * 400), "long")
+    assert {row[0] for row in table.read().select(deepest).collect()} == {7, None}
 
 
 def test_lines_of_another_origin_are_refused(spark, table):
@@ -171,7 +183,7 @@ def test_lines_of_another_origin_are_refused(spark, table):
 def test_batches_without_records_or_fields(spark, table, name):
     table.append(keyed_lines(spark, "not json"), "1")
     table.publish(name)
-    assert spark.table(name).isEmpty() and table.batches() == []
+    assert spark.table(name).isEmpty() and table.batches() == ["1"]
     table.append(keyed_lines(spark, {}), "2")
     table.publish(name)
     assert filled(spark.table(name)) == [{}]
@@ -218,7 +230,8 @@ def test_crawling_flat_files_again_changes_nothing_until_files_do(spark, tmp_pat
         ("two", 0),
     ]
 
-    table = convert.convert_table(spark, name, str(tmp_path / "_lake"))
+    for _ in range(2):
+        table = convert.convert_table(spark, name, str(tmp_path.with_suffix(".lake")))
     assert filled(table.read(), "file_key", "line_no") == [
         {"l": "one:0", "secretId.string": "s"},
         {"secretId.long": 1},

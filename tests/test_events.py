@@ -45,7 +45,15 @@ def test_rare_events_are_broadcast_only_while_they_are_few(
     assert_matches_sql(found, made_up_tables, FIRST_LOGINS)
 
 
+def test_two_deduplicated_loads_together_still_count_each_event_once(events, made_up_tables):
+    load = stored(deduplicate(events))
+    found = rare_first_deliveries(load.union(load), "principal", where=is_wanted())
+    assert_matches_sql(found, made_up_tables, FIRST_LOGINS)
+
+
 def test_a_deduplicated_table_is_filtered_in_its_scan(events, made_up_tables):
-    found = rare_first_deliveries(stored(deduplicate(events)), "principal", where=is_wanted())
+    found = first_deliveries(
+        stored(deduplicate(events)), "principal", where=is_wanted(), distinct=True
+    )
     assert "Exchange" not in plan_of(found) and "PushedFilters: [IsNotNull(" in plan_of(found)
     assert_matches_sql(found, made_up_tables, FIRST_LOGINS)

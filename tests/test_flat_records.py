@@ -1,5 +1,6 @@
 """Schema discovery and flattening, compared with the same rules in plain Python."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -66,6 +67,14 @@ def test_sample_is_close_and_ignores_partitioning(spark, given_tables):
     assert {key for key, share in shares.items() if share > 0.02} <= {row[:2] for row in found}
 
 
+def test_sample_of_ten_thousand_is_within_three_points(spark):
+    larger = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    shares = true_shares(plain.flat_records(larger))
+    found = rows_of(fields.sampled_schema_discovery(spark, larger))
+    assert {n_sampled for *_, n_sampled in found} == {10_000}
+    assert all(abs(share - shares[path, kind]) < 0.03 for path, kind, share, _ in found)
+
+
 def test_drift(spark, tables, records):
     all_days = [row["written_at"].date() for row, _ in records]
     days = {
@@ -145,7 +154,7 @@ def test_choice_branches(spark, tables, records):
 @pytest.mark.parametrize("listing", [values.flat_cells, values.choice_values])
 def test_records_too_wide_for_a_table_give_the_same_rows(spark, made_up_tables, listing):
     lines, keep = read_table(spark, made_up_tables, "flat_lines"), ["flat_key", "line_no"]
-    walked, typed = listing(lines, keep, max_fields=10), listing(lines, keep)
+    walked, typed = listing(lines, keep, fields_per_object=10), listing(lines, keep)
     assert walked.dtypes == typed.dtypes
     assert_same_rows(rows_of(walked), rows_of(typed))
 
@@ -229,3 +238,17 @@ def test_united_batches_have_the_columns_of_one_conversion(spark, made_up_tables
     cells = Counter((name, plain.kind(value)) for name, value in plain.root_cells(records))
     united = crawl.discover_parquet_schema(spark, made_up_tables).select("kind", "n_values")
     assert_same_rows(rows_of(united), [(kind, n) for (_, kind), n in cells.items()])
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_flattened_cells,
+        test_choice_branches,
+        test_child_rows,
+        test_root_table_keeps_every_value,
+        test_columns_of_daily_batches,
+    ],
+)
+def test_results_do_not_depend_on_the_number_of_fields(spark, wide_tables, check):
+    check(spark, wide_tables, plain.flat_records(wide_tables))

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from auditlake.plans.flat_table import FlatTable
+from auditlake.plans.incremental import convert_new_files
 from auditlake.sources.logs import announced_logs
 from auditlake.sources.snapshots import SnapshotTable
 from auditlake.streaming import alerts, census, cleaning, conversion, events, key_uses
@@ -60,15 +61,16 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_only_new_flat_files_are_converted(spark, tmp_path):
+def test_only_new_and_rewritten_flat_files_are_converted(spark, tmp_path):
     source, name = tmp_path / "flatfiles", f"{scratch_database(spark)}.trail"
     table = FlatTable(spark, str(tmp_path / "out"))
 
     def convert():
-        conversion.convert_new_files(str(source), table, name).awaitTermination()
-        return filled(spark.table(name), "file_key", "line_no")
+        convert_new_files(str(source), table, name, max_files_per_batch=1)
+        assert filled(table.read()) == filled(spark.table(name))
+        return filled(spark.table(name), "source_file", "file_key", "line_no")
 
-    conversion.convert_new_files(str(source), table).awaitTermination()
+    assert convert_new_files(str(source), table) == 0
     assert table.read().isEmpty()
 
     put_flat_file(source, "1", {"a": 1}, {"a": 1})
@@ -79,9 +81,13 @@ def test_only_new_flat_files_are_converted(spark, tmp_path):
     os.utime(put_flat_file(source, "2", {"a": "x", "b": True}), (a_year_ago, a_year_ago))
     expected = [{"a.long": 1}, {"a.long": 1}, {"a.string": "x", "b": True}]
     assert convert() == expected
-    forget_last_commit(tmp_path / "out" / "_progress")
+    max((tmp_path / "out" / "_progress" / "commits").glob("*.json")).unlink()
     assert convert() == expected
 
+    put_flat_file(source, "1", {"a": 2})
+    put_flat_file(source, "2")
+    assert convert() == [{"a.long": 2}]
+
 
 def test_files_are_cleaned_on_notice(spark, tmp_path, deliver):
     bucket, target = tmp_path / "bucket", tmp_path / "out"
