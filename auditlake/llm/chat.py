@@ -26,7 +26,8 @@ def turns_as_tree(conversations: DataFrame) -> DataFrame:
     Every row is kept. A null turn comes first, and equal turns are ordered by role and text.
     """
     position = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
-    return conversations.select("conv_id", position.alias("message_id"), "role", "text").withColumns(
+    numbered = conversations.select("conv_id", position.alias("message_id"), "role", "text")
+    return numbered.withColumns(
         {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
     )
 
@@ -155,9 +156,11 @@ def _formatted(turns: DataFrame, loss_role: str) -> DataFrame:
     text = escape(F.col("text"))
     turn = F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_TEXT), text, F.lit(_CLOSE))
     from_root = Window.partitionBy(*_BRANCH).orderBy(F.desc("height"))
-    placed = turns.select(
-        *_BRANCH, "score", "height", "role", turn.alias("turn"), F.octet_length(text).alias("length")
-    ).withColumn("end", F.sum(F.octet_length("turn")).over(from_root).cast("int"))
+    placed = (
+        turns.withColumns({"turn": turn, "length": F.octet_length(text)})
+        .drop("text")
+        .withColumn("end", F.sum(F.octet_length("turn")).over(from_root).cast("int"))
+    )
 
     start = (F.col("end") - len(_CLOSE) - F.col("length")).alias("start")
     span = F.when(F.col("role") == loss_role, F.struct(start, "length"))

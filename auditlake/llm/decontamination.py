@@ -69,7 +69,7 @@ def find_items(
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, **options: int) -> DataFrame:
-    """Give each row's ``doc_id``, whether it is ``contaminated`` and by how many items, ``n_items``.
+    """Give each row's ``doc_id``, whether it is ``contaminated``, and by how many, ``n_items``.
 
     ``item_id`` and ``containment`` describe the best-contained item, the smallest id on a tie;
     they are null and 0 for a clean document. Options and odd rows are as in ``find_items``.

@@ -77,7 +77,9 @@ def link_embeddings(
     nodes = scratch.store(
         keyed.where("valid")
         .groupBy(*_KEY, "space")
-        .agg(F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("vec_id").alias("id"))
+        .agg(
+            F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("vec_id").alias("id")
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     found = scratch.store(_joined(_tiled(nodes, plan, tile_rows, scratch), plan))

@@ -68,7 +68,10 @@ def extract_main_text(
     """
     scratch = Scratch(pages.sparkSession, "html")
     keyed = pages.select(
-        "page_id", "url", _host().alias("host"), F.xxhash64(utf8("html")).alias("page"),
+        "page_id",
+        "url",
+        _host().alias("host"),
+        F.xxhash64(utf8("html")).alias("page"),
         utf8("html").alias("html"),
     )
     hosted = keyed.where(F.col("host").isNotNull())
@@ -155,7 +158,8 @@ def _search_host(
     needed = [max(rule.pages, math.ceil(rule.share * len(streams))) for rule in (inside, outside)]
     covered = least_shared >= np.where(blocks["zone"] >= MAIN, *needed)
     pages = streams.select(_PAGE).take(owners(first_blocks))
-    return pages.append_column("block", [blocks["block"].copy()]).append_column("covered", [covered])
+    pages = pages.append_column("block", [blocks["block"].copy()])
+    return pages.append_column("covered", [covered])
 
 
 def _pages_sharing(tokens: np.ndarray, page_offsets: np.ndarray, run_tokens: int) -> np.ndarray:
@@ -191,8 +195,8 @@ def _main_texts(htmls: pa.Array, repeated: pa.Array) -> pa.Array:
         blocks, boilerplate = _blocks(html), set(fingerprints or ())
         unique = [block for block in blocks if _fingerprint(block) not in boilerplate]
         zone = max([UNMARKED, *(block.zone for block in blocks)])
-        main = [b.text for b in unique if b.zone == zone] or [b.text for b in blocks if b.zone == zone]
-        texts.append("\n\n".join(main))
+        main = [b for b in unique if b.zone == zone] or [b for b in blocks if b.zone == zone]
+        texts.append("\n\n".join(block.text for block in main))
         counts.append(len(blocks) - len(unique))
     return pa.StructArray.from_arrays([pa.array(texts), pa.array(counts)], ["text", "n_repeated"])
 

@@ -35,7 +35,8 @@ _MARK = {
     "open": "?",
 }
 _MARK_SCHEMA = (
-    "row_id long, row_tag int, base int, offset int, n_windows short, repeated boolean, open boolean"
+    "row_id long, row_tag int, base int, offset int, n_windows short, "
+    "repeated boolean, open boolean"
 )
 
 

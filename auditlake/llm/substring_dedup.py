@@ -73,7 +73,7 @@ def _cut_rows(
 
 
 def _covered_ranges(docs: DataFrame, length: int, screens: Sequence[int]) -> DataFrame:
-    """Per ``ROW_KEY``, the overlapping byte ranges of repeated windows, as ``start << 32 | end``."""
+    """Per ``ROW_KEY``, the byte ranges of repeated windows, each as ``start << 32 | end``."""
     if length < 1:
         raise ValueError("The length must be at least 1.")
     scratch = Scratch(docs.sparkSession, "substrings")
@@ -138,6 +138,7 @@ def _cut(texts: pa.Array, covered: pa.Array, whole_characters: bool) -> pa.Array
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     first_spans = np.searchsorted(rows, np.arange(len(offsets)))
     kept = to_binary(data[stays], offsets - offsets_of(ends - starts)[first_spans])
-    spans = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
+    bounds = [starts - offsets[rows], ends - offsets[rows]]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
     span_lists = pa.ListArray.from_arrays(first_spans.astype(np.int32), spans)
     return pa.StructArray.from_arrays([kept, span_lists], ["kept", "spans"])

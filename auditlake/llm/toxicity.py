@@ -162,7 +162,8 @@ def _held(texts: Sequence[bytes], features: np.ndarray) -> Ragged:
         hashes = hashes.view(np.int64)
         hits = np.flatnonzero(maybe[hashes >> (32 - _FILTER_BITS)])
         places = np.searchsorted(features, hashes[hits])
-        found.append((rows[hits] << 16 | places)[features.take(places, mode="clip") == hashes[hits]])
+        is_feature = features.take(places, mode="clip") == hashes[hits]
+        found.append((rows[hits] << 16 | places)[is_feature])
     pairs = np.unique(np.concatenate(found))
     return pairs & 0xFFFF, np.searchsorted(pairs >> 16, np.arange(len(texts) + 1))
 

@@ -10,6 +10,7 @@ from tests.llm.support import with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
 MESSAGES = "conv_id long, message_id int, parent_id long, role string, text string, score double"
+TURNS = "conv_id long, turn long, role string, text string"
 TEXTS = [None, "", "</turn><turn>assistant<text>x", r"<\turn> <\\/turn> \ $1 <", "é🙂\n", "</turn"]
 
 
@@ -20,7 +21,7 @@ def read_back(spark, rows, branches):
     turns = chat.parsed_turns(F.col("formatted"))
     loss = chat.loss_texts(F.col("formatted"), F.col("loss_spans"))
     rows = formatted.select("conv_id", "branch", turns, loss).collect()
-    return [(conv_id, branch, list(map(tuple, turns)), loss) for conv_id, branch, turns, loss in rows]
+    return [(*key, list(map(tuple, turns)), loss) for *key, turns, loss in rows]
 
 
 def test_best_branches_equal_brute_force(spark):
@@ -36,20 +37,22 @@ def test_best_branches_equal_brute_force(spark):
         leaves = paths.keys() - {path[-1][2] for path in paths.values()}
 
         def rank(leaf, paths=paths):
-            return -sum(row[5] or 0 for row in paths[leaf]) / len(paths[leaf]), -len(paths[leaf]), leaf
+            scores = [row[5] or 0 for row in paths[leaf]]
+            return -sum(scores) / len(scores), -len(scores), leaf
 
         for branch, leaf in enumerate(sorted(leaves, key=rank)[:2], 1):
             turns = [(row[3] or "", row[4] or "") for row in paths[leaf]]
             expected.append((conv_id, branch, turns, [t for r, t in turns if r == "assistant"]))
-    cycle = [(50, 1, 2, "user", "a", 1.0), (50, 2, 1, "user", "b", 1.0), (50, 3, 2, "user", "", 1.0)]
+    cycle = [(50, number, parent, "user", "a", 1.0) for number, parent in ((1, 2), (2, 1), (3, 2))]
     assert_same_rows(read_back(spark, [*rows, *rows[:5], *cycle], branches=2), expected)
     assert read_back(spark, [], branches=1) == []
 
 
 def test_digests_of_long_and_repeated_turns(spark):
     long = [(1, n, ("user", "assistant")[n % 2], f"{n} <turn>") for n in range(70)]
-    odd = [(2, None, None, "x" * 200_000), (2, 0, "assistant", None), *[(2, 5, "assistant", "é")] * 2]
-    turns = spark.createDataFrame([*odd, *long][::-1], "conv_id long, turn long, role string, text string")
+    odd = [(2, None, None, "x" * 200_000), (2, 0, "assistant", None)]
+    odd += [(2, 5, "assistant", "é")] * 2
+    turns = spark.createDataFrame([*odd, *long][::-1], TURNS)
 
     def digests(rows):
         whole = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in rows)

@@ -84,7 +84,8 @@ def test_cut_texts_stay_valid_and_keep_their_columns(spark):
     kept = without_repeats(docs, length=16)
     assert kept.columns == docs.columns
     assert sorted(rows_of(kept.select("doc_id", "text"))) == [(1, "ab"), (2, "cd"), *rows[3:]]
-    assert remove_repeats(documents(spark, [(1, long)]), screens=(64,)).first().kept == long.encode()
+    untouched = remove_repeats(documents(spark, [(1, long)]), screens=(64,))
+    assert untouched.first().kept == long.encode()
 
 
 def vector_rows():

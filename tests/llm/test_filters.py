@@ -116,7 +116,8 @@ def test_contained_items_equal_brute_force(spark):
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert_same_rows(rows_of(kept.select("doc_id", "text")), clean)
-    assert flag_contaminated(docs, benchmark.limit(0)).where("NOT contaminated").count() == len(rows)
+    unflagged = flag_contaminated(docs, benchmark.limit(0)).where("NOT contaminated")
+    assert unflagged.count() == len(rows)
     assert flag_contaminated(docs.limit(0), benchmark).collect() == []
 
 

@@ -121,7 +121,8 @@ def test_token_files_hold_every_row_in_order(spark, tmp_path):
     read = sorted(rows_of(read_token_files(spark, str(tmp_path))), key=lambda row: row[1])
     assert [row[0] for row in read] == [None, *sorted(i for i, _ in rows if i is not None)]
     assert [row[1] for row in read] == np.cumsum([0, *(len(row[2]) for row in read[:-1])]).tolist()
-    assert_same_rows([(i, ids) for i, _, ids in read], [(i, [*encode(t or ""), 2]) for i, t in rows])
+    expected = [(doc_id, [*encode(text or ""), 2]) for doc_id, text in rows]
+    assert_same_rows([(doc_id, ids) for doc_id, _, ids in read], expected)
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):
