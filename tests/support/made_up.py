@@ -153,10 +153,20 @@ def write_tables(folder: Path, seed: int) -> None:
             )
         ],
     }
+    tables["audit_events"] = events + user_setups(random)
     for name, rows in tables.items():
         write_table(folder, name, rows)
 
 
+def user_setups(random: Random) -> list[dict]:
+    """Calls that make a user, grant it rights and issue it a key, in any order and often tied."""
+    actions = ("CreateUser", "AttachUserPolicy", "CreateAccessKey")
+    return [
+        _event(random, f"setup{number:x}") | {"event_name": random.choice(actions)}
+        for number in range(300)
+    ]
+
+
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
     schema = pa.schema([(column, TYPES.get(column, pa.string())) for column in rows[0]])
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
