@@ -8,7 +8,6 @@ encoder tries the longest token first and steps back when no token fits its left
 from __future__ import annotations
 
 import base64
-from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -29,12 +28,12 @@ from auditlake.llm.arrays import (
     to_lists,
 )
 from auditlake.llm.segments import SPACE_AND_NEWLINE, SegmentMap
-from auditlake.llm.tasks import over_texts, per_worker, read_vocabulary, utf8
+from auditlake.llm.tasks import limit_arrow_batches, over_texts, per_worker, read_vocabulary, utf8
 
 # How GPT-2 style vocabularies split a text into the words that are encoded apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 18
 _IDS_PER_BATCH = 1 << 19
 
 
@@ -51,16 +50,18 @@ def encode(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> Da
         encoder = WordEncoder(parse_ranks(content))
         words_of = regex.compile(pattern).findall
 
-        def convert(segment: bytes) -> bytes:
-            ids = array("i")
-            for word in words_of(segment.decode(errors="surrogateescape")):
-                ids.extend(encoder.encode(word.encode(errors="surrogateescape")))
-            return ids.tobytes()
+        def convert(segment: bytes) -> list[int]:
+            words = words_of(segment.decode("utf-8", "surrogateescape"))
+            ids = []
+            for word in words:
+                ids += encoder.encode(word.encode("utf-8", "surrogateescape"))
+            return ids
 
         # Only the usual pattern is known never to match from a word on into white space.
         separators = SPACE_AND_NEWLINE if pattern == SPLIT_PATTERN else b""
-        return SegmentMap(lambda segments: map(convert, segments), np.int32, separators)
+        return SegmentMap(lambda segments: map(convert, segments), separators)
 
+    limit_arrow_batches(docs.sparkSession)
     ids_of = per_worker(docs.sparkSession, build, read_vocabulary(vocabulary))
     encoded = over_texts(lambda texts: to_lists(*ids_of()(texts)), "array<int>")
     return docs.select("doc_id", encoded(utf8()).alias("ids"))
@@ -137,18 +138,19 @@ class WordEncoder:
         # A prefix has only one valid encoding, so a position that failed once always will.
         dead_end = bytearray(len(word) + 1)
         tokens, position, token = [""], 0, longest[0]
-        while position < len(word):
+        may_follow, next_shorter, size = self._may_follow, self._next_shorter, len(word)
+        while position < size:
             if not token:
                 dead_end[position] = True
                 taken_back = tokens.pop()
                 position -= len(taken_back)
-                token = self._next_shorter[taken_back]
-            elif not dead_end[position + len(token)] and self._may_follow(tokens[-1], token):
+                token = next_shorter[taken_back]
+            elif not dead_end[position + len(token)] and may_follow(tokens[-1], token):
                 tokens.append(token)
                 position += len(token)
                 token = longest[position]
             else:
-                token = self._next_shorter[token]
+                token = next_shorter[token]
         return [self._ranks[token] for token in tokens[1:]]
 
     def _longest_proper_prefix(self, token: str) -> str:

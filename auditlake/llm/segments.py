@@ -1,22 +1,22 @@
-"""Cut texts where no word or token can cross, and convert each distinct segment only once."""
+"""Cut texts where no token can cross, and convert each distinct segment only once."""
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections.abc import Callable, Iterable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_digest
 
-from auditlake.llm.arrays import Ragged, from_binary, offsets_of, ranges, scramble, to_binary
+from auditlake.llm.arrays import Ragged, from_binary, offsets_of, ranges
+from auditlake.llm.words import span_hashes
 
 SPACE_AND_NEWLINE = b" \n"
 
-_MEMO_BYTES = 48 << 20
-_MEMO_ENTRY_BYTES = 120
+_MEMO_SLOTS = 1 << 21
+_MEMO_VALUES = 1 << 23
 _SEGMENTS_PER_CALL = 8192
-_LETTERS_AND_DIGITS = re.compile(r"[^\W_]+")
 
 
 def cut_points(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.ndarray:
@@ -40,93 +40,64 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.n
 
 
 class SegmentMap:
-    """Turns texts into rows of numbers by a conversion that works on each segment alone.
+    """Turns texts into rows of 32-bit numbers by a conversion that works on each segment alone.
 
-    ``convert`` gets distinct segments and returns the bytes of each one's numbers. Results are
-    remembered between batches, in a memo of a fixed size. With ``keep_separator`` a segment
-    starts with the separator before it.
+    ``convert`` gets distinct segments and returns the numbers of each. Results are remembered
+    between batches under a 64-bit hash of the segment, in a table of a fixed size. With
+    ``keep_separator`` a segment starts with the separator before it.
     """
 
     def __init__(
         self,
-        convert: Callable[[list[bytes]], Iterable[bytes]],
-        dtype: np.typing.DTypeLike,
+        convert: Callable[[list[bytes]], Iterable[list[int]]],
         separators: bytes = SPACE_AND_NEWLINE,
         keep_separator: bool = True,
     ) -> None:
         self._convert = convert
-        self._dtype = dtype
         self._separators = separators
         self._keep_separator = keep_separator
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._slots = np.zeros(_MEMO_SLOTS, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
+        self._values = np.empty(_MEMO_VALUES, np.int32)
+        self._n_values = 0
 
     def __call__(self, texts: pa.Array) -> Ragged:
-        segments, first_segments = self._cut(*from_binary(texts))
-        coded = segments.dictionary_encode()
-        converted = pa.array(self._converted(coded.dictionary.to_pylist()), pa.large_binary())
-        values, offsets = from_binary(converted.take(coded.indices), self._dtype)
-        return values, offsets[first_segments]
-
-    def _cut(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        data, offsets = from_binary(texts)
         cuts = cut_points(data, offsets, self._separators)
         cuts_before = np.searchsorted(cuts, offsets)
-        if not self._keep_separator:
-            data = np.delete(data, cuts)
-            cuts, offsets = cuts - np.arange(len(cuts)), offsets - cuts_before
-        bounds = np.insert(cuts, cuts_before, offsets)
-        return to_binary(data, bounds), cuts_before + np.arange(len(offsets))
-
-    def _converted(self, segments: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        results = list(map(self._memo.get, segments))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for start in range(0, len(missing), _SEGMENTS_PER_CALL):
-            places = missing[start : start + _SEGMENTS_PER_CALL]
-            new = [segments[place] for place in places]
-            for place, segment, result in zip(places, new, self._convert(new), strict=True):
-                results[place] = self._memo[segment] = result
-                self._memo_bytes += len(segment) + len(result) + _MEMO_ENTRY_BYTES
-        return results
-
-
-def spaced_words(text: bytes) -> list[bytes]:
-    """The runs between ASCII white space, with A to Z in lower case."""
-    return text.lower().split()
-
-
-def plain_words(text: bytes) -> list[bytes]:
-    """The runs of letters and digits, case-folded, so that punctuation and case hide nothing."""
-    folded = text.decode(errors="replace").casefold()
-    return [word.encode() for word in _LETTERS_AND_DIGITS.findall(folded)]
-
-
-def word_hashes(words_of: Callable[[bytes], list[bytes]]) -> SegmentMap:
-    """Maps texts to the 64-bit hashes of their words, in order."""
-
-    def convert(segments: list[bytes]) -> list[bytes]:
-        return [b"".join(map(xxh3_64_digest, words_of(segment))) for segment in segments]
-
-    return SegmentMap(convert, np.uint64)
-
-
-def shingle_hashes(words: np.ndarray, offsets: np.ndarray, width: int, keep_short: bool) -> Ragged:
-    """A 64-bit hash for each run of ``width`` words, in order, repeats included.
-
-    A text with fewer words has none, or with ``keep_short`` one for all its words, if it has any.
-    """
-    n_words = np.diff(offsets)
-    counts = np.maximum(n_words - width + 1, np.minimum(n_words, int(keep_short)))
-    factor = np.uint64(0x9E3779B97F4A7C15)
-    padded = np.concatenate((words, np.zeros(width, np.uint64)))
-    hashes = np.zeros(len(words), np.uint64)
-    for step in range(width):
-        hashes *= factor
-        hashes += padded[step : step + len(words)]
-    short = np.flatnonzero((n_words < width) & (counts > 0))
-    starts = offsets[short]
-    hashes[starts] = 0
-    for step in range(width):
-        hashes[starts] = hashes[starts] * factor + padded[starts + step] * (step < n_words[short])
-    return scramble(hashes[ranges(offsets[:-1], counts)]), offsets_of(counts)
+        ends = np.insert(cuts, cuts_before, offsets)[1:]
+        starts = np.insert(cuts + (not self._keep_separator), cuts_before, offsets)[:-1]
+        known = self._look_up(data.tobytes(), starts, ends)
+        values = self._values[ranges(known["start"], known["size"])]
+        return values, offsets_of(known["size"])[cuts_before + np.arange(len(offsets))]
+
+    def _look_up(self, content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Each segment's slot, which says where its numbers lie; new ones are converted first."""
+        if self._n_values > _MEMO_VALUES * 3 // 4:
+            self._slots.fill(0)
+            self._values, self._n_values = np.empty(_MEMO_VALUES, np.int32), 0
+        # The lowest bit keeps a hash apart from an unused slot.
+        hashes = span_hashes(content, starts, ends - starts) | 1
+        places = ((hashes >> 1) % _MEMO_SLOTS).view(np.int64)
+        known = self._slots.take(places)
+        missing = np.flatnonzero(known["hash"] != hashes)
+        distinct, firsts, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        firsts = missing[firsts]
+
+        numbers, sizes = array("i"), []
+        new_spans = zip(starts[firsts].tolist(), ends[firsts].tolist())
+        for spans in batched(new_spans, _SEGMENTS_PER_CALL):
+            for converted in self._convert([content[start:end] for start, end in spans]):
+                numbers.extend(converted)
+                sizes.append(len(converted))
+        new = np.empty(len(distinct), self._slots.dtype)
+        new["hash"], new["size"] = distinct, sizes
+        new["start"] = self._keep(np.frombuffer(numbers, np.int32)) + offsets_of(sizes)[:-1]
+        known[missing], self._slots[places[firsts]] = new[which], new
+        return known
+
+    def _keep(self, numbers: np.ndarray) -> int:
+        start, self._n_values = self._n_values, self._n_values + len(numbers)
+        if self._n_values > len(self._values):
+            self._values = np.resize(self._values, self._n_values)
+        self._values[start : self._n_values] = numbers
+        return start

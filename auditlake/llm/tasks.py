@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from auditlake.llm.arrays import balanced_slices, byte_lengths
+from auditlake.llm.arrays import BATCH_BYTES, balanced_slices, byte_lengths
 
 Built = TypeVar("Built")
 
 ROW_KEY = ["row_id", "row_tag"]
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(name: str = "text") -> Column:
     """A text column as bytes; null counts as empty."""
@@ -81,6 +83,15 @@ def over_texts(work: Callable[..., pa.Array], result_type: str) -> Callable[...,
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send smaller batches to Python, unless its owner has chosen a size.
+
+    A task whose rows pass through two Python workers holds several copies of each batch.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 2 * BATCH_BYTES)
+
+
 def total_bytes(texts: DataFrame) -> int:
     """The size of the column ``text``, to choose a number of buckets by."""
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -28,41 +26,31 @@ _PROBE = (
 
 def token_ids(spark: SparkSession, vocabulary: str) -> Callable[[], SegmentMap]:
     """For use in tasks: maps texts to their ids, without any special token added."""
-
-    def build(encode: Encode) -> Callable[[list[bytes]], list[bytes]]:
-        return lambda segments: [array("I", ids).tobytes() for ids in encode(segments)]
-
-    return _shipped(spark, vocabulary, build)
+    return _shipped(spark, vocabulary, lambda ids: ids)
 
 
 def token_lengths(spark: SparkSession, vocabulary: str) -> Callable[[], SegmentMap]:
     """For use in tasks: maps texts to the number of tokens in each of their segments."""
+    return _shipped(spark, vocabulary, lambda ids: [len(ids)])
 
-    def build(encode: Encode) -> Callable[[list[bytes]], list[bytes]]:
-        return lambda segments: [len(ids).to_bytes(4, "little") for ids in encode(segments)]
-
-    return _shipped(spark, vocabulary, build)
 
-
-def _shipped(spark: SparkSession, vocabulary: str, build: Callable) -> Callable[[], SegmentMap]:
+def _shipped(
+    spark: SparkSession, vocabulary: str, keep: Callable[[list[int]], list[int]]
+) -> Callable[[], SegmentMap]:
     load = _load_sentencepiece if vocabulary.endswith(".model") else _load_tokenizer
 
     def segment_map(content: bytes) -> SegmentMap:
         encode = load(content)
-        return SegmentMap(build(encode), "<u4", *_safe_cuts(encode))
+        return SegmentMap(lambda segments: map(keep, encode(segments)), *_safe_cuts(encode))
 
     return per_worker(spark, segment_map, read_vocabulary(vocabulary))
 
 
 def _safe_cuts(encode: Encode) -> tuple[bytes, bool]:
     """How texts may be cut for this tokenizer; not at all if its tokens reach across words."""
-
-    def convert(segments: list[bytes]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in encode(segments)]
-
     whole = encode([_PROBE])[0]
     for way in _WAYS_TO_CUT:
-        if SegmentMap(convert, np.uint32, *way)(pa.array([_PROBE]))[0].tolist() == whole:
+        if SegmentMap(encode, *way)(pa.array([_PROBE]))[0].tolist() == whole:
             return way
     return b"", True
 
