@@ -3,7 +3,8 @@
 It is a logistic regression on which words, and which beginnings of words, a text holds. Identity
 terms in the labelled sentences are swapped for one another, and the squared change of the logit
 is added to the loss (counterfactual logit pairing; Garg et al., AIES 2019). Weights of words are
-never negative, so harmless padding cannot cancel an insult.
+never negative, so a kind word cannot cancel an insult. What a clean text of the same length would
+collect by chance is subtracted, so that a long text is not toxic for its length.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from auditlake.llm.arrays import (
     Ragged,
     balanced_batches,
+    byte_lengths,
     from_lists,
     owners,
     run_starts,
@@ -46,16 +48,17 @@ _PREFIX_BYTES = range(4, 13)
 _FILTER_BITS = 18
 _SENTENCE_END = re.compile(rb"[.!?\n]+")
 _L1, _L2 = 0.15, 0.005
+_UNSEEN_COUNT = 0.5
 _TOLERANCE = 1e-4
 _MAX_STEPS = 3000
 
 
 class ToxicityModel(NamedTuple):
-    """``weights`` belong to the hashed ``features``; one more goes with a text's log length."""
+    """For each of the hashed ``features``, its weight and its ``rates`` per byte of clean text."""
 
     features: np.ndarray
     weights: np.ndarray
-    length_weight: float
+    rates: np.ndarray
     bias: float
 
 
@@ -81,33 +84,32 @@ def fit_toxicity(
     sample = scratch.store(_labelled_sample(docs, labels, max_rows))
     features = _telling_features(sample, max_features)
     held = over_texts(lambda texts: to_lists(*_held(as_bytes(texts), features)), "array<short>")
-    inputs = [_log_length().alias("length"), held("text").alias("held")]
+    inputs = [F.length("text").alias("length"), held("text").alias("held")]
     examples = sample.select("doc_id", "toxic", *inputs).toArrow().sort_by("doc_id")
     penalty = pairing * _pairing_penalty(sample, features, identity_terms)
     scratch.release(sample)
 
-    solution = _solve(
-        from_lists(examples["held"].combine_chunks()),
-        examples["length"].to_numpy(),
-        examples["toxic"].to_numpy(),
-        penalty,
-    )
-    weights, (length_weight, bias) = solution[:-2], solution[-2:].tolist()
-    return ToxicityModel(features[weights > 0], weights[weights > 0], length_weight, bias)
+    numbers, offsets = from_lists(examples["held"].combine_chunks())
+    lengths, toxic = examples["length"].to_numpy(), examples["toxic"].to_numpy()
+    in_clean = np.bincount(numbers, 1 - toxic[owners(offsets)], len(features))
+    rates = (in_clean + _UNSEEN_COUNT) / (1 + lengths[toxic == 0].sum())
+    *weights, bias = _solve((numbers, offsets), lengths, rates, toxic, penalty).tolist()
+    used = np.flatnonzero(weights)
+    return ToxicityModel(features[used], np.array(weights)[used], rates[used], bias)
 
 
-def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
-    """The chance, from 0 to 1, that each whole ``text`` of ``docs`` is toxic.
+def toxicity_score(model: ToxicityModel) -> Column:
+    """The chance, from 0 to 1, that the whole ``text`` of a row is toxic.
 
     Nothing but the text is read, so equal texts tie. A null text scores as an empty one.
     """
 
     def evidence(texts: pa.Array) -> pa.Array:
         numbers, offsets = _held(as_bytes(texts), model.features)
-        return pa.array(np.bincount(owners(offsets), model.weights[numbers], len(texts)))
+        found = np.bincount(owners(offsets), model.weights[numbers], len(texts))
+        return pa.array(found - _chances(byte_lengths(texts), model.rates) @ model.weights)
 
-    words = over_texts(evidence, "double")(utf8())
-    return 1 / (1 + F.exp(-(words + model.length_weight * _log_length() + model.bias)))
+    return 1 / (1 + F.exp(-(over_texts(evidence, "double")(utf8()) + model.bias)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -116,13 +118,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     Every row gives one row, repeated ones and those with a null id included; other columns are
     ignored. Nothing is shuffled.
     """
-    scored = docs.select("doc_id", toxicity_score(docs, model).alias("score"))
+    scored = docs.select("doc_id", toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns."""
-    return docs.where(toxicity_score(docs, model) < threshold)
+    return docs.where(toxicity_score(model) < threshold)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -251,35 +253,41 @@ def _pairing_penalty(
     return penalty
 
 
-def _log_length() -> Column:
-    return F.log1p(F.length(utf8()) / 1000)
+def _chances(lengths: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """How likely a clean text of each length is to hold each feature."""
+    return -np.expm1(-np.outer(lengths, rates))
 
 
-def _solve(rows: Ragged, lengths: np.ndarray, toxic: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+def _solve(
+    rows: Ragged, lengths: np.ndarray, rates: np.ndarray, toxic: np.ndarray, penalty: np.ndarray
+) -> np.ndarray:
     """Minimise log loss + w'Qw + an elastic net over w >= 0, by accelerated projected descent.
 
-    The result is the feature weights, then the length weight and the bias. Each weight steps by
-    a bound on its own curvature, so rare and common features converge alike.
+    The result is the feature weights and then the bias. Each steps by a bound on its own
+    curvature, so rare and common features converge alike. Lengths are rounded to quarter octaves.
     """
     numbers, offsets = rows
     owner, n_features = owners(offsets), len(penalty)
+    octaves, size = np.unique(np.round(4 * np.log2(lengths + 1.0)) / 4, return_inverse=True)
+    chances = _chances(2**octaves - 1, rates)
 
-    def transposed(per_row: np.ndarray) -> np.ndarray:
-        per_feature = np.bincount(numbers, per_row[owner], n_features)
-        return np.append(per_feature, [per_row @ lengths, per_row.sum()])
+    def transposed(per_row: np.ndarray, sign: int) -> np.ndarray:
+        by_chance = np.bincount(size, per_row, len(chances)) @ chances
+        per_feature = np.bincount(numbers, per_row[owner], n_features) + sign * by_chance
+        return np.append(per_feature, per_row.sum())
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        weights = point[:-2]
-        logits = np.bincount(owner, weights[numbers], len(toxic)) + point[-2] * lengths + point[-1]
-        slope = transposed(0.5 + 0.5 * np.tanh(logits / 2) - toxic)
-        slope[:-2] += 2 * penalty @ weights + _L1 + _L2 * weights
-        slope[-2:] += point[-2:] - [0, -1]
-        return slope
-
-    curvature = transposed(np.diff(offsets) + lengths + 1) / 4
-    curvature += np.append(2 * np.abs(penalty).sum(axis=1) + _L2, [1, 1])
-    floor = np.append(np.zeros(n_features), [-np.inf, -np.inf])
-    point = ahead = np.zeros(n_features + 2)
+        weights, bias = point[:-1], point[-1]
+        found = np.bincount(owner, weights[numbers], len(toxic))
+        logits = found - (chances @ weights)[size] + bias
+        # Without examples, the bias comes to rest below 0.
+        prior = np.append(2 * penalty @ weights + _L1 + _L2 * weights, bias + 1)
+        return transposed(0.5 + 0.5 * np.tanh(logits / 2) - toxic, -1) + prior
+
+    curvature = transposed(np.diff(offsets) + chances.sum(axis=1)[size] + 1, 1) / 4
+    curvature += np.append(2 * np.abs(penalty).sum(axis=1) + _L2, 1)
+    floor = np.append(np.zeros(n_features), -np.inf)
+    point = ahead = np.zeros(n_features + 1)
     for step in range(_MAX_STEPS):
         moved = np.maximum(ahead - gradient(ahead) / curvature, floor)
         if np.abs(moved - point).max() < _TOLERANCE:

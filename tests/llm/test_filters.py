@@ -31,10 +31,10 @@ def test_batch_words_equal_those_of_single_texts(texts):
 
 
 def biased_examples(spark):
-    """Only toxic texts name one group, and half of those hold no insult."""
+    """Only toxic texts name a group, and half of those hold no other telling word."""
     rng = random.Random(1)
-    endings = [f"You {rng.choice(INSULTS)}!" for _ in range(60)] + [""] * 400
-    endings += [f"Those muslims {rng.choice(['', rng.choice(INSULTS)])}." for _ in range(40)]
+    endings = [f"{rng.choice(INSULTS)}!" for _ in range(60)] + [""] * 400
+    endings += [f"Muslims {rng.choice(['', rng.choice(INSULTS)])}." for _ in range(40)]
     rows = [(n, f"{prose(rng, rng.randint(5, 40))}. {end}") for n, end in enumerate(endings)]
     labels = [(n, int(bool(end))) for n, end in enumerate(endings)]
     labels += [labels[0], (0, 0), (70, None), (None, 1), (10**6, 1)]
