@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.shingle_sets import SET_KEY, describe_sets, shingles
-from auditlake.llm.tasks import ROW_KEY, row_key, utf8, with_row_results
+from auditlake.llm.tasks import ROW_KEY, row_key, utf8
 from auditlake.operators.graphs import connected_components
 from auditlake.workspace import Scratch
 
@@ -54,14 +54,16 @@ def drop_near_duplicates(
     docs: DataFrame, percent: int = 75, shingle_words: int = 5, n_fragments: int = 4
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns: the smallest id."""
+    scratch = Scratch(docs.sparkSession, "verdicts")
     groups = _groups(docs, percent, shingle_words, n_fragments).where(F.col("n_members") > 1)
-    grouped = with_row_results(docs, groups.select(*ROW_KEY, "stays", "n_rows"), row_key())
-    single = F.col("result").isNull() | (F.col("result.stays") & (F.col("result.n_rows") == 1))
+    stays, is_repeated = F.col("stays"), F.col("n_rows") > 1
+    set_aside = scratch.store(groups.where(~stays | is_repeated).select(*ROW_KEY, "stays"))
+    repeated = scratch.store(set_aside.where(stays))
 
-    repeated = groups.where(F.col("stays") & (F.col("n_rows") > 1))
     keyed = docs.select(F.struct("*").alias("row"), *row_key())
-    one_of_each = keyed.join(repeated, ROW_KEY, "semi").dropDuplicates(ROW_KEY)
-    return grouped.where(single).select("row.*").union(one_of_each.select("row.*"))
+    single = keyed.join(scratch.for_join(set_aside), ROW_KEY, "anti")
+    one_of_each = keyed.join(scratch.for_join(repeated), ROW_KEY, "semi").dropDuplicates(ROW_KEY)
+    return single.select("row.*").union(one_of_each.select("row.*"))
 
 
 def _groups(docs: DataFrame, percent: int, shingle_words: int, n_fragments: int) -> DataFrame:
