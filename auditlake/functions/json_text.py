@@ -109,9 +109,11 @@ def nesting_depth(text: Column) -> Column:
 
 def exceeds_parser(text: Column) -> Column:
     """Whether complete-looking JSON has a longer string or is deeper than Spark's parser takes."""
-    strings, bare = F.regexp_extract_all(text, F.lit(_STRING), 0), without_strings(text)
-    has_long_string = F.exists(strings, lambda string: F.length(string) > _LONGEST_STRING)
-    is_balanced = F.regexp_count(bare, F.lit(r"[\[{]")) == F.regexp_count(bare, F.lit(r"[\]}]"))
+    unit, bare = r'(?:[^"\\]|\\.)', without_strings(text)
+    short_ones = rf'(?:(?>[^"]+)|"{unit}{{0,{_LONGEST_STRING}}}+")*+'
+    has_long_string = text.rlike(rf'\A{short_ones}"{unit}{{{_LONGEST_STRING + 1}}}+')
+    opening, closing = (F.regexp_replace(bare, others, "") for others in (r"[^\[{]+", r"[^\]}]+"))
+    is_balanced = F.length(opening) == F.length(closing)
     return is_balanced & (has_long_string | (nesting_depth(text) > _DEEPEST_NESTING))
 
 

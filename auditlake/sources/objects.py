@@ -173,7 +173,9 @@ def _stores(spark: SparkSession, buckets: str) -> Callable[[str], ObjectStore]:
 
     def store_of(bucket: str) -> ObjectStore:
         if bucket not in opened:
-            opened[bucket] = ObjectStore(start + _as_local_path(quote(bucket, safe="")) + end)
+            # The name comes from a message, so it must not lead to another folder.
+            name = quote(bucket, safe="") if bucket.strip(".") else f"%00{bucket}"
+            opened[bucket] = ObjectStore(start + name + end)
         return opened[bucket]
 
     return store_of
@@ -289,12 +291,12 @@ class ObjectStore:
 
 
 def _as_local_path(key: str) -> str:
-    """A folder cannot have the name "", "." or "..", as a part of a key can; these get a suffix."""
-    return re.sub(r"(?<![^/])\.{0,2}(?:%00)*(?![^/])", r"\g<0>%00", key)
+    """A part of a key can be empty, as in ``a//b``, but a folder needs a name."""
+    return re.sub(r"(?<![^/])(?:%00)*(?![^/])", r"\g<0>%00", key)
 
 
 def _as_key(path: str) -> str:
-    return re.sub(r"(?<![^/])(\.{0,2}(?:%00)*)%00(?![^/])", r"\1", path)
+    return re.sub(r"(?<![^/])((?:%00)*)%00(?![^/])", r"\1", path)
 
 
 # Tasks carry this module's code with them, so executors need not have the package installed.

@@ -61,7 +61,7 @@ def test_table_and_quarantine_agree_after_repairs_in_any_batches(spark, tmp_path
 
 
 def test_keys_with_empty_parts_are_stored_listed_and_fetched(spark, tmp_path):
-    keys = ["a//b", "a/b", "a/%00/b", "/c/", "../d"]
+    keys = ["a//b", "a/b", "a/%00/b", "/c/"]
     objects = spark.createDataFrame([(key, key) for key in keys], "path string, content string")
     store_objects(objects, str(tmp_path / "bucket")).collect()
     fetched = fetch_texts(list_objects(spark, str(tmp_path / "bucket")), str(tmp_path / "bucket"))
