@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import Ragged, balanced_batches, distinct_in_rows, select, to_lists
-from auditlake.llm.tasks import ROW_KEY, over_texts, per_worker, row_key, utf8, with_row_results
+from auditlake.llm.tasks import ROW_KEY, over_texts, per_worker, row_key, utf8
 from auditlake.llm.words import as_bytes, plain_word_list, plain_words, shingle_hashes
 from auditlake.workspace import Scratch
 
@@ -92,9 +92,10 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, **options: int) -> Data
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options: int) -> DataFrame:
     """The rows that contain no item, with all their columns."""
-    found = find_items(docs, items, **options).select(*ROW_KEY, "item_id")
-    marked = with_row_results(docs, found, row_key())
-    return marked.where(F.col("result").isNull()).select("row.*")
+    scratch = Scratch(docs.sparkSession, "verdicts")
+    found = scratch.store(find_items(docs, items, **options).select(*ROW_KEY).distinct())
+    keyed = docs.select(F.struct("*").alias("row"), *row_key())
+    return keyed.join(scratch.for_join(found), ROW_KEY, "anti").select("row.*")
 
 
 def _sketches(items: DataFrame, percent: int, shingle_words: int) -> DataFrame:
