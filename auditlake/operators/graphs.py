@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import count
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from auditlake.workspace import measured, stored
 
+_EDGES_PER_TASK = 200_000
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``parent`` from each ``node`` to a node without one.
@@ -50,19 +53,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     neighbour with the lowest hash, and the edges between the resulting groups form the next
     graph. The graph shrinks by a constant factor per pass, whatever its diameter.
     """
-    merges = []
+    merges, n_tasks = [], None
     for salt in count():
         edges = edges.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
-        edges, n_edges = measured(stored, edges.distinct(), F.count("*"))
+        edges = edges.distinct().coalesce(n_tasks) if n_tasks else edges.distinct()
+        edges, n_edges = measured(stored, edges, F.count("*"))
         if not n_edges:
             break
+        # The tasks shrink with the graph; else the last passes would be all scheduling.
+        n_tasks = math.ceil(n_edges / _EDGES_PER_TASK)
         lowest = F.least(_ranked("a", salt), _ranked("b", salt))
         merge = stored(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
             .groupBy("node")
             .agg(F.min("lowest")["node"].alias("component"))
+            .coalesce(n_tasks)
         )
         merges.append(merge)
         edges = (
