@@ -97,7 +97,7 @@ def extract_main_text(
     scratch.release(large, blocks, boilerplate)
 
     main_text = over_texts(_main_texts, "struct<text:string,n_repeated:long>")
-    extracted = keyed.join(per_page, _PAGE, "left").select(
+    extracted = keyed.join(scratch.for_join(per_page), _PAGE, "left").select(
         "page_id", "url", main_text("html", "repeated").alias("main")
     )
     return extracted.select(
