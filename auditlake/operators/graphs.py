@@ -58,18 +58,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = edges.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
-        edges = edges.distinct().coalesce(n_tasks) if n_tasks else edges.distinct()
+        edges = edges.distinct().repartition(n_tasks) if n_tasks else edges.distinct()
         edges, n_edges = measured(stored, edges, F.count("*"))
         if not n_edges:
             break
-        # The tasks shrink with the graph; else the last passes would be all scheduling.
+        # The tables shrink with the graph; else the last passes would only write empty files.
         n_tasks = math.ceil(n_edges / _EDGES_PER_TASK)
         lowest = F.least(_ranked("a", salt), _ranked("b", salt))
         merge = stored(
             edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
             .groupBy("node")
             .agg(F.min("lowest")["node"].alias("component"))
-            .coalesce(n_tasks)
+            .repartition(n_tasks)
         )
         merges.append(merge)
         edges = (

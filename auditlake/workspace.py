@@ -76,21 +76,23 @@ class Scratch:
     """The intermediate tables of one run, for jobs whose steps are too large to keep them all.
 
     A step's shuffle files go as soon as its table is written, and a table goes when it is
-    released. Only tables that this object wrote can be released. ``max_tasks`` is for steps that
+    released. Only tables that this object wrote can be released. ``n_files`` is for tables that
     are known to be small beside the session's number of partitions.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str, max_tasks: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, purpose: str, n_files: int | None = None) -> None:
         self._spark = spark
-        self._max_tasks = max_tasks
+        self._n_files = n_files
         self._purpose = purpose
         self._folders: dict[DataFrame, str] = {}
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Write ``frame`` as Parquet and read it back, as ``stored`` does."""
         folder = scratch_folder(self._spark, self._purpose)
+        # Coalescing would have one task hold the sort buffers of every partition that it joins.
+        rows = frame.repartition(self._n_files) if self._n_files else frame
         with self.step():
-            (frame.coalesce(self._max_tasks) if self._max_tasks else frame).write.parquet(folder)
+            rows.write.parquet(folder)
         table = self._spark.read.schema(frame.schema).parquet(folder)
         self._folders[table] = folder
         return table
