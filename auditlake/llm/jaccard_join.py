@@ -26,6 +26,7 @@ from auditlake.workspace import Scratch
 # A place in the global order: six bits of log frequency, then the leading bits of the hash.
 _HASH_BITS = 57
 _HISTOGRAM_SHIFT = _HASH_BITS - 4
+_SHINGLES_PER_TASK = 500_000
 
 
 def near_duplicate_groups(
@@ -70,8 +71,13 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int, n_fragments: int)
     """Per ``ROW_KEY``: the facts of its set, its component, and whether it ``stays`` for it."""
     if not 0 < percent <= 100:
         raise ValueError("The percentage must be above 0 and at most 100.")
-    scratch = Scratch(docs.sparkSession, "jaccard")
-    members = scratch.store(describe_sets(docs, shingle_words, percent))
+    spark = docs.sparkSession
+    whole = Scratch(spark, "jaccard")
+    members = whole.store(describe_sets(docs, shingle_words, percent))
+    # The steps in between see only the few documents that may link, and are sized by those.
+    n_shingles = members.where("may_link").agg(F.sum("size")).first()[0] or 0
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_shingles // _SHINGLES_PER_TASK)
+    scratch = Scratch(spark, "jaccard", n_tasks)
     seniority = F.struct(F.col("doc_id").isNull().alias("anonymous"), *ROW_KEY)
     sets = scratch.store(
         members.where("may_link")
@@ -79,12 +85,11 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int, n_fragments: int)
         .agg(F.min(seniority).alias("senior"), F.sum("n_rows").alias("n_members"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    texts = (
-        docs.select(*row_key(), utf8().alias("text"))
-        .join(sets.select("senior.row_id", "senior.row_tag", "node"), ROW_KEY)
-        .dropDuplicates(ROW_KEY)
+    seniors = scratch.store(sets.select("senior.row_id", "senior.row_tag", "node"))
+    texts = docs.select(*row_key(), utf8().alias("text")).join(scratch.for_join(seniors), ROW_KEY)
+    hashed = texts.dropDuplicates(ROW_KEY).select(
+        "node", shingles(F.col("text"), shingle_words).alias("set")
     )
-    hashed = texts.select("node", shingles(F.col("text"), shingle_words).alias("set"))
     components = _components(scratch.store(hashed), percent, n_fragments, scratch)
 
     labelled = scratch.store(sets.join(components, "node"))
@@ -93,16 +98,18 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int, n_fragments: int)
     )
     totals = scratch.store(totals)
     per_set = labelled.select(*SET_KEY, "component").join(totals, "component")
-    linked = members.where("may_link").join(per_set, SET_KEY).select(
-        *ROW_KEY, "doc_id", "size", "n_rows", "n_members",
+    facts = [*ROW_KEY, "doc_id", "size", "n_rows"]
+    in_sets = members.where("may_link").join(per_set, SET_KEY)
+    linked = in_sets.select(
+        *facts,
+        "n_members",
         F.when(~F.col("senior.anonymous"), F.col("senior.row_id")).alias("component_id"),
         (F.col("senior") == seniority).alias("stays"),
     )
-    alone = members.where(~F.col("may_link")).select(
-        *ROW_KEY, "doc_id", "size", "n_rows", F.lit(1).cast("long"), "doc_id", F.lit(True)
-    )
-    groups = scratch.store(linked.union(alone))
-    scratch.release(members, sets, labelled, totals)
+    alone = members.where(~F.col("may_link")).select(*facts, F.lit(1), "doc_id", F.lit(True))
+    groups = whole.store(linked.union(alone))
+    whole.release(members)
+    scratch.release(sets, seniors, labelled, totals)
     return groups
 
 
@@ -127,8 +134,8 @@ def _components(sets: DataFrame, percent: int, n_fragments: int, scratch: Scratc
         .select(F.col("from").alias("a"), F.col("to").alias("b"))
     )
     bridges = scratch.store(bridges)
-    merged = connected_components(first.select(F.col("component").alias("node")).distinct(), bridges)
-    merged = merged.select(F.col("node").alias("first"), "component")
+    groups = first.select(F.col("component").alias("node")).distinct()
+    merged = connected_components(groups, bridges).withColumnRenamed("node", "first")
     result = scratch.store(first.withColumnRenamed("component", "first").join(merged, "first"))
     scratch.release(ordered, nodes, prefixes, first_pairs, first_links, first, pairs, bridges)
     return result.select("node", "component")
@@ -201,11 +208,12 @@ def _pairs_across(prefixes: DataFrame, percent: int, scratch: Scratch) -> DataFr
     Of each shingle's holders, those outside its largest component are joined with the rest, so
     that no work goes into the pairs within that component.
     """
+    by_size = F.struct("count", "component")
     largest = (
         prefixes.groupBy("place", "component")
         .count()
         .groupBy("place")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+        .agg(F.max_by("component", by_size).alias("largest"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
     contested = scratch.store(prefixes.join(scratch.store(largest), "place"))

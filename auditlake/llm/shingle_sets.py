@@ -23,12 +23,13 @@ from auditlake.llm.exchange import Entries, bucket_count, exchange
 from auditlake.llm.tasks import ROW_KEY, over_texts, row_key, total_bytes, utf8
 from auditlake.llm.words import as_bytes, shingle_hashes, spaced_words
 
-SET_KEY = ["set_high", "set_low"]
+# The 128 bits of a hash of the whole set.
+SET_KEY = ["set_0", "set_1", "set_2", "set_3"]
 
 _BYTES_PER_SCREENED_SHINGLE = 12
 # What a document says about itself travels in the same shuffle, as one entry for each of these.
-_FACTS = ("size", "n_unmatched", "set_high", "set_low", "has_id")
-_COUNTS = "row_id long, row_tag int, fact byte, value long"
+_FACTS = ("size", "n_unmatched", *SET_KEY, "has_id")
+_COUNTS = "row_id long, row_tag int, fact byte, value int"
 
 
 def shingles(text: Column, width: int) -> Column:
@@ -37,13 +38,14 @@ def shingles(text: Column, width: int) -> Column:
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per ``ROW_KEY``: ``doc_id``, ``n_rows``, the set's ``size`` and ``SET_KEY``, and ``may_link``.
+    """Per ``ROW_KEY``: ``doc_id``, ``n_rows``, the set's ``size`` and ``SET_KEY``, ``may_link``.
 
     A document can lack at most ``100 - percent`` percent of its shingles in a partner. Those in
     the lower half of the hash order are matched against the whole corpus. If too many of them
     alone occur nowhere else, it has no partner, which settles most documents for half the shuffle.
     """
-    texts = docs.select(*row_key(), F.col("doc_id").isNotNull().alias("has_id"), utf8().alias("text"))
+    has_id = F.col("doc_id").isNotNull().alias("has_id")
+    texts = docs.select(*row_key(), has_id, utf8().alias("text"))
     n_buckets = bucket_count(docs, total_bytes(texts) / _BYTES_PER_SCREENED_SHINGLE)
 
     def deal(batch: pa.RecordBatch) -> tuple[np.ndarray, Entries]:
@@ -57,14 +59,15 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
         facts = np.column_stack((
             np.diff(offsets),
             n_unmatched,
-            np.frombuffer(digests, np.int64).reshape(-1, 2),
+            np.frombuffer(digests, np.int32).reshape(-1, len(SET_KEY)),
             batch["has_id"].to_numpy(zero_copy_only=False),
         ))
         ids, tags = batch["row_id"].to_numpy(), batch["row_tag"].to_numpy()
         buckets = (lower[is_first] % n_buckets, np.repeat(-1 - tags % n_buckets, len(_FACTS)))
         rows = np.concatenate((rows[is_first], np.repeat(np.arange(len(ids)), len(_FACTS))))
+        # Within a bucket, 32 bits tell shingles apart; a false match only spares a document.
         return np.concatenate(buckets), {
-            "value": np.concatenate((lower[is_first], facts.ravel())),
+            "value": np.concatenate((lower[is_first] >> 31, facts.ravel())),
             "kind": np.concatenate((is_alone[is_first], np.tile(range(len(_FACTS)), len(ids)))),
             "row_id": ids[rows],
             "row_tag": tags[rows],
@@ -76,13 +79,14 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             matched = table.filter((entries["kind"] == 1) & ~_first_and_alone(entries["value"])[1])
             counts = matched.group_by(ROW_KEY, use_threads=False).aggregate([([], "count_all")])
             kind = pa.array(np.full(len(counts), len(_FACTS), np.int8))
-            table = counts.select([*ROW_KEY, "count_all"]).add_column(2, "kind", kind)
+            table = counts.select(ROW_KEY).append_column("kind", kind)
+            table = table.append_column("value", counts["count_all"].cast(pa.int32()))
         return table.rename_columns([*ROW_KEY, "fact", "value"])
 
     def values_of(number: int) -> Column:
         return F.when(F.col("fact") == number, F.col("value"))
 
-    dtypes = {"value": "<i8", "kind": "i1", "row_id": "<i8", "row_tag": "<i4"}
+    dtypes = {"value": "<i4", "kind": "i1", "row_id": "<i8", "row_tag": "<i4"}
     described = (
         exchange(texts, deal, dtypes, gather, _COUNTS, BATCH_BYTES)
         .groupBy(*ROW_KEY)
@@ -92,12 +96,12 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             F.coalesce(F.sum(values_of(len(_FACTS))), F.lit(0)).alias("n_matched_later"),
         )
     )
-    size, n_unique = F.col("size"), F.col("n_unmatched") - F.col("n_matched_later")
+    size, n_unique = F.col("size").cast("long"), F.col("n_unmatched") - F.col("n_matched_later")
     return described.select(
         *ROW_KEY,
         F.when(F.col("has_id") == 1, F.col("row_id")).alias("doc_id"),
         "n_rows",
-        "size",
+        size.alias("size"),
         *SET_KEY,
         ((size > 0) & (100 * n_unique <= (100 - percent) * size)).alias("may_link"),
     )
