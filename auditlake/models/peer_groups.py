@@ -1,90 +1,152 @@
-"""Sort callers into peer groups by the mix of services that they use."""
+"""Sort callers into peer groups by the mix of services that they use.
+
+Profiles are sparse throughout: a caller costs as much as the services that it uses, however many
+others there are.
+"""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditlake.sources.tables import read_table
-from auditlake.workspace import cached, stored
+from auditlake.workspace import cached, measured, stored
 
-_MAX_SERVICES = 10_000
 _PROFILES_PER_TASK = 100_000
-_MAX_STARTS = 12
+_FEWEST_TASKS = 4
+_SERVICE_BUCKETS = 16
 # Further starts are not worth their time once the groups explain this share of the spread.
 _GOOD_FIT = 0.75
 
 
 def service_profiles(events: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Each caller with at least ``min_rows``: its ``n_rows`` and ``profile`` of service shares."""
-    usage = stored(
-        events.where(F.col("principal").isNotNull()).groupBy("principal", "event_source").count()
-    )
-    names = usage.select("event_source").distinct().limit(_MAX_SERVICES + 1)
-    services = sorted(name for (name,) in names.collect())
-    if len(services) > _MAX_SERVICES:
-        raise ValueError(f"There are more than {_MAX_SERVICES} services; is event_source clean?")
+    """Each caller with at least ``min_rows``: its ``n_rows`` and ``profile``.
 
-    def share(service: Column) -> Column:
-        return F.coalesce(F.try_element_at("counts", service), F.lit(0)) / F.col("n_rows")
+    A profile is a sorted array of each ``event_source`` that the caller used, with its ``share``.
+    """
 
+    def with_share(used: Column) -> Column:
+        return F.struct(used["event_source"], (used["count"] / F.col("n_rows")).alias("share"))
+
+    usage = events.where(F.col("principal").isNotNull()).groupBy("principal", "event_source")
     return (
-        usage.groupBy("principal")
+        usage.count()
+        .groupBy("principal")
         .agg(
             F.sum("count").alias("n_rows"),
-            F.map_from_entries(F.collect_list(F.struct("event_source", "count"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("event_source", "count"))).alias("counts"),
         )
         .where(F.col("n_rows") >= min_rows)
         .select(
             "principal",
             "n_rows",
-            F.transform(F.lit(services).cast("array<string>"), share).alias("profile"),
+            F.transform("counts", with_share)
+            .cast("array<struct<event_source:string,share:double>>")
+            .alias("profile"),
         )
     )
 
 
-def peer_groups(profiles: DataFrame, n_groups: int = 8) -> DataFrame:
-    """Replace ``profile`` by a ``cluster``, found by k-means, and the ``distance`` to its mean."""
-    profiles = stored(profiles)
-    kept = profiles.drop("profile").columns
+def peer_groups(profiles: DataFrame, n_groups: int = 8, max_starts: int = 12) -> DataFrame:
+    """Replace ``profile`` by a ``cluster``, found by k-means, and the ``distance`` to its mean.
+
+    K-means starts anew until the groups explain three quarters of the spread. Where the callers
+    have no such groups, the best of ``max_starts`` starts is taken.
+    """
+    profiles, n_profiles = measured(stored, profiles, F.count("*"))
+    callers = profiles.drop("profile")
     if profiles.select("profile").distinct().limit(2).count() < 2:
-        return profiles.select(*kept, F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
+        return callers.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
+    shares, last_service = measured(stored, _numbered_shares(profiles), F.max("service"))
+    entries = F.sort_array(F.collect_list(F.struct("service", "share")))
     # The random start depends on the order of the rows, so that order is fixed by their content.
-    n_profiles = profiles.count()
     points = (
-        profiles.repartition(1 + n_profiles // _PROFILES_PER_TASK, "principal")
+        shares.repartition(_FEWEST_TASKS + n_profiles // _PROFILES_PER_TASK, "principal")
+        .groupBy("principal")
+        .agg(_sparse_vector(entries, last_service + 1).alias("features"))
         .sortWithinPartitions("principal")
-        .withColumn("features", array_to_vector(F.col("profile")))
     )
     with cached(points):
-        model = _best_model(points, n_groups, n_profiles)
-        members = stored(model.transform(points).withColumnRenamed("prediction", "cluster"))
+        model = _best_model(points, n_groups, n_profiles, max_starts)
+        members = model.transform(points).select("principal", F.col("prediction").alias("cluster"))
+        members = stored(members)
+    placed = callers.join(_distances(members, shares), "principal")
+    return placed.select(*callers.columns, "cluster", "distance")
 
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    means = members.groupBy("cluster").agg(mean.alias("mean"))
-    squares = F.zip_with("profile", "mean", lambda own, usual: (own - usual) * (own - usual))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There are at most n_groups means.
-    placed = members.join(F.broadcast(means), "cluster")
-    return placed.select(*kept, "cluster", distance.alias("distance"))
 
+def _numbered_shares(profiles: DataFrame) -> DataFrame:
+    """Rows of ``principal``, ``share`` and a ``service`` number that depends on the names alone."""
+    shares = profiles.select("principal", F.explode("profile").alias("used")).select(
+        "principal", F.struct("used.event_source").alias("name"), "used.share"
+    )
+    bucket = F.pmod(F.hash("name"), F.lit(_SERVICE_BUCKETS))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("name")) - 1
+    number = (place * _SERVICE_BUCKETS + bucket).alias("service")
+    services = stored(shares.select("name").distinct().select("name", number))
+    return shares.join(services, "name").drop("name")
+
+
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """Spark has no function for this, but it reads a vector's stored form from JSON."""
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["service"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    document = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]
 
-def _best_model(points: DataFrame, n_groups: int, n_points: int) -> KMeansModel:
+
+def _best_model(points: DataFrame, n_groups: int, n_points: int, max_starts: int) -> KMeansModel:
     """The best of several seeded starts."""
     variance = points.agg(Summarizer.variance(F.col("features"))).first()[0]
     spread = float(variance.toArray().sum()) * (n_points - 1)
     models = []
-    for seed in range(_MAX_STARTS):
+    for seed in range(max_starts):
         models.append(KMeans(k=n_groups, seed=seed, maxIter=30).fit(points))
         if models[-1].summary.trainingCost <= (1 - _GOOD_FIT) * spread:
             break
     return min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
 
 
+def _distances(members: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each member's ``distance`` to its group's mean, from the services that it uses alone.
+
+    The other services add what is left of the mean's squared length.
+    """
+    # These two tables have at most one row per group.
+    sizes = F.broadcast(members.groupBy("cluster").count())
+    placed, mean = shares.join(members, "principal"), F.col("mean")
+    means = stored(
+        placed.groupBy("cluster", "service")
+        .agg(F.sum("share").alias("total"))
+        .join(sizes, "cluster")
+        .select("cluster", "service", (F.col("total") / F.col("count")).alias("mean"))
+    )
+    lengths = means.groupBy("cluster").agg(
+        F.sum(mean * mean).alias("whole"), F.count("*").alias("n_services")
+    )
+    left = F.greatest(F.col("whole") - F.col("covered"), F.lit(0.0))
+    unused = F.when(F.col("n_used") < F.col("n_services"), left).otherwise(0.0)
+    return (
+        placed.join(means, ["cluster", "service"])
+        .groupBy("principal", "cluster")
+        .agg(
+            F.sum(F.pow(F.col("share") - mean, 2)).alias("apart"),
+            F.sum(mean * mean).alias("covered"),
+            F.count("*").alias("n_used"),
+        )
+        .join(F.broadcast(lengths), "cluster")
+        .select("principal", "cluster", F.sqrt(F.col("apart") + unused).alias("distance"))
+    )
+
+
 def cluster_principals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to eight peer groups of the callers with ten events or more."""
     return peer_groups(service_profiles(read_table(spark, data_dir, "audit_events")))

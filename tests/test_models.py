@@ -142,6 +142,22 @@ def test_peer_groups_ignore_partitioning_and_cope_with_few_callers(spark, given_
     assert peer_groups.peer_groups(peer_groups.service_profiles(events.limit(0))).isEmpty()
 
 
+def test_peer_groups_take_any_number_of_services(spark):
+    number = F.col("id")
+    caller = F.floor(number / 400)
+    service = F.when(number % 2 == 0, -1 - caller % 2).otherwise(number)
+    events = spark.range(24_000).select(
+        caller.cast("string").alias("principal"), service.cast("string").alias("event_source")
+    )
+    found = peer_groups.peer_groups(peer_groups.service_profiles(events), n_groups=2).collect()
+    assert len(found) == 60
+    assert len({row.cluster for row in found}) == 2
+    assert len({(int(row.principal) % 2, row.cluster) for row in found}) == 2
+    # Each caller has 200 services of its own, and 29 peers with as many.
+    expected = np.sqrt(200 * (29**2 + 29)) / (400 * 30)
+    assert np.allclose([row.distance for row in found], expected)
+
+
 def test_forecast_is_the_least_squares_fit(spark, tables):
     counts = Counter(
         (e["account_id"], e["event_time"].date()) for e in table_rows(tables, "audit_events")
