@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -13,6 +14,8 @@ from auditlake.sources.filesystem import list_names
 
 BATCH_ID = "batch_id"
 
+_DAY = "day"
+
 
 def write_batch(
     rows: DataFrame, folder: str, batch_id: str, partition_by: Sequence[str] = ()
@@ -38,6 +41,22 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(StructType(list(fields)).add(BATCH_ID, StringType())).parquet(folder)
 
 
+def write_days(rows: DataFrame, folder: str, batch_id: str, time: Column) -> None:
+    """Write a batch below the day of each row's ``time``, for ``read_days``."""
+    dated = rows.withColumn(_DAY, time.cast("date"))
+    write_batch(dated, folder, batch_id, [_DAY])
+
+
+def read_days(
+    spark: SparkSession, folder: str, schema: StructType, days: Iterable[date]
+) -> DataFrame:
+    """The rows of some days, with their ``batch_id``. The files of other days are not listed."""
+    names = sorted({f"{_DAY}={day}" for day in days}.intersection(list_names(spark, folder)))
+    columns = StructType(list(schema.fields)).add(BATCH_ID, StringType())
+    reader = spark.read.schema(columns).option("basePath", folder)
+    return reader.parquet(*(f"{folder}/{name}" for name in names)).select(columns.names)
+
+
 def list_batches(spark: SparkSession, folder: str) -> list[str]:
     """The sorted ids of the batches directly inside a folder."""
     prefix = f"{BATCH_ID}="

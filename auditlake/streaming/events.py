@@ -22,25 +22,31 @@ def pass_first_deliveries(
 ) -> StreamingQuery:
     """Append each event of a stream in ``delivered_at`` order to ``folder``, on its first delivery.
 
-    This is an aggregation rather than ``dropDuplicates``, which would keep any one of the copies
-    within a batch and would send all copies of an event to one task. An event is new while the
-    first and the last batch that brought it are the same.
+    The state holds only ids, each with the first and the last batch that brought it; an event is
+    new while these are the same. The rows pass beside the state and meet its verdicts in the batch.
+    ``dropDuplicates`` would keep any one of the copies within a batch, and would send all copies
+    of an event to one task.
     """
     others = [name for name in events.columns if name != "event_id"]
-    batch_time = F.col("_batch_time")
-    first_deliveries = (
-        events.withColumn("_batch_time", F.current_timestamp())
+    batch_time, delivered_at = F.col("batch_time"), F.col("row.delivered_at")
+    verdicts = (
+        events.select("event_id", F.current_timestamp().alias("batch_time"))
         .groupBy("event_id")
-        .agg(
-            F.min_by(F.struct(*others), "delivered_at").alias("row"),
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-        )
+        .agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
     )
+    rows = events.select("event_id", F.struct(*others).alias("row"))
+    earliest = F.struct(F.col("row").isNull(), delivered_at.isNull(), delivered_at)
 
     def handle(batch: DataFrame, number: int) -> None:
-        write_batch(batch.where("is_new").select("event_id", "row.*"), folder, batch_name(number))
+        first_deliveries = (
+            batch.groupBy("event_id")
+            .agg(F.min_by("row", earliest).alias("row"), F.bool_or("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        write_batch(first_deliveries.select("event_id", "row.*"), folder, batch_name(number))
 
-    return for_each_batch(first_deliveries, handle, f"{folder}/_progress", every, "update")
+    both = verdicts.unionByName(rows, allowMissingColumns=True)
+    return for_each_batch(both, handle, f"{folder}/_progress", every, "update")
 
 
 def error_windows_table(spark: SparkSession, folder: str) -> SnapshotTable:

@@ -1,15 +1,23 @@
-"""Flag temporary keys that are used from another address than the one they were issued to."""
+"""Flag temporary keys that are used from another address than the one they were issued to.
+
+An issue or a use may come any time later than its partner, so nothing can ever be forgotten. Both
+therefore wait in tables by day rather than in the state store, and a batch reads only the days
+that its own rows can match.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.functions.expressions import once
 from auditlake.functions.times import HOUR, seconds, time_slot
 from auditlake.operators.events import ASSUME_ROLE, issued_key, successful
-from auditlake.streaming.runner import writer_for
+from auditlake.sources.batches import BATCH_ID, read_batches, read_days, write_batch, write_days
+from auditlake.sources.snapshots import distinct_days
+from auditlake.streaming.runner import batch_name, for_each_batch
+from auditlake.workspace import cached
 
 _MATCHES = (
     "issue_id string, issued_key string, issued_at timestamp_ntz, use_id string, "
@@ -27,16 +35,43 @@ def match_key_uses(
     """Append each such use to ``<folder>/matches``, together with the issue of its key.
 
     A use counts up to ``window_seconds`` after the issue, and either may arrive first, however
-    late: both wait in the state of a stream-stream join. Keys issued to services are left out.
-    The join is on key, time slot and a salt, so that a much-used key is spread over many tasks.
+    late: they wait in ``<folder>/issues`` and ``<folder>/uses``. Keys issued to services are left
+    out. The join is on key, time slot and a salt, so that a much-used key is spread over many
+    tasks.
     """
-    located = events.where(F.col("source_ip").isNotNull())
     issued_at, used_at, window = F.col("issued_at"), F.col("used_at"), seconds(window_seconds)
-    slots = F.sequence(
-        time_slot(issued_at, window_seconds), time_slot(issued_at + window, window_seconds)
+    issue_folder, use_folder = f"{folder}/issues", f"{folder}/uses"
+
+    def handle(batch: DataFrame, number: int) -> None:
+        name = batch_name(number)
+        with cached(_issues(batch)) as issues, cached(_uses(batch)) as uses:
+            write_days(issues, issue_folder, name, issued_at)
+            write_days(uses, use_folder, name, used_at)
+            later_days = distinct_days(issues, _each_day(issued_at, issued_at + window))
+            earlier_days = distinct_days(uses, _each_day(used_at - window, used_at))
+            all_uses = read_days(batch.sparkSession, use_folder, uses.schema, later_days)
+            all_issues = read_days(batch.sparkSession, issue_folder, issues.schema, earlier_days)
+            old_issues = all_issues.where(F.col(BATCH_ID) < name)
+            of_new_issues = _matches(issues, all_uses, window_seconds, salts)
+            of_old_issues = _matches(old_issues, uses, window_seconds, salts)
+            write_batch(of_new_issues.union(of_old_issues), f"{folder}/matches", name)
+
+    located = events.where(F.col("source_ip").isNotNull())
+    return for_each_batch(located, handle, f"{folder}/_progress", every)
+
+
+def misused_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each issue that ``match_key_uses`` matched, with the number and the first of those uses."""
+    return (
+        read_batches(spark, f"{folder}/matches", _MATCHES)
+        .groupBy("issue_id", "issued_key", "issued_at")
+        .agg(F.count_distinct("use_id").alias("n_uses"), F.min("used_at").alias("first_use_at"))
     )
-    issues = (
-        located.where(successful(ASSUME_ROLE) & ~F.col("identity_type").eqNullSafe("Service"))
+
+
+def _issues(events: DataFrame) -> DataFrame:
+    return (
+        events.where(successful(ASSUME_ROLE) & ~F.col("identity_type").eqNullSafe("Service"))
         .select(
             F.col("event_id").alias("issue_id"),
             F.col("event_time").alias("issued_at"),
@@ -44,32 +79,36 @@ def match_key_uses(
             once(issued_key()).alias("issued_key"),
         )
         .dropna()
-        .dropDuplicates()
-        .withColumn("slot", F.explode(slots))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .distinct()
     )
-    uses = located.select(
+
+
+def _uses(events: DataFrame) -> DataFrame:
+    uses = events.select(
         F.col("event_id").alias("use_id"),
         F.col("event_time").alias("used_at"),
         F.col("source_ip").alias("used_from"),
         F.col("access_key_id").alias("issued_key"),
-        time_slot(F.col("event_time"), window_seconds).alias("slot"),
-        F.pmod(F.hash("event_id"), F.lit(salts)).alias("salt"),
-    ).dropna()
-    matches = (
-        issues.join(uses, ["issued_key", "slot", "salt"])
-        .where(used_at.between(issued_at, issued_at + window))
-        .where(F.col("used_from") != F.col("issued_to"))
-        .select("issue_id", "issued_key", "issued_at", "use_id", "used_at")
     )
-    return writer_for(matches, f"{folder}/_progress", every).start(f"{folder}/matches", "parquet")
+    return uses.dropna().distinct()
 
 
-def misused_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Each issue that ``match_key_uses`` matched, with the number and the first of those uses."""
+def _each_day(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(start.cast("date"), end.cast("date")))
+
+
+def _matches(issues: DataFrame, uses: DataFrame, window_seconds: int, salts: int) -> DataFrame:
+    issued_at, used_at = F.col("issued_at"), F.col("used_at")
+    expires_at = issued_at + seconds(window_seconds)
+    slots = F.sequence(time_slot(issued_at, window_seconds), time_slot(expires_at, window_seconds))
+    spread_uses = uses.withColumns(
+        {"slot": time_slot(used_at, window_seconds), "salt": F.pmod(F.hash("use_id"), F.lit(salts))}
+    )
     return (
-        spark.read.schema(_MATCHES)
-        .parquet(f"{folder}/matches")
-        .groupBy("issue_id", "issued_key", "issued_at")
-        .agg(F.count_distinct("use_id").alias("n_uses"), F.min("used_at").alias("first_use_at"))
+        issues.withColumn("slot", F.explode(slots))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .join(spread_uses, ["issued_key", "slot", "salt"])
+        .where(used_at.between(issued_at, expires_at))
+        .where(F.col("used_from") != F.col("issued_to"))
+        .select("issue_id", "issued_key", "issued_at", "use_id", "used_at")
     )

@@ -176,6 +176,9 @@ def test_first_deliveries_pass_once(spark, tmp_path, deliver):
         deliver(lambda feed: events.pass_first_deliveries(feed, folder), EVENTS, rows)
     passed = spark.read.parquet(folder).select("event_id", "principal")
     assert_same_rows(rows_of(passed), [("a", "first"), ("b", None), ("ancient", None)])
+    state = spark.read.format("statestore").load(f"{folder}/_progress")
+    assert state.select("key.*").columns == ["event_id"]
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
 
 
 def test_windows_stay_current(spark, tmp_path, deliver):
@@ -244,6 +247,31 @@ def test_a_use_may_arrive_before_its_issue(spark, tmp_path, deliver):
     assert rows_of(key_uses.misused_keys(spark, folder)) == [("issue", "TK1", at(10), 2, at(10))]
 
 
+def test_key_uses_read_only_the_days_that_a_batch_can_match(spark, tmp_path, deliver):
+    folder, day = str(tmp_path / "out"), 86_400
+
+    def issue(key, seconds):
+        response = json.dumps({"credentials": {"accessKeyId": key}})
+        call = {"event_name": "AssumeRole", "source_ip": "home", "response_elements": response}
+        return event(f"issue {key}", seconds, **call)
+
+    def use(key, seconds):
+        return event(f"use {key}", seconds, access_key_id=key, source_ip="away")
+
+    waiting = [issue("A", -1), use("B", 1), issue("far", 9 * day), use("other", 9 * day)]
+    deliver(lambda feed: key_uses.match_key_uses(feed, folder), EVENTS, waiting)
+    far_files = list((tmp_path / "out").glob(f"*/day={at(9 * day).date()}/*/*.parquet"))
+    assert len(far_files) == 2
+    for file in far_files:
+        file.write_bytes(b"damaged on purpose, so that reading this day would fail")
+    late = [use("A", 5), issue("B", -5)]
+    deliver(lambda feed: key_uses.match_key_uses(feed, folder), EVENTS, late)
+    assert_same_rows(
+        rows_of(key_uses.misused_keys(spark, folder)),
+        [("issue A", "A", at(-1), 1, at(5)), ("issue B", "B", at(-5), 1, at(1))],
+    )
+
+
 def test_a_file_announced_twice_is_loaded_once(spark, tmp_path, deliver):
     table, name = FlatTable(spark, str(tmp_path / "out")), f"{scratch_database(spark)}.trail"
     bucket, quarantine = tmp_path / "bucket", str(tmp_path / "quarantine")
