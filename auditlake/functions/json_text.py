@@ -22,6 +22,7 @@ NON_WORD = r"[^\p{L}\p{N}_]+"
 # also on lines of many megabytes.
 _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _PLAIN_TEXT = r'(?>[^"\\\x00-\x1f]*)'
+_VALID_STRING = rf'"{_PLAIN_TEXT}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_PLAIN_TEXT})*+"'
 _COLON = r"\s*+:"
 _SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
 _NUMBER = r"-?\d[\d.eE+-]*+"
@@ -118,7 +119,7 @@ def exceeds_parser(text: Column) -> Column:
 
 
 def shape_of(text: Column) -> Column:
-    """Replace the usual member values by a short stand-in of the same kind.
+    """Replace the usual member values and lists of strings by short stand-ins of the same kinds.
 
     A record and its shape have the same paths and kinds and are valid together, but huge numbers
     of records share one shape. A quote after a word character always closes a string, so the
@@ -127,7 +128,9 @@ def shape_of(text: Column) -> Column:
     after_key = r'":(?<=\w":)\x20?+'
     fraction = r"-?(?:0|[1-9]\d*+)(\.\d)\d*+"
     number = f"(?:{_SHORT_INTEGER}|{fraction})(?=[,}}])"
-    emptied = F.regexp_replace(text, f'{after_key}"{_PLAIN_TEXT}"', '":""')
+    before_element = rf"({after_key}\[|\G(?!\A),)\x20?+"
+    emptied = F.regexp_replace(text, after_key + _VALID_STRING, '":""')
+    emptied = F.regexp_replace(emptied, before_element + _VALID_STRING, '$1""')
     return F.regexp_replace(emptied, after_key + number, '":0$1')
 
 

@@ -86,6 +86,12 @@ def test_a_shape_has_the_validity_paths_and_kinds_of_its_text(texts):
             assert paths_and_kinds(plain.parse(shape)) == paths_and_kinds(value), text
 
 
+def test_escaped_strings_and_lists_of_ids_make_no_new_shapes(spark):
+    records = [{"policy": json.dumps({"id": n}), "ids": [f"i-{n}", f"é{n}"]} for n in range(5)]
+    lines = spark.createDataFrame([(json.dumps(record),) for record in records], "line string")
+    assert lines.select(json_text.shape_of(F.col("line"))).distinct().count() == 1
+
+
 def test_measures_and_ascii_lines_of_valid_texts(texts):
     functions = json_text.all_keys, json_text.nesting_depth, json_text.to_ascii_line
     for text, value, keys, depth, line in results(texts, *functions, only_valid=True):
