@@ -22,6 +22,7 @@ from auditlake.plans.convert import TABLE_FOLDER, keyed_flat_lines
 from auditlake.plans.flat_table import Layout, bookkeeping_of, flatten_lines
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, list_batches, write_batch
+from auditlake.sources.filesystem import VersionLog, list_names
 from auditlake.sources.flat_files import read_flat_table, text_table
 from auditlake.sources.snapshots import distinct_days
 from auditlake.workspace import cached, concurrently, scratch_database, scratch_folder, stored
@@ -152,12 +153,12 @@ def crawl_parquet_folder(
     by the path and kind that they hold. Batches that agree share a table under the view. That
     table is named after its columns, so one that is in use never has to change.
 
+    What was read is noted in ``<folder>/_crawls``, so only new and rewritten batches are opened.
+
     Returns the layout of the view and that of each batch.
     """
-    batches = list_batches(spark, folder)
-    found = concurrently(spark, lambda batch: _layout_of_batch(spark, folder, batch), batches)
-    layouts = dict(zip(batches, found))
-    united = Layout.uniting(found)
+    layouts = _batch_layouts(spark, folder)
+    united = Layout.uniting(list(layouts.values()))
 
     groups: list[_ReadGroup] = []
     for batch_id, layout in layouts.items():
@@ -168,7 +169,7 @@ def crawl_parquet_folder(
     selects = []
     for group in groups:
         fields = [stored for stored, _ in group.columns.values()]
-        table = f"{name}_{hashlib.sha256(repr(fields).encode()).hexdigest()[:12]}"
+        table = f"{name}_{_digest(fields)}"
         partition = StructField(BATCH_ID, StringType())
         catalog.ensure_table(spark, table, folder, [*fields, partition], [BATCH_ID])
         catalog.add_partitions(spark, table, BATCH_ID, group.batches)
@@ -177,6 +178,35 @@ def crawl_parquet_folder(
     return united, layouts
 
 
+def _batch_layouts(spark: SparkSession, folder: str) -> dict[str, Layout]:
+    """The layout of each batch. Equal layouts are noted, and held, once.
+
+    Spark gives the files of each write new names, so these tell whether a batch has changed.
+    """
+    crawls = VersionLog(spark, f"{folder}/_crawls")
+    version, last = crawls.latest()
+    known = last or {"writes": {}, "layouts": {}}
+
+    def look_at(batch_id: str) -> tuple[str, dict]:
+        write = _digest([batch_id, *list_names(spark, f"{folder}/{BATCH_ID}={batch_id}")])
+        if write in known["writes"]:
+            return write, known["layouts"][known["writes"][write]]
+        return write, _layout_of_batch(spark, folder, batch_id).to_json()
+
+    batches, writes, documents = list_batches(spark, folder), {}, {}
+    for write, document in concurrently(spark, look_at, batches):
+        writes[write] = _digest(json.dumps(document, sort_keys=True))
+        documents[writes[write]] = document
+    if writes != known["writes"]:
+        crawls.add(version + 1, {"writes": writes, "layouts": documents})
+    layouts = {digest: Layout.from_json(document) for digest, document in documents.items()}
+    return {batch_id: layouts[digest] for batch_id, digest in zip(batches, writes.values())}
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
+
+
 def _layout_of_batch(spark: SparkSession, folder: str, batch_id: str) -> Layout:
     layout = Layout.of_files(spark.read.parquet(f"{folder}/{BATCH_ID}={batch_id}").schema)
     if layout is None:

@@ -267,6 +267,23 @@ def test_independent_batches_are_united_without_losing_a_value(spark, tmp_path,
     ]
 
 
+def test_a_crawl_opens_only_new_and_rewritten_batches(spark, tmp_path, name, monkeypatch):
+    opened, layout_of_batch = [], crawl._layout_of_batch
+
+    def watched(spark, folder, batch_id):
+        opened.append(batch_id)
+        return layout_of_batch(spark, folder, batch_id)
+
+    monkeypatch.setattr(crawl, "_layout_of_batch", watched)
+    for batch_id, value in (("1", 1), ("2", 2), ("1", "x")):
+        lines = keyed_lines(spark, {"a": value}, file=batch_id)
+        crawl.convert_alone(lines, str(tmp_path), batch_id)
+        crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+    crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+    assert opened == ["1", "2", "1"]
+    assert filled(spark.table(name)) == [{"a.string": "x"}, {"a.long": 2}]
+
+
 def test_bucket_to_published_table_twice(spark, tmp_path, name):
     bucket, lake = tmp_path / "bucket", tmp_path / "lake"
     put(
