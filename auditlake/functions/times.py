@@ -49,6 +49,11 @@ def slot_start(slot: Column, width_seconds: int) -> Column:
     return utc("1970-01-01") + seconds(width_seconds) * slot
 
 
+def each_day(start: Column, end: Column) -> Column:
+    """A row for each date from that of ``start`` to that of ``end``."""
+    return F.explode(F.sequence(start.cast("date"), end.cast("date")))
+
+
 def parse_event_time(text: Column) -> Column:
     """Read a real time written exactly like ``2024-04-01T09:30:00Z``; null for anything else."""
     well_formed = text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z")

@@ -37,22 +37,21 @@ def write_batch(
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of all batches, with their ``batch_id``. Columns that a batch lacks are null."""
-    fields = StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
-    return spark.read.schema(StructType(list(fields)).add(BATCH_ID, StringType())).parquet(folder)
+    return spark.read.schema(_with_batch_id(schema)).parquet(folder)
 
 
 def write_days(rows: DataFrame, folder: str, batch_id: str, time: Column) -> None:
     """Write a batch below the day of each row's ``time``, for ``read_days``."""
-    dated = rows.withColumn(_DAY, time.cast("date"))
+    dated = rows.withColumn(_DAY, time.cast("date")).hint("rebalance", _DAY)
     write_batch(dated, folder, batch_id, [_DAY])
 
 
 def read_days(
-    spark: SparkSession, folder: str, schema: StructType, days: Iterable[date]
+    spark: SparkSession, folder: str, schema: StructType | str, days: Iterable[date]
 ) -> DataFrame:
     """The rows of some days, with their ``batch_id``. The files of other days are not listed."""
     names = sorted({f"{_DAY}={day}" for day in days}.intersection(list_names(spark, folder)))
-    columns = StructType(list(schema.fields)).add(BATCH_ID, StringType())
+    columns = _with_batch_id(schema)
     reader = spark.read.schema(columns).option("basePath", folder)
     return reader.parquet(*(f"{folder}/{name}" for name in names)).select(columns.names)
 
@@ -62,3 +61,8 @@ def list_batches(spark: SparkSession, folder: str) -> list[str]:
     prefix = f"{BATCH_ID}="
     names = list_names(spark, folder)
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+
+def _with_batch_id(schema: StructType | str) -> StructType:
+    fields = StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
+    return StructType(list(fields)).add(BATCH_ID, StringType())

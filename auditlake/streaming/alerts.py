@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditlake.functions.times import seconds, time_slot
+from auditlake.functions.times import each_day, seconds, time_slot
 from auditlake.operators.timelines import sessionize
-from auditlake.sources.batches import write_batch
-from auditlake.sources.filesystem import list_names
+from auditlake.sources.batches import read_days, write_days
 from auditlake.sources.snapshots import SnapshotTable, distinct_days
 from auditlake.streaming.runner import batch_name, update_snapshots
 from auditlake.workspace import cached, checkpointed
@@ -44,18 +43,21 @@ def track_denied_bursts(
 
 def burst_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The current alerts of ``track_denied_bursts``."""
-    return _bursts_table(spark, folder).read().where("is_alert").drop("is_alert")
+    is_first_day = F.col("day") == F.col("burst_start").cast("date")
+    alerts = _bursts_table(spark, folder).read().where(F.col("is_alert") & is_first_day)
+    return alerts.drop("is_alert", "day")
 
 
 def _bursts_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{folder}/bursts", day_of="burst_start")
+    return SnapshotTable(spark, f"{folder}/bursts", day_of="day")
 
 
 class _Bursts:
     """The stored denials and their bursts of every size.
 
     Time is cut into slots as wide as the gap, so a slot belongs to at most one burst of a caller
-    and a new call can only meet the bursts in its own slot and the two beside it.
+    and a new call can only meet the bursts in its own slot and the two beside it. A burst is
+    stored under each day that it lasts, so a batch need not read any day before its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int, min_events: int) -> None:
@@ -66,14 +68,13 @@ class _Bursts:
 
     def update(self, arrivals: DataFrame, number: int) -> None:
         with cached(arrivals):
-            dated = arrivals.withColumn("day", F.col("event_time").cast("date"))
-            by_day = dated.hint("rebalance", "day")
-            write_batch(by_day, self._denials_folder, batch_name(number), ["day"])
+            write_days(arrivals, self._denials_folder, batch_name(number), F.col("event_time"))
             periods = checkpointed(self._affected_periods(arrivals))
 
-        first_day, last_day = F.col("burst_start").cast("date"), F.col("burst_end").cast("date")
-        days = distinct_days(periods, F.explode(F.sequence(first_day, last_day)))
+        start, end = F.col("burst_start"), F.col("burst_end")
+        days = distinct_days(periods, each_day(start, end + seconds(self._gap_seconds)))
         bursts = self._count(self._denials_within(periods, days))
+        bursts = bursts.withColumn("day", each_day(start, end))
         if self.table.version >= 0:
             bursts = bursts.unionByName(self.table.read(days).join(periods, _PERIOD, "anti"))
         self.table.write(bursts, days, number)
@@ -84,22 +85,13 @@ class _Bursts:
         if self.table.version < 0:
             return moments
         gap, arrived = seconds(self._gap_seconds), F.col("event_time")
-        reach = F.sequence((arrived - gap).cast("date"), (arrived + gap).cast("date"))
-        days = sorted(distinct_days(arrivals, F.explode(reach)))
-        first_day, last_day = F.col("burst_start").cast("date"), F.col("burst_end").cast("date")
-        touched_days = F.lit(days).cast("array<date>")
-        recent = self.table.read().where(
-            F.exists(touched_days, lambda day: day.between(first_day, last_day))
-        )
+        recent = self.table.read(distinct_days(arrivals, each_day(arrived - gap, arrived + gap)))
         near = self._with_slots(moments, margin=1).select(_SLOT).distinct()
         touched = self._with_slots(recent).join(near, _SLOT, "semi")
         return moments.union(touched.select(_PERIOD).distinct())
 
     def _denials_within(self, periods: DataFrame, days: list[date]) -> DataFrame:
-        spark = self.table.spark
-        names = set(list_names(spark, self._denials_folder)) & {f"day={day}" for day in days}
-        folders = [f"{self._denials_folder}/{name}" for name in sorted(names)]
-        denials = spark.read.schema(_DENIAL).parquet(*folders, recursiveFileLookup=True)
+        denials = read_days(self.table.spark, self._denials_folder, _DENIAL, days)
         slotted = denials.withColumn("slot", time_slot(F.col("event_time"), self._gap_seconds))
         return slotted.join(self._with_slots(periods).select(_SLOT).distinct(), _SLOT, "semi")
 

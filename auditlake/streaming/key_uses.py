@@ -7,12 +7,12 @@ that its own rows can match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.functions.expressions import once
-from auditlake.functions.times import HOUR, seconds, time_slot
+from auditlake.functions.times import HOUR, each_day, seconds, time_slot
 from auditlake.operators.events import ASSUME_ROLE, issued_key, successful
 from auditlake.sources.batches import BATCH_ID, read_batches, read_days, write_batch, write_days
 from auditlake.sources.snapshots import distinct_days
@@ -47,8 +47,8 @@ def match_key_uses(
         with cached(_issues(batch)) as issues, cached(_uses(batch)) as uses:
             write_days(issues, issue_folder, name, issued_at)
             write_days(uses, use_folder, name, used_at)
-            later_days = distinct_days(issues, _each_day(issued_at, issued_at + window))
-            earlier_days = distinct_days(uses, _each_day(used_at - window, used_at))
+            later_days = distinct_days(issues, each_day(issued_at, issued_at + window))
+            earlier_days = distinct_days(uses, each_day(used_at - window, used_at))
             all_uses = read_days(batch.sparkSession, use_folder, uses.schema, later_days)
             all_issues = read_days(batch.sparkSession, issue_folder, issues.schema, earlier_days)
             old_issues = all_issues.where(F.col(BATCH_ID) < name)
@@ -93,10 +93,6 @@ def _uses(events: DataFrame) -> DataFrame:
     return uses.dropna().distinct()
 
 
-def _each_day(start: Column, end: Column) -> Column:
-    return F.explode(F.sequence(start.cast("date"), end.cast("date")))
-
-
 def _matches(issues: DataFrame, uses: DataFrame, window_seconds: int, salts: int) -> DataFrame:
     issued_at, used_at = F.col("issued_at"), F.col("used_at")
     expires_at = issued_at + seconds(window_seconds)

@@ -224,6 +224,27 @@ def test_a_late_denial_joins_two_bursts_across_midnight(spark, tmp_path, deliver
     assert deny(ann=[0, 304], cy=[1, 2, 3, 4, 305]) == [("ann", at(-302), at(304), 9), of_bo]
 
 
+def test_denials_read_only_the_days_that_they_touch(spark, tmp_path, deliver):
+    folder, day = str(tmp_path / "out"), 86_400
+
+    def deny(*times):
+        denial = {"principal": "p", "error_code": "AccessDenied"}
+        rows = [event(str(time), time, **denial) for time in times]
+        deliver(lambda feed: alerts.track_denied_bursts(feed, folder, min_events=3), EVENTS, rows)
+
+    deny(-200, 100, -9 * day, 9 * day)
+    far_days = [at(time).date() for time in (-9 * day, 9 * day)]
+    far_files = [file for far in far_days for file in tmp_path.glob(f"**/*day={far}/**/*.parquet")]
+    contents = {file: file.read_bytes() for file in far_files}
+    assert len(contents) == 4
+    for file in contents:
+        file.write_bytes(b"damaged on purpose, so that reading this day would fail")
+    deny(400)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert rows_of(alerts.burst_alerts(spark, folder)) == [("p", at(-200), at(400), 3, 1)]
+
+
 def test_a_use_may_arrive_before_its_issue(spark, tmp_path, deliver):
     folder, response = str(tmp_path / "out"), '{"credentials":{"accessKeyId":"TK1"}}'
     issue = event(
