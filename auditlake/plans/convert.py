@@ -24,8 +24,8 @@ from auditlake.plans.normalize import VERDICT_COLUMNS
 from auditlake.plans.storage_layout import EVENTS_BY_NAME
 from auditlake.sources import catalog
 from auditlake.sources.batches import BATCH_ID, write_batch
-from auditlake.sources.filesystem import VersionLog
-from auditlake.sources.flat_files import read_flat_table
+from auditlake.sources.filesystem import VersionLog, total_size
+from auditlake.sources.flat_files import read_flat_table, text_table
 from auditlake.sources.logs import only_logs
 from auditlake.sources.objects import balanced, fetch_texts, list_objects
 from auditlake.sources.snapshots import distinct_days
@@ -54,17 +54,29 @@ def new_batch_id() -> str:
 
 
 def convert_table(
-    spark: SparkSession, source_table: str, target: str, batch_id: str = "all"
+    spark: SparkSession,
+    source_table: str,
+    target: str,
+    batch_id: str = "all",
+    batch_bytes: int = _COMPRESSED_BYTES_PER_BATCH,
 ) -> FlatTable:
-    """Write the records of a registered flat-file table as a batch of ``<target>/parquettrails``.
+    """Write the records of a registered flat-file table to ``<target>/parquettrails``.
 
-    The schema is found from the data, and a rerun replaces the batch. To convert only what is new
-    on each run, in bounded batches, use ``incremental.convert_new_files``.
+    The schema is found from the data. The files are dealt by key into batches of about
+    ``batch_bytes``, named ``<batch_id>-<number>``, and a rerun replaces these. To convert only
+    what is new on each run, use ``incremental.convert_new_files``.
     """
     table = FlatTable(spark, f"{target}/{TABLE_FOLDER}")
+    n_bytes = total_size(spark, catalog.table_location(spark, text_table(source_table)))
+    n_earlier = sum(name.rpartition("-")[0] == batch_id for name in table.batches())
+    # Never fewer than before, so that every earlier batch is written over.
+    n_batches = max(1, n_earlier, math.ceil(n_bytes / batch_bytes))
     lines = with_row_key(read_flat_table(spark, source_table), "file_key", "line_no")
-    with cached(lines):
-        table.append(lines, batch_id)
+    # A key comes from its file's name, so a batch opens only its own files.
+    part = F.pmod(F.xxhash64("file_key"), F.lit(n_batches))
+    for number in range(n_batches):
+        with cached(lines.where(part == number)) as batch:
+            table.append(batch, f"{batch_id}-{number:06d}")
     return table
 
 

@@ -1,6 +1,7 @@
 """Typing, flattening, evolving and publishing flat tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditlake.operators.census import census, discover_schema
 from auditlake.operators.choice import resolve_choices
@@ -239,6 +240,23 @@ def test_crawling_flat_files_again_changes_nothing_until_files_do(spark, tmp_pat
     ]
 
 
+def test_a_table_converts_alike_in_one_batch_and_in_several(spark, tmp_path, name):
+    source, lake = tmp_path / "flat", str(tmp_path / "lake")
+    files = [put_flat_file(source, f"f{n}", {"a": n}, {f"k{n % 2}": "x"}) for n in range(6)]
+    crawl.register_flat_folder(spark, str(source), name)
+    expected = filled(convert.convert_table(spark, name, lake).read())
+    half = sum(file.stat().st_size for file in files) // 2 + 1
+    table = convert.convert_table(spark, name, lake, batch_bytes=half)
+    assert table.read().select("batch_id").distinct().count() == 2
+    assert filled(table.read()) == expected
+    assert len(expected) == 12
+
+    put(source, "f0.gz", bytes(files[0].stat().st_size))
+    part = F.pmod(F.xxhash64("file_key"), F.lit(2))
+    damaged = table.read().where("file_key = 'f0'").select(part).first()[0]
+    assert read_flat_table(spark, name).where(part != damaged).collect()
+
+
 def test_independent_batches_are_united_without_losing_a_value(spark, tmp_path, name):
     batches = {
         "1": [{"a": 1, "ID": "upper"}],
