@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import product
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -216,3 +217,17 @@ def test_templates_are_learned_and_new_ones_marked(spark):
             ("Signature does not match", 1, True),
         ],
     )
+
+
+def test_template_passes_go_on_until_nothing_changes(spark):
+    # Made up so that each pass can uncover only one more position.
+    rows = [(f"Cannot {a}{b}{c} {a}{b} {a} now",) for a, b, c in product("xyz", repeat=3)]
+    events = spark.createDataFrame(rows, "error_message string").selectExpr(
+        "*",
+        "error_message AS event_id",
+        "timestamp_ntz '2024-03-01' AS event_time",
+        "timestamp_ntz '2024-03-01' AS delivered_at",
+        "'Failed' AS error_code",
+    )
+    found = templates.learn_templates(events).select("template", "n_events")
+    assert rows_of(found) == [("Cannot <*> <*> <*> now", 27)]

@@ -198,3 +198,15 @@ def test_unprocessed_files(spark, tables):
         if plain.is_log(key) and plain.flat_key(key) not in processed
     ]
     assert_same_rows(rows_of(delivery.find_unprocessed_files(spark, tables)), expected)
+
+
+def test_lines_of_gzip_objects_are_not_decompressed_again(spark, given_tables):
+    plan = raw_logs.scan_gzip_lines(spark, given_tables)._jdf.queryExecution().executedPlan()
+    assert "MapInArrow" not in plan.toString()
+
+
+def test_unprocessed_files_ask_parquet_for_null_bodies(spark, given_tables, capsys):
+    delivery.find_unprocessed_files(spark, given_tables).explain("formatted")
+    scans = [node for node in capsys.readouterr().out.split("\n\n") if "body:string" in node]
+    assert scans
+    assert all("IsNull(body)" in scan for scan in scans)
