@@ -31,11 +31,13 @@ def repeated_windows(stretches: DataFrame, length: int, scratch: Scratch) -> Dat
     steps = [longer - shorter for shorter, longer in zip(lengths, lengths[1:])]
 
     size = F.length("text")
-    offsets = F.sequence(F.lit(0), size - lengths[0])
+    # A filter inside the generator would keep it from being compiled, and Spark would then copy
+    # the whole text for each position.
     suffixes = (
         stretches.where(size >= length)
         .withColumn("n_windows", size - length + 1)
-        .withColumn("offset", F.explode(F.filter(offsets, lambda at: _is_needed(at, steps))))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), size - lengths[0])))
+        .where(_is_needed(F.col("offset"), steps))
         .withColumn("prefix", F.substring("text", F.col("offset") + 1, lengths[0]))
         .select("stretch", "n_windows", "offset", "prefix")
     )
