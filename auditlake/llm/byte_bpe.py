@@ -8,6 +8,7 @@ encoder tries the longest token first and steps back when no token fits its left
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
@@ -35,6 +36,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _REMEMBERED_PAIRS = 1 << 18
 _IDS_PER_BATCH = 1 << 19
+# Encoding holds about twenty bytes of arrays for each byte of text.
+_BYTES_PER_BATCH = 1 << 19
+_BYTES_PER_TRANSFER = 2 << 20
 
 
 def encode(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -45,7 +49,49 @@ def encode(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> Da
     in a text without any break. Every row gives one row, repeated ones and those with a null id
     included; other columns are ignored. Nothing is shuffled.
     """
+    ids_of = _encoder(docs.sparkSession, vocabulary, pattern)
+    encoded = over_texts(ids_of, "array<int>", _BYTES_PER_BATCH)
+    return docs.select("doc_id", encoded(utf8()).alias("ids"))
+
+
+def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
+    """The bytes that an array of ``ids`` stands for; null if it is null or holds an unknown id."""
+    return F.arrow_udf(_decoder(spark, vocabulary), "binary")(ids)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """What ``encode`` gives, and the bytes that each row's ids are ``decoded`` to.
+
+    Both happen in one Python worker, where ``decoded`` after ``encode`` takes two for each task.
+    """
+    ids_of = _encoder(docs.sparkSession, vocabulary, pattern)
+    bytes_of = _decoder(docs.sparkSession, vocabulary)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = ids_of(texts)
+        return pa.StructArray.from_arrays([ids, bytes_of(ids)], ["ids", "decoded"])
+
+    forms = over_texts(both_ways, "struct<ids:array<int>,decoded:binary>", _BYTES_PER_BATCH)
+    return docs.select("doc_id", forms(utf8()).alias("forms")).select("doc_id", "forms.*")
+
+
+def as_uint32_bytes(ids: Column) -> Column:
+    """An array of ``ids`` as little-endian unsigned 32-bit integers, the usual form on disk."""
+
+    def pack(rows: pa.Array) -> pa.Array:
+        values, offsets = from_lists(rows)
+        return to_binary(values.astype("<u4"), offsets)
+
+    return F.arrow_udf(pack, "binary")(ids)
+
+
+def parse_ranks(content: bytes) -> dict[bytes, int]:
+    """Read a ``.tiktoken`` file: a token in Base64 and its rank on each line."""
+    lines = (line.split() for line in content.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
 
+
+def _encoder(spark: SparkSession, vocabulary: str, pattern: str) -> Callable[[pa.Array], pa.Array]:
     def build(content: bytes) -> SegmentMap:
         encoder = WordEncoder(parse_ranks(content))
         words_of = regex.compile(pattern).findall
@@ -61,15 +107,12 @@ def encode(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> Da
         separators = SPACE_AND_NEWLINE if pattern == SPLIT_PATTERN else b""
         return SegmentMap(lambda segments: map(convert, segments), separators)
 
-    limit_arrow_batches(docs.sparkSession)
-    ids_of = per_worker(docs.sparkSession, build, read_vocabulary(vocabulary))
-    encoded = over_texts(lambda texts: to_lists(*ids_of()(texts)), "array<int>")
-    return docs.select("doc_id", encoded(utf8()).alias("ids"))
-
+    limit_arrow_batches(spark, _BYTES_PER_TRANSFER)
+    ids_of = per_worker(spark, build, read_vocabulary(vocabulary))
+    return lambda texts: to_lists(*ids_of()(texts))
 
-def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
-    """The bytes that an array of ``ids`` stands for; null if it is null or holds an unknown id."""
 
+def _decoder(spark: SparkSession, vocabulary: str) -> Callable[[pa.Array], pa.Array]:
     def build(content: bytes) -> pa.Array:
         tokens = {rank: token for token, rank in parse_ranks(content).items()}
         return pa.array([tokens.get(rank) for rank in range(max(tokens) + 2)], pa.large_binary())
@@ -93,23 +136,7 @@ def decoded(spark: SparkSession, ids: Column, vocabulary: str) -> Column:
         parts = [decode_some(rows[part]) for part in balanced_slices(sizes, _IDS_PER_BATCH)]
         return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
-    return F.arrow_udf(decode, "binary")(ids)
-
-
-def as_uint32_bytes(ids: Column) -> Column:
-    """An array of ``ids`` as little-endian unsigned 32-bit integers, the usual form on disk."""
-
-    def pack(rows: pa.Array) -> pa.Array:
-        values, offsets = from_lists(rows)
-        return to_binary(values.astype("<u4"), offsets)
-
-    return F.arrow_udf(pack, "binary")(ids)
-
-
-def parse_ranks(content: bytes) -> dict[bytes, int]:
-    """Read a ``.tiktoken`` file: a token in Base64 and its rank on each line."""
-    lines = (line.split() for line in content.splitlines() if line)
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
+    return decode
 
 
 class WordEncoder:

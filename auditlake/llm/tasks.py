@@ -67,7 +67,9 @@ def per_worker(
     return built
 
 
-def over_texts(work: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def over_texts(
+    work: Callable[..., pa.Array], result_type: str, batch_bytes: int = BATCH_BYTES
+) -> Callable[..., Column]:
     """An Arrow function that hands ``work`` its rows in batches of about equally many bytes.
 
     The first argument holds the texts that are measured; any others are cut alike.
@@ -75,7 +77,7 @@ def over_texts(work: Callable[..., pa.Array], result_type: str) -> Callable[...,
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def run(*columns: pa.Array) -> pa.Array:
-        batches = balanced_slices(byte_lengths(columns[0]) + 1)
+        batches = balanced_slices(byte_lengths(columns[0]) + 1, batch_bytes)
         parts = [work(*(column[rows] for column in columns)).cast(arrow_type) for rows in batches]
         return pa.concat_arrays([pa.array([], arrow_type), *parts])
 
@@ -83,13 +85,13 @@ def over_texts(work: Callable[..., pa.Array], result_type: str) -> Callable[...,
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
+def limit_arrow_batches(spark: SparkSession, n_bytes: int = 2 * BATCH_BYTES) -> None:
     """Have the session send smaller batches to Python, unless its owner has chosen a size.
 
     A task whose rows pass through two Python workers holds several copies of each batch.
     """
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, 2 * BATCH_BYTES)
+        spark.conf.set(_ARROW_BATCH_SETTING, n_bytes)
 
 
 def total_bytes(texts: DataFrame) -> int:

@@ -73,6 +73,14 @@ def test_bpe_equals_tiktoken_and_decodes_again(spark):
     assert_same_rows(actual, [(i, encode(text or ""), (text or "").encode()) for i, text in rows])
 
 
+def test_encoding_and_decoding_at_once_takes_one_python_worker(spark):
+    rows, encode = odd_rows(), library_encoder(RANKS)
+    both = byte_bpe.encode_and_decode(documents(spark, rows), RANKS)
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    expected = [(i, encode(text or ""), (text or "").encode()) for i, text in rows]
+    assert_same_rows(rows_of(both), expected)
+
+
 def test_unknown_ids_decode_to_null(spark):
     rows = [(None,), ([],), ([-1],), ([64, None],), ([10**6],), ([64],)]
     ids = spark.createDataFrame(rows, "ids array<int>")
