@@ -45,12 +45,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each document, and decode its ``ids`` again for a digest to check the text by."""
-    ids = F.col("ids")
-    return byte_bpe.encode(docs, MULTILINGUAL_RANKS).select(
+    return byte_bpe.encode_and_decode(docs, MULTILINGUAL_RANKS).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.decoded(spark, ids, MULTILINGUAL_RANKS), 256).alias("decoded_sha256"),
-        ids,
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
     )
 
 
