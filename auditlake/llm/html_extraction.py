@@ -5,28 +5,30 @@ tokens that several distinct pages share. Blocks of text that such runs cover ar
 unique runs are kept. Markup settles what repetition cannot: it removes a menu or an advert that
 occurs only once, and it protects a paragraph that a few articles quote.
 
-A host too large for one task is dealt out at random to several arrays. A run on some share of the
-host's pages has that share in at least one of them, and a block found in any array is removed from
-all pages of the host.
+A host too large for one task is dealt out to several arrays, which does not change the result. The
+arrays propose the runs that may be frequent, each counts all the host's proposals on its own pages,
+and the sums are held against the host's number of distinct pages.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from auditlake.llm.arrays import (
+    Ragged,
     balanced_batches,
     from_binary,
     offsets_of,
     owners,
+    ranges,
     run_starts,
     to_binary,
 )
@@ -38,7 +40,10 @@ from auditlake.workspace import Scratch
 # A block in a page's stream: its fingerprint, zone, and the tokens of its tags and of its text.
 _BLOCK = np.dtype([("block", "<i8"), ("zone", "i1"), ("n_tags", "<i4"), ("n_words", "<i4")])
 _PAGE = ["host", "page"]
+_ARRAY = ["host", "part"]
+_RUN_COUNTS = "host long, run long, n_pages long"
 _BATCH_BYTES = 1 << 20
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Repetition(NamedTuple):
@@ -60,7 +65,7 @@ def extract_main_text(
     Blocks keep their order and are joined by a blank line. A block goes if runs of ``run_tokens``
     tags and words cover it that its host repeats; text that the page marks as its article must
     repeat more widely. A page whose main text repeats altogether is a copy, and keeps it.
-    ``array_bytes`` is about how much HTML goes into one suffix array.
+    ``array_bytes`` is about how much HTML goes into one suffix array; no result depends on it.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. A page
     whose URL is null or has no host is judged by its markup alone. Every row gives one row, also
@@ -75,26 +80,30 @@ def extract_main_text(
         utf8("html").alias("html"),
     )
     hosted = keyed.where(F.col("host").isNotNull())
-    n_arrays = F.ceil(F.sum(F.length("html")) / array_bytes).alias("n_arrays")
-    large = scratch.store(hosted.groupBy("host").agg(n_arrays).where(F.col("n_arrays") > 1))
+    hosts = scratch.store(_hosts(hosted, array_bytes, outside_article, inside_article))
+    streams = scratch.store(
+        _token_streams(hosted.select(*_PAGE, "html"))
+        .join(scratch.for_join(hosts), "host")
+        .withColumn("part", F.pmod("page", "n_arrays"))
+    )
+    frequent = _frequent_runs(streams, hosts, run_tokens, scratch)
 
-    def search(streams: pa.Table) -> pa.Table:
-        return _search_host(streams, run_tokens, outside_article, inside_article)
+    def cover(array: pa.Table, runs: pa.Table) -> pa.Table:
+        return _cover_blocks(array, runs, run_tokens)
 
     blocks = scratch.store(
-        _token_streams(hosted.select(*_PAGE, "html"))
-        .join(large, "host", "left")
-        .withColumn("part", F.pmod("page", F.coalesce("n_arrays", F.lit(1))))
-        .groupBy("host", "part")
-        .applyInArrow(search, "host long, page long, block long, covered boolean")
+        streams.groupBy(*_ARRAY)
+        .cogroup(_for_each_array(frequent))
+        .applyInArrow(cover, "host long, page long, block long, covered boolean")
     )
+    scratch.release(hosts, streams, frequent)
     boilerplate = scratch.store(blocks.where("covered").select("host", "block").distinct())
     per_page = scratch.store(
         blocks.join(boilerplate, ["host", "block"], "semi")
         .groupBy(*_PAGE)
         .agg(F.collect_set("block").alias("repeated"))
     )
-    scratch.release(large, blocks, boilerplate)
+    scratch.release(blocks, boilerplate)
 
     main_text = over_texts(_main_texts, "struct<text:string,n_repeated:long>")
     extracted = keyed.join(scratch.for_join(per_page), _PAGE, "left").select(
@@ -114,6 +123,24 @@ def _host() -> Column:
     return F.when(name != "", F.xxhash64(name))
 
 
+def _hosts(
+    pages: DataFrame, array_bytes: int, outside: Repetition, inside: Repetition
+) -> DataFrame:
+    """Each host's distinct pages, its arrays, and on how many pages a run has to be."""
+
+    def needed(rule: Repetition) -> Column:
+        return F.greatest(F.lit(rule.pages), F.ceil(F.col("host_pages") * rule.share))
+
+    # Copies count towards the size, as those that different tasks read all reach the array.
+    n_arrays = F.greatest(F.lit(1), F.ceil(F.sum(F.length("html")) / array_bytes))
+    return (
+        pages.groupBy("host")
+        .agg(F.count_distinct("page").alias("host_pages"), n_arrays.alias("n_arrays"))
+        .withColumns({"needed_outside": needed(outside), "needed_inside": needed(inside)})
+        .withColumn("needed", F.least("needed_outside", "needed_inside"))
+    )
+
+
 def _token_streams(pages: DataFrame) -> DataFrame:
     """Each distinct page's ``tokens``, as 16-bit hashes, and the table of its ``blocks``."""
 
@@ -144,37 +171,107 @@ def _token_streams(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(run, "host long, page long, tokens binary, blocks binary")
 
 
-def _search_host(
-    streams: pa.Table, run_tokens: int, outside: Repetition, inside: Repetition
-) -> pa.Table:
-    """Tell for every block of these pages whether runs that enough pages share cover it."""
-    streams = streams.take(np.unique(streams["page"].to_numpy(), return_index=True)[1])
-    tokens, page_offsets = from_binary(streams["tokens"].combine_chunks(), "<u2")
-    blocks, first_blocks = from_binary(streams["blocks"].combine_chunks(), _BLOCK)
+def _frequent_runs(
+    streams: DataFrame, hosts: DataFrame, run_tokens: int, scratch: Scratch
+) -> DataFrame:
+    """All runs that are on the ``needed`` pages of their host, with their exact ``n_pages``.
 
-    n_pages = _pages_sharing(tokens, page_offsets, run_tokens)
-    bounds = offsets_of(np.column_stack((blocks["n_tags"], blocks["n_words"])).ravel())
-    least_shared = np.minimum.reduceat(n_pages, bounds[:-1])[1::2]
-    needed = [max(rule.pages, math.ceil(rule.share * len(streams))) for rule in (inside, outside)]
-    covered = least_shared >= np.where(blocks["zone"] >= MAIN, *needed)
-    pages = streams.select(_PAGE).take(owners(first_blocks))
-    pages = pages.append_column("block", [blocks["block"].copy()])
-    return pages.append_column("covered", [covered])
+    Together the arrays leave at most half the needed pages of a run unreported, so no frequent run
+    is missed. Asking for the other half bounds a host's candidates by the length of its mean page
+    and the share, however many pages it has.
+    """
+
+    def propose(array: pa.Table) -> pa.Table:
+        return _propose_runs(array, run_tokens)
 
+    def count(array: pa.Table, runs: pa.Table) -> pa.Table:
+        return _count_runs(array, runs, run_tokens)
 
-def _pages_sharing(tokens: np.ndarray, page_offsets: np.ndarray, run_tokens: int) -> np.ndarray:
-    """For each token, the most pages that share a run of ``run_tokens`` which covers it."""
+    def reaching(counts: DataFrame, least: Column) -> DataFrame:
+        sums = counts.groupBy("host", "run").agg(F.sum("n_pages").alias("n_pages"))
+        kept = sums.join(scratch.for_join(hosts), "host").where(F.col("n_pages") >= least)
+        return scratch.store(kept.select("host", "n_arrays", "run", "n_pages"))
+
+    arrays = streams.drop("blocks").groupBy(*_ARRAY)
+    candidates = reaching(arrays.applyInArrow(propose, _RUN_COUNTS), F.col("needed") / 2)
+    counts = arrays.cogroup(_for_each_array(candidates)).applyInArrow(count, _RUN_COUNTS)
+    frequent = reaching(counts, F.col("needed"))
+    scratch.release(candidates)
+    return frequent
+
+
+def _for_each_array(runs: DataFrame) -> GroupedData:
+    """The runs of a host, once for each of its arrays."""
+    part = F.explode(F.sequence(F.lit(0), F.col("n_arrays") - 1)).alias("part")
+    return runs.select("host", part, "run", "n_pages").groupBy(*_ARRAY)
+
+
+def _propose_runs(array: pa.Table, run_tokens: int) -> pa.Table:
+    """Count the runs that exceed this array's share of half the pages that the host needs."""
+    array, (tokens, page_offsets) = _distinct_pages(array)
+    host, host_pages, needed = (array[name][0].as_py() for name in ("host", "host_pages", "needed"))
     suffixes, ranks = suffix_array(tokens, run_tokens)
     page = owners(page_offsets)
     suffixes = suffixes[suffixes + run_tokens <= page_offsets[page[suffixes] + 1]]
     # Suffixes with a common run are neighbours, in the order of their pages.
     interval = ranks[suffixes]
-    from_here = np.zeros(len(tokens), np.int64)
-    from_here[suffixes] = np.bincount(interval, run_starts(interval, page[suffixes]))[interval]
-    covering = from_here.copy()
-    for back in range(1, run_tokens):
-        np.maximum(covering[back:], from_here[:-back], out=covering[back:])
-    return covering
+    firsts = np.flatnonzero(run_starts(interval))
+    n_pages = np.add.reduceat(run_starts(interval, page[suffixes]), firsts, dtype=np.int64)
+    proposed = n_pages > needed * len(array) // (2 * host_pages)
+    runs = _run_hashes(tokens, run_tokens)[suffixes[firsts[proposed]]]
+    return pa.table({"host": np.full(len(runs), host), "run": runs, "n_pages": n_pages[proposed]})
+
+
+def _count_runs(array: pa.Table, runs: pa.Table, run_tokens: int) -> pa.Table:
+    """Count the pages of this array that hold each of the runs, be it a single one."""
+    _, (tokens, page_offsets) = _distinct_pages(array)
+    starts, found = _find_runs(tokens, page_offsets, runs, run_tokens)
+    once_a_page = np.unique(owners(page_offsets)[starts] << 32 | found) & 0xFFFFFFFF
+    present, n_pages = np.unique(once_a_page, return_counts=True)
+    return runs.select(["host", "run"]).take(present).append_column("n_pages", [n_pages])
+
+
+def _cover_blocks(array: pa.Table, runs: pa.Table, run_tokens: int) -> pa.Table:
+    """Tell for every block of these pages whether runs that enough pages share cover it."""
+    array, (tokens, page_offsets) = _distinct_pages(array)
+    blocks, first_blocks = from_binary(array["blocks"].combine_chunks(), _BLOCK)
+
+    starts, found = _find_runs(tokens, page_offsets, runs, run_tokens)
+    n_pages = runs["n_pages"].to_numpy()[found]
+    most_shared = np.zeros(len(tokens), np.int64)
+    for step in range(run_tokens):
+        most_shared[starts + step] = np.maximum(most_shared[starts + step], n_pages)
+    bounds = offsets_of(np.column_stack((blocks["n_tags"], blocks["n_words"])).ravel())
+    least_shared = np.minimum.reduceat(most_shared, bounds[:-1])[1::2]
+    pages = array.select([*_PAGE, "needed_inside", "needed_outside"]).take(owners(first_blocks))
+    needed = np.where(blocks["zone"] >= MAIN, pages["needed_inside"], pages["needed_outside"])
+    pages = pages.select(_PAGE).append_column("block", [blocks["block"].copy()])
+    return pages.append_column("covered", [least_shared >= needed])
+
+
+def _distinct_pages(array: pa.Table) -> tuple[pa.Table, Ragged]:
+    """One row for each page, and their tokens. All copies of a page lie in the same array."""
+    array = array.take(np.unique(array["page"].to_numpy(), return_index=True)[1])
+    return array, from_binary(array["tokens"].combine_chunks(), "<u2")
+
+
+def _find_runs(
+    tokens: np.ndarray, page_offsets: np.ndarray, runs: pa.Table, run_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions where one of the runs starts and ends in the same page; and its row number."""
+    starts = ranges(page_offsets[:-1], np.maximum(np.diff(page_offsets) - run_tokens + 1, 0))
+    hashes = _run_hashes(tokens, run_tokens)[starts]
+    found = pc.index_in(hashes, runs["run"].combine_chunks()).fill_null(-1).to_numpy()
+    return starts[found >= 0], found[found >= 0]
+
+
+def _run_hashes(tokens: np.ndarray, run_tokens: int) -> np.ndarray:
+    """A 64-bit hash of the run at each position. Unlike a rank, it is the same in any array."""
+    hashes = np.zeros(max(len(tokens) - run_tokens + 1, 0), np.uint64)
+    for step in range(run_tokens):
+        hashes += tokens[step : step + len(hashes)]
+        hashes *= _ODD
+    return hashes.view(np.int64)
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

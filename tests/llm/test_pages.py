@@ -37,6 +37,43 @@ def test_repetition_alone_finds_unmarked_boilerplate(spark, array_bytes):
     assert_same_rows(extracted(spark, rows, array_bytes=array_bytes), with_lengths(expected))
 
 
+@pytest.mark.parametrize("array_bytes", [4 << 20, 8000])
+def test_shares_are_of_the_whole_host_however_it_is_split(spark, array_bytes):
+    rng = random.Random(4)
+    quote, just_under, just_enough = (prose(rng, 20) for _ in range(3))
+    texts = [[prose(rng, 20)] for _ in range(1000)]
+    for text in texts[:10]:
+        text += [quote] * 6
+    for text in texts[10:59]:
+        text.append(just_under)
+    pages = ["<p>" + "<p>".join(text) for text in texts]
+    pages[100:150] = [f"{page}<p>{just_enough}" for page in pages[100:150]]
+    rows = [(n, f"//a.example/{n}", page + LEGAL) for n, page in enumerate(pages)]
+    expected = enumerate("\n\n".join(text) for text in texts)
+    assert_same_rows(extracted(spark, rows, array_bytes=array_bytes), with_lengths(expected))
+
+
+@pytest.mark.parametrize("array_bytes", [4 << 20, 500])
+def test_copies_neither_hide_boilerplate_nor_make_it(spark, array_bytes):
+    rng = random.Random(5)
+    texts = [prose(rng, 30) for _ in range(3)]
+    texts += [texts[0]] * 300
+    rows = [(n, f"//a.example/{n}", f"{MENU}<p>{text}</p>{LEGAL}") for n, text in enumerate(texts)]
+    expected = with_lengths(enumerate(texts))
+    assert_same_rows(extracted(spark, rows, array_bytes=array_bytes), expected)
+
+
+@pytest.mark.parametrize("array_bytes", [4 << 20, 1500, 50])
+def test_an_article_template_must_be_on_most_pages_of_the_host(spark, array_bytes):
+    rng = random.Random(6)
+    just_under, just_enough = prose(rng, 12), prose(rng, 12)
+    texts = [[prose(rng, 12), *[just_under] * (n < 39)] for n in range(50)]
+    bodies = ["<p>".join([*[just_enough] * (n >= 10), *text]) for n, text in enumerate(texts)]
+    rows = [(n, f"//a.example/{n}", f"<article><p>{body}") for n, body in enumerate(bodies)]
+    expected = enumerate("\n\n".join(text) for text in texts)
+    assert_same_rows(extracted(spark, rows, array_bytes=array_bytes), with_lengths(expected))
+
+
 def test_an_article_keeps_quotes_and_copies_but_not_its_template(spark):
     rng = random.Random(2)
     quote, texts = prose(rng, 40), [[prose(rng, 20)] for _ in range(10)]
