@@ -112,6 +112,10 @@ class Scratch:
             settings = self._spark._jsparkSession.sessionState().newHadoopConf()
             folder.getFileSystem(settings).delete(folder, True)
 
+    def release_all(self) -> None:
+        """Remove every table that is still stored."""
+        self.release(*self._folders)
+
     @contextmanager
     def step(self) -> Iterator[None]:
         """Have Spark drop the shuffle files of each action in the block when the action ends."""
