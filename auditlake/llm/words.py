@@ -30,6 +30,16 @@ class Words(NamedTuple):
         """A 64-bit hash of each word, per text."""
         return span_hashes(self.content, self.starts, self.lengths), self.offsets
 
+    def single_spaced(self) -> Words:
+        """The same words with one space after each, so that a run of them is one span."""
+        data = np.frombuffer(bytearray(self.content + b" "), np.uint8)
+        ends = self.starts + self.lengths
+        data[ends] = ord(" ")
+        edges = np.zeros(len(data), bool)
+        edges[self.starts] = edges[ends] = True
+        kept = np.logical_xor.accumulate(edges) | edges
+        return self._replace(content=data[kept].tobytes(), starts=offsets_of(self.lengths + 1)[:-1])
+
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """Binary or string values without nulls, many times faster than ``to_pylist``."""
@@ -42,6 +52,12 @@ def spaced_words(texts: Sequence[bytes]) -> Words:
     return _words(texts, content, np.frombuffer(content.translate(_NOT_SPACE), bool))
 
 
+def unpunctuated_words(texts: Sequence[bytes]) -> Words:
+    """The runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case."""
+    content = b" ".join(texts).lower()
+    return _words(texts, content, np.frombuffer(content.translate(_NOT_ASCII_SEPARATOR), bool))
+
+
 def plain_words(texts: Sequence[bytes]) -> Words:
     """The runs of letters and digits, case-folded, so that punctuation and case hide nothing."""
     folded = [text.decode(errors="replace").casefold().encode() for text in texts]
