@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -99,3 +100,25 @@ def cut_repeats(rows: list[tuple], length: int) -> list[tuple]:
         kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
         results.append((doc_id, len(text), kept, [m.span() for m in re.finditer(b"\1+", gone)]))
     return results
+
+
+def plain_hard_negatives(rows: list[tuple], anchor_every: int) -> list[tuple]:
+    usable = {}
+    for vec_id, vector, label in rows:
+        if None not in (vec_id, vector, label, *(vector or ())) and all(map(math.isfinite, vector)):
+            row = label, [math.floor(256 * x) for x in vector]
+            usable[vec_id] = min(row, usable.get(vec_id, row))
+    triples = []
+    for anchor_id, (label, anchor) in usable.items():
+        if anchor_id % anchor_every:
+            continue
+        scores = {i: sum(a * x for a, x in zip(anchor, v)) for i, (_, v) in usable.items()}
+        ranked = sorted(usable.keys() - {anchor_id}, key=lambda i: (-scores[i], i))
+        for positive in [i for i in ranked if usable[i][0] == label][:5]:
+            low, high = 50 * scores[positive], 95 * scores[positive]
+            hard = [i for i in ranked if usable[i][0] != label and low <= 100 * scores[i] <= high]
+            triples += [
+                (anchor_id, positive, rank, negative, scores[positive], scores[negative])
+                for rank, negative in enumerate(hard[:3], start=1)
+            ]
+    return triples
