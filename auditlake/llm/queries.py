@@ -9,7 +9,9 @@ from auditlake.llm import byte_bpe, chat
 from auditlake.llm.decontamination import flag_contaminated
 from auditlake.llm.embedding_dedup import link_embeddings
 from auditlake.llm.html_extraction import extract_main_text
+from auditlake.llm.importance import resample
 from auditlake.llm.jaccard_join import near_duplicate_groups
+from auditlake.llm.language_model import fit_language_model, score_texts
 from auditlake.llm.substring_dedup import remove_repeats
 from auditlake.llm.token_counts import count_tokens
 from auditlake.llm.token_files import read_token_files, write_token_files
@@ -92,6 +94,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), percent=75, shingle_words=5)
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each document by its likeness to ``benchmark``, and rank the 5% that are drawn."""
+    target = read_table(spark, data_dir, "benchmark")
+    drawn = resample(_documents(spark, data_dir), target, percent=5, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model that never saw the tenth that is ``held_out``."""
+    documents, held_out = _documents(spark, data_dir), _held_out(one_in=10)
+    model = fit_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format rows of turns, and describe each conversation from the formatted text alone."""
     formatted = F.col("formatted")
@@ -116,5 +140,5 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents")
 
 
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def _held_out(one_in: int = 5) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % one_in == 0
