@@ -7,22 +7,26 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from auditlake import models, reports
 from auditlake.functions.json_text import NestedFields
 from auditlake.functions.keys import LogKeys
+from auditlake.operators.budget import EVERY_FIELD, ColumnBudget
 from auditlake.operators.envelopes import UNWANTED_FIELDS, Cleaning
 from auditlake.operators.relational import with_row_key
 from auditlake.plans.child_tables import write_all_tables
-from auditlake.plans.convert import TABLE_FOLDER, logs_to_table
+from auditlake.plans.convert import QUARANTINE_FOLDER, TABLE_FOLDER, logs_to_table, sync_buckets
 from auditlake.plans.crawl import FLAT_TABLE, crawl_flat_folder, describe_flat_table
 from auditlake.plans.flat_sql import query_flat_files
 from auditlake.plans.flat_table import FlatTable
-from auditlake.plans.foreign_parquet import crawl_foreign_folder, profile_written
+from auditlake.plans.foreign_parquet import crawl_foreign_folder, profile_written, recrawl_folder
 from auditlake.plans.incremental import convert_new_files
+from auditlake.plans.log_partitions import crawl_log_bucket
 from auditlake.plans.normalize import flat_folder, normalize_folder
+from auditlake.plans.pseudonyms import pseudonymize_folder
 from auditlake.plans.retention import apply_retention
 from auditlake.session import build_session
 from auditlake.sources.flat_files import read_flat_files
@@ -50,13 +54,13 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish <lake>/flatfiles as a table, and show the type of each top-level field."""
-    crawl_flat_folder(spark, flat_folder(args.lake), args.table)
+    crawl_flat_folder(spark, flat_folder(args.lake), args.table, args.columns)
     return describe_flat_table(spark, args.table)
 
 
 def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the new and replaced flat files to <lake>/parquettrails, and publish that table."""
-    table = FlatTable(spark, f"{args.lake}/{TABLE_FOLDER}")
+    table = FlatTable(spark, f"{args.lake}/{TABLE_FOLDER}", args.columns)
     if args.buckets:
         convert_journalled_files(args.buckets, args.lake, table, args.table)
     else:
@@ -67,16 +71,37 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write <lake>/flatfiles as a root table and a child table per array into a new folder."""
     lines = with_row_key(read_flat_files(spark, flat_folder(args.lake)), "file_key", "line_no")
-    _, children = write_all_tables(lines, args.target)
+    _, children = write_all_tables(lines, args.target, args.columns)
     return spark.createDataFrame([(child.name,) for child in children], "array_column string")
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take the log files of a bucket straight to the published table <lake>/parquettrails."""
-    logs_to_table(spark, args.bucket, args.lake, args.table, _cleaning(args))
+    logs_to_table(spark, args.bucket, args.lake, args.table, _cleaning(args), budget=args.columns)
     return spark.table(args.table).groupBy("batch_id").count()
 
 
+def sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep <lake>/parquettrails, as plain Parquet, in step with the logs of several buckets."""
+    table = FlatTable(spark, f"{args.lake}/{TABLE_FOLDER}", args.columns)
+    quarantine = f"{args.lake}/{QUARANTINE_FOLDER}"
+    sync_buckets(args.buckets, args.names, table, quarantine, _cleaning(args))
+    return table.read().groupBy("batch_id").count()
+
+
+def raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Crawl a bucket by account, region and day, and answer a SQL query over its raw records."""
+    crawl_log_bucket(spark, args.bucket, args.table)
+    return spark.sql(args.query)
+
+
+def pseudonymize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy <lake>/flatfiles with the values of the given keys replaced wherever they stand."""
+    secret = Path(args.secret_file).read_text(encoding="utf-8").removesuffix("\n")
+    lines = pseudonymize_folder(spark, flat_folder(args.lake), args.target, args.keys, secret)
+    return lines.groupBy("withheld").count()
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish <lake>/parquettrails, and answer a SQL query."""
     FlatTable(spark, f"{args.lake}/{TABLE_FOLDER}").publish(args.table)
@@ -93,6 +118,11 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return profile_written(spark, args.name, crawl_foreign_folder(spark, args.folder, args.name))
 
 
+def recrawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Update such a table after its batches have changed, and show what became of its columns."""
+    return recrawl_folder(spark, args.folder, args.name)
+
+
 def expire(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Move events before the cutoff to an archive, unless their labels call them suspicious."""
     table = SnapshotTable(spark, args.events, day_of="event_time")
@@ -128,6 +158,10 @@ def _cleaning(args: argparse.Namespace) -> Cleaning:
     return Cleaning(keys, drop, args.ascii_only, args.fail_on_bad_file)
 
 
+def _budget(text: str) -> ColumnBudget:
+    return EVERY_FIELD if text == "all" else ColumnBudget(int(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="auditlake")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -145,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     watching = add(watch, "notices", "buckets", "lake")
     watching.add_argument("--every", help='keep running, and look this often, such as "1 minute"')
     running = add(run, "bucket", "lake", table=TABLE_FOLDER)
-    for command in (add(clean, "bucket", "lake"), watching, running):
+    syncing = add(sync, "buckets", "lake")
+    syncing.add_argument("names", nargs="+", help="the names that stand for {bucket}")
+    for command in (add(clean, "bucket", "lake"), watching, running, syncing):
         command.add_argument("--prefix", help="take all objects whose key starts like this")
         for flag, meaning in (
             ("--drop-any-case", "drop the unwanted fields in mixed-case spellings too"),
@@ -153,14 +189,20 @@ def _parser() -> argparse.ArgumentParser:
             ("--fail-on-bad-file", "stop at a bad file instead of reporting it"),
         ):
             command.add_argument(flag, action="store_true", help=meaning)
-    add(crawl, "lake", table=FLAT_TABLE)
-    add(convert, "lake", table=TABLE_FOLDER).add_argument(
+    converting = add(convert, "lake", table=TABLE_FOLDER)
+    converting.add_argument(
         "--buckets", help="convert what watch has cleaned in these buckets, like s3a://{bucket}"
     )
-    add(split, "lake", "target")
+    crawling, splitting = add(crawl, "lake", table=FLAT_TABLE), add(split, "lake", "target")
+    for command in (crawling, converting, splitting, running, syncing):
+        meaning = 'beyond so many fields, keep rare keys such as tags in a map; or "all"'
+        command.add_argument("--columns", type=_budget, default=ColumnBudget(), help=meaning)
+    add(raw, "bucket", "query", table="rawlogs")
+    add(pseudonymize, "lake", "target", "secret_file").add_argument("keys", nargs="+")
     add(sql, "lake", "query", table=TABLE_FOLDER)
     add(peek, "lake", "query", table=FLAT_TABLE)
     add(adopt, "folder", "name")
+    add(recrawl, "folder", "name")
     add(expire, "events", "archive", "labels", "cutoff")
     command = add(report)
     names = sorted(available_reports())

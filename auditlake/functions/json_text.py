@@ -7,6 +7,7 @@ all their digits, and nulls and empty containers stay where they are.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -28,6 +29,10 @@ _SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,17}+)(?![\d.eE])"
 _NUMBER = r"-?\d[\d.eE+-]*+"
 
 _NEXT_KEY = rf'\G(?:(?>[^"]+)|{_STRING}(?!{_COLON}))*+({_STRING})'
+_NEXT_TEXT_MEMBER = (
+    rf'\G(?:(?>[^"]+)|{_STRING}(?!{_COLON}\s*+"))*+({_STRING}){_COLON}\s*+({_STRING})'
+)
+_STRETCH_OR_STRING = rf'(?:(?>[^"]+)|{_STRING}(?={_COLON}))++|{_STRING}'
 _STRETCH_OR_DIRTY_KEY = rf'(?:(?>[^"]+)|"(?>\w*)"|{_STRING}(?!{_COLON}))++|{_STRING}|(?s:.+)'
 _NEXT_FRAGILE_NUMBER = rf'\G((?:(?>[^"\d-]+)|{_STRING}|{_SHORT_INTEGER})*+)({_NUMBER})'
 _ASCII_STRETCH_OR_CHARACTER = r'(?:(?>[ -\[\]-~]+)|\\["\\bfnrt])++|\\u....|\\/|(?s:.)'
@@ -77,10 +82,43 @@ def sanitize_keys(text: Column) -> Column:
 
 def all_keys(text: Column) -> Column:
     """Every key of valid JSON, unescaped, at any depth and in order of appearance."""
-    literals = F.array_join(F.regexp_extract_all(text, F.lit(_NEXT_KEY), 1), ",")
+    return _strings(text, _NEXT_KEY, 1)
+
+
+def text_members(text: Column) -> Column:
+    """The ``key`` and ``value``, unescaped, of each member of valid JSON that holds a string."""
+    keys, values = (_strings(text, _NEXT_TEXT_MEMBER, group) for group in (1, 2))
+    return F.zip_with(keys, values, lambda k, v: F.struct(k.alias("key"), v.alias("value")))
+
+
+def _strings(text: Column, pattern: str, group: int) -> Column:
+    literals = F.array_join(F.regexp_extract_all(text, F.lit(pattern), group), ",")
     return F.from_json(F.concat(F.lit("["), literals, F.lit("]")), "array<string>")
 
 
+def cut_at_strings(record: Column) -> Column:
+    """A valid JSON object in parts that join to it again.
+
+    Those at odd positions are its string values as they are spelled between their quotes.
+    """
+
+    def with_quotes_outside(parts: Column) -> Column:
+        def moved(part: Column, position: Column) -> Column:
+            before, after = F.when(position > 0, '"'), F.when(position < F.size(parts) - 1, '"')
+            inside = F.substring(part, 2, F.length(part) - 2)
+            return F.when(position % 2 == 1, inside).otherwise(F.concat_ws("", before, part, after))
+
+        return F.transform(parts, moved)
+
+    return let(F.regexp_extract_all(record, F.lit(_STRETCH_OR_STRING), 0), with_quotes_outside)
+
+
+def unescape(spelled: Column) -> Column:
+    """The text that the inside of a JSON string stands for."""
+    parsed = F.try_parse_json(F.concat(F.lit('"'), spelled, F.lit('"'))).cast("string")
+    return F.when(spelled.contains("\\"), parsed).otherwise(spelled)
+
+
 def key_characters(text: Column) -> Column:
     """The number of code points in all keys of valid JSON."""
     return F.length(F.array_join(all_keys(text), ""))
@@ -171,6 +209,18 @@ def elements_under(text: Column, key: str) -> Column:
     return F.transform(let(_shield_numbers(text), split), _unshield_numbers)
 
 
+def edit_members(record: Column, edit: Callable[[Column], Column]) -> Column:
+    """Apply ``edit`` to the map of an object's members, as variants, and write it as JSON again.
+
+    The keys come back sorted, and the numbers keep their spelling.
+    """
+    # A parser would turn half a surrogate pair into a question mark.
+    shielded = F.regexp_replace(record, _NEXT_SURROGATE, f"$1{_BACKSLASH_MARK}")
+    members = members_at(F.try_parse_json(_shield_numbers(shielded)))
+    edited = let(F.to_json(edit(members)), _unshield_numbers)
+    return F.replace(edited, F.lit(_BACKSLASH_MARK), F.lit("\\"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Turn A-Z into a-z and leave every other character alone."""
     alphabet = "abcdefghijklmnopqrstuvwxyz"
@@ -213,11 +263,7 @@ class NestedFields:
 
         if not self.pairs:
             return record
-        # A parser would turn half a surrogate pair into a question mark.
-        shielded = F.regexp_replace(record, _NEXT_SURROGATE, f"$1{_BACKSLASH_MARK}")
-        members = members_at(F.try_parse_json(_shield_numbers(shielded)))
-        pruned = let(F.to_json(F.transform_values(members, prune)), _unshield_numbers)
-        pruned = F.replace(pruned, F.lit(_BACKSLASH_MARK), F.lit("\\"))
+        pruned = edit_members(record, lambda members: F.transform_values(members, prune))
         return F.coalesce(F.when(self._may_occur_in(record), pruned), record)
 
     def _fold(self, key: Column) -> Column:

@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 # Where cleaned copies of log files go.
 FLAT_PREFIX = "flatfiles/"
 
+# The start of a flat file's path, with its day and its shard as groups.
+FLAT_FOLDER = r"\Aday=([0-9]{4}-[0-9]{2}-[0-9]{2})/shard=([0-9]+)"
+
+_SHARDS_PER_DAY = 16
+_UNDATED_RANGES = 64
+# A day in a key, as folders (2024/04/01/) or as the start of a time (20240401T0930Z).
+_DAY_IN_KEY = "(?<![0-9])((?:19|20)[0-9]{2})/?([0-9]{2})/?([0-9]{2})[/T]"
 _FLAT_SUFFIX = ".gz"
 _NAME_ENDING = r"(?:@([0-9]+))?\.gz\z"
 _LONGEST_NAME = 230
@@ -56,6 +63,34 @@ def flat_key(object_key: Column) -> Column:
     return F.concat(F.lit(FLAT_PREFIX), F.replace(object_key, F.lit("/"), F.lit("")))
 
 
+def day_of_key(key: Column) -> Column:
+    """The first day that a key names; null if there is none."""
+    named = F.regexp_extract(key, _DAY_IN_KEY, 0)
+    return F.regexp_replace(named, _DAY_IN_KEY, "$1-$2-$3").try_cast("date")
+
+
+def key_range(key: Column) -> Column:
+    """A name for the keys that arrive together: their day, or a hash for those that name none."""
+    by_hash = F.concat(F.lit("hash-"), F.crc32(key) % _UNDATED_RANGES)
+    return F.coalesce(day_of_key(key).cast("string"), by_hash)
+
+
+def folder_of(key: Column) -> Column:
+    """A key without its last part; ``.`` for a key that has only one."""
+    return F.when(key.contains("/"), F.regexp_replace(key, r"/[^/]*\z", "")).otherwise(".")
+
+
+def flat_file_path(key: Column, first_line: Column | None = None) -> Column:
+    """Where the flat file of ``key`` lies: ``day=<day>/shard=<number>/<flat_file_name>``.
+
+    No folder grows with the history, and a query for some days skips the others. The path depends
+    on nothing but the key, so a rerun replaces the file.
+    """
+    day = F.coalesce(day_of_key(key).cast("string"), F.lit("unknown"))
+    folder = F.format_string("day=%s/shard=%d/", day, F.crc32(key) % _SHARDS_PER_DAY)
+    return F.concat(folder, flat_file_name(key, first_line))
+
+
 def flat_file_name(key: Column, first_line: Column | None = None) -> Column:
     """A file name for ``key`` that no other key gets and that every Spark reader picks up.
 
@@ -74,13 +109,13 @@ def flat_file_name(key: Column, first_line: Column | None = None) -> Column:
 
 def key_of_flat_file(uri: Column) -> Column:
     """The key behind a flat file's URI; the inverse of ``flat_file_name``."""
-    return _percent_decode(key_of_flat_name(uri))
+    return percent_decode(key_of_flat_name(uri))
 
 
 def key_of_flat_name(path: Column) -> Column:
     """The same for a plain path, which is not escaped a second time as a URI is."""
     name = F.substring_index(F.replace(path, F.lit(_NAME_CONTINUES), F.lit("")), "/", -1)
-    return _percent_decode(F.regexp_replace(name, _NAME_ENDING, ""))
+    return percent_decode(F.regexp_replace(name, _NAME_ENDING, ""))
 
 
 def first_line_of_flat_file(uri: Column) -> Column:
@@ -88,5 +123,6 @@ def first_line_of_flat_file(uri: Column) -> Column:
     return F.coalesce(F.regexp_extract(uri, _NAME_ENDING, 1).try_cast("int"), F.lit(0))
 
 
-def _percent_decode(text: Column) -> Column:
+def percent_decode(text: Column) -> Column:
+    """Undo percent-encoding, in which ``+`` stands for itself."""
     return decode_key(F.replace(text, F.lit("+"), F.lit("%2B")))

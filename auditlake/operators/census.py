@@ -6,24 +6,14 @@ Only the distinct shapes are parsed and unfolded, so a census costs little more
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.expressions import any_of
 from auditlake.functions.json_text import shape_of
 from auditlake.operators.nodes import greatest_depth, walk
-from auditlake.operators.schema import Field, Keys
-from auditlake.workspace import checkpointed, measured
-
-# Neither number limits what is kept. Beyond them, values are stored by path and not as columns.
-FIELDS_PER_OBJECT = 2000
-NESTED_LEVELS = 24
-
-_OBJECTS_OPENED_AT_ONCE = 100
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+from auditlake.workspace import checkpointed, measured, n_tasks
 
 
 class Shapes:
@@ -40,7 +30,7 @@ class Shapes:
             lines.groupBy(*by, shape_of(F.col("line")).alias("line"))
             .agg(F.count("*").alias("weight"), *aggregates)
             # Shapes are few in bytes but costly to unfold; left alone, they would share one task.
-            .repartition(_n_tasks(lines))
+            .repartition(n_tasks(lines.sparkSession))
             .withColumn("shape_id", F.monotonically_increasing_id())
         )
         self.rows, self._depth = measured(checkpointed, shapes, greatest_depth())
@@ -60,93 +50,60 @@ def census(lines: DataFrame) -> DataFrame:
 
 
 def find_fields(lines: DataFrame, into_arrays: bool = True) -> DataFrame:
-    """One row per field: its ``keys``, its ``kinds`` and its ``n_values``."""
+    """One row per field: its ``keys``, its sorted ``kinds``, ``n_values`` and ``n_objects``."""
     nodes = Shapes(lines).walk("keys", into_arrays)
     return nodes.groupBy("keys").agg(
-        F.collect_set("kind").alias("kinds"), F.sum("weight").alias("n_values")
+        F.sort_array(F.collect_set("kind")).alias("kinds"),
+        F.sum("weight").alias("n_values"),
+        F.sum(F.when(F.col("kind") == "struct", F.col("weight")).otherwise(0)).alias("n_objects"),
     )
 
 
-def extend_schema(
-    schema: Field, fields: DataFrame, limit: int = FIELDS_PER_OBJECT, levels: int = NESTED_LEVELS
-) -> None:
-    """Add the ``find_fields`` to ``schema``, except for those under its open fields.
+def describe_types(fields: DataFrame) -> DataFrame:
+    """The ``data_type`` of each top-level ``column_name`` among the ``find_fields``, in full.
 
-    An object becomes open when it would hold over ``limit`` fields, not counting those in objects
-    that are so large themselves; so does a container ``levels`` deep. Its siblings go on taking
-    new fields. The keys under an open field never leave the cluster.
+    It reads like ``choice<array<null>,long,struct<a:string>>``. Each field gives three pieces of
+    text: before its elements, between these and its members, and after its members. Sorting the
+    pieces by their way from the top nests them, so one aggregation serves any depth.
     """
-    known = {keys for keys, _ in schema.descendants()}
-    fields = fields.where(F.size("keys") <= levels)
-    found = _kinds_by_keys(_outside_open_fields(fields, schema).limit(limit + 1))
-    if len(found.keys() | known) > limit and (len(found) > limit or found.keys() - known):
-        fields = checkpointed(fields)
-        while _open_crowded_objects(schema, _outside_open_fields(fields, schema), limit):
-            pass
-        found = _kinds_by_keys(_outside_open_fields(fields, schema))
-    for keys in sorted(found, key=lambda keys: [(key is None, key or "") for key in keys]):
-        field = schema.add(keys, found[keys])
-        field.is_open |= len(keys) == levels and not field.kinds.isdisjoint(("array", "struct"))
-
-
-def discover_schema(
-    lines: DataFrame,
-    limit: int = FIELDS_PER_OBJECT,
-    reserved: Sequence[str] = (),
-    into_arrays: bool = True,
-) -> Field:
-    """The schema of ``lines``, as ``extend_schema`` finds it. No field gets a ``reserved`` name."""
-    schema = Field.record(reserved)
-    extend_schema(schema, find_fields(lines, into_arrays), limit)
-    return schema
-
-
-def _n_tasks(lines: DataFrame) -> int:
-    spark = lines.sparkSession
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-
-
-def _kinds_by_keys(fields: DataFrame) -> dict[Keys, list[str]]:
-    return {tuple(row["keys"]): row["kinds"] for row in fields.collect()}
-
-
-def _literal(value: list, data_type: str) -> Column:
-    """A long list reaches the JVM in one call as JSON."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
-def _outside_open_fields(fields: DataFrame, schema: Field) -> DataFrame:
-    def is_unknown_below(keys: Keys, field: Field) -> Column:
-        is_below = F.slice("keys", 1, len(keys)) == _literal(list(keys), "array<string>")
-        members = _literal(list(field.members), "array<string>")
-        is_known = F.array_contains(members, F.get("keys", len(keys))).eqNullSafe(True)
-        return is_below & (F.size("keys") > len(keys)) & ~is_known
-
-    return fields.where(~any_of(is_unknown_below(*pair) for pair in schema.open_fields()))
-
-
-def _open_crowded_objects(schema: Field, fields: DataFrame, limit: int) -> bool:
-    """Open the outermost objects that hold too many fields, and tell whether there were any."""
-    paths = "array<array<string>>"
-    known = [keys for keys, _ in schema.descendants()]
-    known_fields = fields.sparkSession.range(1).select(F.explode(_literal(known, paths)))
-    depth, count = F.size("keys"), F.col("count")
-    above = F.transform(F.sequence(F.lit(0), depth - 1), lambda n: F.slice("keys", 1, n))
-    every_field = fields.select("keys").union(known_fields).distinct()
-    sizes = every_field.select(F.explode(above).alias("keys")).groupBy("keys").count()
-    large = sizes.where(count > limit)
-    not_the_parents = large.where(depth > 0).select(F.slice("keys", 1, depth - 1), -count)
-    is_open = F.array_contains(_literal([k for k, _ in schema.open_fields()], paths), F.col("keys"))
-    crowded = (
-        large.union(not_the_parents)
-        .groupBy("keys")
-        .agg(F.sum(count).alias("count"))
-        .where((count > limit) & ~is_open)
-        .orderBy(depth, "keys")
-        .limit(_OBJECTS_OPENED_AT_ONCE)
+    kinds, key = F.array_remove("kinds", "null"), F.element_at("keys", -1)
+    is_member = (F.size("keys") > 1) & key.isNotNull()
+    is_choice, is_array = F.size(kinds) > 1, F.array_contains(kinds, "array")
+    is_struct = F.array_contains(kinds, "struct")
+    way = F.transform("keys", lambda step: F.coalesce(F.concat(F.lit("3"), step), F.lit("1")))
+
+    def piece(place: str, role: Column, *parts: tuple[Column, Column | str]) -> Column:
+        text = F.concat_ws("", *(F.when(*part) for part in parts)).alias("text")
+        return F.struct(F.array_append(way, place).alias("way"), role.alias("role"), text)
+
+    alternatives = F.regexp_replace(F.array_join(kinds, ","), "^array", ">")
+    pieces = F.array(
+        piece(
+            "0",
+            F.lit("start"),
+            (is_member, F.concat(key, F.lit(":"))),
+            (is_choice, "choice<"),
+            (is_array, "array<"),
+        ),
+        piece(
+            "2",
+            F.when(is_array, "end of array").otherwise("middle"),
+            (F.size(kinds) == 0, "null"),
+            (F.size(kinds) > 0, alternatives),
+            (is_struct, "<"),
+        ),
+        piece("4", F.lit("end"), (is_struct, ">"), (is_choice, ">")),
+    )
+
+    def joined(current: Column, position: Column) -> Column:
+        role, before = current["role"], F.get("pieces", position - 1)["role"]
+        is_sibling = (before == "end") & (role == "start")
+        has_no_elements = (before == "start") & (role == "end of array")
+        return F.concat_ws("", F.when(is_sibling, ",").when(has_no_elements, "null"), current.text)
+
+    return (
+        fields.select(F.col("keys")[0].alias("column_name"), F.explode(pieces).alias("piece"))
+        .groupBy("column_name")
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        .select("column_name", F.array_join(F.transform("pieces", joined), "").alias("data_type"))
     )
-    found = [row["keys"] for row in crowded.collect()]
-    for keys in found:
-        if len(keys) == len(found[0]):
-            schema.add(keys, ()).is_open = True
-    return bool(found)

@@ -11,7 +11,7 @@ the schema, so they are put together as SQL text, which reaches the JVM in one c
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from auditlake.functions.json_values import (
     parse_strict,
     strict_object_sql,
 )
-from auditlake.operators.schema import Field
+from auditlake.operators.schema import REST, Field
 
 # Parquet has no empty struct, so an object that is always empty gets one field that stays null.
 _NO_MEMBERS = "`~none`:string"
@@ -36,8 +36,9 @@ _CONTAINERS = {"array": "array<variant>", "struct": "map<string,variant>"}
 def resolve_choices(lines: DataFrame, schema: Field) -> DataFrame:
     """Keep the rows whose ``line`` is a JSON object, and add it as the typed struct ``record``.
 
-    In it, each choice is a struct with one field per kind. An open object is a map, and an open
-    array an array, of such structs with a field for every kind; containers there stay variants.
+    In it, each choice is a struct with one field per kind. An open object is a struct of its named
+    members and the map ``~rest`` of all others, or just that map if it has no named ones. An entry
+    of the map, like an open element, has a branch for every kind; containers there hold variants.
     """
     return _cast_records(lines, schema).withColumn("record", F.expr(_resolve("record", schema)))
 
@@ -51,12 +52,15 @@ def resolve_leaves(lines: DataFrame, schema: Field) -> tuple[DataFrame, list[str
     object_branches: list[str] = []
 
     def leaves(value: str, field: Field) -> Iterator[str]:
+        if field.is_too_deep:
+            yield from (_any(_variant_at(value, leaf.keys), leaf.kind) for leaf in field.leaves())
+            return
         for kind in sorted(field.kinds) or ["null"]:
-            typed = _branch(value, field, kind) if field.is_choice else value
+            typed = _branch(value, field, kind) if _stays_variant(field) else value
             if kind != "struct":
                 yield typed
                 continue
-            if field.is_choice:
+            if _stays_variant(field):
                 name = f"_branch{len(object_branches)}"
                 object_branches.append(f"{typed} AS {name}")
                 typed = name
@@ -67,18 +71,19 @@ def resolve_leaves(lines: DataFrame, schema: Field) -> tuple[DataFrame, list[str
     return _cast_records(lines, schema).selectExpr("*", *object_branches), values
 
 
-def typed_select(schema: Field, table: str, text: str) -> str:
+def typed_select(schema: Field, table: str, text: str, keep: Mapping[str, str]) -> str:
     """SQL for the records in the column ``text`` of ``table``, typed as by ``resolve_choices``.
 
-    Each top-level field is a column. If the top-level keys are data, there is one, ``record``.
+    Each top-level field is a column. ``keep`` gives further columns of the table their new names.
     """
     parsed = strict_object_sql(text, _cast_type(schema, "struct", renamed=False))
     cast = f"CAST({parsed} AS {_cast_type(schema, 'struct', renamed=True)})"
-    records = f"SELECT * FROM (SELECT explode(array({cast})) AS record FROM {table})"
+    records = f"SELECT {', '.join([*keep, f'explode(array({cast})) AS record'])} FROM {table}"
     columns = [
         f"{_resolve(f'record.{quote_name(member.name)}', member)} AS {quote_name(member.name)}"
         for member in schema.members.values()
-    ] or [f"{_resolve('record', schema)} AS record"]
+    ]
+    columns += [f"{column} AS {quote_name(name)}" for column, name in keep.items()]
     return f"SELECT {', '.join(columns)} FROM ({records}) WHERE record IS NOT NULL"
 
 
@@ -89,26 +94,50 @@ def typed_path(schema: Field, keys: Sequence[str | None], kind: str, element: st
     """
     wanted = [*("array" if key is None else "struct" for key in keys[1:]), kind]
     field: Field | None = schema
-    value = "record" if schema.is_open else ""
+    value = ""
     for key, step_kind in zip(keys, wanted):
-        if field is None or field.is_open:
-            value = element if key is None else f"{value}[{quote_text(key)}]"
-            value = f"{value}.{quote_name(step_kind)}" if field else _any(value, step_kind)
-            field = None
-            continue
-        field = field.element if key is None else field.members.get(key)
-        if field is None or step_kind not in field.kinds:
+        child = field and (field.element if key is None else field.members.get(key))
+        if field is None:
+            value = _any(element if key is None else f"{value}[{quote_text(key)}]", step_kind)
+        elif child is None and field.is_open:
+            value = element if key is None else f"{rest_of(value, field)}[{quote_text(key)}]"
+            value = f"{value}.{quote_name(step_kind)}"
+        elif child is None or step_kind not in child.kinds:
             return f"CAST(NULL AS {SCALAR_TYPES.get(kind, 'array<string>')})"
-        value = element if key is None else f"{value}.{quote_name(field.name)}".removeprefix(".")
-        value = f"{value}.{quote_name(step_kind)}" if field.is_choice else value
+        else:
+            value = element if key is None else f"{value}.{quote_name(child.name)}".lstrip(".")
+            value = f"{value}.{quote_name(step_kind)}" if child.is_choice else value
+        field = child
     return value
 
 
+def rest_of(value: str, field: Field) -> str:
+    """SQL for the map of an open object, given SQL for the typed object."""
+    return f"{value}.{quote_name(REST)}" if field.members else value
+
+
+def as_variant(item: str) -> str:
+    """SQL for whichever branch is set in an entry of such a map, or in an open element."""
+    containers = (f"to_variant_object({item}.{quote_name(kind)})" for kind in _CONTAINERS)
+    scalars = (f"CAST({item}.{quote_name(kind)} AS variant)" for kind in SCALAR_TYPES)
+    return f"coalesce({', '.join((*containers, *scalars))})"
+
+
 def _any(variant: str, kind: str) -> str:
     """SQL for a variant of which nothing is known, if it is of this kind."""
-    if kind in SCALAR_TYPES:
-        return _branch(variant, Field(), kind)
-    return f"try_variant_get({variant}, '$', '{_CONTAINERS[kind]}')"
+    if kind in _CONTAINERS:
+        return f"try_variant_get({variant}, '$', '{_CONTAINERS[kind]}')"
+    return "CAST(NULL AS string)" if kind == "null" else _branch(variant, Field(), kind)
+
+
+def _variant_at(variant: str, keys: Sequence[str]) -> str:
+    """SQL that follows any number of keys without growing deeper itself."""
+    step = f"(holder, step) -> {_any('holder', 'struct')}[step]"
+    return f"aggregate({_texts(keys)}, {variant}, {step})"
+
+
+def _texts(texts: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(map(quote_text, texts))}) AS array<string>)"
 
 
 def _cast_records(lines: DataFrame, schema: Field) -> DataFrame:
@@ -123,8 +152,6 @@ def _cast_type(field: Field, kind: str, renamed: bool) -> str:
 
     A variant is cast by JSON key, in exact case. A second cast, by position, then renames.
     """
-    if _is_keyed_by_data(field, kind):
-        return _CONTAINERS[kind]
     if kind == "struct":
         members = (
             f"{quote_name(member.name if renamed else key)}:{_field_type(member, renamed)}"
@@ -136,12 +163,13 @@ def _cast_type(field: Field, kind: str, renamed: bool) -> str:
     return SCALAR_TYPES[kind]
 
 
-def _is_keyed_by_data(field: Field, kind: str) -> bool:
-    return field.is_open and (kind == "array" or (kind == "struct" and not field.members))
+def _stays_variant(field: Field) -> bool:
+    """Whether one cast cannot type the field, so that its values are looked at afterwards."""
+    return field.is_choice or field.is_open or field.is_too_deep
 
 
 def _field_type(field: Field, renamed: bool) -> str:
-    if field.is_choice:
+    if _stays_variant(field):
         return "variant"
     return _cast_type(field, min(field.kinds, default="string"), renamed)
 
@@ -157,30 +185,39 @@ def _branch(variant: str, field: Field, kind: str) -> str:
 
 
 def _resolve(value: str, field: Field) -> str:
-    if not field.is_choice:
+    if not _stays_variant(field):
         return _resolve_inside(value, field, min(field.kinds, default="string"))
-    branches = {}
-    for kind in sorted(field.kinds):
-        typed, inside = _branch(value, field, kind), _resolve_inside("typed", field, kind)
-        is_done = inside == "typed"
-        branches[kind] = typed if is_done else f"transform(array({typed}), typed -> {inside})[0]"
+    branches = {kind: _resolve_branch(value, field, kind) for kind in sorted(field.kinds)}
+    if not field.is_choice:
+        return branches[min(branches)]
     return f"IF({value} IS NULL OR is_variant_null({value}), NULL, {_struct(branches)})"
 
 
-def _resolve_inside(value: str, field: Field, kind: str) -> str:
-    if _is_keyed_by_data(field, kind):
-        branches = {name: _any("item", name) for name in sorted(SCALAR_TYPES | _CONTAINERS)}
-        each = "transform_values" if kind == "struct" else "transform"
-        arguments = "(_, item)" if kind == "struct" else "item"
-        return f"{each}({value}, {arguments} -> {_struct(branches)})"
+def _resolve_branch(variant: str, field: Field, kind: str) -> str:
+    every_kind = _struct({name: _any("item", name) for name in sorted(SCALAR_TYPES | _CONTAINERS)})
+    if kind == "array" and field.has_open_elements:
+        return f"transform({_any(variant, kind)}, item -> {every_kind})"
+    rest = None
+    if kind == "struct" and field.is_open:
+        is_unnamed = f"NOT array_contains({_texts(field.members)}, name)"
+        others = f"map_filter({_any(variant, kind)}, (name, _) -> {is_unnamed})"
+        rest = f"transform_values({others}, (_, item) -> {every_kind})"
+        if not field.members:
+            return rest
+    typed, name = _branch(variant, field, kind), f"typed{field.depth}"
+    inside = _resolve_inside(name, field, kind, rest)
+    return typed if inside == name else f"transform(array({typed}), {name} -> {inside})[0]"
+
+
+def _resolve_inside(value: str, field: Field, kind: str, rest: str | None = None) -> str:
     if kind == "array" and field.element and field.element.holds_choice:
         return f"transform({value}, element -> {_resolve('element', field.element)})"
-    if kind == "struct" and any(member.holds_choice for member in field.members.values()):
+    if kind == "struct" and (rest or any(m.holds_choice for m in field.members.values())):
         members = {
             member.name: _resolve(f"{value}.{quote_name(member.name)}", member)
             for member in field.members.values()
         }
-        return f"IF({value} IS NULL, NULL, {_struct(members)})"
+        return f"IF({value} IS NULL, NULL, {_struct(members | ({REST: rest} if rest else {}))})"
     return value
 
 

@@ -3,23 +3,31 @@
 Objects become dotted columns. An array becomes a key in its row and a child table with one row
 per element, recursively. Keys are made of the records' own positions, so they are the same on
 every run and the tables can be computed independently of each other.
+
+What open objects keep in their maps goes to the row's ``_sparse``. The arrays there are too many
+for a table each, so their elements share one, in which a path stands for the table's name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.functions.expressions import column, quote_name
+from auditlake.functions.expressions import column, quote_name, quote_text
 from auditlake.functions.json_values import SCALAR_TYPES
-from auditlake.operators.choice import resolve_leaves
+from auditlake.operators import sparse
+from auditlake.operators.choice import as_variant, resolve_leaves
 from auditlake.operators.schema import Field, Identity, Keys, Leaf
+from auditlake.operators.sparse import SPARSE
 
 ROOT_TABLE = "trail"
 ROW_KEY = "_row_key"
+SPARSE_SUFFIX = "~sparse"
 
 
 def with_row_key(lines: DataFrame, *position: str) -> DataFrame:
@@ -28,19 +36,22 @@ def with_row_key(lines: DataFrame, *position: str) -> DataFrame:
 
 
 def flatten(records: DataFrame, schema: Field, keep: Sequence[str] = (ROW_KEY,)) -> DataFrame:
-    """The root table of typed records: the ``keep`` columns, then one column per leaf."""
-    columns = [
-        f"{_column_sql(leaf, _nested_sql('record', leaf), ROW_KEY)} AS {quote_name(leaf.name)}"
-        for leaf in schema.leaves()
-    ]
-    return records.selectExpr(*map(quote_name, keep), *columns)
+    """The root table of typed records: ``keep``, a column per leaf and, if need be, ``_sparse``."""
+    columns = {leaf.name: leaf for leaf in schema.leaves()}
+    return _flat_rows(_Values(records, "record", ROW_KEY, schema), map(quote_name, keep), columns)
 
 
 def root_table(
     lines: DataFrame, schema: Field, keep: Sequence[str], names: Mapping[Identity, str]
 ) -> DataFrame:
-    """What ``flatten`` gives, straight from ``line``, for the leaves that ``names`` has."""
+    """What ``flatten`` gives, straight from ``line``, for the leaves that ``names`` has.
+
+    The map is there if ``keep`` names ``_sparse``.
+    """
     rows, values = resolve_leaves(lines, schema)
+    if SPARSE in keep:
+        leaves = sparse.leaves_of(sparse.mapped_nodes_of_text(F.col("line"), schema))
+        rows = rows.withColumn(SPARSE, sparse.cells_of(leaves, F.col(ROW_KEY)))
     columns = [
         f"{_column_sql(leaf, value, ROW_KEY)} AS {quote_name(names[leaf.identity])}"
         for leaf, value in zip(schema.leaves(), values)
@@ -57,7 +68,7 @@ class ChildTable:
     keys: the path of the elements, with null for each step into an array.
     rows: ``id`` (the key in the parent's column), ``index`` (from 0), ``kind`` (the element's)
         and the flattened element, as ``<name>.val`` or ``<name>.val.<field>``. A row's own key,
-        which its arrays hand on, is ``id/index``.
+        which its arrays hand on, is ``id/index``. Elements with open objects have ``_sparse`` too.
     columns: the leaf behind each column of the flattened element.
     """
 
@@ -70,19 +81,62 @@ class ChildTable:
         """The column for one kind at ``keys`` inside the element; null if there is none."""
         return find_column(self.columns, keys, kind)
 
+    def n_values(self) -> Column:
+        """The number of strings, numbers and booleans in a row."""
+        scalars = [name for name, leaf in self.columns.items() if leaf.kind in SCALAR_TYPES]
+        return count_values(scalars) + (sparse.count_cells() if SPARSE in self.rows.columns else 0)
+
 
 def child_tables(records: DataFrame, schema: Field) -> list[ChildTable]:
-    """A child table for every array of the typed ``record``, at any depth, parents first."""
-    parents = records.select(F.col(ROW_KEY).alias("key"), F.col("record").alias("value"))
-    return list(_children(parents, schema, (), ()))
+    """A child table for every array field of the typed ``record``, at any depth, parents first."""
+    tables = []
+    for elements in _elements(_Values(records, "record", ROW_KEY, schema)):
+        field, names = elements.field, elements.names
+        columns = {".".join((*names, *leaf.names)): leaf for leaf in field.leaves()}
+        keep = ["id", "index", f"{_kind_sql(elements.value, field)} AS kind"]
+        rows = _flat_rows(elements, keep, columns)
+        tables.append(ChildTable(".".join(names[:-1]), elements.keys, rows, columns))
+    return tables
+
+
+def sparse_child_table(records: DataFrame, schema: Field) -> DataFrame | None:
+    """The elements of all arrays that have no table of their own, as ``sparse.element_rows``.
+
+    A row belongs to the cell or column of its parent that has its ``id`` as the key and, but for
+    the last ``[]``, its ``path``. There is no such table if nothing in the schema is open.
+    """
+
+    def open_array(values: _Values, leaf: Leaf) -> Column:
+        items = f"transform({leaf.inside(values.value)}, item -> {as_variant('item')})"
+        path = F.lit(sparse.sparse_path((*values.keys, *leaf.keys))).alias("path")
+        return F.array(F.struct(path, F.to_variant_object(F.expr(items)).alias("value")))
+
+    def with_leaves(values: _Values) -> Iterator[DataFrame]:
+        arrays = [leaf for leaf in values.field.leaves() if leaf.kind == "array"]
+        parts = [open_array(values, leaf) for leaf in arrays if leaf.field.has_open_elements]
+        if values.has_maps:
+            parts.append(values.mapped_leaves())
+        if parts:
+            yield values.rows.select(values.key, F.concat(*parts)).toDF("key", "leaves")
+
+    root = _Values(records, "record", ROW_KEY, schema)
+    holders = [root, *_elements(root)] if schema.open_fields() else []
+    parents = [rows for values in holders for rows in with_leaves(values)]
+    return sparse.element_rows(reduce(DataFrame.union, parents)) if parents else None
 
 
 def relationalize(
     records: DataFrame, schema: Field, root: str = ROOT_TABLE
 ) -> dict[str, DataFrame]:
-    """All tables by name: ``root`` and ``<root>_<array column>``. Unused ones cost nothing."""
-    children = {f"{root}_{child.name}": child.rows for child in child_tables(records, schema)}
-    return {root: flatten(records, schema), **children}
+    """All tables by name: ``root``, ``<root>_<array column>`` and, if need be, ``<root>~sparse``.
+
+    Unused ones cost nothing.
+    """
+    tables = {root: flatten(records, schema)}
+    tables |= {f"{root}_{child.name}": child.rows for child in child_tables(records, schema)}
+    if (shared := sparse_child_table(records, schema)) is not None:
+        tables[root + SPARSE_SUFFIX] = shared
+    return tables
 
 
 def find_column(columns: Mapping[str, Leaf], keys: Keys, kind: str) -> Column:
@@ -97,34 +151,67 @@ def count_values(columns: Sequence[str]) -> Column:
     return F.expr(f"size(array_remove(CAST(array({flags}) AS array<boolean>), true))")
 
 
-def _children(
-    parents: DataFrame, field: Field, keys: Keys, names: tuple[str, ...]
-) -> Iterator[ChildTable]:
-    for array in field.leaves():
-        if array.kind != "array" or array.field.is_open:
+def filled_cells(leaves: Sequence[Leaf], label: Callable[[Leaf], str]) -> Column:
+    """A generator of a row's non-null columns, in the form of ``sparse.unfold_cells``.
+
+    ``path`` is the leaf's ``label``. The columns of a kind are gathered in one array first, so the
+    compiled code stays small for thousands of them.
+    """
+    cell_type = f"struct<path:string,{sparse.CELL_FIELDS}>"
+    parts = [f"CAST(array() AS array<{cell_type}>)"]
+    for kind in sorted({leaf.kind for leaf in leaves}):
+        alike = [leaf for leaf in leaves if leaf.kind == kind]
+        values = ", ".join(quote_name(leaf.name) for leaf in alike)
+        labels = ", ".join(quote_text(label(leaf)) for leaf in alike)
+        typed = ", ".join("value" if name == kind else "NULL" for name in SCALAR_TYPES)
+        cell = f"CAST((array({labels})[place], '{kind}', {typed}) AS {cell_type})"
+        each = f"(value, place) -> IF(value IS NULL, NULL, {cell})"
+        parts.append(f"filter(transform(array({values}), {each}), cell -> cell IS NOT NULL)")
+    return F.inline(F.expr(f"concat({', '.join(parts)})"))
+
+
+class _Values(NamedTuple):
+    """The typed values of one field: its ``rows`` have them in ``value``, each with its ``key``."""
+
+    rows: DataFrame
+    value: str
+    key: str
+    field: Field
+    keys: Keys = ()
+    names: tuple[str, ...] = ()
+
+    @property
+    def has_maps(self) -> bool:
+        return any(b.kind == "struct" and b.field.is_open for b in self.field.branches())
+
+    def mapped_leaves(self) -> Column:
+        return sparse.leaves_of(sparse.mapped_nodes(self.value, self.field, self.keys))
+
+
+def _elements(parents: _Values) -> Iterator[_Values]:
+    for array in parents.field.leaves():
+        if array.kind != "array" or array.field.has_open_elements:
             continue
-        element = array.field.element or Field("val")
-        element_keys = (*keys, *array.keys, None)
-        element_names = (*names, *array.names, element.name)
-        values = F.expr(_nested_sql("value", array))
+        field, values = array.field.element or Field("val"), F.expr(array.inside(parents.value))
         if array.field.element is None:
             values = F.transform(values, lambda _: F.lit(None).cast("string"))
-        elements = parents.select(
-            F.col("key").alias("id"), F.posexplode(values).alias("index", "value")
+        rows = parents.rows.select(
+            F.col(parents.key).alias("id"), F.posexplode(values).alias("index", "value")
         ).withColumn("key", F.concat_ws("/", "id", "index"))
+        keys, names = (*parents.keys, *array.keys, None), (*parents.names, *array.names, field.name)
+        yield (elements := _Values(rows, "value", "key", field, keys, names))
+        yield from _elements(elements)
 
-        columns = {".".join((*element_names, *leaf.names)): leaf for leaf in element.leaves()}
-        flat = (
-            f"{_column_sql(leaf, _nested_sql('value', leaf), 'key')} AS {quote_name(name)}"
-            for name, leaf in columns.items()
-        )
-        rows = elements.selectExpr("id", "index", f"{_kind_sql('value', element)} AS kind", *flat)
-        yield ChildTable(".".join(element_names[:-1]), element_keys, rows, columns)
-        yield from _children(elements, element, element_keys, element_names)
 
-
-def _nested_sql(source: str, leaf: Leaf) -> str:
-    return ".".join(map(quote_name, (source, *leaf.names)))
+def _flat_rows(values: _Values, keep: Iterable[str], columns: Mapping[str, Leaf]) -> DataFrame:
+    flat = [
+        f"{_column_sql(leaf, leaf.inside(values.value), values.key)} AS {quote_name(name)}"
+        for name, leaf in columns.items()
+    ]
+    if not values.has_maps:
+        return values.rows.selectExpr(*keep, *flat)
+    cells = sparse.cells_of(values.mapped_leaves(), F.col(values.key))
+    return values.rows.withColumn(SPARSE, cells).selectExpr(*keep, *flat, SPARSE)
 
 
 def _column_sql(leaf: Leaf, value: str, key: str) -> str:

@@ -6,12 +6,17 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import count
 
+from auditlake.functions.expressions import quote_name
 from auditlake.functions.json_values import SCALAR_TYPES
 
 Keys = tuple[str | None, ...]
 Identity = tuple[Keys, str]
 
 EMPTY_KEY_NAME = "~empty"
+# In typed data, the map that an open object has beside its named members.
+REST = "~rest"
+# Typed values nest this deep; what lies below is carried as variants.
+NESTED_LEVELS = 24
 
 
 def path_of(keys: Keys) -> str:
@@ -46,8 +51,9 @@ class Field:
     kinds: the kinds of its non-null values. With more than one, the field is a *choice*.
     members: the fields of its objects, by JSON key.
     element: the field for the elements of its arrays, if they were looked at.
-    is_open: it takes no further fields below it, as its keys are data or it lies very deep. The
-        values there are kept by path instead; see ``sparse``.
+    is_open: beside its members, it has a map for all other keys; see ``budget``. If it has no
+        ``element``, the same goes for the elements of its arrays.
+    depth: the number of keys that lead to it.
     """
 
     name: str = ""
@@ -55,7 +61,10 @@ class Field:
     members: dict[str, Field] = field(default_factory=dict)
     element: Field | None = None
     is_open: bool = False
-    member_names: NameRegister = field(default_factory=NameRegister, compare=False, repr=False)
+    depth: int = 0
+    member_names: NameRegister = field(
+        default_factory=lambda: NameRegister([REST]), compare=False, repr=False
+    )
 
     @classmethod
     def record(cls, reserved: Iterable[str] = ()) -> Field:
@@ -77,6 +86,15 @@ class Field:
     def is_choice(self) -> bool:
         return len(self.kinds) > 1
 
+    @property
+    def is_too_deep(self) -> bool:
+        """Whether it is a container whose contents a nested type has no room for."""
+        return self.depth >= NESTED_LEVELS and not self.kinds.isdisjoint(("array", "struct"))
+
+    @property
+    def has_open_elements(self) -> bool:
+        return self.is_open and self.element is None
+
     @property
     def holds_choice(self) -> bool:
         """Whether this field or any below it is a choice, or is open and so can hold choices."""
@@ -94,11 +112,11 @@ class Field:
 
     def _child(self, key: str | None) -> Field:
         if key is None:
-            self.element = self.element or Field("val")
+            self.element = self.element or Field("val", depth=self.depth + 1)
             return self.element
         if key not in self.members:
             wish = key.replace(".", "~") or EMPTY_KEY_NAME
-            self.members[key] = Field(self.member_names.claim(wish))
+            self.members[key] = Field(self.member_names.claim(wish), depth=self.depth + 1)
         return self.members[key]
 
     def descendants(self, keys: Keys = ()) -> Iterator[tuple[Keys, Field]]:
@@ -117,37 +135,21 @@ class Field:
 
     def leaves(self) -> Iterator[Leaf]:
         """The columns that flattening this field gives. An array is a single column."""
-        return self._leaves((), (), ())
-
-    def _leaves(self, keys: Keys, names: tuple[str, ...], label: tuple[str, ...]) -> Iterator[Leaf]:
-        for kind in sorted(self.kinds) or ["null"]:
-            branch = (kind,) if self.is_choice else ()
-            if kind != "struct":
-                yield Leaf(keys, kind, (*names, *branch), ".".join((*label, *branch)), self)
-                continue
-            for key, member in self.members.items():
-                yield from member._leaves(
-                    (*keys, key), (*names, *branch, member.name), (*label, *branch, key)
-                )
-
-    def describe(self) -> str:
-        """The field's type as text, such as ``choice<array<null>,long,struct<a:string>>``."""
-        texts: dict[int, str] = {}
-        for node in reversed([self, *(child for _, child in self.descendants())]):
-            alternatives = [node._describe(kind, texts) for kind in sorted(node.kinds)] or ["null"]
-            text = ",".join(alternatives)
-            texts[id(node)] = f"choice<{text}>" if node.is_choice else text
-        return texts[id(self)]
-
-    def _describe(self, kind: str, texts: dict[int, str]) -> str:
-        if self.is_open and kind in ("array", "struct"):
-            return "array<any>" if kind == "array" else "map<string,any>"
-        if kind == "array":
-            return f"array<{texts[id(self.element)] if self.element else 'null'}>"
-        if kind == "struct":
-            members = (f"{key}:{texts[id(self.members[key])]}" for key in sorted(self.members))
-            return f"struct<{','.join(members)}>"
-        return kind
+        return (branch for branch in self.branches() if branch.kind != "struct")
+
+    def branches(self) -> Iterator[Leaf]:
+        """The ``leaves``, and before their members the objects that hold them."""
+        pending = [(self, (), (), ())]
+        while pending:
+            node, keys, names, label = pending.pop()
+            for kind in sorted(node.kinds) or ["null"]:
+                branch = (kind,) if node.is_choice else ()
+                yield Leaf(keys, kind, (*names, *branch), ".".join((*label, *branch)), node)
+            branch = ("struct",) if node.is_choice else ()
+            pending += [
+                (member, (*keys, key), (*names, *branch, member.name), (*label, *branch, key))
+                for key, member in reversed(node.members.items())
+            ]
 
     def to_json(self) -> list:
         """A form for storage that ``from_json`` turns into the same fields with the same names."""
@@ -180,6 +182,10 @@ class Leaf:
     def name(self) -> str:
         return ".".join(self.names)
 
+    def inside(self, value: str) -> str:
+        """SQL for it, given SQL for the typed value that it is a leaf of."""
+        return ".".join((value, *map(quote_name, self.names)))
+
     @property
     def identity(self) -> Identity:
         """What the column holds. Unlike its name, this stays when its field becomes a choice."""

@@ -1,19 +1,21 @@
-"""Typed storage for the values under open objects, whose keys are data and get no columns.
+"""Flat, typed storage for the values that open objects keep in their maps.
 
-A flat row holds them in one map from a dotted path to a struct with the value's ``kind`` and one
-field per scalar kind, so SQL reads ``_sparse['tags.team'].string``. As in the columns, an array
-leaves only its row's key. A ``%`` or ``.`` inside a key is written ``%25`` or ``%2E``.
+A flat row holds them in one map from a dotted path to a *cell*: a struct with the value's ``kind``
+and one field per scalar kind, so SQL reads ``_sparse['tags.team'].string``. As in the columns, an
+array leaves only its row's key. A ``%``, ``.`` or ``[`` inside a key is percent-encoded.
+
+On their way there, values are *nodes*: structs of a ``path`` and a variant, ``value``.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditlake.functions.expressions import any_of, let
+from auditlake.functions.expressions import let, quote_text
 from auditlake.functions.json_text import nesting_depth
 from auditlake.functions.json_values import (
     SCALAR_TYPES,
@@ -22,76 +24,140 @@ from auditlake.functions.json_values import (
     members_at,
     scalar_kind,
 )
-from auditlake.operators.nodes import walk
+from auditlake.operators.choice import as_variant, rest_of
 from auditlake.operators.schema import Field, Keys, path_of
 
 SPARSE = "_sparse"
-SPARSE_TYPE = (
-    "map<string,struct<kind:string,boolean:boolean,double:double,long:bigint,string:string>>"
-)
+CELL_FIELDS = "kind:string,boolean:boolean,double:double,long:bigint,string:string"
+SPARSE_TYPE = f"map<string,struct<{CELL_FIELDS}>>"
 
+_ESCAPES = {"%": "%25", ".": "%2E", "[": "%5B"}
 _NODES = "array<struct<path:string,value:variant>>"
+_ELEMENTS = f"array<struct<id:string,index:int,path:string,kind:string,leaves:{_NODES}>>"
 
 
-def sparse_path(keys: Iterable[str]) -> str:
+def sparse_path(keys: Keys) -> str:
     """The key in the map for these keys."""
-    return ".".join(key.replace("%", "%25").replace(".", "%2E") for key in keys)
+    escapes = str.maketrans(_ESCAPES)
+    return path_of(tuple(key and key.translate(escapes) for key in keys))
 
 
-def sparse_cells(line: Column, schema: Field, row_key: Column) -> Column:
-    """The map for a record: all that lies under open objects of ``schema`` and has no column."""
-    opened = [(keys, field) for keys, field in schema.open_fields() if None not in keys]
-    if not opened:
-        return F.lit(None).cast(SPARSE_TYPE)
+def plain_path(path: Column) -> Column:
+    """A key of the map as the records spell it."""
+    for plain, escaped in reversed(_ESCAPES.items()):
+        path = F.replace(path, F.lit(escaped), F.lit(plain))
+    return path
+
+
+def mapped_nodes(value: str, field: Field, keys: Keys = (), into_arrays: bool = False) -> Column:
+    """The non-null entries of all maps in ``value``, which is SQL for the ``field`` at ``keys``.
+
+    With ``into_arrays``, those inside arrays and all open elements come too, with their indexes.
+    """
+    path = quote_text(sparse_path(keys)) if keys else "CAST(NULL AS string)"
+    nodes = F.expr(_all_of(_mapped_sql(value, field, path, into_arrays)))
+    return F.filter(nodes, lambda node: node["value"].isNotNull())
+
 
-    def unknown_members(record: Column, keys: Keys, field: Field) -> Column:
+def mapped_nodes_of_text(line: Column, schema: Field) -> Column:
+    """The ``mapped_nodes`` of a record, straight from its text."""
+
+    def entries(record: Column, keys: Keys, field: Field) -> Column:
         for key in keys:
             record = F.try_element_at(members_at(record), F.lit(key))
-        known = F.from_json(F.lit(json.dumps(list(field.members))), "array<string>")
-        members = F.map_filter(members_at(record), lambda key, _: ~F.array_contains(known, key))
-        return _nodes(F.lit(sparse_path(keys) if keys else None), members)
+        named = F.from_json(F.lit(json.dumps(list(field.members))), "array<string>")
+        members = F.map_filter(members_at(record), lambda key, _: ~F.array_contains(named, key))
+        return _nodes(F.lit(sparse_path(keys)), members)
 
-    def descend(state: Column, _: Column) -> Column:
-        def has_members(node: Column) -> Column:
-            return F.coalesce(F.size(members_at(node["value"])) > 0, F.lit(False))
+    opened = [(keys, field) for keys, field in schema.open_fields() if None not in keys]
+    return let(
+        F.try_parse_json(line),
+        lambda record: F.concat(F.array().cast(_NODES), *(entries(record, *o) for o in opened)),
+    )
 
-        children = F.transform(state["open"], lambda n: _nodes(n["path"], members_at(n["value"])))
-        done = F.concat(state["done"], F.filter(state["open"], lambda node: ~has_members(node)))
-        return F.struct(F.flatten(children).cast(_NODES).alias("open"), done.alias("done"))
 
-    def unfolded(record: Column) -> Column:
-        first = F.concat(*(unknown_members(record, *pair) for pair in opened)).cast(_NODES)
-        start = F.struct(first.alias("open"), F.array().cast(_NODES).alias("done"))
-        levels = F.sequence(F.lit(1), nesting_depth(line))
-        return F.aggregate(levels, start, descend, lambda state: state["done"])
+def with_contents(nodes: Column) -> Column:
+    """The nodes and every value inside them; a step into an array adds the index to the path."""
+
+    def children(node: Column) -> Column:
+        def element(value: Column, index: Column) -> Column:
+            return _node(F.concat(node["path"], F.lit("["), index, F.lit("]")), value)
+
+        elements = F.transform(elements_at(node["value"]), element)
+        return F.coalesce(elements, _members(node))
+
+    return _with_descendants(nodes, children, _NODES)
+
+
+def leaves_of(nodes: Column) -> Column:
+    """What flattening makes of nodes: their scalars, arrays and empty objects, outside arrays."""
+
+    def is_leaf(node: Column) -> Column:
+        return ~F.is_variant_null(node["value"]) & (F.size(_members(node)) == 0)
+
+    return F.filter(_with_descendants(nodes, _members, _NODES), is_leaf)
+
+
+def cells_of(leaves: Column, row_key: Column) -> Column:
+    """The map ``_sparse`` of the row that has these ``leaves_of``."""
 
     def entry(node: Column) -> Column:
-        return F.struct(node["path"], let(_kind(node["value"]), lambda kind: cell(node, kind)))
+        return F.struct(node["path"], let(kind_of(node["value"]), lambda kind: cell(node, kind)))
 
     def cell(node: Column, kind: Column) -> Column:
-        values = typed_values(node["value"], kind)
+        values = {k: F.when(kind == k, node["value"].cast(to)) for k, to in SCALAR_TYPES.items()}
         values["string"] = F.when(kind == "array", row_key).otherwise(values["string"])
         return F.struct(kind.alias("kind"), *(value.alias(name) for name, value in values.items()))
 
-    nodes = let(F.try_parse_json(line), unfolded)
-    filled = F.filter(nodes, lambda node: ~F.is_variant_null(node["value"]))
-    return F.map_from_entries(F.transform(filled, entry)).cast(SPARSE_TYPE)
+    return F.map_from_entries(F.transform(leaves, entry)).cast(SPARSE_TYPE)
 
 
-def typed_values(value: Column, kind: Column) -> dict[str, Column]:
-    """A variant of this ``kind`` as one column per scalar kind, of which at most one is set."""
-    return {name: F.when(kind == name, value.cast(to)) for name, to in SCALAR_TYPES.items()}
+def element_rows(parents: DataFrame) -> DataFrame:
+    """A row for each element, at any depth, of the arrays among the ``leaves`` of each ``key``.
 
+    Columns: ``id`` (the key in the parent's cell), ``index``, ``path`` (the cell's, with ``[]``),
+    ``kind`` and the element's own ``_sparse``, whose arrays have the key ``id/index``.
+    """
 
-def unfold_cells(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per entry of the map: ``keep``, ``path``, ``kind`` and the typed values."""
-    cells = rows.select(*keep, F.explode(SPARSE).alias("path", "cell"))
-    return cells.select(*keep, "path", "cell.*")
+    def elements_of(leaves: Column, key: Column) -> Column:
+        def of_leaf(leaf: Column) -> Column:
+            path = F.concat(leaf["path"], F.lit("[]"))
 
+            def row(value: Column, index: Column) -> Column:
+                own_leaves = leaves_of(F.array(_node(path, value)))
+                return F.struct(key, index, path, kind_of(value), own_leaves)
 
-def plain_path(path: Column) -> Column:
-    """A key of the map as the records spell it."""
-    return F.replace(F.replace(path, F.lit("%2E"), F.lit(".")), F.lit("%25"), F.lit("%"))
+            return F.transform(elements_at(leaf["value"]), row).cast(_ELEMENTS)
+
+        return F.flatten(F.array_compact(F.transform(leaves, of_leaf)))
+
+    def deeper(row: Column) -> Column:
+        return elements_of(row["leaves"], F.concat_ws("/", row["id"], row["index"]))
+
+    rows = _with_descendants(elements_of(F.col("leaves"), F.col("key")), deeper, _ELEMENTS)
+    cells = cells_of(F.col("leaves"), F.concat_ws("/", "id", "index"))
+    return parents.select(F.inline(rows)).withColumn(SPARSE, cells).drop("leaves")
+
+
+def kind_of(value: Column) -> Column:
+    """The kind of any variant."""
+    return (
+        F.when(is_object(value), "struct")
+        .when(elements_at(value).isNotNull(), "array")
+        .otherwise(scalar_kind(value))
+    )
+
+
+def count_cells() -> Column:
+    """The number of strings, numbers and booleans in a row's map."""
+    scalars = F.filter(F.map_values(SPARSE), lambda cell: cell["kind"].isin(*SCALAR_TYPES))
+    return F.coalesce(F.array_size(scalars), F.lit(0))
+
+
+def unfold_cells(rows: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per entry of the map: ``keep``, ``path``, ``kind`` and the typed values."""
+    cells = rows.select(*keep, F.explode(SPARSE).alias("path", "cell"))
+    return cells.select("*", "cell.*").drop("cell")
 
 
 def known_kinds(schema: Field) -> list[tuple[str, str]]:
@@ -127,33 +193,63 @@ def with_labels(cells: DataFrame, known: DataFrame, scope: Sequence[str] = ()) -
     return cells.join(labels, [*scope, "path", "kind"])
 
 
-def values_under_open_fields(lines: DataFrame, schema: Field) -> DataFrame:
-    """What ``nodes.walk`` gives by ``location``, for the values that ``schema`` has no field for.
+def _mapped_sql(value: str, field: Field, path: str, into_arrays: bool) -> Iterator[str]:
+    for branch in field.branches():
+        holder, typed = branch.field, branch.inside(value)
+        steps = [path, quote_text(sparse_path(branch.keys))] if branch.keys else [path]
+        place = f"concat_ws('.', {', '.join(steps)})"
+        if branch.kind == "struct" and holder.is_open:
+            key = "entry.key"
+            for plain, escaped in _ESCAPES.items():
+                key = f"replace({key}, '{plain}', '{escaped}')"
+            node = _node_sql(f"{place} || '.' || {key}", "entry.value")
+            yield f"transform(map_entries({rest_of(typed, holder)}), entry -> {node})"
+        elif branch.kind == "array" and into_arrays:
+            element, index = f"element{holder.depth}", f"index{holder.depth}"
+            each, at = f"({element}, {index})", f"{place} || '[' || {index} || ']'"
+            if holder.has_open_elements:
+                yield f"transform({typed}, {each} -> {_node_sql(at, element)})"
+            elif holder.element and holder.element.open_fields():
+                inside = _all_of(_mapped_sql(element, holder.element, at, into_arrays))
+                yield f"flatten(transform({typed}, {each} -> {inside}))"
+
+
+def _node_sql(path: str, item: str) -> str:
+    return f"named_struct('path', {path}, 'value', {as_variant(item)})"
 
-    ``schema`` must come from these lines alone, so that its open fields have no members.
-    """
-    path = F.regexp_replace("location", r"\[\d+]", "[]")
-    nodes = walk(lines, "location").withColumn("path", path)
-    starts = [
-        start
-        for keys, _ in schema.open_fields()
-        for start in ((f"{path_of(keys)}.", f"{path_of(keys)}[") if keys else ("",))
-    ]
-    return nodes.where(any_of(F.col("path").startswith(start) for start in starts))
+
+def _all_of(arrays: Iterator[str]) -> str:
+    return f"flatten(array_compact(CAST(array({', '.join(arrays)}) AS array<{_NODES}>)))"
+
+
+def _with_descendants(first: Column, children: Callable[[Column], Column], of_type: str) -> Column:
+    """An array with the ``children`` of its items, theirs, and so on, level by level."""
+
+    def descend(state: Column, _: Column) -> Column:
+        below = F.flatten(F.transform(state["open"], children)).cast(of_type)
+        return F.struct(below.alias("open"), F.concat(state["done"], state["open"]).alias("done"))
+
+    def unfold(items: Column) -> Column:
+        start = F.struct(items.alias("open"), F.array().cast(of_type).alias("done"))
+        levels = F.sequence(F.lit(1), nesting_depth(F.to_json(items)))
+        return F.aggregate(levels, start, descend, lambda state: state["done"])
+
+    return let(first.cast(of_type), unfold)
+
+
+def _members(node: Column) -> Column:
+    return _nodes(node["path"], members_at(node["value"]))
 
 
 def _nodes(parent: Column, members: Column) -> Column:
     def node(member: Column) -> Column:
-        key = F.replace(member["key"], F.lit("%"), F.lit("%25"))
-        key = F.replace(key, F.lit("."), F.lit("%2E"))
-        return F.struct(F.concat_ws(".", parent, key).alias("path"), member["value"].alias("value"))
+        key = member["key"]
+        for plain, escaped in _ESCAPES.items():
+            key = F.replace(key, F.lit(plain), F.lit(escaped))
+        return _node(F.concat_ws(".", parent, key), member["value"])
 
     return F.coalesce(F.transform(F.map_entries(members), node), F.array())
 
 
-def _kind(value: Column) -> Column:
-    return (
-        F.when(is_object(value), "struct")
-        .when(elements_at(value).isNotNull(), "array")
-        .otherwise(scalar_kind(value))
-    )
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))

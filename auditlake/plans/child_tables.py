@@ -11,25 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlake.functions.json_values import SCALAR_TYPES, elements_at
-from auditlake.operators.census import FIELDS_PER_OBJECT, Shapes, discover_schema
+from auditlake.operators.budget import ColumnBudget, discover_schema
+from auditlake.operators.census import Shapes
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.relational import (
     ROOT_TABLE,
     ROW_KEY,
+    SPARSE_SUFFIX,
     ChildTable,
     child_tables,
-    count_values,
     find_column,
     flatten,
+    sparse_child_table,
 )
 from auditlake.operators.schema import Field, path_of
-from auditlake.operators.sparse import typed_values, values_under_open_fields
+from auditlake.operators.sparse import SPARSE, count_cells
 from auditlake.plans.convert import TABLE_FOLDER, keyed_flat_lines, new_batch_id
 from auditlake.plans.flat_table import FlatTable
 from auditlake.sources.filesystem import exists
 from auditlake.workspace import concurrently, scratch_folder, stored
 
-SPARSE_TABLE = f"{ROOT_TABLE}~sparse"
+SPARSE_TABLE = ROOT_TABLE + SPARSE_SUFFIX
 
 _ELEMENT_COLUMNS = "id string, index int, child_path string, kind string, n_values int, text string"
 
@@ -43,21 +45,16 @@ def table_folder(target: str, name: str) -> str:
 
 
 def write_all_tables(
-    lines: DataFrame, target: str, fields_per_object: int = FIELDS_PER_OBJECT
+    lines: DataFrame, target: str, budget: ColumnBudget = ColumnBudget()
 ) -> tuple[DataFrame, list[ChildTable]]:
     """Write the root table and one child table per array path into a new folder; read them back.
 
     ``lines`` has ``line`` and ``_row_key``. The records are parsed once into nested Parquet, from
-    which each table reads only its own columns. What lies under objects keyed by data, arrays and
-    their elements included, goes to one more table, with a typed row per value; see
-    ``read_sparse_table``.
+    which each table reads only its own columns. The arrays under keys that are data share one more
+    child table; see ``read_sparse_table``.
     """
     spark = lines.sparkSession
-    schema = discover_schema(lines, fields_per_object, [ROW_KEY])
-    if schema.open_fields():
-        nodes = values_under_open_fields(lines.select(ROW_KEY, "line"), schema)
-        typed = nodes.withColumns(typed_values(F.col("value"), F.col("kind")))
-        typed.drop("value").write.parquet(table_folder(target, SPARSE_TABLE))
+    schema = discover_schema(lines, budget, [ROW_KEY, SPARSE])
     records = stored(resolve_choices(lines, schema).select(ROW_KEY, "record"))
     children = child_tables(records, schema)
 
@@ -68,30 +65,18 @@ def write_all_tables(
 
     tables = [(ROOT_TABLE, flatten(records, schema))]
     tables += [(f"{ROOT_TABLE}_{child.name}", child.rows) for child in children]
+    if (shared := sparse_child_table(records, schema)) is not None:
+        tables.append((SPARSE_TABLE, shared))
     root, *written = concurrently(spark, write, tables)
     return root, [replace(child, rows=rows) for child, rows in zip(children, written)]
 
 
 def read_sparse_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """``_row_key``, ``location``, ``path``, ``kind`` and a column per scalar kind, if written."""
+    """The written ``relational.sparse_child_table``, if there is one."""
     folder = table_folder(target, SPARSE_TABLE)
     return spark.read.parquet(folder) if exists(spark, folder) else None
 
 
-def _sparse_elements(values: DataFrame) -> DataFrame:
-    """Each value inside an array, as its share of the row of the nearest element around it."""
-    indexes = F.regexp_extract_all("location", F.lit(r"\[(\d+)]"))
-    is_element, kind = F.col("path").endswith("[]"), F.col("kind")
-    return values.where(F.col("path").contains("[]")).select(
-        F.concat_ws("/", ROW_KEY, F.slice(indexes, 1, F.size(indexes) - 1)),
-        F.element_at(indexes, -1).cast("int"),
-        F.regexp_extract("path", r"(?s).*\[]", 0),
-        F.when(is_element, kind),
-        kind.isin(*SCALAR_TYPES).cast("int"),
-        F.when(is_element, F.col("string")),
-    )
-
-
 def array_content(lines: DataFrame) -> DataFrame:
     """For each outermost array path, how much the root table leaves behind."""
     keys, weight = F.col("keys"), F.col("weight")
@@ -156,24 +141,22 @@ def resources_by_action(lines: DataFrame) -> DataFrame:
     )
 
 
-def relationalize_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+def relationalize_arrays(
+    spark: SparkSession, data_dir: str, budget: ColumnBudget = ColumnBudget()
+) -> DataFrame:
     """Write the flat lines as a root table with child tables, and list all child rows."""
     target = scratch_folder(spark, "split")
-    _, children = write_all_tables(keyed_flat_lines(spark, data_dir), target)
+    _, children = write_all_tables(keyed_flat_lines(spark, data_dir), target, budget)
 
     def summary(child: ChildTable) -> DataFrame:
-        scalars = [name for name, leaf in child.columns.items() if leaf.kind in SCALAR_TYPES]
-        path = F.lit(path_of(child.keys))
-        return child.rows.select(
-            "id", "index", path, "kind", count_values(scalars), child.value((), "string")
-        )
-
-    nothing = spark.createDataFrame([], _ELEMENT_COLUMNS)
-    elements = reduce(DataFrame.union, map(summary, children), nothing)
-    if (sparse := read_sparse_table(spark, target)) is not None:
-        shares = elements.union(_sparse_elements(sparse)).groupBy("id", "index", "child_path")
-        n_values = F.sum("n_values").cast("int").alias("n_values")
-        elements = shares.agg(F.max("kind").alias("kind"), n_values, F.max("text").alias("text"))
+        path, text = F.lit(path_of(child.keys)), child.value((), "string")
+        return child.rows.select("id", "index", path, "kind", child.n_values(), text)
+
+    summaries = [spark.createDataFrame([], _ELEMENT_COLUMNS), *map(summary, children)]
+    if (shared := read_sparse_table(spark, target)) is not None:
+        text = F.when(F.col("kind") == "string", F.col(SPARSE)[F.col("path")]["string"])
+        summaries.append(shared.select("id", "index", "path", "kind", count_cells(), text))
+    elements = reduce(DataFrame.union, summaries)
     # An id reads <flat_key>:<line_no>/<index>/<index>...
     place = F.concat_ws("/", F.substring_index("id", ":", -1), "index")
     return elements.select(

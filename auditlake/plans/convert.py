@@ -2,51 +2,35 @@
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
-from functools import reduce
-from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlake.functions.expressions import quote_name, quote_text
-from auditlake.functions.json_values import SCALAR_TYPES
+from auditlake.functions.keys import FLAT_FOLDER
 from auditlake.functions.times import utc
+from auditlake.operators.budget import ColumnBudget
 from auditlake.operators.envelopes import OK, Cleaning, accepted_records, check_files
 from auditlake.operators.relational import with_row_key
-from auditlake.operators.schema import Leaf
-from auditlake.operators.sparse import SPARSE, known_kinds, unfold_cells, with_labels
-from auditlake.plans.flat_table import FlatTable, Layout
-from auditlake.plans.normalize import VERDICT_COLUMNS
+from auditlake.operators.sparse import SPARSE
+from auditlake.plans.flat_table import FlatTable
+from auditlake.plans.incremental import COMPRESSED_BYTES_PER_BATCH, Conversion, stamped
+from auditlake.plans.progress import Share, deal_ranges
 from auditlake.plans.storage_layout import EVENTS_BY_NAME
 from auditlake.sources import catalog
-from auditlake.sources.batches import BATCH_ID, write_batch
-from auditlake.sources.filesystem import VersionLog, total_size
+from auditlake.sources.batches import BATCH_ID, batch_folder, write_batch
 from auditlake.sources.flat_files import read_flat_table, text_table
 from auditlake.sources.logs import only_logs
-from auditlake.sources.objects import balanced, fetch_texts, list_objects
+from auditlake.sources.objects import fetch_from_buckets, fetch_texts, list_buckets, list_objects
 from auditlake.sources.snapshots import distinct_days
 from auditlake.sources.tables import read_text_table
-from auditlake.workspace import cached, scratch_database, scratch_folder, stored
+from auditlake.workspace import cached, scratch_database, scratch_folder
 
 TABLE_FOLDER = "parquettrails"
 QUARANTINE_FOLDER = "quarantine"
 
-_COMPRESSED_BYTES_PER_BATCH = 16 << 30
-_PROFILE = "column_name:string,kind:string,n_values:bigint,total:double"
-_CHECKSUMS = {
-    "array": "NULL",
-    "boolean": "count_if({})",
-    "double": "sum({})",
-    "long": "sum(CAST({} AS decimal(28, 0)))",
-    "string": "sum(length({}))",
-}
-# A scan reads only its own columns, and Spark compiles no aggregation of hundreds of them.
-_COLUMNS_PER_SCAN = 32
-
 
 def new_batch_id() -> str:
     """A batch id that sorts after all earlier ones."""
@@ -58,25 +42,34 @@ def convert_table(
     source_table: str,
     target: str,
     batch_id: str = "all",
-    batch_bytes: int = _COMPRESSED_BYTES_PER_BATCH,
+    batch_bytes: int = COMPRESSED_BYTES_PER_BATCH,
+    budget: ColumnBudget = ColumnBudget(),
 ) -> FlatTable:
     """Write the records of a registered flat-file table to ``<target>/parquettrails``.
 
-    The schema is found from the data. The files are dealt by key into batches of about
-    ``batch_bytes``, named ``<batch_id>-<number>``, and a rerun replaces these. To convert only
-    what is new on each run, use ``incremental.convert_new_files``.
+    The schema is found from the data. The days are dealt into batches of about ``batch_bytes``,
+    each of which lists and reads only its own partitions. They are named ``<batch_id>-<number>``,
+    and a rerun replaces them. To convert only what is new, use ``incremental.convert_new_files``.
     """
-    table = FlatTable(spark, f"{target}/{TABLE_FOLDER}")
-    n_bytes = total_size(spark, catalog.table_location(spark, text_table(source_table)))
-    n_earlier = sum(name.rpartition("-")[0] == batch_id for name in table.batches())
+
+    def named(day: Column) -> Column:
+        return F.coalesce(day.try_cast("date").cast("string"), F.lit("unknown"))
+
+    table = FlatTable(spark, f"{target}/{TABLE_FOLDER}", budget)
+    source = catalog.table_location(spark, text_table(source_table))
+    days = list_objects(spark, source, skip_hidden=True).groupBy(
+        named(F.regexp_extract("object_key", FLAT_FOLDER, 1))
+    )
+    shares = list(deal_ranges(dict(days.agg(F.sum("size") / batch_bytes).collect())))
     # Never fewer than before, so that every earlier batch is written over.
-    n_batches = max(1, n_earlier, math.ceil(n_bytes / batch_bytes))
-    lines = with_row_key(read_flat_table(spark, source_table), "file_key", "line_no")
-    # A key comes from its file's name, so a batch opens only its own files.
-    part = F.pmod(F.xxhash64("file_key"), F.lit(n_batches))
-    for number in range(n_batches):
-        with cached(lines.where(part == number)) as batch:
-            table.append(batch, f"{batch_id}-{number:06d}")
+    n_earlier = sum(name.rpartition("-")[0] == batch_id for name in table.batches())
+    shares += [Share([])] * (max(n_earlier, 1) - len(shares))
+    for number, share in enumerate(shares):
+        lines = read_flat_table(spark, source_table, named(F.col("day")).isin(share.ranges))
+        # A key comes from its file's name, so a part of a day opens only its own files.
+        lines = with_row_key(lines.where(share.has_part("file_key")), "file_key", "line_no")
+        with cached(lines):
+            table.append(lines, f"{batch_id}-{number:06d}")
     return table
 
 
@@ -86,19 +79,21 @@ def load_log_files(
     quarantine: str,
     batch_id: str,
     cleaning: Cleaning = Cleaning(),
-) -> None:
+    key: Sequence[str] = ("object_key",),
+) -> DataFrame:
     """Take raw log files straight into a flat table as one batch, with no flat files between.
 
-    Bad files go to ``quarantine`` with their reasons. The columns of ``files`` other than
-    ``body`` are stored with each record. Repeating a batch id replaces that batch in both places.
+    Bad files go to ``quarantine`` with their ``key`` and their reasons, and are returned. The
+    columns of ``files`` other than ``body`` are stored with each record. Repeating a batch id
+    replaces that batch in both places.
     """
-    origin = [name for name in files.columns if name != "body"]
     is_bad = F.col("status") != OK
     checked = check_files(files, cleaning).withColumn("body", F.when(is_bad, F.col("body")))
+    rejected = checked.where(is_bad).select(*key, "status", "bad_line_no", "n_records", "body")
     with cached(checked):
-        write_batch(checked.where(is_bad).select(*VERDICT_COLUMNS, "body"), quarantine, batch_id)
-        records = accepted_records(checked, *origin)
-        table.append(with_row_key(records, "object_key", "record_no"), batch_id)
+        table.append(_log_records(checked, files, key), batch_id)
+        write_batch(rejected, quarantine, batch_id)
+    return table.spark.read.schema(rejected.schema).parquet(batch_folder(quarantine, batch_id))
 
 
 def logs_to_table(
@@ -107,40 +102,78 @@ def logs_to_table(
     target: str,
     name: str,
     cleaning: Cleaning = Cleaning(),
-    batch_bytes: int = _COMPRESSED_BYTES_PER_BATCH,
+    batch_bytes: int = COMPRESSED_BYTES_PER_BATCH,
+    budget: ColumnBudget = ColumnBudget(),
 ) -> FlatTable:
     """The whole flow: from the bucket at ``source`` to the published flat table ``name``.
 
-    Rows go to ``<target>/parquettrails`` and bad files to ``<target>/quarantine``. The files are
-    dealt by key into batches of about ``batch_bytes``. A rerun, after a stop or a change in the
-    bucket, replaces the batches whose files differ from what was loaded and skips the others.
+    Rows go to ``<target>/parquettrails`` and bad files to ``<target>/quarantine``. A run opens
+    only the files that are new or have changed, and loads them by day in batches of about
+    ``batch_bytes``. A changed file's former rows leave both places, also if it is bad now.
     """
-    table = FlatTable(spark, f"{target}/{TABLE_FOLDER}")
-    loads = VersionLog(spark, f"{table.folder}/_progress/loads")
-    version, loaded = loads.latest()
-    loaded = loaded or {}
-    listing = only_logs(list_objects(spark, source, cleaning.keys.prefix), cleaning.keys)
-    n_bytes = listing.agg(F.sum("size")).first()[0] or 0
-    # Never fewer than before, so that every earlier batch is written over.
-    n_batches = max(1, len(loaded), math.ceil(n_bytes / batch_bytes))
-    part = F.pmod(F.xxhash64("object_key"), F.lit(n_batches))
-    state = F.bit_xor(F.xxhash64("object_key", "size", "delivered_at", F.lit(repr(cleaning))))
-    states = dict(listing.groupBy(part).agg(state).collect())
-
-    for number in range(n_batches):
-        batch_id, wanted = f"part-{number:06d}", states.get(number, 0)
-        if loaded.get(batch_id) == wanted:
-            continue
-        loads.add(version + 1, loaded | {batch_id: None})
-        files = fetch_texts(balanced(listing.where(part == number)), source)
-        files = files.select("object_key", "delivered_at", "body")
-        load_log_files(files, table, f"{target}/{QUARANTINE_FOLDER}", batch_id, cleaning)
-        version, loaded = version + 2, loaded | {batch_id: wanted}
-        loads.add(version, loaded)
-    table.publish(name)
+
+    def fetch(files: DataFrame) -> DataFrame:
+        return fetch_texts(files, source).select("object_key", "delivered_at", "body")
+
+    def load(files: DataFrame, batch_id: str) -> None:
+        load_log_files(fetch(files), table, quarantine, batch_id, cleaning)
+
+    table = FlatTable(spark, f"{target}/{TABLE_FOLDER}", budget)
+    key, quarantine = ["object_key"], f"{target}/{QUARANTINE_FOLDER}"
+    conversion = Conversion(table, key, load, name, quarantine, max_bytes=batch_bytes)
+    _run(conversion, list_objects(spark, source, cleaning.keys.prefix), fetch, cleaning)
     return table
 
 
+def sync_buckets(
+    buckets: str,
+    names: Sequence[str],
+    table: FlatTable,
+    quarantine: str,
+    cleaning: Cleaning = Cleaning(),
+    batch_bytes: int = COMPRESSED_BYTES_PER_BATCH,
+) -> int:
+    """Keep the table's folder, as plain Parquet, in step with the logs of the buckets ``names``.
+
+    ``buckets`` says where a bucket is, like ``s3a://{bucket}``. A run opens only the objects that
+    are new or were overwritten, as they stand then, and returns their number. An accepted one
+    replaces its former rows in the files that held them. A rejected one changes nothing, and is in
+    ``quarantine`` until it is stored again. The folder needs neither a view nor a catalog.
+    """
+    key = ["bucket", "object_key"]
+
+    def fetch(files: DataFrame) -> DataFrame:
+        return fetch_from_buckets(files, buckets, ["object_key"]).select(*key, "body")
+
+    def load(files: DataFrame, batch_id: str) -> DataFrame:
+        return load_log_files(fetch(files), table, quarantine, batch_id, cleaning, key)
+
+    conversion = Conversion(table, key, load, quarantine=quarantine, max_bytes=batch_bytes)
+    listing = list_buckets(table.spark, buckets, names, cleaning.keys.prefix)
+    return _run(conversion, listing, fetch, cleaning)
+
+
+def _run(
+    conversion: Conversion,
+    listing: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    cleaning: Cleaning,
+) -> int:
+    files = stamped(only_logs(listing, cleaning.keys), F.col("object_key"))
+    # Other rules of cleaning make every file count as changed.
+    rules = F.xxhash64(F.lit(repr(cleaning.drop)))
+    files = files.withColumn("stamp", F.concat_ws(" ", "stamp", rules))
+    if not conversion.table.exists():
+        fetched = fetch(files)
+        conversion.table.create(_log_records(check_files(fetched), fetched, conversion.key))
+    return conversion.run(files)
+
+
+def _log_records(checked: DataFrame, files: DataFrame, key: Sequence[str]) -> DataFrame:
+    origin = [name for name in files.columns if name != "body"]
+    return with_row_key(accepted_records(checked, *origin), *key, "record_no")
+
+
 def append_by_name(lines: DataFrame, name: str, batch_id: str | None = None) -> FlatTable:
     """Append records to a registered flat table, known only by its catalog name.
 
@@ -167,43 +200,6 @@ def action_totals(table: FlatTable, name: str) -> DataFrame:
     return table.spark.sql(EVENTS_BY_NAME, table=events)
 
 
-def profile_columns(table: FlatTable) -> DataFrame:
-    """Each filled column of a flat table: its kind, its number of values and a checksum of them.
-
-    The checksum is the sum of the numbers, the length of all strings or the count of true.
-    """
-    rows = table.read()
-
-    def profile(leaves: Sequence[Leaf]) -> DataFrame:
-        profiles = ", ".join(
-            f"({quote_text(leaf.label)}, '{leaf.kind}', count({quote_name(leaf.name)}), "
-            f"CAST({_CHECKSUMS[leaf.kind].format(quote_name(leaf.name))} AS double))"
-            for leaf in leaves
-        )
-        typed = F.expr(f"CAST(array({profiles}) AS array<struct<{_PROFILE}>>)")
-        return rows.agg(typed.alias("profiles")).select(F.inline("profiles"))
-
-    layout = table.layout()
-    groups = list(batched(layout.leaves(), _COLUMNS_PER_SCAN)) or [()]
-    profiles = [profile(group) for group in groups]
-    if layout.has_sparse:
-        profiles.append(_profile_sparse(rows, layout))
-    return reduce(DataFrame.union, profiles).where(F.col("n_values") > 0)
-
-
-def _profile_sparse(rows: DataFrame, layout: Layout) -> DataFrame:
-    checksums = (F.expr(_CHECKSUMS[kind].format(quote_name(kind))) for kind in SCALAR_TYPES)
-    total = F.coalesce(
-        *(F.when(F.col("kind") == k, c.cast("double")) for k, c in zip(SCALAR_TYPES, checksums))
-    )
-    cells = unfold_cells(rows).groupBy("path", "kind")
-    cells = stored(cells.agg(F.count("*").alias("n_values"), total.alias("total")))
-    known = known_kinds(layout.schema)
-    known = rows.sparkSession.createDataFrame(known, "path string, kind string")
-    labelled = with_labels(cells, known).where(F.col("kind") != "struct")
-    return labelled.select("label", "kind", "n_values", "total")
-
-
 def keyed_flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored flat lines with their row keys."""
     return with_row_key(read_text_table(spark, data_dir, "flat_lines"), "flat_key", "line_no")
@@ -266,8 +262,8 @@ def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_table(spark: SparkSession, data_dir: str, cutoff: str = "2024-04-03") -> DataFrame:
     """Publish the flat lines before ``cutoff``, then all of them, and list the catalog's columns.
 
-    ``since_load`` is the first of the two publications that had a column of that name. Values
-    under objects keyed by data show as the one column ``_sparse``.
+    ``since_load`` is the first of the two publications that had a column of that name. Rare keys
+    that the column budget sends to a map show as the one column ``_sparse``.
     """
     lines, is_early = keyed_flat_lines(spark, data_dir), F.col("written_at") < utc(cutoff)
     name = f"{scratch_database(spark)}.{TABLE_FOLDER}"

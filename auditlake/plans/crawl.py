@@ -1,93 +1,94 @@
-"""Discover the schema of a folder and publish the folder as a catalog table."""
+"""Discover the schema of a folder of flat files, and publish the folder as a catalog table."""
 
 from __future__ import annotations
 
-import hashlib
 import json
-from dataclasses import dataclass, field
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructType
 
-from auditlake.functions.expressions import quote_name, quote_text
-from auditlake.functions.json_values import SCALAR_TYPES, opens_object, parse_strict
-from auditlake.operators.census import extend_schema, find_fields
+from auditlake.functions.json_values import opens_object, parse_strict
+from auditlake.functions.keys import FLAT_FOLDER, folder_of
+from auditlake.operators.budget import ColumnBudget, extend_schema
+from auditlake.operators.census import describe_types, find_fields
 from auditlake.operators.choice import typed_select
-from auditlake.operators.relational import ROW_KEY
-from auditlake.operators.schema import Field, Identity
-from auditlake.operators.sparse import known_kinds, sparse_path, unfold_cells, with_labels
-from auditlake.plans.convert import TABLE_FOLDER, keyed_flat_lines
-from auditlake.plans.flat_table import Layout, bookkeeping_of, flatten_lines
+from auditlake.operators.schema import Field
 from auditlake.sources import catalog
-from auditlake.sources.batches import BATCH_ID, list_batches, write_batch
-from auditlake.sources.filesystem import VersionLog, list_names
 from auditlake.sources.flat_files import read_flat_table, text_table
-from auditlake.sources.snapshots import distinct_days
-from auditlake.workspace import cached, concurrently, scratch_database, scratch_folder, stored
+from auditlake.sources.objects import list_objects
+from auditlake.sources.snapshots import SnapshotTable
+from auditlake.workspace import checkpointed, measured
 
 FLAT_TABLE = "flatfiles"
-
-# The described type lists the keys of objects up to this size, and shows larger ones as maps.
-_DESCRIBED_FIELDS = 200_000
-_DESCRIBED_LEVELS = 1000
-_PATH_AND_KIND = "path string, kind string"
-_NO_BATCHES = f"SELECT CAST(NULL AS string) AS {BATCH_ID} WHERE false"
+# The view's column for the day that a record's file is filed under.
+FILE_DAY = "_day"
 
 
 def register_flat_folder(spark: SparkSession, folder: str, name: str = FLAT_TABLE) -> None:
-    """Create or refresh ``<name>_text``, with a row per line of the flat files in ``folder``."""
-    options = {"lineSep": "\n", "recursiveFileLookup": "true"}
-    columns, table = [StructField("value", StringType())], text_table(name)
-    catalog.ensure_table(spark, table, folder, columns, file_format="text", options=options)
-
+    """Create or refresh ``<name>_text``, with a row per line of the flat files in ``folder``.
 
-def crawl_flat_folder(spark: SparkSession, folder: str, name: str = FLAT_TABLE) -> Field:
+    The executors list the folder, and each subfolder with files becomes a partition by ``day`` and
+    ``shard``, so a query with a filter on these lists no others. Files that lie elsewhere in the
+    folder have no day, and their subfolder's path stands for the shard.
+    """
+    table, fields = text_table(name), StructType.fromDDL("value string, day date, shard string")
+    options = {"lineSep": "\n"}
+    catalog.ensure_table(spark, table, folder, fields.fields, ["day", "shard"], "text", options)
+
+    path = F.col("path")
+    day = F.regexp_extract(path, FLAT_FOLDER, 1).try_cast("date")
+    is_filed = path.rlike(rf"{FLAT_FOLDER}\z") & day.isNotNull()
+    # A catalog limits the length of a partition's value.
+    elsewhere = F.when(F.length(path) <= 64, path).otherwise(F.sha2(path, 256))
+    shard = F.when(is_filed, F.regexp_extract(path, FLAT_FOLDER, 2)).otherwise(elsewhere)
+    files = list_objects(spark, folder, skip_hidden=True)
+    folders = files.select(folder_of(F.col("object_key")).alias("path")).distinct()
+    catalog.set_partitions(table, folders.select(day.alias("day"), shard.alias("shard"), path))
+
+
+def crawl_flat_folder(
+    spark: SparkSession, folder: str, name: str = FLAT_TABLE, budget: ColumnBudget = ColumnBudget()
+) -> Field:
     """Discover the schema of the flat files, and publish their records as the typed view ``name``.
 
     The view reads the files themselves and has a column per top-level field; see
-    ``choice.resolve_choices`` for the types. It knows the fields and types of the last crawl.
+    ``choice.resolve_choices`` for the types. It knows the fields and types of the last crawl. A
+    filter on its last column, ``_day``, skips the files of other days.
 
-    The schema stays with the text table, as the comment of its column. Spark would redact a table
-    property as soon as a field's name held a word like "secret".
+    The view's schema, which is returned, stays with the text table as the comment of its column;
+    Spark would redact a table property as soon as a field's name held a word like "secret". The
+    list of all fields, which no budget limits, is a table beside it; see ``crawled_fields``.
     """
     register_flat_folder(spark, folder, name)
     table = text_table(name)
-    described, typed = Field.record(), Field.record()
-    with cached(find_fields(spark.table(table).toDF("line"))) as fields:
-        extend_schema(described, fields, _DESCRIBED_FIELDS, _DESCRIBED_LEVELS)
-        extend_schema(typed, fields)
-    document = {"described": described.to_json(), "typed": typed.to_json()}
+    fields = find_fields(spark.table(table).select(F.col("value").alias("line")))
+    of_all_fields = F.bit_xor(F.xxhash64(F.to_json("keys"), "kinds"))
+    fields, digest = measured(checkpointed, fields, of_all_fields)
+    if (_last_crawl(spark, name) or {}).get("digest") != digest:
+        _fields_table(spark, name).write(fields.select("keys", "kinds"))
+    schema = Field.record([FILE_DAY])
+    extend_schema(schema, fields, budget)
+    document = {"digest": digest, "schema": schema.to_json()}
     catalog.set_column_comment(spark, table, "value", json.dumps(document))
-    catalog.replace_view(spark, name, typed_select(typed, table, "value"))
-    return described
+    catalog.replace_view(spark, name, typed_select(schema, table, "value", {"day": FILE_DAY}))
+    return schema
 
 
-def crawled_schema(spark: SparkSession, name: str) -> Field:
-    """The schema that the last crawl found."""
-    return Field.from_json(_crawl_result(spark, name)["described"])
+def crawled_fields(spark: SparkSession, name: str) -> DataFrame:
+    """The ``keys`` and ``kinds`` of every field that the last crawl found."""
+    return _fields_table(spark, name).read()
 
 
 def view_schema(spark: SparkSession, name: str) -> Field:
-    """The same as the view shows it, with objects that are keyed by data as maps."""
-    return Field.from_json(_crawl_result(spark, name)["typed"])
-
-
-def _crawl_result(spark: SparkSession, name: str) -> dict:
-    document = catalog.column_comment(spark, text_table(name), "value")
-    if document is None:
+    """The schema by which the view shows the records."""
+    if (document := _last_crawl(spark, name)) is None:
         raise ValueError(f"Table {name} has not been crawled.")
-    return json.loads(document)
+    return Field.from_json(document["schema"], [FILE_DAY])
 
 
 def describe_flat_table(spark: SparkSession, name: str) -> DataFrame:
     """Each top-level field of a crawled table: its type, and the records and files that fill it."""
-    members = crawled_schema(spark, name).members
-    types = spark.createDataFrame(
-        [(key, member.describe()) for key, member in members.items()],
-        "column_name string, data_type string",
-    )
     line, filled = F.col("line"), ~F.is_variant_null("value")
     top_level = F.when(opens_object(line), parse_strict(line, "map<string,variant>"))
     usage = (
@@ -99,210 +100,13 @@ def describe_flat_table(spark: SparkSession, name: str) -> DataFrame:
             F.count_distinct(F.when(filled, F.col("file_key"))).alias("n_files"),
         )
     )
-    return types.join(usage, "column_name")
-
-
-@dataclass
-class _ReadGroup:
-    """Batches that one Parquet scan can read, as no column name means two things in them."""
-
-    batches: list[str] = field(default_factory=list)
-    columns: dict[str, tuple[StructField, Identity | None]] = field(default_factory=dict)
-
-    def admit(self, batch_id: str, layout: Layout) -> bool:
-        identities = {name: identity for identity, name in layout.stored_names.items()}
-        columns = {
-            stored.name.lower(): (stored, identities.get(stored.name))
-            for stored in layout.stored_schema()
-        }
-        if any(self.columns.get(name, meaning) != meaning for name, meaning in columns.items()):
-            return False
-        self.batches.append(batch_id)
-        self.columns |= columns
-        return True
-
-    def select(self, united: Layout, table: str) -> str:
-        """SQL that presents the group's rows in the united layout."""
-        holders: dict[object, list[str]] = {}
-        for stored, identity in self.columns.values():
-            holders.setdefault(identity or stored.name, []).append(quote_name(stored.name))
-
-        def first_filled(meaning: object, data_type: str, name: str) -> str:
-            candidates = [*holders.get(meaning, []), f"CAST(NULL AS {data_type})"]
-            return f"coalesce({', '.join(candidates)}) AS {quote_name(name)}"
-
-        columns = [
-            *(first_filled(f.name, f.dataType.simpleString(), f.name) for f in united.bookkeeping),
-            BATCH_ID,
-            *(
-                first_filled(leaf.identity, SCALAR_TYPES.get(leaf.kind, "string"), leaf.name)
-                for leaf in united.leaves()
-            ),
-        ]
-        batches = ", ".join(map(quote_text, self.batches))
-        return f"SELECT {', '.join(columns)} FROM {table} WHERE {BATCH_ID} IN ({batches})"
-
-
-def crawl_parquet_folder(
-    spark: SparkSession, folder: str, name: str = TABLE_FOLDER
-) -> tuple[Layout, dict[str, Layout]]:
-    """Publish batches that were converted independently as one view, without rewriting them.
-
-    The same column name may hold different types, or fields of different case, in different
-    batches. Each batch's layout is therefore read from a file footer, and columns are matched
-    by the path and kind that they hold. Batches that agree share a table under the view. That
-    table is named after its columns, so one that is in use never has to change.
-
-    What was read is noted in ``<folder>/_crawls``, so only new and rewritten batches are opened.
-
-    Returns the layout of the view and that of each batch.
-    """
-    layouts = _batch_layouts(spark, folder)
-    united = Layout.uniting(list(layouts.values()))
-
-    groups: list[_ReadGroup] = []
-    for batch_id, layout in layouts.items():
-        if not any(group.admit(batch_id, layout) for group in groups):
-            groups.append(_ReadGroup())
-            groups[-1].admit(batch_id, layout)
-
-    selects = []
-    for group in groups:
-        fields = [stored for stored, _ in group.columns.values()]
-        table = f"{name}_{_digest(fields)}"
-        partition = StructField(BATCH_ID, StringType())
-        catalog.ensure_table(spark, table, folder, [*fields, partition], [BATCH_ID])
-        catalog.add_partitions(spark, table, BATCH_ID, group.batches)
-        selects.append(group.select(united, table))
-    catalog.replace_view(spark, name, " UNION ALL ".join(selects) or _NO_BATCHES)
-    return united, layouts
-
-
-def _batch_layouts(spark: SparkSession, folder: str) -> dict[str, Layout]:
-    """The layout of each batch. Equal layouts are noted, and held, once.
-
-    Spark gives the files of each write new names, so these tell whether a batch has changed.
-    """
-    crawls = VersionLog(spark, f"{folder}/_crawls")
-    version, last = crawls.latest()
-    known = last or {"writes": {}, "layouts": {}}
-
-    def look_at(batch_id: str) -> tuple[str, dict]:
-        write = _digest([batch_id, *list_names(spark, f"{folder}/{BATCH_ID}={batch_id}")])
-        if write in known["writes"]:
-            return write, known["layouts"][known["writes"][write]]
-        return write, _layout_of_batch(spark, folder, batch_id).to_json()
-
-    batches, writes, documents = list_batches(spark, folder), {}, {}
-    for write, document in concurrently(spark, look_at, batches):
-        writes[write] = _digest(json.dumps(document, sort_keys=True))
-        documents[writes[write]] = document
-    if writes != known["writes"]:
-        crawls.add(version + 1, {"writes": writes, "layouts": documents})
-    layouts = {digest: Layout.from_json(document) for digest, document in documents.items()}
-    return {batch_id: layouts[digest] for batch_id, digest in zip(batches, writes.values())}
-
-
-def _digest(value: object) -> str:
-    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
-
-
-def _layout_of_batch(spark: SparkSession, folder: str, batch_id: str) -> Layout:
-    layout = Layout.of_files(spark.read.parquet(f"{folder}/{BATCH_ID}={batch_id}").schema)
-    if layout is None:
-        raise ValueError(f"Batch {batch_id} of {folder} was not written by a conversion.")
-    return layout
-
-
-def convert_alone(lines: DataFrame, folder: str, batch_id: str) -> None:
-    """Write one batch with just its own schema, so that any number of them can run at once."""
-    write_batch(flatten_lines(lines, Layout.empty(bookkeeping_of(lines))), folder, batch_id)
-
-
-def count_batch_columns(
-    spark: SparkSession, name: str, united: Layout, layouts: dict[str, Layout]
-) -> DataFrame:
-    """The filled cells of a crawled view per batch, by ``united_name`` and by the batch's own."""
-    leaves = united.leaves()
-    places = {leaf.identity: (position, leaf.name) for position, leaf in enumerate(leaves)}
-    labels = spark.createDataFrame(
-        [
-            (batch_id, *places[leaf.identity], leaf.label, leaf.kind)
-            for batch_id, layout in layouts.items()
-            for leaf in layout.leaves()
-        ],
-        f"{BATCH_ID} string, position int, united_name string, column_name string, kind string",
-    )
-    counts = ", ".join(f"count({quote_name(leaf.name)})" for leaf in leaves)
-    in_columns = (
-        spark.table(name)
-        .groupBy(BATCH_ID)
-        .agg(F.expr(f"CAST(array({counts}) AS array<bigint>)").alias("counts"))
-        .select(BATCH_ID, F.posexplode("counts").alias("position", "n_values"))
-        .where(F.col("n_values") > 0)
-        .join(labels, [BATCH_ID, "position"])
-        .drop("position")
-    )
-    if not united.has_sparse:
-        return in_columns
-    return in_columns.unionByName(_count_sparse_cells(spark.table(name), united, layouts))
+    return describe_types(crawled_fields(spark, name)).join(usage, "column_name")
 
 
-def _count_sparse_cells(rows: DataFrame, united: Layout, layouts: dict[str, Layout]) -> DataFrame:
-    """The same for values stored by path, under the names that their columns would have."""
-    table = rows.sparkSession.createDataFrame
-    own = [(batch, *pair) for batch, own in layouts.items() for pair in known_kinds(own.schema)]
-    names = [(sparse_path(leaf.keys), leaf.kind, leaf.name) for leaf in united.leaves()]
-    cells = unfold_cells(rows, BATCH_ID).groupBy(BATCH_ID, "path", "kind")
-    cells = stored(cells.agg(F.count("*").alias("n_values")))
-    cells = with_labels(cells, table(own, f"{BATCH_ID} string, {_PATH_AND_KIND}"), [BATCH_ID])
-    cells = stored(cells.withColumnRenamed("label", "column_name"))
-    return (
-        with_labels(cells, table(known_kinds(united.schema), _PATH_AND_KIND))
-        .join(table(names, f"{_PATH_AND_KIND}, name string"), ["path", "kind"], "left")
-        .where(F.col("kind") != "struct")
-        .withColumn("united_name", F.coalesce("name", "label"))
-        .drop("path", "name", "label")
-    )
-
-
-def _crawl_daily_batches(
-    spark: SparkSession, data_dir: str
-) -> tuple[str, Layout, dict[str, Layout]]:
-    lines, written = keyed_flat_lines(spark, data_dir), F.col("written_at")
-    name = f"{scratch_database(spark)}.{TABLE_FOLDER}"
-    folder = scratch_folder(spark, TABLE_FOLDER)
-
-    def convert_day(day: date) -> None:
-        of_day = lines.where(written.cast("date") == day).select(ROW_KEY, "line")
-        convert_alone(of_day, folder, day.isoformat())
-
-    concurrently(spark, convert_day, distinct_days(lines, written))
-    return name, *crawl_parquet_folder(spark, folder, name)
-
-
-def crawl_parquet_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert each day of flat lines alone, publish all as one table and report its columns."""
-    name, united, layouts = _crawl_daily_batches(spark, data_dir)
-    day = F.col(BATCH_ID).cast("date")
-    return (
-        count_batch_columns(spark, name, united, layouts)
-        .groupBy("column_name", "kind")
-        .agg(
-            F.count("*").cast("int").alias("n_batches"),
-            F.min(day).alias("first_day"),
-            F.max(day).alias("last_day"),
-            F.sum("n_values").alias("n_values"),
-        )
-        .withColumn("conflict", F.count("*").over(Window.partitionBy("column_name")) > 1)
-    )
+def _last_crawl(spark: SparkSession, name: str) -> dict | None:
+    document = catalog.column_comment(spark, text_table(name), "value")
+    return document and json.loads(document)
 
 
-def discover_parquet_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The united columns of daily Parquet batches: one per path and kind, however days named it."""
-    name, united, layouts = _crawl_daily_batches(spark, data_dir)
-    return (
-        count_batch_columns(spark, name, united, layouts)
-        .groupBy(F.col("united_name").alias("column_name"), "kind")
-        .agg(F.count("*").cast("int").alias("n_batches"), F.sum("n_values").alias("n_values"))
-    )
+def _fields_table(spark: SparkSession, name: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{catalog.notes_folder(spark, name)}/fields")

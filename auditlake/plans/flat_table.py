@@ -20,18 +20,21 @@ from pyspark.sql.types import (
 
 from auditlake.functions.expressions import quote_name
 from auditlake.functions.json_values import SCALAR_TYPES
-from auditlake.operators.census import FIELDS_PER_OBJECT, extend_schema, find_fields
+from auditlake.operators.budget import ColumnBudget, extend_schema, mapped_keys
+from auditlake.operators.census import find_fields
 from auditlake.operators.relational import ROW_KEY, count_values, find_column, root_table
 from auditlake.operators.schema import Field, Identity, Leaf, NameRegister
-from auditlake.operators.sparse import SPARSE, SPARSE_TYPE, sparse_cells, sparse_path
+from auditlake.operators.sparse import SPARSE, SPARSE_TYPE, count_cells, sparse_path
 from auditlake.sources import catalog
-from auditlake.sources.batches import BATCH_ID, list_batches, read_batches, write_batch
+from auditlake.sources.batches import (
+    BATCH_ID,
+    batch_folder,
+    list_batches,
+    read_batches,
+    write_batch,
+)
 from auditlake.sources.filesystem import VersionLog, exists
 
-SOURCE_FILE = "source_file"
-
-_RETIRED = [StructField("retired_file", StringType()), StructField("retired_from", StringType())]
-_IS_RETIRED = f"s.{SOURCE_FILE} = r.retired_file AND s.{BATCH_ID} = r.retired_from"
 _LAYOUT_NOTE = "auditlake.layout"
 _COLUMN_TYPES = {"boolean": BooleanType(), "double": DoubleType(), "long": LongType()}
 
@@ -71,6 +74,15 @@ class Layout:
         """The stored leaves. A field that has only been null gets a column with its first value."""
         return [leaf for leaf in self.schema.leaves() if leaf.kind != "null"]
 
+    def admit(
+        self, fields: DataFrame, budget: ColumnBudget, mapped: DataFrame | None = None
+    ) -> None:
+        """Make room for the ``find_fields`` of some records; see ``budget.extend_schema``."""
+        extend_schema(self.schema, fields, budget, nested=False, mapped=mapped)
+        if self.schema.open_fields() and not self.has_sparse:
+            self.bookkeeping.add(SPARSE, DataType.fromDDL(SPARSE_TYPE))
+        self.name_new_columns()
+
     def name_new_columns(self) -> None:
         names = NameRegister([*_reserved(self.bookkeeping), *self.stored_names.values()])
         for leaf in self.leaves():
@@ -107,10 +119,7 @@ class Layout:
     def n_values(self) -> Column:
         """The number of strings, numbers and booleans in a published row."""
         in_columns = count_values([leaf.name for leaf in self.leaves() if leaf.kind != "array"])
-        if not self.has_sparse:
-            return in_columns
-        scalars = F.filter(F.map_values(SPARSE), lambda cell: cell["kind"].isin(*SCALAR_TYPES))
-        return in_columns + F.coalesce(F.array_size(scalars), F.lit(0))
+        return in_columns + count_cells() if self.has_sparse else in_columns
 
     @property
     def has_sparse(self) -> bool:
@@ -146,19 +155,21 @@ def _reserved(bookkeeping: StructType) -> list[str]:
 class FlatTable:
     """Flattened records in ``<folder>/batch_id=<id>/``, with their layout in ``_layout/``.
 
-    The table holds the root of each record; an array leaves only a key. An object with over
-    ``fields_per_object`` fields is keyed by data: its further values go, typed, into the map
-    ``_sparse``, while every other object goes on getting columns.
+    The table holds the root of each record; an array leaves only a key. Every field is a column,
+    except for the rare keys that the ``budget`` sends to the typed map ``_sparse``.
+
+    The folder is plain Parquet: a column has the same name and type in all files that have it,
+    and the files hold exactly the rows of the table.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, fields_per_object: int = FIELDS_PER_OBJECT
+        self, spark: SparkSession, folder: str, budget: ColumnBudget = ColumnBudget()
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self._fields_per_object = fields_per_object
+        self._budget = budget
         self._layouts = VersionLog(spark, f"{folder}/_layout")
-        self._retired = f"{folder}/_progress/retired"
+        self._mapped_keys = f"{folder}/_layout/mapped_keys"
 
     def layout(self) -> Layout:
         """The columns known so far."""
@@ -171,9 +182,12 @@ class FlatTable:
         """The ids of the batches that were written, empty ones included."""
         return list_batches(self.spark, self.folder)
 
+    def exists(self) -> bool:
+        return self._layouts.has(0)
+
     def create(self, lines: DataFrame) -> None:
         """Start an empty table for lines with these columns, unless the table exists."""
-        if self._layouts.latest()[1] is None:
+        if not self.exists():
             self._layouts.add(0, Layout.empty(bookkeeping_of(lines)).to_json())
 
     def append(self, lines: DataFrame, batch_id: str) -> None:
@@ -194,26 +208,20 @@ class FlatTable:
         expected = {f.name: f.dataType for f in layout.bookkeeping if f.name != SPARSE}
         if {f.name: f.dataType for f in bookkeeping_of(lines)} != expected:
             raise ValueError(f"Lines for {self.folder} must come with the columns {expected}.")
-        rows = flatten_lines(lines, layout, self._fields_per_object)
+        fields, mapped = find_fields(lines, into_arrays=False), None
+        if exists(self.spark, self._mapped_keys):
+            mapped = self.spark.read.schema("keys array<string>").parquet(self._mapped_keys)
+        layout.admit(fields, self._budget, mapped)
+        if layout.has_sparse:
+            mapped_keys(fields, layout.schema).write.parquet(self._mapped_keys, mode="append")
         if layout.to_json() != document:
             self._layouts.add(version + 1, layout.to_json())
-        return rows
-
-    def retire(self, files: DataFrame, batch_id: str) -> None:
-        """Hide the rows of each source file in an older batch; ``files`` has these two columns.
-
-        The short list is applied on reading, so replacing one file rewrites no Parquet.
-        """
-        if not files.isEmpty():
-            write_batch(files.toDF(*(field.name for field in _RETIRED)), self._retired, batch_id)
+        return flatten_lines(lines, layout)
 
     def read(self) -> DataFrame:
         """All rows, under the published column names."""
         layout = self.layout()
         rows = read_batches(self.spark, self.folder, layout.stored_schema())
-        if exists(self.spark, self._retired):
-            retired = read_batches(self.spark, self._retired, StructType(_RETIRED)).drop(BATCH_ID)
-            rows = rows.alias("s").join(retired.alias("r"), F.expr(_IS_RETIRED), "anti")
         return rows.selectExpr(*layout.published_columns())
 
     def register(self, name: str, new_batch: str | None = None) -> None:
@@ -225,19 +233,14 @@ class FlatTable:
         is_new = catalog.ensure_table(self.spark, name, self.folder, fields, [BATCH_ID])
         if is_new or new_batch is None:
             self.spark.catalog.recoverPartitions(name)
-        elif exists(self.spark, f"{self.folder}/{BATCH_ID}={new_batch}"):
+        elif exists(self.spark, batch_folder(self.folder, new_batch)):
             catalog.add_partitions(self.spark, name, BATCH_ID, [new_batch])
 
     def publish(self, name: str, new_batch: str | None = None) -> None:
         """Create or update the view ``name`` and, under it, the table ``<name>_stored``."""
         self.register(f"{name}_stored", new_batch)
         columns = ", ".join(self.layout().published_columns())
-        rows = f"{name}_stored s"
-        if exists(self.spark, self._retired):
-            table, options = f"{name}_retired", {"recursiveFileLookup": "true"}
-            catalog.ensure_table(self.spark, table, self._retired, _RETIRED, options=options)
-            rows += f" ANTI JOIN {table} r ON {_IS_RETIRED}"
-        catalog.replace_view(self.spark, name, f"SELECT {columns} FROM {rows}")
+        catalog.replace_view(self.spark, name, f"SELECT {columns} FROM {name}_stored")
 
 
 def bookkeeping_of(lines: DataFrame) -> StructType:
@@ -247,21 +250,13 @@ def bookkeeping_of(lines: DataFrame) -> StructType:
     return StructType([StructField(f.name, f.dataType) for f in lines.schema if f.name != "line"])
 
 
-def flatten_lines(
-    lines: DataFrame, layout: Layout, fields_per_object: int = FIELDS_PER_OBJECT
-) -> DataFrame:
-    """Extend ``layout`` by the fields of ``lines`` and return them as rows of stored columns.
+def flatten_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines as rows of stored columns, of a layout that has admitted their fields.
 
     The lines are rebalanced first. That spreads a huge source file over many tasks and gathers
     many tiny ones into Parquet files of a useful size. The files carry the layout in their
     footers, so each can be understood without the rest of the table.
     """
-    extend_schema(layout.schema, find_fields(lines, into_arrays=False), fields_per_object)
-    if layout.schema.open_fields() and not layout.has_sparse:
-        layout.bookkeeping.add(SPARSE, DataType.fromDDL(SPARSE_TYPE))
-    layout.name_new_columns()
-
-    cells = sparse_cells(F.col("line"), layout.schema, F.col(ROW_KEY))
-    lines = lines.hint("rebalance").withColumn(SPARSE, cells)
+    lines = lines.hint("rebalance")
     rows = root_table(lines, layout.schema, layout.bookkeeping.names, layout.stored_names)
     return rows.withMetadata(ROW_KEY, {_LAYOUT_NOTE: json.dumps(layout.to_json())})

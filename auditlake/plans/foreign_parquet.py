@@ -1,13 +1,12 @@
 """Publish as one table a Parquet folder whose writers disagree on types, nesting and spelling.
 
-Each subfolder is a batch with one schema. Batches with equal schemas are partitions of one catalog
-table, and a view unites those tables. The catalog is the crawl's only memory: a later crawl reads
-just the schemas of batches that it does not know, and nothing is written into the folder.
+Each subfolder is a batch. A later crawl notices by itself which batches were added, overwritten or
+deleted, reads only the schemas of the first two, and leaves the catalog as a first crawl would.
+What it has read is noted in the table's database; nothing is written into the folder.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -20,14 +19,19 @@ from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, Stru
 
 from auditlake.functions.expressions import column, quote_name
 from auditlake.operators.schema import NameRegister
+from auditlake.plans.batch_tables import Stored, publish_batches
 from auditlake.sources import catalog
-from auditlake.sources.filesystem import list_names
-from auditlake.workspace import concurrently
+from auditlake.sources.filesystem import VersionLog
+from auditlake.sources.footers import BatchLayouts, find_layouts
 
 BATCH = "_batch"
 
 _KINDS = {"timestamp_ntz": "timestamp"}
 _COLUMNS_PER_SCAN = 32
+_CHANGES = (
+    "column_name string, kind string, batches_before int, batches_after int, "
+    "values_before bigint, values_after bigint, change string"
+)
 
 
 class Written(NamedTuple):
@@ -41,6 +45,10 @@ class Written(NamedTuple):
         name = self.data_type.typeName()
         return _KINDS.get(name, name)
 
+    @property
+    def label(self) -> tuple[str, str]:
+        return ".".join(self.path), self.kind
+
 
 def crawl_foreign_folder(spark: SparkSession, folder: str, name: str) -> dict[str, Written]:
     """Create or update the view ``name``, and return what each of its columns holds.
@@ -49,40 +57,61 @@ def crawl_foreign_folder(spark: SparkSession, folder: str, name: str) -> dict[st
     ``size.long`` and ``size.string``, so no value is converted. Spellings that differ by case get
     columns of their own. A batch reads as null in the columns that it lacks; ``_batch`` names it.
     """
-    tables = {
-        table: catalog.partition_values(spark, table)
-        for table in catalog.tables_like(spark, f"{name}_schema_")
-    }
-    known = {batch for batches in tables.values() for batch in batches}
-    new = [n for n in list_names(spark, folder) if n not in known and not n.startswith(("_", "."))]
+    return _crawl(spark, folder, name)[0]
 
-    def schema_of(batch: str) -> StructType:
-        return spark.read.parquet(f"{folder}/{batch}", mergeSchema=True).schema
 
-    for batch, schema in zip(new, concurrently(spark, schema_of, new)):
-        table = f"{name}_schema_{hashlib.sha256(schema.simpleString().encode()).hexdigest()[:16]}"
-        if table not in tables:
-            fields = [*schema.fields, StructField(BATCH, StringType())]
-            catalog.ensure_table(spark, table, folder, fields, [BATCH])
-        catalog.add_partition_at(spark, table, BATCH, batch, f"{folder}/{batch}")
-        tables.setdefault(table, []).append(batch)
+def recrawl_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Crawl the folder, and report how its columns have changed since the last such report.
 
+    There is a row for each written ``column_name`` and ``kind`` of either time, with the batches
+    that have it and its non-null values in the table, ``_before`` and ``_after``. ``change`` is
+    ``added``, ``removed`` or ``kept``. Counting the values reads the table once.
+    """
+    columns, found = _crawl(spark, folder, name)
+    n_batches, n_values = Counter(), Counter()
+    for layout, schema in found.schemas.items():
+        n_batches.update({leaf.label: found.sizes[layout] for leaf in _leaves(schema)})
+    for group in batched(columns.items(), _COLUMNS_PER_SCAN):
+        counts = spark.table(name).select(*(F.count(column(shown)) for shown, _ in group)).first()
+        for (_, leaf), count in zip(group, counts):
+            n_values[leaf.label] += count
+
+    reports = VersionLog(spark, f"{catalog.notes_folder(spark, name)}/columns")
+    version, earlier = reports.latest()
+    before = {tuple(label): tuple(counts) for label, counts in earlier or ()}
+    after = {label: (n_batches[label], n_values[label]) for label in n_batches}
+    if after != before:
+        reports.add(version + 1, list(after.items()))
+
+    def compared(label: tuple[str, str]) -> tuple:
+        batches, values = zip(before.get(label, (0, 0)), after.get(label, (0, 0)))
+        change = "added" if label not in before else "kept" if label in after else "removed"
+        return *label, *batches, *values, change
+
+    return spark.createDataFrame([compared(label) for label in sorted(before | after)], _CHANGES)
+
+
+def _crawl(spark: SparkSession, folder: str, name: str) -> tuple[dict[str, Written], BatchLayouts]:
+    found = find_layouts(spark, folder, f"{catalog.notes_folder(spark, name)}/layouts")
     # The earliest batches name the columns, so that later ones do not take their names away.
-    in_order = sorted(filter(tables.get, tables), key=lambda table: min(tables[table]))
-    held = {table: list(_leaves(spark.table(table).drop(BATCH).schema)) for table in in_order}
-    columns = _named(list(dict.fromkeys(leaf for leaves in held.values() for leaf in leaves)))
-
-    def select(table: str) -> str:
-        values = [
-            f"{'.'.join(map(quote_name, leaf.path)) if leaf in held[table] else 'NULL'} "
-            f"AS {quote_name(published)}"
-            for published, leaf in columns.items()
-        ]
-        return f"SELECT {', '.join([BATCH, *values])} FROM {table}"
-
-    nothing = f"SELECT CAST(NULL AS string) AS {BATCH} WHERE false"
-    catalog.replace_view(spark, name, " UNION ALL ".join(map(select, held)) or nothing)
-    return columns
+    leaves = (leaf for schema in found.schemas.values() for leaf in _leaves(schema))
+    columns = _named(list(dict.fromkeys(leaves)))
+
+    def present(stored: list[Stored]) -> list[str]:
+        held = set(_leaves(StructType([StructField(it.name, it.data_type) for it in stored])))
+        values = {
+            shown: ".".join(map(quote_name, leaf.path)) if leaf in held else "NULL"
+            for shown, leaf in columns.items()
+        }
+        return [BATCH, *(f"{value} AS {quote_name(shown)}" for shown, value in values.items())]
+
+    layouts = {
+        layout: [Stored(field.name, field.dataType) for field in schema]
+        for layout, schema in found.schemas.items()
+    }
+    batches = found.batches.withColumn(BATCH, F.col("batch"))
+    publish_batches(batches, layouts, folder, name, BATCH, present)
+    return columns, found
 
 
 def profile_written(spark: SparkSession, name: str, columns: dict[str, Written]) -> DataFrame:

@@ -1,25 +1,34 @@
-"""Keep a flat table in step with files that are added and replaced, with its progress in a table.
+"""Keep a flat table in step with files that are added and replaced.
 
-Which files are new is a join on the cluster, so no list of them passes through one machine. A
-batch counts once its number is committed; a run that stops earlier writes the same batch again.
+Which files are new is a join on the cluster, so no list of them passes through one machine. Each
+batch is written, then committed, and only then do the rows that it replaces leave their files. A
+run that stops before the commit writes the same batch again; after it, the next run first finishes
+the removal. Batches that lose no row are never touched.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from auditlake.functions.keys import key_of_flat_name, key_range
 from auditlake.operators.relational import with_row_key
-from auditlake.plans.flat_table import SOURCE_FILE, FlatTable
-from auditlake.sources.batches import BATCH_ID, read_batches, write_batch
-from auditlake.sources.filesystem import VersionLog
+from auditlake.plans.flat_table import FlatTable
+from auditlake.plans.progress import RANGE, Progress, Share, deal_ranges
+from auditlake.sources.batches import batch_folder
+from auditlake.sources.filesystem import exists
 from auditlake.sources.flat_files import fetch_flat_lines, list_flat_files
-from auditlake.workspace import cached, checkpointed, measured
+from auditlake.sources.rewrites import remove_from_batches
+from auditlake.workspace import cached, checkpointed, n_tasks
 
+SOURCE_FILE = "source_file"
 MAX_FILES_PER_BATCH = 100_000
+COMPRESSED_BYTES_PER_BATCH = 16 << 30
+
+Load = Callable[[DataFrame, str], DataFrame | None]
 
 
 def convert_new_files(
@@ -32,65 +41,126 @@ def convert_new_files(
     """Convert the flat files under ``source`` that are new or rewritten, however old their dates.
 
     The executors list the folder. ``run_columns`` are stored with every row of this run, such as
-    its date; all runs must give the same names. See ``convert_changes`` for the rest.
+    its date; all runs must give the same names. See ``Conversion`` for the rest.
     """
-    files = list_flat_files(table.spark, source).select(
-        F.col("object_key").alias(SOURCE_FILE),
-        F.concat_ws(" ", "size", "delivered_at").alias("stamp"),
-    )
+    path = F.col("object_key")
+    files = stamped(list_flat_files(table.spark, source), key_of_flat_name(path))
 
     def lines_of(changed: DataFrame) -> DataFrame:
         lines = fetch_flat_lines(changed.select(SOURCE_FILE), SOURCE_FILE, source)
         return with_row_key(lines, "file_key", "line_no").withColumns(dict(run_columns or {}))
 
-    return convert_changes(files, lines_of, table, name, max_files_per_batch)
+    files = files.withColumnRenamed("object_key", SOURCE_FILE)
+    return convert_lines(files, lines_of, table, name, max_files_per_batch)
+
+
+def stamped(listing: DataFrame, key: Column) -> DataFrame:
+    """Add to a listing the ``stamp`` and, by the objects' ``key``, the ``key_range``."""
+    stamp = F.concat_ws(" ", "size", "delivered_at")
+    return listing.withColumns({"stamp": stamp, RANGE: key_range(key)})
 
 
-def convert_changes(
+def convert_lines(
     files: DataFrame,
     lines_of: Callable[[DataFrame], DataFrame],
     table: FlatTable,
     name: str | None = None,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
 ) -> int:
-    """Add each ``source_file`` whose ``stamp`` differs from the converted one; return how many.
+    """Run a ``Conversion`` that appends the ``lines_of`` each changed ``source_file``."""
+
+    def load(changed: DataFrame, batch_id: str) -> None:
+        with cached(lines_of(changed)) as lines:
+            table.append(lines, batch_id)
+
+    if not table.exists():
+        table.create(lines_of(files))
+    return Conversion(table, [SOURCE_FILE], load, name, max_files=max_files_per_batch).run(files)
 
-    A file's new rows replace its earlier ones, even if there are none. The work goes in batches of
-    about ``max_files_per_batch``, and with ``name`` the table is published after each. A run that
-    finds nothing new leaves the table as it is.
+
+@dataclass(frozen=True)
+class Conversion:
+    """How files get into a table.
+
+    key: the columns, of both the files and the table's rows, that tell which file is meant.
+    load: writes some files as a batch. It may return those that it set aside; they keep their
+        former rows. Every other file's new rows replace its former ones, even if there are none.
+    name: if given, the table is published under it after each batch.
+    quarantine: a folder of batches into which ``load`` also writes rows by ``key``. A file's rows
+        leave it when the file is loaded again.
+    max_files, max_bytes: about how much goes into one batch.
     """
-    spark = table.spark
-    commits = VersionLog(spark, f"{table.folder}/_progress/commits")
-    index, last = f"{table.folder}/_progress/files", commits.latest()[0]
-    changed = files.withColumn("old_batch", F.lit(None).cast("string"))
-    if last >= 0:
-        converted = (
-            read_batches(spark, index, f"{SOURCE_FILE} string, stamp string")
-            .where(F.col(BATCH_ID) <= _batch_id(last))
-            .groupBy(SOURCE_FILE)
-            .agg(F.max(BATCH_ID).alias("old_batch"), F.max_by("stamp", BATCH_ID).alias("old_stamp"))
+
+    table: FlatTable
+    key: Sequence[str]
+    load: Load
+    name: str | None = None
+    quarantine: str | None = None
+    max_files: int = MAX_FILES_PER_BATCH
+    max_bytes: int = COMPRESSED_BYTES_PER_BATCH
+
+    def run(self, files: DataFrame) -> int:
+        """Load the ``files`` whose ``stamp`` is not the converted one, and return their number.
+
+        They also have a ``key_range`` and a ``size``. Files that are not among them keep their
+        rows. A run that finds nothing new writes nothing.
+        """
+        spark, key = self.table.spark, list(self.key)
+        progress = Progress(spark, f"{self.table.folder}/_progress", key)
+        self._remove_replaced_rows(progress)
+
+        digests, sizes, changed = progress.differing(files), {}, None
+        was_stopped = exists(spark, batch_folder(self.table.folder, progress.next_batch_id))
+        if digests or was_stopped:
+            converted = progress.read(digests).withColumnRenamed("stamp", "old_stamp").drop(RANGE)
+            changed = files.where(F.col(RANGE).isin(*digests)).join(converted, key, "left")
+            changed = checkpointed(changed.where(~F.col("stamp").eqNullSafe(F.col("old_stamp"))))
+            sizes = {row[RANGE]: row for row in self._measure(changed).collect()}
+
+        shares = list(deal_ranges({name: size["load"] for name, size in sizes.items()}))
+        # What a stopped run wrote is replaced even if its files are no longer there to be loaded.
+        for share in shares or [Share([])] * was_stopped:
+            batch = changed.where(F.col(RANGE).isin(share.ranges) & share.has_part(*key))
+            is_last = share.part == share.n_parts - 1
+            progress.commit(
+                self._load(batch, progress.next_batch_id),
+                {name: digests[name] if is_last else None for name in share.ranges},
+                {batch_id for name in share.ranges for batch_id in sizes[name]["outdated"]},
+            )
+            self._remove_replaced_rows(progress)
+        if self.name and not spark.catalog.tableExists(self.name):
+            self.table.publish(self.name)
+        return sum(size["n_files"] for size in sizes.values())
+
+    def _measure(self, changed: DataFrame) -> DataFrame:
+        n_files = F.count("*")
+        load = F.greatest(n_files / self.max_files, F.sum("size") / self.max_bytes)
+        return changed.groupBy(RANGE).agg(
+            n_files.alias("n_files"),
+            F.least(load, n_files).alias("load"),
+            F.array_union(F.collect_set("seen_in"), F.collect_set("rows_in")).alias("outdated"),
         )
-        changed = files.join(converted, SOURCE_FILE, "left")
-        changed = changed.where(~F.col("stamp").eqNullSafe(F.col("old_stamp"))).drop("old_stamp")
-    changed, n_changed = measured(checkpointed, changed, F.count("*"))
-    table.create(lines_of(changed))
-
-    n_batches = math.ceil(n_changed / max_files_per_batch)
-    for part in range(n_batches):
-        number, batch_id = last + 1 + part, _batch_id(last + 1 + part)
-        batch = changed.where(F.pmod(F.xxhash64(SOURCE_FILE), F.lit(n_batches)) == part)
-        with cached(lines_of(batch.repartition(spark.sparkContext.defaultParallelism))) as lines:
-            table.append(lines, batch_id)
-        if last >= 0:
-            table.retire(batch.select(SOURCE_FILE, "old_batch").dropna(), batch_id)
-        write_batch(batch.select(SOURCE_FILE, "stamp"), index, batch_id)
-        if name:
-            table.publish(name, batch_id)
-        commits.add(number, {})
-    if name and not spark.catalog.tableExists(name):
-        table.publish(name)
-    return n_changed
-
-
-def _batch_id(number: int) -> str:
-    return f"run-{number:09d}"
+
+    def _load(self, files: DataFrame, batch_id: str) -> DataFrame:
+        """Write and publish one batch, and return its files with their new progress."""
+        set_aside = self.load(files.repartition(n_tasks(self.table.spark), *self.key), batch_id)
+        if self.name:
+            self.table.publish(self.name, batch_id)
+        rows_in = F.lit(batch_id)
+        if set_aside is not None:
+            marked = set_aside.select(*self.key, F.lit(True).alias("is_set_aside"))
+            files = files.join(marked, list(self.key), "left")
+            rows_in = F.when(F.col("is_set_aside"), F.col("rows_in")).otherwise(rows_in)
+        return files.withColumns({"seen_in": F.lit(batch_id), "rows_in": rows_in})
+
+    def _remove_replaced_rows(self, progress: Progress) -> None:
+        if progress.pending is None:
+            return
+        batch_id, ranges, outdated = progress.pending
+        for folder, place in ((self.table.folder, "rows_in"), (self.quarantine, "seen_in")):
+            if folder:
+                replaced = progress.read(ranges).where(F.col(place) == batch_id)
+                remove_from_batches(replaced.select(*self.key), folder, outdated)
+        if self.name:
+            self.table.publish(self.name, batch_id)
+        progress.settle()

@@ -9,6 +9,7 @@ from auditlake.functions.times import utc
 from auditlake.models.triage import latest_verdicts
 from auditlake.sources.batches import list_batches, read_batches, write_batch
 from auditlake.sources.filesystem import make_folder
+from auditlake.sources.rewrites import remove_rows, with_file
 from auditlake.sources.snapshots import SnapshotTable, distinct_days
 from auditlake.sources.tables import read_table
 from auditlake.workspace import scratch_folder, stored
@@ -20,6 +21,7 @@ def apply_retention(table: SnapshotTable, archive: str, labels: DataFrame, cutof
     An event stays while its latest decided verdict in ``labels`` is suspicious. Only days that
     lose a row are rewritten. The archive is written first, under the table's version, and then
     the table switches over; so a stopped run loses nothing, and its rerun replaces what it wrote.
+    Last, the expired rows are taken out of the files that earlier versions of the table left.
     """
     holds = stored(latest_verdicts(labels).where("verdict").select("event_id"))
     is_old = F.col("event_time") < utc(cutoff)
@@ -31,6 +33,8 @@ def apply_retention(table: SnapshotTable, archive: str, labels: DataFrame, cutof
         rows = table.read(days)
         held = rows.where(is_old).join(holds, "event_id", "semi")
         table.write(rows.where(~is_old).unionByName(held), days)
+    leftovers = with_file(table.read_superseded()).where(is_old).join(holds, "event_id", "anti")
+    remove_rows(leftovers, ["event_id", "event_time"])
 
 
 def expire_old_events(

@@ -21,8 +21,8 @@ from auditlake.functions.json_values import (
     string_at,
 )
 from auditlake.operators.envelopes import UNWANTED_FIELDS, body_lines, unnest
+from auditlake.sources.filesystem import make_folder
 from auditlake.sources.objects import decompress
-from auditlake.sources.snapshots import SnapshotTable
 from auditlake.sources.tables import read_table, read_text_table
 from auditlake.workspace import scratch_folder, stored
 
@@ -44,13 +44,18 @@ def objects_under_prefix(files: DataFrame, prefix: str) -> DataFrame:
 
 
 def readable_lines(objects: DataFrame, report_folder: str) -> DataFrame:
-    """The lines of gzip ``content``. Damaged objects give none, and are listed in the report."""
-    texts = stored(decompress(objects.select("object_key", "content")))
-    report = SnapshotTable(objects.sparkSession, report_folder)
-    report.write(texts.where(F.col("body").isNull()).select("object_key"))
-    if n_damaged := report.read().count():
-        _LOG.warning("%d objects are unreadable; %s lists them.", n_damaged, report_folder)
-    return body_lines(texts)
+    """The lines of gzip ``content``, in one pass that stores no text.
+
+    Damaged objects give none. Once the lines have been read, ``unreadable_objects`` lists them.
+    """
+    make_folder(objects.sparkSession, report_folder)
+    _LOG.info("Unreadable objects are reported in %s.", report_folder)
+    return body_lines(decompress(objects.select("object_key", "content"), report_folder))
+
+
+def unreadable_objects(spark: SparkSession, report_folder: str) -> DataFrame:
+    """The ``object_key`` of each damaged object that ``readable_lines`` has met."""
+    return spark.read.json(report_folder, schema="object_key string")
 
 
 def flat_name_clashes(files: DataFrame) -> DataFrame:

@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import any_of, quote_name, quote_text
 from auditlake.functions.json_values import SCALAR_TYPES, has_path, string_at, value_at
-from auditlake.operators.census import FIELDS_PER_OBJECT, discover_schema
+from auditlake.operators import sparse
+from auditlake.operators.budget import ColumnBudget, discover_schema
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.nodes import parse_records, walk
-from auditlake.operators.relational import root_table
+from auditlake.operators.relational import ROW_KEY, filled_cells, root_table
 from auditlake.operators.schema import Field
-from auditlake.operators.sparse import (
-    SPARSE,
-    plain_path,
-    sparse_cells,
-    unfold_cells,
-    values_under_open_fields,
-)
+from auditlake.operators.sparse import SPARSE
 from auditlake.sources.tables import read_text_table
 from auditlake.workspace import stored
 
@@ -31,56 +26,65 @@ _TEXT_KINDS = ("boolean", "long", "string")
 
 
 def flat_cells(
-    lines: DataFrame, keep: Sequence[str], fields_per_object: int = FIELDS_PER_OBJECT
+    lines: DataFrame, keep: Sequence[str], budget: ColumnBudget = ColumnBudget()
 ) -> DataFrame:
     """Flatten the records into dotted columns, and give one row per cell that has a scalar.
 
     Columns: ``keep``, ``column_name`` (the keys, joined by dots), ``kind``, ``text_value`` and,
     for doubles, ``double_value``. Values that a flat table stores by path are cells too.
     """
-    names = ("column_name", "kind", "text_value", "double_value")
-    schema = discover_schema(lines, fields_per_object, keep, into_arrays=False)
+    schema = discover_schema(lines, budget, [*keep, SPARSE], nested=False)
     leaves = [leaf for leaf in schema.leaves() if leaf.kind in SCALAR_TYPES]
-    table = root_table(lines, schema, keep, {leaf.identity: leaf.name for leaf in leaves})
-    cells = [
-        _cell(quote_name(leaf.name), leaf.kind, quote_text(".".join(leaf.keys))) for leaf in leaves
-    ]
-    in_columns = table.select(*keep, F.inline(F.expr(_filled(cells))).alias(*names))
-    if not schema.open_fields():
-        return in_columns
-
-    maps = parse_records(lines).withColumn(SPARSE, sparse_cells(F.col("line"), schema, F.lit("")))
-    text = F.coalesce(*(F.col(kind).cast("string") for kind in _TEXT_KINDS))
-    by_path = unfold_cells(maps, *keep).where(F.col("kind").isin(*SCALAR_TYPES))
-    path = plain_path(F.col("path"))
-    return in_columns.union(by_path.select(*keep, path, "kind", text, "double"))
+    kept = [*keep, SPARSE] if schema.open_fields() else keep
+    names = {leaf.identity: leaf.name for leaf in leaves}
+    table = root_table(lines.withColumn(ROW_KEY, F.lit("")), schema, kept, names)
+    cells = table.select(*keep, filled_cells(leaves, lambda leaf: ".".join(leaf.keys)))
+    if schema.open_fields():
+        by_path = sparse.unfold_cells(table, *keep).where(F.col("kind").isin(*SCALAR_TYPES))
+        cells = cells.union(by_path.withColumn("path", sparse.plain_path(F.col("path"))))
+    return cells.select(
+        *keep,
+        F.col("path").alias("column_name"),
+        "kind",
+        F.coalesce(*(F.col(kind).cast("string") for kind in _TEXT_KINDS)).alias("text_value"),
+        F.col("double").alias("double_value"),
+    )
 
 
 def choice_values(
-    lines: DataFrame, keep: Sequence[str], fields_per_object: int = FIELDS_PER_OBJECT
+    lines: DataFrame, keep: Sequence[str], budget: ColumnBudget = ColumnBudget()
 ) -> DataFrame:
     """Type the records, and list every value of a choice with the branch that it landed in.
 
     Columns: ``keep``, ``location`` (like ``a.b[2].c``), ``branch``, ``text_value`` and, for
-    doubles, ``double_value``. Under an open field every value has all branches, so there the
-    cluster finds the paths that really have several kinds.
+    doubles, ``double_value``. All values are read from the typed records. In their maps every
+    value has all branches, so there the cluster finds the paths that really have several kinds.
     """
     names = ("location", "branch", "text_value", "double_value")
-    schema = discover_schema(lines, fields_per_object)
+    schema = discover_schema(lines, budget)
     branches = F.expr(_set_branches("record", schema, "CAST(NULL AS string)", 0))
-    in_fields = resolve_choices(lines, schema).select(*keep, F.inline(branches).alias(*names))
+    records = resolve_choices(lines, schema)
     if not schema.open_fields():
-        return in_fields
-
-    nodes = values_under_open_fields(lines.select(*keep, "line"), schema)
+        return records.select(*keep, F.inline(branches).alias(*names))
+
+    mapped = sparse.with_contents(sparse.mapped_nodes("record", schema, into_arrays=True))
+    typed = stored(records.select(*keep, branches.alias("_branches"), mapped.alias("_mapped")))
+    nodes = typed.select(*keep, F.inline("_mapped")).select(
+        *keep,
+        "value",
+        sparse.plain_path(F.col("path")).alias("location"),
+        F.regexp_replace("path", r"\[\d+]", "[]").alias("path"),
+        sparse.kind_of(F.col("value")).alias("kind"),
+    )
     nodes = nodes.where(F.col("kind") != "null")
-    kinds = nodes.groupBy("path").agg(F.count_distinct("kind").alias("n_kinds"))
-    chosen = nodes.join(stored(kinds.where(F.col("n_kinds") > 1)), "path", "semi")
+    kinds = nodes.groupBy("path").agg((F.min("kind") != F.max("kind")).alias("is_choice"))
+    chosen = nodes.join(stored(kinds.where("is_choice")), "path", "semi")
+    in_fields = typed.select(*keep, F.inline("_branches").alias(*names))
     return in_fields.union(chosen.select(*keep, "location", "kind", *_node_values()))
 
 
 def _node_values() -> list[Column]:
-    """The text and the double of a row of ``walk``."""
+    """The text and the double of a variant, ``value``, of a known ``kind``."""
     kind, value = F.col("kind"), F.col("value")
     return [
         F.when(kind.isin(*_TEXT_KINDS), value.cast("string")),

@@ -17,6 +17,11 @@ BATCH_ID = "batch_id"
 _DAY = "day"
 
 
+def batch_folder(folder: str, batch_id: str) -> str:
+    """Where a batch lies that has no partitions above it."""
+    return f"{folder}/{BATCH_ID}={batch_id}"
+
+
 def write_batch(
     rows: DataFrame, folder: str, batch_id: str, partition_by: Sequence[str] = ()
 ) -> None:
@@ -29,7 +34,7 @@ def write_batch(
     if not re.fullmatch(r"[0-9A-Za-z_-]+", batch_id):
         raise ValueError(f"A batch id may hold only letters, digits, - and _, not {batch_id!r}.")
     if not partition_by:
-        rows.drop(BATCH_ID).write.parquet(f"{folder}/{BATCH_ID}={batch_id}", mode="overwrite")
+        rows.drop(BATCH_ID).write.parquet(batch_folder(folder, batch_id), mode="overwrite")
         return
     writer = rows.withColumn(BATCH_ID, F.lit(batch_id)).write.partitionBy(*partition_by, BATCH_ID)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
@@ -50,9 +55,16 @@ def read_days(
     spark: SparkSession, folder: str, schema: StructType | str, days: Iterable[date]
 ) -> DataFrame:
     """The rows of some days, with their ``batch_id``. The files of other days are not listed."""
-    names = sorted({f"{_DAY}={day}" for day in days}.intersection(list_names(spark, folder)))
+    return read_partitions(spark, folder, schema, _DAY, days)
+
+
+def read_partitions(
+    spark: SparkSession, folder: str, schema: StructType | str, column: str, values: Iterable
+) -> DataFrame:
+    """The same for some values of any ``column`` that the batches were written below."""
+    names = sorted({f"{column}={value}" for value in values} & set(list_names(spark, folder)))
     columns = _with_batch_id(schema)
-    reader = spark.read.schema(columns).option("basePath", folder)
+    reader = spark.read.schema(columns).options(**({"basePath": folder} if names else {}))
     return reader.parquet(*(f"{folder}/{name}" for name in names)).select(columns.names)
 
 

@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from auditlake.functions.expressions import quote_name, quote_text
+from auditlake.functions.keys import percent_decode
 from auditlake.sources.filesystem import qualified
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONS_PER_STATEMENT = 500
+
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder of a catalog table."""
-    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    description = _describe(spark, name)
     if "location" not in description:
         raise ValueError(f"{name} is not a table over a folder.")
     return qualified(spark, description["location"])
 
 
+def notes_folder(spark: SparkSession, name: str) -> str:
+    """A folder for what jobs note about the table ``name``. It lies in the table's database."""
+    database, _, table = name.rpartition(".")
+    location = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{location}/{table.lower()}.notes"
+
+
 def ensure_table(
     spark: SparkSession,
     name: str,
@@ -66,7 +80,7 @@ def publish_parquet(spark: SparkSession, name: str, folder: str) -> None:
     """Create or update a table over any Parquet files, with the columns of all of them.
 
     A column that a file lacks reads as null there. One that has two types is an error; batches
-    that may disagree like that need ``plans.crawl.crawl_parquet_folder``.
+    that may disagree like that need ``plans.parquet_crawl``.
     """
     merged = spark.read.parquet(folder, mergeSchema=True)
     subfolders = merged.inputFiles()[0].split("/")[:-1]
@@ -84,17 +98,66 @@ def add_partitions(spark: SparkSession, name: str, column: str, values: Iterable
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
 
 
-def add_partition_at(spark: SparkSession, name: str, column: str, value: str, folder: str) -> None:
-    """Make a folder of any name a partition of a table."""
-    spec = f"PARTITION ({quote_name(column)} = {quote_text(value)})"
-    location = quote_text(qualified(spark, folder))
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION {location}")
+def set_partitions(name: str, wanted: DataFrame) -> None:
+    """Give an external table exactly these partitions. No file is touched.
 
-
-def partition_values(spark: SparkSession, name: str) -> list[str]:
-    """The partitions of a table that has one partition column."""
-    specs = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    return [unquote(spec.partition("=")[2]) for (spec,) in specs]
+    ``wanted`` has the partition columns, in order, and each one's ``path`` inside the table's
+    folder. It is compared with the catalog on the cluster, and only the differences are fetched.
+    """
+    spark, columns = wanted.sparkSession, [column for column in wanted.columns if column != "path"]
+    folder = table_location(spark, name)
+    if not _is_external(spark, name):
+        raise ValueError(f"Table {name} owns its files, and would lose them with a partition.")
+    values = [F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)) for c in columns]
+    known = F.transform(
+        F.split("partition", "/"), lambda part: percent_decode(F.substring_index(part, "=", -1))
+    )
+    present = spark.sql(f"SHOW PARTITIONS {name}").select(known.alias("values"), "partition")
+    differences = (
+        wanted.select(F.array(*values).alias("values"), "path")
+        .join(present, "values", "full")
+        .where("path IS NULL OR partition IS NULL")
+    )
+    for rows in batched(differences.toLocalIterator(), _PARTITIONS_PER_STATEMENT):
+        added, gone = [], []
+        for row in rows:
+            pairs = (f"{quote_name(c)} = {quote_text(v)}" for c, v in zip(columns, row["values"]))
+            spec = f"PARTITION ({', '.join(pairs)})"
+            if row.path is None:
+                gone.append(spec)
+            else:
+                location = folder if row.path == "." else f"{folder}/{row.path}"
+                added.append(f"{spec} LOCATION {quote_text(location)}")
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+        if gone:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
+
+
+def forget_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Take a table out of the catalog, if it is an external one over ``folder``. Its files stay."""
+    if _is_external(spark, name) and table_location(spark, name) == qualified(spark, folder):
+        spark.sql(f"DROP TABLE {name}")
+
+
+def replace_rows(name: str, rows: DataFrame) -> None:
+    """Create a small table or switch it to new rows, which are first written to a new folder."""
+    spark = rows.sparkSession
+    folder = f"{notes_folder(spark, name)}/{table_version(spark, name) + 1}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(folder)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_text(folder)}")
+    ensure_table(spark, name, folder, rows.schema.fields)
+
+
+def table_version(spark: SparkSession, name: str) -> int:
+    """How often ``replace_rows`` has written the table."""
+    if not spark.catalog.tableExists(name):
+        return 0
+    notes, _, version = table_location(spark, name).rpartition("/")
+    if notes != qualified(spark, notes_folder(spark, name)):
+        raise ValueError(f"Table {name} exists, and belongs to another job.")
+    return int(version.partition("-")[0])
 
 
 def tables_like(spark: SparkSession, prefix: str) -> list[str]:
@@ -121,6 +184,14 @@ def set_column_comment(spark: SparkSession, name: str, column: str, comment: str
         spark.sql(f"ALTER TABLE {name} ALTER {quote_name(column)} COMMENT {quote_text(comment)}")
 
 
+def _describe(spark: SparkSession, name: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+
+
+def _is_external(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.getTable(name).tableType == "EXTERNAL"
+
+
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(
         f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in fields

@@ -21,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def literal_path(path: str) -> str:
+    """``path`` for a reader that would take some of its characters for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)
@@ -56,11 +61,14 @@ class VersionLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self._literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+
+    def has(self, version: int) -> bool:
+        """Whether this version was written. The folder is not listed for that."""
+        return exists(self._spark, self._path(version))
 
     def latest(self) -> tuple[int, Any]:
         """The newest version and its document; ``(-1, None)`` for an empty log."""
-        filesystem, pattern = _resolve(self._spark, f"{self._literal_folder}/[0-9]*.json")
+        filesystem, pattern = _resolve(self._spark, f"{literal_path(self._folder)}/[0-9]*.json")
         in_order = filesystem.globStatus(pattern)
         if not in_order:
             return -1, None
@@ -74,7 +82,7 @@ class VersionLog:
     def add(self, version: int, document: Any) -> None:
         """Write a version that does not exist yet."""
         filesystem, draft = _resolve(self._spark, f"{self._folder}/.{uuid.uuid4().hex}.draft")
-        _, final = _resolve(self._spark, f"{self._folder}/{version:012d}.json")
+        _, final = _resolve(self._spark, self._path(version))
         stream = filesystem.create(draft, False)
         try:
             stream.write(json.dumps(document).encode("ascii"))
@@ -82,3 +90,6 @@ class VersionLog:
             stream.close()
         if filesystem.exists(final) or not filesystem.rename(draft, final):
             raise FileExistsError(f"Another job wrote version {version} of {self._folder}.")
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:012d}.json"

@@ -9,28 +9,30 @@ from __future__ import annotations
 
 import errno
 import gzip
+import hashlib
+import json
 import math
 import re
 import sys
 import uuid
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from itertools import batched, chain
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from auditlake.sources.filesystem import qualified
-from auditlake.workspace import checkpointed, measured
+from auditlake.workspace import checkpointed, concurrently, measured
 
 _BYTES_PER_BATCH = 8 << 20
 _REQUESTS_PER_TASK = 4
@@ -46,22 +48,31 @@ _NO_SUCH_PATH = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 _LISTING = "object_key string, size bigint, delivered_at timestamp_ntz, folder string"
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+def list_objects(
+    spark: SparkSession,
+    root: str,
+    prefix: str = "",
+    skip_hidden: bool = False,
+    keys_per_descent: int = 10_000,
+) -> DataFrame:
     """The objects under ``root`` whose key starts with ``prefix``, at any depth, listed at once.
 
     Columns: ``object_key``, ``size`` and ``delivered_at``, the time of the last change. A task
     descends only so far into a folder and hands the rest to the next pass, so that a huge subtree
-    is listed by the whole cluster and a small bucket in one go.
+    is listed by the whole cluster and a small bucket in one go. ``skip_hidden`` leaves out what
+    Spark's readers do: files and folders whose names start with ``_`` or a dot.
     """
     store = ObjectStore(qualified(spark, root))
     schema = to_arrow_schema(StructType.fromDDL(_LISTING))
+    hidden = ("_", ".") if skip_hidden else ()
 
     def descend(top: str) -> Iterator[dict]:
-        folders, n_opened = deque([top]), 0
-        while folders and n_opened < _FOLDERS_PER_DESCENT:
+        folders, n_opened, n_keys = deque([top]), 0, 0
+        while folders and n_opened < _FOLDERS_PER_DESCENT and n_keys < keys_per_descent:
             n_opened += 1
             for key, info in store.entries(folders.popleft()):
-                if not key.startswith(prefix):
+                n_keys += 1
+                if not key.startswith(prefix) or info.base_name.startswith(hidden):
                     continue
                 if info.is_file:
                     yield {"object_key": key, "size": info.size, "delivered_at": info.mtime}
@@ -85,6 +96,53 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return reduce(DataFrame.union, listed)
 
 
+def list_buckets(
+    spark: SparkSession, buckets: str, names: Sequence[str], prefix: str = ""
+) -> DataFrame:
+    """``list_objects`` for each ``bucket`` of these names, found like ``s3a://{bucket}``."""
+    root_of = _roots(spark, buckets)
+
+    def listed(name: str) -> DataFrame:
+        return list_objects(spark, root_of(name), prefix).withColumn("bucket", F.lit(name))
+
+    nothing = spark.createDataFrame([], f"bucket string, {_LISTING}").drop("folder").limit(0)
+    return reduce(DataFrame.unionByName, concurrently(spark, listed, sorted(set(names))), nothing)
+
+
+def files_in(root: Column, folder: Column) -> Column:
+    """The keys of the objects directly in a ``folder`` under a qualified ``root``.
+
+    Unlike ``list_objects``, this is an expression, so Spark applies filters before it.
+    """
+
+    def listed(roots: pa.Array, folders: pa.Array) -> pa.Array:
+        store_of = cache(ObjectStore)
+        keys = [
+            [key for key, info in store_of(root).entries(f"{folder}/") if info.is_file]
+            for root, folder in zip(roots.to_pylist(), folders.to_pylist())
+        ]
+        return pa.array(keys, pa.list_(pa.string()))
+
+    return F.arrow_udf(listed, "array<string>")(root, folder)
+
+
+def text_at(root: Column, key: Column) -> Column:
+    """The ``body`` that ``fetch_texts`` gives, as an expression like ``files_in``."""
+
+    def fetched(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        store_of = cache(ObjectStore)
+
+        def fetch(root: str, key: str) -> tuple[str | None]:
+            return (_text_of(store_of(root).get(key)),)
+
+        with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
+            for columns in batches:
+                for results in _in_batches(_a_few_ahead(pool, fetch, columns)):
+                    yield pa.array([text for (text,) in results], pa.string())
+
+    return F.arrow_udf(fetched, "string")(root, key)
+
+
 def balanced(listing: DataFrame) -> DataFrame:
     """Deal a listing out in tasks with about equally much to download."""
     work = listing.agg(F.sum(F.col("size") + _REQUEST_COST_BYTES)).first()[0] or 0
@@ -104,16 +162,26 @@ def fetch_texts(keys: DataFrame, root: str) -> DataFrame:
         content = store.get(key)
         return content is not None, _text_of(content)
 
-    return _per_object(keys, fetch, ["object_key"], "found boolean, body string")
+    return per_object(keys, fetch, ["object_key"], "found boolean, body string")
 
 
-def decompress(objects: DataFrame) -> DataFrame:
+def decompress(objects: DataFrame, report: str | None = None) -> DataFrame:
     """Replace the gzip bytes in ``content`` by their text, ``body``.
 
     ``body`` is null unless the data is complete, has right checksums and is valid UTF-8. Several
-    gzip members make one text, and no bytes make an empty one.
+    gzip members make one text, and no bytes make an empty one. With ``report``, the task that meets
+    a damaged object also leaves a JSON file with its ``object_key`` in that folder.
     """
-    return _per_object(objects, lambda content: (_text_of(content),), ["content"], "body string")
+    store = report and ObjectStore(qualified(objects.sparkSession, report))
+
+    def unpack(key: str, content: bytes | None) -> tuple[str | None]:
+        text = _text_of(content)
+        if text is None and store:
+            note = json.dumps({"object_key": key}).encode()
+            store.put(f"{hashlib.sha256(note).hexdigest()}.json", note)
+        return (text,)
+
+    return per_object(objects, unpack, ["object_key", "content"], "body string")
 
 
 def store_objects(
@@ -137,18 +205,24 @@ def store_objects(
         return (len(data),)
 
     binary = objects.withColumn("content", F.col("content").cast("binary"))
-    return _per_object(binary, put, ["path", "content"], "stored_bytes bigint")
+    return per_object(binary, put, ["path", "content"], "stored_bytes bigint")
 
 
-def fetch_from_buckets(objects: DataFrame, buckets: str) -> DataFrame:
-    """``fetch_texts`` for each ``path`` in its ``bucket``, found like ``s3a://{bucket}``."""
+def fetch_from_buckets(
+    objects: DataFrame, buckets: str, paths: Sequence[str] = ("path",)
+) -> DataFrame:
+    """``fetch_texts`` in each row's ``bucket``, found like ``s3a://{bucket}``.
+
+    ``paths`` are the columns that may have the object's key; the first that names one counts.
+    """
     store_of = _stores(objects.sparkSession, buckets)
 
-    def fetch(bucket: str, path: str) -> tuple[bool, str | None]:
-        content = store_of(bucket).get(path)
+    def fetch(bucket: str, *keys: str) -> tuple[bool, str | None]:
+        contents = map(store_of(bucket).get, dict.fromkeys(keys))
+        content = next((content for content in contents if content is not None), None)
         return content is not None, _text_of(content)
 
-    return _per_object(objects, fetch, ["bucket", "path"], "found boolean, body string")
+    return per_object(objects, fetch, ["bucket", *paths], "found boolean, body string")
 
 
 def store_in_buckets(objects: DataFrame, buckets: str, compress: bool = True) -> DataFrame:
@@ -161,21 +235,28 @@ def store_in_buckets(objects: DataFrame, buckets: str, compress: bool = True) ->
         return (len(data),)
 
     binary = objects.withColumn("content", F.col("content").cast("binary"))
-    return _per_object(binary, put, ["bucket", "path", "content"], "stored_bytes bigint")
+    return per_object(binary, put, ["bucket", "path", "content"], "stored_bytes bigint")
 
 
-def _stores(spark: SparkSession, buckets: str) -> Callable[[str], ObjectStore]:
+def _roots(spark: SparkSession, buckets: str) -> Callable[[str], str]:
     start, found, end = buckets.partition("{bucket}")
     if not found:
         raise ValueError(f"{buckets!r} must hold {{bucket}} in place of a bucket's name.")
     start = start if ":" in start else qualified(spark, f"{start}~").removesuffix("~")
-    opened: dict[str, ObjectStore] = {}
+
+    def root_of(bucket: str) -> str:
+        # The name comes from a message, so it must not lead to another folder.
+        return start + (quote(bucket, safe="") if bucket.strip(".") else f"%00{bucket}") + end
+
+    return root_of
+
+
+def _stores(spark: SparkSession, buckets: str) -> Callable[[str], ObjectStore]:
+    root_of, opened = _roots(spark, buckets), {}
 
     def store_of(bucket: str) -> ObjectStore:
         if bucket not in opened:
-            # The name comes from a message, so it must not lead to another folder.
-            name = quote(bucket, safe="") if bucket.strip(".") else f"%00{bucket}"
-            opened[bucket] = ObjectStore(start + name + end)
+            opened[bucket] = ObjectStore(root_of(bucket))
         return opened[bucket]
 
     return store_of
@@ -194,7 +275,7 @@ def _text_of(content: bytes | None) -> str | None:
         return None
 
 
-def _per_object(
+def per_object(
     frame: DataFrame, work: Callable[..., tuple], inputs: list[str], outputs: str
 ) -> DataFrame:
     """Add the ``outputs`` of ``work`` to the rows, in batches by bytes, and drop ``content``."""
@@ -211,22 +292,30 @@ def _per_object(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for batch in batches:
-                requests = zip(*(batch[name].to_pylist() for name in inputs))
-                rows, results, n_bytes = batch.select(kept_names), [], 0
-                for result in _a_few_ahead(pool, work, requests):
-                    results.append(result)
-                    n_bytes += sum(len(value) for value in result if isinstance(value, str))
-                    if n_bytes >= _BYTES_PER_BATCH or len(results) == len(rows):
-                        yield with_results(rows[: len(results)], results)
-                        rows, results, n_bytes = rows[len(results) :], [], 0
+                rows, columns = batch.select(kept_names), [batch[name] for name in inputs]
+                for results in _in_batches(_a_few_ahead(pool, work, columns)):
+                    yield with_results(rows[: len(results)], results)
+                    rows = rows[len(results) :]
 
     return frame.mapInArrow(run, StructType(kept + added.fields))
 
 
-def _a_few_ahead(pool: ThreadPoolExecutor, work: Callable, requests: Iterator[tuple]) -> Iterator:
-    """The results in order, with no more of them held than the pool has threads."""
+def _in_batches(results: Iterator[tuple]) -> Iterator[list[tuple]]:
+    batch, n_bytes = [], 0
+    for result in results:
+        batch.append(result)
+        n_bytes += sum(len(value) for value in result if isinstance(value, str))
+        if n_bytes >= _BYTES_PER_BATCH:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch
+
+
+def _a_few_ahead(pool: ThreadPoolExecutor, work: Callable, columns: Sequence[pa.Array]) -> Iterator:
+    """The result for each row, in order, with no more of them held than the pool has threads."""
     running: deque = deque()
-    for request in requests:
+    for request in zip(*(column.to_pylist() for column in columns)):
         running.append(pool.submit(work, *request))
         if len(running) == _REQUESTS_PER_TASK:
             yield running.popleft().result()
@@ -265,6 +354,10 @@ class ObjectStore:
             path = info.path.removeprefix(self._root)
             yield _as_key(path) if self._is_local else path, info
 
+    def open(self, key: str) -> pa.NativeFile:
+        """An object that is known to exist, for reading parts of it."""
+        return self._filesystem.open_input_file(self._path(key))
+
     def get(self, key: str) -> bytes | None:
         if (path := self._path(key)) is None:
             return None

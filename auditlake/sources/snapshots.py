@@ -21,7 +21,7 @@ class SnapshotTable:
 
     Plain Parquet has no transactions. An update therefore goes to a new folder, and a small
     manifest, written last, says which folder holds each partition. A stopped update leaves the
-    last version readable, and no file is ever replaced or removed.
+    last version readable, and no update replaces or removes a file.
 
     With ``day_of``, rows are partitioned by the date of that column, and an update can rewrite
     just the days that it touches.
@@ -98,6 +98,20 @@ class SnapshotTable:
         updates = (name for name in list_names(self.spark, self.folder) if name.startswith("v"))
         return [f"{self.folder}/{name}" for name in updates if name not in in_use]
 
+    def read_superseded(self) -> DataFrame:
+        """The rows in all files of the folder that the current version does not read."""
+        _, manifest = self._manifests.latest()
+        updates = [name for name in list_names(self.spark, self.folder) if name.startswith("v")]
+        partitions = {
+            f"{update}/{name}"
+            for update in updates
+            for name in list_names(self.spark, f"{self.folder}/{update}")
+            if "=" in name
+        }
+        unused = sorted(partitions.difference(manifest["partitions"].values()))
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        return reader.parquet(*(f"{self.folder}/{path}" for path in unused))
+
     def _partition_label(self) -> Column:
         if not self._day_of:
             return F.lit(_NO_DAY)

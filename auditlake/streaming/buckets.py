@@ -1,24 +1,34 @@
 """Clean the log objects of several buckets on arrival, also when an object is stored again.
 
 Each flat file goes to the bucket that its object came from. A journal records every version with
-its verdict, and is all that conversion needs to find new and replaced flat files: no bucket is
-ever listed.
+its verdict, by range of keys, so that a micro-batch reads only the ranges of its own objects. Each
+micro-batch also lists the flat files that it wrote. Conversion reads on from the last such list
+that it has seen: no bucket is ever listed, and a run with nothing new starts no Spark job.
 """
 
 from __future__ import annotations
 
+from itertools import count, takewhile
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.functions.expressions import split_lines
-from auditlake.functions.keys import FLAT_PREFIX, flat_file_name
+from auditlake.functions.keys import FLAT_PREFIX, flat_file_path, key_range
 from auditlake.operators.envelopes import OK, Cleaning, check_files
 from auditlake.operators.relational import with_row_key
-from auditlake.plans.flat_table import SOURCE_FILE, FlatTable
-from auditlake.plans.incremental import MAX_FILES_PER_BATCH, convert_changes
-from auditlake.sources.batches import BATCH_ID, read_batches, write_batch
-from auditlake.sources.filesystem import make_folder
+from auditlake.plans.flat_table import FlatTable
+from auditlake.plans.incremental import MAX_FILES_PER_BATCH, SOURCE_FILE, convert_lines
+from auditlake.plans.progress import RANGE
+from auditlake.sources.batches import (
+    BATCH_ID,
+    batch_folder,
+    read_batches,
+    read_partitions,
+    write_batch,
+)
+from auditlake.sources.filesystem import VersionLog, make_folder
 from auditlake.sources.flat_files import flat_content, readable_body
 from auditlake.sources.logs import only_logs
 from auditlake.sources.notices import parse_versioned_notices
@@ -26,15 +36,14 @@ from auditlake.sources.objects import fetch_from_buckets, store_in_buckets
 from auditlake.streaming.runner import batch_name, for_each_batch
 from auditlake.workspace import cached
 
-# How a store names one version of an object. A notice without a version means the current one.
+# How a store may expose one version of an object. Where it does not, or where a notice names no
+# version, the object is fetched as it stands.
 VERSION_SUFFIX = "?versionId="
 
 _OBJECT = ["bucket", "object_key"]
 _VERSION = [*_OBJECT, "version_id", "stored_at"]
-_JOURNAL = (
-    "bucket string, object_key string, version_id string, stored_at timestamp_ntz, "
-    "status string, bad_line_no int, n_records bigint"
-)
+_WRITTEN = "bucket string, object_key string, version_id string, stored_at timestamp_ntz"
+_JOURNAL = f"{_WRITTEN}, status string, bad_line_no int, n_records bigint"
 
 
 def clean_announced_versions(
@@ -52,22 +61,25 @@ def clean_announced_versions(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
+        spark, batch_id = batch.sparkSession, batch_name(number)
         named = batch.distinct().repartition(spark.sparkContext.defaultParallelism)
         named = named.withColumn("path", F.concat_ws(VERSION_SUFFIX, "object_key", "version_id"))
-        checked = check_files(fetch_from_buckets(named, buckets), cleaning)
+        checked = check_files(fetch_from_buckets(named, buckets, ["path", "object_key"]), cleaning)
         status = F.when(F.col("found"), F.col("status")).otherwise("missing").alias("status")
-        verdict = [*_VERSION, status, "bad_line_no", "n_records"]
+        verdict = [*_VERSION, status, "bad_line_no", "n_records", _key_range()]
         with cached(checked.select(*verdict, "records")) as versions:
-            earlier = journal(spark, folder).where(F.col(BATCH_ID) < batch_name(number))
-            rivals = earlier.join(versions, _OBJECT, "semi").select(*_VERSION, "status")
+            ranges = [row[RANGE] for row in versions.select(RANGE).distinct().collect()]
+            earlier = read_partitions(spark, f"{folder}/journal", _JOURNAL, RANGE, ranges)
+            rivals = earlier.where(F.col(BATCH_ID) < batch_id).join(versions, _OBJECT, "semi")
             contenders = versions.unionByName(rivals, allowMissingColumns=True)
-            newest = _last_accepted(contenders, "records")
-            files = newest.where(F.col("records").isNotNull()).select(
-                "bucket", _flat_path(), flat_content(F.col("records")).alias("content")
-            )
-            store_in_buckets(files, buckets).write.save(format="noop", mode="append")
-            write_batch(versions.drop("records"), f"{folder}/journal", batch_name(number))
+            newest = _last_accepted(contenders, "records").where(F.col("records").isNotNull())
+            content = flat_content(F.col("records")).alias("content")
+            written = store_in_buckets(newest.select(*_VERSION, _flat_path(), content), buckets)
+            write_batch(written.drop("path"), f"{folder}/written", batch_id)
+            verdicts = versions.drop("records").hint("rebalance", RANGE)
+            write_batch(verdicts, f"{folder}/journal", batch_id, [RANGE])
+        if not (completed := _completed_batches(spark, folder)).has(number):
+            completed.add(number, {})
 
     announced = only_logs(parse_versioned_notices(notices), cleaning.keys).select(*_VERSION)
     announced = announced.where(F.col("bucket").isNotNull())
@@ -77,7 +89,7 @@ def clean_announced_versions(
 def journal(spark: SparkSession, folder: str) -> DataFrame:
     """Every announced version with its ``status``: ``ok``, ``missing`` or why it was rejected."""
     make_folder(spark, f"{folder}/journal")
-    return read_batches(spark, f"{folder}/journal", _JOURNAL)
+    return read_batches(spark, f"{folder}/journal", _JOURNAL).drop(RANGE)
 
 
 def convert_journalled_files(
@@ -89,11 +101,20 @@ def convert_journalled_files(
 ) -> int:
     """Bring ``table`` up to date with the flat files that the journal in ``folder`` tells of.
 
-    See ``plans.incremental.convert_changes``. Rows carry their object and its ``version_id``.
+    See ``plans.incremental.Conversion``. Rows carry their object and its ``version_id``.
     """
-    files = _last_accepted(journal(table.spark, folder)).select(
+    spark = table.spark
+    seen = VersionLog(spark, f"{table.folder}/_progress/journal")
+    numbers = list(takewhile(_completed_batches(spark, folder).has, count(seen.latest()[0] + 1)))
+    if not numbers and table.exists() and (name is None or spark.catalog.tableExists(name)):
+        return 0
+    lists = [batch_folder(f"{folder}/written", batch_name(number)) for number in numbers]
+    written = spark.read.schema(f"{_WRITTEN}, stored_bytes bigint").parquet(*lists)
+    files = _last_accepted(written.withColumn("status", F.lit(OK)), "stored_bytes").select(
         F.concat_ws("/", F.url_encode("bucket"), "object_key").alias(SOURCE_FILE),
         F.concat_ws(" ", "stored_at", "version_id").alias("stamp"),
+        F.col("stored_bytes").alias("size"),
+        _key_range(),
         *_OBJECT,
         "version_id",
     )
@@ -104,7 +125,18 @@ def convert_journalled_files(
         lines = fetched.select(SOURCE_FILE, *_OBJECT, "version_id", records)
         return with_row_key(lines, SOURCE_FILE, "record_no")
 
-    return convert_changes(files, lines_of, table, name, max_files_per_batch)
+    n_converted = convert_lines(files, lines_of, table, name, max_files_per_batch)
+    if numbers:
+        seen.add(numbers[-1], {})
+    return n_converted
+
+
+def _completed_batches(spark: SparkSession, folder: str) -> VersionLog:
+    return VersionLog(spark, f"{folder}/written/_completed")
+
+
+def _key_range() -> Column:
+    return key_range(F.col("object_key")).alias(RANGE)
 
 
 def _last_accepted(versions: DataFrame, *carried: str) -> DataFrame:
@@ -116,4 +148,4 @@ def _last_accepted(versions: DataFrame, *carried: str) -> DataFrame:
 
 
 def _flat_path() -> Column:
-    return F.concat(F.lit(FLAT_PREFIX), flat_file_name(F.col("object_key"))).alias("path")
+    return F.concat(F.lit(FLAT_PREFIX), flat_file_path(F.col("object_key"))).alias("path")

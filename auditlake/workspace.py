@@ -53,6 +53,12 @@ def scratch_database(spark: SparkSession) -> str:
     return name
 
 
+def n_tasks(spark: SparkSession) -> int:
+    """Into how many tasks to deal rows that are few in bytes but each stand for much work."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, n_partitions)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now, for a result that several later steps read."""
     shared_folder(frame.sparkSession)

@@ -1,5 +1,21 @@
 """Fixtures for all tests."""
 
-from tests.support.fixtures import given_tables, made_up_tables, spark, tables, wide_tables
+from tests.support.fixtures import (
+    crowded_tables,
+    given_tables,
+    made_up_tables,
+    name,
+    spark,
+    tables,
+    wide_tables,
+)
 
-__all__ = ["given_tables", "made_up_tables", "spark", "tables", "wide_tables"]
+__all__ = [
+    "crowded_tables",
+    "given_tables",
+    "made_up_tables",
+    "name",
+    "spark",
+    "tables",
+    "wide_tables",
+]

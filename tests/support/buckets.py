@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import gzip
 import json
+import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 PREFIX = "AuditLogs/000011110000/Trail/"
@@ -29,7 +32,8 @@ def read_records(folder: Path) -> dict[str, list[dict]]:
     """The records of each flat file, by file name."""
     return {
         file.name: [json.loads(line) for line in gzip.decompress(file.read_bytes()).splitlines()]
-        for file in folder.iterdir()
+        for file in folder.rglob("*")
+        if file.is_file()
     }
 
 
@@ -51,3 +55,24 @@ def filled(frame, *ignored: str) -> list[dict]:
         }
         for row in sorted(frame.collect(), key=lambda row: row["_row_key"])
     ]
+
+
+def files_in(folder: Path, pattern: str = "*") -> dict[Path, int]:
+    """When each file under the folder was last written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob(pattern) if file.is_file()}
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill files with zeros for a while, under their old sizes and times: nothing may open them."""
+    saved = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert saved
+
+    def write_all(contents: Iterable[bytes]) -> None:
+        for (file, (_, time)), content in zip(saved.items(), contents):
+            file.write_bytes(content)
+            os.utime(file, ns=(time, time))
+
+    write_all(bytes(len(content)) for content, _ in saved.values())
+    yield
+    write_all(content for content, _ in saved.values())

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from auditlake.session import build_session
+from auditlake.workspace import scratch_database
 from tests.support import made_up
 
 
@@ -70,6 +71,31 @@ def wide_tables(tmp_path_factory) -> str:
         2: [{"tags": {"t0": "other kind", "t5": 5, "t1": {}}, "deep": deep, "l": [{"m": deep}]}],
         4: [{"apiVersion": 2, "tlsDetails": {"tlsVersion": "v"}, "tags": {"new": 1}}],
     }
+    return write_flat_lines(tmp_path_factory.mktemp("wide"), days)
+
+
+@pytest.fixture(scope="session")
+def crowded_tables(tmp_path_factory) -> str:
+    """Made-up logs whose 4,200 fields lie in three large objects, and a later ordinary field."""
+
+    def keys(start: str, count: int) -> dict:
+        return {f"{start}{n}": n for n in range(count)}
+
+    request = {"tags": keys("t", 2100), "mixed": 1, "items": [7], **keys("q", 300)}
+    first = {"eventName": "Put", "requestParameters": request, "responseElements": keys("r", 1800)}
+    second = {"eventName": "Get", "requestParameters": {"mixed": "one", "tags": {"t0": [[8], {}]}}}
+    later = {"eventName": "Get", "eventSource": "s", "tlsDetails": {"tlsVersion": "1.3"}}
+    return write_flat_lines(tmp_path_factory.mktemp("crowded"), {1: [first, second], 4: [later]})
+
+
+@pytest.fixture
+def name(spark) -> str:
+    """An unused name for a catalog table."""
+    return f"{scratch_database(spark)}.trail"
+
+
+def write_flat_lines(folder: Path, days: dict[int, list[dict]]) -> str:
+    """Store the records of some days in April as the folder's table ``flat_lines``."""
     lines = [
         (f"flatfiles/{day}", line_no, datetime(2024, 4, day), json.dumps(record))
         for day, records in days.items()
@@ -77,7 +103,6 @@ def wide_tables(tmp_path_factory) -> str:
     ]
     keys, line_numbers, times, texts = zip(*lines)
     columns = {"flat_key": keys, "line_no": pa.array(line_numbers, pa.int32())}
-    folder = tmp_path_factory.mktemp("wide")
     table = pa.table({**columns, "written_at": times, "line": texts})
     pq.write_table(table, folder / "flat_lines.parquet")
     return str(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 import re
 import unicodedata
@@ -242,3 +243,58 @@ def grouped(pairs: Iterable[tuple]) -> dict:
     for key, value in pairs:
         groups[key].append(value)
     return groups
+
+
+def type_of(values: list) -> str:
+    """A description of all these values together, like ``choice<long,struct<a:null>>``."""
+    alternatives = []
+    for name, alike in sorted(grouped((kind(v), v) for v in values if v is not None).items()):
+        if name == "array":
+            name = f"array<{type_of([element for array in alike for element in array])}>"
+        elif name == "struct":
+            members = sorted(grouped(member for value in alike for member in value.items()).items())
+            name = f"struct<{','.join(f'{key}:{type_of(found)}' for key, found in members)}>"
+        alternatives.append(name)
+    text = ",".join(alternatives) or "null"
+    return f"choice<{text}>" if len(alternatives) > 1 else text
+
+
+def total(values: list) -> float | None:
+    """The sum of numbers, the length of strings or the count of true; None for arrays."""
+
+    def amount(value: object) -> float:
+        if isinstance(value, Number):
+            return int(value.text) if value.kind == "long" else float(value.text)
+        return len(value) if isinstance(value, str) else value
+
+    return None if isinstance(values[0], list) else float(sum(map(amount, values)))
+
+
+def pseudonymous(records: list[dict], key_names: list[str], secret: str) -> list[tuple[int, dict]]:
+    """Each record's number of replacements, and the record with its pseudonyms."""
+    names, replaced = set(map(ascii_lower, key_names)), []
+    sensitive = {
+        value
+        for steps, value in nodes(records)
+        if ascii_lower(str(steps[-1])) in names and isinstance(value, str) and value
+    }
+
+    def hidden(text: str) -> str:
+        if text not in sensitive:
+            return text
+        replaced.append(text)
+        return hashlib.sha256((secret + text).encode()).hexdigest()
+
+    def copy(value: object) -> object:
+        if isinstance(value, dict):
+            return {key: copy(member) for key, member in value.items()}
+        if isinstance(value, str):
+            pieces = "(?s).+" if value in sensitive else '[^ /"]+'
+            return re.sub(pieces, lambda piece: hidden(piece[0]), value)
+        return list(map(copy, value)) if isinstance(value, list) else value
+
+    results = []
+    for record in map(copy, records):
+        results.append((len(replaced), record))
+        replaced.clear()
+    return results

@@ -14,23 +14,27 @@ from auditlake.plans import convert, crawl, foreign_parquet, normalize
 from auditlake.plans.flat_sql import query_flat_files
 from auditlake.plans.flat_table import FlatTable
 from auditlake.plans.retention import apply_retention
+from auditlake.sources import catalog
 from auditlake.sources.objects import fetch_texts, list_objects, store_objects
 from auditlake.sources.snapshots import SnapshotTable
-from auditlake.streaming.buckets import VERSION_SUFFIX, journal
-from auditlake.workspace import scratch_database
-from tests.support.buckets import PREFIX, envelope, put, put_flat_file, read_records
+from auditlake.streaming.buckets import (
+    VERSION_SUFFIX,
+    clean_announced_versions,
+    convert_journalled_files,
+    journal,
+)
+from tests.support.buckets import (
+    PREFIX,
+    envelope,
+    files_in,
+    put,
+    put_flat_file,
+    read_records,
+    unreadable,
+)
 from tests.support.compare import rows_of
 
 
-@pytest.fixture
-def name(spark):
-    return f"{scratch_database(spark)}.trail"
-
-
-def files_in(folder):
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
-
-
 def test_a_file_that_goes_bad_leaves_no_records(spark, tmp_path):
     bucket, lake = tmp_path / "bucket", tmp_path / "lake"
     for body, expected in ((envelope({"a": 1}), [{"a": 1}]), ("{", []), (envelope({}), [{}])):
@@ -49,7 +53,7 @@ def test_table_and_quarantine_agree_after_repairs_in_any_batches(spark, tmp_path
 
     for n in range(3):
         put(bucket, f"{PREFIX}{n}", envelope({"n": n}) if n else "{")
-    assert run(1 << 30) == run(70) == ([1, 2], [(PREFIX + "0",)])
+    assert run(70) == run(1 << 30) == ([1, 2], [(PREFIX + "0",)])
     assert len(FlatTable(spark, str(lake / "parquettrails")).batches()) > 1
     before = files_in(lake)
     assert run(70)[0] == [1, 2] and files_in(lake) == before
@@ -114,7 +118,7 @@ def test_rewritten_objects_replace_their_rows(spark, tmp_path, name):
 
 
 def test_flat_files_answer_typed_sql(spark, tmp_path, name):
-    tags = {f"t{n}": n for n in range(2100)} | {"deep": {"k": "v"}}
+    tags = {f"t{n}": n for n in range(5100)} | {"deep": {"k": "v"}}
     records = [{"eventName": "Get", "n": 1, "l": [{"k": 2}]}, {"eventname": 1.5, "n": "1"}]
     put_flat_file(tmp_path, "f", *records, {"tags": tags})
     put(tmp_path, "g.gz", "[]\n{} x\n")
@@ -137,11 +141,8 @@ def test_foreign_batches_are_united_and_only_new_ones_are_read(spark, tmp_path,
     foreign_parquet.crawl_foreign_folder(spark, str(tmp_path), name)
     write("day 2", ID=["b"], size=[1.5], ip=[{"address": "y"}])
     write("3", id=["c"], size=[3], ip=["z"])
-    content = (old := tmp_path / "day=1" / "part.parquet").read_bytes()
-    old.write_bytes(b"unreadable while the second crawl runs")
-    foreign_parquet.crawl_foreign_folder(spark, str(tmp_path), name)
-    old.write_bytes(content)
-    spark.catalog.refreshTable(name)
+    with unreadable([tmp_path / "day=1" / "part.parquet"]):
+        foreign_parquet.crawl_foreign_folder(spark, str(tmp_path), name)
 
     rows = [{k: v for k, v in row.asDict().items() if v} for row in spark.table(name).collect()]
     assert sorted(rows, key=lambda row: row["_batch"]) == [
@@ -167,3 +168,63 @@ def test_retention_survives_a_stop_and_leaves_other_days_alone(spark, tmp_path,
     assert sorted(rows_of(table.read())) == rows[2:] and table.version == 1
     assert rows_of(spark.read.parquet(archive).drop("batch_id")) == rows[:2]
     assert len(list((tmp_path / "t").glob("v1-*/partition_day=*"))) == 1
+    anywhere = spark.read.parquet(str(tmp_path / "t"), recursiveFileLookup=True)
+    assert set(rows_of(anywhere)) == set(rows[2:])
+
+
+def test_a_recrawl_follows_overwritten_deleted_and_added_batches(spark, tmp_path, name):
+    folder = tmp_path / "events"
+
+    def write(batch, **columns):
+        (folder / batch).mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table(columns), folder / batch / "part [0].parquet")
+
+    def published(view):
+        tables = [table.removeprefix(view) for table in catalog.tables_like(spark, f"{view}_")]
+        return tables, spark.table(view).dtypes, sorted(rows_of(spark.table(view)))
+
+    write("1", id=[1], agent=["a"])
+    write("2", id=[2, 2], mfa=["true", None])
+    write("3/hour=0", id=[3], mfa=[True])
+    first = foreign_parquet.recrawl_folder(spark, str(folder), name)
+    assert {row.change for row in first.collect()} == {"added"}
+    assert {"mfa.string", "mfa.boolean"} < set(spark.table(name).columns)
+
+    (folder / "1" / "part [0].parquet").unlink()
+    write("2", id=[2, 2], mfa=[True, False])
+    write("4%", id=[4], code=pa.array([None], pa.string()))
+    with unreadable(folder.glob("3/*/*")):
+        changes = foreign_parquet.crawl_foreign_folder(spark, str(folder), name)
+    assert list(changes) == ["id", "mfa", "code"]
+    assert rows_of(foreign_parquet.recrawl_folder(spark, str(folder), name)) == [
+        ("agent", "string", 1, 0, 1, 0, "removed"),
+        ("code", "string", 0, 1, 0, 0, "added"),
+        ("id", "long", 3, 3, 4, 4, "kept"),
+        ("mfa", "boolean", 1, 2, 1, 3, "kept"),
+        ("mfa", "string", 1, 0, 1, 0, "removed"),
+    ]
+    foreign_parquet.crawl_foreign_folder(spark, str(folder), f"{name}2")
+    assert published(name) == published(f"{name}2")
+
+
+def test_a_store_without_versions_gives_the_object_as_it_stands(spark, tmp_path, name):
+    notices, lake, buckets = str(tmp_path / "notices"), tmp_path / "lake", f"{tmp_path}/{{bucket}}"
+
+    def announce(day):
+        key = f"{PREFIX}r/2024/04/0{day}/f"
+        put(tmp_path / "x", key, envelope({"n": day}))
+        record = {"s3": {"bucket": {"name": "x"}, "object": {"key": key, "versionId": "v"}}}
+        rows = [(datetime(2024, 4, day), json.dumps({"Records": [record]}))]
+        frame = spark.createDataFrame(rows, "received_at timestamp_ntz, payload string")
+        frame.write.parquet(notices, mode="append")
+        feed = spark.readStream.schema(frame.schema).parquet(notices)
+        clean_announced_versions(feed, buckets, str(lake)).awaitTermination()
+        return convert_journalled_files(buckets, str(lake), table, name)
+
+    table = FlatTable(spark, str(lake / "table"))
+    assert announce(1) == 1
+    with unreadable(files_in(lake, "*.parquet")):
+        assert announce(2) == 1
+    with unreadable(files_in(lake, "*.parquet")):
+        assert convert_journalled_files(buckets, str(lake), table, name) == 0
+    assert sorted(row.n for row in spark.table(name).collect()) == [1, 2]

@@ -11,7 +11,7 @@ from auditlake.functions.json_text import NestedFields
 from auditlake.functions.keys import flat_file_name
 from auditlake.operators.envelopes import UNWANTED_FIELDS, Cleaning, check_files
 from auditlake.plans import normalize
-from auditlake.reports.raw_logs import readable_lines
+from auditlake.reports.raw_logs import readable_lines, unreadable_objects
 from auditlake.sources.flat_files import read_flat_files, write_flat_lines
 from auditlake.sources.objects import fetch_texts, list_objects, store_objects
 from auditlake.sources.snapshots import SnapshotTable
@@ -189,13 +189,13 @@ def test_damaged_objects_are_reported(spark, tmp_path):
         ("good", 1, ""),
         ("good", 2, "b"),
     ]
-    assert rows_of(SnapshotTable(spark, str(tmp_path)).read()) == [("plain",)]
+    assert rows_of(unreadable_objects(spark, str(tmp_path))) == [("plain",)]
 
 
 def test_a_long_flat_file_is_written_in_parts_and_read_as_one(spark, tmp_path):
     rows = [("a@1", n, f"line {n}") for n in (0, 1, 2, 3, 4, 7, 11)] + [("é" * 200, 4, "x")]
     write_flat_lines(spark.createDataFrame(rows, LINES), str(tmp_path), lines_per_part=3)
-    assert len(list(tmp_path.glob("a*"))) == 4
+    assert len(list(tmp_path.rglob("a*"))) == 4
     read = read_flat_files(spark, str(tmp_path))
     assert sorted(rows_of(read.where("line != ''"))) == rows
 

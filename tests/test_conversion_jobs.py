@@ -3,22 +3,29 @@
 import pytest
 from pyspark.sql import functions as F
 
-from auditlake.operators.census import census, discover_schema
+from auditlake.operators.budget import ColumnBudget, discover_schema
+from auditlake.operators.census import census, describe_types
 from auditlake.operators.choice import resolve_choices
 from auditlake.operators.relational import ROW_KEY, relationalize, root_table
-from auditlake.plans import convert, crawl
+from auditlake.plans import convert, crawl, parquet_crawl
 from auditlake.plans.child_tables import read_sparse_table, write_all_tables
 from auditlake.plans.flat_table import FlatTable
+from auditlake.plans.profiles import profile_columns
 from auditlake.sources import catalog
 from auditlake.sources.flat_files import read_flat_table
-from auditlake.workspace import scratch_database
-from tests.support.buckets import PREFIX, envelope, filled, keyed_lines, put, put_flat_file
+from tests.support.buckets import (
+    PREFIX,
+    envelope,
+    files_in,
+    filled,
+    keyed_lines,
+    put,
+    put_flat_file,
+    unreadable,
+)
 from tests.support.compare import rows_of
 
-
-@pytest.fixture
-def name(spark):
-    return f"{scratch_database(spark)}.trail"
+TIGHT = ColumnBudget(fields=6, min_rare_keys=5)
 
 
 @pytest.fixture
@@ -109,12 +116,13 @@ def test_joining_written_children_to_parents_restores_the_arrays(spark, tmp_path
 
 def test_arrays_under_an_object_keyed_by_data_are_split_too(spark, tmp_path):
     records = [{"tags": {f"t{n}": [n]}} for n in range(9)] + [{"rare": {"l": [{"k": 1}]}}]
-    root, (child,) = write_all_tables(keyed_lines(spark, *records), str(tmp_path), 6)
-    assert filled(root)[-1] == {"rare.l": "f:9"}
+    root, (child,) = write_all_tables(keyed_lines(spark, *records), str(tmp_path), TIGHT)
+    assert filled(root)[-1] == {"rare.l": "f:9", "_sparse": {}}
     assert rows_of(child.rows) == [("f:9", 0, "struct", 1)]
-    elements = read_sparse_table(spark, str(tmp_path)).where("kind = 'long'")
-    assert sorted(rows_of(elements.select("location", "long"))) == [
-        (f"tags.t{n}[0]", n) for n in range(9)
+    assert filled(root)[0]["_sparse"]["tags.t0"] == ("array", None, None, None, "f:0")
+    elements = read_sparse_table(spark, str(tmp_path))
+    assert sorted(rows_of(elements.selectExpr("id", "index", "path", "_sparse[path].long"))) == [
+        (f"f:{n}", 0, f"tags.t{n}[]", n) for n in range(9)
     ]
 
 
@@ -153,9 +161,9 @@ def test_old_values_move_under_their_branch_when_a_field_changes_type(spark, tab
 
 
 def test_keys_that_are_data_stay_typed_and_other_fields_still_get_columns(spark, tmp_path, name):
-    table = FlatTable(spark, str(tmp_path), fields_per_object=6)
+    table = FlatTable(spark, str(tmp_path), TIGHT)
     table.append(keyed_lines(spark, {"tags": {"early": 1}}, file="1"), "1")
-    wide = [{"tags": {"early": "x", f"t{n}": n, "a.b": {"c": True}}} for n in range(7)]
+    wide = [{"tags": {"early": "x", f"t{n}": n, f"a.{n}": {"c": True}}} for n in range(7)]
     table.append(keyed_lines(spark, *wide, file="2"), "2")
     table.append(keyed_lines(spark, {"tls": {"v": "1.3"}, "tags": {"t9": "s"}}, file="3"), "3")
     table.publish(name)
@@ -165,13 +173,14 @@ def test_keys_that_are_data_stay_typed_and_other_fields_still_get_columns(spark,
     assert columns == ["tags.early.long", "tags.early.string", "tls.v"]
     assert [row[0] for row in rows.select(layout.n_values()).collect()] == [1, *[3] * 7, 2]
     assert rows.where(layout.value("tags.t4", "long") == 4).first()[ROW_KEY] == "2:4"
-    assert rows.where("_sparse['tags.a%2Eb.c'].boolean").count() == 7
+    assert rows.where("_sparse['tags.a%2E3.c'].boolean").first()[ROW_KEY] == "2:3"
 
 
 def test_a_record_400_levels_deep_is_converted(spark, table):
     table.append(keyed_lines(spark, '{"d":' * 400 + "7" + "}" * 400, {"a": 1}), "1")
     deepest = table.layout().value(".".join("d" * 400), "long")
     assert {row[0] for row in table.read().select(deepest).collect()} == {7, None}
+    assert table.read().columns == [ROW_KEY, "batch_id", "a", ".".join("d" * 400)]
 
 
 def test_lines_of_another_origin_are_refused(spark, table):
@@ -188,7 +197,7 @@ def test_batches_without_records_or_fields(spark, table, name):
     table.append(keyed_lines(spark, {}), "2")
     table.publish(name)
     assert filled(spark.table(name)) == [{}]
-    assert convert.profile_columns(table).isEmpty()
+    assert profile_columns(table).isEmpty()
 
 
 def test_append_by_name_matches_columns_by_name(spark, table, name):
@@ -216,14 +225,17 @@ def test_a_table_over_another_folder_is_never_taken_over(spark, table, name, tmp
 def test_crawling_flat_files_again_changes_nothing_until_files_do(spark, tmp_path, name):
     put_flat_file(tmp_path, "one", {"secretId": "s", "l": []}, {"secretId": 1})
     first = crawl.crawl_flat_folder(spark, str(tmp_path), name)
-    assert crawl.crawl_flat_folder(spark, str(tmp_path), name) == first == crawl.crawled_schema(
-        spark, name
-    )
-    assert first.describe() == "struct<l:array<null>,secretId:choice<long,string>>"
+    fields = crawl.crawled_fields(spark, name)
+    assert crawl.crawl_flat_folder(spark, str(tmp_path), name) == first
+    assert crawl.view_schema(spark, name) == first
+    assert crawl.crawled_fields(spark, name).inputFiles() == fields.inputFiles()
+    types = dict(describe_types(fields).collect())
+    assert types == {"l": "array<null>", "secretId": "choice<long,string>"}
 
     put_flat_file(tmp_path, "two", {"l": [{"k": None}]})
     crawl.crawl_flat_folder(spark, str(tmp_path), name)
-    assert crawl.crawled_schema(spark, name).members["l"].describe() == "array<struct<k:null>>"
+    types = dict(describe_types(crawl.crawled_fields(spark, name)).collect())
+    assert types["l"] == "array<struct<k:null>>"
     assert spark.table(name).count() == 3
     assert sorted(rows_of(read_flat_table(spark, name).drop("line"))) == [
         ("one", 0),
@@ -252,7 +264,7 @@ def test_a_table_converts_alike_in_one_batch_and_in_several(spark, tmp_path, nam
     assert len(expected) == 12
 
     put(source, "f0.gz", bytes(files[0].stat().st_size))
-    part = F.pmod(F.xxhash64("file_key"), F.lit(2))
+    part = F.pmod(F.hash("file_key"), F.lit(2))
     damaged = table.read().where("file_key = 'f0'").select(part).first()[0]
     assert read_flat_table(spark, name).where(part != damaged).collect()
 
@@ -269,15 +281,16 @@ def test_independent_batches_are_united_without_losing_a_value(spark, tmp_path,
         {"a.long": 3, "b": 1},
         {"a.double": 1.5},
     ]
-    crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+    parquet_crawl.crawl_parquet_folder(spark, str(tmp_path), name)
     assert spark.table(name).isEmpty()
     for batch_id, records in batches.items():
-        crawl.convert_alone(keyed_lines(spark, *records, file=batch_id), str(tmp_path), batch_id)
-        crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+        lines = keyed_lines(spark, *records, file=batch_id)
+        parquet_crawl.convert_alone(lines, str(tmp_path), batch_id)
+        parquet_crawl.crawl_parquet_folder(spark, str(tmp_path), name)
     assert filled(spark.table(name)) == expected
 
-    crawl.convert_alone(keyed_lines(spark, {"a": True}, file="1"), str(tmp_path), "1")
-    crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+    parquet_crawl.convert_alone(keyed_lines(spark, {"a": True}, file="1"), str(tmp_path), "1")
+    parquet_crawl.crawl_parquet_folder(spark, str(tmp_path), name)
     assert filled(spark.table(name)) == [
         {"a.boolean": True},
         {"a.string": "x", "id": "lower"},
@@ -285,21 +298,24 @@ def test_independent_batches_are_united_without_losing_a_value(spark, tmp_path,
     ]
 
 
-def test_a_crawl_opens_only_new_and_rewritten_batches(spark, tmp_path, name, monkeypatch):
-    opened, layout_of_batch = [], crawl._layout_of_batch
-
-    def watched(spark, folder, batch_id):
-        opened.append(batch_id)
-        return layout_of_batch(spark, folder, batch_id)
-
-    monkeypatch.setattr(crawl, "_layout_of_batch", watched)
-    for batch_id, value in (("1", 1), ("2", 2), ("1", "x")):
+def test_a_crawl_opens_only_new_and_rewritten_batches(spark, tmp_path, name):
+    def write(batch_id, value):
         lines = keyed_lines(spark, {"a": value}, file=batch_id)
-        crawl.convert_alone(lines, str(tmp_path), batch_id)
-        crawl.crawl_parquet_folder(spark, str(tmp_path), name)
-    crawl.crawl_parquet_folder(spark, str(tmp_path), name)
-    assert opened == ["1", "2", "1"]
+        parquet_crawl.convert_alone(lines, str(tmp_path), batch_id)
+
+    write("one", 1)
+    parquet_crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+    for batch_id, value, other, n_layouts in (("two", 2, "one", 1), ("one", "x", "two", 2)):
+        write(batch_id, value)
+        with unreadable(tmp_path.glob(f"batch_id={other}/*.parquet")):
+            crawled = parquet_crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+        assert len(crawled.layouts) == n_layouts
+    before = files_in(tmp_path)
+    with unreadable(tmp_path.glob("batch_id=*/*.parquet")):
+        parquet_crawl.crawl_parquet_folder(spark, str(tmp_path), name)
+    assert files_in(tmp_path) == before
     assert filled(spark.table(name)) == [{"a.string": "x"}, {"a.long": 2}]
+    assert "'two'" not in spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
 
 
 def test_bucket_to_published_table_twice(spark, tmp_path, name):

@@ -5,11 +5,13 @@ from collections import Counter
 
 import pytest
 
-from auditlake.plans import child_tables, convert, crawl
+from auditlake.operators.budget import ColumnBudget
+from auditlake.plans import child_tables, convert, parquet_crawl
 from auditlake.reports import fields, values
 from auditlake.sources.tables import read_table
 from tests.support import plain
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.listings import all_nodes, child_rows, choice_values, flat_cells, place
 
 
 @pytest.fixture
@@ -17,15 +19,6 @@ def records(tables):
     return plain.flat_records(tables)
 
 
-def all_nodes(records):
-    """Every value as (row of its line, steps, value)."""
-    return [(row, steps, value) for row, record in records for steps, value in plain.nodes(record)]
-
-
-def place(row):
-    return row["flat_key"], row["line_no"]
-
-
 def rows_by_path_and_kind(records):
     return plain.grouped(
         ((plain.path(s), plain.kind(value)), row) for row, s, value in all_nodes(records)
@@ -133,28 +126,17 @@ def test_map_like_objects(spark, tables, records):
 
 
 def test_flattened_cells(spark, tables, records):
-    expected = [
-        (*place(row), plain.path(steps), plain.kind(value), *plain.cell(value))
-        for row, steps, value in all_nodes(records)
-        if plain.kind(value) in plain.SCALAR_KINDS and not plain.in_array(steps)
-    ]
-    assert_same_rows(rows_of(values.flatten_structs(spark, tables)), expected)
+    assert_same_rows(rows_of(values.flatten_structs(spark, tables)), flat_cells(records))
 
 
 def test_choice_branches(spark, tables, records):
-    kinds = plain.kinds_by_path(record for _, record in records)
-    expected = [
-        (*place(row), plain.location(steps), plain.kind(value), *plain.cell(value))
-        for row, steps, value in all_nodes(records)
-        if value is not None and len(kinds[plain.path(steps)]) > 1
-    ]
-    assert_same_rows(rows_of(values.resolve_choice(spark, tables)), expected)
+    assert_same_rows(rows_of(values.resolve_choice(spark, tables)), choice_values(records))
 
 
 @pytest.mark.parametrize("listing", [values.flat_cells, values.choice_values])
 def test_records_too_wide_for_a_table_give_the_same_rows(spark, made_up_tables, listing):
     lines, keep = read_table(spark, made_up_tables, "flat_lines"), ["flat_key", "line_no"]
-    walked, typed = listing(lines, keep, fields_per_object=10), listing(lines, keep)
+    walked, typed = listing(lines, keep, ColumnBudget(10, 2)), listing(lines, keep)
     assert walked.dtypes == typed.dtypes
     assert_same_rows(rows_of(walked), rows_of(typed))
 
@@ -171,19 +153,7 @@ def test_search(spark, tables, records):
 
 
 def test_child_rows(spark, tables, records):
-    expected = [
-        (
-            *place(row),
-            plain.path(steps),
-            "/".join(str(step) for step in steps if isinstance(step, int)),
-            plain.kind(value),
-            plain.n_values(value),
-            plain.at(value),
-        )
-        for row, steps, value in all_nodes(records)
-        if isinstance(steps[-1], int)
-    ]
-    assert_same_rows(rows_of(child_tables.relationalize_arrays(spark, tables)), expected)
+    assert_same_rows(rows_of(child_tables.relationalize_arrays(spark, tables)), child_rows(records))
 
 
 def test_array_content_left_out_of_the_root(spark, tables, records):
@@ -230,13 +200,13 @@ def test_columns_of_daily_batches(spark, tables, records):
         (name, kind, len(set(seen)), min(seen), max(seen), len(seen), n_kinds[name] > 1)
         for (name, kind), seen in days.items()
     ]
-    assert_same_rows(rows_of(crawl.crawl_parquet_output(spark, tables)), expected)
+    assert_same_rows(rows_of(parquet_crawl.crawl_parquet_output(spark, tables)), expected)
 
 
 def test_united_batches_have_the_columns_of_one_conversion(spark, made_up_tables):
     records = [record for _, record in plain.flat_records(made_up_tables)]
     cells = Counter((name, plain.kind(value)) for name, value in plain.root_cells(records))
-    united = crawl.discover_parquet_schema(spark, made_up_tables).select("kind", "n_values")
+    united = parquet_crawl.discover_parquet_schema(spark, made_up_tables).select("kind", "n_values")
     assert_same_rows(rows_of(united), [(kind, n) for (_, kind), n in cells.items()])
 
 
@@ -252,3 +222,25 @@ def test_united_batches_have_the_columns_of_one_conversion(spark, made_up_tables
 )
 def test_results_do_not_depend_on_the_number_of_fields(spark, wide_tables, check):
     check(spark, wide_tables, plain.flat_records(wide_tables))
+
+
+@pytest.mark.parametrize(
+    "check",
+    [
+        test_flattened_cells,
+        test_choice_branches,
+        test_child_rows,
+        test_array_content_left_out_of_the_root,
+    ],
+)
+def test_results_with_thousands_of_columns(spark, crowded_tables, check):
+    check(spark, crowded_tables, plain.flat_records(crowded_tables))
+
+
+def test_thousands_of_columns_are_published(spark, crowded_tables):
+    test_published_columns(spark, crowded_tables)
+
+
+def test_a_table_of_thousands_of_columns_is_appended_to_by_name(spark, crowded_tables):
+    loads = convert.sink_catalog_table(spark, crowded_tables)
+    assert sorted(rows_of(loads)) == [(1, None, 2, 0, 0), (2, "s", 1, 1, 0)]

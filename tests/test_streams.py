@@ -68,6 +68,7 @@ def test_only_new_and_rewritten_flat_files_are_converted(spark, tmp_path):
     def convert():
         convert_new_files(str(source), table, name, max_files_per_batch=1)
         assert filled(table.read()) == filled(spark.table(name))
+        assert spark.read.parquet(table.folder).count() == spark.table(name).count()
         return filled(spark.table(name), "source_file", "file_key", "line_no")
 
     assert convert_new_files(str(source), table) == 0
