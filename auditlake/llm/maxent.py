@@ -131,7 +131,8 @@ def add_feature_counts(
     """
     (observed, expected), n_rows = totals, weights.shape[1]
     for softmax in softmaxes(tokens, shares, weights):
-        by_outcome = softmax.probabilities.T.copy()
+        # add.at is ten times slower for a dtype that is only an unpickled copy of its target's.
+        by_outcome = softmax.probabilities.T.astype(totals.dtype, order="C")
         first_cells = softmax.outcomes.astype(np.int64) * n_rows
         for table, rows in zip(softmax.tables, softmax.rows):
             np.add.at(observed[table].reshape(-1), first_cells + rows, totals.dtype.type(1))
