@@ -166,7 +166,8 @@ def _positives_in_tile(block: pa.Table, wave: pa.Table, mining: Mining) -> list[
                 best = np.flatnonzero(scores >= cutoff)
                 best = best[peer_ids[best] != anchor_id]
                 best = best[np.argsort(-scores[best], kind="stable")[: mining.n_positives]]
-                found.append(np.stack([np.full_like(best, anchor_id), peer_ids[best], scores[best]]))
+                columns = [np.full_like(best, anchor_id), peer_ids[best], scores[best]]
+                found.append(np.stack(columns))
     return found
 
 
