@@ -8,6 +8,7 @@ encoder tries the longest token first and steps back when no token fits its left
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -34,6 +35,17 @@ from auditlake.llm.tasks import limit_arrow_batches, over_texts, per_worker, rea
 # How GPT-2 style vocabularies split a text into the words that are encoded apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that came after Unicode 16.0. To tiktoken they are still unassigned.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+_UNASSIGNED = "\uffff"
+
 _REMEMBERED_PAIRS = 1 << 18
 _IDS_PER_BATCH = 1 << 19
 # Encoding holds about twenty bytes of arrays for each byte of text.
@@ -91,10 +103,25 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def word_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function for the matches of ``pattern`` in a text, by the character classes of tiktoken."""
+    words = regex.compile(pattern)
+    ranges = ("-".join(chr(int(end, 16)) for end in run.split("-")) for run in _AFTER_UNICODE_16)
+    too_new = re.compile(f"[{''.join(ranges)}]")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not too_new.search(text):
+            return words.findall(text)
+        masked = too_new.sub(_UNASSIGNED, text)
+        return [text[word.start() : word.end()] for word in words.finditer(masked)]
+
+    return split
+
+
 def _encoder(spark: SparkSession, vocabulary: str, pattern: str) -> Callable[[pa.Array], pa.Array]:
     def build(content: bytes) -> SegmentMap:
         encoder = WordEncoder(parse_ranks(content))
-        words_of = regex.compile(pattern).findall
+        words_of = word_splitter(pattern)
 
         def convert(segment: bytes) -> list[int]:
             words = words_of(segment.decode("utf-8", "surrogateescape"))

@@ -81,6 +81,13 @@ def test_encoding_and_decoding_at_once_takes_one_python_worker(spark):
     assert_same_rows(rows_of(both), expected)
 
 
+@pytest.mark.parametrize("character_class", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_class_that_tiktoken_gives_it(character_class):
+    text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    matched = bytes(by_ranks({bytes([n]): n for n in range(256)}, character_class)(text)).decode()
+    assert set(byte_bpe.word_splitter(character_class)(text)) == set(matched)
+
+
 def test_unknown_ids_decode_to_null(spark):
     rows = [(None,), ([],), ([-1],), ([64, None],), ([10**6],), ([64],)]
     ids = spark.createDataFrame(rows, "ids array<int>")
