@@ -117,8 +117,7 @@ def fit_language_model(documents: DataFrame, training: Training = Training()) ->
     ascent = maxent.Ascent(training.table_rows)
     update_of = F.pmod(F.xxhash64("doc_id"), F.lit(training.n_updates))
     # A task sends a whole gradient, so it should see as much text as a full partition has.
-    n_tasks = math.ceil(texts.rdd.getNumPartitions() / training.n_updates)
-    n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
+    n_tasks = max(1, round(texts.rdd.getNumPartitions() / training.n_updates))
     for update in range(training.n_updates):
         weights = spark.sparkContext.broadcast(ascent.weights)
 
