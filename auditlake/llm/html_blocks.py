@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ _ENDS_ITS_SIBLING = frozenset("dd dt li td th tr".split())
 _NOT_SHOWN = frozenset(
     "button iframe noscript object script select style svg template textarea title".split()
 )
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 # ARIA roles, and words in class names and ids, that mark something other than the article.
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation "
@@ -32,6 +33,17 @@ _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
     "footer masthead menu nav navbar navigation newsletter notice pagination popup promo related "
     "share sidebar social sponsor sponsored subscribe".split()
 )
+# Words that say where or what shape such a thing is. With any other word, as in has-sidebar or
+# related-work, a name marks nothing, and repetition alone decides.
+_LAYOUT_NAMES = frozenset(
+    "area article articles bar block body bottom box button buttons col column container form "
+    "global icon icons inner item items js left link links list main media mobile outer page panel "
+    "post posts primary reader right secondary section signup site slot stories text thread top "
+    "unit user widget widgets wrap wrapper".split()
+)
+_MAIN_TAGS = frozenset("article main h1".split())
+# A form with this much text is not one to fill in, but the frame of a page.
+_LONGEST_FORM = 500
 _NAME_WORDS = re.compile(r"[a-z]+")
 
 
@@ -44,21 +56,58 @@ class Block(NamedTuple):
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed."""
-    reader = _BlockReader()
+    """The visible blocks in page order, with references decoded and white space collapsed.
+
+    A form or a name is only a hint. If the page has no article elsewhere, an element that holds
+    the main text after all is not furniture, and the page is read again with that knowledge.
+    """
+    reader = _read(html, frozenset())
+    if any(block.zone == ARTICLE for block in reader.blocks):
+        return reader.blocks
+    n_outside = sum(len(block.text) for block in reader.blocks if block.zone >= UNMARKED)
+    wrappers = frozenset(n for n, n_chars in reader.possible_wrappers if n_chars > n_outside)
+    return _read(html, wrappers).blocks if wrappers else reader.blocks
+
+
+def main_zone(blocks: list[Block]) -> int:
+    """The zone that holds the main text, judged by the amount of text in these blocks.
+
+    Marked text counts fourfold, and an article with the page's only marked headline always wins.
+    """
+    if {b.zone for b in blocks if b.zone >= MAIN and "<h1>" in b.tags} == {ARTICLE}:
+        return ARTICLE
+    amounts: Counter = Counter()
+    for block in blocks:
+        amounts[block.zone] += len(block.text) * (1 if block.zone == UNMARKED else 4)
+    return max((ARTICLE, MAIN, UNMARKED), key=amounts.__getitem__)
+
+
+def _read(html: str, wrappers: frozenset[int]) -> _BlockReader:
+    reader = _BlockReader(wrappers)
     # The parser refuses marked sections that browsers take for comments.
     reader.feed(html.replace("<![", "<!_"))
     reader.close()
-    reader.end_block()
-    return reader.blocks
+    return reader
+
+
+class _Hint(NamedTuple):
+    """An element that seems to be furniture, and the reader's counts where it starts."""
+
+    number: int
+    n_chars: int
+    n_main_tags: int
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int]) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        # Each open element's tag and zone, and the tag of the block that it lies in.
-        self._open = [("", UNMARKED, "")]
+        # The number and the amount of text of each hinted element that may hold the main text.
+        self.possible_wrappers: list[tuple[int, int]] = []
+        self._wrappers = wrappers
+        self._n_elements = self._n_chars = self._n_main_tags = 0
+        # Each open element's tag and zone, the tag of the block that it lies in, and its hint.
+        self._open: list[tuple[str, int, str, _Hint | None]] = [("", UNMARKED, "", None)]
         self._n_open: Counter = Counter()
         self._tags: list[str] = []
         self._parts: list[str] = []
@@ -75,9 +124,14 @@ class _BlockReader(HTMLParser):
             self.handle_data(" ")
         self._tags.append(f"<{tag}>")
         if tag not in _VOID:
-            _, outer, enclosing = self._open[-1]
-            zone = _zone_of(tag, dict(attrs), outer)
-            self._open.append((tag, zone, tag if tag in _BLOCKS else enclosing))
+            _, outer, enclosing, _ = self._open[-1]
+            zone, is_hinted = _zone_of(tag, dict(attrs), outer)
+            self._n_elements += 1
+            self._n_main_tags += tag in _MAIN_TAGS
+            hint = None
+            if is_hinted and self._n_elements not in self._wrappers:
+                zone, hint = FURNITURE, _Hint(self._n_elements, self._n_chars, self._n_main_tags)
+            self._open.append((tag, zone, tag if tag in _BLOCKS else enclosing, hint))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -86,14 +140,29 @@ class _BlockReader(HTMLParser):
         self._tags.append(f"</{tag}>")
         closed = None
         while self._n_open[tag] and closed != tag:
-            closed = self._open.pop()[0]
-            self._n_open[closed] -= 1
+            closed = self._close_element()
+
+    def close(self) -> None:
+        super().close()
+        self.end_block()
+        while len(self._open) > 1:
+            self._close_element()
+
+    def _close_element(self) -> str:
+        tag, _, _, hint = self._open.pop()
+        self._n_open[tag] -= 1
+        if hint:
+            n_chars = self._n_chars - hint.n_chars
+            if self._n_main_tags > hint.n_main_tags or (tag == "form" and n_chars > _LONGEST_FORM):
+                self.possible_wrappers.append((hint.number, n_chars))
+        return tag
 
     def handle_data(self, data: str) -> None:
         zone = self._open[-1][1]
         if zone == HIDDEN:
             return
         if not data.isspace():
+            self._n_chars += len(data)
             if zone < self._zone and self._parts:
                 return
             if zone != self._zone:
@@ -113,17 +182,28 @@ class _BlockReader(HTMLParser):
         self._parts, self._only_links = [], True
 
 
-def _zone_of(tag: str, attrs: dict[str, str | None], outer: int) -> int:
+def _zone_of(tag: str, attrs: dict[str, str | None], outer: int) -> tuple[int, bool]:
+    """The zone that the element surely has, and whether there is a hint that it is furniture."""
     if outer == HIDDEN or tag in _NOT_SHOWN or "hidden" in attrs:
-        return HIDDEN
+        return HIDDEN, False
     role = (attrs.get("role") or "").lower()
     if tag == "main" or role == "main":
-        return max(outer, MAIN)
-    if outer == FURNITURE or tag in ("html", "body"):
-        return outer
-    names = _NAME_WORDS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
+        return max(outer, MAIN), False
+    if tag in ("html", "body"):
+        return outer, False
+    marks = _marks(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
+    if not _COMMENT_NAMES.isdisjoint(marks) or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
+        return FURNITURE, False
     if tag == "article" or role == "article":
-        return ARTICLE if _COMMENT_NAMES.isdisjoint(names) else FURNITURE
-    is_page_header = outer < MAIN and (tag == "header" or "header" in names)
-    marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_page_header
-    return FURNITURE if marked or not _FURNITURE_NAMES.isdisjoint(names) else outer
+        return FURNITURE if outer == FURNITURE else ARTICLE, False
+    if outer < MAIN and (tag == "header" or "header" in marks):
+        return FURNITURE, False
+    return outer, tag == "form" or not _FURNITURE_NAMES.isdisjoint(marks)
+
+
+@lru_cache(maxsize=4096)
+def _marks(names: str) -> frozenset[str]:
+    """The telling words of those class names and ids that say nothing else."""
+    telling = (set(_NAME_WORDS.findall(name)) - _LAYOUT_NAMES for name in names.lower().split())
+    marking = (words for words in telling if words - {"header"} <= _FURNITURE_NAMES)
+    return frozenset().union(*marking)

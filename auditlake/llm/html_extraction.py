@@ -32,7 +32,7 @@ from auditlake.llm.arrays import (
     run_starts,
     to_binary,
 )
-from auditlake.llm.html_blocks import MAIN, UNMARKED, Block, page_blocks
+from auditlake.llm.html_blocks import MAIN, UNMARKED, Block, main_zone, page_blocks
 from auditlake.llm.tasks import over_texts, utf8
 from auditlake.llm.words import spaced_words
 from auditlake.workspace import Scratch
@@ -62,14 +62,16 @@ def extract_main_text(
 ) -> DataFrame:
     """Give each row's ``page_id``, ``url``, main ``text``, ``n_chars`` and ``n_repeated_blocks``.
 
-    Blocks keep their order and are joined by a blank line. A block goes if runs of ``run_tokens``
-    tags and words cover it that its host repeats; text that the page marks as its article must
-    repeat more widely. A page whose main text repeats altogether is a copy, and keeps it.
+    Blocks keep their order and are joined by a blank line. A block goes from all pages of a host
+    once runs of ``run_tokens`` tags and words cover it that the host repeats; text that the page
+    marks as its article must repeat more widely. A page whose main text repeats altogether is a
+    copy, and keeps it. Of a page's regions, the one with the most text left is its main text.
     ``array_bytes`` is about how much HTML goes into one suffix array; no result depends on it.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. A page
     whose URL is null or has no host is judged by its markup alone. Every row gives one row, also
-    with a null id; pages with equal HTML count as one. Other columns are ignored.
+    with a null id; pages with equal HTML count as one. A very long page is read whole, within one
+    task. An empty table gives no rows, and other columns are ignored.
     """
     scratch = Scratch(pages.sparkSession, "html")
     keyed = pages.select(
@@ -291,7 +293,9 @@ def _main_texts(htmls: pa.Array, repeated: pa.Array) -> pa.Array:
     for html, fingerprints in zip(htmls.to_pylist(), repeated.to_pylist()):
         blocks, boilerplate = _blocks(html), set(fingerprints or ())
         unique = [block for block in blocks if _fingerprint(block) not in boilerplate]
-        zone = max([UNMARKED, *(block.zone for block in blocks)])
+        # If all of its best-marked text repeats, the page is a copy and is judged as a whole.
+        best = max([UNMARKED, *(block.zone for block in blocks)])
+        zone = main_zone(unique if any(block.zone == best for block in unique) else blocks)
         main = [b for b in unique if b.zone == zone] or [b for b in blocks if b.zone == zone]
         texts.append("\n\n".join(block.text for block in main))
         counts.append(len(blocks) - len(unique))

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -112,6 +113,50 @@ def test_markup_and_odd_rows(spark):
     assert extracted(spark, []) == []
 
 
+def test_a_name_or_a_form_never_takes_the_main_text_with_it(spark):
+    story = prose(random.Random(7), 100)
+    article, aside = f"<article><p>{story}</article>", '<div class="related-posts"><p>More</div>'
+    wrappers = ["page has-sidebar", "content-sidebar-wrap", "no-ads", "sidebar-left"]
+    pages = [
+        *(f'<div class="{names}">{article}{aside}</div>' for names in wrappers),
+        f'<form><div class="sidebar">{article}</div><form>Search</form>',
+        f"<form><p>{story}</p>{aside}</form>",
+        f'<article class="post has-comments"><p>{story}<ol class="comment-list"><li>First!',
+        f"<main><p>{story}</main><article><p>A teaser</article>",
+        f"<div><p>{story}</div><article><p>A teaser</article>",
+        f'<article><h2 id="social-policy">{story}</h2></article>',
+        f'<article><section id="related-work">{story}</section>{aside}</article>',
+        f'{article}<div class="related"><article>{story * 3}</article></div>',
+        f'<p>{story}</p><div id="comments"><article>{story * 3}</article></div>',
+    ]
+    rows = [(n, f"//h{n}.example", page) for n, page in enumerate(pages)]
+    assert_same_rows(extracted(spark, rows), with_lengths((n, story) for n, *_ in rows))
+
+
+def test_repetition_equals_counting_every_run(spark):
+    rng = random.Random(8)
+    stock = [" ".join(f"w{rng.randrange(12)}" for _ in range(1 + n % 12)) for n in range(25)]
+    rows, expected = [], []
+    for host in range(4):
+        pages = [[f"own{n}", *rng.choices(stock, k=4)] for n in range(2 + 6 * host)]
+        streams = [" ".join(f"<p> {text} </p>" for text in page).split()[:-1] for page in pages]
+        runs = [[tuple(tokens[at : at + 8]) for at in range(len(tokens) - 7)] for tokens in streams]
+        n_pages = Counter(run for of_page in runs for run in set(of_page))
+        boilerplate = set()
+        for page, of_page in zip(pages, runs):
+            starts = [at for at, run in enumerate(of_page) if n_pages[run] > 1]
+            covered, start = {at + n for at in starts for n in range(8)}, 1
+            for text in page:
+                end = start + len(text.split())
+                if covered.issuperset(range(start, end)):
+                    boilerplate.add(text)
+                start = end + 2
+        for page in pages:
+            expected.append((len(rows), "\n\n".join(t for t in page if t not in boilerplate)))
+            rows.append((len(rows), f"//h{host}.example", "".join(f"<p>{t}</p>" for t in page)))
+    assert_same_rows(extracted(spark, rows), with_lengths(expected))
+
+
 def test_suffixes_are_sorted_by_their_first_tokens():
     tokens = np.random.default_rng(3).integers(0, 3, 300)
     expected = sorted(range(300), key=lambda start: tokens[start : start + 7].tolist())
