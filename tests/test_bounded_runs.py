@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.functions.keys import key_range
-from auditlake.plans import convert, crawl, incremental, normalize
+from auditlake.plans import convert, crawl, incremental, normalize, parquet_crawl
 from auditlake.plans.flat_table import FlatTable
 from auditlake.plans.log_partitions import crawl_log_bucket, partition_totals
 from auditlake.plans.progress import Progress, Share, deal_ranges
@@ -135,7 +135,8 @@ def test_a_new_day_rewrites_no_old_batch_and_a_changed_file_only_its_own(spark,
         assert run() == set()
     put(bucket, key_of(2), envelope({"n": 4}, {"n": 5}))
     assert run() == {"batch_id=run-000000001"}
-    assert plain_read(folder, "n") == [(1,), (3,), (4,), (5,)]
+    crawled = spark.table(parquet_crawl.crawl_parquet_folder(spark, str(folder), f"{name}2").name)
+    assert plain_read(folder, "n") == sorted(rows_of(crawled[["n"]])) == [(1,), (3,), (4,), (5,)]
 
 
 @pytest.mark.parametrize(

@@ -39,6 +39,17 @@ def test_another_prefix_and_child_tables(spark, tmp_path):
     assert sorted(rows_of(elements)) == [("my.logs/a:0", 0, 1), ("my.logs/a:0", 1, 2)]
 
 
+def test_buckets_are_synced_recrawled_and_queried_in_place(spark, tmp_path, name):
+    put(tmp_path / "x", f"{PREFIX}east/2024/04/01/f", envelope({"event-name": "Get"}))
+    lake, changes, answer = (str(tmp_path / folder) for folder in ("lake", "changes", "answer"))
+    main(["sync", f"{tmp_path}/{{bucket}}", lake, "x", "--columns", "all"])
+    main(["recrawl", f"{lake}/parquettrails", name, "--output", changes])
+    assert ("eventname", "string", 0, 1, 0, 1, "added") in rows_of(spark.read.parquet(changes))
+    query = "SELECT region, record:['event-name']::string AS action FROM trail_raw"
+    main(["raw", str(tmp_path / "x"), query, "--table", f"{name}_raw", "--output", answer])
+    assert rows_of(spark.read.parquet(answer)) == [("east", "Get")]
+
+
 def test_report_by_name(spark, given_tables, capsys):
     assert {"principal_sessions", "forecast_log_volume"} <= available_reports().keys()
     main(["report", "top_errors_per_service", given_tables])

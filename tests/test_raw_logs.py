@@ -200,9 +200,10 @@ def test_unprocessed_files(spark, tables):
     assert_same_rows(rows_of(delivery.find_unprocessed_files(spark, tables)), expected)
 
 
-def test_lines_of_gzip_objects_are_not_decompressed_again(spark, given_tables):
-    plan = raw_logs.scan_gzip_lines(spark, given_tables)._jdf.queryExecution().executedPlan()
-    assert "MapInArrow" not in plan.toString()
+def test_gzip_objects_are_decompressed_once_and_no_text_is_stored(spark, given_tables):
+    lines = raw_logs.scan_gzip_lines(spark, given_tables)
+    assert lines._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert all(file.endswith("gzip_objects.parquet") for file in lines.inputFiles())
 
 
 def test_unprocessed_files_ask_parquet_for_null_bodies(spark, given_tables, capsys):
