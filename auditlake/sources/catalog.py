@@ -170,7 +170,8 @@ def tables_like(spark: SparkSession, prefix: str) -> list[str]:
 
 def replace_view(spark: SparkSession, name: str, query: str) -> None:
     """Create a view or switch it to a new definition."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    # A view with a fixed schema matches every column against all others, for each query on it.
+    spark.sql(f"CREATE OR REPLACE VIEW {name} WITH SCHEMA EVOLUTION AS {query}")
 
 
 def column_comment(spark: SparkSession, name: str, column: str) -> str | None:
