@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from auditlake.functions.keys import key_of_flat_name, key_range
@@ -109,14 +109,17 @@ class Conversion:
         progress = Progress(spark, f"{self.table.folder}/_progress", key)
         self._remove_replaced_rows(progress)
 
-        digests, sizes, changed = progress.differing(files), {}, None
-        was_stopped = exists(spark, batch_folder(self.table.folder, progress.next_batch_id))
-        if digests or was_stopped:
+        files = files.withColumns(dict.fromkeys(["seen_in", "rows_in"], F.lit(None).cast("string")))
+        sizes = self._measure(files)
+        digests = progress.differing({name: size["digest"] for name, size in sizes.items()})
+        changed, sizes = files.where(F.col(RANGE).isin(*digests)), {n: sizes[n] for n in digests}
+        if progress.knows_any(digests):
             converted = progress.read(digests).withColumnRenamed("stamp", "old_stamp").drop(RANGE)
-            changed = files.where(F.col(RANGE).isin(*digests)).join(converted, key, "left")
+            changed = changed.drop("seen_in", "rows_in").join(converted, key, "left")
             changed = checkpointed(changed.where(~F.col("stamp").eqNullSafe(F.col("old_stamp"))))
-            sizes = {row[RANGE]: row for row in self._measure(changed).collect()}
+            sizes = self._measure(changed)
 
+        was_stopped = exists(spark, batch_folder(self.table.folder, progress.next_batch_id))
         shares = list(deal_ranges({name: size["load"] for name, size in sizes.items()}))
         # What a stopped run wrote is replaced even if its files are no longer there to be loaded.
         for share in shares or [Share([])] * was_stopped:
@@ -132,14 +135,17 @@ class Conversion:
             self.table.publish(self.name)
         return sum(size["n_files"] for size in sizes.values())
 
-    def _measure(self, changed: DataFrame) -> DataFrame:
+    def _measure(self, files: DataFrame) -> dict[str, Row]:
+        """A summary of each range of ``files``; the calendar bounds their number."""
         n_files = F.count("*")
         load = F.greatest(n_files / self.max_files, F.sum("size") / self.max_bytes)
-        return changed.groupBy(RANGE).agg(
+        ranges = files.groupBy(RANGE).agg(
+            F.bit_xor(F.xxhash64(*self.key, "stamp")).alias("digest"),
             n_files.alias("n_files"),
             F.least(load, n_files).alias("load"),
             F.array_union(F.collect_set("seen_in"), F.collect_set("rows_in")).alias("outdated"),
         )
+        return {row[RANGE]: row for row in ranges.collect()}
 
     def _load(self, files: DataFrame, batch_id: str) -> DataFrame:
         """Write and publish one batch, and return its files with their new progress."""

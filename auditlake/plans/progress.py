@@ -81,11 +81,13 @@ class Progress:
         """The last batch, if the rows that it replaces may still be in the table."""
         return self._state["pending"] and Replacement(*self._state["pending"])
 
-    def differing(self, files: DataFrame) -> dict[str, int]:
-        """The digest of each range of ``files`` that is not as it was last converted."""
-        digests = files.groupBy(RANGE).agg(F.bit_xor(F.xxhash64(*self._key, "stamp"))).collect()
+    def differing(self, digests: Mapping[str, int]) -> dict[str, int]:
+        """Those digests of listed ranges that are not the ones last converted."""
         noted = {name: entry["digest"] for name, entry in self._state["ranges"].items()}
-        return {name: digest for name, digest in digests if noted.get(name) != digest}
+        return {name: digest for name, digest in digests.items() if noted.get(name) != digest}
+
+    def knows_any(self, ranges: Iterable[str]) -> bool:
+        return not self._state["ranges"].keys().isdisjoint(ranges)
 
     def read(self, ranges: Iterable[str]) -> DataFrame:
         """The rows of these ranges; the folders of others are not even listed."""
@@ -107,8 +109,10 @@ class Progress:
         """
         batch_id, ranges = self.next_batch_id, dict(self._state["ranges"])
         folder = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-        others = self.read(digests).join(files, self._key, "anti")
-        rows = files.select(self._columns).unionByName(others).withColumn(_PARTITION, F.col(RANGE))
+        rows = files.select(self._columns)
+        if self.knows_any(digests):
+            rows = rows.unionByName(self.read(digests).join(files, self._key, "anti"))
+        rows = rows.withColumn(_PARTITION, F.col(RANGE))
         target = f"{self._folder}/files/{folder}"
         rows.hint("rebalance", _PARTITION).write.parquet(target, partitionBy=_PARTITION)
         written = {name.partition("=")[2] for name in list_names(self._spark, target)}
