@@ -25,7 +25,7 @@ from auditlake.plans.flat_table import FlatTable
 from auditlake.plans.foreign_parquet import crawl_foreign_folder, profile_written, recrawl_folder
 from auditlake.plans.incremental import convert_new_files
 from auditlake.plans.log_partitions import crawl_log_bucket
-from auditlake.plans.normalize import flat_folder, normalize_folder
+from auditlake.plans.normalize import arrival_log, flat_folder, normalize_folder
 from auditlake.plans.pseudonyms import pseudonymize_folder
 from auditlake.plans.retention import apply_retention
 from auditlake.session import build_session
@@ -64,7 +64,8 @@ def convert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.buckets:
         convert_journalled_files(args.buckets, args.lake, table, args.table)
     else:
-        convert_new_files(flat_folder(args.lake), table, args.table)
+        arrivals = None if args.list_all else arrival_log(spark, args.lake)
+        convert_new_files(flat_folder(args.lake), table, args.table, arrivals=arrivals)
     return spark.table(args.table).groupBy("batch_id").count()
 
 
@@ -193,6 +194,9 @@ def _parser() -> argparse.ArgumentParser:
     converting.add_argument(
         "--buckets", help="convert what watch has cleaned in these buckets, like s3a://{bucket}"
     )
+    converting.add_argument(
+        "--list-all", action="store_true", help="also find flat files that other tools have added"
+    )
     crawling, splitting = add(crawl, "lake", table=FLAT_TABLE), add(split, "lake", "target")
     for command in (crawling, converting, splitting, running, syncing):
         meaning = 'beyond so many fields, keep rare keys such as tags in a map; or "all"'

@@ -18,6 +18,7 @@ from auditlake.functions.keys import key_of_flat_name, key_range
 from auditlake.operators.relational import with_row_key
 from auditlake.plans.flat_table import FlatTable
 from auditlake.plans.progress import RANGE, Progress, Share, deal_ranges
+from auditlake.sources.arrivals import ArrivalLog
 from auditlake.sources.batches import batch_folder
 from auditlake.sources.filesystem import exists
 from auditlake.sources.flat_files import fetch_flat_lines, list_flat_files
@@ -37,21 +38,31 @@ def convert_new_files(
     name: str | None = None,
     run_columns: Mapping[str, Column] | None = None,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
+    arrivals: ArrivalLog | None = None,
 ) -> int:
     """Convert the flat files under ``source`` that are new or rewritten, however old their dates.
 
-    The executors list the folder. ``run_columns`` are stored with every row of this run, such as
-    its date; all runs must give the same names. See ``Conversion`` for the rest.
+    The executors list the folder. With ``arrivals``, later runs list only the days announced since,
+    and start no Spark job if there are none; a file that nobody announced may then wait for a run
+    without it. ``run_columns`` are stored with every row of this run, such as its date; all runs
+    must give the same names. See ``Conversion`` for the rest.
     """
-    path = F.col("object_key")
-    files = stamped(list_flat_files(table.spark, source), key_of_flat_name(path))
+    spark = table.spark
 
     def lines_of(changed: DataFrame) -> DataFrame:
         lines = fetch_flat_lines(changed.select(SOURCE_FILE), SOURCE_FILE, source)
         return with_row_key(lines, "file_key", "line_no").withColumns(dict(run_columns or {}))
 
-    files = files.withColumnRenamed("object_key", SOURCE_FILE)
-    return convert_lines(files, lines_of, table, name, max_files_per_batch)
+    def convert(days: Sequence[str] | None) -> int:
+        files = stamped(list_flat_files(spark, source, days), key_of_flat_name(F.col("object_key")))
+        files = files.withColumnRenamed("object_key", SOURCE_FILE)
+        return convert_lines(files, lines_of, table, name, max_files_per_batch)
+
+    if arrivals is None:
+        return convert(None)
+    with arrivals.news(f"{table.folder}/_progress/arrivals") as days:
+        is_published = name is None or spark.catalog.tableExists(name)
+        return 0 if days == [] and is_published else convert(days)
 
 
 def stamped(listing: DataFrame, key: Column) -> DataFrame:

@@ -10,6 +10,7 @@ from auditlake.functions.json_text import NestedFields, all_keys, key_characters
 from auditlake.functions.json_values import is_json, opens_object, string_at
 from auditlake.functions.keys import FLAT_PREFIX
 from auditlake.operators.envelopes import OK, UNREADABLE, UNWANTED_FIELDS, Cleaning, check_files
+from auditlake.sources.arrivals import ArrivalLog
 from auditlake.sources.flat_files import read_flat_files, write_flat_files, write_flat_lines
 from auditlake.sources.logs import only_logs, read_logs
 from auditlake.sources.objects import decompress
@@ -25,6 +26,11 @@ def flat_folder(target: str) -> str:
     return f"{target}/{FLAT_PREFIX}".rstrip("/")
 
 
+def arrival_log(spark: SparkSession, target: str) -> ArrivalLog:
+    """Where the cleaning jobs announce the flat files of a target folder."""
+    return ArrivalLog(spark, f"{target}/_arrivals")
+
+
 def clean_into(files: DataFrame, target: str, cleaning: Cleaning = Cleaning()) -> DataFrame:
     """Write a flat file for each good log file, and give every file's verdict in place of ``body``.
 
@@ -40,10 +46,12 @@ def normalize_files(files: DataFrame, target: str, cleaning: Cleaning = Cleaning
     """Clean ``files`` (``object_key``, ``body``) into ``<target>/flatfiles``.
 
     Returns the run's report, which is kept in ``<target>/file_report``: every file's status, its
-    first bad line, and the path and size of its flat file. A rerun replaces both outputs.
+    first bad line, and the path and size of its flat file. A rerun replaces both outputs. The
+    files are then announced in the target's ``arrival_log``.
     """
     report = SnapshotTable(files.sparkSession, f"{target}/file_report")
     report.write(clean_into(files.select("object_key", "body"), target, cleaning))
+    arrival_log(files.sparkSession, target).announce(report.read())
     return report.read()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,13 +73,29 @@ class VersionLog:
         in_order = filesystem.globStatus(pattern)
         if not in_order:
             return -1, None
-        newest = in_order[len(in_order) - 1].getPath()
-        stream = filesystem.open(newest)
+        version = int(in_order[len(in_order) - 1].getPath().getName().removesuffix(".json"))
+        return version, self.read(version)
+
+    def length(self) -> int:
+        """The number of versions of a log that counts up from 0, by bisection, not by listing."""
+        beyond = 1
+        while self.has(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self.has(n))
+
+    def read(self, version: int) -> Any:
+        """The document of a version that exists."""
+        filesystem, location = _resolve(self._spark, self._path(version))
+        stream = filesystem.open(location)
         try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
+    def append(self, document: Any) -> None:
+        """Write the next version of a log that counts up from 0."""
+        self.add(self.length(), document)
+
     def add(self, version: int, document: Any) -> None:
         """Write a version that does not exist yet."""
         filesystem, draft = _resolve(self._spark, f"{self._folder}/.{uuid.uuid4().hex}.draft")

@@ -54,13 +54,15 @@ def list_objects(
     prefix: str = "",
     skip_hidden: bool = False,
     keys_per_descent: int = 10_000,
+    within: Sequence[str] | None = None,
 ) -> DataFrame:
     """The objects under ``root`` whose key starts with ``prefix``, at any depth, listed at once.
 
     Columns: ``object_key``, ``size`` and ``delivered_at``, the time of the last change. A task
     descends only so far into a folder and hands the rest to the next pass, so that a huge subtree
     is listed by the whole cluster and a small bucket in one go. ``skip_hidden`` leaves out what
-    Spark's readers do: files and folders whose names start with ``_`` or a dot.
+    Spark's readers do: files and folders whose names start with ``_`` or a dot. With ``within``,
+    only these folders of ``root`` are opened.
     """
     store = ObjectStore(qualified(spark, root))
     schema = to_arrow_schema(StructType.fromDDL(_LISTING))
@@ -85,9 +87,11 @@ def list_objects(
         for rows in batched(chain.from_iterable(map(descend, tops)), _KEYS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    cores, start = spark.sparkContext.defaultParallelism, prefix[: prefix.rfind("/") + 1]
-    pending, n_pending = spark.range(1, numPartitions=1).select(F.lit(start).alias("folder")), 1
-    listed = []
+    cores = spark.sparkContext.defaultParallelism
+    tops = [prefix[: prefix.rfind("/") + 1]] if within is None else [f"{top}/" for top in within]
+    top = F.get(F.lit(tops).cast("array<string>"), F.col("id").cast("int")).alias("folder")
+    pending = spark.range(len(tops), numPartitions=min(len(tops), cores) or 1).select(top)
+    listed, n_pending = [], 1
     while n_pending:
         entries = pending.mapInArrow(list_folders, _LISTING)
         entries, n_pending = measured(checkpointed, entries, F.count("folder"))

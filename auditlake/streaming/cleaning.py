@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditlake.operators.envelopes import OK, Cleaning
-from auditlake.plans.normalize import clean_into
-from auditlake.sources.batches import BATCH_ID, read_batches, write_batch
+from auditlake.plans.normalize import arrival_log, clean_into
+from auditlake.sources.batches import BATCH_ID, batch_folder, read_batches, write_batch
 from auditlake.sources.logs import fetch_named_logs, only_logs
 from auditlake.sources.notices import parse_notices
 from auditlake.streaming.runner import batch_name, for_each_batch
@@ -33,10 +33,13 @@ def clean_on_notice(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
+        spark, batch_id = batch.sparkSession, batch_name(number)
         with cached(batch):
-            write_batch(batch, f"{target}/notice_log", batch_name(number))
+            write_batch(batch, f"{target}/notice_log", batch_id)
             verdicts = clean_into(fetch_named_logs(batch, source), target, cleaning)
-            write_batch(verdicts, f"{target}/file_log", batch_name(number))
+            write_batch(verdicts, f"{target}/file_log", batch_id)
+        logged = batch_folder(f"{target}/file_log", batch_id)
+        arrival_log(spark, target).announce(spark.read.schema(verdicts.schema).parquet(logged))
 
     announced = only_logs(parse_notices(notices), cleaning.keys).select("notice_id", "object_key")
     return for_each_batch(announced, handle, f"{target}/_progress", every)
