@@ -30,6 +30,7 @@ from auditlake.llm.arrays import (
     scramble,
     to_lists,
 )
+from auditlake.llm.logistic import Penalty, Problem, solve
 from auditlake.llm.tasks import over_texts, utf8
 from auditlake.llm.words import as_bytes, eight_bytes, plain_word_list, plain_words
 from auditlake.workspace import Scratch
@@ -45,12 +46,9 @@ IDENTITY_TERMS = (
 )
 
 _PREFIX_BYTES = range(4, 13)
-_FILTER_BITS = 18
+_FILTER_BITS = range(16, 25)
 _SENTENCE_END = re.compile(rb"[.!?\n]+")
-_L1, _L2 = 0.15, 0.005
 _UNSEEN_COUNT = 0.5
-_TOLERANCE = 1e-4
-_MAX_STEPS = 3000
 
 
 class ToxicityModel(NamedTuple):
@@ -66,15 +64,14 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 30_000,
-    max_features: int = 512,
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The model is fitted on at most ``max_rows`` labelled documents, chosen by a hash of their ids.
-    Spark counts their features and keeps the ``max_features`` that best mark toxic texts; these
-    two numbers bound what is collected. ``pairing`` weighs the counterfactual penalty.
+    Spark counts their hashed features and keeps all that mark toxic texts, however many these are.
+    ``pairing`` weighs the counterfactual penalty. A fit that does not converge raises an error.
 
     Null labels and null ids are ignored. A document with several labels is toxic if any says so,
     and of several texts under one id the greatest is used. A null text counts as empty. Without
@@ -82,18 +79,23 @@ def fit_toxicity(
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     sample = scratch.store(_labelled_sample(docs, labels, max_rows))
-    features = _telling_features(sample, max_features)
-    held = over_texts(lambda texts: to_lists(*_held(as_bytes(texts), features)), "array<short>")
+    features = _telling_features(sample)
+    held = over_texts(lambda texts: to_lists(*_held(as_bytes(texts), features)), "array<int>")
     inputs = [F.length("text").alias("length"), held("text").alias("held")]
     examples = sample.select("doc_id", "toxic", *inputs).toArrow().sort_by("doc_id")
-    penalty = pairing * _pairing_penalty(sample, features, identity_terms)
+    penalty = _pairing_penalty(sample, features, identity_terms)
+    penalty = penalty._replace(values=pairing * penalty.values)
     scratch.release(sample)
 
     numbers, offsets = from_lists(examples["held"].combine_chunks())
     lengths, toxic = examples["length"].to_numpy(), examples["toxic"].to_numpy()
     in_clean = np.bincount(numbers, 1 - toxic[owners(offsets)], len(features))
     rates = (in_clean + _UNSEEN_COUNT) / (1 + lengths[toxic == 0].sum())
-    *weights, bias = _solve((numbers, offsets), lengths, rates, toxic, penalty).tolist()
+    # Lengths are rounded to quarter octaves, so that the chances need few rows.
+    octaves, group = np.unique(np.round(4 * np.log2(lengths + 1.0)) / 4, return_inverse=True)
+    chances = _chances(2**octaves - 1, rates)
+    problem = Problem(owners(offsets), numbers, group, chances, toxic, penalty)
+    *weights, bias = solve(problem).tolist()
     used = np.flatnonzero(weights)
     return ToxicityModel(features[used], np.array(weights)[used], rates[used], bias)
 
@@ -101,13 +103,16 @@ def fit_toxicity(
 def toxicity_score(model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that the whole ``text`` of a row is toxic.
 
-    Nothing but the text is read, so equal texts tie. A null text scores as an empty one.
+    Nothing but the text is read, so equal texts tie. A null text scores as an empty one, and a very
+    long one is read whole, by one task.
     """
+    rates, same_rate = np.unique(model.rates, return_inverse=True)
+    weight_of_rate = np.bincount(same_rate, model.weights)
 
     def evidence(texts: pa.Array) -> pa.Array:
         numbers, offsets = _held(as_bytes(texts), model.features)
         found = np.bincount(owners(offsets), model.weights[numbers], len(texts))
-        return pa.array(found - _chances(byte_lengths(texts), model.rates) @ model.weights)
+        return pa.array(found - _chances(byte_lengths(texts), rates) @ weight_of_rate)
 
     return 1 / (1 + F.exp(-(over_texts(evidence, "double")(utf8()) + model.bias)))
 
@@ -116,7 +121,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Give each row's ``doc_id``, ``score`` and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Every row gives one row, repeated ones and those with a null id included; other columns are
-    ignored. Nothing is shuffled.
+    ignored. An empty table gives no rows. Nothing is shuffled.
     """
     scored = docs.select("doc_id", toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -157,23 +162,22 @@ def _features(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 def _held(texts: Sequence[bytes], features: np.ndarray) -> Ragged:
     """For each text, the places in the sorted ``features`` of those that it holds."""
-    maybe = np.zeros(1 << _FILTER_BITS, bool)
-    maybe[features >> (32 - _FILTER_BITS)] = True
+    n_bits = next((n for n in _FILTER_BITS if 1 << n >= 256 * len(features)), _FILTER_BITS[-1])
+    maybe = np.zeros(1 << n_bits, bool)
+    maybe[features >> (32 - n_bits)] = True
     found = []
     for hashes, rows in _features(texts):
         hashes = hashes.view(np.int64)
-        hits = np.flatnonzero(maybe[hashes >> (32 - _FILTER_BITS)])
+        hits = np.flatnonzero(maybe[hashes >> (32 - n_bits)])
         places = np.searchsorted(features, hashes[hits])
         is_feature = features.take(places, mode="clip") == hashes[hits]
-        found.append((rows[hits] << 16 | places)[is_feature])
+        found.append((rows[hits] << 32 | places)[is_feature])
     pairs = np.unique(np.concatenate(found))
-    return pairs & 0xFFFF, np.searchsorted(pairs >> 16, np.arange(len(texts) + 1))
+    return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose share of toxic documents is most surely above that of the rest, sorted."""
-    if not 0 < max_features < 1 << 15:
-        raise ValueError("max_features must be between 1 and 32,767.")
+def _telling_features(sample: DataFrame) -> np.ndarray:
+    """The features whose share of toxic documents is surely above that of the rest, sorted."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in balanced_batches(batches, "text"):
@@ -194,20 +198,18 @@ def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
     n, k = F.col("n"), F.col("k")
     # The lower end of Wilson's interval, two standard errors wide.
     surely = (k + 2 - 2 * F.sqrt(k * (n - k) / n + 1)) / (n + 4)
-    best = (
+    telling = (
         sample.mapInArrow(count, "feature long, n long, k long")
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
         .where((k > 1) & (surely > base_rate))
-        .orderBy(F.desc(surely), "feature")
-        .limit(max_features)
     )
-    return np.array(sorted(row.feature for row in best.collect()), np.int64)
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _pairing_penalty(
     sample: DataFrame, features: np.ndarray, identity_terms: Sequence[Sequence[str]]
-) -> np.ndarray:
+) -> Penalty:
     """The matrix Q for which w'Qw is the squared change of the logit over all swaps.
 
     Each mention of a term in a sentence counts once, shared among its possible replacements.
@@ -247,50 +249,11 @@ def _pairing_penalty(
             yield pa.record_batch({"row": rows, "column": columns, "value": [*totals.values()]})
 
     entries = sample.select("text").mapInArrow(add_up, "row long, column long, value double")
-    penalty = np.zeros((len(features), len(features)))
-    for row, column, value in entries.groupBy("row", "column").sum("value").collect():
-        penalty[row, column] = value
-    return penalty
+    summed = entries.groupBy("row", "column").sum("value").toArrow()
+    in_order = summed.sort_by([("row", "ascending"), ("column", "ascending")])
+    return Penalty(*(column.to_numpy() for column in in_order.columns))
 
 
 def _chances(lengths: np.ndarray, rates: np.ndarray) -> np.ndarray:
     """How likely a clean text of each length is to hold each feature."""
     return -np.expm1(-np.outer(lengths, rates))
-
-
-def _solve(
-    rows: Ragged, lengths: np.ndarray, rates: np.ndarray, toxic: np.ndarray, penalty: np.ndarray
-) -> np.ndarray:
-    """Minimise log loss + w'Qw + an elastic net over w >= 0, by accelerated projected descent.
-
-    The result is the feature weights and then the bias. Each steps by a bound on its own
-    curvature, so rare and common features converge alike. Lengths are rounded to quarter octaves.
-    """
-    numbers, offsets = rows
-    owner, n_features = owners(offsets), len(penalty)
-    octaves, size = np.unique(np.round(4 * np.log2(lengths + 1.0)) / 4, return_inverse=True)
-    chances = _chances(2**octaves - 1, rates)
-
-    def transposed(per_row: np.ndarray, sign: int) -> np.ndarray:
-        by_chance = np.bincount(size, per_row, len(chances)) @ chances
-        per_feature = np.bincount(numbers, per_row[owner], n_features) + sign * by_chance
-        return np.append(per_feature, per_row.sum())
-
-    def gradient(point: np.ndarray) -> np.ndarray:
-        weights, bias = point[:-1], point[-1]
-        found = np.bincount(owner, weights[numbers], len(toxic))
-        logits = found - (chances @ weights)[size] + bias
-        # Without examples, the bias comes to rest below 0.
-        prior = np.append(2 * penalty @ weights + _L1 + _L2 * weights, bias + 1)
-        return transposed(0.5 + 0.5 * np.tanh(logits / 2) - toxic, -1) + prior
-
-    curvature = transposed(np.diff(offsets) + chances.sum(axis=1)[size] + 1, 1) / 4
-    curvature += np.append(2 * np.abs(penalty).sum(axis=1) + _L2, 1)
-    floor = np.append(np.zeros(n_features), -np.inf)
-    point = ahead = np.zeros(n_features + 1)
-    for step in range(_MAX_STEPS):
-        moved = np.maximum(ahead - gradient(ahead) / curvature, floor)
-        if np.abs(moved - point).max() < _TOLERANCE:
-            break
-        point, ahead = moved, moved + (moved - point) * step / (step + 3)
-    return point
