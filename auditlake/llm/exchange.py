@@ -1,22 +1,31 @@
 """Shuffle billions of small fixed-width entries as packed arrays, one row per batch and bucket.
 
-A Spark row for each entry would cost several times its size in disk and in time.
+A Spark row for each entry would cost several times its size in disk and in time. So would a row
+for each of a million buckets, as a batch has fewer entries than that. Beyond ``_FAN_OUT`` buckets,
+entries travel in several shuffles, each of which settles one digit of their bucket.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from auditlake.llm.arrays import balanced_batches, from_binary, run_starts, to_binary
 
 Entries = dict[str, np.ndarray]
 
+# In place of a bucket number, for an entry that need not meet any other.
+PASSING = -1
+
 _ENTRIES_PER_BUCKET = 400_000
+_FAN_OUT = 2048
 
 
 def bucket_count(frame: DataFrame, n_entries: float) -> int:
@@ -32,34 +41,64 @@ def exchange(
     gather: Callable[[int, Entries], pa.Table],
     schema: str,
     batch_bytes: int,
+    n_buckets: int,
 ) -> DataFrame:
     """``deal`` each batch of ``text`` rows out to buckets, and ``gather`` each whole bucket.
 
-    ``deal`` returns a bucket number for each entry, and the entries as arrays of ``dtypes``. It
-    must combine equal keys itself, so that no bucket gets a hot key's entries one by one.
+    ``deal`` returns a number below ``n_buckets`` for each entry, and the entries as arrays of
+    ``dtypes``. It must combine equal keys itself, so that no bucket gets a hot key's entries one
+    by one. ``PASSING`` entries are gathered under negative numbers. These depend on the place of
+    the batch and not on its content, so that copies of a row do not pile up in one bucket.
     """
+    # After each shuffle, an entry is in the right run of so many buckets.
+    spans = [1]
+    while spans[0] * _FAN_OUT < n_buckets:
+        spans.insert(0, spans[0] * _FAN_OUT)
+
+    def carried(span: int) -> Mapping[str, str]:
+        return {**dtypes, "target": "<i4"} if span > 1 else dtypes
+
+    def packed_schema(span: int) -> str:
+        return ", ".join(["bucket long", *(f"{name} binary" for name in carried(span))])
+
+    def pack(entries: Entries, origin: int, span: int) -> pa.RecordBatch:
+        target = entries["target"].astype(np.int64)
+        buckets = np.where(target < 0, target, target - target % span + origin % span)
+        order = np.argsort(buckets, kind="stable")
+        starts = np.flatnonzero(run_starts(buckets[order]))
+        offsets = np.append(starts, len(order))
+        packed = {
+            name: to_binary(entries[name][order].astype(dtype), offsets)
+            for name, dtype in carried(span).items()
+        }
+        return pa.record_batch({"bucket": buckets[order[starts]], **packed})
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in balanced_batches(batches, "text", batch_bytes):
-            buckets, entries = deal(batch)
-            order = np.argsort(buckets, kind="stable")
-            starts = np.flatnonzero(run_starts(buckets[order]))
-            offsets = np.append(starts, len(order))
-            packed = {
-                name: to_binary(entries[name][order].astype(dtype), offsets)
-                for name, dtype in dtypes.items()
-            }
-            yield pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
-
-    def unpack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        entries = {
+    def unpack(rows: pa.Table, span: int) -> Entries:
+        return {
             name: from_binary(rows[name].combine_chunks(), dtype)[0]
-            for name, dtype in dtypes.items()
+            for name, dtype in carried(span).items()
         }
-        return gather(key[0].as_py(), entries)
 
-    packed_schema = ", ".join(["bucket long", *(f"{name} binary" for name in dtypes)])
-    return texts.mapInArrow(scatter, packed_schema).groupBy("bucket").applyInArrow(unpack, schema)
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = zlib.crc32(str(TaskContext.get().partitionId()).encode())
+        for origin, batch in enumerate(balanced_batches(batches, "text", batch_bytes), first):
+            buckets, entries = deal(batch)
+            target = np.where(buckets == PASSING, -1 - origin % n_buckets, buckets)
+            yield pack({**entries, "target": target}, origin, spans[0])
+
+    def forward(packed: DataFrame, span: int, next_span: int) -> DataFrame:
+        def repack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([pack(unpack(rows, span), key[0].as_py(), next_span)])
+
+        return packed.groupBy("bucket").applyInArrow(repack, packed_schema(next_span))
+
+    def arrive(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return gather(key[0].as_py(), unpack(rows, 1))
+
+    packed = texts.mapInArrow(scatter, packed_schema(spans[0]))
+    for span, next_span in pairwise(spans):
+        packed = forward(packed, span, next_span)
+    return packed.groupBy("bucket").applyInArrow(arrive, schema)
 
 
 def subset(entries: Entries, wanted: np.ndarray) -> Entries:

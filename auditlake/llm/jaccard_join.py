@@ -41,7 +41,8 @@ def near_duplicate_groups(
 
     A null text, or one without words, has an empty set and links with nothing. Every row gives one
     row; repeated rows are copies of each other. A null id never names a component, so a component
-    of such rows alone has a null id. Other columns are ignored.
+    of such rows alone has a null id. Other columns are ignored, and an empty table gives no rows.
+    A very long text is shingled whole by one task, and its set takes eight bytes a word.
     """
     groups = _groups(docs, percent, shingle_words, n_fragments).drop("doc_id")
     return (

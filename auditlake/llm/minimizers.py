@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from auditlake.llm.arrays import from_binary, ranges, run_starts
-from auditlake.llm.exchange import Entries, bucket_count, exchange, subset
+from auditlake.llm.exchange import PASSING, Entries, bucket_count, exchange, subset
 from auditlake.llm.tasks import total_bytes
 from auditlake.llm.words import eight_bytes
 
@@ -56,7 +56,7 @@ def screen(stretches: DataFrame, length: int, width: int) -> DataFrame:
         # so however common a seed is, its bucket gets one entry from each batch.
         settled = ~speaks_for_seed
         by_seed = (pieces["seed"] % n_buckets).astype(np.int64)
-        buckets = np.where(settled, -1 - pieces["row_tag"] % n_buckets, by_seed)
+        buckets = np.where(settled, PASSING, by_seed)
         pieces["seed"][settled] = pieces["content"][settled] = 0
         return buckets, pieces
 
@@ -67,7 +67,7 @@ def screen(stretches: DataFrame, length: int, width: int) -> DataFrame:
         return pa.table({name: marks[name] for name in _MARK})
 
     dtypes = {"seed": "<u8", "content": "<u8", **_MARK}
-    return exchange(stretches, deal, dtypes, gather, _MARK_SCHEMA, _BATCH_BYTES)
+    return exchange(stretches, deal, dtypes, gather, _MARK_SCHEMA, _BATCH_BYTES, n_buckets)
 
 
 def _pieces(batch: pa.RecordBatch, length: int, width: int) -> Entries:

@@ -19,7 +19,7 @@ from auditlake.llm.arrays import (
     select,
     to_lists,
 )
-from auditlake.llm.exchange import Entries, bucket_count, exchange
+from auditlake.llm.exchange import PASSING, Entries, bucket_count, exchange
 from auditlake.llm.tasks import ROW_KEY, over_texts, row_key, total_bytes, utf8
 from auditlake.llm.words import as_bytes, shingle_hashes, spaced_words
 
@@ -63,7 +63,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             batch["has_id"].to_numpy(zero_copy_only=False),
         ))
         ids, tags = batch["row_id"].to_numpy(), batch["row_tag"].to_numpy()
-        buckets = (lower[is_first] % n_buckets, np.repeat(-1 - tags % n_buckets, len(_FACTS)))
+        buckets = (lower[is_first] % n_buckets, np.full(facts.size, PASSING))
         rows = np.concatenate((rows[is_first], np.repeat(np.arange(len(ids)), len(_FACTS))))
         # Within a bucket, 32 bits tell shingles apart; a false match only spares a document.
         return np.concatenate(buckets), {
@@ -88,7 +88,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     dtypes = {"value": "<i4", "kind": "i1", "row_id": "<i8", "row_tag": "<i4"}
     described = (
-        exchange(texts, deal, dtypes, gather, _COUNTS, BATCH_BYTES)
+        exchange(texts, deal, dtypes, gather, _COUNTS, BATCH_BYTES, n_buckets)
         .groupBy(*ROW_KEY)
         .agg(
             *(F.max(values_of(number)).alias(name) for number, name in enumerate(_FACTS)),

@@ -39,7 +39,8 @@ def remove_repeats(
 
     A null text counts as empty, and a text shorter than ``length`` stays whole. Every row gives
     one row, also with a null id. Repeated rows are copies of each other, so they lose their text.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives no rows. A very long text is searched in
+    overlapping parts of about 1 MB, and then cut whole by one task.
     """
     cut = _cut_rows(docs.select("doc_id", "text"), length, screens, whole_characters=False)
     n_bytes = F.octet_length(utf8("row.text")).cast("long").alias("n_bytes")
