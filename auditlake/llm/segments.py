@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -13,7 +15,10 @@ from auditlake.llm.arrays import Ragged, from_binary, offsets_of, ranges
 from auditlake.llm.words import span_hashes
 
 SPACE_AND_NEWLINE = b" \n"
+# White space and the punctuation of several scripts, none of which occurs in special tokens.
+WORD_ENDS = ' \t\r\n,.;:!?"、。，．！？；：「」।،'
 
+_WORD_END = re.compile(rf"(?<=[^\W_])[{re.escape(WORD_ENDS)}]")
 _MEMO_SLOTS = 1 << 21
 _MEMO_VALUES = 1 << 23
 _SEGMENTS_PER_CALL = 8192
@@ -39,6 +44,26 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.n
     return cuts[safe]
 
 
+def pieces(text: str, size: int) -> Iterator[str]:
+    """Cut a text, even one without spaces, at the first word end after every ``size`` characters.
+
+    Tokenizers that split by classes of characters part a letter or digit from ``WORD_ENDS``.
+    """
+    start, position = 0, size
+    while found := _WORD_END.search(text, position):
+        cut, position = found.span()
+        if _is_plain(text[cut - 1]):
+            yield text[start:cut]
+            start, position = cut, cut + size
+    yield text[start:]
+
+
+def _is_plain(character: str) -> bool:
+    """Whether it is a letter or digit in old Unicode too, and stays one when it is normalised."""
+    changed = unicodedata.normalize("NFC", character).lower()
+    return all(unicodedata.ucd_3_2_0.category(part)[0] in "LN" for part in character + changed)
+
+
 class SegmentMap:
     """Turns texts into rows of 32-bit numbers by a conversion that works on each segment alone.
 
@@ -49,7 +74,7 @@ class SegmentMap:
 
     def __init__(
         self,
-        convert: Callable[[list[bytes]], Iterable[list[int]]],
+        convert: Callable[[list[bytes]], Iterable[Sequence[int]]],
         separators: bytes = SPACE_AND_NEWLINE,
         keep_separator: bool = True,
     ) -> None:

@@ -16,11 +16,12 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 512) -> DataFram
 
     ``vocabulary`` is a ``.json`` file of the tokenizers library or a SentencePiece ``.model``.
     No special token is added, and nothing is truncated. Batches are balanced by bytes. Texts are
-    split at word boundaries that the tokenizer never crosses, so a very long text costs no more
-    memory per byte than a short one, and a repeated word is encoded once.
+    split at word boundaries that the tokenizer never crosses, so a repeated word is encoded once.
+    A very long text without spaces is also split before punctuation, except for SentencePiece,
+    whose ids that would change. A single unbroken run of letters is always encoded whole.
 
     A null text counts as empty and has no tokens. Every row gives one row, repeated ones and
-    those with a null id included; other columns are ignored.
+    those with a null id included; other columns are ignored. An empty table gives no rows.
     """
     lengths = token_lengths(docs.sparkSession, vocabulary)
     count = over_texts(lambda texts: pa.array(row_sums(*lengths()(texts))), "long")

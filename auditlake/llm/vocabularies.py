@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from auditlake.llm.segments import SPACE_AND_NEWLINE, SegmentMap
+from auditlake.llm.segments import SPACE_AND_NEWLINE, WORD_ENDS, SegmentMap, pieces
 from auditlake.llm.tasks import per_worker, read_vocabulary
 
-Encode = Callable[[list[bytes]], list[list[int]]]
+Encode = Callable[[list[bytes]], list[Sequence[int]]]
 
+_PIECE_CHARACTERS = 2048
 # Separators, and whether a segment keeps the one before it, from the most cuts to the fewest.
 _WAYS_TO_CUT = ((SPACE_AND_NEWLINE, True), (b" ", True), (b" ", False))
 # Every kind of neighbour that a cut can have. A way to cut must leave these ids unchanged.
@@ -22,6 +24,12 @@ _PROBE = (
     " One of the  two   words.\nIt's in 12 345 'll cafés, ( ) -\n\nx \n y\n\tz; ;\n \n7\n8 "
     "of the United States\n日本 語 end "
 ).encode()
+# The same for cuts between a letter or digit and what ends its word.
+_WORD_END_PROBE = "".join(
+    f"{word}{end}{following}"
+    for end in WORD_ENDS
+    for word, following in (("It", ""), ("です", "」"), ("語", " "), ("12", "3"), ("é", "'s"))
+)
 
 
 def token_ids(spark: SparkSession, vocabulary: str) -> Callable[[], SegmentMap]:
@@ -35,17 +43,41 @@ def token_lengths(spark: SparkSession, vocabulary: str) -> Callable[[], SegmentM
 
 
 def _shipped(
-    spark: SparkSession, vocabulary: str, keep: Callable[[list[int]], list[int]]
+    spark: SparkSession, vocabulary: str, keep: Callable[[Sequence[int]], Sequence[int]]
 ) -> Callable[[], SegmentMap]:
     load = _load_sentencepiece if vocabulary.endswith(".model") else _load_tokenizer
 
     def segment_map(content: bytes) -> SegmentMap:
-        encode = load(content)
+        encode = _in_pieces(load(content))
         return SegmentMap(lambda segments: map(keep, encode(segments)), *_safe_cuts(encode))
 
     return per_worker(spark, segment_map, read_vocabulary(vocabulary))
 
 
+def _in_pieces(encode: Encode) -> Encode:
+    """``encode``, but handing over long segments bit by bit, if this tokenizer allows that."""
+
+    def by_pieces(text: str, size: int) -> array:
+        ids = array("i")
+        for piece in pieces(text, size):
+            ids.extend(encode([piece.encode()])[0])
+        return ids
+
+    def encode_any(segments: list[bytes]) -> list[Sequence[int]]:
+        if max(map(len, segments), default=0) <= _PIECE_CHARACTERS:
+            return encode(segments)
+        short = iter(encode([part for part in segments if len(part) <= _PIECE_CHARACTERS]))
+        return [
+            next(short)
+            if len(part) <= _PIECE_CHARACTERS
+            else by_pieces(part.decode(errors="replace"), _PIECE_CHARACTERS)
+            for part in segments
+        ]
+
+    is_safe = by_pieces(_WORD_END_PROBE, 1).tolist() == encode([_WORD_END_PROBE.encode()])[0]
+    return encode_any if is_safe else encode
+
+
 def _safe_cuts(encode: Encode) -> tuple[bytes, bool]:
     """How texts may be cut for this tokenizer; not at all if its tokens reach across words."""
     whole = encode([_PROBE])[0]
