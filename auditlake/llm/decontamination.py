@@ -7,7 +7,8 @@ of every document are held against the sketches.
 
 Items are partitioned by size in powers of two, and each partition has its own sketch length: a
 few more hashes than its largest item may lack. A contained item must then have those few in the
-document, so the search misses nothing, while small items get short sketches.
+document, so the search misses nothing, while small items get short sketches. Stock phrases, which
+many items share, enter a sketch only if the item could be contained by them alone.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from auditlake.llm.arrays import Ragged, balanced_batches, distinct_in_rows, select, to_lists
 from auditlake.llm.tasks import ROW_KEY, over_texts, per_worker, row_key, utf8
 from auditlake.llm.words import as_bytes, plain_word_list, plain_words, shingle_hashes
-from auditlake.workspace import Scratch
+from auditlake.workspace import Scratch, stored
 
 _SPARE_HASHES = 3
+_ITEMS_OF_A_STOCK_PHRASE = 8
 # The filter that is broadcast has this many bits, 8 MB, however many items there are.
 _FILTER_BITS = 1 << 26
 
@@ -44,7 +46,7 @@ def find_items(
     if not 0 < percent <= 100:
         raise ValueError("The percentage must be above 0 and at most 100.")
     scratch = Scratch(docs.sparkSession, "decontamination")
-    sketches = scratch.store(_sketches(items, percent, shingle_words))
+    sketches = scratch.store(_sketches(items, percent, shingle_words, scratch))
     suspects = scratch.store(_suspects(docs, sketches, shingle_words))
 
     sketch_hashes = sketches.select("item", "needed", F.explode("sketch").alias("hash"))
@@ -62,9 +64,12 @@ def find_items(
         .groupBy(*ROW_KEY)
         .agg(F.collect_list("candidate").alias("candidates"))
     )
-    pairs = suspects.drop("hits").join(per_document, ROW_KEY)
-    found = scratch.store(_verified(pairs, percent, shingle_words).distinct())
-    scratch.release(sketches, suspects)
+    texts = docs.select(F.col("doc_id").cast("long"), *row_key(), utf8().alias("text"))
+    per_document = scratch.store(per_document)
+    wanted = scratch.for_join(scratch.store(per_document.select(*ROW_KEY)))
+    pairs = texts.join(wanted, ROW_KEY, "semi").join(per_document, ROW_KEY)
+    found = stored(_verified(pairs, percent, shingle_words).distinct())
+    scratch.release_all()
     return found
 
 
@@ -98,7 +103,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options: int) -> Data
     return keyed.join(scratch.for_join(found), ROW_KEY, "anti").select("row.*")
 
 
-def _sketches(items: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+def _sketches(items: DataFrame, percent: int, shingle_words: int, scratch: Scratch) -> DataFrame:
     """Each item's ``sketch``, and how many of its hashes a containing document has ``needed``."""
 
     def shingle_sets(texts: pa.Array) -> pa.Array:
@@ -108,25 +113,34 @@ def _sketches(items: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         return F.floor(size * (100 - percent) / 100).cast("int")
 
     size = F.size("shingles")
-    partition_limit = F.pow(F.lit(2), F.ceil(F.log2(size)))
-    sketch = F.slice("shingles", 1, may_lack(partition_limit) + _SPARE_HASHES)
-    return (
+    sets = scratch.store(
         items.select(F.col("item_id").cast("long"), utf8().alias("text"))
         .distinct()
         .withColumn("shingles", over_texts(shingle_sets, "array<long>")("text"))
         .where(size > 0)
-        .select(
-            F.monotonically_increasing_id().alias("item"),
-            "item_id",
-            "text",
-            sketch.alias("sketch"),
-            (F.size(sketch) - may_lack(size)).alias("needed"),
-        )
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    postings = sets.select("item", F.explode("shingles").alias("hash"))
+    common = postings.groupBy("hash").count().where(F.col("count") >= _ITEMS_OF_A_STOCK_PHRASE)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
+    phrases = postings.join(scratch.store(common), "hash").groupBy("item")
+    stock = F.coalesce("stock", F.array())
+    own = F.array_except("shingles", stock)
+
+    partition_limit = F.pow(F.lit(2), F.ceil(F.log2(size)))
+    usual_length = F.least(may_lack(partition_limit) + _SPARE_HASHES, F.size(own))
+    sketch = F.slice(F.concat(own, stock), 1, F.greatest(usual_length, may_lack(size) + 1))
+    return sets.join(phrases.agg(rarest_first.alias("stock")), "item", "left").select(
+        "item",
+        "item_id",
+        "text",
+        sketch.alias("sketch"),
+        (F.size(sketch) - may_lack(size)).alias("needed"),
     )
 
 
 def _suspects(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> DataFrame:
-    """The documents with shingles that may be in a sketch, and those shingles as ``hits``."""
+    """The keys of documents with shingles that may be in a sketch, and those, as ``hits``."""
     bit = F.col("hash").bitwiseAND(_FILTER_BITS - 1)
     set_words = (
         sketches.select(F.explode("sketch").alias("hash"))
@@ -149,11 +163,11 @@ def _suspects(docs: DataFrame, sketches: DataFrame, shingle_words: int) -> DataF
             bits = hashes & (_FILTER_BITS - 1)
             in_filter = (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1
             hits, offsets = select(hashes, offsets, in_filter)
-            yield batch.append_column("hits", to_lists(hits, offsets)).filter(np.diff(offsets) > 0)
+            keyed = batch.select(ROW_KEY).append_column("hits", to_lists(hits, offsets))
+            yield keyed.filter(np.diff(offsets) > 0)
 
-    texts = docs.select(F.col("doc_id").cast("long"), *row_key(), utf8().alias("text"))
-    schema = "doc_id long, row_id long, row_tag int, text binary, hits array<long>"
-    return texts.mapInArrow(screen, schema)
+    texts = docs.select(*row_key(), utf8().alias("text"))
+    return texts.mapInArrow(screen, "row_id long, row_tag int, hits array<long>")
 
 
 def _shingles(texts: pa.Array, shingle_words: int) -> Ragged:
