@@ -2,18 +2,21 @@
 
 Unit vectors with cosine ``t`` are a squared distance of ``2 - 2t`` apart, under any rotation. If
 their coordinates are split into blocks and that budget is shared out by block size, some block
-must stay within its share. So each block is range-joined on its own, on a grid, and the union of
-the candidates is verified in double precision. A random rotation spreads the variance evenly, so
-that no block is the same for all vectors.
-
-A pair is counted in the first block that finds it and in the lower of its grid cells, hence once.
-Crowded cells are cut into tiles. A tile returns link counts and a spanning forest, never pairs.
+must stay within its share. So each block is range-joined on its own, and the union of the
+candidates is verified in double precision. A random rotation spreads the variance evenly, so that
+no block is the same for all vectors.
+
+The range join moves only a block's coordinates. A large label is cut by position into cells, and a
+crowded cell by hash into groups. Whole vectors are fetched only for rows that have a candidate, in
+bounded tiles. A pair is counted in the first block that finds it, hence once. A tile returns link
+counts and a spanning forest, never pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -23,66 +26,66 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.llm.arrays import from_binary, run_starts, scramble, to_binary
+from auditlake.llm.arrays import from_binary, run_starts, to_binary
+from auditlake.llm.range_join import Block
 from auditlake.operators.graphs import connected_components
-from auditlake.workspace import Scratch
+from auditlake.workspace import Scratch, stored
 
 # Rotated coordinates are rounded to whole multiples of 1 / _SCALE. Sums of their squares are then
 # exact, so that all tasks agree on which blocks find a pair.
 _SCALE = 1 << 14
-_VECTORS_PER_BATCH = 1024
+_VECTORS_PER_BATCH = 4096
 _CELL = ["space", "block", "cell"]
-_TILE = [*_CELL, "low", "high"]
+_GROUP = [*_CELL, "host_part", "guest_part"]
+_TILE = [*_GROUP, "tile"]
 _KEY = ["key", "check"]
 
 
 class _Plan(NamedTuple):
     threshold: float
     block_dims: int
-    grid_dims: int
+    group_rows: int
+    tile_rows: int
+
 
-    def blocks(self, n_dims: int) -> list[tuple[slice, float]]:
-        """Each block's coordinates and its radius, widened by what rounding can add."""
-        edges = [*range(0, n_dims, self.block_dims), n_dims]
-        per_dim = (2 - 2 * self.threshold) / n_dims
-        return [
-            (slice(a, b), math.sqrt(b - a) * (math.sqrt(per_dim) * _SCALE + 1.01))
-            for a, b in pairwise(edges)
-        ]
+@cache
+def _blocks(plan: _Plan, n_dims: int) -> list[Block]:
+    """Each block's radius is its share of the distance, widened by what rounding can add."""
+    edges = [*range(0, n_dims, plan.block_dims), n_dims]
+    per_dim = math.sqrt((2 - 2 * plan.threshold) / n_dims) * _SCALE + 1.01
+    spread = _SCALE / math.sqrt(n_dims)
+    return [Block(slice(a, b), math.sqrt(b - a) * per_dim, spread) for a, b in pairwise(edges)]
 
 
 def link_embeddings(
     vectors: DataFrame,
     threshold: float = 0.98,
     block_dims: int = 8,
-    grid_dims: int = 3,
+    group_rows: int = 1 << 17,
     tile_rows: int = 1024,
 ) -> DataFrame:
     """Give each row's ``vec_id``, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows link if their ``label``s are equal and the cosine of their ``embedding``s is ``threshold``
     or more. ``component_id`` is the smallest id that links lead to, and that row is kept. The last
-    three parameters change only the cost: each further grid dimension makes 1.5 times the copies
-    and about 0.7 times the comparisons, so raise ``grid_dims`` with the size of a label.
+    three parameters change only the cost: a task range-joins about ``group_rows`` points of a block
+    with as many, and verifies at most ``tile_rows`` whole vectors against as many at a time.
 
     A null label, and a vector that is null, empty, zero or has a null or non-finite component,
     link with nothing; nor do vectors of different lengths. Every row gives one row, and repeated
-    rows link with each other. A null id never names a component. Other columns are ignored.
+    rows link with each other. A null id never names a component. Other columns are ignored, and
+    an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine threshold lies between -1 and 1.")
-    plan = _Plan(threshold, block_dims, grid_dims)
+    plan = _Plan(threshold, block_dims, group_rows, tile_rows)
     scratch = Scratch(vectors.sparkSession, "embeddings")
     keyed = _keyed(vectors)
-    nodes = scratch.store(
-        keyed.where("valid")
-        .groupBy(*_KEY, "space")
-        .agg(
-            F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("vec_id").alias("id")
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+    distinct = keyed.where("valid").groupBy(*_KEY, "space").agg(
+        F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("vec_id").alias("id")
     )
-    found = scratch.store(_joined(_tiled(nodes, plan, tile_rows, scratch), plan))
+    nodes = scratch.store(_rotated(distinct).withColumn("node", F.monotonically_increasing_id()))
+    found = scratch.store(_verified(_candidates(nodes, plan, scratch), nodes, plan))
 
     edges = found.select(F.col("node").alias("a"), F.col("leader").alias("b"))
     components = connected_components(nodes.select("node"), edges)
@@ -92,8 +95,8 @@ def link_embeddings(
     smallest = scratch.store(labelled.groupBy("component").agg(F.min("id").alias("smallest")))
     n_links = F.col("n") - 1 + F.coalesce("n_others", F.lit(0))
     results = labelled.join(smallest, "component").select(*_KEY, n_links.alias("links"), "smallest")
-    results = scratch.store(results)
-    scratch.release(nodes, found, labelled, smallest)
+    results = stored(results)
+    scratch.release_all()
 
     component_id = F.coalesce("smallest", "vec_id")
     return (
@@ -128,80 +131,121 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _tiled(nodes: DataFrame, plan: _Plan, tile_rows: int, scratch: Scratch) -> DataFrame:
-    """The copies of each vector, sorted by tile. A tile compares parts ``low`` and ``high``."""
-    copies = _in_cells(nodes.select("space", "node", "n", "vector"), plan)
-    parts = F.ceil(F.col("count") / tile_rows).alias("parts")
-    crowded = copies.groupBy(*_CELL).count().where(F.col("count") > tile_rows)
-    crowded = scratch.store(crowded.select(*_CELL, parts))
-    n_parts = F.coalesce("parts", F.lit(1))
-    return (
-        copies.join(crowded, _CELL, "left")
-        .withColumn("part", F.pmod(F.xxhash64("node"), n_parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("parts", "other")
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE)
-    )
-
-
-def _in_cells(nodes: DataFrame, plan: _Plan) -> DataFrame:
-    """Put each vector, per block, in its own grid cell and in the lower ones within its reach.
-
-    Bit d of ``shifted`` tells that this copy lies one cell below its own in grid dimension d.
-    """
-
-    def place(batch: pa.RecordBatch, n_dims: int) -> Iterator[pa.RecordBatch]:
-        normal = np.random.default_rng(n_dims).standard_normal((n_dims, n_dims))
-        rounded = np.rint(_unit(batch["vector"]) @ np.linalg.qr(normal)[0] * _SCALE).astype("<i2")
-        batch = batch.append_column(
-            "rounded", to_binary(rounded.ravel(), np.arange(len(batch) + 1) * n_dims)
-        )
-        for block, (dims, radius) in enumerate(plan.blocks(n_dims)):
-            rows = np.arange(len(batch))
-            cells, shifted = np.zeros(len(batch), np.uint64), np.zeros(len(batch), np.int32)
-            for bit, coordinates in enumerate(rounded[:, dims].T[: plan.grid_dims]):
-                own, depth = np.divmod(coordinates[rows].astype(np.int64), 2 * math.ceil(radius))
-                near = depth < radius
-                indexes = np.concatenate((own, own[near] - 1)).view(np.uint64)
-                cells = scramble(np.concatenate((cells, cells[near])) * np.uint64(65537) + indexes)
-                shifted = np.concatenate((shifted, shifted[near] | 1 << bit))
-                rows = np.concatenate((rows, rows[near]))
-            yield (
-                batch.take(rows)
-                .append_column("block", pa.array(np.full(len(rows), block, np.int32)))
-                .append_column("cell", pa.array(cells.view(np.int64)))
-                .append_column("shifted", pa.array(shifted))
-            )
+def _rotated(nodes: DataFrame) -> DataFrame:
+    """Add each vector's ``rounded`` coordinates, after a rotation that depends on its length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, len(whole), _VECTORS_PER_BATCH):
-                batch = whole.slice(start, _VECTORS_PER_BATCH)
-                lengths = pc.list_value_length(batch["vector"]).to_numpy()
-                for n_dims in np.unique(lengths).tolist():
-                    yield from place(batch.filter(lengths == n_dims), n_dims)
+        for n_dims, batch in _alike(batches, lambda rows: pc.list_value_length(rows["vector"])):
+            rounded = np.rint(_unit(batch["vector"]) @ _rotation(n_dims) * _SCALE)
+            yield batch.append_column("rounded", _packed(rounded))
+
+    given = ", ".join(f"`{name}` {data_type}" for name, data_type in nodes.dtypes)
+    return nodes.mapInArrow(run, f"{given}, rounded binary")
+
+
+@cache
+def _rotation(n_dims: int) -> np.ndarray:
+    return np.linalg.qr(np.random.default_rng(n_dims).standard_normal((n_dims, n_dims)))[0]
+
+
+def _candidates(nodes: DataFrame, plan: _Plan, scratch: Scratch) -> DataFrame:
+    """Each ``node`` in the tiles where it is near another in that block, as host or as guest."""
+
+    def join(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        coordinates = _unpacked(rows["point"].combine_chunks())
+        block = _blocks(plan, rows["n_dims"][0].as_py())[rows["block"][0].as_py()]
+        points = block.points(coordinates, rows["node"].to_numpy())
+        hosts = points.only(rows["is_host"].to_numpy()).in_order()
+        guests = points.only(rows["is_guest"].to_numpy()).in_order()
+        n_runs, found = -(-len(hosts.nodes) // plan.tile_rows), [np.empty((3, 0), np.int64)]
+        for number, start in enumerate(range(0, len(guests.nodes), plan.tile_rows)):
+            some = guests.only(slice(start, start + plan.tile_rows))
+            is_met = np.zeros(len(hosts.nodes), bool)
+            meets_run = np.zeros((n_runs, len(some.nodes)), bool)
+            for guest, host in block.near_pairs(some, hosts):
+                is_met[host] = meets_run[host // plan.tile_rows, guest] = True
+            met, (runs, meeting) = np.flatnonzero(is_met), np.nonzero(meets_run)
+            found.append((
+                number * n_runs + np.concatenate((met // plan.tile_rows, runs)),
+                np.concatenate((hosts.nodes[met], some.nodes[meeting])),
+                np.arange(len(met) + len(meeting)) < len(met),
+            ))
+        tile, node, is_host = np.hstack(found)
+        group = {name: pa.repeat(value, len(node)) for name, value in zip(_GROUP, key)}
+        return pa.table({**group, "tile": tile, "node": node, "is_host": is_host > 0})
+
+    grouped = _in_groups(scratch.store(_in_cells(nodes, plan, scratch)), plan, scratch)
+    keys = ", ".join(f"{name} {data_type}" for name, data_type in grouped.select(_GROUP).dtypes)
+    schema = f"{keys}, tile long, node long, is_host boolean"
+    return scratch.store(grouped.groupBy(*_GROUP).applyInArrow(join, schema))
+
+
+def _in_cells(nodes: DataFrame, plan: _Plan, scratch: Scratch) -> DataFrame:
+    """Each block of each vector as a ``point``, in its own cell and the later ones it reaches."""
 
-    given = ", ".join(f"{name} {data_type}" for name, data_type in nodes.dtypes)
-    return nodes.mapInArrow(run, f"{given}, rounded binary, block int, cell long, shifted int")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        equally_long = _alike(batches, lambda rows: pc.binary_length(rows["rounded"]))
+        for depth, batch in _alike((rows for _, rows in equally_long), lambda rows: rows["depth"]):
+            rounded, ids = _unpacked(batch["rounded"]), batch["node"].to_numpy()
+            for number, block in enumerate(_blocks(plan, rounded.shape[1])):
+                visits, is_own = block.visits(block.points(rounded[:, block.dims], ids), depth)
+                yield pa.record_batch({
+                    "space": batch["space"].take(visits.rows),
+                    "n_dims": np.full(len(is_own), rounded.shape[1], np.int32),
+                    "block": np.full(len(is_own), number, np.int32),
+                    "cell": visits.cells,
+                    "node": ids[visits.rows],
+                    "point": _packed(rounded[visits.rows, block.dims]),
+                    "is_own": is_own,
+                })
+
+    depth = F.greatest(F.ceil(F.log2(F.col("count") / plan.group_rows)), F.lit(0))
+    depths = scratch.store(nodes.groupBy("space").count().select("space", depth.alias("depth")))
+    sized = nodes.select("space", "node", "rounded").join(scratch.for_join(depths), "space")
+    schema = "space long, n_dims int, block int, cell long, node long, point binary, is_own boolean"
+    return sized.mapInArrow(run, schema)
+
+
+def _in_groups(points: DataFrame, plan: _Plan, scratch: Scratch) -> DataFrame:
+    """Each part of a cell's own points, as hosts, with each part of all its points, as guests."""
+    crowded = points.groupBy(*_CELL).agg(
+        F.ceil(F.count_if("is_own") / plan.group_rows).alias("host_parts"),
+        F.ceil(F.count("*") / plan.group_rows).alias("guest_parts"),
+    )
+    crowded = scratch.store(crowded.where(F.col("guest_parts") > 1))
+    n_hosts, n_guests = (F.greatest(parts, F.lit(1)) for parts in ("host_parts", "guest_parts"))
+    as_host, as_guest = (F.pmod(F.xxhash64("node"), n) for n in (n_hosts, n_guests))
+    visited = F.sequence(as_guest, n_hosts * n_guests - 1, n_guests)
+    hosted = F.sequence(as_host * n_guests, (as_host + 1) * n_guests - 1)
+    groups = F.when(F.col("is_own"), F.array_union(visited, hosted)).otherwise(visited)
+    host_part, guest_part = F.floor(F.col("group") / n_guests), F.col("group") % n_guests
+    return (
+        points.join(scratch.for_join(crowded), _CELL, "left")
+        .withColumn("group", F.explode(groups))
+        .select(
+            *_CELL,
+            host_part.alias("host_part"),
+            guest_part.alias("guest_part"),
+            "n_dims",
+            "node",
+            "point",
+            (F.col("is_own") & (host_part == as_host)).alias("is_host"),
+            (guest_part == as_guest).alias("is_guest"),
+        )
+    )
 
 
-def _joined(tiles: DataFrame, plan: _Plan) -> DataFrame:
+def _verified(candidates: DataFrame, nodes: DataFrame, plan: _Plan) -> DataFrame:
     """Per tile and linked ``node``: ``n_links`` and the ``leader`` of its part of the tile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in _whole_tiles(batches):
-            numbers = ("node", "n", "shifted", "part", "low", "high", "block")
-            columns = {name: rows[name].to_numpy() for name in numbers}
-            found = [
-                _join_tile(rows[a:b], {name: v[a:b] for name, v in columns.items()}, plan)
-                for a, b in pairwise(bounds)
-                if b - a > 1
-            ]
+            found = [_verify_tile(rows[a:b], plan) for a, b in pairwise(bounds)]
             if linked := [result for result in found if result is not None]:
                 yield pa.record_batch([*np.hstack(linked)], names=["node", "n_links", "leader"])
 
+    whole = candidates.join(nodes.select("node", "n", "vector", "rounded"), "node")
+    tiles = whole.repartition(*_TILE).sortWithinPartitions(*_TILE)
     return tiles.mapInArrow(run, "node long, n_links long, leader long")
 
 
@@ -217,33 +261,31 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield rest, [0, len(rest)]
 
 
-def _join_tile(rows: pa.RecordBatch, tile: dict[str, np.ndarray], plan: _Plan) -> np.ndarray | None:
-    rounded = from_binary(rows["rounded"], "<i2")[0].reshape(len(rows), -1).astype(np.float64)
-    blocks, block = plan.blocks(rounded.shape[1]), tile["block"][0]
-    a, b = (np.flatnonzero(tile["part"] == tile[side][0]) for side in ("low", "high"))
+def _verify_tile(rows: pa.RecordBatch, plan: _Plan) -> np.ndarray | None:
+    rounded, nodes = _unpacked(rows["rounded"]).astype(np.float64), rows["node"].to_numpy()
+    *earlier_blocks, block = _blocks(plan, rounded.shape[1])[: rows["block"][0].as_py() + 1]
+    is_host = rows["is_host"].to_numpy(zero_copy_only=False)
+    a, b = np.flatnonzero(~is_host), np.flatnonzero(is_host)
 
-    def within(dims: slice, radius: float) -> np.ndarray:
-        x, y = rounded[a, dims], rounded[b, dims]
-        return (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2 * x @ y.T <= radius**2
+    def within(block: Block) -> np.ndarray:
+        x, y = rounded[a, block.dims], rounded[b, block.dims]
+        return (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2 * x @ y.T <= block.radius**2
 
-    near = within(*blocks[block]) & (tile["shifted"][a, None] & tile["shifted"][b] == 0)
-    if tile["low"][0] == tile["high"][0]:
-        near &= a[:, None] < b
-    for earlier in blocks[:block]:
+    points = block.points(rounded[:, block.dims], nodes)
+    near = within(block) & points.precede(a[:, None], points, b)
+    for earlier in earlier_blocks:
+        near &= ~within(earlier)
         any_a, any_b = near.any(axis=1), near.any(axis=0)
         a, b, near = a[any_a], b[any_b], near[np.ix_(any_a, any_b)]
         if not near.size:
             return None
-        near &= ~within(*earlier)
-    if not near.any():
-        return None
 
     unit = _unit(rows["vector"])
     in_a, in_b = np.nonzero(near & (unit[a] @ unit[b].T >= plan.threshold))
     ends, others = np.concatenate((a[in_a], b[in_b])), np.concatenate((b[in_b], a[in_a]))
-    n_links = np.bincount(ends, tile["n"][others], len(rows)).astype(np.int64)
-    leaders = tile["node"][_leaders(ends, others, len(rows))]
-    return np.vstack((tile["node"], n_links, leaders))[:, n_links > 0]
+    n_links = np.bincount(ends, rows["n"].to_numpy()[others], len(rows)).astype(np.int64)
+    leaders = nodes[_leaders(ends, others, len(rows))]
+    return np.vstack((nodes, n_links, leaders))[:, n_links > 0]
 
 
 def _leaders(ends: np.ndarray, others: np.ndarray, n_rows: int) -> np.ndarray:
@@ -256,6 +298,26 @@ def _leaders(ends: np.ndarray, others: np.ndarray, n_rows: int) -> np.ndarray:
     return leaders
 
 
+def _alike(
+    batches: Iterator[pa.RecordBatch], kind_of: Callable[[pa.RecordBatch], pa.Array]
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Small batches of rows that are of one kind, each with that kind."""
+    for whole in batches:
+        for start in range(0, len(whole), _VECTORS_PER_BATCH):
+            batch = whole.slice(start, _VECTORS_PER_BATCH)
+            kinds = kind_of(batch).to_numpy()
+            yield from ((kind, batch.filter(kinds == kind)) for kind in np.unique(kinds).tolist())
+
+
+def _packed(coordinates: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(coordinates) + 1) * coordinates.shape[1]
+    return to_binary(coordinates.astype("<i2").ravel(), offsets)
+
+
+def _unpacked(points: pa.Array) -> np.ndarray:
+    return from_binary(points, "<i2")[0].reshape(len(points), -1)
+
+
 def _unit(vectors: pa.Array) -> np.ndarray:
     """Equally long vectors as rows of length 1. Scaling first keeps squares from overflowing."""
     rows = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -103,7 +103,7 @@ def vector_rows():
     return [*rows, rows[1], (None, vectors[2], 1), (900, vectors[0], None), (901, vectors[0], None)]
 
 
-@pytest.mark.parametrize("options", [{}, {"tile_rows": 16, "block_dims": 5, "grid_dims": 2}])
+@pytest.mark.parametrize("options", [{}, {"tile_rows": 16, "block_dims": 5, "group_rows": 24}])
 def test_links_equal_brute_force(spark, options):
     rows, units = vector_rows(), {}
     for place, (_, vector, label) in enumerate(rows):
