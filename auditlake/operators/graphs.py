@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlake.workspace import measured, stored
+from auditlake.workspace import Scratch, measured, stored
 
 _EDGES_PER_TASK = 200_000
 
@@ -51,15 +51,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node joins its
     neighbour with the lowest hash, and the edges between the resulting groups form the next
-    graph. The graph shrinks by a constant factor per pass, whatever its diameter.
+    graph. The graph shrinks by a constant factor per pass, whatever its diameter. Each graph is
+    removed once the next is stored; only the merges stay, as the result reads them.
     """
-    merges, n_tasks = [], None
+    scratch, merges, previous, n_tasks = Scratch(edges.sparkSession, "edges"), [], [], None
     for salt in count():
         edges = edges.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
         edges = edges.distinct().repartition(n_tasks) if n_tasks else edges.distinct()
-        edges, n_edges = measured(stored, edges, F.count("*"))
+        edges, n_edges = measured(scratch.store, edges, F.count("*"))
+        scratch.release(*previous)
+        previous = [edges]
         if not n_edges:
             break
         # The tables shrink with the graph; else the last passes would only write empty files.
@@ -78,6 +81,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
         )
 
+    scratch.release_all()
     # Composing from the last and smallest merge keeps all but the final joins small.
     labelled = nodes.select("node", F.col("node").alias("component"))
     return reduce(lambda later, earlier: _relabel(earlier, later), [*reversed(merges), labelled])

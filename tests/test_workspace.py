@@ -1,9 +1,11 @@
 """Sessions and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from auditlake.operators.graphs import connected_components
 from auditlake.session import build_session, with_settings
 from auditlake.workspace import concurrently, shared_folder, stored
 
@@ -14,6 +16,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared_folder(spark) in file
 
 
+def test_contraction_leaves_none_of_its_graphs_behind(spark):
+    nodes = spark.range(8).selectExpr("id AS node")
+    chain = spark.range(7).selectExpr("id AS a", "id + 1 AS b")
+    labelled = connected_components(nodes, chain)
+    assert not list(Path(shared_folder(spark)).glob("auditlake/edges-*"))
+    assert labelled.groupBy("component").count().first()["count"] == 8
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
