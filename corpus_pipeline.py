@@ -21,17 +21,26 @@ from auditlake.workspace import Scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that the classifier rejects."""
+    """Learn toxicity from the labelled documents, and drop all that the classifier rejects.
+
+    Texts are read whole, null as empty. Equal texts share a verdict; a score of exactly 0.5 goes.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    A similarity of exactly 0.75 links. Of a repeated row one stays, but all wordless texts do.
+    """
     return drop_near_duplicates(docs, percent=75, shingle_words=5)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out each run of 200 bytes that occurs twice, and drop documents that lose everything."""
+    """Cut out each run of 200 bytes that occurs twice, and drop documents that lose everything.
+
+    Null, empty and shorter texts stay as they are. Very long ones are searched in parts.
+    """
     cut = without_repeats(docs, length=200)
     if "n_chars" not in docs.columns:
         return cut
@@ -39,12 +48,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
+    """Drop the documents that contain an item of the benchmark.
+
+    Three quarters of its shingles are enough, anywhere in the text. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each document, and decode its ``ids`` again for a digest to check the text by."""
+    """Encode each document, and decode its ``ids`` again for a digest to check the text by.
+
+    Every row gives one row, and nothing is truncated. A null or empty text has no ids.
+    """
     return byte_bpe.encode_and_decode(docs, MULTILINGUAL_RANKS).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
