@@ -76,13 +76,15 @@ def solve(problem: Problem) -> np.ndarray:
     """The best weights and then the bias. A descent that does not converge is an error."""
     point = np.zeros(problem.chances.shape[1] + 1)
     working = np.arange(len(point)) == len(point) - 1
+    # A common feature has a steep slope by chance alone, and makes every step dearer.
+    n_holders = np.bincount(problem.features, minlength=len(point)) + 1
     while True:
         point[working] = _descend(problem.on(working[:-1]), point[working])
         slope = problem.slope(point)
         rising = np.flatnonzero(~working & (slope < -_TOLERANCE))
         if not len(rising):
             return point
-        steepest_first = rising[np.argsort(slope[rising], kind="stable")]
+        steepest_first = rising[np.argsort((slope / np.sqrt(n_holders))[rising], kind="stable")]
         working[steepest_first[: max(_FIRST_FEATURES, working.sum())]] = True
 
 
