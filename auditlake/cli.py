@@ -31,6 +31,7 @@ from auditlake.plans.retention import apply_retention
 from auditlake.session import build_session
 from auditlake.sources.flat_files import read_flat_files
 from auditlake.sources.snapshots import SnapshotTable
+from auditlake.sources.versions import through_client
 from auditlake.streaming.buckets import clean_announced_versions, convert_journalled_files, journal
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -47,7 +48,10 @@ def clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean log objects as their notices arrive, each within the bucket that its notice names."""
     notices = spark.readStream.schema(_NOTICES).parquet(args.notices)
-    stream = clean_announced_versions(notices, args.buckets, args.lake, _cleaning(args), args.every)
+    read_version = through_client() if args.versioned else None
+    stream = clean_announced_versions(
+        notices, args.buckets, args.lake, _cleaning(args), args.every, read_version
+    )
     stream.awaitTermination()
     return journal(spark, args.lake).groupBy("bucket", "status").count()
 
@@ -179,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
 
     watching = add(watch, "notices", "buckets", "lake")
     watching.add_argument("--every", help='keep running, and look this often, such as "1 minute"')
+    watching.add_argument(
+        "--versioned", action="store_true", help="ask S3 for each announced version; needs boto3"
+    )
     running = add(run, "bucket", "lake", table=TABLE_FOLDER)
     syncing = add(sync, "buckets", "lake")
     syncing.add_argument("names", nargs="+", help="the names that stand for {bucket}")

@@ -143,7 +143,7 @@ def sync_buckets(
     key = ["bucket", "object_key"]
 
     def fetch(files: DataFrame) -> DataFrame:
-        return fetch_from_buckets(files, buckets, ["object_key"]).select(*key, "body")
+        return fetch_from_buckets(files, buckets, "object_key").select(*key, "body")
 
     def load(files: DataFrame, batch_id: str) -> DataFrame:
         return load_log_files(fetch(files), table, quarantine, batch_id, cleaning, key)

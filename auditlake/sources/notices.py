@@ -6,28 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import once
-from auditlake.functions.json_values import parse_strict, string_at
+from auditlake.functions.json_values import parse_strict, scalar_at, string_at
 from auditlake.functions.keys import decode_key
 
-# Where a notice names its object.
+# Where a notice names its first object.
 _BUCKET_PATH = "$.Records[0].s3.bucket.name"
 _KEY_PATH = "$.Records[0].s3.object.key"
-_VERSION_PATH = "$.Records[0].s3.object.versionId"
-_TIME_PATH = "$.Records[0].eventTime"
 
 
 def parse_versioned_notices(notices: DataFrame) -> DataFrame:
-    """As ``parse_notices``, with the ``version_id``, if any, and when it was ``stored_at``.
+    """One row for every stored object that a ``payload`` tells of, also if a topic has wrapped it.
 
-    A notice that does not give that time is taken to have come at once, at ``received_at``.
+    Columns: ``bucket``, the decoded ``object_key`` and when it was ``stored_at``; and, if the
+    notice has them, ``version_id``, ``size`` and ``sequencer``, a hexadecimal number that grows
+    with each write to a key. A notice that gives no time is taken to have come at once, at
+    ``received_at``. Test messages, cut payloads and other events, such as deletions, give no rows.
     """
-    message = F.try_parse_json("payload")
-    stored_at = string_at(message, _TIME_PATH).try_cast("timestamp_ntz")
-    version = {
-        "version_id": string_at(message, _VERSION_PATH),
-        "stored_at": F.coalesce(stored_at, "received_at"),
-    }
-    return parse_notices(notices.withColumns(version))
+    message, record = F.col("message"), F.col("record")
+    unwrapped = F.coalesce(parse_strict(string_at(message, "$.Message")), message)
+    records = F.try_variant_get(unwrapped, "$.Records", "array<variant>")
+    event = string_at(record, "$.eventName")
+    stored_at = string_at(record, "$.eventTime").try_cast("timestamp_ntz")
+    return (
+        notices.select("received_at", once(parse_strict(F.col("payload"))).alias("message"))
+        .select("received_at", F.explode(records).alias("record"))
+        .where(event.isNull() | event.contains("ObjectCreated"))
+        .select(
+            string_at(record, "$.s3.bucket.name").alias("bucket"),
+            once(decode_key(string_at(record, "$.s3.object.key"))).alias("object_key"),
+            F.coalesce(stored_at, "received_at").alias("stored_at"),
+            string_at(record, "$.s3.object.versionId").alias("version_id"),
+            scalar_at(record, "$.s3.object.size", "long").alias("size"),
+            string_at(record, "$.s3.object.sequencer").alias("sequencer"),
+        )
+        .dropna(subset=["bucket", "object_key"])
+    )
 
 
 def parse_notices(notices: DataFrame) -> DataFrame:

@@ -137,7 +137,7 @@ def text_at(root: Column, key: Column) -> Column:
         store_of = cache(ObjectStore)
 
         def fetch(root: str, key: str) -> tuple[str | None]:
-            return (_text_of(store_of(root).get(key)),)
+            return (text_of(store_of(root).get(key)),)
 
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for columns in batches:
@@ -164,7 +164,7 @@ def fetch_texts(keys: DataFrame, root: str) -> DataFrame:
 
     def fetch(key: str) -> tuple[bool, str | None]:
         content = store.get(key)
-        return content is not None, _text_of(content)
+        return content is not None, text_of(content)
 
     return per_object(keys, fetch, ["object_key"], "found boolean, body string")
 
@@ -179,7 +179,7 @@ def decompress(objects: DataFrame, report: str | None = None) -> DataFrame:
     store = report and ObjectStore(qualified(objects.sparkSession, report))
 
     def unpack(key: str, content: bytes | None) -> tuple[str | None]:
-        text = _text_of(content)
+        text = text_of(content)
         if text is None and store:
             note = json.dumps({"object_key": key}).encode()
             store.put(f"{hashlib.sha256(note).hexdigest()}.json", note)
@@ -212,26 +212,20 @@ def store_objects(
     return per_object(binary, put, ["path", "content"], "stored_bytes bigint")
 
 
-def fetch_from_buckets(
-    objects: DataFrame, buckets: str, paths: Sequence[str] = ("path",)
-) -> DataFrame:
-    """``fetch_texts`` in each row's ``bucket``, found like ``s3a://{bucket}``.
-
-    ``paths`` are the columns that may have the object's key; the first that names one counts.
-    """
-    store_of = _stores(objects.sparkSession, buckets)
+def fetch_from_buckets(objects: DataFrame, buckets: str, path: str = "path") -> DataFrame:
+    """``fetch_texts`` for each row's ``path`` in its ``bucket``, found like ``s3a://{bucket}``."""
+    store_of = bucket_stores(objects.sparkSession, buckets)
 
-    def fetch(bucket: str, *keys: str) -> tuple[bool, str | None]:
-        contents = map(store_of(bucket).get, dict.fromkeys(keys))
-        content = next((content for content in contents if content is not None), None)
-        return content is not None, _text_of(content)
+    def fetch(bucket: str, key: str) -> tuple[bool, str | None]:
+        content = store_of(bucket).get(key)
+        return content is not None, text_of(content)
 
-    return per_object(objects, fetch, ["bucket", *paths], "found boolean, body string")
+    return per_object(objects, fetch, ["bucket", path], "found boolean, body string")
 
 
 def store_in_buckets(objects: DataFrame, buckets: str, compress: bool = True) -> DataFrame:
     """``store_objects`` for each ``path`` in its ``bucket``."""
-    store_of = _stores(objects.sparkSession, buckets)
+    store_of = bucket_stores(objects.sparkSession, buckets)
 
     def put(bucket: str, path: str, content: bytes) -> tuple[int]:
         data = _packed(content, compress)
@@ -255,7 +249,8 @@ def _roots(spark: SparkSession, buckets: str) -> Callable[[str], str]:
     return root_of
 
 
-def _stores(spark: SparkSession, buckets: str) -> Callable[[str], ObjectStore]:
+def bucket_stores(spark: SparkSession, buckets: str) -> Callable[[str], ObjectStore]:
+    """For use in tasks: gives the store of a bucket by its name, and opens each only once."""
     root_of, opened = _roots(spark, buckets), {}
 
     def store_of(bucket: str) -> ObjectStore:
@@ -270,7 +265,8 @@ def _packed(content: bytes, compress: bool) -> bytes:
     return gzip.compress(content, _GZIP_LEVEL, mtime=0) if compress else content
 
 
-def _text_of(content: bytes | None) -> str | None:
+def text_of(content: bytes | None) -> str | None:
+    """The text in gzip data; None if there is no data, or if it is damaged or not UTF-8."""
     if content is None:
         return None
     try:

@@ -33,16 +33,16 @@ from auditlake.sources.flat_files import flat_content, readable_body
 from auditlake.sources.logs import only_logs
 from auditlake.sources.notices import parse_versioned_notices
 from auditlake.sources.objects import fetch_from_buckets, store_in_buckets
+from auditlake.sources.versions import SUPERSEDED, ReadVersion, fetch_versions
 from auditlake.streaming.runner import batch_name, for_each_batch
 from auditlake.workspace import cached
 
-# How a store may expose one version of an object. Where it does not, or where a notice names no
-# version, the object is fetched as it stands.
-VERSION_SUFFIX = "?versionId="
-
 _OBJECT = ["bucket", "object_key"]
-_VERSION = [*_OBJECT, "version_id", "stored_at"]
-_WRITTEN = "bucket string, object_key string, version_id string, stored_at timestamp_ntz"
+_STAMP = ["stored_at", "sequencer", "version_id"]
+_VERSION = [*_OBJECT, *_STAMP]
+_WRITTEN = (
+    "bucket string, object_key string, version_id string, stored_at timestamp_ntz, sequencer string"
+)
 _JOURNAL = f"{_WRITTEN}, status string, bad_line_no int, n_records bigint"
 
 
@@ -52,20 +52,24 @@ def clean_announced_versions(
     folder: str,
     cleaning: Cleaning = Cleaning(),
     every: str | None = None,
+    read_version: ReadVersion | None = None,
 ) -> StreamingQuery:
     """Clean each announced version into ``flatfiles/`` of its bucket, and journal it in ``folder``.
 
     ``notices`` is a stream of ``payload`` and ``received_at``. ``buckets`` says where a bucket is,
     like ``s3a://{bucket}``. An object's flat file holds its last accepted version; a rejected or
-    missing one, or a late notice of an older one, changes nothing.
+    missing one, or a late notice of an older one, changes nothing. ``read_version`` is for
+    buckets that keep versions; see ``sources.versions``.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
         spark, batch_id = batch.sparkSession, batch_name(number)
         named = batch.distinct().repartition(spark.sparkContext.defaultParallelism)
-        named = named.withColumn("path", F.concat_ws(VERSION_SUFFIX, "object_key", "version_id"))
-        checked = check_files(fetch_from_buckets(named, buckets, ["path", "object_key"]), cleaning)
-        status = F.when(F.col("found"), F.col("status")).otherwise("missing").alias("status")
+        fetched = fetch_versions(named, buckets, read_version)
+        # A version that was overwritten is no bad file, and must not stop a strict stream.
+        body = F.when(F.col("absence") == SUPERSEDED, "").otherwise(F.col("body"))
+        checked = check_files(fetched.withColumn("body", body), cleaning)
+        status = F.coalesce("absence", "status").alias("status")
         verdict = [*_VERSION, status, "bad_line_no", "n_records", _key_range()]
         with cached(checked.select(*verdict, "records")) as versions:
             ranges = [row[RANGE] for row in versions.select(RANGE).distinct().collect()]
@@ -81,13 +85,12 @@ def clean_announced_versions(
         if not (completed := _completed_batches(spark, folder)).has(number):
             completed.add(number, {})
 
-    announced = only_logs(parse_versioned_notices(notices), cleaning.keys).select(*_VERSION)
-    announced = announced.where(F.col("bucket").isNotNull())
+    announced = only_logs(parse_versioned_notices(notices), cleaning.keys)
     return for_each_batch(announced, handle, f"{folder}/_progress", every)
 
 
 def journal(spark: SparkSession, folder: str) -> DataFrame:
-    """Every announced version with its ``status``: ``ok``, ``missing`` or why it was rejected."""
+    """Each announced version's ``status``: ok, missing, superseded or why it was rejected."""
     make_folder(spark, f"{folder}/journal")
     return read_batches(spark, f"{folder}/journal", _JOURNAL).drop(RANGE)
 
@@ -112,7 +115,7 @@ def convert_journalled_files(
     written = spark.read.schema(f"{_WRITTEN}, stored_bytes bigint").parquet(*lists)
     files = _last_accepted(written.withColumn("status", F.lit(OK)), "stored_bytes").select(
         F.concat_ws("/", F.url_encode("bucket"), "object_key").alias(SOURCE_FILE),
-        F.concat_ws(" ", "stored_at", "version_id").alias("stamp"),
+        F.concat_ws(" ", *_STAMP).alias("stamp"),
         F.col("stored_bytes").alias("size"),
         _key_range(),
         *_OBJECT,
@@ -140,9 +143,10 @@ def _key_range() -> Column:
 
 
 def _last_accepted(versions: DataFrame, *carried: str) -> DataFrame:
-    """Versions that tie in time are ordered by id, as numbers would be."""
-    order = F.struct("stored_at", F.length("version_id"), "version_id")
-    last = F.max_by(F.struct("version_id", "stored_at", *carried), order).alias("last")
+    """Versions that tie in time are ordered by sequencer and then by id, as numbers would be."""
+    digits = F.ltrim(F.upper("sequencer"), F.lit("0"))
+    order = F.struct("stored_at", F.length(digits), digits, F.length("version_id"), "version_id")
+    last = F.max_by(F.struct(*_STAMP, *carried), order).alias("last")
     accepted = versions.where(F.col("status") == OK)
     return accepted.groupBy(*_OBJECT).agg(last).select(*_OBJECT, "last.*")
 

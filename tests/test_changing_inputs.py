@@ -17,12 +17,8 @@ from auditlake.plans.retention import apply_retention
 from auditlake.sources import catalog
 from auditlake.sources.objects import fetch_texts, list_objects, store_objects
 from auditlake.sources.snapshots import SnapshotTable
-from auditlake.streaming.buckets import (
-    VERSION_SUFFIX,
-    clean_announced_versions,
-    convert_journalled_files,
-    journal,
-)
+from auditlake.sources.versions import VERSION_SUFFIX
+from auditlake.streaming.buckets import clean_announced_versions, convert_journalled_files, journal
 from tests.support.buckets import (
     PREFIX,
     envelope,
