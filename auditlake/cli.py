@@ -6,6 +6,8 @@ import argparse
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
 
@@ -160,7 +162,13 @@ def available_reports() -> dict[str, Report]:
 def _cleaning(args: argparse.Namespace) -> Cleaning:
     drop = NestedFields(UNWANTED_FIELDS, args.drop_any_case)
     keys = LogKeys() if args.prefix is None else LogKeys(args.prefix, pattern="")
-    return Cleaning(keys, drop, args.ascii_only, args.fail_on_bad_file)
+    return Cleaning(replace(keys, since=args.since), drop, args.ascii_only, args.fail_on_bad_file)
+
+
+def _day(text: str) -> date:
+    if text.endswith("d"):
+        return datetime.now(UTC).date() - timedelta(int(text.removesuffix("d")))
+    return date.fromisoformat(text)
 
 
 def _budget(text: str) -> ColumnBudget:
@@ -189,7 +197,12 @@ def _parser() -> argparse.ArgumentParser:
     running = add(run, "bucket", "lake", table=TABLE_FOLDER)
     syncing = add(sync, "buckets", "lake")
     syncing.add_argument("names", nargs="+", help="the names that stand for {bucket}")
-    for command in (add(clean, "bucket", "lake"), watching, running, syncing):
+    listing = (add(clean, "bucket", "lake"), running, syncing)
+    for command in listing:
+        meaning = "list only the folders from this day on: 2024-04-12, or 3d for three days ago"
+        command.add_argument("--since", type=_day, help=meaning)
+    watching.set_defaults(since=None)
+    for command in (*listing, watching):
         command.add_argument("--prefix", help="take all objects whose key starts like this")
         for flag, meaning in (
             ("--drop-any-case", "drop the unwanted fields in mixed-case spellings too"),

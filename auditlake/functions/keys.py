@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,11 +30,13 @@ class LogKeys:
     """Which objects are log files: those whose key is ``prefix``, then ``pattern``, then anything.
 
     Only the literal ``prefix`` is ever listed. The defaults are where the log service delivers
-    the files of any account.
+    the files of any account. With ``since``, a listing skips the folders of earlier days, so its
+    cost does not grow with the history; a file that lands there waits for a run without it.
     """
 
     prefix: str = "AuditLogs/"
     pattern: str = "([0-9]{12})/Trail/"
+    since: date | None = None
 
     @property
     def regex(self) -> str:

@@ -121,7 +121,8 @@ def logs_to_table(
     table = FlatTable(spark, f"{target}/{TABLE_FOLDER}", budget)
     key, quarantine = ["object_key"], f"{target}/{QUARANTINE_FOLDER}"
     conversion = Conversion(table, key, load, name, quarantine, max_bytes=batch_bytes)
-    _run(conversion, list_objects(spark, source, cleaning.keys.prefix), fetch, cleaning)
+    listing = list_objects(spark, source, cleaning.keys.prefix, since=cleaning.keys.since)
+    _run(conversion, listing, fetch, cleaning)
     return table
 
 
@@ -149,7 +150,7 @@ def sync_buckets(
         return load_log_files(fetch(files), table, quarantine, batch_id, cleaning, key)
 
     conversion = Conversion(table, key, load, quarantine=quarantine, max_bytes=batch_bytes)
-    listing = list_buckets(table.spark, buckets, names, cleaning.keys.prefix)
+    listing = list_buckets(table.spark, buckets, names, cleaning.keys.prefix, cleaning.keys.since)
     return _run(conversion, listing, fetch, cleaning)
 
 

@@ -20,7 +20,7 @@ def read_logs(spark: SparkSession, root: str, keys: LogKeys = LogKeys()) -> Data
 
     ``body`` is null for an object that cannot be decompressed.
     """
-    listing = only_logs(list_objects(spark, root, keys.prefix), keys)
+    listing = only_logs(list_objects(spark, root, keys.prefix, since=keys.since), keys)
     return fetch_texts(balanced(listing), root).select("object_key", "delivered_at", "body")
 
 

@@ -19,6 +19,7 @@ import zlib
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import cache, reduce
 from itertools import batched, chain
 from urllib.parse import quote
@@ -44,6 +45,8 @@ _GZIP_LEVEL = 6
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ATOMIC_PUT_STORES = ("s3", "gcs")
 _NO_SUCH_PATH = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
+# The folder of a year, of a month or of a day, as in <region>/2024/04/01/.
+_DATED_FOLDER = re.compile(r"(?<![^/])(?:19|20)[0-9]{2}/(?:[0-9]{2}/){0,2}")
 
 _LISTING = "object_key string, size bigint, delivered_at timestamp_ntz, folder string"
 
@@ -55,6 +58,7 @@ def list_objects(
     skip_hidden: bool = False,
     keys_per_descent: int = 10_000,
     within: Sequence[str] | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """The objects under ``root`` whose key starts with ``prefix``, at any depth, listed at once.
 
@@ -62,7 +66,8 @@ def list_objects(
     descends only so far into a folder and hands the rest to the next pass, so that a huge subtree
     is listed by the whole cluster and a small bucket in one go. ``skip_hidden`` leaves out what
     Spark's readers do: files and folders whose names start with ``_`` or a dot. With ``within``,
-    only these folders of ``root`` are opened.
+    only these folders of ``root`` are opened. With ``since``, no folder is opened that is named
+    after an earlier year, month or day, like ``2024/03/``.
     """
     store = ObjectStore(qualified(spark, root))
     schema = to_arrow_schema(StructType.fromDDL(_LISTING))
@@ -78,7 +83,7 @@ def list_objects(
                     continue
                 if info.is_file:
                     yield {"object_key": key, "size": info.size, "delivered_at": info.mtime}
-                elif info.type == fs.FileType.Directory:
+                elif info.type == fs.FileType.Directory and not _ends_before(f"{key}/", since):
                     folders.append(f"{key}/")
         yield from ({"folder": folder} for folder in folders)
 
@@ -100,14 +105,24 @@ def list_objects(
     return reduce(DataFrame.union, listed)
 
 
+def _ends_before(folder: str, day: date | None) -> bool:
+    dated = day and _DATED_FOLDER.search(folder)
+    return bool(dated) and dated[0] < f"{day.year:04d}/{day:%m/%d}/"[: len(dated[0])]
+
+
 def list_buckets(
-    spark: SparkSession, buckets: str, names: Sequence[str], prefix: str = ""
+    spark: SparkSession,
+    buckets: str,
+    names: Sequence[str],
+    prefix: str = "",
+    since: date | None = None,
 ) -> DataFrame:
     """``list_objects`` for each ``bucket`` of these names, found like ``s3a://{bucket}``."""
     root_of = _roots(spark, buckets)
 
     def listed(name: str) -> DataFrame:
-        return list_objects(spark, root_of(name), prefix).withColumn("bucket", F.lit(name))
+        objects = list_objects(spark, root_of(name), prefix, since=since)
+        return objects.withColumn("bucket", F.lit(name))
 
     nothing = spark.createDataFrame([], f"bucket string, {_LISTING}").drop("folder").limit(0)
     return reduce(DataFrame.unionByName, concurrently(spark, listed, sorted(set(names))), nothing)
