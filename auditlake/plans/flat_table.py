@@ -173,7 +173,7 @@ class FlatTable:
 
     def layout(self) -> Layout:
         """The columns known so far."""
-        _, document = self._layouts.latest()
+        _, document = self._layouts.last()
         if document is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}.")
         return Layout.from_json(document)
@@ -203,7 +203,7 @@ class FlatTable:
         The layout only ever grows, so saving it before the rows is safe if the job then stops.
         """
         self.create(lines)
-        version, document = self._layouts.latest()
+        version, document = self._layouts.last()
         layout = Layout.from_json(document)
         expected = {f.name: f.dataType for f in layout.bookkeeping if f.name != SPARSE}
         if {f.name: f.dataType for f in bookkeeping_of(lines)} != expected:
@@ -213,7 +213,9 @@ class FlatTable:
             mapped = self.spark.read.schema("keys array<string>").parquet(self._mapped_keys)
         layout.admit(fields, self._budget, mapped)
         if layout.has_sparse:
-            mapped_keys(fields, layout.schema).write.parquet(self._mapped_keys, mode="append")
+            keys = mapped_keys(fields, layout.schema)
+            new_keys = keys if mapped is None else keys.join(mapped, "keys", "anti")
+            new_keys.write.parquet(self._mapped_keys, mode="append")
         if layout.to_json() != document:
             self._layouts.add(version + 1, layout.to_json())
         return flatten_lines(lines, layout)

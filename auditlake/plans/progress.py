@@ -69,7 +69,7 @@ class Progress:
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
         self._spark, self._folder, self._key = spark, folder, list(key)
         self._commits = VersionLog(spark, f"{folder}/commits")
-        self._version, state = self._commits.latest()
+        self._version, state = self._commits.last()
         self._state = {"n_batches": 0, "ranges": {}, "pending": None} if state is None else state
 
     @property

@@ -6,13 +6,19 @@ import json
 import re
 import uuid
 from bisect import bisect_left
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 
+def _location(spark: SparkSession, path: str) -> Any:
+    # Naming the class in one piece saves a call to the JVM for each part of its package.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _location(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -65,7 +71,7 @@ class VersionLog:
 
     def has(self, version: int) -> bool:
         """Whether this version was written. The folder is not listed for that."""
-        return exists(self._spark, self._path(version))
+        return self._filesystem.exists(self._file(version))
 
     def latest(self) -> tuple[int, Any]:
         """The newest version and its document; ``(-1, None)`` for an empty log."""
@@ -76,6 +82,11 @@ class VersionLog:
         version = int(in_order[len(in_order) - 1].getPath().getName().removesuffix(".json"))
         return version, self.read(version)
 
+    def last(self) -> tuple[int, Any]:
+        """``latest`` for a log that counts up from 0, without listing its history."""
+        version = self.length() - 1
+        return version, self.read(version) if version >= 0 else None
+
     def length(self) -> int:
         """The number of versions of a log that counts up from 0, by bisection, not by listing."""
         beyond = 1
@@ -85,8 +96,7 @@ class VersionLog:
 
     def read(self, version: int) -> Any:
         """The document of a version that exists."""
-        filesystem, location = _resolve(self._spark, self._path(version))
-        stream = filesystem.open(location)
+        stream = self._filesystem.open(self._file(version))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -98,8 +108,8 @@ class VersionLog:
 
     def add(self, version: int, document: Any) -> None:
         """Write a version that does not exist yet."""
-        filesystem, draft = _resolve(self._spark, f"{self._folder}/.{uuid.uuid4().hex}.draft")
-        _, final = _resolve(self._spark, self._path(version))
+        filesystem, final = self._filesystem, self._file(version)
+        draft = _location(self._spark, f"{self._folder}/.{uuid.uuid4().hex}.draft")
         stream = filesystem.create(draft, False)
         try:
             stream.write(json.dumps(document).encode("ascii"))
@@ -108,5 +118,9 @@ class VersionLog:
         if filesystem.exists(final) or not filesystem.rename(draft, final):
             raise FileExistsError(f"Another job wrote version {version} of {self._folder}.")
 
-    def _path(self, version: int) -> str:
-        return f"{self._folder}/{version:012d}.json"
+    @cached_property
+    def _filesystem(self) -> Any:
+        return _resolve(self._spark, self._folder)[0]
+
+    def _file(self, version: int) -> Any:
+        return _location(self._spark, f"{self._folder}/{version:012d}.json")

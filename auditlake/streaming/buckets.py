@@ -107,8 +107,9 @@ def convert_journalled_files(
     See ``plans.incremental.Conversion``. Rows carry their object and its ``version_id``.
     """
     spark = table.spark
-    seen = VersionLog(spark, f"{table.folder}/_progress/journal")
-    numbers = list(takewhile(_completed_batches(spark, folder).has, count(seen.latest()[0] + 1)))
+    seen = VersionLog(spark, f"{table.folder}/_progress/batches_seen")
+    _, n_seen = seen.last()
+    numbers = list(takewhile(_completed_batches(spark, folder).has, count(n_seen or 0)))
     if not numbers and table.exists() and (name is None or spark.catalog.tableExists(name)):
         return 0
     lists = [batch_folder(f"{folder}/written", batch_name(number)) for number in numbers]
@@ -130,7 +131,7 @@ def convert_journalled_files(
 
     n_converted = convert_lines(files, lines_of, table, name, max_files_per_batch)
     if numbers:
-        seen.add(numbers[-1], {})
+        seen.append(numbers[-1] + 1)
     return n_converted
 
 

@@ -18,7 +18,7 @@ def test_a_log_is_measured_with_few_lookups(spark, tmp_path, monkeypatch):
     for n in range(6):
         assert log.length() == n
         log.append({"n": n})
-    assert log.latest() == (5, {"n": 5}) and log.read(2) == {"n": 2}
+    assert log.latest() == log.last() == (5, {"n": 5}) and log.read(2) == {"n": 2}
 
     asked = []
     monkeypatch.setattr(log, "has", lambda version: asked.append(version) or version < 1_000_000)

@@ -141,6 +141,26 @@ def test_a_path_keeps_its_owner_and_new_common_keys_get_columns(spark, tmp_path,
     last = filled(spark.table(name))[-1]
     assert (last["eventName"], last["tags.team"]) == ("Get", "a")
     assert {at: cell.long for at, cell in last["_sparse"].items()} == {"tags.t0": 7, "tags.u3": 3}
+    noted = spark.read.parquet(str(tmp_path / "_layout" / "mapped_keys"))
+    assert noted.count() == noted.distinct().count() == 10
+
+
+def test_two_large_objects_leave_every_field_a_column_in_both_tables(spark, tmp_path, name):
+    request = {"eventName": "Put", "requestParameters": {f"q{n}": n for n in range(1100)}}
+    response = {"eventName": "Get", "responseElements": {f"r{n}": n for n in range(1000)}}
+    expected = [("Get", None, 999), ("Put", 1099, None)]
+
+    put_flat_file(tmp_path / "flat", "f", request, response)
+    crawl.crawl_flat_folder(spark, str(tmp_path / "flat"), f"{name}_flat")
+    columns = "eventName, requestParameters.q1099, responseElements.r999"
+    assert sorted(rows_of(spark.sql(f"SELECT {columns} FROM {name}_flat"))) == expected
+
+    table = FlatTable(spark, str(tmp_path / "table"))
+    table.append(keyed_lines(spark, request, response), "1")
+    table.publish(name)
+    columns = "eventName, `requestParameters.q1099`, `responseElements.r999`"
+    assert sorted(rows_of(spark.sql(f"SELECT {columns} FROM {name}"))) == expected
+    assert len(table.layout().leaves()) == 2101 and not table.layout().has_sparse
 
 
 def test_over_the_budget_the_record_keeps_its_columns(spark, crowded_tables, tmp_path, name):
