@@ -8,7 +8,8 @@ Which pairs are counted follows from the same order: partners share a shingle ne
 both sets, and early enough for the rest to make up the overlap (Xiao et al., WWW 2008). Equal sets
 are collapsed first. To avoid listing all pairs of a large group, each document is first held
 against the most typical holder of each such shingle; afterwards only pairs are counted whose
-documents are not yet connected, as no other pair can change a group.
+documents are not yet connected, as no other pair can change a group. Pages that merely share a
+template never meet, and the holders of a hot shingle meet in tiles of a bounded size.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from auditlake.workspace import Scratch
 _HASH_BITS = 57
 _HISTOGRAM_SHIFT = _HASH_BITS - 4
 _SHINGLES_PER_TASK = 500_000
+_HOLDERS_PER_TILE = 4096
 
 
 def near_duplicate_groups(
@@ -200,32 +202,58 @@ def _pairs_with_hubs(prefixes: DataFrame, percent: int, scratch: Scratch) -> Dat
         F.min(F.struct("oddness", "node", "size", "left")).alias("hub"), F.count("*").alias("n")
     )
     hubs = scratch.store(hubs.where(F.col("n") > 1).select("place", "hub.*"))
-    return _pairs(prefixes, hubs, F.col("x.node") != F.col("y.node"), percent)
+    return _pairs(prefixes, hubs, F.col("x.node") != F.col("y.node"), percent).distinct()
 
 
 def _pairs_across(prefixes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """All pairs with a common leading shingle whose ``component``s differ.
 
     Of each shingle's holders, those outside its largest component are joined with the rest, so
-    that no work goes into the pairs within that component.
+    that no work goes into the pairs within that component. The smaller set of a linked pair has
+    its first common shingle *early*: with enough left to link with a set of its own size. So two
+    late holders are not joined either, however many there are.
     """
-    by_size = F.struct("count", "component")
-    largest = (
+    prefixes = prefixes.withColumn("early", _is_linked(F.col("left"), 2 * F.col("size"), percent))
+    places = (
         prefixes.groupBy("place", "component")
-        .count()
+        .agg(F.count("*").alias("n"), F.count_if("early").alias("n_early"))
         .groupBy("place")
-        .agg(F.max_by("component", by_size).alias("largest"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(
+            F.max(F.struct("n", "component", "n_early")).alias("largest"),
+            F.sum("n").alias("n"),
+            F.sum("n_early").alias("n_early"),
+        )
+        .where("n > largest.n AND n_early > 0")
     )
-    contested = scratch.store(prefixes.join(scratch.store(largest), "place"))
-    outside = contested.where(F.col("component") != F.col("largest"))
-    other_is_largest = F.col("y.component") == F.col("y.largest")
+    contested = scratch.store(prefixes.join(scratch.store(places), "place"))
+    outside = contested.where("component != largest.component")
+    other_is_largest = F.col("y.component") == F.col("y.largest.component")
     once = other_is_largest | (F.col("x.component") < F.col("y.component"))
-    return _pairs(outside, contested, once, percent)
+
+    n_all, n_early = F.col("n"), F.col("n_early")
+    n_early_outside = n_early - F.col("largest.n_early")
+    n_late_outside = n_all - F.col("largest.n") - n_early_outside
+    early = _in_tiles(outside.where("early"), n_early_outside, contested, n_all)
+    late = _in_tiles(outside.where("NOT early"), n_late_outside, contested.where("early"), n_early)
+    return _pairs(*early, once, percent).union(_pairs(*late, once, percent)).distinct()
+
+
+def _in_tiles(x: DataFrame, n_x: Column, y: DataFrame, n_y: Column) -> tuple[DataFrame, DataFrame]:
+    """Cut the meeting of a shingle's ``n_x`` and ``n_y`` holders into tiles, each its own place."""
+    n_lines = {"row": F.ceil(n_x / _HOLDERS_PER_TILE), "column": F.ceil(n_y / _HOLDERS_PER_TILE)}
+
+    def tiled(holders: DataFrame, own: str, across: str) -> DataFrame:
+        line = F.pmod(F.xxhash64("node"), F.greatest(n_lines[own], F.lit(1))).alias(own)
+        crossing = F.explode(F.sequence(F.lit(0), n_lines[across] - 1)).alias(across)
+        copies = holders.where(n_lines[across] > 0).select("*", line, crossing)
+        # Spark's estimate of the size does not count the copies, so it might broadcast them.
+        return copies.withColumn("place", F.struct("place", "row", "column")).hint("merge")
+
+    return tiled(x, "row", "column"), tiled(y, "column", "row")
 
 
 def _pairs(x: DataFrame, y: DataFrame, wanted: Column, percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` that can link if their common shingle here is their first."""
+    """The pairs ``a < b`` that can link if their common shingle here is their first."""
     most_overlap = F.least("x.left", "y.left")
     possible = _is_linked(most_overlap, F.col("x.size") + F.col("y.size"), percent)
     same_shingle = F.col("x.place") == F.col("y.place")
@@ -233,7 +261,6 @@ def _pairs(x: DataFrame, y: DataFrame, wanted: Column, percent: int) -> DataFram
         x.alias("x")
         .join(y.alias("y"), same_shingle & wanted & possible)
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        .distinct()
     )
 
 

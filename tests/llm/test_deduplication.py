@@ -7,10 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from auditlake.llm import queries, substring_dedup
+from auditlake.llm import jaccard_join, queries, substring_dedup
 from auditlake.llm.embedding_dedup import link_embeddings
 from auditlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from auditlake.llm.substring_dedup import remove_repeats, without_repeats
+from auditlake.workspace import Scratch
 from tests.llm import support
 from tests.llm.support import documents, odd_rows, prose, reference_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, table_rows
@@ -44,6 +45,33 @@ def test_groups_equal_brute_force(spark, percent):
     assert_same_rows(actual, support.jaccard_groups(rows, percent))
 
 
+def test_tiles_lose_no_pair_that_can_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_HOLDERS_PER_TILE", 16)
+    rng = random.Random(7)
+    sizes = [rng.randrange(80, 120) for _ in range(300)]
+    holders = [
+        (node % 2, node, rng.choice([0, node]), size, rng.randint(3 * size // 4, size))
+        for node, size in enumerate(sizes)
+    ]
+    expected = [
+        (a, b)
+        for (place, a, group, size, left), (at, b, other, more, rest) in combinations(holders, 2)
+        if place == at and group != other and 175 * min(left, rest) >= 75 * (size + more)
+    ]
+    prefixes = spark.createDataFrame(holders, ["place", "node", "component", "size", "left"])
+    pairs = jaccard_join._pairs_across(prefixes, 75, Scratch(spark, "pairs"))
+    assert_same_rows(rows_of(pairs), expected)
+
+
+def test_a_million_pages_of_one_template_meet_only_the_bare_template(spark):
+    size = "CASE WHEN id = 0 THEN 80 WHEN id < 4 THEN 100 ELSE 110 END AS size"
+    prefixes = spark.range(1_000_000).selectExpr(
+        "0L AS place", "id AS node", "id AS component", size, "80 AS `left`"
+    )
+    pairs = jaccard_join._pairs_across(prefixes, 75, Scratch(spark, "pairs"))
+    assert_same_rows(rows_of(pairs), [(0, 1), (0, 2), (0, 3)])
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(4), 50)
     staying = [(2, text), (7, "twice"), (8, None), (9, ""), (9, ""), (None, "alone")]
