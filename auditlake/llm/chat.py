@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.expressions import let
-from auditlake.workspace import measured, stored
+from auditlake.workspace import Scratch, measured
 
 _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>"
 _CONTROL_TAIL = r"(\\*+(?:turn|text|/turn)>)"
@@ -44,11 +44,14 @@ def format_reply_trees(
 
     A null role or text counts as empty, a null or NaN score as 0, and a null ``conv_id`` as one
     more tree. A message whose parent is null or absent starts a path; one in or below a cycle is
-    on none. Of rows with the same ids, the best-scored counts. Other columns are ignored. Only a
-    chosen path is ever gathered into one task, because it becomes one row.
+    on none. Of rows with the same ids, the best-scored counts. Other columns are ignored, and an
+    empty table gives no rows. Only a chosen path is ever gathered into one task, because it becomes
+    one row; no text is cut, however long.
     """
-    messages = stored(_distinct_messages(messages))
-    totals, jumps = _climb(messages)
+    spark = messages.sparkSession
+    scratch = Scratch(spark, "reply-trees")
+    messages = scratch.store(_distinct_messages(messages))
+    totals, jumps = _climb(messages, scratch)
     parents = messages.select(F.col("parent").alias("node")).dropna().distinct()
     score = F.col("total") / F.col("n_turns")
     best_first = Window.partitionBy("node.conv_id").orderBy(score.desc(), F.desc("n_turns"), "node")
@@ -58,7 +61,10 @@ def format_reply_trees(
         .where(F.col("branch") <= branches)
     )
     turns = _paths(leaves, jumps).join(messages.select("node", "role", "text"), "node")
-    return _formatted(turns.withColumn("conv_id", F.col("node.conv_id")), loss_role)
+    formatted = _formatted(turns.withColumn("conv_id", F.col("node.conv_id")), loss_role)
+    conversations = Scratch(spark, "conversations").store(formatted)
+    scratch.release_all()
+    return conversations
 
 
 def parsed_turns(formatted: Column) -> Column:
@@ -108,7 +114,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
     return by_node.agg(F.max(content).alias("content")).select("node", "content.*")
 
 
-def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _climb(messages: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
     """Each node's ``n_turns`` and ``total`` score from its root, and tables of its ancestors.
 
     Table k holds each node's ``jump``, 2^k messages up. Each self-join doubles the jumps, so the
@@ -123,7 +129,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     )
     arrived, jumps, n_before = [], [], None
     while True:
-        pointers, n_climbing = measured(stored, pointers, F.count_if(climbing))
+        pointers, n_climbing = measured(scratch.store, pointers, F.count_if(climbing))
         arrived.append(pointers.where(~climbing))
         if n_climbing in (0, n_before):
             return reduce(DataFrame.union, arrived).drop("jump"), jumps

@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from auditlake.llm import chat, queries
+from auditlake.workspace import Scratch, shared_folder
 from tests.llm.support import with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -48,7 +50,7 @@ def test_best_branches_equal_brute_force(spark):
     assert read_back(spark, [], branches=1) == []
 
 
-def test_digests_of_long_and_repeated_turns(spark):
+def test_digests_of_long_and_repeated_turns(spark, monkeypatch):
     long = [(1, n, ("user", "assistant")[n % 2], f"{n} <turn>") for n in range(70)]
     odd = [(2, None, None, "x" * 200_000), (2, 0, "assistant", None)]
     odd += [(2, 5, "assistant", "é")] * 2
@@ -60,7 +62,11 @@ def test_digests_of_long_and_repeated_turns(spark):
         whole_digest, loss_digest = (hashlib.sha256(t.encode()).hexdigest() for t in (whole, loss))
         return rows[0][0], len(rows), whole_digest, len(loss), loss_digest
 
+    steps, store = [], Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda to, step: steps.append(step) or store(to, step))
     result = queries.chat_digests(with_clashes(turns))
     assert_same_rows(rows_of(result.drop("formatted_chars")), [digests(long), digests(odd)])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    for step in (*steps, result):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert not list(Path(shared_folder(spark)).glob("auditlake/reply-trees-*"))
