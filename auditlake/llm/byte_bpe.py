@@ -30,7 +30,7 @@ from auditlake.llm.arrays import (
     to_lists,
 )
 from auditlake.llm.segments import SPACE_AND_NEWLINE, SegmentMap
-from auditlake.llm.tasks import limit_arrow_batches, over_texts, per_worker, read_vocabulary, utf8
+from auditlake.llm.tasks import over_texts, per_worker, read_vocabulary, utf8
 
 # How GPT-2 style vocabularies split a text into the words that are encoded apart.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,7 +50,6 @@ _REMEMBERED_PAIRS = 1 << 18
 _IDS_PER_BATCH = 1 << 19
 # Encoding holds about twenty bytes of arrays for each byte of text.
 _BYTES_PER_BATCH = 1 << 19
-_BYTES_PER_TRANSFER = 2 << 20
 
 
 def encode(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -59,7 +58,7 @@ def encode(docs: DataFrame, vocabulary: str, pattern: str = SPLIT_PATTERN) -> Da
     Each match of ``pattern`` is encoded apart, and no string is special. A null text counts as
     empty and has no ids; bytes that are not UTF-8 are encoded as they are. Time is linear even
     in a text without any break. Every row gives one row, repeated ones and those with a null id
-    included; other columns are ignored. Nothing is shuffled.
+    included, and an empty table gives none; other columns are ignored. Nothing is shuffled.
     """
     ids_of = _encoder(docs.sparkSession, vocabulary, pattern)
     encoded = over_texts(ids_of, "array<int>", _BYTES_PER_BATCH)
@@ -134,7 +133,6 @@ def _encoder(spark: SparkSession, vocabulary: str, pattern: str) -> Callable[[pa
         separators = SPACE_AND_NEWLINE if pattern == SPLIT_PATTERN else b""
         return SegmentMap(lambda segments: map(convert, segments), separators)
 
-    limit_arrow_batches(spark, _BYTES_PER_TRANSFER)
     ids_of = per_worker(spark, build, read_vocabulary(vocabulary))
     return lambda texts: to_lists(*ids_of()(texts))
 

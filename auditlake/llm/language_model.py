@@ -1,10 +1,10 @@
 """Score how likely each text is, under a maximum-entropy language model fitted on a corpus.
 
-Fitting reads the corpus three times: to count all words, to sort the frequent ones into classes,
-and for one epoch of gradient updates, each on a share of the documents. The gradient of an update
-is summed over the whole cluster. The counts stay a table, however large the vocabulary is; only the
-most frequent words and the weights, both of a fixed size, go to every task. ``maxent`` describes
-the model itself.
+Fitting tokenizes the corpus three times: to count all words, to sort the frequent ones into
+classes, and for one epoch of gradient updates, each of which scans the table for its share of the
+documents. The gradient of an update is summed over the whole cluster. The counts stay a table,
+however large the vocabulary is; only the most frequent words and the weights, both of a fixed size,
+go to every task. ``maxent`` describes the model itself.
 
 Tokens are the runs between ASCII white space, with A to Z in lower case, and one end token after
 each text. Words are told apart by a 64-bit hash.

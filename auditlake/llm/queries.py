@@ -13,14 +13,18 @@ from auditlake.llm.importance import resample
 from auditlake.llm.jaccard_join import near_duplicate_groups
 from auditlake.llm.language_model import fit_language_model, score_texts
 from auditlake.llm.substring_dedup import remove_repeats
+from auditlake.llm.tasks import small_arrow_batches
 from auditlake.llm.token_counts import count_tokens
 from auditlake.llm.token_files import read_token_files, write_token_files
 from auditlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from auditlake.sources.tables import read_table, read_text_table
-from auditlake.workspace import scratch_folder
+from auditlake.workspace import scratch_folder, stored
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# Ids that pass through two Python workers are held several times over.
+_BYTES_PER_TRANSFER = 2 << 20
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it has more than 512 tokens."""
@@ -32,23 +36,27 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     documents = read_table(spark, data_dir, "documents")
     write_token_files(documents, folder, "word_bpe_49k.json", end_id=2)
-    return read_token_files(spark, folder).select(
+    digests = read_token_files(spark, folder).select(
         "doc_id",
         "start",
         F.size("ids").cast("long").alias("n_tokens"),
         F.crc32(byte_bpe.as_uint32_bytes(F.col("ids"))).alias("ids_crc32"),
     )
+    with small_arrow_batches(spark, _BYTES_PER_TRANSFER):
+        return stored(digests)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with a digest of both forms."""
     ids = F.col("ids")
-    return byte_bpe.encode(_documents(spark, data_dir), MULTILINGUAL_RANKS).select(
+    digests = byte_bpe.encode(_documents(spark, data_dir), MULTILINGUAL_RANKS).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(byte_bpe.as_uint32_bytes(ids), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded(spark, ids, MULTILINGUAL_RANKS), 256).alias("decoded_sha256"),
     )
+    with small_arrow_batches(spark, _BYTES_PER_TRANSFER):
+        return stored(digests)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

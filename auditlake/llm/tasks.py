@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -85,13 +86,20 @@ def over_texts(
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
-def limit_arrow_batches(spark: SparkSession, n_bytes: int = 2 * BATCH_BYTES) -> None:
-    """Have the session send smaller batches to Python, unless its owner has chosen a size.
+@contextmanager
+def small_arrow_batches(spark: SparkSession, n_bytes: int = 2 * BATCH_BYTES) -> Iterator[None]:
+    """Have the block's actions send smaller batches to Python, unless the session has a size.
 
     A task whose rows pass through two Python workers holds several copies of each batch.
     """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, n_bytes)
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_ARROW_BATCH_SETTING, n_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_ARROW_BATCH_SETTING)
 
 
 def total_bytes(texts: DataFrame) -> int:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from auditlake.llm.arrays import Ragged, balanced_batches, to_lists
 from auditlake.llm.pfor import pack, unpack
-from auditlake.llm.tasks import limit_arrow_batches, utf8
+from auditlake.llm.tasks import small_arrow_batches, utf8
 from auditlake.llm.vocabularies import token_ids
 from auditlake.sources.filesystem import qualified
 from auditlake.sources.objects import ObjectStore
@@ -57,7 +57,6 @@ def write_token_files(
     ignored. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
-    limit_arrow_batches(spark)
     ids_of, store = token_ids(spark, vocabulary), ObjectStore(qualified(spark, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +83,8 @@ def write_token_files(
     texts = docs.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     scratch = Scratch(spark, "token-shards")
-    shards = scratch.store(in_order.mapInArrow(write, _SHARDS))
+    with small_arrow_batches(spark):
+        shards = scratch.store(in_order.mapInArrow(write, _SHARDS))
     _with_starts(shards).write.parquet(f"{folder}/manifest")
     scratch.release(shards)
     return read_manifest(spark, folder)

@@ -162,3 +162,4 @@ def test_queries_on_the_given_documents(spark, given_tables):
     assert_same_rows(rows_of(queries.token_counts(spark, given_tables)), counts)
     assert_same_rows(rows_of(queries.token_shards(spark, given_tables)), shards)
     assert_same_rows(rows_of(queries.bpe_round_trip(spark, given_tables)), trips)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
