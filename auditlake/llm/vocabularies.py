@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Sequence
+from itertools import batched, chain, compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
@@ -17,6 +20,11 @@ from auditlake.llm.tasks import per_worker, read_vocabulary
 Encode = Callable[[list[bytes]], list[Sequence[int]]]
 
 _PIECE_CHARACTERS = 2048
+_WORDS_PER_RUN = 512
+_MARK = b" |"
+# A short segment with a safe cut at either end: it starts with a separator, and ends with a
+# character of one or two bytes that is not white space.
+_WORD = re.compile(rb"[ \n][^|]{1,64}(?:(?<=[!-~])|(?<=[\xC3-\xDF][\x80-\xBF]))")
 # Separators, and whether a segment keeps the one before it, from the most cuts to the fewest.
 _WAYS_TO_CUT = ((SPACE_AND_NEWLINE, True), (b" ", True), (b" ", False))
 # Every kind of neighbour that a cut can have. A way to cut must leave these ids unchanged.
@@ -48,12 +56,39 @@ def _shipped(
     load = _load_sentencepiece if vocabulary.endswith(".model") else _load_tokenizer
 
     def segment_map(content: bytes) -> SegmentMap:
-        encode = _in_pieces(load(content))
-        return SegmentMap(lambda segments: map(keep, encode(segments)), *_safe_cuts(encode))
+        each = load(content)
+        way = _safe_cuts(each)
+        encode = _in_pieces(_in_runs(each) if way == (SPACE_AND_NEWLINE, True) else each)
+        return SegmentMap(lambda segments: map(keep, encode(segments)), *way)
 
     return per_worker(spark, segment_map, read_vocabulary(vocabulary))
 
 
+def _in_runs(encode: Encode) -> Encode:
+    """``encode``, but handing over many words as one text, with a mark of one token after each.
+
+    The library spends about as long on setting up a text as on encoding one word.
+    """
+    marks = encode([_MARK])[0]
+
+    def encode_run(words: Sequence[bytes]) -> list[Sequence[int]]:
+        ids = encode([_MARK.join(words) + _MARK])[0]
+        ends = np.flatnonzero(np.array(ids, np.int32) == marks[0]).tolist()
+        # A word may turn into the mark when it is normalised.
+        if len(ends) != len(words):
+            return encode(list(words))
+        return [ids[before + 1 : end] for before, end in zip([-1, *ends], ends)]
+
+    def encode_any(segments: list[bytes]) -> list[Sequence[int]]:
+        are_words = list(map(bool, map(_WORD.fullmatch, segments)))
+        runs = batched(compress(segments, are_words), _WORDS_PER_RUN)
+        words = chain.from_iterable(map(encode_run, runs))
+        others = iter(encode([part for part, is_word in zip(segments, are_words) if not is_word]))
+        return [next(words if is_word else others) for is_word in are_words]
+
+    return encode_any if len(marks) == 1 else encode
+
+
 def _in_pieces(encode: Encode) -> Encode:
     """``encode``, but handing over long segments bit by bit, if this tokenizer allows that."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from auditlake.llm import byte_bpe, pfor, queries, segments
+from auditlake.llm import byte_bpe, pfor, queries, segments, vocabularies
 from auditlake.llm.tasks import read_vocabulary
 from auditlake.llm.token_counts import count_tokens
 from auditlake.llm.token_files import read_token_files, write_token_files
@@ -56,6 +56,25 @@ def test_counts_equal_those_of_whole_texts(spark, name):
     assert_same_rows(actual, [(*row, row[2] > 1) for row in counts])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_in_runs_get_the_ids_that_they_have_alone(name):
+    rng, parts = random.Random(3), [*" \n\t\x1c\x85\xa0\u0301\u3000|｜'sA7.éΣİ日", "<|endoftext|>"]
+    tails = ("".join(rng.choices(parts, k=rng.randrange(6))) for _ in range(20_000))
+    words = [(rng.choice([" ", "\n", ""]) + tail).encode() for tail in tails]
+    words += [f" a{chr(code)}".encode() for code in range(0x800)]
+    encode, seen = vocabularies._load_tokenizer(read_vocabulary(name)), []
+    in_runs = vocabularies._in_runs(lambda texts: seen.extend(texts) or encode(texts))
+    assert in_runs(words) == encode(words)
+    assert len(seen) < 0.8 * len(words)
+
+
+def test_a_word_that_becomes_the_mark_is_encoded_alone():
+    def by_length(texts):
+        return [list(map(len, text.split())) for text in texts]
+
+    assert vocabularies._in_runs(by_length)([b" one", b" a", b" word"]) == [[3], [1], [4]]
+
+
 def test_segment_memo_can_overflow_and_start_again(monkeypatch):
     monkeypatch.setattr(segments, "_MEMO_SLOTS", 8)
     monkeypatch.setattr(segments, "_MEMO_VALUES", 16)
