@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from pathlib import Path
 from typing import TypeVar
 
@@ -15,13 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from auditlake.llm.arrays import BATCH_BYTES, balanced_slices, byte_lengths
+from auditlake.workspace import bounded_batches
 
 Built = TypeVar("Built")
 
 ROW_KEY = ["row_id", "row_tag"]
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def utf8(name: str = "text") -> Column:
     """A text column as bytes; null counts as empty."""
@@ -86,20 +85,14 @@ def over_texts(
     return F.arrow_udf(run, result_type).asNondeterministic()
 
 
-@contextmanager
-def small_arrow_batches(spark: SparkSession, n_bytes: int = 2 * BATCH_BYTES) -> Iterator[None]:
-    """Have the block's actions send smaller batches to Python, unless the session has a size.
+def small_arrow_batches(
+    spark: SparkSession, n_bytes: int = 2 * BATCH_BYTES
+) -> AbstractContextManager[None]:
+    """``bounded_batches`` of a size that suits texts.
 
     A task whose rows pass through two Python workers holds several copies of each batch.
     """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_ARROW_BATCH_SETTING, n_bytes)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_ARROW_BATCH_SETTING)
+    return bounded_batches(spark, n_bytes)
 
 
 def total_bytes(texts: DataFrame) -> int:

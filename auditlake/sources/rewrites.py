@@ -10,10 +10,9 @@ from __future__ import annotations
 import struct
 import sys
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
@@ -26,6 +25,10 @@ from auditlake.workspace import checkpointed, measured, n_tasks
 
 FILE = "_file"
 
+# Decoded, a row group is many times as large as in its file, so it is copied in pieces.
+_ROWS_PER_READ = 1024
+_BYTES_PER_GROUP = 16 << 20
+
 # Hadoop's checksum files: a mark, the size of a chunk, and the CRC-32 of each chunk.
 _CHECKSUM_MARK = b"crc\0"
 _CHECKSUM_CHUNK = 512
@@ -46,8 +49,9 @@ def remove_from_batches(unwanted: DataFrame, folder: str, batch_ids: Iterable[st
 def remove_rows(rows: DataFrame, key: Sequence[str]) -> int:
     """Remove from each ``_file`` of ``rows`` all rows with their ``key``; return how many went.
 
-    No column of the key may be null. A task holds one compressed file at a time. A query that is
-    reading a file meanwhile may fail, and a catalog table over the files has to be refreshed.
+    No column of the key may be null. A task holds one compressed file at a time, and decodes it
+    piece by piece. A query that is reading a file meanwhile may fail, and a catalog table over the
+    files has to be refreshed.
     """
 
     def rewrite(file: tuple[pa.Scalar, ...], unwanted: pa.Table) -> pa.Table:
@@ -73,20 +77,38 @@ def _without(source: pa.NativeFile, unwanted: pa.Table) -> tuple[pa.Buffer, int]
     zoned = pa.timestamp("us", "UTC")
     fields = [f.with_type(zoned) if f.name in instants else f for f in file.schema_arrow]
     schema, key = pa.schema(fields, file.schema_arrow.metadata), unwanted.column_names
-    unwanted = unwanted.cast(pa.schema([schema.field(name) for name in key]))
+    gone = set(_tuples(unwanted.cast(pa.schema([schema.field(name) for name in key]))))
+
+    def kept_rows() -> Iterator[pa.RecordBatch]:
+        for group in range(file.num_row_groups):
+            for batch in file.iter_batches(_ROWS_PER_READ, [group], use_threads=False):
+                rows = batch.cast(schema)
+                yield rows.filter(pa.array(row not in gone for row in _tuples(rows.select(key))))
 
     sink, n_kept = pa.BufferOutputStream(), 0
     with pq.ParquetWriter(sink, schema, store_decimal_as_integer=True) as writer:
-        for group in range(file.num_row_groups):
-            rows = file.read_row_group(group).cast(schema)
-            places = rows.select(key).append_column(FILE, [np.arange(len(rows))])
-            kept = np.sort(places.join(unwanted, key, join_type="left anti")[FILE].to_numpy())
-            if len(kept):
-                writer.write_table(rows.take(kept))
-            n_kept += len(kept)
+        for rows in _row_groups(kept_rows()):
+            writer.write_table(rows)
+            n_kept += len(rows)
     return sink.getvalue(), file.metadata.num_rows - n_kept
 
 
+def _tuples(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
+    return zip(*(column.to_pylist() for column in rows.columns))
+
+
+def _row_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    group, n_bytes = [], 0
+    for batch in filter(len, batches):
+        group.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _BYTES_PER_GROUP:
+            yield pa.Table.from_batches(group)
+            group, n_bytes = [], 0
+    if group:
+        yield pa.Table.from_batches(group)
+
+
 def _replace(store: ObjectStore, name: str, content: pa.Buffer) -> None:
     """On a local disk Spark keeps checksums beside a file, and these must follow it at once."""
     checksum_name = f".{name}.crc"

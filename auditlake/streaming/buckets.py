@@ -35,7 +35,7 @@ from auditlake.sources.notices import parse_versioned_notices
 from auditlake.sources.objects import fetch_from_buckets, store_in_buckets
 from auditlake.sources.versions import SUPERSEDED, ReadVersion, fetch_versions
 from auditlake.streaming.runner import batch_name, for_each_batch
-from auditlake.workspace import cached
+from auditlake.workspace import bounded_batches, cached
 
 _OBJECT = ["bucket", "object_key"]
 _STAMP = ["stored_at", "sequencer", "version_id"]
@@ -79,7 +79,8 @@ def clean_announced_versions(
             newest = _last_accepted(contenders, "records").where(F.col("records").isNotNull())
             content = flat_content(F.col("records")).alias("content")
             written = store_in_buckets(newest.select(*_VERSION, _flat_path(), content), buckets)
-            write_batch(written.drop("path"), f"{folder}/written", batch_id)
+            with bounded_batches(spark):
+                write_batch(written.drop("path"), f"{folder}/written", batch_id)
             verdicts = versions.drop("records").hint("rebalance", RANGE)
             write_batch(verdicts, f"{folder}/journal", batch_id, [RANGE])
         if not (completed := _completed_batches(spark, folder)).has(number):
