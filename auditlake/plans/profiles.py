@@ -93,6 +93,8 @@ def column_cells(
 
 
 def _total() -> Column:
-    whole = F.coalesce("long", F.length("string"), F.col("boolean").cast("int"))
+    # An array that is stored by path has its row's key in ``string``.
+    length = F.when(F.col("kind") == "string", F.length("string"))
+    whole = F.coalesce("long", length, F.col("boolean").cast("int"))
     exact_sum = F.sum(whole.cast("decimal(28, 0)")).cast("double")
     return F.coalesce(exact_sum, F.sum("double")).alias("total")
