@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from auditlake.functions.expressions import split_lines
 from auditlake.functions.json_values import opens_object, parse_strict
-from auditlake.functions.keys import FLAT_FOLDER, folder_of
+from auditlake.functions.keys import FLAT_FOLDER, folder_of, key_of_flat_name
 from auditlake.operators.budget import ColumnBudget, extend_schema
 from auditlake.operators.census import describe_types, find_fields
 from auditlake.operators.choice import typed_select
 from auditlake.operators.schema import Field
 from auditlake.sources import catalog
-from auditlake.sources.flat_files import read_flat_table, text_table
-from auditlake.sources.objects import list_objects
+from auditlake.sources.flat_files import text_table
+from auditlake.sources.objects import balanced, file_text_at, list_objects
 from auditlake.sources.snapshots import SnapshotTable
 from auditlake.workspace import checkpointed, measured
 
@@ -37,7 +38,7 @@ def register_flat_folder(spark: SparkSession, folder: str, name: str = FLAT_TABL
     catalog.ensure_table(spark, table, folder, fields.fields, ["day", "shard"], "text", options)
 
     path = F.col("path")
-    day = F.regexp_extract(path, FLAT_FOLDER, 1).try_cast("date")
+    day = _day_of(path)
     is_filed = path.rlike(rf"{FLAT_FOLDER}\z") & day.isNotNull()
     # A catalog limits the length of a partition's value.
     elsewhere = F.when(F.length(path) <= 64, path).otherwise(F.sha2(path, 256))
@@ -62,7 +63,7 @@ def crawl_flat_folder(
     """
     register_flat_folder(spark, folder, name)
     table = text_table(name)
-    fields = find_fields(spark.table(table).select(F.col("value").alias("line")))
+    fields = find_fields(fetch_lines(spark, name).select("line"))
     of_all_fields = F.bit_xor(F.xxhash64(F.to_json("keys"), "kinds"))
     fields, digest = measured(checkpointed, fields, of_all_fields)
     if (_last_crawl(spark, name) or {}).get("digest") != digest:
@@ -75,6 +76,23 @@ def crawl_flat_folder(
     return schema
 
 
+def fetch_lines(spark: SparkSession, name: str) -> DataFrame:
+    """Each ``line`` of the files of a registered table, with its ``file_key`` and ``day``.
+
+    A scan of the table brings the status of every file to the driver. Here the executors list the
+    files and keep the list. A filter on ``day`` still opens no file of another day.
+    """
+    folder, key = catalog.table_location(spark, text_table(name)), F.col("object_key")
+    # Spark's readers skip what Hadoop's shell is still copying, too.
+    files = list_objects(spark, folder, skip_hidden=True).where(~key.endswith("._COPYING_"))
+    texts = balanced(files).select(
+        key_of_flat_name(key).alias("file_key"),
+        _day_of(key).alias("day"),
+        file_text_at(F.lit(folder), key).alias("text"),
+    )
+    return texts.select("file_key", "day", F.explode(split_lines(F.col("text"))).alias("line"))
+
+
 def crawled_fields(spark: SparkSession, name: str) -> DataFrame:
     """The ``keys`` and ``kinds`` of every field that the last crawl found."""
     return _fields_table(spark, name).read()
@@ -92,7 +110,7 @@ def describe_flat_table(spark: SparkSession, name: str) -> DataFrame:
     line, filled = F.col("line"), ~F.is_variant_null("value")
     top_level = F.when(opens_object(line), parse_strict(line, "map<string,variant>"))
     usage = (
-        read_flat_table(spark, name)
+        fetch_lines(spark, name)
         .select("file_key", F.explode(top_level).alias("column_name", "value"))
         .groupBy("column_name")
         .agg(
@@ -103,6 +121,10 @@ def describe_flat_table(spark: SparkSession, name: str) -> DataFrame:
     return describe_types(crawled_fields(spark, name)).join(usage, "column_name")
 
 
+def _day_of(path: Column) -> Column:
+    return F.regexp_extract(path, FLAT_FOLDER, 1).try_cast("date")
+
+
 def _last_crawl(spark: SparkSession, name: str) -> dict | None:
     document = catalog.column_comment(spark, text_table(name), "value")
     return document and json.loads(document)

@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from auditlake.operators.choice import typed_path
+from auditlake.operators.choice import typed_path, typed_select
 from auditlake.operators.schema import Field
-from auditlake.plans.crawl import crawl_flat_folder, view_schema
+from auditlake.plans.crawl import FILE_DAY, crawl_flat_folder, fetch_lines, view_schema
 
 
 def query_flat_files(spark: SparkSession, folder: str, name: str, sql: str) -> DataFrame:
     """Crawl the flat files under ``folder`` as the view ``name``, and answer ``sql`` over it."""
     crawl_flat_folder(spark, folder, name)
-    return spark.sql(sql)
+    return query_crawled(spark, name, sql)
+
+
+def query_crawled(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Answer ``sql`` over the crawled view ``name``.
+
+    Where ``sql`` names it without a database, the executors list and read the files, however many
+    they are; see ``crawl.fetch_lines``. With its database, it is the stored view. That one serves
+    any session, but cannot call Python, so Spark lists its files on the driver. A temporary view
+    that already has the name keeps it.
+    """
+    view = name.rpartition(".")[2]
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).isTemporary:
+        return spark.sql(sql)
+    with _temporary_view(_records(spark, name), view):
+        return spark.sql(sql)
 
 
 def action_summary(spark: SparkSession, name: str) -> DataFrame:
     """Per action and kind of caller: records, MFA use, requests, buckets touched and bytes sent."""
-    return spark.sql(action_summary_sql(view_schema(spark, name), name))
+    with _temporary_view(_records(spark, name), f"records_{uuid.uuid4().hex}") as view:
+        return spark.sql(action_summary_sql(view_schema(spark, name), view))
 
 
 def action_summary_sql(schema: Field, name: str) -> str:
@@ -52,3 +72,18 @@ def action_summary_sql(schema: Field, name: str) -> str:
         )
         GROUP BY 1, 2
     """
+
+
+def _records(spark: SparkSession, name: str) -> DataFrame:
+    with _temporary_view(fetch_lines(spark, name), f"lines_{uuid.uuid4().hex}") as lines:
+        return spark.sql(typed_select(view_schema(spark, name), lines, "line", {"day": FILE_DAY}))
+
+
+@contextmanager
+def _temporary_view(rows: DataFrame, name: str) -> Iterator[str]:
+    """A query keeps the plan of a view, so the name is needed only while the query is made."""
+    rows.createTempView(name)
+    try:
+        yield name
+    finally:
+        rows.sparkSession.catalog.dropTempView(name)

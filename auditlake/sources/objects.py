@@ -42,6 +42,7 @@ _KEYS_PER_BATCH = 10_000
 _BYTES_PER_TASK = 32 << 20
 _REQUEST_COST_BYTES = 4 << 10
 _GZIP_LEVEL = 6
+_CODECS = {"gz": "gzip", "gzip": "gzip", "bz2": "bz2", "zst": "zstd", "zstd": "zstd"}
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ATOMIC_PUT_STORES = ("s3", "gcs")
 _NO_SUCH_PATH = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
@@ -147,12 +148,28 @@ def files_in(root: Column, folder: Column) -> Column:
 
 def text_at(root: Column, key: Column) -> Column:
     """The ``body`` that ``fetch_texts`` gives, as an expression like ``files_in``."""
+    return _read_at(root, key, lambda store, key: text_of(store.get(key)))
 
+
+def file_text_at(root: Column, key: Column) -> Column:
+    """A file's text as Spark's reader has it: the suffix picks the codec, and damage fails."""
+
+    def read(store: ObjectStore, key: str) -> str:
+        try:
+            with pa.input_stream(store.open(key), _CODECS.get(key.rpartition(".")[2])) as stream:
+                return stream.read().decode("utf-8-sig", "replace")
+        except OSError as error:
+            raise OSError(f"Cannot read the file {key}.") from error
+
+    return _read_at(root, key, read)
+
+
+def _read_at(root: Column, key: Column, read: Callable[[ObjectStore, str], str | None]) -> Column:
     def fetched(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         store_of = cache(ObjectStore)
 
         def fetch(root: str, key: str) -> tuple[str | None]:
-            return (text_of(store_of(root).get(key)),)
+            return (read(store_of(root), key),)
 
         with ThreadPoolExecutor(_REQUESTS_PER_TASK) as pool:
             for columns in batches:
