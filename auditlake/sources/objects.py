@@ -35,7 +35,7 @@ from pyspark.sql.types import StructType
 from auditlake.sources.filesystem import qualified
 from auditlake.workspace import checkpointed, concurrently, measured
 
-_BYTES_PER_BATCH = 8 << 20
+_BYTES_PER_BATCH = 2 << 20
 _REQUESTS_PER_TASK = 4
 _FOLDERS_PER_DESCENT = 256
 _KEYS_PER_BATCH = 10_000

@@ -12,7 +12,7 @@ from auditlake.sources.batches import BATCH_ID, batch_folder, read_batches, writ
 from auditlake.sources.logs import fetch_named_logs, only_logs
 from auditlake.sources.notices import parse_notices
 from auditlake.streaming.runner import batch_name, for_each_batch
-from auditlake.workspace import cached
+from auditlake.workspace import bounded_batches, cached
 
 _NOTICE_LOG = "notice_id bigint, object_key string"
 _FILE_LOG = "object_key string, found boolean, status string, bad_line_no int, n_records bigint"
@@ -34,7 +34,7 @@ def clean_on_notice(
 
     def handle(batch: DataFrame, number: int) -> None:
         spark, batch_id = batch.sparkSession, batch_name(number)
-        with cached(batch):
+        with cached(batch), bounded_batches(spark):
             write_batch(batch, f"{target}/notice_log", batch_id)
             verdicts = clean_into(fetch_named_logs(batch, source), target, cleaning)
             write_batch(verdicts, f"{target}/file_log", batch_id)
