@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,8 @@ ROOT_TABLE = "trail"
 ROW_KEY = "_row_key"
 SPARSE_SUFFIX = "~sparse"
 
+_COLUMNS_PER_BLOCK = 48
+
 
 def with_row_key(lines: DataFrame, *position: str) -> DataFrame:
     """Add ``_row_key``, made of the columns that identify a record, such as file and line."""
@@ -154,19 +157,26 @@ def count_values(columns: Sequence[str]) -> Column:
 def filled_cells(leaves: Sequence[Leaf], label: Callable[[Leaf], str]) -> Column:
     """A generator of a row's non-null columns, in the form of ``sparse.unfold_cells``.
 
-    ``path`` is the leaf's ``label``. The columns of a kind are gathered in one array first, so the
-    compiled code stays small for thousands of them.
+    ``path`` is the leaf's ``label``. Neighbouring columns of a kind are gathered in an array first,
+    so the compiled code stays small for thousands of them. A row of a wide table fills few of these
+    blocks, and the others are passed over.
     """
     cell_type = f"struct<path:string,{sparse.CELL_FIELDS}>"
-    parts = [f"CAST(array() AS array<{cell_type}>)"]
-    for kind in sorted({leaf.kind for leaf in leaves}):
-        alike = [leaf for leaf in leaves if leaf.kind == kind]
+    nothing = f"CAST(array() AS array<{cell_type}>)"
+    blocks = (
+        (kind, block)
+        for kind in sorted({leaf.kind for leaf in leaves})
+        for block in batched((leaf for leaf in leaves if leaf.kind == kind), _COLUMNS_PER_BLOCK)
+    )
+    parts = [nothing]
+    for kind, alike in blocks:
         values = ", ".join(quote_name(leaf.name) for leaf in alike)
         labels = ", ".join(quote_text(label(leaf)) for leaf in alike)
         typed = ", ".join("value" if name == kind else "NULL" for name in SCALAR_TYPES)
         cell = f"CAST((array({labels})[place], '{kind}', {typed}) AS {cell_type})"
         each = f"(value, place) -> IF(value IS NULL, NULL, {cell})"
-        parts.append(f"filter(transform(array({values}), {each}), cell -> cell IS NOT NULL)")
+        cells = f"filter(transform(array({values}), {each}), cell -> cell IS NOT NULL)"
+        parts.append(f"IF(coalesce({values}) IS NULL, {nothing}, {cells})")
     return F.inline(F.expr(f"concat({', '.join(parts)})"))
 
 

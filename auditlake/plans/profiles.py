@@ -29,7 +29,8 @@ def profile_columns(table: FlatTable) -> DataFrame:
     """
 
     def summed(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("path", "kind").agg(F.count("*").alias("n_values"), _total())
+        total = _total(_whole_amount())
+        return cells.groupBy("path", "kind").agg(F.count("*").alias("n_values"), total)
 
     rows, layout = table.read(), table.layout()
     profiles = summed(column_cells(rows, layout.leaves(), lambda leaf: leaf.label))
@@ -52,11 +53,17 @@ def profile_fields(table: FlatTable, name: str) -> DataFrame:
     if layout.has_sparse:
         by_path = unfold_cells(rows, *keep).where("kind != 'struct'")
         cells = cells.union(by_path.withColumn("path", plain_path(F.col("path"))))
-    return cells.groupBy(F.col("path").alias("field"), "kind").agg(
+    # For the least of some strings Spark sorts its input, so the cells are summed up first.
+    sums = cells.groupBy("path", "kind", BATCH_ID, "event_name").agg(
         F.count("*").alias("n_values"),
+        F.sum(_whole_amount()).alias("whole"),
+        F.sum("double").alias("double"),
+    )
+    return sums.groupBy(F.col("path").alias("field"), "kind").agg(
+        F.sum("n_values").alias("n_values"),
         F.min(BATCH_ID).alias("first_batch"),
         F.count_distinct("event_name").alias("n_event_names"),
-        _total(),
+        _total(F.col("whole")),
     )
 
 
@@ -92,9 +99,11 @@ def column_cells(
     return reduce(DataFrame.union, (rows.select(*keep, filled_cells(g, label)) for g in groups))
 
 
-def _total() -> Column:
+def _whole_amount() -> Column:
     # An array that is stored by path has its row's key in ``string``.
     length = F.when(F.col("kind") == "string", F.length("string"))
-    whole = F.coalesce("long", length, F.col("boolean").cast("int"))
-    exact_sum = F.sum(whole.cast("decimal(28, 0)")).cast("double")
-    return F.coalesce(exact_sum, F.sum("double")).alias("total")
+    return F.coalesce("long", length, F.col("boolean").cast("int")).cast("decimal(28, 0)")
+
+
+def _total(whole: Column) -> Column:
+    return F.coalesce(F.sum(whole).cast("double"), F.sum("double")).alias("total")
