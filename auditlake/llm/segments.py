@@ -18,6 +18,7 @@ SPACE_AND_NEWLINE = b" \n"
 # White space and the punctuation of several scripts, none of which occurs in special tokens.
 WORD_ENDS = ' \t\r\n,.;:!?"、。，．！？；：「」।،'
 
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _WORD_END = re.compile(rf"(?<=[^\W_])[{re.escape(WORD_ENDS)}]")
 _MEMO_SLOTS = 1 << 21
 _MEMO_VALUES = 1 << 23
@@ -44,6 +45,15 @@ def cut_points(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> np.n
     return cuts[safe]
 
 
+def with_cuts_before(punctuation: bytes, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Add a cut before each byte of ``punctuation`` between an ASCII letter or digit and a cut."""
+    is_punctuation = np.zeros(256, bool)
+    is_punctuation[list(punctuation)] = True
+    before = np.flatnonzero(is_punctuation.take(data.take(cuts - 1)))
+    before = before[_IS_ALPHANUMERIC[data.take(cuts[before] - 2, mode="clip")]]
+    return np.insert(cuts, before, cuts[before] - 1)
+
+
 def pieces(text: str, size: int) -> Iterator[str]:
     """Cut a text, even one without spaces, at the first word end after every ``size`` characters.
 
@@ -69,7 +79,8 @@ class SegmentMap:
 
     ``convert`` gets distinct segments and returns the numbers of each. Results are remembered
     between batches under a 64-bit hash of the segment, in a table of a fixed size. With
-    ``keep_separator`` a segment starts with the separator before it.
+    ``keep_separator`` a segment starts with the separator before it, and ``punctuation`` after a
+    word is a segment of its own, so that the word is the same with and without it.
     """
 
     def __init__(
@@ -77,10 +88,12 @@ class SegmentMap:
         convert: Callable[[list[bytes]], Iterable[Sequence[int]]],
         separators: bytes = SPACE_AND_NEWLINE,
         keep_separator: bool = True,
+        punctuation: bytes = b"",
     ) -> None:
         self._convert = convert
         self._separators = separators
         self._keep_separator = keep_separator
+        self._punctuation = punctuation if keep_separator else b""
         self._slots = np.zeros(_MEMO_SLOTS, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
         self._values = np.empty(_MEMO_VALUES, np.int32)
         self._n_values = 0
@@ -88,6 +101,8 @@ class SegmentMap:
     def __call__(self, texts: pa.Array) -> Ragged:
         data, offsets = from_binary(texts)
         cuts = cut_points(data, offsets, self._separators)
+        if self._punctuation:
+            cuts = with_cuts_before(self._punctuation, data, cuts)
         cuts_before = np.searchsorted(cuts, offsets)
         ends = np.insert(cuts, cuts_before, offsets)[1:]
         starts = np.insert(cuts + (not self._keep_separator), cuts_before, offsets)[:-1]

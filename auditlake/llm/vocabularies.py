@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Sequence
-from itertools import batched, chain, compress
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ Encode = Callable[[list[bytes]], list[Sequence[int]]]
 _PIECE_CHARACTERS = 2048
 _WORDS_PER_RUN = 512
 _MARK = b" |"
+_PUNCTUATION = ",.;:!?"
 # A short segment with a safe cut at either end: it starts with a separator, and ends with a
 # character of one or two bytes that is not white space.
 _WORD = re.compile(rb"[ \n][^|]{1,64}(?:(?<=[!-~])|(?<=[\xC3-\xDF][\x80-\xBF]))")
@@ -38,6 +40,12 @@ _WORD_END_PROBE = "".join(
     for end in WORD_ENDS
     for word, following in (("It", ""), ("です", "」"), ("語", " "), ("12", "3"), ("é", "'s"))
 )
+# The same for cuts before the punctuation that stands between a word and a separator.
+_PUNCTUATION_PROBE = "".join(
+    f"{word}{mark}{separator}"
+    for mark in _PUNCTUATION
+    for word, separator in (("It", " "), ("it's", "\n"), ("12", "  "), ("U.S", "\n\n"))
+).encode()
 
 
 def token_ids(spark: SparkSession, vocabulary: str) -> Callable[[], SegmentMap]:
@@ -53,15 +61,72 @@ def token_lengths(spark: SparkSession, vocabulary: str) -> Callable[[], SegmentM
 def _shipped(
     spark: SparkSession, vocabulary: str, keep: Callable[[Sequence[int]], Sequence[int]]
 ) -> Callable[[], SegmentMap]:
-    load = _load_sentencepiece if vocabulary.endswith(".model") else _load_tokenizer
+    content, is_sentencepiece = read_vocabulary(vocabulary), vocabulary.endswith(".model")
+    load = _load_sentencepiece if is_sentencepiece else _load_tokenizer
 
-    def segment_map(content: bytes) -> SegmentMap:
+    def segment_map(content: bytes, punctuation: bytes, last_ids: Sequence[int]) -> SegmentMap:
         each = load(content)
         way = _safe_cuts(each)
-        encode = _in_pieces(_in_runs(each) if way == (SPACE_AND_NEWLINE, True) else each)
-        return SegmentMap(lambda segments: map(keep, encode(segments)), *way)
+        is_by_word = way == (SPACE_AND_NEWLINE, True)
+        encode = _in_pieces(_in_unmarked_runs(each, last_ids) if is_by_word else each)
+        parted = _safe_punctuation(each, way, punctuation)
+        return SegmentMap(lambda segments: map(keep, encode(segments)), *way, parted)
+
+    word_ends = (b"", []) if is_sentencepiece else _word_ends(content)
+    return per_worker(spark, segment_map, content, *word_ends)
+
+
+def _word_ends(content: bytes) -> tuple[bytes, list[int]]:
+    """The punctuation that no token joins to a word, and the tokens that close a word.
+
+    Only BPE is examined: other models may judge a word by its whole, as unknown or too long.
+    """
+    tokenizer = json.loads(content)
+    model = tokenizer["model"]
+    if model.get("type") != "BPE":
+        return b"", []
+    added = [token["content"] for token in tokenizer.get("added_tokens", [])]
+    joined = re.findall(f"[A-Za-z0-9]([{_PUNCTUATION}])", " ".join([*model["vocab"], *added]))
+    punctuation = "".join(mark for mark in _PUNCTUATION if mark not in joined).encode()
+    suffix = model.get("end_of_word_suffix")
+    # An added token that is a word would not be closed.
+    if not suffix or any("".join(token.split()).isalpha() for token in added):
+        return punctuation, []
+    return punctuation, [i for token, i in model["vocab"].items() if token.endswith(suffix)]
+
+
+def _in_unmarked_runs(encode: Encode, last_ids: Sequence[int]) -> Encode:
+    """``_in_runs``, but without marks between words that end in one of ``last_ids`` anyway.
+
+    These are the words of letters alone. A mark costs the library a third as much as a word.
+    """
+    marked = _in_runs(encode)
+    if not last_ids:
+        return marked
+    is_last = np.zeros(max(last_ids) + 2, bool)
+    is_last[last_ids] = True
+
+    def ends_of(ids: Sequence[int]) -> list[int]:
+        return (np.flatnonzero(is_last.take(np.array(ids, np.int32), mode="clip")) + 1).tolist()
+
+    def closes_a_word(letter: str) -> bool:
+        probed = encode([f" {letter}".encode(), f" a{letter}".encode()])
+        return all(ends_of(ids) == [len(ids)] for ids in probed)
 
-    return per_worker(spark, segment_map, read_vocabulary(vocabulary))
+    letters = "".join(filter(closes_a_word, filter(str.isalpha, map(chr, range(0x800)))))
+    if not letters:
+        return marked
+    word = re.compile(f"[ \n][{letters}]{{1,64}}")
+
+    def encode_run(words: Sequence[bytes]) -> list[Sequence[int]]:
+        ids = encode([b"".join(words)])[0]
+        ends = ends_of(ids)
+        # A tokenizer may split a word, as between two scripts.
+        if len(ends) != len(words):
+            return marked(list(words))
+        return [ids[start:end] for start, end in pairwise([0, *ends])]
+
+    return _by_kind(lambda segments: map(word.fullmatch, _decoded(segments)), encode_run, marked)
 
 
 def _in_runs(encode: Encode) -> Encode:
@@ -79,14 +144,21 @@ def _in_runs(encode: Encode) -> Encode:
             return encode(list(words))
         return [ids[before + 1 : end] for before, end in zip([-1, *ends], ends)]
 
+    in_runs = _by_kind(lambda segments: map(_WORD.fullmatch, segments), encode_run, encode)
+    return in_runs if len(marks) == 1 else encode
+
+
+def _by_kind(match: Callable[[list[bytes]], Iterable], encode_run: Encode, rest: Encode) -> Encode:
+    """Hand the segments that ``match`` to ``encode_run``, many at once, and others to ``rest``."""
+
     def encode_any(segments: list[bytes]) -> list[Sequence[int]]:
-        are_words = list(map(bool, map(_WORD.fullmatch, segments)))
+        are_words = list(map(bool, match(segments)))
         runs = batched(compress(segments, are_words), _WORDS_PER_RUN)
         words = chain.from_iterable(map(encode_run, runs))
-        others = iter(encode([part for part, is_word in zip(segments, are_words) if not is_word]))
+        others = iter(rest([part for part, is_word in zip(segments, are_words) if not is_word]))
         return [next(words if is_word else others) for is_word in are_words]
 
-    return encode_any if len(marks) == 1 else encode
+    return encode_any
 
 
 def _in_pieces(encode: Encode) -> Encode:
@@ -122,6 +194,12 @@ def _safe_cuts(encode: Encode) -> tuple[bytes, bool]:
     return b"", True
 
 
+def _safe_punctuation(encode: Encode, way: tuple[bytes, bool], punctuation: bytes) -> bytes:
+    """``punctuation``, if this tokenizer gives it the same ids apart from the word before it."""
+    ids, _ = SegmentMap(encode, *way, punctuation)(pa.array([_PUNCTUATION_PROBE]))
+    return punctuation if ids.tolist() == encode([_PUNCTUATION_PROBE])[0] else b""
+
+
 def _load_tokenizer(content: bytes) -> Encode:
     # A task has one core; the library would otherwise start a thread for each of the machine's.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
