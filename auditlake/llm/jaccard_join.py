@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from auditlake.llm.shingle_sets import SET_KEY, describe_sets, shingles
 from auditlake.llm.tasks import ROW_KEY, row_key, utf8
 from auditlake.operators.graphs import connected_components
-from auditlake.workspace import Scratch
+from auditlake.workspace import Scratch, bounded_batches
 
 # A place in the global order: six bits of log frequency, then the leading bits of the hash.
 _HASH_BITS = 57
@@ -76,7 +76,8 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int, n_fragments: int)
         raise ValueError("The percentage must be above 0 and at most 100.")
     spark = docs.sparkSession
     whole = Scratch(spark, "jaccard")
-    members = whole.store(describe_sets(docs, shingle_words, percent))
+    with bounded_batches(spark):
+        members = whole.store(describe_sets(docs, shingle_words, percent))
     # The steps in between see only the few documents that may link, and are sized by those.
     n_shingles = members.where("may_link").agg(F.sum("size")).first()[0] or 0
     n_tasks = max(spark.sparkContext.defaultParallelism, n_shingles // _SHINGLES_PER_TASK)
@@ -93,7 +94,9 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int, n_fragments: int)
     hashed = texts.dropDuplicates(ROW_KEY).select(
         "node", shingles(F.col("text"), shingle_words).alias("set")
     )
-    components = _components(scratch.store(hashed), percent, n_fragments, scratch)
+    with bounded_batches(spark):
+        hashed = scratch.store(hashed)
+    components = _components(hashed, percent, n_fragments, scratch)
 
     labelled = scratch.store(sets.join(components, "node"))
     totals = labelled.groupBy("component").agg(

@@ -18,7 +18,7 @@ from auditlake.llm.arrays import from_binary, from_lists, offsets_of, owners, to
 from auditlake.llm.minimizers import GRAM_BYTES, screen
 from auditlake.llm.prefix_doubling import repeated_windows
 from auditlake.llm.tasks import ROW_KEY, over_texts, row_key, utf8, with_row_results
-from auditlake.workspace import Scratch
+from auditlake.workspace import Scratch, bounded_batches
 
 _WINDOWS_PER_STRETCH = 1 << 20
 _STRETCH_KEY = [*ROW_KEY, "base"]
@@ -80,7 +80,8 @@ def _covered_ranges(docs: DataFrame, length: int, screens: Sequence[int]) -> Dat
     scratch = Scratch(docs.sparkSession, "substrings")
     stretches, found, held = _stretches(docs, length), [], []
     for width in (width for width in screens if width + GRAM_BYTES <= length):
-        marks = scratch.store(screen(stretches, length, width))
+        with bounded_batches(docs.sparkSession):
+            marks = scratch.store(screen(stretches, length, width))
         stretches = scratch.store(_open_pieces(stretches, marks.where("open"), length))
         found.append(marks.where("repeated").select(*_STRETCH_KEY, "offset", "n_windows"))
         held += [marks, stretches]
