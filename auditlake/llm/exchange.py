@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from auditlake.llm.arrays import balanced_batches, from_binary, run_starts, to_binary
+from auditlake.llm.tasks import release_free_memory
 
 Entries = dict[str, np.ndarray]
 
@@ -85,6 +86,8 @@ def exchange(
             buckets, entries = deal(batch)
             target = np.where(buckets == PASSING, -1 - origin % n_buckets, buckets)
             yield pack({**entries, "target": target}, origin, spans[0])
+        # The executor needs its memory most in the shuffles that follow.
+        release_free_memory()
 
     def forward(packed: DataFrame, span: int, next_span: int) -> DataFrame:
         def repack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from pathlib import Path
@@ -95,6 +97,16 @@ def small_arrow_batches(
     return bounded_batches(spark, n_bytes)
 
 
+def release_free_memory() -> None:
+    """Give back to the system what this worker has freed, in this job or an earlier one.
+
+    Arrow and the C library keep it for later use, also while the worker waits for another task.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(ctypes.c_size_t(0))
+
+
 def total_bytes(texts: DataFrame) -> int:
     """The size of the column ``text``, to choose a number of buckets by."""
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the
 tables ``labels`` and ``benchmark``. All but the last return the columns that they were given. An
 empty input gives an empty output; each operator's docstring says what becomes of odd rows.
+
+Texts reach Python in small batches. For that, a stage that ends in Python and is called on its own
+stores its result in the shared folder, unless the session has a batch size.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from auditlake.llm.queries import MULTILINGUAL_RANKS, toxicity_model
 from auditlake.llm.substring_dedup import without_repeats
 from auditlake.llm.toxicity import drop_toxic
 from auditlake.sources.tables import read_table, read_text_table
-from auditlake.workspace import Scratch, bounded_batches
+from auditlake.workspace import Scratch, bounded_batches, in_bounded_batches
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +28,9 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Texts are read whole, null as empty. Equal texts share a verdict; a score of exactly 0.5 goes.
     """
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    with bounded_batches(spark):
+        model = toxicity_model(spark, docs, sf_dir)
+    return in_bounded_batches(drop_toxic(docs, model))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +46,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null, empty and shorter texts stay as they are. Very long ones are searched in parts.
     """
-    cut = without_repeats(docs, length=200)
+    cut = in_bounded_batches(without_repeats(docs, length=200))
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast("long"))
@@ -52,7 +57,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Three quarters of its shingles are enough, anywhere in the text. Null and empty texts stay.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    with bounded_batches(spark):
+        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +66,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row gives one row, and nothing is truncated. A null or empty text has no ids.
     """
-    return byte_bpe.encode_and_decode(docs, MULTILINGUAL_RANKS).select(
+    encoded = byte_bpe.encode_and_decode(docs, MULTILINGUAL_RANKS).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
+    return in_bounded_batches(encoded)
 
 
 STAGES = [

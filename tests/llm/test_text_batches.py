@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from auditlake.llm import exchange
+from auditlake.llm import decontamination, exchange, tasks, toxicity
+from auditlake.llm.arrays import BATCH_BYTES
 from auditlake.llm.jaccard_join import near_duplicate_groups
 from auditlake.llm.substring_dedup import remove_repeats
+from auditlake.workspace import bounded_batches, in_bounded_batches
 
 N_TEXTS, N_WORDS = 200, 600
 TEXT_BYTES = 65 * N_WORDS - 1
@@ -33,7 +35,7 @@ def oversized(spark, monkeypatch):
     count, cut = spark.sparkContext.accumulator(0), exchange.balanced_batches
     limit = MAX_BATCH_BYTES
 
-    def counted(batches, column, n_bytes):
+    def counted(batches, column, n_bytes=BATCH_BYTES):
         for batch in batches:
             count.add(int(batch[column].nbytes > limit))
             yield from cut([batch], column, n_bytes)
@@ -70,3 +72,42 @@ def test_the_pipeline_computes_lazy_stages_in_small_batches(spark, docs, monkeyp
     assert sum(batch.n_rows for batch in batches) == N_TEXTS
     assert max(batch.n_bytes for batch in batches) <= MAX_BATCH_BYTES
     assert spark.conf.get(SETTING, None) is None
+
+
+@pytest.mark.parametrize(
+    ("stage", "n_rows"),
+    [
+        ("toxicity", N_TEXTS),
+        ("repeated_passages", N_TEXTS - 2),
+        ("decontamination", N_TEXTS),
+        ("tokenization", N_TEXTS),
+    ],
+)
+def test_a_stage_on_its_own_works_in_small_batches(
+    spark, docs, oversized, monkeypatch, tmp_path, stage, n_rows
+):
+    cut, limit = tasks.balanced_slices, MAX_BATCH_BYTES
+
+    def counted(sizes, n_bytes):
+        oversized.add(int(sizes.sum() > limit))
+        return cut(sizes, n_bytes)
+
+    monkeypatch.setattr(tasks, "balanced_slices", counted)
+    for module in (decontamination, toxicity):
+        monkeypatch.setattr(module, "balanced_batches", exchange.balanced_batches)
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    items = spark.sql("SELECT 1L AS item_id, 'one two three four five' AS text")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    if stage != "repeated_passages":
+        docs = docs.withColumn("text", F.repeat(F.lit("word "), TEXT_BYTES // 5))
+
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert spark.conf.get(SETTING, None) is None
+    assert len(result.collect()) == n_rows
+    assert oversized.value == 0
+
+
+def test_nothing_is_stored_where_batches_are_already_small(spark, docs):
+    with bounded_batches(spark):
+        assert in_bounded_batches(docs) is docs
